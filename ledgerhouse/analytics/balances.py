@@ -1,0 +1,174 @@
+"""Reports on the corrected daily balances. They work on stretches of unchanged balance, not on a row per day."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerhouse.functions.accounts import IS_ASSET, IS_ROUBLE
+from ledgerhouse.functions.money import converted, money, to_cents
+from ledgerhouse.marts.balances import fill_idle_days
+from ledgerhouse.marts.corrected_balances import balance_stretches, balances_on
+from ledgerhouse.marts.turnover import corrected_turnover
+from ledgerhouse.operators.currency import daily_rates, with_rate
+from ledgerhouse.operators.legs import posting_legs
+from ledgerhouse.operators.versions import CURRENCY_HISTORY, join_in_force
+from ledgerhouse.periods import FIRST_QUARTER, ONE_DAY, Period, sql_date
+from ledgerhouse.sources.books import Books
+
+DORMANT_AFTER_DAYS = 45
+# The age buckets of a balance, youngest first, each with the greatest age in days that it takes.
+AGE_BUCKETS = {"age_0_7": 7, "age_8_30": 30, "age_31_60": 60}
+OLDEST_BUCKET = "age_over_60"
+
+_STRETCH_DAYS = "datediff(last_day, on_date) + 1"
+
+
+def average_daily_balances(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
+    """Each account's average, lowest and highest balance per month, over the days on which it was open."""
+
+    def average(balance: str) -> str:
+        # These types leave the quotient eleven places, enough that rounding it to two is never a second rounding.
+        return to_cents(f"CAST(sum({balance} * days) AS decimal(25,8)) / CAST(sum(days) AS decimal(2,0))")
+
+    months_spanned = "(year(last_day) - year(on_date)) * 12 + month(last_day) - month(on_date)"
+    days_in_month = "datediff(least(last_day, last_day(month_start)), greatest(on_date, month_start)) + 1"
+    return (
+        balance_stretches(Books.from_folder(spark, data_dir), period)
+        .where(period.holds("on_date"))
+        .selectExpr("*", f"explode(sequence(0, {months_spanned})) AS month_offset")
+        .selectExpr("*", "add_months(trunc(on_date, 'month'), month_offset) AS month_start")
+        .selectExpr("*", f"CAST({days_in_month} AS decimal(2,0)) AS days")
+        .groupBy("account_rk", "month_start")
+        .agg(
+            F.expr("CAST(sum(days) AS int) AS open_days"),
+            F.expr(f"{average('balance_out')} AS avg_balance"),
+            F.expr(f"{average('balance_out_rub')} AS avg_balance_rub"),
+            F.expr("min(balance_out_rub) AS min_balance_rub"),
+            F.expr("max(balance_out_rub) AS max_balance_rub"),
+        )
+    )
+
+
+def currency_revaluation(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
+    """Month-end balances of foreign-currency accounts at that day's rate, against their booked rouble value.
+
+    The marts never revalue, so the gap is the unbooked exchange gain or loss. It is null without a real rate.
+    """
+    books = Books.from_folder(spark, data_dir)
+    stretches = balance_stretches(books, period, [f"{IS_ROUBLE} AS is_rub"]).where("NOT is_rub")
+    return (
+        with_rate(balances_on(stretches, period.month_ends), daily_rates(books.rates, period.month_ends))
+        .selectExpr(
+            "on_date",
+            "account_rk",
+            "currency_rk",
+            "balance_out",
+            "if(rate_missing, NULL, rate) AS rate",
+            "balance_out_rub AS booked_rub",
+        )
+        .selectExpr("*", f"{converted('balance_out', places=2)} AS revalued_rub")
+        .selectExpr("*", f"{money('revalued_rub - booked_rub')} AS adjustment")
+    )
+
+
+def currency_position(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
+    """The bank's open position per day and currency: assets less liabilities, natively and at the day's rate."""
+    books = Books.from_folder(spark, data_dir)
+    # Stretches with the same bounds are summed first, so expanding them to days no longer depends on the data.
+    positions = (
+        balance_stretches(books, period)
+        .groupBy("currency_rk", "on_date", "last_day")
+        .agg(
+            F.expr(f"sum(if({IS_ASSET}, balance_out, 0)) AS assets"),
+            F.expr(f"sum(if({IS_ASSET}, 0, balance_out)) AS liabilities"),
+        )
+        .transform(fill_idle_days)
+        .groupBy("on_date", "currency_rk")
+        .agg(*(F.expr(f"{money(f'sum({side})')} AS {side}") for side in ("assets", "liabilities")))
+        .selectExpr("*", f"{money('assets - liabilities')} AS net_position")
+    )
+    named = join_in_force(positions, books.currencies, CURRENCY_HISTORY, ["code_iso_char"], day="on_date", how="left")
+    return with_rate(named, daily_rates(books.rates, period.with_eve.days)).selectExpr(
+        "on_date",
+        "currency_rk",
+        "code_iso_char",
+        "assets",
+        "liabilities",
+        "net_position",
+        f"{converted('net_position', places=2)} AS net_position_rub",
+    )
+
+
+def dormant_accounts(
+    spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER, idle_for: int = DORMANT_AFTER_DAYS
+) -> DataFrame:
+    """Accounts open at the end of a period that had no posting in its last `idle_for` days, with their balance."""
+    books = Books.from_folder(spark, data_dir)
+    last_postings = (
+        posting_legs(books.postings.where(f"oper_date <= {sql_date(period.last)}"))
+        .groupBy("account_rk")
+        .agg(F.expr("max(on_date) AS last_posting_date"))
+    )
+    return (
+        balances_on(balance_stretches(books, period), [period.last])
+        .join(last_postings, "account_rk", "left")
+        .selectExpr(
+            "account_rk",
+            "last_posting_date",
+            "datediff(on_date, last_posting_date) AS idle_days",
+            "balance_out",
+            "balance_out_rub",
+        )
+        .where(f"idle_days IS NULL OR idle_days >= {int(idle_for)}")
+    )
+
+
+def negative_balance_spells(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
+    """Each run of consecutive days on which an account's native balance was below zero."""
+    # Within a spell, the last day less the negative days so far stays the same; any break increases it.
+    negative_days = f"sum({_STRETCH_DAYS}) OVER (PARTITION BY account_rk ORDER BY on_date)"
+    return (
+        balance_stretches(Books.from_folder(spark, data_dir), period)
+        .where("balance_out < 0")
+        .selectExpr("*", f"unix_date(last_day) - {negative_days} AS spell")
+        .groupBy("account_rk", "spell")
+        .agg(
+            F.expr("min(on_date) AS start_date"),
+            F.expr("max(last_day) AS end_date"),
+            F.expr("min(struct(balance_out AS lowest_balance, on_date AS lowest_date)) AS lowest"),
+        )
+        .selectExpr(
+            "account_rk",
+            "start_date",
+            "end_date",
+            "datediff(end_date, start_date) + 1 AS spell_days",
+            "lowest.*",
+            f"end_date = {sql_date(period.last)} AS still_open",
+        )
+    )
+
+
+def asset_balance_aging(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
+    """Each positive closing balance of an asset account split by age, taking the oldest debits as settled first."""
+    books = Books.from_folder(spark, data_dir)
+    recent = Period(period.last - max(AGE_BUCKETS.values()) * ONE_DAY, period.last)
+    age = f"datediff({sql_date(period.last)}, on_date)"
+    debits = (
+        corrected_turnover(books, recent.days)
+        .where("debet_amount > 0")
+        .groupBy("account_rk")
+        .agg(*(F.expr(f"sum(if({age} <= {days}, debet_amount, 0)) AS within_{days}") for days in AGE_BUCKETS.values()))
+    )
+    # What is at most so old, for each bucket's limit; a bucket is the step from one such amount to the next.
+    covered = ["0", *(f"least(balance_out, coalesce(within_{days}, 0))" for days in AGE_BUCKETS.values()), "balance_out"]
+    buckets = [
+        f"{money(f'{up_to} - {younger}')} AS {name}"
+        for name, younger, up_to in zip([*AGE_BUCKETS, OLDEST_BUCKET], covered, covered[1:])
+    ]
+    return (
+        balances_on(balance_stretches(books, period), [period.last])
+        .where(f"{IS_ASSET} AND balance_out > 0")
+        .join(debits, "account_rk", "left")
+        .selectExpr("account_rk", "balance_out", *buckets)
+    )

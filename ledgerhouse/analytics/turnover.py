@@ -1,0 +1,102 @@
+"""Reports on turnover and on the trial balance."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerhouse.functions.accounts import LEDGER_ACCOUNT, chart_number
+from ledgerhouse.functions.money import money
+from ledgerhouse.marts.lookups import valued_postings
+from ledgerhouse.marts.trial_balance import corrected_form_101
+from ledgerhouse.marts.turnover import corrected_turnover
+from ledgerhouse.operators.versions import CHART_HISTORY, join_in_force
+from ledgerhouse.periods import FIRST_QUARTER, Period
+from ledgerhouse.schemas import REPORT_FIGURES
+from ledgerhouse.sources.books import Books
+
+_GROSS = money("coalesce(abs(credit_amount_rub), 0) + coalesce(abs(debet_amount_rub), 0)")
+
+
+def top_accounts_by_turnover(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """The accounts with the most gross turnover under each ledger account and month, and their share of it."""
+    books = Books.from_folder(spark, data_dir)
+    group = ["month_start", "ledger_account"]
+    accounts = (
+        corrected_turnover(books, books.booking_days(), [f"{LEDGER_ACCOUNT} AS ledger_account"])
+        .selectExpr("*", "trunc(on_date, 'month') AS month_start")
+        .groupBy(*group, "account_rk")
+        .agg(F.expr(f"{money(f'sum({_GROSS})')} AS gross_rub"))
+    )
+    # Ranking alone lets every task keep just its own top accounts. A windowed total beside it would not.
+    place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY gross_rub DESC, account_rk)"
+    leaders = accounts.selectExpr("*", f"{place} AS place").where(f"place <= {int(places)}")
+    totals = accounts.groupBy(*group).agg(F.expr("sum(gross_rub) AS total"))
+    share = "try_divide(CAST(gross_rub AS double), CAST(total AS double))"
+    same_group = F.expr(" AND ".join(f"{name} <=> total_{name}" for name in group))
+    return leaders.join(totals.withColumnsRenamed({name: f"total_{name}" for name in group}), same_group).selectExpr(
+        *group, "place", "account_rk", "gross_rub", f"{share} AS share"
+    )
+
+
+def unusual_turnover_days(
+    spark: SparkSession, data_dir: str, lookback_days: int = 28, min_history: int = 8, factor: int = 20
+) -> DataFrame:
+    """Account-days whose gross turnover is over `factor` times the median of the account's recent active days."""
+    books = Books.from_folder(spark, data_dir)
+    recent = (
+        "OVER (PARTITION BY account_rk ORDER BY day_no "
+        f"RANGE BETWEEN {int(lookback_days)} PRECEDING AND 1 PRECEDING)"
+    )
+    return (
+        corrected_turnover(books, books.booking_days())
+        .selectExpr("on_date", "account_rk", f"{_GROSS} AS gross_rub", "unix_date(on_date) AS day_no")
+        .selectExpr("*", f"collect_list(gross_rub) {recent} AS history")
+        .selectExpr(
+            "on_date",
+            "account_rk",
+            "gross_rub",
+            "size(history) AS history_days",
+            "get(sort_array(history), shiftright(size(history) - 1, 1)) AS median_rub",
+        )
+        .where(f"history_days >= {int(min_history)} AND gross_rub > {int(factor)} * median_rub AND median_rub > 0")
+    )
+
+
+def ledger_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly cross table of turnover between debited and credited ledger accounts; null is the unknown one."""
+    return (
+        valued_postings(Books.from_folder(spark, data_dir), labels=[f"{LEDGER_ACCOUNT} AS ledger"])
+        .groupBy(F.expr("trunc(oper_date, 'month') AS month_start"), "debet_ledger", "credit_ledger")
+        .agg(
+            F.expr("count(*) AS postings"),
+            *(F.expr(f"{money(f'sum({side}_amount_rub)')} AS {side}_rub") for side in ("debet", "credit")),
+        )
+    )
+
+
+def trial_balance_rollup(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
+    """The corrected Form 101 with subtotals by first-order account, section and chapter, and a grand total."""
+    books = Books.from_folder(spark, data_dir)
+    always, hierarchy = ["from_date", "characteristic"], ["chapter", "section_number", "ledger1_account"]
+    level = """CASE WHEN grouping(chapter) = 1 THEN 'total'
+                    WHEN grouping(section_number) = 1 THEN 'chapter'
+                    WHEN grouping(ledger1_account) = 1 THEN 'section'
+                    ELSE 'ledger1' END"""
+    report = join_in_force(
+        corrected_form_101(books, period),
+        books.chart,
+        CHART_HISTORY,
+        ["section_number", "ledger1_account"],
+        day="to_date",
+        entity=chart_number("ledger_account"),
+        how="left",
+    )
+    return (
+        report.groupingSets([always + hierarchy[:depth] for depth in range(len(hierarchy) + 1)], *always, *hierarchy)
+        .agg(
+            F.expr(f"{level} AS level"),
+            *(F.expr(f"{money(f'coalesce(sum({figure}_total), 0)')} AS {figure}") for figure in REPORT_FIGURES),
+        )
+        .select(*always, "level", *hierarchy, *REPORT_FIGURES)
+    )

@@ -1,0 +1,93 @@
+"""Keeping turnover and balances current as postings arrive."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ledgerhouse.functions.accounts import balance_change
+from ledgerhouse.functions.money import money
+from ledgerhouse.marts.corrected_balances import CORRECTED_BALANCE_MART, build_corrected_balances
+from ledgerhouse.marts.turnover import CORRECTED_TURNOVER_MART, HAS_AMOUNT, value_daily_sums
+from ledgerhouse.operators.legs import SIDES, daily_sums, posting_legs
+from ledgerhouse.operators.versions import ACCOUNT_HISTORY, join_in_force
+from ledgerhouse.periods import FIRST_QUARTER, Period
+from ledgerhouse.schemas import MONEY, POSTING_FEED, POSTINGS, TableSpec
+from ledgerhouse.sources.books import Books, distinct_days
+from ledgerhouse.sources.warehouse import Warehouse
+from ledgerhouse.streaming.runner import each_message_once, read_stream, start, upsert
+
+LIVE_BALANCES = TableSpec(
+    "dm",
+    "live_balances",
+    {"account_rk": "bigint", "closed_balance": MONEY, "legs": "bigint", "live_balance": MONEY},
+    key=("account_rk",),
+)
+
+
+def start_turnover(postings: DataFrame, books: Books, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Add a stream of postings to the corrected turnover mart, whatever days they are dated.
+
+    The mart itself is the state. A micro-batch reads only the days that it touches, adds its native sums to the
+    stored ones and converts the totals afresh. Its id is published with its rows, so it is never added twice.
+    """
+    mart = warehouse.table(CORRECTED_TURNOVER_MART)
+    key = list(mart.spec.key)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days = distinct_days(batch, "oper_date")
+        stored = mart.read(days).selectExpr(*key, *(f"{side}_amount AS stored_{side}" for side in SIDES))
+        totals = (
+            money(f"coalesce({side}_amount + stored_{side}, {side}_amount, stored_{side})") + f" AS {side}_amount"
+            for side in SIDES
+        )
+        sums = daily_sums(posting_legs(batch)).where(HAS_AMOUNT).join(stored, key, "left").selectExpr(*key, *totals)
+        upsert(mart, value_daily_sums(sums, books, days), token=f"micro-batch {batch_id}")
+
+    return start(postings.writeStream.foreachBatch(apply), warehouse, mart.spec.name, every)
+
+
+def start_live_balances(
+    feed: DataFrame, books: Books, warehouse: Warehouse, closed_day: date, every: str | None = None
+) -> StreamingQuery:
+    """Keep a live balance for each account that the stored corrected mart has on the last closed day."""
+    live = warehouse.table(LIVE_BALANCES)
+    closed = warehouse.table(CORRECTED_BALANCE_MART).read([closed_day]).withColumnRenamed("balance_out", "closed_balance")
+    if not live.was_written():
+        live.replace_all(closed.selectExpr("*", "0 AS legs", "closed_balance AS live_balance"))
+    typed = join_in_force(closed, books.accounts, ACCOUNT_HISTORY, ["char_type"], day="on_date")
+
+    def apply(changed: DataFrame, _batch_id: int) -> None:
+        # Reading the batch on its own first commits its state even if the join turns out to need none of it.
+        changed.persist().count()
+        try:
+            moved = typed.join(changed, "account_rk")
+            upsert(live, moved.selectExpr("*", f"closed_balance + {balance_change('net_debit')} AS live_balance"))
+        finally:
+            changed.unpersist()
+
+    totals = (
+        posting_legs(each_message_once(feed.dropna(subset=list(POSTINGS.required))))
+        .where("amount IS NOT NULL")
+        .groupBy("account_rk")
+        .agg(F.expr("count(*) AS legs"), F.expr("sum(if(is_credit, -amount, amount)) AS net_debit"))
+    )
+    return start(totals.writeStream.outputMode("update").foreachBatch(apply), warehouse, LIVE_BALANCES.name, every)
+
+
+def stream_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all postings into the corrected turnover mart, and read it back."""
+    books, warehouse = Books.from_folder(spark, data_dir), Warehouse.temporary(spark)
+    start_turnover(read_stream(spark, data_dir, POSTINGS), books, warehouse).awaitTermination()
+    return warehouse.table(CORRECTED_TURNOVER_MART).read()
+
+
+def stream_account_balances(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
+    """Store a period's closing balances, follow the feed from there to its end, and read the live balances."""
+    books, warehouse = Books.from_folder(spark, data_dir), Warehouse.temporary(spark)
+    build_corrected_balances(books, warehouse, Period.of_day(period.last), opening_date=period.eve)
+    start_live_balances(read_stream(spark, data_dir, POSTING_FEED), books, warehouse, period.last).awaitTermination()
+    return warehouse.table(LIVE_BALANCES).read()
