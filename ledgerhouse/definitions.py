@@ -1,12 +1,16 @@
 """What each job returns, stated in plain DuckDB SQL with no thought for scale. The tests hold the jobs to it.
 
-A definition is a `.sql` file beside the job's module. It may read other definitions as tables, and then names
-them in a line `-- uses: first, second`. The input tables must exist under their own names.
+A definition is a `.sql` file beside the job's module, and reads the input tables under their own names. Two kinds
+of comment line tie definitions together:
+
+    -- uses: first, second      it reads these other definitions as tables
+    -- with: table = other      it, and all that it uses, read the definition `other` wherever they name `table`
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from functools import cache
 from pathlib import Path
 
@@ -16,11 +20,18 @@ def _sources() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def _used_by(name: str) -> list[str]:
-    """The definitions that one needs, each after those that it needs in turn."""
-    declared = re.search(r"^-- uses: (.+)$", _sources()[name], re.MULTILINE)
-    direct = declared[1].split(", ") if declared else []
-    return list(dict.fromkeys(needed for used in direct for needed in (*_used_by(used), used)))
+def _declared(name: str, keyword: str) -> list[str]:
+    lines = re.findall(rf"^-- {keyword}: (.+)$", _sources()[name], re.MULTILINE)
+    return [item for line in lines for item in line.split(", ")]
+
+
+def _tables_for(name: str, given: Collection[str]) -> dict[str, str]:
+    """The SQL of a definition and of those that it needs, each after the ones that it needs in turn."""
+    tables = {}
+    for used in _declared(name, "uses"):
+        if used not in given:
+            tables |= {used: definition(used)} if _declared(used, "with") else _tables_for(used, given)
+    return tables | {name: _sources()[name]}
 
 
 def has_definition(name: str) -> bool:
@@ -29,5 +40,7 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """One self-contained SELECT statement."""
-    tables = ",\n".join(f"{part} AS MATERIALIZED (\n{_sources()[part]})" for part in (*_used_by(name), name))
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    stand_ins = {table: definition(other) for table, other in (item.split(" = ") for item in _declared(name, "with"))}
+    tables = stand_ins | _tables_for(name, stand_ins)
+    clauses = ",\n".join(f"{table} AS MATERIALIZED (\n{sql}\n)" for table, sql in tables.items())
+    return f"WITH {clauses}\nSELECT * FROM {name}"
