@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.accounts import IS_ASSET, IS_ROUBLE
+from ledgerhouse.functions.accounts import IS_ROUBLE
 from ledgerhouse.functions.money import converted, money, to_cents
 from ledgerhouse.marts.balances import fill_idle_days
-from ledgerhouse.marts.corrected_balances import balance_stretches, balances_on
-from ledgerhouse.marts.turnover import corrected_turnover
+from ledgerhouse.marts.corrected_balances import balance_stretches, balances_on, closed_days
 from ledgerhouse.operators.currency import daily_rates, with_rate
 from ledgerhouse.operators.legs import posting_legs
 from ledgerhouse.operators.versions import CURRENCY_HISTORY, join_in_force
-from ledgerhouse.periods import FIRST_QUARTER, ONE_DAY, Period, sql_date
+from ledgerhouse.periods import FIRST_QUARTER, Period, sql_date
 from ledgerhouse.sources.books import Books
+from ledgerhouse.sources.scratch import materialize
 
 DORMANT_AFTER_DAYS = 45
 # The age buckets of a balance, youngest first, each with the greatest age in days that it takes.
@@ -56,7 +58,8 @@ def currency_revaluation(spark: SparkSession, data_dir: str, period: Period = FI
     The marts never revalue, so the gap is the unbooked exchange gain or loss. It is null without a real rate.
     """
     books = Books.from_folder(spark, data_dir)
-    stretches = balance_stretches(books, period, [f"{IS_ROUBLE} AS is_rub"]).where("NOT is_rub")
+    ever_foreign = books.accounts.where(f"NOT {IS_ROUBLE}").select("account_rk")
+    stretches = balance_stretches(books, period, [f"{IS_ROUBLE} AS is_rub"], only=ever_foreign).where("NOT is_rub")
     return (
         with_rate(balances_on(stretches, period.month_ends), daily_rates(books.rates, period.month_ends))
         .selectExpr(
@@ -80,8 +83,8 @@ def currency_position(spark: SparkSession, data_dir: str, period: Period = FIRST
         balance_stretches(books, period)
         .groupBy("currency_rk", "on_date", "last_day")
         .agg(
-            F.expr(f"sum(if({IS_ASSET}, balance_out, 0)) AS assets"),
-            F.expr(f"sum(if({IS_ASSET}, 0, balance_out)) AS liabilities"),
+            F.expr("sum(if(is_asset, balance_out, 0)) AS assets"),
+            F.expr("sum(if(is_asset, 0, balance_out)) AS liabilities"),
         )
         .transform(fill_idle_days)
         .groupBy("on_date", "currency_rk")
@@ -110,18 +113,16 @@ def dormant_accounts(
         .groupBy("account_rk")
         .agg(F.expr("max(on_date) AS last_posting_date"))
     )
-    return (
-        balances_on(balance_stretches(books, period), [period.last])
+    # Stored, so that Spark knows their number and, if it is small, drops all other postings before summing.
+    idle = materialize(
+        books.accounts.select("account_rk")
+        .distinct()
         .join(last_postings, "account_rk", "left")
-        .selectExpr(
-            "account_rk",
-            "last_posting_date",
-            "datediff(on_date, last_posting_date) AS idle_days",
-            "balance_out",
-            "balance_out_rub",
-        )
+        .selectExpr("*", f"datediff({sql_date(period.last)}, last_posting_date) AS idle_days")
         .where(f"idle_days IS NULL OR idle_days >= {int(idle_for)}")
     )
+    closing = balances_on(balance_stretches(books, period, only=idle), [period.last])
+    return idle.join(closing.select("account_rk", "balance_out", "balance_out_rub"), "account_rk")
 
 
 def negative_balance_spells(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
@@ -150,25 +151,25 @@ def negative_balance_spells(spark: SparkSession, data_dir: str, period: Period =
 
 
 def asset_balance_aging(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
-    """Each positive closing balance of an asset account split by age, taking the oldest debits as settled first."""
-    books = Books.from_folder(spark, data_dir)
-    recent = Period(period.last - max(AGE_BUCKETS.values()) * ONE_DAY, period.last)
-    age = f"datediff({sql_date(period.last)}, on_date)"
-    debits = (
-        corrected_turnover(books, recent.days)
-        .where("debet_amount > 0")
-        .groupBy("account_rk")
-        .agg(*(F.expr(f"sum(if({age} <= {days}, debet_amount, 0)) AS within_{days}") for days in AGE_BUCKETS.values()))
+    """Each positive closing balance of an asset account split by age, taking the oldest debits as settled first.
+
+    What the period's debits don't account for stems from the opening balance, and counts as oldest.
+    """
+    last = sql_date(period.last)
+    young_debits = (
+        F.expr(f"sum(if(debet_amount > 0 AND on_date >= {last} - {days}, debet_amount, 0)) AS within_{days}")
+        for days in AGE_BUCKETS.values()
     )
     # What is at most so old, for each bucket's limit; a bucket is the step from one such amount to the next.
-    covered = ["0", *(f"least(balance_out, coalesce(within_{days}, 0))" for days in AGE_BUCKETS.values()), "balance_out"]
-    buckets = [
+    covered = ["0", *(f"least(balance_out, within_{days})" for days in AGE_BUCKETS.values()), "balance_out"]
+    buckets = (
         f"{money(f'{up_to} - {younger}')} AS {name}"
-        for name, younger, up_to in zip([*AGE_BUCKETS, OLDEST_BUCKET], covered, covered[1:])
-    ]
+        for name, (younger, up_to) in zip([*AGE_BUCKETS, OLDEST_BUCKET], pairwise(covered))
+    )
     return (
-        balances_on(balance_stretches(books, period), [period.last])
-        .where(f"{IS_ASSET} AND balance_out > 0")
-        .join(debits, "account_rk", "left")
+        closed_days(Books.from_folder(spark, data_dir), period)
+        .groupBy("account_rk")
+        .agg(F.expr(f"max(if(is_asset AND last_day = {last}, balance_out, NULL)) AS balance_out"), *young_debits)
+        .where("balance_out > 0")
         .selectExpr("account_rk", "balance_out", *buckets)
     )

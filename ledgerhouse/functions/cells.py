@@ -4,22 +4,20 @@ Spark's own casts are too forgiving for accounting data: they read `2018` as a d
 So each conversion checks the cell's shape before it casts.
 """
 
+import re
+
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# The date layouts that extracts use besides year-month-day, each with its rewriting to that one.
-DATE_LAYOUTS = {
-    r"(\d{1,2})\.(\d{1,2})\.(\d{4})": "$3-$2-$1",
-    r"(\d{1,2})-(\d{1,2})-(\d{4})": "$3-$2-$1",
-    r"(\d{4})(\d{2})(\d{2})": "$1-$2-$3",
-    r"(\d{1,2})/(\d{1,2})/(\d{4})": "$3-$1-$2",
-}
+# The date layouts of extracts. A single D or M stands for one or two digits.
+DATE_LAYOUTS = ("D.M.YYYY", "YYYY-M-D", "D-M-YYYY", "YYYYMMDD", "M/D/YYYY")
 
 _YEAR = r"(?!0000)\d{4}"
-_NUMBER = r"[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_DATE_FIELDS = {"YYYY": _YEAR, "MM": r"\d\d", "DD": r"\d\d", "M": r"\d\d?", "D": r"\d\d?"}
+_DIGITS = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
 # Zero with any exponent, or a number that its exponent pushes far below the last decimal place. Spark would
 # refuse the first for its size, and expand the second digit by digit.
 _VANISHING_NUMBER = r"^ *+[+-]?(?:[0.]++[eE]|[\d.]{1,900}+[eE]-0*+\d{4})"
@@ -35,9 +33,22 @@ def _matches(cell: str, shape: str) -> str:
     return rf"{cell} RLIKE r'^{shape}\z'"
 
 
-def _to_decimal(cell: str, kind: str, shape: str) -> str:
-    digits = f"if({cell} RLIKE r'{_VANISHING_NUMBER}', '0', {cell})"
-    return f"if({_matches(cell, shape)}, try_cast({digits} AS {kind}), NULL)"
+def _to_decimal(cell: str, kind: str, padding: str = "") -> str:
+    # Pattern matching is most of the cost of parsing, so an everyday number passes after a single match.
+    is_everyday = _matches(cell, rf"{padding}{_DIGITS}(?:E-\d)?+{padding}")
+    has_exponent = _matches(cell, rf"{padding}{_DIGITS}[eE][+-]?\d++{padding}")
+    unless_vanishing = f"if({cell} RLIKE r'{_VANISHING_NUMBER}', '0', {cell})"
+    return f"try_cast(CASE WHEN {is_everyday} THEN {cell} WHEN {has_exponent} THEN {unless_vanishing} END AS {kind})"
+
+
+def _to_date(cell: str) -> str:
+    """Rewrite any of the layouts to year-month-day in one match. Fields of the other layouts come out empty."""
+    field = re.compile("|".join(_DATE_FIELDS))
+    layouts = "|".join(map(re.escape, DATE_LAYOUTS))
+    shapes = field.sub(lambda found: f"({_DATE_FIELDS[found[0]]})", layouts)
+    groups = list(enumerate(field.findall(layouts), start=1))
+    rewritten = "-".join("".join(f"${number}" for number, name in groups if name[0] == letter) for letter in "YMD")
+    return rf"try_cast(nullif(regexp_replace({cell}, r'(?s)^(?:{shapes}|.*)\z', '{rewritten}'), '--') AS date)"
 
 
 def trimmed(cell: str) -> str:
@@ -48,14 +59,12 @@ def trimmed(cell: str) -> str:
 def lenient_value(cell: str, kind: str) -> str:
     """A trimmed cell of an extract: a date in any known layout, an integer such as `12.0`, a decimal or text."""
     if kind == "date":
-        for layout, rewritten in DATE_LAYOUTS.items():
-            cell = rf"regexp_replace({cell}, r'^{layout}\z', '{rewritten}')"
-        return rf"try_cast(regexp_substr({cell}, r'^{_YEAR}-\d\d?-\d\d?\z') AS date)"
+        return _to_date(cell)
     if kind in ("int", "bigint"):
-        is_whole = _matches(cell, r"[+-]?\d+(?:\.0*)?")
+        is_whole = _matches(cell, r"[+-]?+\d++\.?+0*+")
         return f"if({is_whole}, try_cast(substring_index({cell}, '.', 1) AS {kind}), NULL)"
     if kind.startswith("decimal"):
-        return _to_decimal(cell, kind, _NUMBER)
+        return _to_decimal(cell, kind)
     return cell
 
 
@@ -64,7 +73,7 @@ def strict_value(cell: str, kind: str) -> str:
     if kind == "string":
         return cell
     if kind.startswith("decimal"):
-        return _to_decimal(cell, kind, f" *{_NUMBER} *")
+        return _to_decimal(cell, kind, padding=" *+")
     if kind in _STRICT_SHAPES:
         return f"if({_matches(cell, f' *{_STRICT_SHAPES[kind]} *')}, try_cast({cell} AS {kind}), NULL)"
     return f"try_cast({cell} AS {kind})"

@@ -6,6 +6,8 @@ product here first narrows its operand back to the money type, which keeps every
 
 from ledgerhouse.schemas import MONEY
 
+MONEY_PLACES = 8
+
 
 def money(amount: str) -> str:
     """The amount in the money type, with eight places."""
@@ -17,9 +19,10 @@ def to_cents(amount: str) -> str:
     return money(f"round({amount}, 2)")
 
 
-def converted(amount: str, rate: str = "rate", places: int = 8) -> str:
+def converted(amount: str, rate: str = "rate", places: int = MONEY_PLACES) -> str:
     """The amount times an exchange rate, rounded once."""
-    return money(f"round({money(amount)} * {rate}, {places})")
+    product = f"{money(amount)} * {rate}"
+    return money(product if places == MONEY_PLACES else f"round({product}, {places})")
 
 
 def times(amount: str, count: str) -> str:

@@ -23,7 +23,7 @@ from ledgerhouse.functions.money import converted, to_cents
 from ledgerhouse.marts.builds import logged_name, publish_days
 from ledgerhouse.marts.turnover import build_turnover, standard_turnover
 from ledgerhouse.operators.currency import daily_rates, with_rate
-from ledgerhouse.operators.rounding import with_previous_balances
+from ledgerhouse.operators.rounding import with_rounded_balances
 from ledgerhouse.periods import FIRST_QUARTER, ONE_DAY, OPENING_DATE, Period, sql_date
 from ledgerhouse.schemas import BALANCE_MART, TURNOVER_MART, TableSpec
 from ledgerhouse.session import side_by_side
@@ -38,6 +38,9 @@ BLOCKED_ACCOUNTS = TableSpec(
     day_column="run_from",
 )
 
+# Column suffixes of the native and the rouble amount, which move separately.
+UNITS = ("", "_rub")
+
 _VERSION_COUNTS = {"assets": IS_ASSET, "liabilities": IS_LIABILITY, "untyped": f"NOT ({HAS_VALID_TYPE})"}
 _AMOUNTS = ("balance_out", "balance_out_rub", "credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")
 
@@ -130,24 +133,25 @@ def roll_forward(books: Books, period: Period, previous: DataFrame, turnover: Da
         "*", f"liabilities = 0 OR (assets > 0 AND {asset_row_is_smaller}) AS carried_as_asset"
     ).selectExpr(
         "*",
-        f"{balance_change('net', 'carried_as_asset')} AS move",
-        f"{balance_change('net_rub', 'carried_as_asset')} AS move_rub",
+        *(f"{balance_change(f'net{unit}', 'carried_as_asset')} AS move{unit}" for unit in UNITS),
+        *(f"if(assets > 0 AND liabilities > 0, -move{unit}, NULL) AS other_move{unit}" for unit in UNITS),
+    )
+    native, in_roubles = (
+        f"if(carried_as_asset = (version_no <= assets), closing{unit}, {to_cents(f'previous{unit} + other_move{unit}')})"
+        for unit in UNITS
     )
-    balances = {"previous": ("opening", "move"), "previous_rub": ("opening_rub", "move_rub")}
-    closing = to_cents(f"previous + {balance_change('net', 'version_no <= assets')}")
-    closing_rub = to_cents(f"previous_rub + {balance_change('net_rub', 'version_no <= assets')}")
     return (
-        with_previous_balances(moves, account, "on_date", balances)
+        with_rounded_balances(moves, account, "on_date", UNITS)
         .selectExpr("*", "explode(sequence(1, assets + liabilities)) AS version_no")
         .selectExpr(
-            *account,
+            *books.scope,
             "on_date",
+            "account_rk",
             "last_day",
-            f"{closing} AS balance_out",
-            f"if(has_rouble_balance, {closing_rub}, NULL) AS balance_out_rub",
+            f"{native} AS balance_out",
+            f"if(has_rouble_balance, {in_roubles}, NULL) AS balance_out_rub",
         )
         .transform(fill_idle_days)
-        .select(*books.scope, *BALANCE_MART.columns)
     )
 
 

@@ -15,13 +15,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhouse.functions.accounts import HAS_VALID_TYPE, balance_change
+from ledgerhouse.functions.accounts import HAS_VALID_TYPE, IS_ASSET, balance_change
 from ledgerhouse.functions.money import to_cents
-from ledgerhouse.marts.balances import fill_idle_days, snapshot_in_roubles
+from ledgerhouse.marts.balances import UNITS, fill_idle_days, snapshot_in_roubles
 from ledgerhouse.marts.builds import publish_days
 from ledgerhouse.marts.turnover import legs_on, value_daily_sums
 from ledgerhouse.operators.legs import daily_sums
-from ledgerhouse.operators.rounding import with_previous_balances
+from ledgerhouse.operators.rounding import with_rounded_balances
 from ledgerhouse.periods import FIRST_QUARTER, ONE_DAY, OPENING_DATE, Period, sql_date, sql_dates
 from ledgerhouse.schemas import BALANCE_MART
 from ledgerhouse.sources.books import Books
@@ -30,61 +30,75 @@ from ledgerhouse.sources.warehouse import Warehouse
 CORRECTED_BALANCE_MART = replace(BALANCE_MART, name="dm_account_balance_corrected_f", key=("on_date", "account_rk"))
 CORRECTED_BALANCE_BUILD = "FILL_CORRECTED_BALANCE"
 
-_BY_DAY = "OVER (PARTITION BY account_rk ORDER BY on_date)"
-_UNITS = ("", "_rub")
 
-
-def eventful_days(books: Books, period: Period, labels: Sequence[str] = (), legs: DataFrame | None = None) -> DataFrame:
+def _eventful_days(books: Books, period: Period, labels: Sequence[str], only: DataFrame | None) -> DataFrame:
     """Corrected turnover of the period and its eve, plus a row without amounts wherever a stretch must start.
 
     Those extra days enter as empty legs, so the aggregation that sums the postings also merges them in.
     """
-    days = period.with_eve.days
+    days = period.with_eve
     turning_points = f"array({sql_date(period.eve)}, {sql_date(period.first)}, data_actual_date, data_actual_end_date + 1)"
     empty_legs = books.accounts.selectExpr("account_rk", f"explode({turning_points}) AS on_date")
-    all_legs = (legs_on(books, days) if legs is None else legs).unionByName(
-        empty_legs.where(period.with_eve.holds("on_date")), allowMissingColumns=True
-    )
-    return value_daily_sums(daily_sums(all_legs), books, days, ["char_type", *labels])
-
-
-def _with_start(days: DataFrame, start: DataFrame) -> DataFrame:
-    amounts = start.selectExpr("account_rk", *(f"balance_out{unit} AS start{unit}" for unit in _UNITS))
-    return days.where(HAS_VALID_TYPE).join(amounts, "account_rk", "left")
-
-
-def _close_days(days: DataFrame, period: Period, opening: str) -> DataFrame:
-    """Add `last_day` and the closing balances. `opening` is SQL that yields `{start}` on an account's first move."""
+    legs = legs_on(books, days.days).unionByName(empty_legs.where(days.holds("on_date")), allowMissingColumns=True)
+    sums = daily_sums(legs) if only is None else daily_sums(legs).join(only, "account_rk", "left_semi")
+    return value_daily_sums(sums, books, days.days, [f"{IS_ASSET} AS is_asset", f"{HAS_VALID_TYPE} AS is_open", *labels])
+
+
+def closed_days(
+    books: Books,
+    period: Period,
+    labels: Sequence[str] = (),
+    *,
+    only: DataFrame | None = None,
+    last_balances: DataFrame | None = None,
+) -> DataFrame:
+    """Stretches of the period and its eve with their first day's turnover, also where the account isn't open.
+
+    Only rows that are `is_open` have a meaningful balance. `labels` are further attributes of the version in
+    force, and `only` lists the `account_rk` to compute if not all are needed.
+
+    An account that is open on the eve starts from that day's snapshot, unrounded. Given `last_balances`, accounts
+    go on from those instead, and the eve is left out.
+    """
     on_eve = f"on_date = {sql_date(period.eve)}"
-    inputs, closings = [], []
-    for unit in _UNITS:
-        net = f"coalesce(debet_amount{unit}, 0) - coalesce(credit_amount{unit}, 0)"
-        inputs.append(f"if({on_eve}, 0, {balance_change(net)}) AS move{unit}")
-        inputs.append(f"{opening.format(start=f'start{unit}')} AS opening{unit}")
-        closing = to_cents(f"previous{unit} + move{unit}")
-        closings.append(f"if({on_eve}, coalesce(start{unit}, 0), {closing}) AS balance_out{unit}")
-
-    last_day = f"least(lead(on_date) {_BY_DAY} - 1, valid_to, {sql_date(period.last)}) AS last_day"
-    balances = {f"previous{unit}": (f"opening{unit}", f"move{unit}") for unit in _UNITS}
-    moved = with_previous_balances(days.selectExpr("*", last_day, *inputs), ["account_rk"], "on_date", balances)
-    return moved.selectExpr(*days.columns, "last_day", *closings).drop("start", "start_rub", "valid_to")
-
-
-def stretches_from_snapshot(books: Books, period: Period, days: DataFrame) -> DataFrame:
-    """Balance stretches over a result of `eventful_days`. The eve's balance is its snapshot, unrounded, or zero."""
-    opening = f"lag(if(on_date = {sql_date(period.eve)}, {{start}}, NULL)) {_BY_DAY}"
-    return _close_days(_with_start(days, snapshot_in_roubles(books, period.eve)), period, opening)
-
-
-def stretches_after(last_balances: DataFrame, period: Period, days: DataFrame) -> DataFrame:
-    """Balance stretches of the period alone, going on from each account's last balance before it."""
-    opening = f"if(row_number() {_BY_DAY} = 1, {{start}}, NULL)"
-    return _close_days(_with_start(days.where(period.holds("on_date")), last_balances), period, opening)
+    days = _eventful_days(books, period, labels, only)
+    by_day = "PARTITION BY account_rk ORDER BY on_date"
+
+    def open_days(condition: str) -> str:
+        return f"count(if(is_open AND {condition}, 1, NULL)) OVER ({by_day} ROWS UNBOUNDED PRECEDING)"
+
+    takes_start = f"is_open AND {open_days(f'NOT {on_eve}')} = 1"
+    if last_balances is None:
+        start = snapshot_in_roubles(books, period.eve)
+        takes_start += f" AND {open_days(on_eve)} = 1"
+    else:
+        start, days = last_balances, days.where(period.holds("on_date"))
+
+    nets = {unit: f"coalesce(debet_amount{unit}, 0) - coalesce(credit_amount{unit}, 0)" for unit in UNITS}
+    moves = (
+        days.selectExpr(
+            "*",
+            f"least(lead(on_date) OVER ({by_day}) - 1, valid_to, {sql_date(period.last)}) AS last_day",
+            f"{takes_start} AS takes_start",
+            *(f"if(is_open AND NOT {on_eve}, {balance_change(nets[unit], 'is_asset')}, 0) AS move{unit}" for unit in UNITS),
+        )
+        .join(start.selectExpr("account_rk", *(f"balance_out{unit} AS start{unit}" for unit in UNITS)), "account_rk", "left")
+        .selectExpr(
+            "*",
+            *(f"if(takes_start, start{unit}, NULL) AS opening{unit}" for unit in UNITS),
+            *(f"if({on_eve}, coalesce(start{unit}, 0), NULL) AS eve_balance{unit}" for unit in UNITS),
+        )
+    )
+    return with_rounded_balances(moves, ["account_rk"], "on_date", UNITS).selectExpr(
+        *days.columns,
+        "last_day",
+        *(f"coalesce(eve_balance{unit}, closing{unit}) AS balance_out{unit}" for unit in UNITS),
+    )
 
 
-def balance_stretches(books: Books, period: Period, labels: Sequence[str] = ()) -> DataFrame:
-    """Stretches of the period and its eve, with their first day's turnover and the version's attributes."""
-    return stretches_from_snapshot(books, period, eventful_days(books, period, labels))
+def balance_stretches(books: Books, period: Period, labels: Sequence[str] = (), **options: DataFrame) -> DataFrame:
+    """The rows of `closed_days` on which the account is open, and so has a balance."""
+    return closed_days(books, period, labels, **options).where("is_open")
 
 
 def balances_on(stretches: DataFrame, days: Sequence[date]) -> DataFrame:

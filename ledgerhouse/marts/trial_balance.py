@@ -10,17 +10,17 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.accounts import IS_ROUBLE, LEDGER_ACCOUNT, chart_number
 from ledgerhouse.functions.money import money
 from ledgerhouse.marts.balances import build_balances
 from ledgerhouse.marts.builds import logged_name, publish_days
-from ledgerhouse.marts.corrected_balances import balances_on, eventful_days, stretches_from_snapshot
-from ledgerhouse.marts.turnover import HAS_AMOUNT, build_turnover
+from ledgerhouse.marts.corrected_balances import closed_days
+from ledgerhouse.marts.turnover import build_turnover
 from ledgerhouse.operators.versions import CHART_HISTORY, join_in_force
-from ledgerhouse.periods import FIRST_QUARTER, FIRST_REPORT_DATE, ONE_DAY, OPENING_DATE, Period, on_days
+from ledgerhouse.periods import FIRST_QUARTER, FIRST_REPORT_DATE, ONE_DAY, OPENING_DATE, Period, on_days, sql_dates
 from ledgerhouse.schemas import BALANCE_MART, FORM_101, REPORT_FIGURES, REPORT_MEASURES, TURNOVER_MART, TableSpec
 from ledgerhouse.session import side_by_side
 from ledgerhouse.sources.books import Books
@@ -37,7 +37,6 @@ NON_NUMERIC_ACCOUNTS = TableSpec(
 
 _ACCOUNT_LABELS = (
     f"{LEDGER_ACCOUNT} AS ledger_account",
-    f"{chart_number(LEDGER_ACCOUNT)} AS chart_number",
     "char_type AS characteristic",
     f"{IS_ROUBLE} AS is_rub",
 )
@@ -48,23 +47,22 @@ def balance_days(months: Sequence[Period]) -> list[date]:
     return sorted({day for month in months for day in (month.eve, month.last)})
 
 
-def _figures(balances: DataFrame, turnover: DataFrame, months: Sequence[Period], by: Sequence[str]) -> DataFrame:
-    """Rouble amounts of both marts in one shape: the columns `by`, `from_date`, `figure` and `amount`.
+def _figures(amounts: DataFrame, months: Sequence[Period]) -> DataFrame:
+    """Turn rows of either mart, told apart by `is_balance`, into two rows with `from_date`, `figure` and `amount`.
 
     A month-end balance is the closing figure of its month and the opening figure of the next.
     """
     month = "trunc(on_date, 'month')"
-    from_balances = balances.where(on_days("on_date", balance_days(months))).selectExpr(
-        *by,
-        f"stack(2, on_date + 1, 'balance_in', {month}, 'balance_out') AS (from_date, figure)",
-        "balance_out_rub AS amount",
-    )
-    from_turnover = (
-        turnover.groupBy(*by, F.expr(f"{month} AS from_date"))
-        .agg(F.expr("sum(debet_amount_rub) AS debits"), F.expr("sum(credit_amount_rub) AS credits"))
-        .selectExpr(*by, "from_date", "stack(2, 'turn_deb', debits, 'turn_cre', credits) AS (figure, amount)")
-    )
-    return from_balances.unionByName(from_turnover).where(on_days("from_date", [month.first for month in months]))
+    figures = f"""stack(4, is_balance, on_date + 1, 'balance_in', balance_out_rub,
+                           is_balance, {month}, 'balance_out', balance_out_rub,
+                           NOT is_balance, {month}, 'turn_deb', debet_amount_rub,
+                           NOT is_balance, {month}, 'turn_cre', credit_amount_rub)"""
+    reported = on_days("from_date", [month.first for month in months])
+    return amounts.selectExpr("*", f"{figures} AS (applies, from_date, figure, amount)").where(f"applies AND {reported}")
+
+
+def _sums(*columns: str) -> list[Column]:
+    return [F.expr(f"{money(f'sum({name})')} AS {name}") for name in columns]
 
 
 def _sum_by_label(figures: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -92,8 +90,16 @@ def standard_form_101(books: Books, months: Sequence[Period], balances: DataFram
     scope = list(books.scope)
     account = [*scope, "account_rk"]
     chapters = books.chart.selectExpr(*scope, "ledger_account AS chart_number", "chapter")
-    labels = books.accounts.selectExpr(*account, *_ACCOUNT_LABELS).join(chapters, [*scope, "chart_number"], "left")
-    groups = _sum_by_label(_figures(balances, turnover, months, account).join(labels, account), scope)
+    versions = books.accounts.selectExpr(*account, *_ACCOUNT_LABELS, f"{chart_number(LEDGER_ACCOUNT)} AS chart_number")
+    labels = versions.join(chapters, [*scope, "chart_number"], "left")
+    month_ends = balances.where(on_days("on_date", balance_days(months))).selectExpr("*", "true AS is_balance")
+    monthly = (
+        turnover.groupBy(*account, F.expr("trunc(on_date, 'month') AS on_date"))
+        .agg(*_sums("debet_amount_rub", "credit_amount_rub"))
+        .selectExpr("*", "false AS is_balance")
+    )
+    amounts = month_ends.unionByName(monthly, allowMissingColumns=True).join(labels, account)
+    groups = _sum_by_label(_figures(amounts, months), scope)
 
     def groups_with(*figures: str, showing: Sequence[str] = ()) -> str:
         columns = [*showing, *(measure for measure in REPORT_MEASURES if measure.startswith(figures))]
@@ -118,15 +124,26 @@ def corrected_form_101(books: Books, period: Period) -> DataFrame:
 
     Each amount counts once, under the versions in force on its own date, and no label is lost.
     """
-    months = period.months
-    days = eventful_days(books, period, _ACCOUNT_LABELS)
-    balances = balances_on(stretches_from_snapshot(books, period, days), balance_days(months))
-    by = ["on_date", "ledger_account", "chart_number", "characteristic", "is_rub"]
-    figures = _figures(balances, days.where(HAS_AMOUNT), months, by)
+    # One pass serves both marts: a stretch counts as turnover, and as a balance on each month end that it covers.
+    uses = f"array_append({sql_dates(balance_days(period.months))}, CAST(NULL AS date))"
+    has_turnover = "coalesce(debet_amount_rub, credit_amount_rub) IS NOT NULL"
+    amounts = (
+        closed_days(books, period, _ACCOUNT_LABELS)
+        .selectExpr("*", f"explode({uses}) AS month_end")
+        .where(f"if(month_end IS NULL, {has_turnover}, is_open AND month_end BETWEEN on_date AND last_day)")
+        .groupBy(
+            "ledger_account",
+            "characteristic",
+            "is_rub",
+            F.expr("coalesce(month_end, on_date) AS on_date"),
+            F.expr("month_end IS NOT NULL AS is_balance"),
+        )
+        .agg(*_sums("balance_out_rub", "debet_amount_rub", "credit_amount_rub"))
+    )
     labelled = join_in_force(
-        figures, books.chart, CHART_HISTORY, ["chapter"], day="on_date", entity="chart_number", how="left"
+        amounts, books.chart, CHART_HISTORY, ["chapter"], day="on_date", entity=chart_number("ledger_account"), how="left"
     )
-    return _report_columns(_sum_by_label(labelled))
+    return _report_columns(_sum_by_label(_figures(labelled, period.months)))
 
 
 def non_numeric_accounts(accounts: DataFrame) -> DataFrame:

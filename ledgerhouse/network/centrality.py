@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,43 +18,46 @@ ITERATIONS = 20
 ITERATIONS_PER_CHECKPOINT = 5
 
 
+def _unused_id(nodes: DataFrame) -> int:
+    return next(guess for guess in itertools.count(-(2**62)) if nodes.where(F.col("node") == guess).isEmpty())
+
+
 def page_rank(edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """The `score` of each `node` on a weighted edge (`sender`, `receiver`, `weight`). Scores add up to 1.
 
     What every node gets alike, the random jump and the scores of nodes with no way out, passes through one extra
-    node, the pool, whose id is null. An iteration is then a single join and sum, with no total to compute on the
-    side. The pool holds `jump + (score of the dead ends)`, so it also receives whatever they receive.
+    node, the pool. An iteration is then a single join and sum, with no total to compute on the side. The pool
+    holds `jump + (score of the dead ends)`, so it also receives whatever they receive.
     """
     edges = materialize(edges)
     nodes = materialize(
         edges.selectExpr("stack(2, sender, weight, receiver, NULL) AS (node, weight)")
         .groupBy("node")
-        .agg(F.expr("sum(weight) AS sent"))
+        .agg(F.expr("CAST(sum(weight) AS double) AS sent"))
     )
     count, dead_ends = nodes.selectExpr("count(*)", "count_if(sent IS NULL)").first()
-    even_share, jump = 1 / max(count, 1), (1 - damping) / damping
+    pool, even_share, jump = f"{_unused_id(nodes)}L", 1 / max(count, 1), (1 - damping) / damping
 
-    from_nodes = edges.join(nodes, F.expr("sender = node")).selectExpr(
-        "sender", "receiver", "CAST(weight AS double) / CAST(sent AS double) AS share"
-    )
-    from_pool = nodes.selectExpr("NULL AS sender", "node AS receiver", f"{even_share}D AS share")
-    to_nodes = from_nodes.unionByName(from_pool)
-    to_pool = (
-        to_nodes.join(nodes.where("sent IS NULL"), F.expr("receiver = node"), "left_semi")
-        .groupBy("sender")
-        .agg(F.expr("sum(share) AS share"))
+    from_nodes = edges.join(nodes, F.expr("sender = node")).selectExpr("sender", "receiver", "weight / sent AS share")
+    from_pool = nodes.selectExpr(f"{pool} AS sender", "node AS receiver", f"{even_share}D AS share")
+    transitions = materialize(
+        from_nodes.unionByName(from_pool)
+        .join(nodes.where("sent IS NULL"), F.expr("receiver = node"), "left")
+        .selectExpr("sender", f"explode(if(node IS NULL, array(receiver), array(receiver, {pool}))) AS receiver", "share")
+        # With a receiver's edges side by side, most of an iteration's summing happens before its shuffle.
+        .hint("rebalance", "receiver")
+        .sortWithinPartitions("receiver")
     )
-    transitions = materialize(to_nodes.unionByName(to_pool, allowMissingColumns=True))
 
-    pool = edges.sparkSession.sql(f"SELECT NULL AS node, {jump + dead_ends * even_share}D AS score")
-    scores = nodes.selectExpr("node", f"{even_share}D AS score").unionByName(pool)
-    by_sender = F.expr("sender <=> node")
-    received = F.expr(f"{damping}D * sum(share * score) + if(receiver IS NULL, {jump}D, 0) AS score")
+    pool_score = edges.sparkSession.sql(f"SELECT {pool} AS node, {jump + dead_ends * even_share}D AS score")
+    scores = nodes.selectExpr("node", f"{even_share}D AS score").unionByName(pool_score)
+    by_sender = F.expr("sender = node")
+    received = F.expr(f"{damping}D * sum(share * score) + if(receiver = {pool}, {jump}D, 0) AS score")
     for done in range(1, iterations + 1):
         scores = transitions.join(splittable(scores), by_sender).groupBy("receiver").agg(received).toDF("node", "score")
         if done % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return scores.where("node IS NOT NULL")
+    return scores.where(f"node != {pool}")
 
 
 def money_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,38 +11,41 @@ cent back.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from ledgerhouse.functions.money import money
 
 
-def with_previous_balances(
-    moves: DataFrame, account: Sequence[str], order_by: str, balances: Mapping[str, tuple[str, str]]
-) -> DataFrame:
-    """Add the balance that each row starts from. The row closes at `round(previous + move, 2)`.
+def with_rounded_balances(moves: DataFrame, account: Sequence[str], order_by: str, units: Sequence[str]) -> DataFrame:
+    """For each suffix in `units`, add `previous<unit>` and `closing<unit>`, which is `round(previous + move, 2)`.
 
-    `balances` maps each new column to the names of its (opening, move) columns. The opening amount, which
-    need not be whole cents, stands on the row whose move follows it and is null on all others; without one
-    the balance starts at zero. An account's rows share a task, so they should be at most one per day.
+    The input columns are `move<unit>` and `opening<unit>`. The opening amount, which need not be whole cents,
+    stands on the row of the first move and is null on all others; without one the balance starts at zero.
+    An account's rows share a task, so they should be at most one per day.
     """
     earlier = (
         f"OVER (PARTITION BY {', '.join(account)} ORDER BY {order_by} "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
-    half_cents, steps, sums, ties, previous = [], [], [], [], []
-    for name, (opening, move) in balances.items():
-        half_cents.append(f"{money(f'coalesce({opening} + {move}, {move})')} * 200 AS {name}_halves")
-        whole_halves = f"CAST(ceil({name}_halves) AS bigint)"
-        steps.append(f"shiftright({whole_halves}, 1) AS {name}_step")
-        steps.append(f"{whole_halves} % 2 != 0 AND {whole_halves} = {name}_halves AS {name}_is_tie")
-        sums.append(f"coalesce(sum({name}_step) {earlier}, 0) AS {name}_sum")
-        ties.append(f"collect_list(if({name}_is_tie, {name}_sum + {name}_step, NULL)) {earlier} AS {name}_ties")
-        cents_back = f"aggregate({name}_ties, 0L, (back, landed) -> back + if(landed + back >= 0, 1, 0))"
-        previous.append(f"coalesce({opening}, {money(f'({name}_sum + {cents_back}) * 0.01')}) AS {name}")
-
+    # Between the first stage and the last, everything is in whole cents and plain integers.
+    stages = (
+        [f"{money('coalesce(opening{u} + move{u}, move{u})')} * 200 AS halves{{u}}"],
+        [
+            "shiftright(CAST(ceil(halves{u}) AS bigint), 1) AS step{u}",
+            "CAST(ceil(halves{u}) AS bigint) % 2 != 0 AND ceil(halves{u}) = halves{u} AS is_tie{u}",
+        ],
+        [f"coalesce(sum(step{{u}}) {earlier}, 0) AS summed{{u}}"],
+        [f"collect_list(if(is_tie{{u}}, summed{{u}} + step{{u}}, NULL)) {earlier} AS ties{{u}}"],
+        ["summed{u} + aggregate(ties{u}, 0L, (back, landed) -> back + if(landed + back >= 0, 1, 0)) AS cents{u}"],
+        [
+            f"coalesce(opening{{u}}, {money('cents{u} * 0.01')}) AS previous{{u}}",
+            money("(cents{u} + step{u} + if(is_tie{u} AND cents{u} + step{u} >= 0, 1, 0)) * 0.01") + " AS closing{u}",
+        ],
+    )
     rows = moves
-    for columns in (half_cents, steps, sums, ties):
-        rows = rows.selectExpr("*", *columns)
-    return rows.selectExpr(*moves.columns, *previous)
+    for columns in stages:
+        kept = moves.columns if columns is stages[-1] else ["*"]
+        rows = rows.selectExpr(*kept, *(column.format(u=unit) for column in columns for unit in units))
+    return rows

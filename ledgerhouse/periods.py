@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -14,15 +14,24 @@ def sql_date(day: date) -> str:
     return f"DATE '{day.isoformat()}'"
 
 
+def _is_range(days: Sequence[date]) -> bool:
+    return bool(days) and len(days) == (days[-1] - days[0]).days + 1
+
+
 def sql_dates(days: Iterable[date]) -> str:
-    """The days as a SQL array literal."""
+    """The distinct days, in order, as a SQL array."""
+    days = sorted(set(days))
+    if _is_range(days):
+        return f"sequence({sql_date(days[0])}, {sql_date(days[-1])})"
     return f"CAST(array({', '.join(map(sql_date, days))}) AS array<date>)"
 
 
 def on_days(column: str, days: Iterable[date]) -> str:
     """A SQL predicate, fit for partition pruning, that `column` is one of the days."""
-    listed = ", ".join(map(sql_date, days))
-    return f"{column} IN ({listed})" if listed else "false"
+    days = sorted(set(days))
+    if _is_range(days):
+        return Period(days[0], days[-1]).holds(column)
+    return f"{column} IN ({', '.join(map(sql_date, days))})" if days else "false"
 
 
 @dataclass(frozen=True)

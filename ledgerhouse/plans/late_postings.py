@@ -8,14 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.marts.balances import fill_idle_days
-from ledgerhouse.marts.corrected_balances import (
-    CORRECTED_BALANCE_MART,
-    build_corrected_balances,
-    eventful_days,
-    stretches_after,
-)
-from ledgerhouse.marts.turnover import build_turnover, legs_on
-from ledgerhouse.operators.skew import splittable
+from ledgerhouse.marts.corrected_balances import CORRECTED_BALANCE_MART, balance_stretches, build_corrected_balances
+from ledgerhouse.marts.turnover import build_turnover
 from ledgerhouse.periods import FIRST_QUARTER, Period, on_days, sql_date
 from ledgerhouse.schemas import ACCOUNTS, MONEY, POSTING_FEED, POSTINGS, TURNOVER_MART, TableSpec
 from ledgerhouse.sources.books import Books, distinct_days, read_input
@@ -72,20 +66,14 @@ def restate_corrected_balances(books: Books, warehouse: Warehouse, late: DataFra
 
     with warehouse.log.watching(RESTATEMENT) as started:
         accounts = late.selectExpr("explode(array(credit_account_rk, debet_account_rk)) AS account_rk")
-        affected = splittable(materialize(accounts.distinct()))
-
-        def of_affected(rows: DataFrame) -> DataFrame:
-            return rows.join(affected, "account_rk", "left_semi")
-
-        stored = of_affected(mart.read())
+        affected = materialize(accounts.distinct())
+        stored = mart.read().join(affected, "account_rk", "left_semi")
         last_balances = (
             stored.where(f"on_date < {sql_date(restated.first)}")
             .groupBy("account_rk")
             .agg(*(F.expr(f"max_by({name}, on_date) AS {name}") for name in ("balance_out", "balance_out_rub")))
         )
-        legs = of_affected(legs_on(_including(books, late), restated.days))
-        days = eventful_days(books.with_table(ACCOUNTS, of_affected(books.accounts)), restated, legs=legs)
-        new = stretches_after(last_balances, restated, days).selectExpr(
+        new = balance_stretches(_including(books, late), restated, only=affected, last_balances=last_balances).selectExpr(
             "on_date", "last_day", "account_rk", "balance_out AS new_balance", "balance_out_rub AS new_balance_rub"
         )
         old = stored.where(restated.holds("on_date")).withColumnsRenamed(
