@@ -19,7 +19,7 @@ SEGMENTS = 8
 MAX_STARTS = 6
 GOOD_ENOUGH = 0.27
 MAX_ITERATIONS = 15
-ACCOUNTS_PER_TASK = 50_000
+MIN_TASKS, ACCOUNTS_PER_TASK = 8, 1_000_000
 
 _COUNTS = ("legs", "credit_legs", "active_days", "counterparties")
 _FEATURES = ("ln(legs)", "ln(active_days)", "ln(counterparties)", "credit_legs / legs")
@@ -47,7 +47,7 @@ def _standardize(activity: DataFrame) -> tuple[list[str], int]:
 def _best_model(activity: DataFrame, features: Column, accounts: int, variance: float, segments: int) -> KMeansModel:
     # Seeded sampling repeats only if the rows are laid out the same way, whatever the cluster's size.
     points = (
-        activity.repartition(math.ceil(accounts / ACCOUNTS_PER_TASK), "account_rk")
+        activity.repartition(max(MIN_TASKS, math.ceil(accounts / ACCOUNTS_PER_TASK)), "account_rk")
         .sortWithinPartitions("account_rk")
         .select(features)
     )

@@ -84,7 +84,7 @@ def trial_balance_rollup(spark: SparkSession, data_dir: str, period: Period = FI
                     WHEN grouping(ledger1_account) = 1 THEN 'section'
                     ELSE 'ledger1' END"""
     report = join_in_force(
-        corrected_form_101(books, period),
+        corrected_form_101(books, period.months, period.eve),
         books.chart,
         CHART_HISTORY,
         ["section_number", "ledger1_account"],

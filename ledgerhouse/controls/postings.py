@@ -12,6 +12,7 @@ from ledgerhouse.functions.money import money, times
 from ledgerhouse.marts.lookups import valued_postings
 from ledgerhouse.operators.currency import daily_rates, with_rate
 from ledgerhouse.operators.legs import SIDES, posting_legs
+from ledgerhouse.operators.skew import regroupable
 from ledgerhouse.operators.versions import ACCOUNT_HISTORY, join_in_force
 from ledgerhouse.schemas import POSTINGS
 from ledgerhouse.sources.books import Books
@@ -26,8 +27,7 @@ def unmatched_posting_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = books.accounts.withColumnRenamed("account_rk", "master_rk")
     is_valid = F.expr("account_rk = master_rk AND on_date BETWEEN data_actual_date AND data_actual_end_date")
     totals = (
-        posting_legs(books.postings)
-        .join(versions, is_valid, "left_anti")
+        regroupable(posting_legs(books.postings).join(versions, is_valid, "left_anti"), "account_rk")
         .groupBy("account_rk")
         .agg(
             F.expr("count(*) AS legs"),
@@ -50,6 +50,7 @@ def missing_rate_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         with_rate(foreign, daily_rates(books.rates, books.booking_days()))
         .where("rate_missing")
+        .transform(regroupable, "currency_rk")
         .groupBy("currency_rk", F.col("on_date").alias("oper_date"))
         .agg(
             F.expr("count(*) AS legs"),

@@ -10,10 +10,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhouse.errors import ImportRefused
 from ledgerhouse.functions import csv
 from ledgerhouse.functions.cells import strict_value
 from ledgerhouse.operators.projection import with_computed_once
-from ledgerhouse.operators.skew import splittable
+from ledgerhouse.operators.skew import regroupable, splittable
 from ledgerhouse.schemas import FORM_101, TableSpec
 from ledgerhouse.session import side_by_side
 from ledgerhouse.sources.scratch import materialize
@@ -72,7 +73,8 @@ def _verdicts(parsed: DataFrame) -> DataFrame:
                       WHEN fault = {_CELL_COUNT_FAULT} THEN 'cell_count'
                       WHEN fault IS NOT NULL THEN 'value' END"""
     return (
-        parsed.selectExpr("*", "if(fault IS NULL, NULL, line_no) AS bad_line_no")
+        regroupable(parsed, "revision")
+        .selectExpr("*", "if(fault IS NULL, NULL, line_no) AS bad_line_no")
         .groupBy(*REPORT_FILE, "has_header")
         .agg(
             F.expr("count(fault) AS bad_lines"),
@@ -114,20 +116,21 @@ class ValidatedReports:
         return self.lines.where("line_no != 1").drop("has_header", "fault").join(splittable(files), REPORT_FILE)
 
 
-def append_reports(lines: DataFrame, warehouse: Warehouse) -> None:
-    """Append the accepted files to `dm/imported_reports`, and list the others in `logs/refused_reports`."""
+def append_reports(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Append the accepted files to `dm/imported_reports`. The others are listed in `logs/refused_reports`, and returned."""
     reports = ValidatedReports.of(lines)
     side_by_side(
         warehouse.spark,
         lambda: warehouse.table(IMPORTED_REPORTS).append(reports.rows_of(reports.accepted_files)),
         lambda: warehouse.table(REFUSED_REPORTS).upsert(reports.refused_files),
     )
+    return reports.refused_files
 
 
-def reload_reports(lines: DataFrame, warehouse: Warehouse) -> None:
+def reload_reports(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace each report in `dm/current_reports` by its highest accepted revision among the given files.
 
-    A refused file changes nothing, so a bad edit never destroys the last good contents.
+    A refused file changes nothing, so a bad edit never destroys the last good contents. Returns the refusals.
     """
     reports = ValidatedReports.of(lines)
 
@@ -136,6 +139,13 @@ def reload_reports(lines: DataFrame, warehouse: Warehouse) -> None:
         warehouse.table(CURRENT_REPORTS).replace_groups(reports.rows_of(latest), latest.select("report_id"))
 
     side_by_side(warehouse.spark, replace_accepted, lambda: warehouse.table(REFUSED_REPORTS).upsert(reports.refused_files))
+    return reports.refused_files
+
+
+def raise_on_refusal(refused: DataFrame) -> None:
+    """Raise `ImportRefused` if any file was refused."""
+    if count := refused.count():
+        raise ImportRefused(f"{count} file(s) were refused and any others taken; logs/{REFUSED_REPORTS.name} says why")
 
 
 def import_report_files(spark: SparkSession, inbox_dir: str) -> DataFrame:

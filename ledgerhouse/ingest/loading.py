@@ -36,12 +36,8 @@ def per_delivery(spec: TableSpec) -> TableSpec:
 
 def delivered_books(warehouse: Warehouse, delivery_id: int) -> Books:
     """The loaded tables of one delivery, to build marts from."""
-    return Books(
-        lambda spec: warehouse.table(per_delivery(spec))
-        .read()
-        .where(F.col("delivery_id") == delivery_id)
-        .select(*spec.loaded_columns)
-    )
+    of_delivery = f"delivery_id = {int(delivery_id)}"
+    return Books(lambda spec: warehouse.table(per_delivery(spec)).read(where=of_delivery).select(*spec.loaded_columns))
 
 
 def _started(runs: DataFrame, start_time: datetime) -> DataFrame:

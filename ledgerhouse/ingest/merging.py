@@ -63,6 +63,15 @@ def merge_versions(table: Table, incoming: DataFrame) -> DataFrame:
     return changes
 
 
+def merge_deliveries(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Merge the delivered snapshots and account versions into `ds/ft_balance_f` and `ds/md_account_d`."""
+    side_by_side(
+        warehouse.spark,
+        lambda: upsert_snapshots(warehouse.table(SNAPSHOTS), newest_delivered(lines, SNAPSHOTS)),
+        lambda: merge_versions(warehouse.table(ACCOUNTS), newest_delivered(lines, ACCOUNTS)),
+    )
+
+
 def _stored_and_incoming(spark: SparkSession, data_dir: str, spec: TableSpec) -> tuple[Table, DataFrame]:
     table = Warehouse.temporary(spark).table(spec)
     incoming, _ = side_by_side(

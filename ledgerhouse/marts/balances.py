@@ -136,22 +136,24 @@ def roll_forward(books: Books, period: Period, previous: DataFrame, turnover: Da
         *(f"{balance_change(f'net{unit}', 'carried_as_asset')} AS move{unit}" for unit in UNITS),
         *(f"if(assets > 0 AND liabilities > 0, -move{unit}, NULL) AS other_move{unit}" for unit in UNITS),
     )
-    native, in_roubles = (
-        f"if(carried_as_asset = (version_no <= assets), closing{unit}, {to_cents(f'previous{unit} + other_move{unit}')})"
-        for unit in UNITS
-    )
+    # Versions of the other type show their own result on the day of the move, and the carried one after it.
+    is_carried = "on_date > moved_on OR carried_as_asset = (version_no <= assets)"
     return (
         with_rounded_balances(moves, account, "on_date", UNITS)
-        .selectExpr("*", "explode(sequence(1, assets + liabilities)) AS version_no")
+        .selectExpr(
+            "*",
+            "on_date AS moved_on",
+            "explode(sequence(1, assets + liabilities)) AS version_no",
+            *(f"{to_cents(f'previous{unit} + other_move{unit}')} AS other_closing{unit}" for unit in UNITS),
+        )
+        .transform(fill_idle_days)
         .selectExpr(
             *books.scope,
             "on_date",
             "account_rk",
-            "last_day",
-            f"{native} AS balance_out",
-            f"if(has_rouble_balance, {in_roubles}, NULL) AS balance_out_rub",
+            f"if({is_carried}, closing, other_closing) AS balance_out",
+            f"if(has_rouble_balance, if({is_carried}, closing_rub, other_closing_rub), NULL) AS balance_out_rub",
         )
-        .transform(fill_idle_days)
     )
 
 

@@ -119,13 +119,14 @@ def standard_form_101(books: Books, months: Sequence[Period], balances: DataFram
     return _report_columns(combined, scope)
 
 
-def corrected_form_101(books: Books, period: Period) -> DataFrame:
-    """The reports of all months in a period that opens on a snapshot, from corrected turnover and balances.
+def corrected_form_101(books: Books, months: Sequence[Period], opening_date: date) -> DataFrame:
+    """The reports of months after the opening date, from corrected turnover and balances.
 
     Each amount counts once, under the versions in force on its own date, and no label is lost.
     """
+    period = Period(opening_date + ONE_DAY, max(month.last for month in months))
     # One pass serves both marts: a stretch counts as turnover, and as a balance on each month end that it covers.
-    uses = f"array_append({sql_dates(balance_days(period.months))}, CAST(NULL AS date))"
+    uses = f"array_append({sql_dates(balance_days(months))}, CAST(NULL AS date))"
     has_turnover = "coalesce(debet_amount_rub, credit_amount_rub) IS NOT NULL"
     amounts = (
         closed_days(books, period, _ACCOUNT_LABELS)
@@ -143,7 +144,7 @@ def corrected_form_101(books: Books, period: Period) -> DataFrame:
     labelled = join_in_force(
         amounts, books.chart, CHART_HISTORY, ["chapter"], day="on_date", entity=chart_number("ledger_account"), how="left"
     )
-    return _report_columns(_sum_by_label(_figures(labelled, period.months)))
+    return _report_columns(_sum_by_label(_figures(labelled, months)))
 
 
 def non_numeric_accounts(accounts: DataFrame) -> DataFrame:
@@ -170,11 +171,14 @@ def build_form_101(books: Books, warehouse: Warehouse, report_dates: Sequence[da
         )
 
 
-def build_corrected_form_101(books: Books, warehouse: Warehouse, period: Period) -> None:
-    """Rebuild the corrected report for every whole month of a period that opens on a snapshot."""
-    dates = _report_dates(period.months)
+def build_corrected_form_101(
+    books: Books, warehouse: Warehouse, report_dates: Sequence[date], *, opening_date: date = OPENING_DATE
+) -> None:
+    """Rebuild the corrected report for the month before each report date, from all postings since the opening."""
+    months = [Period.reported_on(report_date) for report_date in report_dates]
+    dates = _report_dates(months)
     with warehouse.log.watching(CORRECTED_REPORT_BUILD) as started:
-        rows = corrected_form_101(books, period)
+        rows = corrected_form_101(books, months, opening_date)
         publish_days(warehouse, CORRECTED_FORM_101, rows, list(dates), CORRECTED_REPORT_BUILD, started, dates)
 
 
@@ -198,5 +202,6 @@ def form_101(spark: SparkSession, data_dir: str, report_date: date = FIRST_REPOR
 def form_101_corrected(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
     """Build the corrected Form 101 for each month of a period, and read the reports back."""
     warehouse = Warehouse.temporary(spark)
-    build_corrected_form_101(Books.from_folder(spark, data_dir), warehouse, period)
+    report_dates = list(_report_dates(period.months).values())
+    build_corrected_form_101(Books.from_folder(spark, data_dir), warehouse, report_dates, opening_date=period.eve)
     return warehouse.table(CORRECTED_FORM_101).read()

@@ -40,8 +40,11 @@ def page_rank(edges: DataFrame, iterations: int = ITERATIONS, damping: float = D
 
     from_nodes = edges.join(nodes, F.expr("sender = node")).selectExpr("sender", "receiver", "weight / sent AS share")
     from_pool = nodes.selectExpr(f"{pool} AS sender", "node AS receiver", f"{even_share}D AS share")
+    # This edge carries nothing. It keeps the pool in every iteration's result even if there is no dead end.
+    pool_to_itself = edges.sparkSession.sql(f"SELECT {pool} AS sender, {pool} AS receiver, 0D AS share")
     transitions = materialize(
         from_nodes.unionByName(from_pool)
+        .unionByName(pool_to_itself)
         .join(nodes.where("sent IS NULL"), F.expr("receiver = node"), "left")
         .selectExpr("sender", f"explode(if(node IS NULL, array(receiver), array(receiver, {pool}))) AS receiver", "share")
         # With a receiver's edges side by side, most of an iteration's summing happens before its shuffle.

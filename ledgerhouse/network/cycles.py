@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.network.transfers import transfers
-from ledgerhouse.operators.skew import splittable
+from ledgerhouse.operators.skew import regroupable, splittable
 from ledgerhouse.sources.books import Books
 from ledgerhouse.sources.scratch import materialize
 
@@ -20,7 +20,7 @@ def _candidate_edges(moves: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) >= 3 AND min(sender) < max(sender) AND min(receiver) < max(receiver) AS is_varied"))
         .where("is_varied")
     )
-    return moves.join(splittable(varied), _DAY_AND_AMOUNT, "left_semi").distinct()
+    return regroupable(moves.join(splittable(varied), _DAY_AND_AMOUNT, "left_semi"), "oper_date").distinct()
 
 
 def _with_direction(edges: DataFrame) -> DataFrame:

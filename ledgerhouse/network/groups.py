@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.operators.legs import posting_legs
 from ledgerhouse.operators.skew import splittable
 from ledgerhouse.sources.books import Books
-from ledgerhouse.sources.scratch import materialize, materialize_counted
+from ledgerhouse.sources.scratch import materialize
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -34,13 +34,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     link is left. Each pass removes a constant share of the nodes, so a chain of any length takes logarithmically
     many passes, and no step gathers a node's neighbours in one place.
     """
-    links, remaining = materialize_counted(links)
+    links = materialize(links)
     merges = []
-    while remaining or not merges:
+    while not merges or not links.isEmpty():
         leaders = materialize(_choose_leaders(links, seed=len(merges)))
         merges.append(leaders)
         merged = _relabel(_relabel(links, "a", leaders), "b", leaders).where("a != b")
-        links, remaining = materialize_counted(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        links = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     # Resolving from the last and smallest merge backwards keeps the total work linear.
     components = merges.pop()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.network.transfers import transfers
 from ledgerhouse.periods import sql_date
 from ledgerhouse.sources.books import Books
-from ledgerhouse.sources.scratch import materialize, materialize_counted
+from ledgerhouse.sources.scratch import materialize
 
 # After this many hops, the transfers that can no longer bring any arrival forward are dropped.
 HOPS_PER_PRUNING = 4
@@ -46,18 +46,18 @@ def trace_funds(moves: DataFrame, known_accounts: DataFrame) -> DataFrame:
     moves = materialize(
         moves.select("sender", "receiver", "oper_date").distinct().join(known, F.expr("receiver = account_rk"), "left_semi")
     )
-    reached, improving = materialize_counted(
+    reached = materialize(
         moves.join(known, F.expr("sender = account_rk"), "left_anti")
         .groupBy(F.expr("receiver AS account_rk"))
         .agg(F.expr("min(oper_date) AS reached_on"))
         .selectExpr("*", "1 AS min_hops", "true AS improved")
     )
     hops = 1
-    while improving:
+    while not reached.where("improved").isEmpty():
         if hops % HOPS_PER_PRUNING == 0:
             moves = materialize(moves.join(reached, F.expr("receiver = account_rk AND oper_date >= reached_on"), "left_anti"))
         hops += 1
-        reached, improving = materialize_counted(_advance(reached, moves, hops), where="improved")
+        reached = materialize(_advance(reached, moves, hops))
     return reached.select("account_rk", "reached_on", "min_hops")
 
 

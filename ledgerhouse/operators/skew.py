@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # A row is expanded in pieces of at least this many copies.
 MIN_PIECE = 1000
@@ -19,6 +20,15 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.selectExpr("inline(array(struct(*)))")
 
 
+def regroupable(joined: DataFrame, key: str) -> DataFrame:
+    """Prepare the result of a join on a hot key for being grouped by that key, alone or with other columns.
+
+    Such a grouping would reuse the join's partitions, and Spark declines to split a hot one when that costs
+    another shuffle. Once it no longer sees that the key is the same, it splits, and groups partial results.
+    """
+    return joined.withColumn(key, F.expr(f"explode(array(`{key}`))"))
+
+
 def repeat_rows(rows: DataFrame, copies: str, number: str = "copy_no") -> DataFrame:
     """Each row as often as its column `copies` says, numbered from 1 in the new column `number`.
 

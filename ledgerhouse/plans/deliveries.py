@@ -16,6 +16,7 @@ from ledgerhouse.marts.balances import roll_forward, seed_balances
 from ledgerhouse.marts.builds import logged_name
 from ledgerhouse.marts.trial_balance import standard_form_101
 from ledgerhouse.marts.turnover import standard_turnover
+from ledgerhouse.operators.skew import regroupable
 from ledgerhouse.periods import FIRST_REPORT_DATE, Period, sql_date
 from ledgerhouse.schemas import BALANCE_MART, FORM_101, TURNOVER_MART, TableSpec
 from ledgerhouse.sources.books import Books
@@ -35,7 +36,8 @@ def report_deliveries(landing_dir: str, warehouse: Warehouse, report_date: date)
     complete = materialize(delivery_outcomes(outcomes).where(f"status = '{COMPLETED}'").select("delivery_id"))
 
     def read(spec: TableSpec) -> DataFrame:
-        return warehouse.table(per_delivery(spec)).read().drop("line_no").join(complete, "delivery_id", "left_semi")
+        rows = warehouse.table(per_delivery(spec)).read().drop("line_no")
+        return regroupable(rows.join(complete, "delivery_id", "left_semi"), "delivery_id")
 
     def build(mart: TableSpec, rows: DataFrame, process: str, for_date: date, groups: DataFrame = complete) -> None:
         name = logged_name(process, for_date)

@@ -11,10 +11,10 @@ from ledgerhouse.marts.balances import fill_idle_days
 from ledgerhouse.marts.corrected_balances import CORRECTED_BALANCE_MART, balance_stretches, build_corrected_balances
 from ledgerhouse.marts.turnover import build_turnover
 from ledgerhouse.periods import FIRST_QUARTER, Period, on_days, sql_date
-from ledgerhouse.schemas import ACCOUNTS, MONEY, POSTING_FEED, POSTINGS, TURNOVER_MART, TableSpec
+from ledgerhouse.schemas import MONEY, POSTING_FEED, POSTINGS, TURNOVER_MART, TableSpec
 from ledgerhouse.sources.books import Books, distinct_days, read_input
 from ledgerhouse.sources.run_log import OK, LogEntry, now
-from ledgerhouse.sources.scratch import materialize, materialize_counted
+from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.warehouse import Warehouse
 
 RESTATEMENT = "RESTATE_CORRECTED_BALANCE"
@@ -79,12 +79,12 @@ def restate_corrected_balances(books: Books, warehouse: Warehouse, late: DataFra
         old = stored.where(restated.holds("on_date")).withColumnsRenamed(
             {"balance_out": "old_balance", "balance_out_rub": "old_balance_rub"}
         )
-        changes, changed = materialize_counted(
+        changes = materialize(
             old.join(fill_idle_days(new).hint("merge"), ["account_rk", "on_date"]).where(
                 "old_balance != new_balance OR old_balance_rub != new_balance_rub"
             )
         )
-        if changed:
+        if changed := changes.count():
             warehouse.table(RESTATED_BALANCES).upsert(changes)
             mart.upsert(changes.withColumnsRenamed({"new_balance": "balance_out", "new_balance_rub": "balance_out_rub"}))
         warehouse.log.append([LogEntry(RESTATEMENT, started, now(), OK, changed, for_date=restated.first)])
@@ -101,6 +101,6 @@ def rebuild_turnover_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_balances(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
     """Store the corrected balances, restate them for the feed's backdated postings, and show what changed."""
     books, warehouse = Books.from_folder(spark, data_dir), Warehouse.temporary(spark)
-    build_corrected_balances(books, warehouse, period)
+    build_corrected_balances(books, warehouse, period.with_eve, opening_date=period.eve)
     restate_corrected_balances(books, warehouse, feed_postings(read_input(spark, data_dir, POSTING_FEED)), period)
     return warehouse.table(RESTATED_BALANCES).read()

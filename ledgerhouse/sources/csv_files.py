@@ -10,11 +10,13 @@ import csv
 import time
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.errors import ImportRefused
 from ledgerhouse.functions.cells import strict_value
+from ledgerhouse.operators.projection import with_computed_once
 from ledgerhouse.schemas import ddl
 from ledgerhouse.sources.folders import Folder
 from ledgerhouse.sources.tables import Table
@@ -87,16 +89,19 @@ def import_csv(path: str, table: Table, replace: bool = False) -> None:
     faults = [f"concat('wrong number of cells in ', {_MALFORMED})"]
     faults += [f"if(_typed.`{name}` IS NULL, concat('bad value of {name}: ', `{name}`), NULL)" for name in given]
 
-    # The check rides along with the write, and decides whether that write is published.
-    findings = Observation()
+    # The first fault aborts the write, which is then never published.
     rows = (
-        cells.selectExpr("*", f"explode(array(struct({', '.join(values)}))) AS _typed")
+        with_computed_once(cells, f"struct({', '.join(values)}) AS _typed")
         .selectExpr("_typed.*", f"coalesce({', '.join(faults)}) AS _fault")
-        .observe(findings, F.expr("count(_fault) AS records"), F.expr("min(_fault) AS example"))
+        .where("if(_fault IS NULL, true, raise_error(_fault))")
     )
-
-    def refuse_faults() -> None:
-        if findings.get.get("records"):
-            raise ImportRefused(f"{path} has faulty records, such as this one: {findings.get['example']}")
-
-    (table.replace_all if replace else table.append)(rows, audit=refuse_faults)
+    try:
+        (table.replace_all if replace else table.append)(rows)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise ImportRefused(f"{path} is refused: {error.getMessageParameters()['errorMessage']}") from error
+    except Py4JJavaError as error:
+        if "CSVHeaderChecker" not in str(error):
+            raise
+        raise ImportRefused(f"{path} is refused: its files don't all have the same header") from error

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -33,7 +34,8 @@ class Database:
     def from_session(cls, spark: SparkSession) -> Database:
         """The database named by `spark.ledgerhouse.jdbc.url`.
 
-        Without that setting, a local session gets an in-memory Derby database that only its own process sees.
+        Without that setting, a local session gets an empty schema in an in-memory Derby database, which only its
+        own process sees.
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
@@ -41,7 +43,7 @@ class Database:
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, "jdbc:derby:memory:ledgerhouse;create=true")
+        return cls(spark, f"jdbc:derby:memory:ledgerhouse;create=true;user=run_{uuid.uuid4().hex}")
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Make `rows` the contents of a table, which is created with matching types if it doesn't exist.

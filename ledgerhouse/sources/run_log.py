@@ -69,7 +69,8 @@ class RunLog:
     def append(self, entries: DataFrame | Iterable[LogEntry]) -> None:
         """Add entries. Columns of the log that a DataFrame lacks are null."""
         if not isinstance(entries, DataFrame):
-            listed = [asdict(entry) for entry in entries]
+            # As text, because Arrow timestamps would be read in the session's time zone.
+            listed = [{name: None if value is None else str(value) for name, value in asdict(entry).items()} for entry in entries]
             if not listed:
                 return
             entries = self.spark.createDataFrame(pa.Table.from_pylist(listed)).coalesce(1)

@@ -27,7 +27,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators.skew import splittable
+from ledgerhouse.operators.skew import regroupable, splittable
 from ledgerhouse.schemas import TableSpec, ddl
 from ledgerhouse.sources.folders import Folder
 
@@ -62,8 +62,11 @@ class Table:
         self._folder = Folder(spark, path)
         self._last_scan: tuple[list[str], DataFrame] | None = None
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows published so far, or those of some days. Later writes don't change the result."""
+    def read(self, days: Iterable[date] | None = None, *, where: str | None = None) -> DataFrame:
+        """The rows published so far; later writes don't change the result.
+
+        Given `days`, only their folders are listed. The condition `where` is sure to reach the Parquet scan.
+        """
         batches = self._published().batches
         if days is not None:
             wanted = self._partition_names(days)
@@ -72,30 +75,28 @@ class Table:
             nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         rows = self._scan("rows", batches)
+        if where:
+            rows = rows.where(where)
         keyed = sorted((batch for batch in batches[1:] if batch.key), key=_way_of_replacing)
         for (key, area), replacing in groupby(keyed, _way_of_replacing):
             latest = self._scan(area, list(replacing)).groupBy(*key).agg(F.max("batch").alias("batch"))
             same_key = " AND ".join(f"old.`{name}` <=> new.`{name}`" for name in key)
             replaced = F.expr(f"{same_key} AND old.batch < new.batch")
             rows = rows.alias("old").join(splittable(latest).alias("new"), replaced, "left_anti")
+            if area == "keys":
+                rows = regroupable(rows, key[0])
         return rows.selectExpr(*(f"`{name}`" for name in self.spec.columns))
 
     def was_written(self) -> bool:
         return self._published().version > 0
 
-    def append(self, rows: DataFrame, *, audit: Callable[[], None] = lambda: None) -> None:
-        """Add rows. `audit` runs once they are written, and keeps them from being published by raising."""
+    def append(self, rows: DataFrame) -> None:
         current = self._published()
-        written = self._write(rows, current)
-        audit()
-        self._publish(current, [*current.batches, written])
+        self._publish(current, [*current.batches, self._write(rows, current)])
 
-    def replace_all(self, rows: DataFrame, *, audit: Callable[[], None] = lambda: None) -> None:
-        """Make `rows` the whole table. `audit` is as for `append`."""
+    def replace_all(self, rows: DataFrame) -> None:
         current = self._published()
-        written = self._write(rows, current)
-        audit()
-        self._publish(current, [written])
+        self._publish(current, [self._write(rows, current)])
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make `rows` the contents of these days and leave other days alone. A day may end up empty."""

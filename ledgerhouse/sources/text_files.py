@@ -20,8 +20,8 @@ _LINE = {"line_no": "bigint", "line_text": "string"}
 EXTRACT_LINES = TableSpec("landing", "extract_lines", {"delivery_id": "bigint", "file_name": "string", **_LINE})
 REPORT_LINES = TableSpec("landing", "report_lines", {"report_id": "bigint", "revision": "bigint", **_LINE})
 
-# The id of a delivery whose files lie directly in the landing folder.
-SOLE_DELIVERY = 0
+# The ids of a delivery, or of a report, whose files lie directly in the folder.
+SOLE_DELIVERY = SOLE_REPORT = 0
 
 
 def read_lines(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
@@ -41,6 +41,7 @@ def read_lines(spark: SparkSession, folder: str, recursive: bool = True) -> Data
         )
     )
     file = "regexp_replace(path, '/part-[0-9][^/]*$', '')"
+    is_plain = "path NOT RLIKE '[.](gz|bz2|deflate|lz4|snappy|zst)$'"
     blocks = (
         lines.groupBy("path", "size", "block")
         .agg(
@@ -54,7 +55,7 @@ def read_lines(spark: SparkSession, folder: str, recursive: bool = True) -> Data
             f"{file} AS file",
             f"sum(lines) OVER (PARTITION BY {file} ORDER BY path, block) - lines + 1 - first_position AS shift",
             # The reader swallows a byte order mark, which shows as bytes that no line accounts for.
-            "block = 0 AND size > sum(bytes) OVER (PARTITION BY path) AS had_mark",
+            f"block = 0 AND {is_plain} AND size > sum(bytes) OVER (PARTITION BY path) AS had_mark",
         )
     )
     numbered = lines.join(blocks, ["path", "block"]).selectExpr(
@@ -97,9 +98,17 @@ def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def read_reports(spark: SparkSession, inbox_dir: str) -> DataFrame:
-    """The lines of all report files in an inbox: `<report id>/<revision>.csv`, or packed `report_lines.parquet`."""
+    """The lines of all report files in an inbox.
+
+    It holds files named `<report id>/<revision>.csv`; or the parts of one exported report; or the packed table
+    `report_lines.parquet`.
+    """
     if is_packed(spark, inbox_dir, REPORT_LINES):
         return read_input(spark, inbox_dir, REPORT_LINES)
+    if Folder(spark, inbox_dir).last_match("part-*.csv"):
+        header = spark.read.text(inbox_dir).first().value
+        lines = read_lines(spark, inbox_dir).where((F.col("line_no") == 1) | (F.col("line_text") != header))
+        return lines.selectExpr(f"{SOLE_REPORT}L AS report_id", "1L AS revision", *_LINE)
     expected = "<report id>/<revision>.csv"
     report_id = _number_in_path(r"/(?:report_id=)?(\d+)/[^/]+$", expected)
     revision = _number_in_path(r"/(?:revision=)?(\d+)(?:\.csv)?$", expected)

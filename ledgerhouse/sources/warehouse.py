@@ -14,6 +14,11 @@ from ledgerhouse.sources.scratch import scratch_folder
 from ledgerhouse.sources.tables import Table
 
 
+def copy_of(spec: TableSpec) -> TableSpec:
+    """The table `<name>_v2`, with the same structure and rules, which takes in edited exports."""
+    return replace(spec, name=f"{spec.name}_v2")
+
+
 class Warehouse:
     """Tables lie in `<root>/<layer>/<name>`. The root must be reachable by all executors."""
 
@@ -35,8 +40,8 @@ class Warehouse:
         return self._tables[path]
 
     def empty_copy(self, spec: TableSpec) -> Table:
-        """The table `<name>_v2`, with the same structure and rules: created if absent, and emptied."""
-        copy = self.table(replace(spec, name=f"{spec.name}_v2"))
+        """A table's copy: created if absent, and emptied."""
+        copy = self.table(copy_of(spec))
         copy.truncate()
         return copy
 

@@ -11,9 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerhouse.functions.times import minutes_since_epoch, start_of_hour
 from ledgerhouse.schemas import MONEY, POSTING_FEED, POSTINGS, TableSpec, ddl
 from ledgerhouse.sources.warehouse import Warehouse
-from ledgerhouse.streaming.runner import MAX_PENDING_UPSERTS, each_message_once, read_stream, start, start_upserting, upsert
+from ledgerhouse.streaming.runner import (
+    await_all,
+    computed,
+    each_message_once,
+    read_stream,
+    replace_groups,
+    start,
+    start_upserting,
+    upsert,
+)
 
-# These two only ever grow, and are written by Spark's own exactly-once file sink. Read them with `read_landed`.
+# These two only ever grow, and are written by Spark's own exactly-once file sink. Read them with `landed_messages`.
 ACCEPTED_MESSAGES = replace(POSTING_FEED, name="feed_postings")
 QUARANTINED_MESSAGES = TableSpec("logs", "feed_quarantine", {**POSTING_FEED.columns, "reject_reason": "string"})
 
@@ -46,9 +55,13 @@ def start_landing(feed: DataFrame, warehouse: Warehouse, every: str | None = Non
     return jobs
 
 
-def read_landed(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    """The accepted or the quarantined messages that have been committed so far."""
-    return warehouse.spark.read.schema(ddl(spec.columns)).parquet(warehouse.path(spec))
+def landed_messages(warehouse: Warehouse) -> DataFrame:
+    """The messages committed so far to either table, with their `status` and `reject_reason`."""
+    accepted, quarantined = (
+        warehouse.spark.read.schema(ddl(spec.columns)).parquet(warehouse.path(spec)).withColumn("status", F.lit(status))
+        for spec, status in ((ACCEPTED_MESSAGES, "accepted"), (QUARANTINED_MESSAGES, "quarantined"))
+    )
+    return accepted.unionByName(quarantined, allowMissingColumns=True).select(*POSTING_FEED.columns, "status", "reject_reason")
 
 
 def start_lateness(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -93,15 +106,11 @@ def start_bursts(feed: DataFrame, warehouse: Warehouse, every: str | None = None
     """
     slots, bursts = warehouse.table(DEBIT_SLOTS), warehouse.table(BURSTS)
 
-    def apply(changed: DataFrame, _batch_id: int) -> None:
-        changed.persist()
-        try:
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        with computed(batch) as changed:
             upsert(slots, changed)
             accounts = changed.select("account_rk").distinct()
-            bursts.replace_groups(bursts_from_slots(slots.read().join(accounts, "account_rk", "left_semi")), accounts)
-            bursts.compact(MAX_PENDING_UPSERTS)
-        finally:
-            changed.unpersist()
+            replace_groups(bursts, bursts_from_slots(slots.read().join(accounts, "account_rk", "left_semi")), accounts)
 
     slot = f"floor({minutes_since_epoch('booked_at')} / {BURST_GAP_MINUTES})"
     totals = (
@@ -120,12 +129,8 @@ def start_bursts(feed: DataFrame, warehouse: Warehouse, every: str | None = None
 def stream_posting_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the whole feed, and read every message back with its status."""
     warehouse = Warehouse.temporary(spark)
-    for job in start_landing(read_stream(spark, data_dir, POSTING_FEED), warehouse):
-        job.awaitTermination()
-    accepted, quarantined = (read_landed(warehouse, spec) for spec in (ACCEPTED_MESSAGES, QUARANTINED_MESSAGES))
-    return accepted.unionByName(quarantined, allowMissingColumns=True).selectExpr(
-        *POSTING_FEED.columns, "if(reject_reason IS NULL, 'accepted', 'quarantined') AS status", "reject_reason"
-    )
+    await_all(*start_landing(read_stream(spark, data_dir, POSTING_FEED), warehouse))
+    return landed_messages(warehouse)
 
 
 def stream_booking_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

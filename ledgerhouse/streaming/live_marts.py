@@ -18,7 +18,7 @@ from ledgerhouse.periods import FIRST_QUARTER, Period
 from ledgerhouse.schemas import MONEY, POSTING_FEED, POSTINGS, TableSpec
 from ledgerhouse.sources.books import Books, distinct_days
 from ledgerhouse.sources.warehouse import Warehouse
-from ledgerhouse.streaming.runner import each_message_once, read_stream, start, upsert
+from ledgerhouse.streaming.runner import computed, each_message_once, read_stream, start, upsert
 
 LIVE_BALANCES = TableSpec(
     "dm",
@@ -60,14 +60,10 @@ def start_live_balances(
         live.replace_all(closed.selectExpr("*", "0 AS legs", "closed_balance AS live_balance"))
     typed = join_in_force(closed, books.accounts, ACCOUNT_HISTORY, ["char_type"], day="on_date")
 
-    def apply(changed: DataFrame, _batch_id: int) -> None:
-        # Reading the batch on its own first commits its state even if the join turns out to need none of it.
-        changed.persist().count()
-        try:
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        with computed(batch) as changed:
             moved = typed.join(changed, "account_rk")
             upsert(live, moved.selectExpr("*", f"closed_balance + {balance_change('net_debit')} AS live_balance"))
-        finally:
-            changed.unpersist()
 
     totals = (
         posting_legs(each_message_once(feed.dropna(subset=list(POSTINGS.required))))

@@ -10,6 +10,9 @@ short, and every sink here gives the same table whether it sees a batch once or
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -18,8 +21,8 @@ from ledgerhouse.session import with_defaults
 from ledgerhouse.sources.tables import Table
 from ledgerhouse.sources.warehouse import Warehouse
 
-# Upserts pile up as small writes that readers must merge; beyond this many they are rewritten as one.
-MAX_PENDING_UPSERTS = 16
+# Micro-batches pile up as small writes that readers must merge; beyond this many they are rewritten as one.
+MAX_PENDING_WRITES = 16
 MAX_BYTES_PER_BATCH = 512 * 2**30
 
 _STATE_SETTINGS = {
@@ -45,7 +48,23 @@ def each_message_once(feed: DataFrame) -> DataFrame:
 def upsert(table: Table, rows: DataFrame, token: str | None = None) -> None:
     """Write a micro-batch's changed rows, and keep the table quick to read."""
     table.upsert(rows, token=token)
-    table.compact(MAX_PENDING_UPSERTS)
+    table.compact(MAX_PENDING_WRITES)
+
+
+def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> None:
+    """Write the groups that a micro-batch has redrawn, and keep the table quick to read."""
+    table.replace_groups(rows, groups)
+    table.compact(MAX_PENDING_WRITES)
+
+
+@contextmanager
+def computed(batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch of a stateful stream, run to its end exactly once however often, or little, it is then read."""
+    batch.persist().count()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
@@ -59,3 +78,14 @@ def start_upserting(totals: DataFrame, warehouse: Warehouse, spec: TableSpec, ev
     """Keep a table equal to a streaming aggregation by writing the groups that each micro-batch changes."""
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: upsert(warehouse.table(spec), rows))
     return start(writer, warehouse, spec.name, every)
+
+
+def await_all(*jobs: StreamingQuery) -> None:
+    """Wait until all jobs have ended. If one fails, the others are stopped and its error is raised."""
+    running = list(jobs)
+    try:
+        while running:
+            running = [job for job in running if not job.awaitTermination(timeout=1)]
+    finally:
+        for job in running:
+            job.stop()
