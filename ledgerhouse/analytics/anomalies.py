@@ -45,8 +45,9 @@ def posting_features(books: Books) -> DataFrame:
     """Every posting with its ledger accounts, its `kind` and its `size`, the decimal logarithm of its roubles."""
     roubles = "CAST(greatest(abs(credit_amount_rub), abs(debet_amount_rub)) AS double)"
     # In steps of 1/256 the sizes and their squares add up exactly, in whatever order tasks finish.
+    size = f"rint(log10({roubles}) * 256) / 256"
     return valued_postings(books, labels=[f"{LEDGER_ACCOUNT} AS ledger"]).selectExpr(
-        *POSTINGS.columns, "debet_ledger", "credit_ledger", f"{_KIND} AS kind", f"rint(log10({roubles}) * 256) / 256 AS size"
+        *POSTINGS.columns, "debet_ledger", "credit_ledger", f"{_KIND} AS kind", f"{size} AS size"
     )
 
 
@@ -104,4 +105,4 @@ def score_postings(features: DataFrame, norms: DataFrame) -> DataFrame:
 def posting_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting with an anomaly `score`, higher for the more unusual, and its parts."""
     features = materialize(posting_features(Books.from_folder(spark, data_dir)))
-    return score_postings(features, learn_norms(features))
+    return score_postings(features, materialize(learn_norms(features)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.accounts import IS_ROUBLE
-from ledgerhouse.functions.money import converted, money, to_cents
+from ledgerhouse.functions.money import converted, money, sum_money, to_cents
 from ledgerhouse.marts.balances import fill_idle_days
 from ledgerhouse.marts.corrected_balances import balance_stretches, balances_on, closed_days
 from ledgerhouse.operators.currency import daily_rates, with_rate
@@ -88,7 +88,7 @@ def currency_position(spark: SparkSession, data_dir: str, period: Period = FIRST
         )
         .transform(fill_idle_days)
         .groupBy("on_date", "currency_rk")
-        .agg(*(F.expr(f"{money(f'sum({side})')} AS {side}") for side in ("assets", "liabilities")))
+        .agg(sum_money("assets"), sum_money("liabilities"))
         .selectExpr("*", f"{money('assets - liabilities')} AS net_position")
     )
     named = join_in_force(positions, books.currencies, CURRENCY_HISTORY, ["code_iso_char"], day="on_date", how="left")

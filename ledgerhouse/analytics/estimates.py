@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.accounts import LEDGER_ACCOUNT
 from ledgerhouse.operators.legs import SIDES, posting_legs
-from ledgerhouse.operators.skew import splittable
 from ledgerhouse.operators.versions import ACCOUNT_HISTORY, join_in_force
 from ledgerhouse.sources.books import Books
+from ledgerhouse.sources.scratch import materialize
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
 HLL_BUCKET_BITS = 14
@@ -35,29 +36,32 @@ def approx_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of positive credit amounts per currency and month. Each is an amount that occurs."""
     books = Books.from_folder(spark, data_dir)
     group = ["currency_rk", "month_start"]
-    credits = join_in_force(
-        books.postings.where("credit_amount > 0"),
-        books.accounts,
-        ACCOUNT_HISTORY,
-        ["currency_rk"],
-        day="oper_date",
-        entity="credit_account_rk",
-    ).selectExpr(
-        "currency_rk", "trunc(oper_date, 'month') AS month_start", "credit_amount", "CAST(credit_amount AS double) AS size"
+    credits = books.postings.where("credit_amount > 0").selectExpr(
+        "oper_date",
+        "credit_account_rk AS account_rk",
+        "credit_amount",
+        "trunc(oper_date, 'month') AS month_start",
+        "CAST(credit_amount AS double) AS size",
     )
-    shares = [percent / 100 for percent in percents]
-    estimates = (
-        credits.groupBy(*group)
-        .agg(F.expr("count(*) AS postings"), F.percentile_approx("size", shares, QUANTILE_ACCURACY).alias("sizes"))
+
+    def with_currency(rows: DataFrame) -> DataFrame:
+        return join_in_force(rows, books.accounts, ACCOUNT_HISTORY, ["currency_rk"], day="oper_date")
+
+    sizes = F.percentile_approx("size", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    estimates = materialize(
+        with_currency(credits)
+        .groupBy(*group)
+        .agg(F.expr("count(*) AS postings"), sizes.alias("sizes"))
         .select(*group, "postings", F.inline(F.arrays_zip(F.lit(list(percents)), "sizes")).alias("pct", "size"))
     )
-    # The sketch works in doubles, which cannot hold every amount. A second look finds the exact one behind each.
+    # The sketch works in doubles, which cannot hold every amount. A second scan finds the exact one behind each.
     return (
-        credits.join(splittable(estimates), [*group, "size"])
+        with_currency(credits.join(estimates, "size", "left_semi"))
+        .join(estimates, [*group, "size"])
         .groupBy(*group, "pct", "postings")
         .agg(F.expr("min(credit_amount) AS amount"))
     )
@@ -66,7 +70,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, percents: tuple[
 def approx_busiest_accounts(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """Accounts on one side of at least `share` of all postings, with estimated counts.
 
-    None with under half that share is listed. A frequent-items sketch errs by under a tenth of the share here,
+    None with under half that share is listed. A frequent-items sketch errs by under a seventh of the share,
     so cutting the estimates at three quarters of it satisfies both bounds.
     """
     tracked, most_listed = math.ceil(20 / share), math.ceil(2 / share)

@@ -33,7 +33,8 @@ def forecast_daily_legs(counts: DataFrame, training: Period, horizon: Period) ->
     bank = learnt.selectExpr(f"struct(sum(legs) AS legs, {by_weekday} AS by_weekday)").scalar()
     seen = Counter(day.weekday() for day in training.days)
     training_days = f"array{tuple(max(seen[day], 1) for day in range(7))}[weekday]"
-    weekday_share = f"(by_weekday[weekday] + {PRIOR_LEGS} * bank.by_weekday[weekday] / bank.legs) / (legs + {PRIOR_LEGS})"
+    bank_share = "bank.by_weekday[weekday] / bank.legs"
+    weekday_share = f"(by_weekday[weekday] + {PRIOR_LEGS} * {bank_share}) / (legs + {PRIOR_LEGS})"
     return (
         learnt.groupBy("ledger_account")
         .agg(F.expr("sum(legs) AS legs"), F.expr(f"{by_weekday} AS by_weekday"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.accounts import LEDGER_ACCOUNT, chart_number
-from ledgerhouse.functions.money import money
+from ledgerhouse.functions.money import money, sum_money
 from ledgerhouse.marts.lookups import valued_postings
 from ledgerhouse.marts.trial_balance import corrected_form_101
 from ledgerhouse.marts.turnover import corrected_turnover
@@ -26,7 +26,7 @@ def top_accounts_by_turnover(spark: SparkSession, data_dir: str, places: int = 1
         corrected_turnover(books, books.booking_days(), [f"{LEDGER_ACCOUNT} AS ledger_account"])
         .selectExpr("*", "trunc(on_date, 'month') AS month_start")
         .groupBy(*group, "account_rk")
-        .agg(F.expr(f"{money(f'sum({_GROSS})')} AS gross_rub"))
+        .agg(sum_money(_GROSS, "gross_rub"))
     )
     # Ranking alone lets every task keep just its own top accounts. A windowed total beside it would not.
     place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY gross_rub DESC, account_rk)"
@@ -70,7 +70,8 @@ def ledger_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.expr("trunc(oper_date, 'month') AS month_start"), "debet_ledger", "credit_ledger")
         .agg(
             F.expr("count(*) AS postings"),
-            *(F.expr(f"{money(f'sum({side}_amount_rub)')} AS {side}_rub") for side in ("debet", "credit")),
+            sum_money("debet_amount_rub", "debet_rub"),
+            sum_money("credit_amount_rub", "credit_rub"),
         )
     )
 
@@ -96,7 +97,7 @@ def trial_balance_rollup(spark: SparkSession, data_dir: str, period: Period = FI
         report.groupingSets([always + hierarchy[:depth] for depth in range(len(hierarchy) + 1)], *always, *hierarchy)
         .agg(
             F.expr(f"{level} AS level"),
-            *(F.expr(f"{money(f'coalesce(sum({figure}_total), 0)')} AS {figure}") for figure in REPORT_FIGURES),
+            *(sum_money(f"coalesce({figure}_total, 0)", figure) for figure in REPORT_FIGURES),
         )
         .select(*always, "level", *hierarchy, *REPORT_FIGURES)
     )

@@ -7,8 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse import schemas
-from ledgerhouse.analytics import anomalies, balance_reports, estimates, forecast, segments, statements, turnover_reports
-from ledgerhouse.controls import master_data, postings, reconciliation, reversals, sampling
+from ledgerhouse.analytics import (
+    anomalies,
+    balance_reports,
+    estimates,
+    forecast,
+    segments,
+    statements,
+    turnover_reports,
+)
+from ledgerhouse.controls import master_data, postings, reconciliation, reversals, sampling, trial_balance_checks
 from ledgerhouse.exchange import report_checks, report_edits, report_import, transfers
 from ledgerhouse.ingest import layouts, loading, merging, parsing, quality
 from ledgerhouse.marts import balances, corrected_balances, lookups, trial_balance, turnover
@@ -73,6 +81,9 @@ _JOBS = (
     reconciliation.turnover_mart_reconciliation,
     reconciliation.snapshot_reconciliation,
     sampling.audit_sample,
+    trial_balance_checks.form_101_misstatement,
+    trial_balance_checks.form_101_control_check,
+    trial_balance_checks.unposted_balance_moves,
     balance_reports.average_daily_balances,
     balance_reports.currency_revaluation,
     balance_reports.currency_position,
@@ -132,4 +143,6 @@ _TABLES = (
 
 # Each job takes a session and an input folder, and returns its result. What it stores on the way is temporary.
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {job.__name__: job for job in _JOBS}
-TABLES: dict[str, TableSpec] = {f"{spec.layer}/{spec.name}": spec for table in _TABLES for spec in (table, copy_of(table))}
+TABLES: dict[str, TableSpec] = {
+    f"{spec.layer}/{spec.name}": spec for table in _TABLES for spec in (table, copy_of(table))
+}

@@ -64,7 +64,7 @@ _OPTIONS = {
     "--seed": {"type": int, "default": SEED},
     "--url": {"required": True, "help": "the JDBC address of the database"},
     "--into": {"required": True, "help": "the database table"},
-    "--every": {"metavar": "INTERVAL", "help": "keep running at this pace, such as '1 minute'; else stop when caught up"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running at this pace, such as '1 minute', instead of stopping"},
 }
 _BOOKS = ("--warehouse", "--books", "--delivery")
 _COMMANDS: dict[str, tuple[Callable[[Call], None], Sequence[str]]] = {}
@@ -232,7 +232,9 @@ def _follow_feed(call: Call) -> None:
 @_command("follow-turnover", *_BOOKS, "--input", "--every")
 def _follow_turnover(call: Call) -> None:
     """Keep the corrected turnover mart current as posting files arrive."""
-    await_all(live_marts.start_turnover(read_stream(call.spark, call.input, POSTINGS), call.ledger, call.store, call.every))
+    await_all(
+        live_marts.start_turnover(read_stream(call.spark, call.input, POSTINGS), call.ledger, call.store, call.every)
+    )
 
 
 @_command("follow-balances", *_BOOKS, "--input", "--closed-day", "--every")

@@ -76,6 +76,8 @@ def account_master_check(spark: SparkSession, data_dir: str) -> DataFrame:
         prefix="chart_",
         **as_of_start,
     )
-    accounts = join_in_force(accounts, books.currencies, CURRENCY_HISTORY, ["currency_code"], prefix="listed_", **as_of_start)
+    accounts = join_in_force(
+        accounts, books.currencies, CURRENCY_HISTORY, ["currency_code"], prefix="listed_", **as_of_start
+    )
     broken = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in _ACCOUNT_RULES.items())
     return accounts.selectExpr("account_rk", "data_actual_date", f"explode(array_compact(array({broken}))) AS rule")

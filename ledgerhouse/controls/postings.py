@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.accounts import IS_ROUBLE
-from ledgerhouse.functions.money import money, times
+from ledgerhouse.functions.money import money, sum_money, times
 from ledgerhouse.marts.lookups import valued_postings
 from ledgerhouse.operators.currency import daily_rates, with_rate
 from ledgerhouse.operators.legs import SIDES, posting_legs
@@ -31,7 +31,8 @@ def unmatched_posting_legs(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("account_rk")
         .agg(
             F.expr("count(*) AS legs"),
-            *(F.expr(f"{money(f'sum({side}_amount)')} AS {side}_amount") for side in SIDES),
+            sum_money("credit_amount"),
+            sum_money("debet_amount"),
             F.expr("min(on_date) AS first_date"),
             F.expr("max(on_date) AS last_date"),
         )
@@ -55,7 +56,7 @@ def missing_rate_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("count(*) AS legs"),
             F.expr("count(DISTINCT account_rk) AS accounts"),
-            F.expr(f"{money('sum(abs(amount))')} AS gross_amount"),
+            sum_money("abs(amount)", "gross_amount"),
         )
     )
 
@@ -70,7 +71,8 @@ def double_entry_check(spark: SparkSession, data_dir: str, tolerance: Decimal =
             F.expr("count(*) AS postings"),
             F.expr("count_if(gap IS NULL) AS incomplete"),
             F.expr(f"count_if(abs(gap) > {tolerance}) AS unbalanced"),
-            *(F.expr(f"{money(f'coalesce(sum({side}_amount_rub), 0)')} AS {side}_rub") for side in SIDES),
+            sum_money("coalesce(credit_amount_rub, 0)", "credit_rub"),
+            sum_money("coalesce(debet_amount_rub, 0)", "debet_rub"),
         )
         .selectExpr("*", f"{money('debet_rub - credit_rub')} AS difference")
     )

@@ -30,7 +30,9 @@ def turnover_mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 def snapshot_reconciliation(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
     """Each balance that the source system reported in a period beside the one computed from postings."""
     books = Books.from_folder(spark, data_dir)
-    reported = books.snapshots.where(period.holds("on_date")).selectExpr("on_date", "account_rk", "balance_out AS reported")
+    reported = books.snapshots.where(period.holds("on_date")).selectExpr(
+        "on_date", "account_rk", "balance_out AS reported"
+    )
     computed = balance_stretches(books, period, only=reported.select("account_rk")).selectExpr(
         "account_rk AS computed_rk", "on_date AS first_day", "last_day", "balance_out AS computed"
     )

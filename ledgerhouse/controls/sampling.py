@@ -23,6 +23,10 @@ def audit_sample(spark: SparkSession, data_dir: str, interval: int = SAMPLING_IN
     population = valued.where("credit_amount_rub > 0").select(*POSTINGS.columns, "credit_amount_rub")
     order = [F.asc_nulls_last(name) for name in POSTINGS.columns]
     items = with_running_totals(population, [], order, {"item_no": "1", "total": "credit_amount_rub"})
-    hits = " - ".join(f"CAST(floor({total}) AS bigint) DIV {int(interval)}" for total in ("total", "total - credit_amount_rub"))
+
+    def points_up_to(total: str) -> str:
+        return f"CAST(floor({total}) AS bigint) DIV {int(interval)}"
+
+    hits = f"{points_up_to('total')} - {points_up_to('total - credit_amount_rub')}"
     sampled = items.selectExpr("item_no", *population.columns, f"{money('total')} AS cumulative_rub", f"{hits} AS hits")
     return sampled.where("hits > 0")

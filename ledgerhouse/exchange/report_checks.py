@@ -5,11 +5,10 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerhouse.exchange.report_import import REPORT_FILE, ValidatedReports
 from ledgerhouse.functions.accounts import ASSET, LIABILITY
-from ledgerhouse.functions.money import money
+from ledgerhouse.functions.money import money, sum_money
 from ledgerhouse.schemas import REPORT_FIGURES, REPORT_LABELS, REPORT_MEASURES
 from ledgerhouse.sources.text_files import read_reports
 
@@ -51,7 +50,7 @@ def revision_changes(reports: ValidatedReports) -> DataFrame:
         .where("old_revision IS NOT NULL AND new_revision IS NOT NULL")
     )
     sums = [
-        F.expr(f"{money(f'sum(if(revision = {side}_revision, {name}, NULL))')} AS {side}_{name}")
+        sum_money(f"if(revision = {side}_revision, {name}, NULL)", f"{side}_{name}")
         for name in REPORT_MEASURES
         for side in ("old", "new")
     ]

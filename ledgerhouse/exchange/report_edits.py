@@ -39,7 +39,9 @@ def choose_edits(lines: DataFrame, edits_per_file: int = EDITS_PER_FILE, seed: i
         # Spark keeps each task's best few lines per file before the shuffle, so a huge file is no burden.
         .selectExpr("*", f"row_number() OVER ({in_file} ORDER BY {draw('line')}, line_no) AS lot")
         .where(f"lot <= {int(edits_per_file)}")
-        .selectExpr("*", f"row_number() OVER ({in_file} ORDER BY line_no) AS edit_no", f"{csv.raw_cells('line_text')} AS cells")
+        .selectExpr(
+            "*", f"row_number() OVER ({in_file} ORDER BY line_no) AS edit_no", f"{csv.raw_cells('line_text')} AS cells"
+        )
         .selectExpr("*", f"CAST(pmod({draw('column')}, size(cells)) AS int) + 1 AS column_no")
         .selectExpr("*", f"{csv.unquoted('element_at(cells, column_no)')} AS old_value")
         .selectExpr("*", f"coalesce({increased}, {marker}) AS new_value")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ledgerhouse.errors import ImportRefused
 from ledgerhouse.functions import csv
 from ledgerhouse.functions.cells import strict_value
-from ledgerhouse.operators.projection import with_computed_once
-from ledgerhouse.operators.skew import regroupable, splittable
+from ledgerhouse.operators.projection import spread_if_small, with_computed_once
+from ledgerhouse.operators.skew import regroupable
 from ledgerhouse.schemas import FORM_101, TableSpec
 from ledgerhouse.session import side_by_side
 from ledgerhouse.sources.scratch import materialize
@@ -41,13 +41,15 @@ _CELL_COUNT_FAULT = 0
 def _parse(lines: DataFrame) -> DataFrame:
     """Every line with `has_header` (its file has a right one), its typed values and its `fault`."""
     columns = FORM_101.columns
-    layouts = (
+    positions = (f"{csv.position_of(name, 'names')} AS {name}_at" for name in columns)
+    # Stored, so that Spark knows their size and, if it is small, needn't shuffle the lines.
+    layouts = materialize(
         with_computed_once(lines.where("line_no = 1"), f"{csv.cells('line_text')} AS names")
         .where(f"size(array_intersect(names, {_COLUMN_NAMES})) = size(names)")
-        .selectExpr(*REPORT_FILE, "size(names) AS width", *(f"{csv.position_of(name, 'names')} AS {name}_at" for name in columns))
+        .selectExpr(*REPORT_FILE, "size(names) AS width", *positions)
     )
     split = with_computed_once(
-        lines.join(layouts, REPORT_FILE, "left"),
+        spread_if_small(lines).join(layouts, REPORT_FILE, "left"),
         f"if(line_no != 1 AND width IS NOT NULL, {csv.cells('line_text')}, NULL) AS cells",
     )
     bad_cells = ", ".join(
@@ -101,7 +103,7 @@ class ValidatedReports:
     @classmethod
     def of(cls, lines: DataFrame) -> ValidatedReports:
         parsed = materialize(_parse(lines))
-        return cls(parsed, _verdicts(parsed))
+        return cls(parsed, materialize(_verdicts(parsed)))
 
     @property
     def accepted_files(self) -> DataFrame:
@@ -113,11 +115,11 @@ class ValidatedReports:
 
     def rows_of(self, files: DataFrame) -> DataFrame:
         """The typed data lines of some accepted files, with any further columns that `files` has."""
-        return self.lines.where("line_no != 1").drop("has_header", "fault").join(splittable(files), REPORT_FILE)
+        return self.lines.where("line_no != 1").drop("has_header", "fault").join(files, REPORT_FILE)
 
 
 def append_reports(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append the accepted files to `dm/imported_reports`. The others are listed in `logs/refused_reports`, and returned."""
+    """Append the accepted files to `dm/imported_reports`. Refusals go to `logs/refused_reports` and are returned."""
     reports = ValidatedReports.of(lines)
     side_by_side(
         warehouse.spark,
@@ -138,7 +140,9 @@ def reload_reports(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         latest = materialize(reports.accepted_files.groupBy("report_id").agg(F.expr("max(revision) AS revision")))
         warehouse.table(CURRENT_REPORTS).replace_groups(reports.rows_of(latest), latest.select("report_id"))
 
-    side_by_side(warehouse.spark, replace_accepted, lambda: warehouse.table(REFUSED_REPORTS).upsert(reports.refused_files))
+    side_by_side(
+        warehouse.spark, replace_accepted, lambda: warehouse.table(REFUSED_REPORTS).upsert(reports.refused_files)
+    )
     return reports.refused_files
 
 

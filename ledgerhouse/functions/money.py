@@ -1,9 +1,12 @@
-"""Exact money arithmetic. Arguments and results are SQL expressions; rounding is half away from zero.
+"""Exact money arithmetic. Amounts are SQL expressions; rounding is half away from zero.
 
 Spark widens a sum to decimal(33,8) and silently drops decimal places when such a value is multiplied. Each
 product here first narrows its operand back to the money type, which keeps every place.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from ledgerhouse.schemas import MONEY
 
 MONEY_PLACES = 8
@@ -28,3 +31,8 @@ def converted(amount: str, rate: str = "rate", places: int = MONEY_PLACES) -> st
 def times(amount: str, count: str) -> str:
     """The amount times a whole number."""
     return money(f"{money(amount)} * CAST({count} AS decimal(14,0))")
+
+
+def sum_money(amount: str, name: str | None = None) -> Column:
+    """An aggregate in the money type, named `name` or else as the summed column. Null if all amounts are."""
+    return F.expr(f"{money(f'sum({amount})')} AS {name or amount}")

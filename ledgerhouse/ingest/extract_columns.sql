@@ -17,6 +17,7 @@ WITH tables (load_order, table_name, columns) AS (VALUES
     FROM (SELECT *, regexp_extract_all(columns, '\S+') AS items FROM tables)
 )
 SELECT load_order, table_name, table_name || '.csv' AS file_name, column_no, split_part(entry, ':', 1) AS column_name,
-       regexp_extract(entry, ':([a-z]+)', 1) AS kind, TRY_CAST(regexp_extract(entry, ':text(\d+)', 1) AS INTEGER) AS width,
+       regexp_extract(entry, ':([a-z]+)', 1) AS kind,
+       TRY_CAST(regexp_extract(entry, ':text(\d+)', 1) AS INTEGER) AS width,
        contains(entry, '!') AS required, contains(entry, '*') AS in_key
 FROM entries

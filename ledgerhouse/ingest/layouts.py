@@ -45,10 +45,10 @@ def table_layouts(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     )
 
 
-def check_sources(lines: DataFrame, specs: Sequence[TableSpec] = DETAIL_TABLES) -> DataFrame:
+def check_sources(lines: DataFrame, specs: Sequence[TableSpec], layouts: DataFrame) -> DataFrame:
     """One row per delivery and table, with `load_order`, and a `status` that is 'ok' if its file can be read."""
     expected = ", ".join(
-        f"struct('{spec.name}' AS table_name, {order} AS load_order, bool_or(file_name = '{file_name(spec)}') AS present)"
+        f"struct('{spec.name}', {order}, bool_or(file_name = '{file_name(spec)}'))"
         for order, spec in enumerate(specs, start=1)
     )
     status = """CASE WHEN NOT present THEN 'missing_file'
@@ -58,10 +58,13 @@ def check_sources(lines: DataFrame, specs: Sequence[TableSpec] = DETAIL_TABLES)
     return (
         lines.groupBy("delivery_id")
         .agg(F.expr(f"array({expected}) AS expected"))
-        .selectExpr("delivery_id", "inline(expected)")
-        .join(table_layouts(lines, specs), DELIVERED_TABLE, "left")
+        .selectExpr("delivery_id", "inline(expected) AS (table_name, load_order, present)")
+        .join(layouts, DELIVERED_TABLE, "left")
         .selectExpr(
-            *DELIVERED_TABLE, "load_order", f"{status} AS status", "nullif(array_join(absent, ','), '') AS missing_columns"
+            *DELIVERED_TABLE,
+            "load_order",
+            f"{status} AS status",
+            "nullif(array_join(absent, ','), '') AS missing_columns",
         )
     )
 
@@ -77,4 +80,5 @@ def extract_file_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def source_contract_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Check before loading that each delivery has all six files, with headers that name all their columns."""
-    return check_sources(read_landing(spark, landing_dir)).drop("load_order")
+    lines = read_landing(spark, landing_dir)
+    return check_sources(lines, DETAIL_TABLES, table_layouts(lines, DETAIL_TABLES)).drop("load_order")

@@ -41,7 +41,9 @@ def delivered_books(warehouse: Warehouse, delivery_id: int) -> Books:
 
 
 def _started(runs: DataFrame, start_time: datetime) -> DataFrame:
-    return runs.select("delivery_id", "process_name").withColumns({"status": F.lit(STARTED), "start_time": timestamp(start_time)})
+    return runs.select("delivery_id", "process_name").withColumns(
+        {"status": F.lit(STARTED), "start_time": timestamp(start_time)}
+    )
 
 
 def _ended(runs: DataFrame, start_time: datetime) -> DataFrame:

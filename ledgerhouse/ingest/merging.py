@@ -37,7 +37,8 @@ def upsert_snapshots(table: Table, incoming: DataFrame) -> DataFrame:
     action = """CASE WHEN stored IS NULL THEN 'inserted'
                      WHEN stored <=> struct(currency_rk, balance_out) THEN 'unchanged'
                      ELSE 'updated' END"""
-    changes = materialize(incoming.join(stored, list(SNAPSHOTS.key), "left").withColumn("action", F.expr(action)).drop("stored"))
+    matched = incoming.join(stored, list(SNAPSHOTS.key), "left")
+    changes = materialize(matched.withColumn("action", F.expr(action)).drop("stored"))
     table.upsert(changes.where("action != 'unchanged'"))
     return changes
 
@@ -49,10 +50,10 @@ def merge_versions(table: Table, incoming: DataFrame) -> DataFrame:
     """
     touched = table.read().join(incoming.select("account_rk"), "account_rk", "left_semi")
     # An incoming row sorts right after the stored row with its key, which it then appears to succeed at once.
-    next_start = "lead(data_actual_date) OVER (PARTITION BY account_rk ORDER BY data_actual_date, delivery_id NULLS FIRST)"
+    in_order = "PARTITION BY account_rk ORDER BY data_actual_date, delivery_id NULLS FIRST"
     changes = materialize(
         incoming.unionByName(touched, allowMissingColumns=True)
-        .selectExpr("*", f"{next_start} AS next_start")
+        .selectExpr("*", f"lead(data_actual_date) OVER ({in_order}) AS next_start")
         .where("next_start IS DISTINCT FROM data_actual_date")
         .withColumn("shortened", F.expr("(data_actual_end_date >= next_start) IS TRUE"))
         .withColumn("data_actual_end_date", F.expr("if(shortened, next_start - 1, data_actual_end_date)"))

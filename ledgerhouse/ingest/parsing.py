@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerhouse.functions import csv
 from ledgerhouse.functions.cells import lenient_value, trimmed
 from ledgerhouse.ingest.layouts import FILE, lines_of, table_layouts
-from ledgerhouse.operators.projection import with_computed_once
-from ledgerhouse.schemas import DETAIL_TABLES, POSTINGS, TableSpec
+from ledgerhouse.operators.projection import spread_if_small, with_computed_once
+from ledgerhouse.schemas import POSTINGS, TableSpec
+from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.text_files import read_landing
 
 LINE = ["delivery_id", "table_name", "line_no"]
@@ -49,30 +50,34 @@ def constraint_rules(specs: Sequence[TableSpec]) -> Iterator[Rule]:
 
 def key_columns(specs: Sequence[TableSpec]) -> list[str]:
     """SQL for `key_date` and `key_id`, the two parts of every primary key. Both are null in a table without one."""
-    parts = []
-    for alias, kind in (("key_date", "date"), ("key_id", "bigint")):
-        candidates = [
-            f"if({_in_tables([spec])}, {name}, NULL)" for spec in specs for name in spec.key if spec.columns[name] == kind
-        ]
-        parts.append(f"CAST(coalesce({', '.join([*candidates, 'NULL'])}) AS {kind}) AS {alias}")
-    return parts
 
+    def key_part(kind: str) -> str:
+        owned = ((spec, name) for spec in specs for name in spec.key if spec.columns[name] == kind)
+        choices = [f"if({_in_tables([spec])}, {name}, NULL)" for spec, name in owned]
+        return f"coalesce({', '.join([*choices, f'CAST(NULL AS {kind})'])})"
 
-def split_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    return [f"{key_part('date')} AS key_date", f"{key_part('bigint')} AS key_id"]
+
+
+def stored_layouts(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """The files' layouts, stored so that Spark knows their size and, if it is small, needn't shuffle the lines."""
+    return materialize(table_layouts(lines, specs))
+
+
+def split_lines(lines: DataFrame, specs: Sequence[TableSpec], layouts: DataFrame) -> DataFrame:
     """The data lines of files with a complete header, with each cell, unquoted, under its column's name."""
     columns = all_columns(specs)
     positions = []
     for name in columns:
         owners = _in_tables(spec for spec in specs if name in spec.loaded_columns)
         positions.append(f"if({owners}, {csv.position_of(name, 'names')}, NULL) AS {name}_at")
-    layouts = table_layouts(lines, specs).where("size(absent) = 0").selectExpr(*FILE, "table_name", "delimiter", *positions)
-    data = lines_of(lines, specs).where("line_no != 1 AND line_text != ''").join(layouts, FILE)
-    return with_computed_once(data, f"{csv.cells('line_text', 'delimiter')} AS cells").selectExpr(
-        *LINE, "line_text", *(f"get(cells, {name}_at) AS {name}" for name in columns)
-    )
+    complete = layouts.where("size(absent) = 0").selectExpr(*FILE, "table_name", "delimiter", *positions)
+    data = spread_if_small(lines_of(lines, specs).where("line_no != 1 AND line_text != ''")).join(complete, FILE)
+    split = with_computed_once(data, f"{csv.cells('line_text', 'delimiter')} AS cells")
+    return split.selectExpr(*LINE, "line_text", *(f"get(cells, {name}_at) AS {name}" for name in columns))
 
 
-def parse_lines(lines: DataFrame, specs: Sequence[TableSpec] = DETAIL_TABLES) -> DataFrame:
+def parse_lines(lines: DataFrame, specs: Sequence[TableSpec], layouts: DataFrame) -> DataFrame:
     """The data lines with each column's typed value, and its trimmed text as `<column>_cell`.
 
     An unreadable number is null. A line with an unreadable date is one to skip: `bad_date` names the first such
@@ -86,13 +91,16 @@ def parse_lines(lines: DataFrame, specs: Sequence[TableSpec] = DETAIL_TABLES) ->
         f"struct('{name}' AS column_name, {name}_cell AS bad_value), NULL)"
         for name in dates
     )
-    cells = split_lines(lines, specs).selectExpr(*LINE, "line_text", *(f"{trimmed(name)} AS {name}_cell" for name in columns))
-    return with_computed_once(cells, *(typed[name] for name in dates)).selectExpr(
-        "*", f"coalesce({bad_dates}) AS bad_date", *(value for name, value in typed.items() if name not in dates)
+    return (
+        split_lines(lines, specs, layouts)
+        .selectExpr(*LINE, "line_text", *(f"{trimmed(name)} AS {name}_cell" for name in columns))
+        .transform(with_computed_once, *(typed[name] for name in dates))
+        .selectExpr("*", f"coalesce({bad_dates}) AS bad_date", *(typed[name] for name in columns if name not in dates))
     )
 
 
 def scan_posting_extracts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Posting files of any layout as one raw staging table: cells by column name, not trimmed or converted."""
-    cells = split_lines(read_landing(spark, landing_dir), [POSTINGS])
+    lines = read_landing(spark, landing_dir)
+    cells = split_lines(lines, [POSTINGS], stored_layouts(lines, [POSTINGS]))
     return cells.selectExpr("delivery_id", "line_no", *(f"nullif({name}, '') AS {name}" for name in POSTINGS.columns))

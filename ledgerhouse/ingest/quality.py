@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.ingest.layouts import DELIVERED_TABLE
-from ledgerhouse.ingest.parsing import LINE, all_columns, constraint_rules, key_columns, parse_lines
+from ledgerhouse.ingest.parsing import LINE, all_columns, constraint_rules, key_columns, parse_lines, stored_layouts
 from ledgerhouse.operators.projection import with_computed_once
 from ledgerhouse.schemas import DETAIL_TABLES, TableSpec
 from ledgerhouse.sources.text_files import read_landing
@@ -31,36 +33,43 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("bad_date IS NOT NULL").select(*LINE, "bad_date.*", "line_text")
 
 
-def _kept_lines(spark: SparkSession, landing_dir: str, specs=DETAIL_TABLES) -> DataFrame:
-    return parse_lines(read_landing(spark, landing_dir), specs).where("bad_date IS NULL")
+def _parsed_lines(spark: SparkSession, landing_dir: str, specs: Sequence[TableSpec]) -> DataFrame:
+    lines = read_landing(spark, landing_dir)
+    return parse_lines(lines, specs, stored_layouts(lines, specs))
+
+
+def _findings(spark: SparkSession, landing_dir: str, checks: Iterable[tuple[str, str]]) -> DataFrame:
+    """One row for each line that isn't skipped and each check, a SQL condition and its columns, that it meets."""
+    candidates = ", ".join(f"if({condition}, struct({columns}), NULL)" for condition, columns in checks)
+    kept = _parsed_lines(spark, landing_dir, DETAIL_TABLES).where("bad_date IS NULL")
+    return kept.selectExpr(*LINE, f"inline(array_compact(array({candidates})))")
 
 
 def rejected_extract_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Put the lines that a load skips into the quarantine table, and read it back."""
     quarantine = Warehouse.temporary(spark).table(REJECTED_LINES)
-    quarantine.replace_all(rejected_lines(parse_lines(read_landing(spark, landing_dir))))
+    quarantine.replace_all(rejected_lines(_parsed_lines(spark, landing_dir, DETAIL_TABLES)))
     return quarantine.read()
 
 
 def lost_number_cells(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ids and amounts that are not blank and yet load as null."""
-    lost = ", ".join(
-        f"if({name}_cell IS NOT NULL AND {name} IS NULL, struct('{name}' AS column_name, {name}_cell AS lost_value), NULL)"
+    checks = (
+        (f"{name}_cell IS NOT NULL AND {name} IS NULL", f"'{name}' AS column_name, {name}_cell AS lost_value")
         for name, kind in all_columns(DETAIL_TABLES).items()
         if kind not in ("date", "string")
     )
-    return _kept_lines(spark, landing_dir).selectExpr(*LINE, f"inline(array_compact(array({lost})))")
+    return _findings(spark, landing_dir, checks)
 
 
 def extract_constraint_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per file, column and rule: how many lines have a null required value or an over-long text, and the first."""
-    broken = ", ".join(
-        f"if({rule.broken}, struct('{rule.column}' AS column_name, '{rule.name}' AS rule), NULL)"
+    checks = (
+        (rule.broken, f"'{rule.column}' AS column_name, '{rule.name}' AS rule")
         for rule in constraint_rules(DETAIL_TABLES)
     )
     return (
-        _kept_lines(spark, landing_dir)
-        .selectExpr(*LINE, f"inline(array_compact(array({broken})))")
+        _findings(spark, landing_dir, checks)
         .groupBy(*DELIVERED_TABLE, "column_name", "rule")
         .agg(F.expr("count(*) AS violations"), F.expr("min(line_no) AS first_line_no"))
     )
@@ -70,9 +79,13 @@ def extract_duplicate_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The primary keys that stand on several lines of one file, compared after conversion."""
     keyed = [spec for spec in DETAIL_TABLES if spec.key]
     return (
-        with_computed_once(_kept_lines(spark, landing_dir, keyed), *key_columns(keyed))
-        .where("key_date IS NOT NULL AND key_id IS NOT NULL")
+        with_computed_once(_parsed_lines(spark, landing_dir, keyed), *key_columns(keyed))
+        .where("bad_date IS NULL AND key_date IS NOT NULL AND key_id IS NOT NULL")
         .groupBy(*DELIVERED_TABLE, "key_date", "key_id")
-        .agg(F.expr("count(*) AS copies"), F.expr("min(line_no) AS first_line_no"), F.expr("max(line_no) AS last_line_no"))
+        .agg(
+            F.expr("count(*) AS copies"),
+            F.expr("min(line_no) AS first_line_no"),
+            F.expr("max(line_no) AS last_line_no"),
+        )
         .where("copies > 1")
     )

@@ -4,9 +4,11 @@ WITH expected AS (
     FROM (SELECT DISTINCT delivery_id FROM extract_lines)
 ), found AS (
     SELECT delivery_id, table_name, count(present) > 0 AS present, count(cells) > 0 AS has_header,
-           string_agg(column_name, ',' ORDER BY column_no) FILTER (NOT list_contains(cells, column_name)) AS missing_columns
+           string_agg(column_name, ',' ORDER BY column_no)
+               FILTER (NOT list_contains(cells, column_name)) AS missing_columns
     FROM expected
-    LEFT JOIN (SELECT DISTINCT delivery_id, file_name, true AS present FROM extract_lines) USING (delivery_id, file_name)
+    LEFT JOIN (SELECT DISTINCT delivery_id, file_name, true AS present FROM extract_lines)
+        USING (delivery_id, file_name)
     LEFT JOIN (FROM extract_records WHERE line_no = 1) USING (delivery_id, file_name)
     GROUP BY ALL
 )

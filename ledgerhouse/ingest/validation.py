@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.ingest.layouts import DELIVERED_TABLE, check_sources
-from ledgerhouse.ingest.parsing import LINE, all_columns, constraint_rules, key_columns, parse_lines
+from ledgerhouse.ingest.parsing import LINE, all_columns, constraint_rules, key_columns, parse_lines, stored_layouts
 from ledgerhouse.schemas import TableSpec
 from ledgerhouse.session import side_by_side
 from ledgerhouse.sources.run_log import COMPLETED, FAILED
@@ -40,12 +40,12 @@ class ValidatedExtracts:
         )
 
 
-def _stage(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """Parse every line once, and store its values and its first `violation` of a constraint."""
+def _stage(parsed: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """Store each parsed line's values and its first `violation` of a constraint, so that it is parsed only once."""
     rules = " ".join(f"WHEN {rule.broken} THEN '{rule.column} breaks {rule.name}'" for rule in constraint_rules(specs))
     violation = f"""CASE WHEN NOT is_valid_utf8(line_text) THEN 'not valid UTF-8'
                          WHEN bad_date IS NOT NULL THEN NULL {rules} END"""
-    staged = parse_lines(lines, specs).selectExpr(
+    staged = parsed.selectExpr(
         *LINE,
         *all_columns(specs),
         "bad_date",
@@ -82,8 +82,11 @@ def validate_extracts(lines: DataFrame, specs: Sequence[TableSpec]) -> Validated
     a null required value, an over-long text or a repeated key is 'FAILED'; those before it are 'COMPLETED' and
     those after it 'SKIPPED'. Deliveries don't affect each other.
     """
+    layouts = stored_layouts(lines, specs)
     staged, sources = side_by_side(
-        lines.sparkSession, lambda: _stage(lines, specs), lambda: materialize(check_sources(lines, specs))
+        lines.sparkSession,
+        lambda: _stage(parse_lines(lines, specs, layouts), specs),
+        lambda: materialize(check_sources(lines, specs, layouts)),
     )
     fault = """CASE status WHEN 'missing_file' THEN 'the file is missing'
                            WHEN 'no_header' THEN 'the file has no header'
@@ -97,10 +100,8 @@ def validate_extracts(lines: DataFrame, specs: Sequence[TableSpec]) -> Validated
                       ELSE '{COMPLETED}' END"""
     outcomes = (
         sources.join(_file_findings(staged, specs), DELIVERED_TABLE, "left")
-        .selectExpr(
-            *DELIVERED_TABLE, "load_order", "kept", "rejected", "status = 'missing_file' AS is_missing", f"{fault} AS fault"
-        )
-        .selectExpr("*", f"{status} AS status")
+        .withColumns({"is_missing": F.expr("status = 'missing_file'"), "fault": F.expr(fault)})
+        .withColumn("status", F.expr(status))
         .selectExpr(
             *DELIVERED_TABLE,
             "load_order",

@@ -16,7 +16,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.functions.accounts import HAS_VALID_TYPE, IS_ASSET, balance_change
-from ledgerhouse.functions.money import to_cents
 from ledgerhouse.marts.balances import UNITS, fill_idle_days, snapshot_in_roubles
 from ledgerhouse.marts.builds import publish_days
 from ledgerhouse.marts.turnover import legs_on, value_daily_sums
@@ -37,11 +36,31 @@ def _eventful_days(books: Books, period: Period, labels: Sequence[str], only: Da
     Those extra days enter as empty legs, so the aggregation that sums the postings also merges them in.
     """
     days = period.with_eve
-    turning_points = f"array({sql_date(period.eve)}, {sql_date(period.first)}, data_actual_date, data_actual_end_date + 1)"
-    empty_legs = books.accounts.selectExpr("account_rk", f"explode({turning_points}) AS on_date")
-    legs = legs_on(books, days.days).unionByName(empty_legs.where(days.holds("on_date")), allowMissingColumns=True)
-    sums = daily_sums(legs) if only is None else daily_sums(legs).join(only, "account_rk", "left_semi")
-    return value_daily_sums(sums, books, days.days, [f"{IS_ASSET} AS is_asset", f"{HAS_VALID_TYPE} AS is_open", *labels])
+    starts = f"array({sql_date(period.eve)}, {sql_date(period.first)}, data_actual_date, data_actual_end_date + 1)"
+    empty_legs = books.accounts.selectExpr("account_rk", f"explode({starts}) AS on_date").where(days.holds("on_date"))
+    sums = daily_sums(legs_on(books, days.days).unionByName(empty_legs, allowMissingColumns=True))
+    if only is not None:
+        sums = sums.join(only, "account_rk", "left_semi")
+    attributes = [f"{IS_ASSET} AS is_asset", f"{HAS_VALID_TYPE} AS is_open", *labels]
+    return value_daily_sums(sums, books, days.days, attributes)
+
+
+def _with_moves(days: DataFrame, period: Period) -> DataFrame:
+    """Add each stretch's `last_day` and moves, and flag an account's first move and whether it was open on the eve."""
+    by_day = "PARTITION BY account_rk ORDER BY on_date"
+    so_far = f"OVER ({by_day} ROWS UNBOUNDED PRECEDING)"
+
+    def move(unit: str) -> str:
+        net = f"coalesce(debet_amount{unit}, 0) - coalesce(credit_amount{unit}, 0)"
+        return f"if(is_open AND NOT is_eve, {balance_change(net, 'is_asset')}, 0) AS move{unit}"
+
+    return days.selectExpr("*", f"on_date = {sql_date(period.eve)} AS is_eve").selectExpr(
+        "*",
+        f"least(lead(on_date) OVER ({by_day}) - 1, valid_to, {sql_date(period.last)}) AS last_day",
+        f"is_open AND count_if(is_open AND NOT is_eve) {so_far} = 1 AS is_first_move",
+        f"bool_or(is_open AND is_eve) {so_far} AS was_open_on_eve",
+        *map(move, UNITS),
+    )
 
 
 def closed_days(
@@ -60,39 +79,27 @@ def closed_days(
     An account that is open on the eve starts from that day's snapshot, unrounded. Given `last_balances`, accounts
     go on from those instead, and the eve is left out.
     """
-    on_eve = f"on_date = {sql_date(period.eve)}"
     days = _eventful_days(books, period, labels, only)
-    by_day = "PARTITION BY account_rk ORDER BY on_date"
-
-    def open_days(condition: str) -> str:
-        return f"count(if(is_open AND {condition}, 1, NULL)) OVER ({by_day} ROWS UNBOUNDED PRECEDING)"
-
-    takes_start = f"is_open AND {open_days(f'NOT {on_eve}')} = 1"
     if last_balances is None:
-        start = snapshot_in_roubles(books, period.eve)
-        takes_start += f" AND {open_days(on_eve)} = 1"
+        start, takes_start = snapshot_in_roubles(books, period.eve), "is_first_move AND was_open_on_eve"
     else:
-        start, days = last_balances, days.where(period.holds("on_date"))
+        start, takes_start = last_balances, "is_first_move"
+        days = days.where(period.holds("on_date"))
 
-    nets = {unit: f"coalesce(debet_amount{unit}, 0) - coalesce(credit_amount{unit}, 0)" for unit in UNITS}
     moves = (
-        days.selectExpr(
-            "*",
-            f"least(lead(on_date) OVER ({by_day}) - 1, valid_to, {sql_date(period.last)}) AS last_day",
-            f"{takes_start} AS takes_start",
-            *(f"if(is_open AND NOT {on_eve}, {balance_change(nets[unit], 'is_asset')}, 0) AS move{unit}" for unit in UNITS),
+        _with_moves(days, period)
+        .join(
+            start.selectExpr("account_rk", "balance_out AS start", "balance_out_rub AS start_rub"), "account_rk", "left"
         )
-        .join(start.selectExpr("account_rk", *(f"balance_out{unit} AS start{unit}" for unit in UNITS)), "account_rk", "left")
         .selectExpr(
             "*",
-            *(f"if(takes_start, start{unit}, NULL) AS opening{unit}" for unit in UNITS),
-            *(f"if({on_eve}, coalesce(start{unit}, 0), NULL) AS eve_balance{unit}" for unit in UNITS),
+            *(f"if({takes_start}, start{unit}, NULL) AS opening{unit}" for unit in UNITS),
+            *(f"if(is_eve, coalesce(start{unit}, 0), NULL) AS eve_balance{unit}" for unit in UNITS),
         )
     )
+    closings = (f"coalesce(eve_balance{unit}, closing{unit}) AS balance_out{unit}" for unit in UNITS)
     return with_rounded_balances(moves, ["account_rk"], "on_date", UNITS).selectExpr(
-        *days.columns,
-        "last_day",
-        *(f"coalesce(eve_balance{unit}, closing{unit}) AS balance_out{unit}" for unit in UNITS),
+        *days.columns, "last_day", *closings
     )
 
 

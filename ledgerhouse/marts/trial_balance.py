@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.accounts import IS_ROUBLE, LEDGER_ACCOUNT, chart_number
-from ledgerhouse.functions.money import money
+from ledgerhouse.functions.money import sum_money
 from ledgerhouse.marts.balances import build_balances
 from ledgerhouse.marts.builds import logged_name, publish_days
 from ledgerhouse.marts.corrected_balances import closed_days
@@ -58,18 +58,15 @@ def _figures(amounts: DataFrame, months: Sequence[Period]) -> DataFrame:
                            NOT is_balance, {month}, 'turn_deb', debet_amount_rub,
                            NOT is_balance, {month}, 'turn_cre', credit_amount_rub)"""
     reported = on_days("from_date", [month.first for month in months])
-    return amounts.selectExpr("*", f"{figures} AS (applies, from_date, figure, amount)").where(f"applies AND {reported}")
-
-
-def _sums(*columns: str) -> list[Column]:
-    return [F.expr(f"{money(f'sum({name})')} AS {name}") for name in columns]
+    stacked = amounts.selectExpr("*", f"{figures} AS (applies, from_date, figure, amount)")
+    return stacked.where(f"applies AND {reported}")
 
 
 def _sum_by_label(figures: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The twelve measures per month, ledger account, chapter and characteristic."""
     parts = {"rub": "if(is_rub, amount, 0)", "val": "if(is_rub, 0, amount)", "total": "amount"}
     measures = [
-        F.expr(money(f"sum(if(figure = '{figure}', {amount}, NULL))")).alias(f"{figure}_{part}")
+        sum_money(f"if(figure = '{figure}', {amount}, NULL)", f"{figure}_{part}")
         for figure in REPORT_FIGURES
         for part, amount in parts.items()
     ]
@@ -95,7 +92,7 @@ def standard_form_101(books: Books, months: Sequence[Period], balances: DataFram
     month_ends = balances.where(on_days("on_date", balance_days(months))).selectExpr("*", "true AS is_balance")
     monthly = (
         turnover.groupBy(*account, F.expr("trunc(on_date, 'month') AS on_date"))
-        .agg(*_sums("debet_amount_rub", "credit_amount_rub"))
+        .agg(sum_money("debet_amount_rub"), sum_money("credit_amount_rub"))
         .selectExpr("*", "false AS is_balance")
     )
     amounts = month_ends.unionByName(monthly, allowMissingColumns=True).join(labels, account)
@@ -139,10 +136,12 @@ def corrected_form_101(books: Books, months: Sequence[Period], opening_date: dat
             F.expr("coalesce(month_end, on_date) AS on_date"),
             F.expr("month_end IS NOT NULL AS is_balance"),
         )
-        .agg(*_sums("balance_out_rub", "debet_amount_rub", "credit_amount_rub"))
+        .agg(sum_money("balance_out_rub"), sum_money("debet_amount_rub"), sum_money("credit_amount_rub"))
     )
     labelled = join_in_force(
-        amounts, books.chart, CHART_HISTORY, ["chapter"], day="on_date", entity=chart_number("ledger_account"), how="left"
+        amounts, books.chart, CHART_HISTORY, ["chapter"], day="on_date", entity=chart_number(
+            "ledger_account"
+        ), how="left"
     )
     return _report_columns(_sum_by_label(_figures(labelled, months)))
 

@@ -4,7 +4,8 @@ WITH runs AS (
     WHERE status IN ('FAILED', 'ERROR', 'COMPLETED', 'SUCCESS', 'ok')
     QUALIFY log_id = max(log_id) OVER (PARTITION BY process_name, start_time)
 ), recoveries AS (
-    SELECT *, min(if(failed, NULL, start_time)) OVER (PARTITION BY process_name ORDER BY start_time DESC) AS recovered_at
+    SELECT *,
+           min(if(failed, NULL, start_time)) OVER (PARTITION BY process_name ORDER BY start_time DESC) AS recovered_at
     FROM runs
 )
 SELECT process_name, min(start_time) AS first_start, max(start_time) AS last_start, count(*) AS failures,

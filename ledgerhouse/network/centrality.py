@@ -46,7 +46,9 @@ def page_rank(edges: DataFrame, iterations: int = ITERATIONS, damping: float = D
         from_nodes.unionByName(from_pool)
         .unionByName(pool_to_itself)
         .join(nodes.where("sent IS NULL"), F.expr("receiver = node"), "left")
-        .selectExpr("sender", f"explode(if(node IS NULL, array(receiver), array(receiver, {pool}))) AS receiver", "share")
+        .selectExpr(
+            "sender", f"explode(if(node IS NULL, array(receiver), array(receiver, {pool}))) AS receiver", "share"
+        )
         # With a receiver's edges side by side, most of an iteration's summing happens before its shuffle.
         .hint("rebalance", "receiver")
         .sortWithinPartitions("receiver")

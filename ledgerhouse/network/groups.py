@@ -14,7 +14,9 @@ from ledgerhouse.sources.scratch import materialize
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders. A node without one stays."""
     joined = rows.join(leaders.toDF("_node", "_leader"), F.expr(f"{column} = _node"), "left")
-    return joined.selectExpr(*(f"coalesce(_leader, {name}) AS {name}" if name == column else name for name in rows.columns))
+    return joined.selectExpr(
+        *(f"coalesce(_leader, {name}) AS {name}" if name == column else name for name in rows.columns)
+    )
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:

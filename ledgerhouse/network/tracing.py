@@ -1,64 +1,106 @@
-"""Where money from accounts that the master doesn't know could have gone."""
+"""Where money from accounts that the master doesn't know could have gone.
+
+The search spreads *arrivals*: an account, the day on which a chain of transfers reaches it, and that chain's
+length. An arrival is followed up only if no known one is both as early and as short, so a few rows per account
+stand for all chains. The search ends when nothing new arrives, however long the chains are.
+"""
 
 from __future__ import annotations
 
-from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.network.transfers import transfers
-from ledgerhouse.periods import sql_date
 from ledgerhouse.sources.books import Books
 from ledgerhouse.sources.scratch import materialize
 
-# After this many hops, the transfers that can no longer bring any arrival forward are dropped.
-HOPS_PER_PRUNING = 4
+# After this many steps, the routes that can no longer lead to a new arrival are dropped.
+STEPS_PER_PRUNING = 4
+# A search that is still going after this many steps is following long chains, and starts to take shortcuts.
+PLAIN_STEPS = 16
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _advance(reached: DataFrame, moves: DataFrame, hops: int) -> DataFrame:
-    """Follow one more transfer from the accounts whose arrival has just `improved`."""
-    frontier = reached.where("improved")
-    arrivals = moves.join(frontier, F.expr("sender = account_rk AND oper_date >= reached_on")).selectExpr(
-        "receiver AS account_rk", "oper_date AS reached_on", f"{hops} AS min_hops"
+def _advance(frontier: DataFrame, routes: DataFrame, known: DataFrame) -> DataFrame:
+    """The arrivals, one route on from the frontier, that no known arrival matches or beats."""
+    arrivals = (
+        routes.join(frontier, F.expr("sender = account_rk AND departs >= reached_on"))
+        .groupBy("receiver", F.expr("hops + transfers AS new_hops"))
+        .agg(F.expr("min(arrives) AS arrives"))
     )
-    known_arrival = f"min(if(min_hops < {hops}, reached_on, {sql_date(date.max)} + 1))"
+    beaten = F.expr("receiver = account_rk AND reached_on <= arrives AND hops <= new_hops")
+    return arrivals.join(known, beaten, "left_anti").toDF("account_rk", "hops", "reached_on")
+
+
+def _one_way_on(routes: DataFrame) -> DataFrame:
+    """For each account, its earliest route to an account from which there is a further route."""
+    leading_on = routes.join(routes.selectExpr("sender AS receiver"), "receiver", "left_semi")
+    earliest = F.expr("min(struct(departs, arrives, receiver, transfers)) AS route")
+    return leading_on.groupBy("sender").agg(earliest).select("sender", "route.*")
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Each shortcut joined to the one that starts where it ends, if their days allow. An account has at most one."""
+    connects = F.expr("a.receiver = b.sender AND a.arrives <= b.departs AND a.sender != b.receiver")
     return (
-        reached.drop("improved")
-        .unionByName(arrivals)
-        .groupBy("account_rk")
-        .agg(
-            F.expr(f"min(reached_on) < {known_arrival} AS improved"),
-            F.expr("min(reached_on) AS reached_on"),
-            F.expr("min(min_hops) AS min_hops"),
-        )
+        shortcuts.alias("a")
+        .join(shortcuts.alias("b"), connects)
+        .selectExpr("a.sender", "b.receiver", "a.departs", "b.arrives", "a.transfers + b.transfers AS transfers")
+        # A shortcut that circles would otherwise double for ever.
+        .where(f"transfers < {2**30}")
     )
 
 
+def _follow_long_chains(frontier: DataFrame, routes: DataFrame) -> DataFrame:
+    """All further arrivals. Every step adds shortcuts twice as long, so a chain takes logarithmically many steps.
+
+    The plain routes stay, and a shortcut is a real chain, so shortcuts change the speed and never the result.
+    """
+    known, shortcuts, all_routes = frontier, materialize(_one_way_on(routes)), [routes]
+    while not frontier.isEmpty():
+        if not shortcuts.isEmpty():
+            shortcuts = materialize(_doubled(shortcuts))
+            all_routes.append(shortcuts)
+        frontier = materialize(_advance(frontier, _union(all_routes), known))
+        known = materialize(known.unionByName(frontier))
+    return known
+
+
 def trace_funds(moves: DataFrame, known_accounts: DataFrame) -> DataFrame:
     """The known accounts that a chain of transfers, never going back in time, reaches from an unknown one.
 
-    After n hops each account holds its earliest arrival by at most n transfers. Arriving earlier is never worse
-    for what follows, so that one date stands for all chains, and the hop at which an account first appears is its
-    `min_hops`. The search ends when no arrival improves, however long the chains are.
+    `reached_on` is the earliest such day and `min_hops` the fewest transfers, which may be on another chain.
     """
-    known = known_accounts.select("account_rk")
-    moves = materialize(
-        moves.select("sender", "receiver", "oper_date").distinct().join(known, F.expr("receiver = account_rk"), "left_semi")
+    accounts = known_accounts.select("account_rk")
+    routes = materialize(
+        moves.select("sender", "receiver", "oper_date")
+        .distinct()
+        .join(accounts, F.expr("receiver = account_rk"), "left_semi")
+        .selectExpr("sender", "receiver", "oper_date AS departs", "oper_date AS arrives", "1 AS transfers")
     )
-    reached = materialize(
-        moves.join(known, F.expr("sender = account_rk"), "left_anti")
-        .groupBy(F.expr("receiver AS account_rk"))
-        .agg(F.expr("min(oper_date) AS reached_on"))
-        .selectExpr("*", "1 AS min_hops", "true AS improved")
+    first_arrivals = (
+        routes.join(accounts, F.expr("sender = account_rk"), "left_anti")
+        .groupBy(F.expr("receiver AS account_rk"), F.expr("transfers AS hops"))
+        .agg(F.expr("min(arrives) AS reached_on"))
     )
-    hops = 1
-    while not reached.where("improved").isEmpty():
-        if hops % HOPS_PER_PRUNING == 0:
-            moves = materialize(moves.join(reached, F.expr("receiver = account_rk AND oper_date >= reached_on"), "left_anti"))
-        hops += 1
-        reached = materialize(_advance(reached, moves, hops))
-    return reached.select("account_rk", "reached_on", "min_hops")
+    steps = [materialize(first_arrivals)]
+    while not steps[-1].isEmpty():
+        # Older arrivals need no checking: the routes that could repeat them are gone.
+        recent = _union(steps[-STEPS_PER_PRUNING:])
+        if len(steps) % STEPS_PER_PRUNING == 0:
+            too_late = F.expr("receiver = account_rk AND arrives >= reached_on")
+            routes = materialize(routes.join(recent, too_late, "left_anti"))
+            if len(steps) >= PLAIN_STEPS:
+                steps.append(_follow_long_chains(steps[-1], routes))
+                break
+        steps.append(materialize(_advance(steps[-1], routes, recent)))
+    arrivals = _union(steps).groupBy("account_rk")
+    return arrivals.agg(F.expr("min(reached_on) AS reached_on"), F.expr("min(hops) AS min_hops"))
 
 
 def trace_unknown_funds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,12 @@ def daily_rates(rates: DataFrame, days: Sequence[date], scope: Sequence[str] = (
 
 
 def with_rate(
-    facts: DataFrame, rates_by_day: DataFrame, *, day: str = "on_date", currency: str = "currency_rk", name: str = "rate"
+    facts: DataFrame,
+    rates_by_day: DataFrame,
+    *,
+    day: str = "on_date",
+    currency: str = "currency_rk",
+    name: str = "rate",
 ) -> DataFrame:
     """Add the columns `<name>` and `<name>_missing` from a result of `daily_rates`. All facts stay."""
     fact_column = {"currency_rk": currency, "on_date": day}

@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerhouse.functions.money import money
+from ledgerhouse.functions.money import sum_money
 
 SIDES = ("credit", "debet")
 
@@ -35,5 +34,4 @@ def daily_sums(legs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     Each task sums its own legs before the shuffle, so the busiest account ends up as one row a day like any other.
     """
-    sums = (F.expr(f"{money(f'sum({side}_amount)')} AS {side}_amount") for side in SIDES)
-    return legs.groupBy(*scope, "on_date", "account_rk").agg(*sums)
+    return legs.groupBy(*scope, "on_date", "account_rk").agg(sum_money("credit_amount"), sum_money("debet_amount"))

@@ -75,6 +75,7 @@ def with_running_totals(
         )
     )
     goes_on = F.expr(f"_slice = _next_slice AND {group} <=> _group")
-    return sliced.join(F.broadcast(carried), goes_on, "left").selectExpr(
-        *rows.columns, *(f"{name} + coalesce(CAST(_{name} AS {kind}), 0) AS {name}" for name, kind in sliced.dtypes if name in totals)
-    )
+    # The cast keeps a decimal total from growing so wide that adding to it would cost places.
+    types = dict(sliced.dtypes)
+    completed = (f"{name} + coalesce(CAST(_{name} AS {types[name]}), 0) AS {name}" for name in totals)
+    return sliced.join(F.broadcast(carried), goes_on, "left").selectExpr(*rows.columns, *completed)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.marts.balances import fill_idle_days
 from ledgerhouse.marts.corrected_balances import CORRECTED_BALANCE_MART, balance_stretches, build_corrected_balances
 from ledgerhouse.marts.turnover import build_turnover
+from ledgerhouse.operators.legs import posting_legs
 from ledgerhouse.periods import FIRST_QUARTER, Period, on_days, sql_date
 from ledgerhouse.schemas import MONEY, POSTING_FEED, POSTINGS, TURNOVER_MART, TableSpec
 from ledgerhouse.sources.books import Books, distinct_days, read_input
@@ -17,6 +18,8 @@ from ledgerhouse.sources.run_log import OK, LogEntry, now
 from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.warehouse import Warehouse
 
+_KEY = CORRECTED_BALANCE_MART.key
+
 RESTATEMENT = "RESTATE_CORRECTED_BALANCE"
 RESTATED_BALANCES = TableSpec(
     "logs",
@@ -26,7 +29,7 @@ RESTATED_BALANCES = TableSpec(
         "account_rk": "bigint",
         **dict.fromkeys(("old_balance", "new_balance", "old_balance_rub", "new_balance_rub"), MONEY),
     },
-    key=("on_date", "account_rk"),
+    key=_KEY,
 )
 
 
@@ -50,6 +53,24 @@ def rebuild_affected_days(books: Books, warehouse: Warehouse, late: DataFrame) -
     return days
 
 
+def _changed_balances(books: Books, stored: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
+    """Recompute some accounts over a period from their last stored balance before it, and keep what differs."""
+    stored = stored.join(accounts, "account_rk", "left_semi")
+    last_balances = (
+        stored.where(f"on_date < {sql_date(period.first)}")
+        .groupBy("account_rk")
+        .agg(*(F.max_by(name, "on_date").alias(name) for name in ("balance_out", "balance_out_rub")))
+    )
+    stretches = balance_stretches(books, period, only=accounts, last_balances=last_balances)
+    new = fill_idle_days(stretches).selectExpr(
+        *_KEY, "balance_out AS new_balance", "balance_out_rub AS new_balance_rub"
+    )
+    old = stored.selectExpr(*_KEY, "balance_out AS old_balance", "balance_out_rub AS old_balance_rub")
+    # Repeated balances compress so well that a stored mart looks small enough to broadcast when it isn't.
+    both = old.where(period.holds("on_date")).hint("merge").join(new, list(_KEY))
+    return both.where("old_balance != new_balance OR old_balance_rub != new_balance_rub")
+
+
 def restate_corrected_balances(books: Books, warehouse: Warehouse, late: DataFrame, period: Period) -> None:
     """Carry late postings through a stored period of the corrected balance mart.
 
@@ -57,36 +78,18 @@ def restate_corrected_balances(books: Books, warehouse: Warehouse, late: DataFra
     that change are written. `logs/restated_balances` gets their old and new values first, so a run that stops
     between the two writes can be repeated. `late` must hold all postings that the books lack.
     """
-    late = late.where(period.holds("oper_date"))
+    late = materialize(late.where(period.holds("oper_date")))
     late_days = distinct_days(late, "oper_date")
     if not late_days:
         return
     restated = Period(late_days[0], period.last)
     mart = warehouse.table(CORRECTED_BALANCE_MART)
-
     with warehouse.log.watching(RESTATEMENT) as started:
-        accounts = late.selectExpr("explode(array(credit_account_rk, debet_account_rk)) AS account_rk")
-        affected = materialize(accounts.distinct())
-        stored = mart.read().join(affected, "account_rk", "left_semi")
-        last_balances = (
-            stored.where(f"on_date < {sql_date(restated.first)}")
-            .groupBy("account_rk")
-            .agg(*(F.expr(f"max_by({name}, on_date) AS {name}") for name in ("balance_out", "balance_out_rub")))
-        )
-        new = balance_stretches(_including(books, late), restated, only=affected, last_balances=last_balances).selectExpr(
-            "on_date", "last_day", "account_rk", "balance_out AS new_balance", "balance_out_rub AS new_balance_rub"
-        )
-        old = stored.where(restated.holds("on_date")).withColumnsRenamed(
-            {"balance_out": "old_balance", "balance_out_rub": "old_balance_rub"}
-        )
-        changes = materialize(
-            old.join(fill_idle_days(new).hint("merge"), ["account_rk", "on_date"]).where(
-                "old_balance != new_balance OR old_balance_rub != new_balance_rub"
-            )
-        )
+        affected = posting_legs(late).select("account_rk").distinct()
+        changes = materialize(_changed_balances(_including(books, late), mart.read(), affected, restated))
         if changed := changes.count():
             warehouse.table(RESTATED_BALANCES).upsert(changes)
-            mart.upsert(changes.withColumnsRenamed({"new_balance": "balance_out", "new_balance_rub": "balance_out_rub"}))
+            mart.upsert(changes.selectExpr(*_KEY, "new_balance AS balance_out", "new_balance_rub AS balance_out_rub"))
         warehouse.log.append([LogEntry(RESTATEMENT, started, now(), OK, changed, for_date=restated.first)])
 
 

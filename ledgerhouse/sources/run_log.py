@@ -58,6 +58,10 @@ class LogEntry:
     error_message: str | None = None
     for_date: date | None = None
 
+    def as_text(self) -> dict[str, str | None]:
+        """The values as text, because Spark would read Arrow timestamps in the session's time zone."""
+        return {name: None if value is None else str(value) for name, value in asdict(self).items()}
+
 
 class RunLog:
     """Every append has a folder of its own, so that any number of jobs may log at the same time."""
@@ -69,14 +73,13 @@ class RunLog:
     def append(self, entries: DataFrame | Iterable[LogEntry]) -> None:
         """Add entries. Columns of the log that a DataFrame lacks are null."""
         if not isinstance(entries, DataFrame):
-            # As text, because Arrow timestamps would be read in the session's time zone.
-            listed = [{name: None if value is None else str(value) for name, value in asdict(entry).items()} for entry in entries]
+            listed = [entry.as_text() for entry in entries]
             if not listed:
                 return
             entries = self.spark.createDataFrame(pa.Table.from_pylist(listed)).coalesce(1)
-        given = set(entries.columns)
+        values = dict.fromkeys(_ENTRY_COLUMNS, "NULL") | {name: name for name in entries.columns}
         entries.selectExpr(
-            *(f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in _ENTRY_COLUMNS.items()),
+            *(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in _ENTRY_COLUMNS.items()),
             f"{time.time_ns()}L AS appended_ns",
             "monotonically_increasing_id() AS position",
         ).write.parquet(f"{self.path}/{uuid.uuid4().hex}")

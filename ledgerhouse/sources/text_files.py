@@ -6,6 +6,8 @@ table of their lines. Both come out in the same shape, so every job works on eit
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,26 +25,14 @@ REPORT_LINES = TableSpec("landing", "report_lines", {"report_id": "bigint", "rev
 # The ids of a delivery, or of a report, whose files lie directly in the folder.
 SOLE_DELIVERY = SOLE_REPORT = 0
 
+_FILE = "regexp_replace(path, '/part-[0-9][^/]*$', '')"
 
-def read_lines(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """`file`, `line_no` (from 1) and `line_text` for the UTF-8 files in a folder. An empty file is one empty line.
 
-    A large file is read in blocks by many tasks. Each block numbers its own lines, and the line counts of the
-    blocks before it are added. A folder of `part-*` files counts as one file, in the order of their names.
-    """
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=recursive)
-    lines = materialize(
-        text.selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_size AS size",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS position",
-            "value",
-        )
-    )
-    file = "regexp_replace(path, '/part-[0-9][^/]*$', '')"
+def _block_offsets(lines: DataFrame) -> DataFrame:
+    """Per block of a file: what to add to a line's position to get its number, and whether it lost a leading mark."""
     is_plain = "path NOT RLIKE '[.](gz|bz2|deflate|lz4|snappy|zst)$'"
-    blocks = (
+    lines_before = f"sum(lines) OVER (PARTITION BY {_FILE} ORDER BY path, block) - lines"
+    return (
         lines.groupBy("path", "size", "block")
         .agg(
             F.expr("min(position) AS first_position"),
@@ -52,28 +42,65 @@ def read_lines(spark: SparkSession, folder: str, recursive: bool = True) -> Data
         .selectExpr(
             "path",
             "block",
-            f"{file} AS file",
-            f"sum(lines) OVER (PARTITION BY {file} ORDER BY path, block) - lines + 1 - first_position AS shift",
+            f"{_FILE} AS file",
+            f"{lines_before} + 1 - first_position AS shift",
             # The reader swallows a byte order mark, which shows as bytes that no line accounts for.
             f"block = 0 AND {is_plain} AND size > sum(bytes) OVER (PARTITION BY path) AS had_mark",
         )
     )
+
+
+def read_lines(spark: SparkSession, folder: str, identity: Mapping[str, str], recursive: bool = True) -> DataFrame:
+    """`line_no`, from 1, and `line_text` for the UTF-8 files in a folder. An empty file is one empty line.
+
+    `identity` gives the columns that say which file a line is from, as SQL over the file's address, `file`.
+
+    A large file is read in blocks by many tasks. Each block numbers its own lines, and the line counts of the
+    blocks before it are added. A folder of `part-*` files counts as one file, in the order of their names.
+    """
+    named = [f"{sql} AS {name}" for name, sql in identity.items()]
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=recursive)
+    lines = materialize(
+        text.selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_size AS size",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS position",
+            "value",
+        )
+    )
+    blocks = materialize(_block_offsets(lines).selectExpr("*", *named))
+    mark = f"if(had_mark AND position + shift = 1, '{BYTE_ORDER_MARK}', '')"
     numbered = lines.join(blocks, ["path", "block"]).selectExpr(
-        "file",
-        "position + shift AS line_no",
-        rf"concat(if(had_mark AND line_no = 1, '{BYTE_ORDER_MARK}', ''), trim(TRAILING '\r' FROM value)) AS line_text",
+        *identity, "position + shift AS line_no", rf"concat({mark}, trim(TRAILING '\r' FROM value)) AS line_text"
     )
 
     # A file of zero bytes yields no row, and is known only from the listing that the scan has made.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
-    empty = listed.selectExpr("regexp_replace(uri, ':///', ':/') AS path").join(blocks, "path", "left_anti")
-    empty_files = empty.where(f"path = {file}").selectExpr("path AS file", "1L AS line_no", "'' AS line_text")
+    empty_files = materialize(
+        listed.selectExpr("regexp_replace(uri, ':///', ':/') AS path")
+        .where(f"path = {_FILE}")
+        .join(blocks, "path", "left_anti")
+        .toDF("file")
+        .selectExpr(*named, "1L AS line_no", "'' AS line_text")
+    )
     return numbered.unionByName(empty_files)
 
 
-def _number_in_path(pattern: str, expected: str) -> str:
-    digits = f"regexp_extract(file, r'{pattern}', 1)"
-    return f"CAST(if({digits} = '', raise_error(concat(file, ' is not named {expected}')), {digits}) AS bigint)"
+def write_lines(lines: DataFrame, folder: str, file_by: Sequence[str]) -> None:
+    """Write numbered lines to a new folder as text. Each file is a subfolder of parts, in line order."""
+    in_order = lines.repartitionByRange(*file_by, "line_no").sortWithinPartitions(*file_by, "line_no")
+    in_order.select(*file_by, "line_text").write.partitionBy(*file_by).text(folder)
+
+
+def _name_in_path(steps_from_end: int) -> str:
+    """A step of the `file` address, decoded, and without the `column=` that Spark puts before a folder's name."""
+    step = f"element_at(split(file, '/'), {-steps_from_end})"
+    return f"regexp_replace(url_decode(replace({step}, '+', '%2B')), '^[a-z_]+=', '')"
+
+
+def _number(name: str, expected: str) -> str:
+    return f"coalesce(try_cast({name} AS bigint), raise_error(concat(file, ' is not named {expected}')))"
 
 
 def is_packed(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
@@ -83,18 +110,15 @@ def is_packed(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
 def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lines of all extracts in a landing folder.
 
-    It holds one subfolder per delivery, named by its number; or the files of a single delivery; or the packed
-    table `extract_lines.parquet`.
+    It holds one subfolder of CSV files per delivery, named by its number; or the files of a single delivery; or
+    the packed table `extract_lines.parquet`.
     """
     if is_packed(spark, landing_dir, EXTRACT_LINES):
         return read_input(spark, landing_dir, EXTRACT_LINES)
     is_single = Folder(spark, landing_dir).last_match("*.csv") is not None
-    delivery_id = f"{SOLE_DELIVERY}L" if is_single else _number_in_path(r"/(\d+)/[^/]+$", "<delivery number>/<file>")
-    return read_lines(spark, landing_dir, recursive=not is_single).selectExpr(
-        f"{delivery_id} AS delivery_id",
-        "url_decode(replace(substring_index(file, '/', -1), '+', '%2B')) AS file_name",
-        *_LINE,
-    )
+    delivery_id = f"{SOLE_DELIVERY}L" if is_single else _number(_name_in_path(2), "<delivery number>/<file>")
+    identity = {"delivery_id": delivery_id, "file_name": _name_in_path(1)}
+    return read_lines(spark, landing_dir, identity, recursive=not is_single)
 
 
 def read_reports(spark: SparkSession, inbox_dir: str) -> DataFrame:
@@ -106,20 +130,17 @@ def read_reports(spark: SparkSession, inbox_dir: str) -> DataFrame:
     if is_packed(spark, inbox_dir, REPORT_LINES):
         return read_input(spark, inbox_dir, REPORT_LINES)
     if Folder(spark, inbox_dir).last_match("part-*.csv"):
-        header = spark.read.text(inbox_dir).first().value
-        lines = read_lines(spark, inbox_dir).where((F.col("line_no") == 1) | (F.col("line_text") != header))
-        return lines.selectExpr(f"{SOLE_REPORT}L AS report_id", "1L AS revision", *_LINE)
+        repeats_header = (F.col("line_no") > 1) & (F.col("line_text") == spark.read.text(inbox_dir).first().value)
+        return read_lines(spark, inbox_dir, {"report_id": f"{SOLE_REPORT}L", "revision": "1L"}).where(~repeats_header)
     expected = "<report id>/<revision>.csv"
-    report_id = _number_in_path(r"/(?:report_id=)?(\d+)/[^/]+$", expected)
-    revision = _number_in_path(r"/(?:revision=)?(\d+)(?:\.csv)?$", expected)
-    return read_lines(spark, inbox_dir).selectExpr(f"{report_id} AS report_id", f"{revision} AS revision", *_LINE)
+    report_id = _number(_name_in_path(2), expected)
+    revision = _number(f"replace({_name_in_path(1)}, '.csv')", expected)
+    return read_lines(spark, inbox_dir, {"report_id": report_id, "revision": revision})
 
 
 def write_reports(lines: DataFrame, inbox_dir: str, packed: bool = False) -> None:
-    """Write report lines to a new inbox. Unless packed, each file is a folder of text parts in line order."""
+    """Write report lines to a new inbox, as text files or packed."""
     if packed:
         lines.select(*REPORT_LINES.columns).write.parquet(f"{inbox_dir}/{REPORT_LINES.name}.parquet")
-        return
-    order = ("report_id", "revision", "line_no")
-    in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.select("report_id", "revision", "line_text").write.partitionBy("report_id", "revision").text(inbox_dir)
+    else:
+        write_lines(lines, inbox_dir, ["report_id", "revision"])

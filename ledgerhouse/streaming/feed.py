@@ -29,7 +29,13 @@ QUARANTINED_MESSAGES = TableSpec("logs", "feed_quarantine", {**POSTING_FEED.colu
 HOURLY_LATENESS = TableSpec(
     "dm",
     "feed_lateness",
-    {"hour_start": "timestamp_ntz", "messages": "bigint", "undated": "bigint", "backdated": "bigint", "max_days_back": "int"},
+    {
+        "hour_start": "timestamp_ntz",
+        "messages": "bigint",
+        "undated": "bigint",
+        "backdated": "bigint",
+        "max_days_back": "int",
+    },
     key=("hour_start",),
 )
 
@@ -38,7 +44,13 @@ MIN_BURST_MESSAGES = 5
 BURSTS = TableSpec(
     "dm",
     "debit_bursts",
-    {"account_rk": "bigint", "first_at": "timestamp_ntz", "last_at": "timestamp_ntz", "messages": "bigint", "debet_amount": MONEY},
+    {
+        "account_rk": "bigint",
+        "first_at": "timestamp_ntz",
+        "last_at": "timestamp_ntz",
+        "messages": "bigint",
+        "debet_amount": MONEY,
+    },
 )
 DEBIT_SLOTS = TableSpec("dm", "debit_slots", {**BURSTS.columns, "slot": "bigint"}, key=("account_rk", "slot"))
 
@@ -51,7 +63,8 @@ def start_landing(feed: DataFrame, warehouse: Warehouse, every: str | None = Non
     jobs = []
     for spec, condition in routes:
         messages = each_message_once(judged.where(condition)).select(*spec.columns)
-        jobs.append(start(messages.writeStream.format("parquet").option("path", warehouse.path(spec)), warehouse, spec.name, every))
+        writer = messages.writeStream.format("parquet").option("path", warehouse.path(spec))
+        jobs.append(start(writer, warehouse, spec.name, every))
     return jobs
 
 
@@ -61,14 +74,18 @@ def landed_messages(warehouse: Warehouse) -> DataFrame:
         warehouse.spark.read.schema(ddl(spec.columns)).parquet(warehouse.path(spec)).withColumn("status", F.lit(status))
         for spec, status in ((ACCEPTED_MESSAGES, "accepted"), (QUARANTINED_MESSAGES, "quarantined"))
     )
-    return accepted.unionByName(quarantined, allowMissingColumns=True).select(*POSTING_FEED.columns, "status", "reject_reason")
+    return accepted.unionByName(quarantined, allowMissingColumns=True).select(
+        *POSTING_FEED.columns, "status", "reject_reason"
+    )
 
 
 def start_lateness(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep hourly counts of the messages, of those without a date and of those dated back into closed days."""
     hourly = (
         each_message_once(feed)
-        .selectExpr(f"{start_of_hour('booked_at')} AS hour_start", "datediff(CAST(booked_at AS date), oper_date) AS days_back")
+        .selectExpr(
+            f"{start_of_hour('booked_at')} AS hour_start", "datediff(CAST(booked_at AS date), oper_date) AS days_back"
+        )
         .groupBy("hour_start")
         .agg(
             F.expr("count(*) AS messages"),

@@ -55,7 +55,9 @@ def start_live_balances(
 ) -> StreamingQuery:
     """Keep a live balance for each account that the stored corrected mart has on the last closed day."""
     live = warehouse.table(LIVE_BALANCES)
-    closed = warehouse.table(CORRECTED_BALANCE_MART).read([closed_day]).withColumnRenamed("balance_out", "closed_balance")
+    closed = (
+        warehouse.table(CORRECTED_BALANCE_MART).read([closed_day]).withColumnRenamed("balance_out", "closed_balance")
+    )
     if not live.was_written():
         live.replace_all(closed.selectExpr("*", "0 AS legs", "closed_balance AS live_balance"))
     typed = join_in_force(closed, books.accounts, ACCOUNT_HISTORY, ["char_type"], day="on_date")

@@ -35,9 +35,10 @@ _STATE_SETTINGS = {
 
 def read_stream(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """`<data_dir>/<table>.parquet` as a stream: one file, or a folder in which files keep arriving."""
-    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    reader = spark.readStream.schema(ddl(spec.columns)).option(*limit)
     # A file source takes a single file only when a pattern matches it.
-    return spark.readStream.schema(ddl(spec.columns)).options(**batch_size).parquet(f"{data_dir}/{{{spec.name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{spec.name}.parquet}}")
 
 
 def each_message_once(feed: DataFrame) -> DataFrame:
@@ -70,7 +71,9 @@ def computed(batch: DataFrame) -> Iterator[DataFrame]:
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
     """Start or resume a job. It runs `every` so often, say '1 minute', or else stops once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with with_defaults(warehouse.spark, _STATE_SETTINGS):
+    # Every shuffle partition gets a state store of its own, and adaptive execution cannot merge those.
+    one_per_core = {"spark.sql.shuffle.partitions": str(warehouse.spark.sparkContext.defaultParallelism)}
+    with with_defaults(warehouse.spark, _STATE_SETTINGS | one_per_core):
         return writer.trigger(**trigger).option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
 
 

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, booked_at > lag(booked_at) OVER (PARTITION BY debet_account_rk ORDER BY booked_at) + INTERVAL 30 MINUTE AS gap
+    SELECT *, booked_at > lag(booked_at) OVER (PARTITION BY debet_account_rk ORDER BY booked_at)
+                          + INTERVAL 30 MINUTE AS gap
     FROM (SELECT DISTINCT * FROM posting_feed WHERE debet_account_rk IS NOT NULL)
 ), bursts AS (
     SELECT *, count(*) FILTER (gap) OVER (PARTITION BY debet_account_rk ORDER BY booked_at) AS burst FROM gaps

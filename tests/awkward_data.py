@@ -27,7 +27,9 @@ def _day(rng: random.Random, spread: int = 100) -> date:
 
 def _spans(rng: random.Random, most: int, open_end: date | None) -> list[tuple]:
     starts = {date(2017, 1, 1) if rng.random() < 0.85 else _day(rng), *(_day(rng) for _ in range(rng.randrange(most)))}
-    return [(start, rng.choice([open_end, open_end, open_end, _day(rng), start + timedelta(3)])) for start in sorted(starts)]
+    return [
+        (start, rng.choice([open_end, open_end, open_end, _day(rng), start + timedelta(3)])) for start in sorted(starts)
+    ]
 
 
 def _posting(rng: random.Random, accounts: int, spread: int) -> tuple:
@@ -79,13 +81,15 @@ def _csv_line(cells: list[str], delimiter: str, quote_all: bool) -> str:
 
 def _extract_cell(rng: random.Random, value: object, damage: float) -> str:
     if rng.random() < damage:
-        return rng.choice(["", "NULL", "31.02.2018", "5.1.18", "01.01.0000", "1,5", "1e3", "1e99", "١٢", "x" * 200, "9" * 19])
+        return rng.choice(
+            ["", "NULL", "31.02.2018", "5.1.18", "01.01.0000", "1,5", "1e3", "1e99", "١٢", "x" * 200, "9" * 19]
+        )
     if isinstance(value, date):
         layouts = ["{d}.{m}.{y}", "{y}-{m:02}-{d:02}", "{d:02}-{m}-{y}", "{y}{m:02}{d:02}", "{m}/{d}/{y}"]
         value = rng.choice(layouts).format(y=value.year, m=value.month, d=value.day)
     elif isinstance(value, int):
         value = rng.choice(["{}", "{}", "+{}", "{}.0", "00{}"]).format(value)
-    return rng.choice(["{}", "{}", " {}\xa0", "\t{}　"]).format("" if value is None else value or "0")
+    return rng.choice(["{}", "{}", " {}\xa0", "\t{}\u3000"]).format("" if value is None else value or "0")
 
 
 def extract_lines(rng: random.Random) -> list[tuple]:
@@ -99,12 +103,14 @@ def extract_lines(rng: random.Random) -> list[tuple]:
             style = (rng.choice(";,\t|"), rng.random() < 0.2)
             names = [*spec.loaded_columns, "remark", rng.choice(["on_date", "currency_rk", "account_rk"])]
             rng.shuffle(names)
-            header = rng.choice(["", "﻿"]) + _csv_line(names, *style)
-            texts = [rng.choice(["", "﻿", header.upper()]) if rng.random() < 3 * damage else header]
+            header = rng.choice(["", "\ufeff"]) + _csv_line(names, *style)
+            texts = [rng.choice(["", "\ufeff", header.upper()]) if rng.random() < 3 * damage else header]
             for row in tables[spec.name]:
                 values = dict(zip(spec.loaded_columns, row))
                 cells = [_extract_cell(rng, values.get(name, "n/a"), damage) for name in names]
-                text = _csv_line(rng.choice([cells[:-1], [*cells, "surplus"]]) if rng.random() < damage else cells, *style)
+                text = _csv_line(
+                    rng.choice([cells[:-1], [*cells, "surplus"]]) if rng.random() < damage else cells, *style
+                )
                 texts += [text, rng.choice([text, ""])] if rng.random() < 2 * damage else [text]
             lines += [(delivery, f"{spec.name}.csv", number, text) for number, text in enumerate(texts, start=1)]
     return lines
@@ -124,7 +130,7 @@ def report_lines(rng: random.Random) -> list[tuple]:
         for revision in rng.sample(range(1, 7), rng.randint(1, 4)):
             names = rng.sample(list(FORM_101.columns), rng.choice([17, 17, 12, 1]))
             header = _csv_line(names, ",", rng.random() < 0.2)
-            texts = [rng.choice([header] * 16 + ["", f"﻿{header}", f"{header},{names[0]}", f"{header},note"])]
+            texts = [rng.choice([header] * 16 + ["", f"\ufeff{header}", f"{header},{names[0]}", f"{header},note"])]
             for _ in range(rng.choice([0, 1, 4, 6])):
                 cells = [rng.choice(bad if rng.random() < 0.008 else good[name]) for name in names]
                 text = _csv_line(cells, ",", rng.random() < 0.2)
@@ -149,7 +155,20 @@ def posting_feed(rng: random.Random, accounts: int) -> list[tuple]:
 def run_log(rng: random.Random) -> list[tuple]:
     names = ["LOAD_a", "LOAD_a", "LOAD_b", "LOADED", "ETL_PROCESS"]
     statuses = ["STARTED", "COMPLETED", "SUCCESS", "FAILED", "FAILED", "ERROR", "ok", "Ok"]
-    messages = [None, "", " padded ", 'a "b", c', "two\nlines", "two\r\nlines\r", "back\\", '\\"', "null", "#1", "ё\t", '""']
+    messages = [
+        None,
+        "",
+        " padded ",
+        'a "b", c',
+        "two\nlines",
+        "two\r\nlines\r",
+        "back\\",
+        '\\"',
+        "null",
+        "#1",
+        "ё\t",
+        '""',
+    ]
     entries = [(rng.choice(names), rng.choice(statuses), rng.choice([None, 5, 70, 900])) for _ in range(400)]
     entries += [("LOAD_steady", "COMPLETED", 7)] * 6
     entries += [(f"P_FILL_ACCOUNT_BALANCE for {OPENING + timedelta(number % 9)}", "ok", 0) for number in range(30)]

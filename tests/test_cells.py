@@ -18,8 +18,12 @@ FIFTH = date(2018, 1, 5)
 
 LENIENT = {
     "date": {
-        **dict.fromkeys(["05.01.2018", "5.1.2018", "2018-1-05", "05-01-2018", "20180105", "1/5/2018", "\xa05.1.2018\t"], FIFTH),
-        **dict.fromkeys(["31.02.2018", "5.1.18", "2018115", "2018", "2018-01-05 00:00:00", "2018/01/05", "01.01.0000", ""]),
+        **dict.fromkeys(
+            ["05.01.2018", "5.1.2018", "2018-1-05", "05-01-2018", "20180105", "1/5/2018", "\xa05.1.2018\t"], FIFTH
+        ),
+        **dict.fromkeys(
+            ["31.02.2018", "5.1.18", "2018115", "2018", "2018-01-05 00:00:00", "2018/01/05", "01.01.0000", ""]
+        ),
     },
     "bigint": {
         **dict.fromkeys(["12", "+12", "012", "12.0", "12.000", " 12 "], 12),
@@ -37,11 +41,14 @@ LENIENT = {
         **dict.fromkeys(["1,5", "1d", "nan", "inf", "1 000", "1e15", "1e999999999", ".", "e1"]),
     },
     RATE: {"999999.99999999": Decimal("999999.99999999"), "999999.999999995": None},
-    "string": {"\ta b　": "a b", "null": "null", "007": "007", " \xa0 ": None},
+    "string": {"\ta b\u3000": "a b", "null": "null", "007": "007", " \xa0 ": None},
 }
 
 STRICT = {
-    "date": {" 2018-01-05 ": FIFTH, **dict.fromkeys(["2018-1-5", "05.01.2018", "2018-02-30", "\t2018-01-05", "2018-01-05\n"])},
+    "date": {
+        " 2018-01-05 ": FIFTH,
+        **dict.fromkeys(["2018-1-5", "05.01.2018", "2018-02-30", "\t2018-01-05", "2018-01-05\n"]),
+    },
     "timestamp_ntz": {"2018-03-11 02:30:00.000001": datetime(2018, 3, 11, 2, 30, 0, 1), "2018-03-11": None},
     "bigint": {" 12": 12, "12.0": None},
     MONEY: {" 0E-8 ": 0, "1.5e1": 15, **dict.fromkeys([" ", "1,5", "\xa01", "MODIFIED_123456"])},
@@ -90,7 +97,9 @@ def test_splitting_undoes_writing(spark, records):
         return line.getvalue().removesuffix("\r\n"), delimiter
 
     lines = frame(spark, {"line": "string", "delimiter": "string"}, [written(*record) for record in records])
-    assert [row[0] for row in lines.selectExpr(cells("line", "delimiter")).collect()] == [values for _, values in records]
+    assert [row[0] for row in lines.selectExpr(cells("line", "delimiter")).collect()] == [
+        values for _, values in records
+    ]
 
 
 @settings(max_examples=10, deadline=None, database=None)

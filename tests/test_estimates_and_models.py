@@ -25,7 +25,9 @@ KNOWN_LEGS = f"{LEGS} JOIN ({definition('accounts_in_force')}) USING (account_rk
 def data_dir(request, data_root, tmp_path_factory):
     if request.param == "sample":
         return str(data_root / "sf0.01")
-    return write_inputs(tmp_path_factory.mktemp("inputs"), **(awkward_tables(seed=5) if request.param == "awkward" else {}))
+    return write_inputs(
+        tmp_path_factory.mktemp("inputs"), **(awkward_tables(seed=5) if request.param == "awkward" else {})
+    )
 
 
 def query(data_dir, sql):
@@ -34,7 +36,10 @@ def query(data_dir, sql):
 
 def test_counterparties_are_within_five_percent(spark, data_dir):
     periods = f"SELECT *, unnest([strftime(on_date, '%Y-%m'), 'all']) AS period FROM {KNOWN_LEGS}"
-    exact = query(data_dir, f"SELECT ledger_account, period, count(*), count(DISTINCT counterparty_rk) FROM ({periods}) GROUP BY ALL")
+    exact = query(
+        data_dir,
+        f"SELECT ledger_account, period, count(*), count(DISTINCT counterparty_rk) FROM ({periods}) GROUP BY ALL",
+    )
     assert sorted(rows_of(approx_counterparties(spark, data_dir))) == [
         (*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in sorted(exact)
     ]
@@ -76,11 +81,16 @@ def test_busiest_accounts(spark, data_dir):
 def test_busiest_accounts_among_far_more_than_a_sketch_can_track(spark, tmp_path):
     accounts = [*range(1000, 81_000), *(rk for rk in range(60) for _ in range(5 * rk))]
     random.Random(0).shuffle(accounts)
-    check_busiest_accounts(spark, write_inputs(tmp_path, ft_posting_f=[("2018-01-01", rk, -rk, None, None) for rk in accounts]))
+    check_busiest_accounts(
+        spark, write_inputs(tmp_path, ft_posting_f=[("2018-01-01", rk, -rk, None, None) for rk in accounts])
+    )
 
 
 def test_the_forecast_is_about_as_good_as_weekday_means_or_better(spark, data_dir):
-    legs = {row[:2]: row[2] for row in query(data_dir, f"SELECT ledger_account, on_date, count(*) FROM {KNOWN_LEGS} GROUP BY ALL")}
+    legs = {
+        row[:2]: row[2]
+        for row in query(data_dir, f"SELECT ledger_account, on_date, count(*) FROM {KNOWN_LEGS} GROUP BY ALL")
+    }
     trained = {ledger for ledger, day in legs if TRAINING.first <= day <= TRAINING.last}
     result = posting_volume_forecast(spark, data_dir).collect()
     assert sorted(row[:3] for row in result) == sorted(
@@ -91,14 +101,18 @@ def test_the_forecast_is_about_as_good_as_weekday_means_or_better(spark, data_di
     for ledger, on_date, actual, forecast in result:
         assert math.isfinite(forecast) and forecast >= 0
         error += abs(actual - forecast)
-        baseline_error += abs(actual - np.mean([legs.get((ledger, day), 0) for day in days_by_weekday[on_date.weekday()]]))
+        baseline_error += abs(
+            actual - np.mean([legs.get((ledger, day), 0) for day in days_by_weekday[on_date.weekday()]])
+        )
     assert error <= 1.1 * baseline_error
 
 
 def test_the_forecast_does_not_see_the_days_that_it_predicts(spark, tmp_path):
     tables = awkward_tables(seed=5)
     past = [posting for posting in tables["ft_posting_f"] if posting[0] <= TRAINING.last]
-    folders = write_inputs(tmp_path / "all", **tables), write_inputs(tmp_path / "past", **tables | {"ft_posting_f": past})
+    folders = write_inputs(tmp_path / "all", **tables), write_inputs(
+        tmp_path / "past", **tables | {"ft_posting_f": past}
+    )
     with_future, without = (rows_of(posting_volume_forecast(spark, folder).drop("actual_legs")) for folder in folders)
     assert with_future == without
 
@@ -118,7 +132,9 @@ def plain_k_means(points, seed):
 def test_segments_are_tight_and_repeatable(spark, data_dir):
     counts = "count(*), count(*) FILTER (side = 'credit'), count(DISTINCT on_date), count(DISTINCT counterparty_rk)"
     result = sorted(rows_of(account_segments(spark, data_dir)))
-    assert [row[:5] for row in result] == query(data_dir, f"SELECT account_rk, {counts} FROM {LEGS} GROUP BY ALL ORDER BY 1")
+    assert [row[:5] for row in result] == query(
+        data_dir, f"SELECT account_rk, {counts} FROM {LEGS} GROUP BY ALL ORDER BY 1"
+    )
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert sorted(rows_of(account_segments(spark, data_dir))) == result
     if result:
@@ -138,7 +154,9 @@ def test_accounts_that_are_alike_share_a_segment(spark, tmp_path, pairs, segment
 
 def test_every_posting_gets_a_finite_anomaly_score(spark, data_dir):
     scored = posting_anomaly_scores(spark, data_dir)
-    assert_rows(scored.where("score BETWEEN -1e-9 AND 1e3").select(*POSTINGS.columns), query(data_dir, "FROM ft_posting_f"))
+    assert_rows(
+        scored.where("score BETWEEN -1e-9 AND 1e3").select(*POSTINGS.columns), query(data_dir, "FROM ft_posting_f")
+    )
 
 
 def test_planted_anomalies_get_the_highest_scores_for_the_right_reasons(spark, tmp_path):
@@ -148,9 +166,20 @@ def test_planted_anomalies_get_the_highest_scores_for_the_right_reasons(spark, t
     def posting(credited, amount):
         return (tuesday, credited, 1, amount, amount)
 
-    usual = [posting(rk, round(size * rng.lognormvariate(0, 0.3), 2)) for rk, size in ((2, 100), (3, 1e6)) for _ in range(5000)]
-    planted = {posting(2, 1e6): "amount", posting(3, 100): "amount", posting(4, 5000): "pair", (tuesday, 2, 1, 100, 90): "kind"}
+    usual = [
+        posting(rk, round(size * rng.lognormvariate(0, 0.3), 2))
+        for rk, size in ((2, 100), (3, 1e6))
+        for _ in range(5000)
+    ]
+    planted = {
+        posting(2, 1e6): "amount",
+        posting(3, 100): "amount",
+        posting(4, 5000): "pair",
+        (tuesday, 2, 1, 100, 90): "kind",
+    }
     accounts = [account(rk, ledger=f"3010{rk}") for rk in (1, 2, 3, 4)]
-    scored = posting_anomaly_scores(spark, write_inputs(tmp_path, md_account_d=accounts, ft_posting_f=[*usual, *planted]))
+    scored = posting_anomaly_scores(
+        spark, write_inputs(tmp_path, md_account_d=accounts, ft_posting_f=[*usual, *planted])
+    )
     highest = scored.orderBy(-scored.score).limit(len(planted)).select(*POSTINGS.columns, "reason")
     assert_rows(highest, [(*row, reason) for row, reason in planted.items()])

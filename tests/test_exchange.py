@@ -10,7 +10,13 @@ import pytest
 
 from ledgerhouse.errors import ImportRefused
 from ledgerhouse.exchange.report_edits import apply_edits, choose_edits, edit_and_reload
-from ledgerhouse.exchange.report_import import CURRENT_REPORTS, IMPORTED_REPORTS, REFUSED_REPORTS, append_reports, reload_reports
+from ledgerhouse.exchange.report_import import (
+    CURRENT_REPORTS,
+    IMPORTED_REPORTS,
+    REFUSED_REPORTS,
+    append_reports,
+    reload_reports,
+)
 from ledgerhouse.exchange.transfers import csv_round_trip
 from ledgerhouse.schemas import MONEY, SNAPSHOTS, TableSpec
 from ledgerhouse.sources.csv_files import current_export, export_csv, import_csv
@@ -39,7 +45,7 @@ def test_an_export_quotes_only_where_needed_and_becomes_the_current_one(spark, t
 
 
 def test_a_repeated_round_trip_loses_and_doubles_nothing(spark, warehouse, tmp_path):
-    texts = ["#first", "﻿marked", "note", "\n", "\r\n\r", '"', "\\", "null", "\0", " ", "я,\n" * 400_000, None]
+    texts = ["#first", "\ufeffmarked", "note", "\n", "\r\n\r", '"', "\\", "null", "\0", " ", "я,\n" * 400_000, None]
     rows = [(text, "0001-01-01" if text else None, None) for text in texts]
     for _ in range(2):
         copy = csv_round_trip(frame(spark, NOTES.columns, rows), NOTES, warehouse, str(tmp_path / "out"))
@@ -73,10 +79,18 @@ def test_one_fault_refuses_the_whole_import_and_keeps_the_old_rows(notes, tmp_pa
 
 
 def test_report_files_are_appended_or_refused_one_by_one(spark, warehouse, tmp_path):
-    first = {"1/1.csv": "chapter,turn_deb_rub\nА,1\n", "2/1.csv": "﻿chapter\nА\n", "3/1.csv": "chapter\nА\n\n", "4/1.csv": ""}
+    first = {
+        "1/1.csv": "chapter,turn_deb_rub\nА,1\n",
+        "2/1.csv": "\ufeffchapter\nА\n",
+        "3/1.csv": "chapter\nА\n\n",
+        "4/1.csv": "",
+    }
     append_reports(read_reports(spark, write_files(tmp_path / "first", first)), warehouse)
     append_reports(read_reports(spark, write_files(tmp_path / "second", {"1/2.csv": "turn_deb_rub\n2"})), warehouse)
-    assert_rows(warehouse.table(IMPORTED_REPORTS).read().select("revision", "chapter", "turn_deb_rub"), [(1, "А", 1), (2, None, 2)])
+    assert_rows(
+        warehouse.table(IMPORTED_REPORTS).read().select("revision", "chapter", "turn_deb_rub"),
+        [(1, "А", 1), (2, None, 2)],
+    )
     refused = warehouse.table(REFUSED_REPORTS).read().select("report_id", "reason", "first_line_no")
     assert_rows(refused, [(2, "header", 1), (3, "cell_count", 3), (4, "header", 1)])
 
@@ -116,7 +130,9 @@ def test_edits_follow_the_rules_whatever_the_row_order(spark):
 
 
 def test_edited_files_are_written_and_reloaded(spark, warehouse, tmp_path):
-    inbox = write_files(tmp_path / "in", {"1/1.csv": '"turn_deb_rub"\n' + '"0"\n' * 5, "2/1.csv": "from_date\n2017-01-01\n"})
+    inbox = write_files(
+        tmp_path / "in", {"1/1.csv": '"turn_deb_rub"\n' + '"0"\n' * 5, "2/1.csv": "from_date\n2017-01-01\n"}
+    )
     edit_and_reload(inbox, str(tmp_path / "edited"), warehouse)
     parts = sorted((tmp_path / "edited/report_id=1/revision=1").glob("part-*"))
     header, *data = "".join(part.read_text() for part in parts).splitlines()

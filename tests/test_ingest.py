@@ -19,7 +19,7 @@ from tests.support import account, assert_rows, frame, rows_of, settings, write_
 
 SNAPSHOT_HEADER = "on_date;account_rk;currency_rk;balance_out\n"
 DELIVERY = {
-    "ft_balance_f.csv": f"﻿{SNAPSHOT_HEADER}31.12.2017;1;1;100\n",
+    "ft_balance_f.csv": f"\ufeff{SNAPSHOT_HEADER}31.12.2017;1;1;100\n",
     "ft_posting_f.csv": (
         "debet_amount,credit_amount,debet_account_rk,credit_account_rk,oper_date,remark\r\n"
         '5,"1,5",1.0,2,1/9/2018\r\n\r\n7,7,1,2,30.02.2018,skipped\r\n'
@@ -27,12 +27,19 @@ DELIVERY = {
     "md_account_d.csv": "|".join(schemas.ACCOUNTS.columns) + "\n" + "|".join(map(str, account(1))),
     "md_currency_d.csv": "\t".join(schemas.CURRENCIES.columns) + "\n1\t20170101\tNULL\t036\t aud\n",
     "md_exchange_rate_d.csv": ";".join(schemas.RATES.columns),
-    "md_ledger_account_s.csv": ";".join(schemas.CHART.loaded_columns) + '\nА;;;;;301;;30102;"Счёт ""1""; ё";А;2017-1-1;\n',
+    "md_ledger_account_s.csv": ";".join(
+        schemas.CHART.loaded_columns
+    ) + '\nА;;;;;301;;30102;"Счёт ""1""; ё";А;2017-1-1;\n',
 }
 
 
 def landing(folder: Path, deliveries: dict[int, dict]) -> str:
-    files = {f"{number}/{name}": text for number, files in deliveries.items() for name, text in files.items() if text is not None}
+    files = {
+        f"{number}/{name}": text
+        for number, files in deliveries.items()
+        for name, text in files.items()
+        if text is not None
+    }
     return write_files(folder, files)
 
 
@@ -45,7 +52,7 @@ def test_files_and_their_packed_lines_read_the_same(spark, data_root, tmp_path):
 
 
 def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path):
-    texts = ["﻿header", *("" if number % 7 == 0 else f"строка {number}" for number in range(2, 3000))]
+    texts = ["\ufeffheader", *("" if number % 7 == 0 else f"строка {number}" for number in range(2, 3000))]
     files = {"big file+1.csv": "\r\n".join(texts), "empty.csv": "", "packed.csv.gz": gzip.compress(b"a\nb\n")}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "1"}):
         lines = read_landing(spark, write_files(tmp_path / "a folder", files))
@@ -54,7 +61,11 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path)
 
 
 def test_the_source_check_tells_absent_empty_and_incomplete_files_apart(spark, tmp_path):
-    broken = {"ft_balance_f.csv": "ON_DATE;account_rk; currency_rk;balance_out", "ft_posting_f.csv": "", "md_account_d.csv": None}
+    broken = {
+        "ft_balance_f.csv": "ON_DATE;account_rk; currency_rk;balance_out",
+        "ft_posting_f.csv": "",
+        "md_account_d.csv": None,
+    }
     assert_rows(
         source_contract_check(spark, landing(tmp_path, {5: DELIVERY | broken})).where("status != 'ok'"),
         [
@@ -77,7 +88,9 @@ def test_a_delivery_loads_whatever_its_layouts_and_is_logged(spark, tmp_path, wa
     chart = warehouse.table(per_delivery(schemas.CHART)).read()
     assert_rows(chart.select("ledger_account_name", *schemas.CHART.unloaded), [('Счёт "1"; ё', *[None] * 16)])
     assert_rows(
-        warehouse.table(REJECTED_LINES).read(), [(0, "ft_posting_f", 4, "oper_date", "30.02.2018", "7,7,1,2,30.02.2018,skipped")]
+        warehouse.table(REJECTED_LINES).read(), [
+            (0, "ft_posting_f", 4, "oper_date", "30.02.2018", "7,7,1,2,30.02.2018,skipped")
+        ]
     )
     loads = {"ETL_PROCESS": None, **{f"LOAD_{spec.name}": int(spec != schemas.RATES) for spec in schemas.DETAIL_TABLES}}
     assert_rows(
@@ -97,10 +110,17 @@ def test_a_failure_stops_its_delivery_and_later_tables_keep_their_old_rows(spark
         refresh_warehouse(spark, landing(tmp_path / "second", {1: DELIVERY | changed}), warehouse.root)
 
     books = delivered_books(warehouse, 1)
-    assert (books.snapshots.count(), books.postings.count(), delivered_books(warehouse, 2).snapshots.count()) == (0, 1, 1)
+    assert (books.snapshots.count(), books.postings.count(), delivered_books(warehouse, 2).snapshots.count()) == (
+        0,
+        1,
+        1,
+    )
     assert_rows(books.accounts, [account(1)])
     assert_rows(books.currencies.select("currency_code"), [("036",)])
-    assert_rows(warehouse.log.read().where("status = 'FAILED'").select("process_name"), zip(["ETL_PROCESS", "LOAD_md_account_d"]))
+    assert_rows(
+        warehouse.log.read().where("status = 'FAILED'").select("process_name"),
+        zip(["ETL_PROCESS", "LOAD_md_account_d"]),
+    )
 
 
 def test_each_kind_of_fault_fails_its_own_file_only(spark, tmp_path, warehouse):
@@ -110,7 +130,10 @@ def test_each_kind_of_fault_fails_its_own_file_only(spark, tmp_path, warehouse):
         3: b"31.12.2017;1;1;\xff\n",
         4: b"31.12.2017;1;x;x\nsoon;;;\nsoon;;;\n",
     }
-    folder = landing(tmp_path / "in", {number: {"ft_balance_f.csv": SNAPSHOT_HEADER.encode() + body} for number, body in bodies.items()})
+    folder = landing(
+        tmp_path / "in",
+        {number: {"ft_balance_f.csv": SNAPSHOT_HEADER.encode() + body} for number, body in bodies.items()},
+    )
     outcomes = load_table(read_landing(spark, folder), warehouse, schemas.SNAPSHOTS)
     assert_rows(
         outcomes.select("delivery_id", "rows_loaded", "rows_rejected", "error_message"),

@@ -58,7 +58,10 @@ def test_a_month_from_postings_to_the_stored_report(spark, warehouse):
         ],
         ft_balance_f=[snapshot(1, 1000), snapshot(2, 10, currency=2), snapshot(3, 500), snapshot(4, 7)],
         ft_posting_f=[("2018-01-09", 3, 1, 200, 200), ("2018-01-10", 1, 2, "114.09", 2)],
-        md_exchange_rate_d=[("2017-12-31", "2018-01-09", 2, "57.6002", "840"), ("2018-01-10", None, 2, "57.0463", "840")],
+        md_exchange_rate_d=[
+            ("2017-12-31", "2018-01-09", 2, "57.6002", "840"),
+            ("2018-01-10", None, 2, "57.0463", "840"),
+        ],
         md_ledger_account_s=[ledger_account(30102), ledger_account(30220)],
     )
     build_marts_and_form_101(books, warehouse, date(2018, 2, 1))
@@ -110,7 +113,9 @@ def test_two_versions_of_an_account_count_its_turnover_four_times_unless_correct
         ft_posting_f=[debit(9, 1, 10)],
     )
     assert_rows(standard_report(books).select("turn_deb_total", "balance_out_total"), [(40, 20)])
-    assert_rows(corrected_form_101(books, [JANUARY], OPENING_DATE).select("turn_deb_total", "balance_out_total"), [(10, 10)])
+    assert_rows(
+        corrected_form_101(books, [JANUARY], OPENING_DATE).select("turn_deb_total", "balance_out_total"), [(10, 10)]
+    )
 
 
 def test_mixed_types_multiply_report_rows_and_a_closed_ledger_account_drops_out_unless_corrected(spark):
@@ -122,7 +127,9 @@ def test_mixed_types_multiply_report_rows_and_a_closed_ledger_account_drops_out_
     )
     assert_rows(standard_report(books).groupBy("ledger_account").count(), [("30102", 8)])
     assert_rows(
-        corrected_form_101(books, [JANUARY], OPENING_DATE).select("ledger_account", "balance_in_total", "balance_out_total"),
+        corrected_form_101(books, [JANUARY], OPENING_DATE).select(
+            "ledger_account", "balance_in_total", "balance_out_total"
+        ),
         [("30102", 5, 6), ("30102", 5, 4), ("40000", 5, None)],
     )
 
@@ -146,7 +153,9 @@ def test_with_versions_of_both_types_the_smaller_balance_is_carried_on(spark):
         ft_balance_f=[snapshot(1, 10)],
         ft_posting_f=[debit(1, 1, 3)],
     )
-    balances = standard_balances(books, Period(date(2018, 1, 1), date(2018, 1, 2))).selectExpr("day(on_date)", "balance_out")
+    balances = (
+        standard_balances(books, Period(date(2018, 1, 1), date(2018, 1, 2))).selectExpr("day(on_date)", "balance_out")
+    )
     assert_rows(balances, [(1, 13), (1, 7), (2, 7), (2, 7)])
 
 
@@ -213,6 +222,8 @@ def test_closing_day_by_day_equals_closing_the_range(spark, warehouse):
 def test_a_rebuilt_turnover_day_may_come_out_empty(spark, warehouse):
     postings = [debit(1, 1, 5), debit(2, 1, 7)]
     build_turnover(books_of(spark, md_account_d=[account(1)], ft_posting_f=postings), warehouse, FIRST_DAYS.days)
-    reversed_since = books_of(spark, md_account_d=[account(1)], ft_posting_f=[*postings, debit(1, 1, -5), debit(2, 1, -7)])
+    reversed_since = books_of(
+        spark, md_account_d=[account(1)], ft_posting_f=[*postings, debit(1, 1, -5), debit(2, 1, -7)]
+    )
     build_turnover(reversed_since, warehouse, [date(2018, 1, 1)])
     assert_rows(warehouse.table(TURNOVER_MART).read(), [("2018-01-02", 1, None, None, 7, 7)])

@@ -24,11 +24,33 @@ def test_a_long_chain_and_a_large_star_are_one_component_each(spark):
 
 
 def test_the_earliest_chain_and_the_shortest_may_differ_and_none_goes_back_in_time(spark):
-    moves = [move(0, 3, day=9), move(0, 1, day=2), move(1, 2, day=2), move(2, 3, day=3), move(3, 4, day=5), move(3, 5, day=1)]
+    moves = [
+        move(0, 3, day=9),
+        move(0, 1, day=2),
+        move(1, 2, day=2),
+        move(2, 3, day=3),
+        move(3, 4, day=5),
+        move(3, 5, day=1),
+    ]
     reached = trace_funds(frame(spark, MOVES, moves), frame(spark, {"account_rk": "bigint"}, zip(range(1, 6))))
     assert_rows(reached, [(1, "2018-01-02", 1), (2, "2018-01-02", 2), (3, "2018-01-03", 1), (4, "2018-01-05", 4)])
 
 
+def test_a_long_chain_with_detours_and_loops_is_traced_like_a_plain_search(spark):
+    rng = random.Random(0)
+    moves = [move(account, account + 1, day=1 + account // 40) for account in range(400)]
+    for start in rng.sample(range(20, 350), 6):
+        moves.append(move(start, start + rng.choice([-9, 7, 45]), day=start // 40 + rng.choice([1, 1, 2])))
+
+    earliest, hops, frontier = {}, {}, {0: date.min}
+    for step in range(1, 401):
+        arrivals = [(day, to) for day, _, sender, to in moves if day >= frontier.get(sender, date.max)]
+        frontier = {to: day for day, to in sorted(arrivals, reverse=True) if day < earliest.get(to, date.max)}
+        earliest, hops = earliest | frontier, dict.fromkeys(frontier, step) | hops
+    reached = trace_funds(frame(spark, MOVES, moves), frame(spark, {"account_rk": "bigint"}, zip(range(1, 401))))
+    assert_rows(reached, [(account, earliest[account], hops[account]) for account in range(1, 401)])
+
+
 def test_trips_through_a_hub_are_found_without_pairing_its_transfers(spark):
     spokes = spark.range(100, 200_100).selectExpr(
         "DATE '2018-01-01'", f"CAST(1 AS {MONEY})", "stack(2, id, 50L, 50L, id) AS (sender, receiver)"

@@ -54,7 +54,9 @@ def test_the_version_in_force_is_the_valid_one_that_starts_latest(spark):
     facts = [(entity, day) for entity in range(60) for day in days]
 
     def value_on(entity, day):
-        valid = [(start, value) for owner, start, end, value in versions if owner == entity and start <= day <= (end or day)]
+        valid = [
+            (start, value) for owner, start, end, value in versions if owner == entity and start <= day <= (end or day)
+        ]
         return max(valid)[1] if valid else None
 
     joined = join_in_force(
@@ -89,7 +91,10 @@ def test_row_numbers_run_across_slices(spark):
 
 def test_running_totals_run_across_slices_with_a_hot_group_ties_and_nulls(spark):
     rng = random.Random(2)
-    rows = [(rng.choice([None, "a", "hot", "hot", "hot", "z"]), rng.choice([5, rng.randrange(-50, 50)])) for _ in range(6000)]
+    rows = [
+        (rng.choice([None, "a", "hot", "hot", "hot", "z"]), rng.choice([5, rng.randrange(-50, 50)]))
+        for _ in range(6000)
+    ]
     counts, sums, expected = defaultdict(int), defaultdict(int), []
     for group, value in sorted(rows, key=lambda row: row[1]):
         counts[group] += 1

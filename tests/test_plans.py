@@ -7,7 +7,12 @@ import pytest
 from ledgerhouse.marts.corrected_balances import CORRECTED_BALANCE_MART, build_corrected_balances
 from ledgerhouse.marts.turnover import build_turnover, standard_turnover
 from ledgerhouse.periods import OPENING_DATE, Period
-from ledgerhouse.plans.late_postings import RESTATED_BALANCES, feed_postings, rebuild_affected_days, restate_corrected_balances
+from ledgerhouse.plans.late_postings import (
+    RESTATED_BALANCES,
+    feed_postings,
+    rebuild_affected_days,
+    restate_corrected_balances,
+)
 from ledgerhouse.plans.period_close import PendingUnits, close_period, pending_units
 from ledgerhouse.schemas import BALANCE_MART, FORM_101, POSTING_FEED, POSTINGS, TURNOVER_MART
 from ledgerhouse.sources.warehouse import Warehouse

@@ -14,7 +14,9 @@ from ledgerhouse.sources.scratch import CHECKPOINT_SETTING, materialize
 from ledgerhouse.sources.warehouse import Warehouse
 from tests.support import assert_rows, frame
 
-SPEC = TableSpec("dm", "notes", {"day": "date", "owner": "bigint", "note": "string"}, key=("day", "owner"), day_column="day")
+SPEC = TableSpec(
+    "dm", "notes", {"day": "date", "owner": "bigint", "note": "string"}, key=("day", "owner"), day_column="day"
+)
 MONDAY, TUESDAY, WEDNESDAY = (date(2018, 1, number) for number in (1, 2, 3))
 STORED = [(MONDAY, 1, "a"), (MONDAY, 2, "b"), (TUESDAY, 1, "c")]
 
