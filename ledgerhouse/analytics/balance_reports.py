@@ -91,7 +91,7 @@ def currency_position(spark: SparkSession, data_dir: str, period: Period = FIRST
         .agg(sum_money("assets"), sum_money("liabilities"))
         .selectExpr("*", f"{money('assets - liabilities')} AS net_position")
     )
-    named = join_in_force(positions, books.currencies, CURRENCY_HISTORY, ["code_iso_char"], day="on_date", how="left")
+    named = join_in_force(positions, books.currencies, CURRENCY_HISTORY, ["code_iso_char"], how="left")
     return with_rate(named, daily_rates(books.rates, period.with_eve.days)).selectExpr(
         "on_date",
         "currency_rk",

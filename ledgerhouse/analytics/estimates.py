@@ -27,7 +27,7 @@ def approx_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     books = Books.from_folder(spark, data_dir)
     ledger = [f"{LEDGER_ACCOUNT} AS ledger_account"]
     return (
-        join_in_force(posting_legs(books.postings), books.accounts, ACCOUNT_HISTORY, ledger, day="on_date")
+        join_in_force(posting_legs(books.postings), books.accounts, ACCOUNT_HISTORY, ledger, days=books.booking_days())
         .groupBy("ledger_account", F.expr("trunc(on_date, 'month') AS month"))
         .agg(F.expr("count(*) AS legs"), F.hll_sketch_agg("counterparty_rk", HLL_BUCKET_BITS).alias("sketch"))
         .selectExpr("*", "explode(array(left(CAST(month AS string), 7), 'all')) AS period")
@@ -39,7 +39,7 @@ def approx_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of positive credit amounts per currency and month. Each is an amount that occurs."""
     books = Books.from_folder(spark, data_dir)
-    group = ["currency_rk", "month_start"]
+    days, group = books.booking_days(), ["currency_rk", "month_start"]
     credits = books.postings.where("credit_amount > 0").selectExpr(
         "oper_date",
         "credit_account_rk AS account_rk",
@@ -49,7 +49,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, percents: Sequen
     )
 
     def with_currency(rows: DataFrame) -> DataFrame:
-        return join_in_force(rows, books.accounts, ACCOUNT_HISTORY, ["currency_rk"], day="oper_date")
+        return join_in_force(rows, books.accounts, ACCOUNT_HISTORY, ["currency_rk"], day="oper_date", days=days)
 
     sizes = F.percentile_approx("size", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     estimates = materialize(
@@ -84,6 +84,7 @@ def approx_busiest_accounts(spark: SparkSession, data_dir: str, share: float = 0
             F.expr("count(*) AS postings"),
             *(F.expr(f"approx_top_k_accumulate({side}_account_rk, {tracked}) AS {side}") for side in SIDES),
         )
+        # One explicit group, since Spark cannot combine the zero sketches that an empty table would leave it.
         .groupBy(F.lit("all"))
         .agg(
             F.expr("sum(postings) AS total_postings"),

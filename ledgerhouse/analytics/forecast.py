@@ -1,8 +1,8 @@
 """Forecasting how many posting legs each ledger account will get per day.
 
 A ledger account's forecast is its own training volume, spread over the week by a blend of its own weekly pattern
-and the whole bank's. A busy ledger account is trusted to show its own pattern; a quiet one, whose few legs are
-mostly noise, borrows the bank's.
+and the usual one. A busy ledger account is trusted to show its own pattern; a quiet one, whose few legs are
+mostly noise, borrows that of the others.
 """
 
 from __future__ import annotations
@@ -22,26 +22,34 @@ from ledgerhouse.sources.scratch import materialize
 
 TRAINING = Period(date(2018, 1, 1), date(2018, 2, 28))
 HORIZON = Period(date(2018, 3, 1), date(2018, 3, 31))
-# The bank's weekly pattern counts as much as this many legs of a ledger account's own.
+# The usual weekly pattern counts as much as this many legs of a ledger account's own.
 PRIOR_LEGS = 500
 
+_WEEKDAYS = range(7)
+
 
 def forecast_daily_legs(counts: DataFrame, training: Period, horizon: Period) -> DataFrame:
     """`forecast_legs` for each day of the horizon and each ledger account that has `legs` in the training days."""
-    by_weekday = f"array({', '.join(f'sum(if(weekday(on_date) = {day}, legs, 0))' for day in range(7))})"
-    learnt = counts.where(training.holds("on_date"))
-    bank = learnt.selectExpr(f"struct(sum(legs) AS legs, {by_weekday} AS by_weekday)").scalar()
+    by_weekday = ", ".join(f"sum(if(weekday(on_date) = {day}, legs, 0))" for day in _WEEKDAYS)
+    history = (
+        counts.where(training.holds("on_date"))
+        .groupBy("ledger_account")
+        .agg(F.expr("sum(legs) AS legs"), F.expr(f"array({by_weekday}) AS by_weekday"))
+    )
+    # Each ledger account has a limited say in the usual pattern, so one huge account cannot impose its own. The
+    # votes are whole numbers, so that their sum doesn't depend on the order of the tasks.
+    votes = (f"sum(floor(1000D * by_weekday[{day}] / legs * least(legs, {PRIOR_LEGS})))" for day in _WEEKDAYS)
+    usual = history.selectExpr(f"array({', '.join(votes)})").scalar()
+
+    usual_share = "usual[weekday] / aggregate(usual, 0L, (total, votes) -> total + votes)"
+    share = f"(by_weekday[weekday] + {PRIOR_LEGS} * {usual_share}) / (legs + {PRIOR_LEGS})"
     seen = Counter(day.weekday() for day in training.days)
-    training_days = f"array{tuple(max(seen[day], 1) for day in range(7))}[weekday]"
-    bank_share = "bank.by_weekday[weekday] / bank.legs"
-    weekday_share = f"(by_weekday[weekday] + {PRIOR_LEGS} * {bank_share}) / (legs + {PRIOR_LEGS})"
+    training_days = f"array{tuple(max(seen[day], 1) for day in _WEEKDAYS)}[weekday]"
     return (
-        learnt.groupBy("ledger_account")
-        .agg(F.expr("sum(legs) AS legs"), F.expr(f"{by_weekday} AS by_weekday"))
-        .withColumn("bank", bank)
+        history.withColumn("usual", usual)
         .selectExpr("*", f"explode({sql_dates(horizon.days)}) AS on_date")
         .selectExpr("*", "weekday(on_date) AS weekday")
-        .selectExpr("ledger_account", "on_date", f"legs * {weekday_share} / {training_days} AS forecast_legs")
+        .selectExpr("ledger_account", "on_date", f"legs * {share} / {training_days} AS forecast_legs")
     )
 
 
@@ -50,9 +58,10 @@ def posting_volume_forecast(
 ) -> DataFrame:
     """Each ledger account's forecast number of legs per day of the horizon, beside the number that it got."""
     books = Books.from_folder(spark, data_dir)
-    legs = legs_on(books, training.days + horizon.days)
+    days = training.days + horizon.days
+    legs = legs_on(books, days)
     counts = materialize(
-        join_in_force(legs, books.accounts, ACCOUNT_HISTORY, [f"{LEDGER_ACCOUNT} AS ledger_account"], day="on_date")
+        join_in_force(legs, books.accounts, ACCOUNT_HISTORY, [f"{LEDGER_ACCOUNT} AS ledger_account"], days=days)
         .groupBy("ledger_account", "on_date")
         .agg(F.expr("count(*) AS legs"))
     )

@@ -25,7 +25,7 @@ from ledgerhouse.periods import OPENING_DATE, Period
 from ledgerhouse.plans.deliveries import report_deliveries
 from ledgerhouse.plans.late_postings import feed_postings, rebuild_affected_days, restate_corrected_balances
 from ledgerhouse.plans.period_close import close_period
-from ledgerhouse.schemas import POSTING_FEED, POSTINGS, RUN_LOG, TableSpec
+from ledgerhouse.schemas import DETAIL_TABLES, POSTING_FEED, POSTINGS, RUN_LOG, TableSpec
 from ledgerhouse.session import create_session
 from ledgerhouse.sources.books import Books, read_input
 from ledgerhouse.sources.csv_files import export_csv, import_csv
@@ -42,6 +42,7 @@ def _table(name: str) -> TableSpec:
     return TABLES[name]
 
 
+_EXTRACTS = {spec.name: spec for spec in DETAIL_TABLES}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "job": {"choices": JOBS, "metavar": "JOB"},
@@ -50,6 +51,7 @@ _OPTIONS = {
     "--input": {"required": True, "help": "the folder or file to read"},
     "--output": {"required": True, "help": "the folder to write"},
     "--save": {"metavar": "FOLDER", "help": "write the result to this new folder as Parquet instead of showing it"},
+    "--only": {"choices": _EXTRACTS, "help": "load this table alone"},
     "--books": {"metavar": "FOLDER", "help": "take the detail tables from Parquet here, not from a loaded delivery"},
     "--delivery": {"type": int, "default": SOLE_DELIVERY, "help": "the loaded delivery to take the detail tables from"},
     "--from": {**_DAY, "dest": "first", "required": True},
@@ -104,10 +106,10 @@ def _command(name: str, *options: str) -> Callable:
     return register
 
 
-@_command("load", "--input", "--warehouse")
+@_command("load", "--input", "--warehouse", "--only")
 def _load(call: Call) -> None:
     """Refresh the six detail tables from the CSV extracts in a landing folder."""
-    refresh_warehouse(call.spark, call.input, call.warehouse)
+    refresh_warehouse(call.spark, call.input, call.warehouse, _EXTRACTS.get(call.only))
 
 
 @_command("merge", "--input", "--warehouse")

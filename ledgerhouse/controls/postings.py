@@ -45,11 +45,12 @@ def unmatched_posting_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_rate_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per currency and day, the foreign-currency turnover that was converted at 1 for want of a real rate."""
     books = Books.from_folder(spark, data_dir)
+    days = books.booking_days()
     legs = posting_legs(books.postings).where("amount IS NOT NULL")
     attributes = ["currency_rk", f"{IS_ROUBLE} AS is_rub"]
-    foreign = join_in_force(legs, books.accounts, ACCOUNT_HISTORY, attributes, day="on_date").where("NOT is_rub")
+    foreign = join_in_force(legs, books.accounts, ACCOUNT_HISTORY, attributes, days=days).where("NOT is_rub")
     return (
-        with_rate(foreign, daily_rates(books.rates, books.booking_days()))
+        with_rate(foreign, daily_rates(books.rates, days))
         .where("rate_missing")
         .transform(regroupable, "currency_rk")
         .groupBy("currency_rk", F.col("on_date").alias("oper_date"))

@@ -115,9 +115,15 @@ def raise_on_failure(outcomes: DataFrame) -> None:
         )
 
 
-def refresh_warehouse(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> DataFrame:
-    """Load a landing folder into a warehouse folder. Raises `LoadFailed`, at the end, if a delivery failed."""
-    outcomes = load_all_tables(read_landing(spark, landing_dir), Warehouse(spark, warehouse_dir))
+def refresh_warehouse(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str, only: TableSpec | None = None
+) -> DataFrame:
+    """Load the six tables, or `only` one, from the CSV files in a landing folder into a warehouse folder.
+
+    Raises `LoadFailed`, once all deliveries have had their turn, if any of them failed.
+    """
+    lines, warehouse = read_landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
+    outcomes = load_table(lines, warehouse, only) if only else load_all_tables(lines, warehouse)
     raise_on_failure(outcomes)
     return outcomes
 

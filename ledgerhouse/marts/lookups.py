@@ -23,7 +23,8 @@ def valued_postings(books: Books, sides: Sequence[str] = SIDES, labels: Sequence
     Both are null for a leg whose account has no version in force. `labels` are further attributes of that
     version, and get the same prefix.
     """
-    rates = daily_rates(books.rates, books.booking_days())
+    days = books.booking_days()
+    rates = daily_rates(books.rates, days)
     rows = books.postings
     for side in sides:
         rows = join_in_force(
@@ -32,6 +33,7 @@ def valued_postings(books: Books, sides: Sequence[str] = SIDES, labels: Sequence
             ACCOUNT_HISTORY,
             ["currency_rk", *labels],
             day="oper_date",
+            days=days,
             entity=f"{side}_account_rk",
             how="left",
             prefix=f"{side}_",

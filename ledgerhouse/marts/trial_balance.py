@@ -35,6 +35,7 @@ NON_NUMERIC_ACCOUNTS = TableSpec(
     "logs", "non_numeric_accounts", {"account_rk": "bigint", "data_actual_date": "date", "account_number": "string"}
 )
 
+_ROUBLE_AMOUNTS = ("balance_out_rub", "debet_amount_rub", "credit_amount_rub")
 _ACCOUNT_LABELS = (
     f"{LEDGER_ACCOUNT} AS ledger_account",
     "char_type AS characteristic",
@@ -89,13 +90,14 @@ def standard_form_101(books: Books, months: Sequence[Period], balances: DataFram
     chapters = books.chart.selectExpr(*scope, "ledger_account AS chart_number", "chapter")
     versions = books.accounts.selectExpr(*account, *_ACCOUNT_LABELS, f"{chart_number(LEDGER_ACCOUNT)} AS chart_number")
     labels = versions.join(chapters, [*scope, "chart_number"], "left")
-    month_ends = balances.where(on_days("on_date", balance_days(months))).selectExpr("*", "true AS is_balance")
-    monthly = (
-        turnover.groupBy(*account, F.expr("trunc(on_date, 'month') AS on_date"))
-        .agg(sum_money("debet_amount_rub"), sum_money("credit_amount_rub"))
-        .selectExpr("*", "false AS is_balance")
+    month_ends = balances.where(on_days("on_date", balance_days(months))).withColumn("is_balance", F.lit(True))
+    monthly = turnover.withColumns({"on_date": F.trunc("on_date", "month"), "is_balance": F.lit(False)})
+    amounts = (
+        month_ends.unionByName(monthly, allowMissingColumns=True)
+        .groupBy(*account, "on_date", "is_balance")
+        .agg(*map(sum_money, _ROUBLE_AMOUNTS))
+        .join(labels, account)
     )
-    amounts = month_ends.unionByName(monthly, allowMissingColumns=True).join(labels, account)
     groups = _sum_by_label(_figures(amounts, months), scope)
 
     def groups_with(*figures: str, showing: Sequence[str] = ()) -> str:
@@ -136,13 +138,10 @@ def corrected_form_101(books: Books, months: Sequence[Period], opening_date: dat
             F.expr("coalesce(month_end, on_date) AS on_date"),
             F.expr("month_end IS NOT NULL AS is_balance"),
         )
-        .agg(sum_money("balance_out_rub"), sum_money("debet_amount_rub"), sum_money("credit_amount_rub"))
-    )
-    labelled = join_in_force(
-        amounts, books.chart, CHART_HISTORY, ["chapter"], day="on_date", entity=chart_number(
-            "ledger_account"
-        ), how="left"
+        .agg(*map(sum_money, _ROUBLE_AMOUNTS))
     )
+    number = chart_number("ledger_account")
+    labelled = join_in_force(amounts, books.chart, CHART_HISTORY, ["chapter"], entity=number, how="left")
     return _report_columns(_sum_by_label(_figures(labelled, months)))
 
 

@@ -54,7 +54,7 @@ def value_daily_sums(sums: DataFrame, books: Books, days: Sequence[date], labels
 
     `labels` are further attributes of that version to carry along, besides `currency_rk`.
     """
-    known = join_in_force(sums, books.accounts, ACCOUNT_HISTORY, ["currency_rk", *labels], day="on_date")
+    known = join_in_force(sums, books.accounts, ACCOUNT_HISTORY, ["currency_rk", *labels], days=days)
     return _in_roubles(known, books, days)
 
 

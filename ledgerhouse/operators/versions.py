@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators.skew import splittable
-from ledgerhouse.periods import sql_date
+from ledgerhouse.periods import Period, sql_date
 
 
 @dataclass(frozen=True)
@@ -45,22 +45,25 @@ def valid_on(versions: DataFrame, history: History, day: date) -> DataFrame:
     return valid.selectExpr("*", f"{history.start} = {latest_start} AS in_force")
 
 
-def in_force_spans(versions: DataFrame, history: History, attributes: Sequence[str]) -> DataFrame:
+def in_force_spans(versions: DataFrame, history: History, attributes: Sequence[str], during: Period) -> DataFrame:
     """Flatten overlapping versions into spans that don't overlap, with the attributes in force during each.
 
     `attributes` are column names, or SQL expressions with an alias. The result has the entity, `valid_from`,
     `valid_to` and the attributes. A version that a shorter one interrupts comes back into force after it.
+    Spans are cut to the period `during`, so an entity has at most one for each of its days.
     """
-    version = f"struct({history.start} AS starts, {history.last_day} AS ends, {', '.join(attributes)})"
-    changes = "sort_array(array_union(versions.starts, transform(versions.ends, day -> day + 1)))"
-    in_force = "slice(filter(versions, version -> valid_from BETWEEN version.starts AND version.ends), 1, 1)"
+    first, last = sql_date(during.first), sql_date(during.last)
+    bounds = f"greatest({history.start}, {first}) AS since, least({history.last_day}, {last}) + 1 AS until"
+    version = f"struct({history.start} AS rank, {bounds}, {', '.join(attributes)})"
+    in_force = "slice(filter(versions, version -> version.since <= valid_from AND valid_from < version.until), 1, 1)"
     return (
-        versions.groupBy(history.entity)
+        versions.where(f"{history.start} <= {last} AND ({history.end} >= {first} OR {history.end} IS NULL)")
+        .groupBy(history.entity)
         .agg(F.expr(f"sort_array(collect_list({version}), false) AS versions"))
-        .selectExpr("*", f"{changes} AS changes")
+        .selectExpr("*", "sort_array(array_union(versions.since, versions.until)) AS changes")
         .selectExpr("*", "posexplode(slice(changes, 1, size(changes) - 1)) AS (position, valid_from)")
         .selectExpr(history.entity, "valid_from", "changes[position + 1] - 1 AS valid_to", f"inline({in_force})")
-        .drop("starts", "ends")
+        .drop("rank", "since", "until")
     )
 
 
@@ -70,18 +73,21 @@ def join_in_force(
     history: History,
     attributes: Sequence[str],
     *,
-    day: str,
+    day: str = "on_date",
+    days: Sequence[date] = (),
     entity: str | None = None,
     how: str = "inner",
     prefix: str = "",
 ) -> DataFrame:
     """Add to each fact the attributes of its entity's version in force on its day. Facts never multiply.
 
-    `day` and `entity` are SQL over the facts; the entity defaults to the column that the versions use.
-    With `how="left"`, facts without such a version stay and get nulls. The new columns, which include the
-    last day `valid_to` on which the version stays in force, start with `prefix`.
+    `day` and `entity` are SQL over the facts; the entity defaults to the column that the versions use. If the
+    facts' `days` are known, history outside their range is not even read. With `how="left"`, facts without a
+    version in force stay and get nulls. The new columns, which include the last day `valid_to` on which the
+    version stays in force, start with `prefix`.
     """
-    spans = splittable(in_force_spans(versions, history, attributes))
+    during = Period(min(days, default=date.min), max(days, default=date.max))
+    spans = splittable(in_force_spans(versions, history, attributes, during))
     spans = spans.toDF("_entity", "_from", *(prefix + name for name in spans.columns[2:]))
     matches = F.expr(f"{entity or history.entity} = _entity AND {day} BETWEEN _from AND {prefix}valid_to")
     return facts.join(spans, matches, how).drop("_entity", "_from")

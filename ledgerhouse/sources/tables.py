@@ -132,9 +132,9 @@ class Table:
         self._publish(replace(self._published(), last_token=None), [])
 
     def compact(self, max_batches: int = 1) -> None:
-        """Rewrite the days (or the table, if it has none) that lie in more than `max_batches` writes."""
+        """Rewrite what lies in more than `max_batches` writes: only those days where that suffices, else all."""
         batches = self._published().batches
-        if self.spec.day_column:
+        if self.spec.day_column and all(batch.keys_in == "rows" for batch in batches):
             writes = Counter(day for batch in batches for day in batch.days)
             if crowded := [date.fromisoformat(day) for day, count in writes.items() if count > max_batches]:
                 self.replace_days(self.read(crowded), crowded)

@@ -60,7 +60,7 @@ def start_live_balances(
     )
     if not live.was_written():
         live.replace_all(closed.selectExpr("*", "0 AS legs", "closed_balance AS live_balance"))
-    typed = join_in_force(closed, books.accounts, ACCOUNT_HISTORY, ["char_type"], day="on_date")
+    typed = join_in_force(closed, books.accounts, ACCOUNT_HISTORY, ["char_type"], days=[closed_day])
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with computed(batch) as changed:

@@ -43,7 +43,8 @@ def test_rounded_balances_equal_a_loop_over_days(spark):
     assert_rows(result.select("account", "day", "previous", "closing"), expected)
 
 
-def test_the_version_in_force_is_the_valid_one_that_starts_latest(spark):
+@pytest.mark.parametrize("days_are_known", [False, True])
+def test_the_version_in_force_is_the_valid_one_that_starts_latest(spark, days_are_known):
     rng = random.Random(3)
     days = [date(2018, 1, 1) + timedelta(offset) for offset in range(20)]
     versions = [
@@ -51,7 +52,8 @@ def test_the_version_in_force_is_the_valid_one_that_starts_latest(spark):
         for entity in range(60)
         for start in rng.sample(days, rng.randrange(7))
     ]
-    facts = [(entity, day) for entity in range(60) for day in days]
+    fact_days = days[6:14] if days_are_known else days
+    facts = [(entity, day) for entity in range(60) for day in fact_days]
 
     def value_on(entity, day):
         valid = [
@@ -65,6 +67,7 @@ def test_the_version_in_force_is_the_valid_one_that_starts_latest(spark):
         History("entity", "since", "until"),
         ["value"],
         day="day",
+        days=fact_days if days_are_known else (),
         how="left",
     )
     assert_rows(joined.drop("valid_to"), [(*fact, value_on(*fact)) for fact in facts])

@@ -38,7 +38,7 @@ def test_a_hot_account_is_split_when_the_master_is_too_large_to_broadcast(spark)
     legs = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 2 = 0, 1, id % 500) AS account_rk", "id AS amount")
     legs = legs.withColumn("on_date", F.expr("DATE '2018-01-01' + CAST(amount % 90 AS int)"))
     accounts = frame(spark, ACCOUNTS.columns, map(account, range(500)))
-    joined = join_in_force(legs, accounts, ACCOUNT_HISTORY, ["currency_rk"], day="on_date")
+    joined = join_in_force(legs, accounts, ACCOUNT_HISTORY, ["currency_rk"])
     with settings(spark, NOTHING_IS_SMALL):
         assert "skew=true" in final_plan(regroupable(joined, "account_rk").groupBy("account_rk").sum("amount"))
 
