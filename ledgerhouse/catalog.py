@@ -23,8 +23,7 @@ from ledgerhouse.marts import balances, corrected_balances, lookups, trial_balan
 from ledgerhouse.monitoring import history, incidents
 from ledgerhouse.network import centrality, cycles, groups, tracing
 from ledgerhouse.plans import deliveries, late_postings, period_close
-from ledgerhouse.schemas import TableSpec
-from ledgerhouse.sources.warehouse import copy_of
+from ledgerhouse.schemas import TableSpec, copy_of, per_delivery
 from ledgerhouse.streaming import feed, live_marts, runs
 
 _JOBS = (
@@ -121,7 +120,7 @@ _JOBS = (
 
 _TABLES = (
     *schemas.DETAIL_TABLES,
-    *map(loading.per_delivery, (*schemas.DETAIL_TABLES, schemas.TURNOVER_MART, schemas.BALANCE_MART, schemas.FORM_101)),
+    *map(per_delivery, (*schemas.DETAIL_TABLES, schemas.TURNOVER_MART, schemas.BALANCE_MART, schemas.FORM_101)),
     schemas.TURNOVER_MART,
     schemas.BALANCE_MART,
     schemas.FORM_101,

@@ -8,6 +8,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.catalog import JOBS, TABLES
@@ -15,9 +16,9 @@ from ledgerhouse.errors import DataError
 from ledgerhouse.exchange.report_edits import EDITS_PER_FILE, SEED, edit_and_reload
 from ledgerhouse.exchange.report_import import append_reports, raise_on_refusal, reload_reports
 from ledgerhouse.exchange.transfers import csv_round_trip
-from ledgerhouse.ingest.loading import delivered_books, raise_on_failure, refresh_warehouse
+from ledgerhouse.ingest.loading import raise_on_failure, refresh_warehouse
 from ledgerhouse.ingest.merging import merge_deliveries
-from ledgerhouse.marts.balances import build_balances
+from ledgerhouse.marts.balances import BLOCKED_ACCOUNTS, build_balances
 from ledgerhouse.marts.corrected_balances import build_corrected_balances
 from ledgerhouse.marts.trial_balance import build_corrected_form_101, build_form_101
 from ledgerhouse.marts.turnover import build_corrected_turnover, build_turnover
@@ -25,11 +26,12 @@ from ledgerhouse.periods import OPENING_DATE, Period
 from ledgerhouse.plans.deliveries import report_deliveries
 from ledgerhouse.plans.late_postings import feed_postings, rebuild_affected_days, restate_corrected_balances
 from ledgerhouse.plans.period_close import close_period
-from ledgerhouse.schemas import DETAIL_TABLES, POSTING_FEED, POSTINGS, RUN_LOG, TableSpec
+from ledgerhouse.schemas import DETAIL_TABLES, POSTINGS, POSTING_FEED, TableSpec
 from ledgerhouse.session import create_session
-from ledgerhouse.sources.books import Books, read_input
+from ledgerhouse.sources.books import Books
 from ledgerhouse.sources.csv_files import export_csv, import_csv
 from ledgerhouse.sources.database import Database
+from ledgerhouse.sources.inputs import read_input
 from ledgerhouse.sources.text_files import SOLE_DELIVERY, read_landing, read_reports
 from ledgerhouse.sources.warehouse import Warehouse
 from ledgerhouse.streaming import feed, live_marts, runs
@@ -85,7 +87,9 @@ class Call(Namespace):
 
     @property
     def ledger(self) -> Books:
-        return Books.from_folder(self.spark, self.books) if self.books else delivered_books(self.store, self.delivery)
+        if self.books:
+            return Books.from_folder(self.spark, self.books)
+        return Books.from_delivery(self.store, self.delivery)
 
     @property
     def period(self) -> Period:
@@ -106,10 +110,17 @@ def _command(name: str, *options: str) -> Callable:
     return register
 
 
+def _warn_of_blocked_accounts(call: Call) -> None:
+    blocked = call.store.table(BLOCKED_ACCOUNTS).read(call.period.days).select("account_rk").distinct().count()
+    if blocked:
+        print(f"ledgerhouse: {blocked} blocked account(s) left out; see logs/{BLOCKED_ACCOUNTS.name}", file=sys.stderr)
+
+
 @_command("load", "--input", "--warehouse", "--only")
 def _load(call: Call) -> None:
     """Refresh the six detail tables from the CSV extracts in a landing folder."""
-    refresh_warehouse(call.spark, call.input, call.warehouse, _EXTRACTS.get(call.only))
+    outcomes = refresh_warehouse(call.spark, call.input, call.warehouse, _EXTRACTS.get(call.only))
+    outcomes.groupBy("table_name").sum("rows_loaded", "rows_rejected").orderBy("table_name").show()
 
 
 @_command("merge", "--input", "--warehouse")
@@ -131,6 +142,7 @@ def _balances(call: Call) -> None:
         build_corrected_balances(call.ledger, call.store, call.period, opening_date=call.opening_date)
     else:
         build_balances(call.ledger, call.store, call.period, opening_date=call.opening_date, strict=call.strict)
+        _warn_of_blocked_accounts(call)
 
 
 @_command("form-101", *_BOOKS, "--report-date", "--opening-date", "--corrected")
@@ -146,6 +158,7 @@ def _form_101(call: Call) -> None:
 def _close(call: Call) -> None:
     """Build whatever is missing of a period's standard marts and reports. Run it again to resume."""
     close_period(call.ledger, call.store, call.period, opening_date=call.opening_date, strict=call.strict)
+    _warn_of_blocked_accounts(call)
 
 
 @_command("report-deliveries", "--input", "--warehouse", "--report-date")
@@ -246,10 +259,10 @@ def _follow_balances(call: Call) -> None:
     await_all(live_marts.start_live_balances(messages, call.ledger, call.store, call.closed_day, call.every))
 
 
-@_command("follow-runs", "--input", "--warehouse", "--every")
+@_command("follow-runs", "--warehouse", "--every")
 def _follow_runs(call: Call) -> None:
-    """Keep the table of run states current as log files arrive."""
-    await_all(runs.start_run_monitor(read_stream(call.spark, call.input, RUN_LOG), call.store, call.every))
+    """Keep the table of run states current from the warehouse's run log."""
+    await_all(runs.start_run_monitor(call.store.log.stream(), call.store, call.every))
 
 
 @_command("run", "job", "--input", "--save")
@@ -285,4 +298,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (DataError, ValueError) as error:
         print(f"ledgerhouse: {error}", file=sys.stderr)
         return 1 if isinstance(error, DataError) else 2
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        print(f"ledgerhouse: {error.getMessage()}", file=sys.stderr)
+        return 2
     return 0

@@ -36,3 +36,8 @@ def times(amount: str, count: str) -> str:
 def sum_money(amount: str, name: str | None = None) -> Column:
     """An aggregate in the money type, named `name` or else as the summed column. Null if all amounts are."""
     return F.expr(f"{money(f'sum({amount})')} AS {name or amount}")
+
+
+def in_both_units(*templates: str) -> list[str]:
+    """Each SQL expression twice: for native amounts without its `[_rub]` marks, and for roubles with that suffix."""
+    return [template.replace("[_rub]", suffix) for template in templates for suffix in ("", "_rub")]

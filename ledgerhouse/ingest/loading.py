@@ -7,7 +7,6 @@ replaces all of its delivery's rows in that table; one that fails or is skipped
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -19,27 +18,14 @@ from ledgerhouse.errors import LoadFailed
 from ledgerhouse.ingest.layouts import DELIVERED_TABLE
 from ledgerhouse.ingest.quality import REJECTED_LINES, rejected_lines
 from ledgerhouse.ingest.validation import ValidatedExtracts, validate_extracts
-from ledgerhouse.schemas import DETAIL_TABLES, TableSpec
+from ledgerhouse.schemas import DETAIL_TABLES, TableSpec, per_delivery
 from ledgerhouse.session import side_by_side
-from ledgerhouse.sources.books import Books, read_input
+from ledgerhouse.sources.books import Books
 from ledgerhouse.sources.run_log import COMPLETED, FAILED, FULL_LOAD, LOAD_PREFIX, STARTED, now, timestamp
 from ledgerhouse.sources.text_files import read_landing
 from ledgerhouse.sources.warehouse import Warehouse
 
 
-def per_delivery(spec: TableSpec) -> TableSpec:
-    """The table that holds every delivery's own copy of `spec`. Detail rows also keep their line number."""
-    source = {"delivery_id": "bigint", "line_no": "bigint"} if spec in DETAIL_TABLES else {"delivery_id": "bigint"}
-    key = ("delivery_id", *spec.key) if spec.key else ()
-    return replace(spec, layer=f"deliveries/{spec.layer}", columns={**source, **spec.columns}, key=key)
-
-
-def delivered_books(warehouse: Warehouse, delivery_id: int) -> Books:
-    """The loaded tables of one delivery, to build marts from."""
-    of_delivery = f"delivery_id = {int(delivery_id)}"
-    return Books(lambda spec: warehouse.table(per_delivery(spec)).read(where=of_delivery).select(*spec.loaded_columns))
-
-
 def _started(runs: DataFrame, start_time: datetime) -> DataFrame:
     return runs.select("delivery_id", "process_name").withColumns(
         {"status": F.lit(STARTED), "start_time": timestamp(start_time)}
@@ -105,7 +91,9 @@ def delivery_outcomes(outcomes: DataFrame) -> DataFrame:
 
 
 def raise_on_failure(outcomes: DataFrame) -> None:
-    """Raise `LoadFailed` if any delivery did not load completely."""
+    """Raise `LoadFailed` if there was no delivery, or if any did not load completely."""
+    if outcomes.isEmpty():
+        raise LoadFailed("the landing folder holds no files")
     failed = delivery_outcomes(outcomes).where(f"status = '{FAILED}'")
     count, first = failed.selectExpr("count(*)", "min(struct(delivery_id, error_message))").first()
     if count:
@@ -173,7 +161,7 @@ def truncate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the postings, empty that table, and return its log entry with the row counts before and after."""
     warehouse = Warehouse.temporary(spark)
     table = warehouse.table(schemas.POSTINGS)
-    table.replace_all(read_input(spark, data_dir, schemas.POSTINGS))
+    table.replace_all(Books.from_folder(spark, data_dir).postings)
     before = table.read().count()
     warehouse.truncate(schemas.POSTINGS)
     after = table.read().count()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.ingest.validation import validate_extracts
 from ledgerhouse.schemas import ACCOUNTS, SNAPSHOTS, TableSpec
 from ledgerhouse.session import side_by_side
-from ledgerhouse.sources.books import read_input
+from ledgerhouse.sources.inputs import read_input
 from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.tables import Table
 from ledgerhouse.sources.text_files import read_landing

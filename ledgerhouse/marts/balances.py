@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.errors import BlockedAccounts
 from ledgerhouse.functions.accounts import HAS_VALID_TYPE, IS_ASSET, IS_LIABILITY, balance_change
-from ledgerhouse.functions.money import converted, to_cents
+from ledgerhouse.functions.money import converted, in_both_units, to_cents
 from ledgerhouse.marts.builds import logged_name, publish_days
-from ledgerhouse.marts.turnover import build_turnover, standard_turnover
+from ledgerhouse.marts.turnover import NET_DEBIT, build_turnover, standard_turnover
 from ledgerhouse.operators.currency import daily_rates, with_rate
 from ledgerhouse.operators.rounding import with_rounded_balances
 from ledgerhouse.periods import FIRST_QUARTER, ONE_DAY, OPENING_DATE, Period, sql_date
@@ -38,9 +38,6 @@ BLOCKED_ACCOUNTS = TableSpec(
     day_column="run_from",
 )
 
-# Column suffixes of the native and the rouble amount, which move separately.
-UNITS = ("", "_rub")
-
 _VERSION_COUNTS = {"assets": IS_ASSET, "liabilities": IS_LIABILITY, "untyped": f"NOT ({HAS_VALID_TYPE})"}
 _AMOUNTS = ("balance_out", "balance_out_rub", "credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")
 
@@ -112,40 +109,33 @@ def _stretches(books: Books, period: Period, facts: Sequence[DataFrame]) -> Data
     ).where(period.holds("on_date"))
 
 
-def roll_forward(books: Books, period: Period, previous: DataFrame, turnover: DataFrame) -> DataFrame:
-    """The mart's rows for a period, from its rows of the day before and the period's turnover mart."""
-    account = [*books.scope, "account_rk"]
-    stretches = (
-        _stretches(books, period, [previous, turnover])
-        .where("has_previous AND assets + liabilities > 0")
-        .selectExpr(
-            "*",
-            "coalesce(debet_amount, 0) - coalesce(credit_amount, 0) AS net",
-            "coalesce(debet_amount_rub, 0) - coalesce(credit_amount_rub, 0) AS net_rub",
-        )
-    )
+def _with_moves(stretches: DataFrame) -> DataFrame:
+    """Add the `move` of the balance that the next day starts from, and whether it is `carried_as_asset`.
 
-    # With versions of both types, the next day starts from the smaller row: natively, or else in roubles.
-    # Whether the two round to the same native balance doesn't depend on a previous balance of whole cents.
-    as_asset, as_liability = (to_cents(f"coalesce(opening, 0) {sign} net") for sign in "+-")
+    With versions of both types that is the smaller of the two rows, natively or else in roubles, and the larger
+    one moves by `other_move`. Whether both round to the same native balance doesn't depend on a previous balance
+    of whole cents, so the choice can be made before any balance is known.
+    """
+    as_asset, as_liability = to_cents("coalesce(opening, 0) + net"), to_cents("coalesce(opening, 0) - net")
     asset_row_is_smaller = f"if({as_asset} = {as_liability}, net_rub, net) < 0"
-    moves = stretches.selectExpr(
-        "*", f"liabilities = 0 OR (assets > 0 AND {asset_row_is_smaller}) AS carried_as_asset"
-    ).selectExpr(
-        "*",
-        *(f"{balance_change(f'net{unit}', 'carried_as_asset')} AS move{unit}" for unit in UNITS),
-        *(f"if(assets > 0 AND liabilities > 0, -move{unit}, NULL) AS other_move{unit}" for unit in UNITS),
+    return (
+        stretches.selectExpr("*", *in_both_units(f"{NET_DEBIT} AS net[_rub]"))
+        .selectExpr("*", f"liabilities = 0 OR (assets > 0 AND {asset_row_is_smaller}) AS carried_as_asset")
+        .selectExpr("*", *in_both_units(f"{balance_change('net[_rub]', 'carried_as_asset')} AS move[_rub]"))
+        .selectExpr("*", *in_both_units("if(assets > 0 AND liabilities > 0, -move[_rub], NULL) AS other_move[_rub]"))
     )
+
+
+def roll_forward(books: Books, period: Period, previous: DataFrame, turnover: DataFrame) -> DataFrame:
+    """The mart's rows for a period, from its rows of the day before and the period's turnover mart."""
+    unblocked = _stretches(books, period, [previous, turnover]).where("has_previous AND assets + liabilities > 0")
+    other_closing = in_both_units(f"{to_cents('previous[_rub] + other_move[_rub]')} AS other_closing[_rub]")
     # Versions of the other type show their own result on the day of the move, and the carried one after it.
     is_carried = "on_date > moved_on OR carried_as_asset = (version_no <= assets)"
     return (
-        with_rounded_balances(moves, account, "on_date", UNITS)
-        .selectExpr(
-            "*",
-            "on_date AS moved_on",
-            "explode(sequence(1, assets + liabilities)) AS version_no",
-            *(f"{to_cents(f'previous{unit} + other_move{unit}')} AS other_closing{unit}" for unit in UNITS),
-        )
+        with_rounded_balances(_with_moves(unblocked), [*books.scope, "account_rk"])
+        .selectExpr("*", "on_date AS moved_on", *other_closing)
+        .selectExpr("*", "explode(sequence(1, assets + liabilities)) AS version_no")
         .transform(fill_idle_days)
         .selectExpr(
             *books.scope,

@@ -16,9 +16,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.functions.accounts import HAS_VALID_TYPE, IS_ASSET, balance_change
-from ledgerhouse.marts.balances import UNITS, fill_idle_days, snapshot_in_roubles
+from ledgerhouse.functions.money import in_both_units
+from ledgerhouse.marts.balances import fill_idle_days, snapshot_in_roubles
 from ledgerhouse.marts.builds import publish_days
-from ledgerhouse.marts.turnover import legs_on, value_daily_sums
+from ledgerhouse.marts.turnover import NET_DEBIT, legs_on, value_daily_sums
 from ledgerhouse.operators.legs import daily_sums
 from ledgerhouse.operators.rounding import with_rounded_balances
 from ledgerhouse.periods import FIRST_QUARTER, ONE_DAY, OPENING_DATE, Period, sql_date, sql_dates
@@ -49,17 +50,12 @@ def _with_moves(days: DataFrame, period: Period) -> DataFrame:
     """Add each stretch's `last_day` and moves, and flag an account's first move and whether it was open on the eve."""
     by_day = "PARTITION BY account_rk ORDER BY on_date"
     so_far = f"OVER ({by_day} ROWS UNBOUNDED PRECEDING)"
-
-    def move(unit: str) -> str:
-        net = f"coalesce(debet_amount{unit}, 0) - coalesce(credit_amount{unit}, 0)"
-        return f"if(is_open AND NOT is_eve, {balance_change(net, 'is_asset')}, 0) AS move{unit}"
-
     return days.selectExpr("*", f"on_date = {sql_date(period.eve)} AS is_eve").selectExpr(
         "*",
         f"least(lead(on_date) OVER ({by_day}) - 1, valid_to, {sql_date(period.last)}) AS last_day",
         f"is_open AND count_if(is_open AND NOT is_eve) {so_far} = 1 AS is_first_move",
         f"bool_or(is_open AND is_eve) {so_far} AS was_open_on_eve",
-        *map(move, UNITS),
+        *in_both_units(f"if(is_open AND NOT is_eve, {balance_change(NET_DEBIT, 'is_asset')}, 0) AS move[_rub]"),
     )
 
 
@@ -86,21 +82,14 @@ def closed_days(
         start, takes_start = last_balances, "is_first_move"
         days = days.where(period.holds("on_date"))
 
-    moves = (
-        _with_moves(days, period)
-        .join(
-            start.selectExpr("account_rk", "balance_out AS start", "balance_out_rub AS start_rub"), "account_rk", "left"
-        )
-        .selectExpr(
-            "*",
-            *(f"if({takes_start}, start{unit}, NULL) AS opening{unit}" for unit in UNITS),
-            *(f"if(is_eve, coalesce(start{unit}, 0), NULL) AS eve_balance{unit}" for unit in UNITS),
-        )
-    )
-    closings = (f"coalesce(eve_balance{unit}, closing{unit}) AS balance_out{unit}" for unit in UNITS)
-    return with_rounded_balances(moves, ["account_rk"], "on_date", UNITS).selectExpr(
-        *days.columns, "last_day", *closings
+    amounts = start.selectExpr("account_rk", *in_both_units("balance_out[_rub] AS start[_rub]"))
+    openings = in_both_units(
+        f"if({takes_start}, start[_rub], NULL) AS opening[_rub]",
+        "if(is_eve, coalesce(start[_rub], 0), NULL) AS eve_balance[_rub]",
     )
+    moves = _with_moves(days, period).join(amounts, "account_rk", "left").selectExpr("*", *openings)
+    closings = in_both_units("coalesce(eve_balance[_rub], closing[_rub]) AS balance_out[_rub]")
+    return with_rounded_balances(moves, ["account_rk"]).selectExpr(*days.columns, "last_day", *closings)
 
 
 def balance_stretches(books: Books, period: Period, labels: Sequence[str] = (), **options: DataFrame) -> DataFrame:

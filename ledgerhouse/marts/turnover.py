@@ -29,6 +29,7 @@ CORRECTED_TURNOVER_BUILD = "FILL_CORRECTED_TURNOVER"
 # The standard mart looks at the debit only when there is no credit: a credit of zero or less hides any debit.
 KEPT_BY_STANDARD_MART = "coalesce(credit_amount, debet_amount) > 0"
 HAS_AMOUNT = "coalesce(credit_amount, debet_amount) IS NOT NULL"
+NET_DEBIT = "coalesce(debet_amount[_rub], 0) - coalesce(credit_amount[_rub], 0)"
 
 
 def legs_on(books: Books, days: Sequence[date]) -> DataFrame:

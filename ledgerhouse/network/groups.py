@@ -20,19 +20,20 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node a `leader` nearby: the neighbour, or itself, that comes first in a random order; twice over."""
-    nearest = splittable(
-        links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
+    """For each node a `leader` nearby: the earlier, in a random order, of its first neighbour and that one's."""
+    first_neighbours = splittable(
+        links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         .groupBy("node")
-        .agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader"))
+        .agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS near"))
     )
-    return _relabel(nearest, "leader", nearest)
+    two_steps = first_neighbours.join(first_neighbours.toDF("near", "far"), "near")
+    return two_steps.selectExpr("node", f"if(xxhash64({seed}, near) < xxhash64({seed}, far), near, far) AS leader")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each `node` on an undirected link (`a`, `b`), a `leader` that it shares with exactly its component.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Nodes merge into a nearby leader until no
+    After randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge into a nearby leader until no
     link is left. Each pass removes a constant share of the nodes, so a chain of any length takes logarithmically
     many passes, and no step gathers a node's neighbours in one place.
     """

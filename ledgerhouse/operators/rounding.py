@@ -15,37 +15,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerhouse.functions.money import money
+from ledgerhouse.functions.money import in_both_units, money
 
 
-def with_rounded_balances(moves: DataFrame, account: Sequence[str], order_by: str, units: Sequence[str]) -> DataFrame:
-    """For each suffix in `units`, add `previous<unit>` and `closing<unit>`, which is `round(previous + move, 2)`.
+def _add(rows: DataFrame, *templates: str) -> DataFrame:
+    return rows.selectExpr("*", *in_both_units(*templates))
 
-    The input columns are `move<unit>` and `opening<unit>`. The opening amount, which need not be whole cents,
-    stands on the row of the first move and is null on all others; without one the balance starts at zero.
-    An account's rows share a task, so they should be at most one per day.
+
+def with_rounded_balances(moves: DataFrame, account: Sequence[str]) -> DataFrame:
+    """Add each day's `previous` balance and its `closing` one, `round(previous + move, 2)`; likewise with `_rub`.
+
+    The input has `on_date`, `move` and `opening`. The opening amount, which need not be whole cents, stands on
+    the row of the first move and is null on all others; without one the balance starts at zero. An account has
+    at most one row per day, which bounds its window.
     """
-    earlier = (
-        f"OVER (PARTITION BY {', '.join(account)} ORDER BY {order_by} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    # Between the first stage and the last, everything is in whole cents and plain integers.
-    stages = (
-        [f"{money('coalesce(opening{u} + move{u}, move{u})')} * 200 AS halves{{u}}"],
-        [
-            "shiftright(CAST(ceil(halves{u}) AS bigint), 1) AS step{u}",
-            "CAST(ceil(halves{u}) AS bigint) % 2 != 0 AND ceil(halves{u}) = halves{u} AS is_tie{u}",
-        ],
-        [f"coalesce(sum(step{{u}}) {earlier}, 0) AS summed{{u}}"],
-        [f"collect_list(if(is_tie{{u}}, summed{{u}} + step{{u}}, NULL)) {earlier} AS ties{{u}}"],
-        ["summed{u} + aggregate(ties{u}, 0L, (back, landed) -> back + if(landed + back >= 0, 1, 0)) AS cents{u}"],
-        [
-            f"coalesce(opening{{u}}, {money('cents{u} * 0.01')}) AS previous{{u}}",
-            money("(cents{u} + step{u} + if(is_tie{u} AND cents{u} + step{u} >= 0, 1, 0)) * 0.01") + " AS closing{u}",
-        ],
+    earlier = f"OVER (PARTITION BY {', '.join(account)} ORDER BY on_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    move = money("coalesce(opening[_rub] + move[_rub], move[_rub])")
+    rows = _add(moves, f"{move} * 200 AS half_cents[_rub]")
+
+    # From here on, amounts are whole cents in plain integers.
+    rows = _add(
+        rows,
+        "shiftright(CAST(ceil(half_cents[_rub]) AS bigint), 1) AS step[_rub]",
+        "CAST(ceil(half_cents[_rub]) AS bigint) % 2 != 0 AND ceil(half_cents[_rub]) = half_cents[_rub] AS is_tie[_rub]",
     )
-    rows = moves
-    for columns in stages:
-        kept = moves.columns if columns is stages[-1] else ["*"]
-        rows = rows.selectExpr(*kept, *(column.format(u=unit) for column in columns for unit in units))
-    return rows
+    rows = _add(rows, f"coalesce(sum(step[_rub]) {earlier}, 0) AS summed[_rub]")
+    rows = _add(rows, f"collect_list(if(is_tie[_rub], summed[_rub] + step[_rub], NULL)) {earlier} AS ties[_rub]")
+    cents_back = "aggregate(ties[_rub], 0L, (back, landed) -> back + if(landed + back >= 0, 1, 0))"
+    rows = _add(rows, f"summed[_rub] + {cents_back} AS cents[_rub]")
+
+    landed = "cents[_rub] + step[_rub]"
+    previous = money("cents[_rub] * 0.01")
+    closing = money(f"({landed} + if(is_tie[_rub] AND {landed} >= 0, 1, 0)) * 0.01")
+    balances = in_both_units(f"coalesce(opening[_rub], {previous}) AS previous[_rub]", f"{closing} AS closing[_rub]")
+    return rows.selectExpr(*moves.columns, *balances)

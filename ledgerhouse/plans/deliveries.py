@@ -11,14 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.ingest.loading import delivery_outcomes, load_all_tables, per_delivery
+from ledgerhouse.ingest.loading import delivery_outcomes, load_all_tables
 from ledgerhouse.marts.balances import roll_forward, seed_balances
 from ledgerhouse.marts.builds import logged_name
 from ledgerhouse.marts.trial_balance import standard_form_101
 from ledgerhouse.marts.turnover import standard_turnover
 from ledgerhouse.operators.skew import regroupable
 from ledgerhouse.periods import FIRST_REPORT_DATE, Period, sql_date
-from ledgerhouse.schemas import BALANCE_MART, FORM_101, TURNOVER_MART, TableSpec
+from ledgerhouse.schemas import BALANCE_MART, FORM_101, TURNOVER_MART, TableSpec, per_delivery
 from ledgerhouse.sources.books import Books
 from ledgerhouse.sources.run_log import BALANCE_BUILD, COMPLETED, OK, REPORT_BUILD, TURNOVER_BUILD, now, timestamp
 from ledgerhouse.sources.scratch import materialize

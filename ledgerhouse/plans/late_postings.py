@@ -12,8 +12,9 @@ from ledgerhouse.marts.corrected_balances import CORRECTED_BALANCE_MART, balance
 from ledgerhouse.marts.turnover import build_turnover
 from ledgerhouse.operators.legs import posting_legs
 from ledgerhouse.periods import FIRST_QUARTER, Period, on_days, sql_date
-from ledgerhouse.schemas import MONEY, POSTING_FEED, POSTINGS, TURNOVER_MART, TableSpec
-from ledgerhouse.sources.books import Books, distinct_days, read_input
+from ledgerhouse.schemas import MONEY, POSTINGS, POSTING_FEED, TURNOVER_MART, TableSpec
+from ledgerhouse.sources.books import Books, distinct_days
+from ledgerhouse.sources.inputs import read_input
 from ledgerhouse.sources.run_log import OK, LogEntry, now
 from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.warehouse import Warehouse

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 MONEY = "decimal(23,8)"
 RATE = "decimal(14,8)"
@@ -226,3 +226,17 @@ RUN_LOG = TableSpec(
     key=("log_id",),
     required=("log_id", "process_name", "start_time", "status"),
 )
+
+DELIVERIES = "deliveries"
+
+
+def per_delivery(spec: TableSpec) -> TableSpec:
+    """The table that holds every delivery's own rows of `spec`. Detail rows also keep their line number."""
+    source = {"delivery_id": "bigint", "line_no": "bigint"} if spec in DETAIL_TABLES else {"delivery_id": "bigint"}
+    key = ("delivery_id", *spec.key) if spec.key else ()
+    return replace(spec, layer=f"{DELIVERIES}/{spec.layer}", columns={**source, **spec.columns}, key=key)
+
+
+def copy_of(spec: TableSpec) -> TableSpec:
+    """The table `<name>_v2`, with the same structure, which takes in edited exports."""
+    return replace(spec, name=f"{spec.name}_v2")

@@ -8,12 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse import schemas
-from ledgerhouse.schemas import TableSpec, ddl
-
-
-def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """`<data_dir>/<table>.parquet`, a file or a folder, with its declared schema."""
-    return spark.read.schema(ddl(spec.loaded_columns)).parquet(f"{data_dir}/{spec.name}.parquet")
+from ledgerhouse.schemas import TableSpec, per_delivery
+from ledgerhouse.sources.folders import Folder
+from ledgerhouse.sources.inputs import read_input
+from ledgerhouse.sources.text_files import SOLE_DELIVERY
+from ledgerhouse.sources.warehouse import Warehouse
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
@@ -35,8 +34,24 @@ class Books:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Books:
+        """The books in a folder of Parquet tables, or in a warehouse that was loaded with a single delivery."""
+        if Folder(spark, data_dir).exists(schemas.DELIVERIES):
+            return cls.from_delivery(Warehouse(spark, data_dir), SOLE_DELIVERY)
         return cls(lambda spec: read_input(spark, data_dir, spec))
 
+    @classmethod
+    def from_delivery(cls, warehouse: Warehouse, delivery_id: int) -> Books:
+        """The loaded tables of one delivery. One without accounts is refused, since it would only empty the marts."""
+
+        def open_table(spec: TableSpec) -> DataFrame:
+            rows = warehouse.table(per_delivery(spec)).read(where=f"delivery_id = {int(delivery_id)}")
+            return rows.select(*spec.loaded_columns)
+
+        books = cls(open_table)
+        if books.accounts.isEmpty():
+            raise ValueError(f"{warehouse.root} holds no accounts of delivery {delivery_id}")
+        return books
+
     def table(self, spec: TableSpec) -> DataFrame:
         if spec.name not in self._opened:
             self._opened[spec.name] = self._open_table(spec)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.operators.ordering import with_row_number
 from ledgerhouse.schemas import RUN_LOG, ddl
 from ledgerhouse.sources.folders import Folder
+from ledgerhouse.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +37,7 @@ _ENTRY_COLUMNS = {
     "delivery_id": "bigint",
 }
 _ORDER_COLUMNS = {"appended_ns": "bigint", "position": "bigint"}
+_STORED_SCHEMA = ddl(_ENTRY_COLUMNS | _ORDER_COLUMNS)
 
 
 def now() -> datetime:
@@ -76,6 +78,7 @@ class RunLog:
             listed = [entry.as_text() for entry in entries]
             if not listed:
                 return
+            # A few entries, at most one per day built, belong in one file.
             entries = self.spark.createDataFrame(pa.Table.from_pylist(listed)).coalesce(1)
         values = dict.fromkeys(_ENTRY_COLUMNS, "NULL") | {name: name for name in entries.columns}
         entries.selectExpr(
@@ -110,8 +113,12 @@ class RunLog:
         numbered = with_row_number(self._stored(), list(_ORDER_COLUMNS), "log_id")
         return numbered.select("log_id", *_ENTRY_COLUMNS)
 
+    def stream(self) -> DataFrame:
+        """The entries as they are appended, with the time of their append as `log_id`."""
+        entries = self.spark.readStream.schema(_STORED_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        return entries.selectExpr("appended_ns AS log_id", *_ENTRY_COLUMNS)
+
     def _stored(self) -> DataFrame:
-        schema = ddl({**_ENTRY_COLUMNS, **_ORDER_COLUMNS})
         if not Folder(self.spark, self.path).exists():
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
+            return empty_table(self.spark, _ENTRY_COLUMNS | _ORDER_COLUMNS)
+        return self.spark.read.schema(_STORED_SCHEMA).parquet(self.path, recursiveFileLookup=True)

@@ -19,7 +19,7 @@ import json
 import time
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from itertools import groupby
@@ -32,6 +32,11 @@ from ledgerhouse.schemas import TableSpec, ddl
 from ledgerhouse.sources.folders import Folder
 
 
+def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())).limit(0)
+
+
 @dataclass(frozen=True)
 class _Batch:
     """One write that is still part of the table.
@@ -48,6 +53,7 @@ class _Batch:
 
 @dataclass(frozen=True)
 class _Manifest:
+    columns: str
     version: int = 0
     batches: Sequence[_Batch] = ()
     last_token: str | None = None
@@ -72,8 +78,7 @@ class Table:
             wanted = self._partition_names(days)
             batches = _with_days(batches, lambda day: day in wanted)
         if not batches:
-            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return empty_table(self.spark, self.spec.columns)
         rows = self._scan("rows", batches)
         if where:
             rows = rows.where(where)
@@ -150,8 +155,10 @@ class Table:
     def _published(self) -> _Manifest:
         name = self._folder.last_match("manifest/*.json")
         if name is None:
-            return _Manifest()
+            return _Manifest(ddl(self.spec.columns))
         fields = json.loads(self._folder.read_text(name))
+        if fields["columns"] != ddl(self.spec.columns):
+            raise ValueError(f"{self._folder.path} holds a table with other columns: {fields['columns']}")
         return _Manifest(**{**fields, "batches": [_Batch(**batch) for batch in fields["batches"]]})
 
     def _publish(self, current: _Manifest, batches: Sequence[_Batch]) -> None:

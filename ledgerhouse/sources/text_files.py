@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.csv import BYTE_ORDER_MARK
 from ledgerhouse.schemas import TableSpec
-from ledgerhouse.sources.books import read_input
 from ledgerhouse.sources.folders import Folder
+from ledgerhouse.sources.inputs import read_input
 from ledgerhouse.sources.scratch import materialize
 
 _LINE = {"line_no": "bigint", "line_text": "string"}

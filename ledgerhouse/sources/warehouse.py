@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import SparkSession
 
-from ledgerhouse.schemas import RUN_LOG, TableSpec
-from ledgerhouse.sources.books import read_input
+from ledgerhouse.schemas import RUN_LOG, TableSpec, copy_of
 from ledgerhouse.sources.folders import Folder
+from ledgerhouse.sources.inputs import read_input
 from ledgerhouse.sources.run_log import COMPLETED, LogEntry, RunLog, now
 from ledgerhouse.sources.scratch import scratch_folder
 from ledgerhouse.sources.tables import Table
 
 
-def copy_of(spec: TableSpec) -> TableSpec:
-    """The table `<name>_v2`, with the same structure and rules, which takes in edited exports."""
-    return replace(spec, name=f"{spec.name}_v2")
-
-
 class Warehouse:
     """Tables lie in `<root>/<layer>/<name>`. The root must be reachable by all executors."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerhouse.functions.times import minutes_since_epoch, start_of_hour
-from ledgerhouse.schemas import MONEY, POSTING_FEED, POSTINGS, TableSpec, ddl
+from ledgerhouse.schemas import MONEY, POSTINGS, POSTING_FEED, TableSpec, ddl
 from ledgerhouse.sources.warehouse import Warehouse
 from ledgerhouse.streaming.runner import (
     await_all,

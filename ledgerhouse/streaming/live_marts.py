@@ -15,7 +15,7 @@ from ledgerhouse.marts.turnover import CORRECTED_TURNOVER_MART, HAS_AMOUNT, valu
 from ledgerhouse.operators.legs import SIDES, daily_sums, posting_legs
 from ledgerhouse.operators.versions import ACCOUNT_HISTORY, join_in_force
 from ledgerhouse.periods import FIRST_QUARTER, Period
-from ledgerhouse.schemas import MONEY, POSTING_FEED, POSTINGS, TableSpec
+from ledgerhouse.schemas import MONEY, POSTINGS, POSTING_FEED, TableSpec
 from ledgerhouse.sources.books import Books, distinct_days
 from ledgerhouse.sources.warehouse import Warehouse
 from ledgerhouse.streaming.runner import computed, each_message_once, read_stream, start, upsert

@@ -5,8 +5,7 @@ from pathlib import Path
 import pytest
 
 from ledgerhouse import cli
-from ledgerhouse.schemas import FORM_101
-from ledgerhouse.sources.warehouse import copy_of
+from ledgerhouse.schemas import FORM_101, copy_of
 from tests.support import assert_rows, write_files
 from tests.test_ingest import DELIVERY
 
@@ -21,7 +20,7 @@ def test_from_extracts_to_an_edited_and_reimported_report(run, spark, warehouse,
     assert run(f"load --input {write_files(tmp_path / 'landing', DELIVERY)}") == 0
     assert run("close --from 2018-01-01 --to 2018-01-31 --strict") == 0
     assert run(f"export dm/dm_f101_round_f --output {tmp_path}/out") == 0
-    exported = capsys.readouterr().out.strip()
+    exported = capsys.readouterr().out.splitlines()[-1]
     text = "".join(file.read_text(encoding="utf-8") for file in Path(exported).glob("*.csv"))
 
     reimport = "import dm/dm_f101_round_f_v2 --replace --input"
@@ -41,7 +40,12 @@ def test_from_extracts_to_an_edited_and_reimported_report(run, spark, warehouse,
 def test_refused_data_and_wrong_usage_show_in_the_exit_status(run, tmp_path, capsys):
     assert run(f"load --input {write_files(tmp_path / 'landing', {'ft_balance_f.csv': 'on_date'})}") == 1
     assert "ft_posting_f: the file is missing" in capsys.readouterr().err
-    assert run("form-101 --report-date 2018-02-15") == 2
+    (tmp_path / "empty").mkdir()
+    assert run(f"load --input {tmp_path}/empty") == 1
+    assert run(f"load --input {tmp_path}/nowhere") == 2
+    assert run(f"form-101 --books {tmp_path} --report-date 2018-02-15") == 2
+    assert run("turnover --delivery 7 --from 2018-01-09") == 2
+    assert "no accounts of delivery 7" in capsys.readouterr().err
 
 
 def test_jobs_and_tables_can_be_listed(capsys):

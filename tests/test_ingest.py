@@ -10,9 +10,11 @@ import pytest
 from ledgerhouse import schemas
 from ledgerhouse.errors import LoadFailed
 from ledgerhouse.ingest.layouts import source_contract_check
-from ledgerhouse.ingest.loading import delivered_books, load_all_tables, load_table, per_delivery, refresh_warehouse
+from ledgerhouse.ingest.loading import load_all_tables, load_table, refresh_warehouse
 from ledgerhouse.ingest.merging import merge_deliveries
 from ledgerhouse.ingest.quality import REJECTED_LINES
+from ledgerhouse.schemas import per_delivery
+from ledgerhouse.sources.books import Books
 from ledgerhouse.sources.tables import Table
 from ledgerhouse.sources.text_files import read_landing
 from tests.support import account, assert_rows, frame, rows_of, settings, write_files
@@ -79,7 +81,7 @@ def test_the_source_check_tells_absent_empty_and_incomplete_files_apart(spark, t
 def test_a_delivery_loads_whatever_its_layouts_and_is_logged(spark, tmp_path, warehouse):
     refresh_warehouse(spark, write_files(tmp_path / "landing", DELIVERY), warehouse.root)
 
-    books = delivered_books(warehouse, 0)
+    books = Books.from_delivery(warehouse, 0)
     assert_rows(books.snapshots, [("2017-12-31", 1, 1, 100)])
     assert_rows(books.postings, [("2018-01-09", 2, 1, None, 5)])
     assert_rows(books.accounts, [account(1)])
@@ -109,8 +111,8 @@ def test_a_failure_stops_its_delivery_and_later_tables_keep_their_old_rows(spark
     with pytest.raises(LoadFailed, match="delivery 1, md_account_d: line 2: currency_code breaks max_length"):
         refresh_warehouse(spark, landing(tmp_path / "second", {1: DELIVERY | changed}), warehouse.root)
 
-    books = delivered_books(warehouse, 1)
-    assert (books.snapshots.count(), books.postings.count(), delivered_books(warehouse, 2).snapshots.count()) == (
+    books = Books.from_delivery(warehouse, 1)
+    assert (books.snapshots.count(), books.postings.count(), Books.from_delivery(warehouse, 2).snapshots.count()) == (
         0,
         1,
         1,
@@ -149,7 +151,7 @@ def test_each_kind_of_fault_fails_its_own_file_only(spark, tmp_path, warehouse):
 def test_a_load_goes_on_when_the_log_cannot_be_written(spark, tmp_path, warehouse):
     write_files(Path(warehouse.root), {"logs/etl_logs": "a file where the log's folder should be"})
     load_table(read_landing(spark, write_files(tmp_path / "in", DELIVERY)), warehouse, schemas.ACCOUNTS)
-    assert_rows(delivered_books(warehouse, 0).accounts, [account(1)])
+    assert_rows(Books.from_delivery(warehouse, 0).accounts, [account(1)])
 
 
 def test_a_load_that_was_cut_short_can_be_run_again(spark, tmp_path, warehouse, monkeypatch):
@@ -165,7 +167,7 @@ def test_a_load_that_was_cut_short_can_be_run_again(spark, tmp_path, warehouse,
         patch.setattr(Table, "replace_groups", fail_on_accounts)
         load_all_tables(lines, warehouse)
     load_all_tables(lines, warehouse)
-    books = delivered_books(warehouse, 0)
+    books = Books.from_delivery(warehouse, 0)
     assert [books.table(spec).count() for spec in schemas.DETAIL_TABLES] == [1, 1, 1, 1, 0, 1]
     assert warehouse.table(REJECTED_LINES).read().count() == 1
 

@@ -32,15 +32,16 @@ def test_rounded_balances_equal_a_loop_over_days(spark):
     for account in range(200):
         opening = rng.choice([None, *amounts])
         balance = opening or 0
-        for day in range(30):
+        for day in Period(date(2018, 1, 1), date(2018, 1, 30)).days:
             move = rng.choice(amounts[:-1])
             closing = (balance + move).quantize(Decimal("0.01"), ROUND_HALF_UP)
-            moves.append((account, day, None if day else opening, move))
-            expected.append((account, day, balance, closing))
-            balance = closing
-    columns = {"account": "int", "day": "int", "opening": MONEY, "move": MONEY}
-    result = with_rounded_balances(frame(spark, columns, moves), ["account"], "day", [""])
-    assert_rows(result.select("account", "day", "previous", "closing"), expected)
+            moves.append((account, day, opening, move, opening and -opening, -move))
+            expected.append((account, day, balance, closing, -balance, -closing))
+            opening, balance = None, closing
+    columns = {"account": "int", "on_date": "date"}
+    columns |= dict.fromkeys(["opening", "move", "opening_rub", "move_rub"], MONEY)
+    result = with_rounded_balances(frame(spark, columns, moves), ["account"])
+    assert_rows(result.select("account", "on_date", "previous", "closing", "previous_rub", "closing_rub"), expected)
 
 
 @pytest.mark.parametrize("days_are_known", [False, True])

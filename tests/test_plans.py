@@ -7,6 +7,7 @@ import pytest
 from ledgerhouse.marts.corrected_balances import CORRECTED_BALANCE_MART, build_corrected_balances
 from ledgerhouse.marts.turnover import build_turnover, standard_turnover
 from ledgerhouse.periods import OPENING_DATE, Period
+from ledgerhouse.plans.deliveries import report_deliveries
 from ledgerhouse.plans.late_postings import (
     RESTATED_BALANCES,
     feed_postings,
@@ -14,10 +15,10 @@ from ledgerhouse.plans.late_postings import (
     restate_corrected_balances,
 )
 from ledgerhouse.plans.period_close import PendingUnits, close_period, pending_units
-from ledgerhouse.schemas import BALANCE_MART, FORM_101, POSTING_FEED, POSTINGS, TURNOVER_MART
+from ledgerhouse.schemas import BALANCE_MART, FORM_101, POSTINGS, POSTING_FEED, TURNOVER_MART, per_delivery
 from ledgerhouse.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import books_of, frame, rows_of
+from tests.support import books_of, frame, rows_of, write_inputs
 
 PERIOD = Period(date(2018, 1, 1), date(2018, 2, 2))
 TABLES = awkward_tables(seed=3)
@@ -90,3 +91,13 @@ def test_a_restatement_that_dies_half_way_ends_as_a_full_rebuild_would(spark, bo
     assert rows_of(mart.read()) == new
     assert warehouse.table(RESTATED_BALANCES).read().count() == (new - old).total() > 0
     assert set(mart.read(PERIOD.days[:19]).inputFiles()) == earlier_files
+
+
+def test_reporting_some_deliveries_again_changes_no_report(tmp_path, warehouse):
+    reports = warehouse.table(per_delivery(FORM_101))
+    report_deliveries(write_inputs(tmp_path / "all", **TABLES), warehouse, date(2018, 2, 1))
+    before = rows_of(reports.read())
+    some = [line for line in TABLES["extract_lines"] if line[0] <= 3]
+    report_deliveries(write_inputs(tmp_path / "some", extract_lines=some), warehouse, date(2018, 2, 1))
+    assert {1, 3, 5} <= {row[0] for row in before}
+    assert rows_of(reports.read()) == before

@@ -13,7 +13,7 @@ import pytest
 from ledgerhouse.marts.corrected_balances import build_corrected_balances
 from ledgerhouse.marts.turnover import CORRECTED_TURNOVER_MART
 from ledgerhouse.periods import FIRST_QUARTER, Period
-from ledgerhouse.schemas import POSTING_FEED, POSTINGS, RUN_LOG
+from ledgerhouse.schemas import POSTINGS, POSTING_FEED, RUN_LOG
 from ledgerhouse.sources.books import Books
 from ledgerhouse.streaming import feed, live_marts, runner, runs
 from tests.awkward_data import awkward_tables

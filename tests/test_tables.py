@@ -37,6 +37,12 @@ def test_a_table_that_was_never_written_is_empty(warehouse):
     assert_rows(warehouse.table(SPEC).read(), [])
 
 
+def test_a_table_keeps_its_structure_even_when_emptied(warehouse, table):
+    table.truncate()
+    with pytest.raises(ValueError, match="other columns"):
+        warehouse.table(replace(SPEC, columns={"day": "date"})).read()
+
+
 def test_replacing_days_leaves_other_days_and_can_empty_one(table, rows):
     untouched = table.read([MONDAY]).inputFiles()
     table.replace_days(rows((WEDNESDAY, 1, "new")), [TUESDAY, WEDNESDAY])
