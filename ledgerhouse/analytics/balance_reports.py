@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.accounts import IS_ROUBLE
+from ledgerhouse.functions.accounts import IS_ROUBLE, LEDGER_ACCOUNT
 from ledgerhouse.functions.money import converted, money, sum_money, to_cents
 from ledgerhouse.marts.balances import fill_idle_days
 from ledgerhouse.marts.corrected_balances import balance_stretches, balances_on, closed_days
@@ -52,6 +52,27 @@ def average_daily_balances(spark: SparkSession, data_dir: str, period: Period =
     )
 
 
+def daily_trial_balance(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
+    """Opening balance, turnover and closing balance of the open accounts in roubles, per ledger account and day."""
+    line = ["ledger_account", "characteristic"]
+    labels = [f"{LEDGER_ACCOUNT} AS ledger_account", "char_type AS characteristic"]
+    # A stretch has its turnover on its first day, closes each of its days and opens the day after each.
+    return (
+        balance_stretches(Books.from_folder(spark, data_dir), period, labels)
+        .groupBy(*line, F.expr("on_date AS since"), F.expr("last_day AS until"))
+        .agg(sum_money("balance_out_rub"), sum_money("debet_amount_rub"), sum_money("credit_amount_rub"))
+        .selectExpr("*", "explode(sequence(since, until + 1)) AS on_date")
+        .where(period.holds("on_date"))
+        .groupBy("on_date", *line)
+        .agg(
+            sum_money("if(on_date > since, balance_out_rub, 0)", "balance_in"),
+            sum_money("if(on_date = since, coalesce(debet_amount_rub, 0), 0)", "turn_deb"),
+            sum_money("if(on_date = since, coalesce(credit_amount_rub, 0), 0)", "turn_cre"),
+            sum_money("if(on_date <= until, balance_out_rub, 0)", "balance_out"),
+        )
+    )
+
+
 def currency_revaluation(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
     """Month-end balances of foreign-currency accounts at that day's rate, against their booked rouble value.
 

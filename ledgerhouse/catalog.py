@@ -44,6 +44,7 @@ _JOBS = (
     loading.truncate_postings,
     merging.upsert_balance_snapshots,
     merging.merge_account_versions,
+    merging.delivery_conflicts,
     lookups.accounts_on_date,
     lookups.daily_rate_calendar,
     lookups.postings_in_roubles,
@@ -75,6 +76,7 @@ _JOBS = (
     postings.unmatched_posting_legs,
     postings.missing_rate_exposure,
     postings.double_entry_check,
+    postings.unbalanced_postings,
     postings.duplicate_postings,
     reversals.reversal_matching,
     reconciliation.turnover_mart_reconciliation,
@@ -83,6 +85,7 @@ _JOBS = (
     trial_balance_checks.form_101_misstatement,
     trial_balance_checks.form_101_control_check,
     trial_balance_checks.unposted_balance_moves,
+    balance_reports.daily_trial_balance,
     balance_reports.average_daily_balances,
     balance_reports.currency_revaluation,
     balance_reports.currency_position,

@@ -79,6 +79,23 @@ def double_entry_check(spark: SparkSession, data_dir: str, tolerance: Decimal =
     )
 
 
+def unbalanced_postings(spark: SparkSession, data_dir: str, tolerance: Decimal = BALANCE_TOLERANCE) -> DataFrame:
+    """The postings that the double-entry check counts against a day, each with its likely cause."""
+    lacks_rate = " OR ".join(f"({side}_rate_missing AND NOT {side}_is_rub)" for side in SIDES)
+    cause = f"""CASE WHEN credit_currency_rk IS NULL OR debet_currency_rk IS NULL THEN 'account_not_open'
+                     WHEN gap_rub IS NULL THEN 'missing_amount'
+                     WHEN credit_currency_rk = debet_currency_rk THEN 'amounts_differ'
+                     WHEN credit_is_rub AND debet_is_rub THEN 'amounts_differ'
+                     WHEN {lacks_rate} THEN 'missing_rate'
+                     ELSE 'off_market_rate' END"""
+    return (
+        valued_postings(Books.from_folder(spark, data_dir), labels=[f"{IS_ROUBLE} AS is_rub"])
+        .selectExpr("*", f"{money('debet_amount_rub - credit_amount_rub')} AS gap_rub")
+        .where(f"(abs(gap_rub) <= {tolerance}) IS NOT TRUE")
+        .selectExpr(*POSTINGS.columns, "gap_rub", f"{cause} AS cause")
+    )
+
+
 def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings that occur more than once, and what the repeats add to turnover. The table has no key against it."""
     return (

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators.skew import repeat_rows, splittable
+from ledgerhouse.operators.skew import repeat_rows
 from ledgerhouse.sources.books import Books
+from ledgerhouse.sources.scratch import materialize
 
 # What a reversal and its original share. The amounts are the original's.
 _KIND = ("credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount")
@@ -22,8 +23,10 @@ def _daily_counts(postings: DataFrame) -> DataFrame:
     reversals = postings.where("credit_amount < 0").withColumns(
         {name: F.expr(f"-{name}") for name in ("credit_amount", "debet_amount")}
     )
-    reversed_kinds = splittable(reversals.select(*_KIND).distinct()).toDF(*(f"reversed_{name}" for name in _KIND))
-    is_reversed = F.expr(" AND ".join(f"{name} <=> reversed_{name}" for name in _KIND))
+    # A list of hashes is compact enough to broadcast for far longer. A collision only lets an idle kind through.
+    kind_hash = F.xxhash64(*_KIND)
+    reversed_kinds = materialize(reversals.select(kind_hash.alias("reversed_kind")).distinct())
+    is_reversed = kind_hash == F.col("reversed_kind")
     originals = postings.where("credit_amount > 0").join(reversed_kinds, is_reversed, "left_semi")
     return (
         originals.withColumn("is_reversal", F.lit(False))

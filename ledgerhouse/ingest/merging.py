@@ -96,3 +96,26 @@ def merge_account_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = merge_versions(table, incoming).select(*ACCOUNTS.key, "delivery_id", "shortened")
     merged = table.read().join(changes, list(ACCOUNTS.key), "left").fillna({"shortened": False})
     return merged.select(*ACCOUNTS.columns, "delivery_id", "shortened")
+
+
+def _conflicts(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    key_date, key_id = spec.key
+    values = ", ".join(name for name in spec.loaded_columns if name not in spec.key)
+    return (
+        validate_extracts(lines, [spec])
+        .accepted_rows(spec)
+        .groupBy(F.lit(spec.name).alias("table_name"), F.col(key_date).alias("key_date"), key_id)
+        .agg(
+            F.expr("count(*) AS deliveries"),
+            F.expr(f"count(DISTINCT struct({values})) AS variants"),
+            F.expr("max(delivery_id) AS winning_delivery_id"),
+        )
+        .where("variants > 1")
+    )
+
+
+def delivery_conflicts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Snapshots and account versions on which deliveries disagree, which a merge would settle without a word."""
+    lines = read_landing(spark, landing_dir)
+    snapshots, accounts = side_by_side(spark, lambda: _conflicts(lines, SNAPSHOTS), lambda: _conflicts(lines, ACCOUNTS))
+    return snapshots.unionByName(accounts)

@@ -14,6 +14,7 @@ from ledgerhouse.operators.legs import SIDES
 from ledgerhouse.operators.skew import splittable
 from ledgerhouse.operators.versions import ACCOUNT_HISTORY, CHART_HISTORY, CURRENCY_HISTORY, join_in_force, valid_on
 from ledgerhouse.periods import FIRST_QUARTER, FIRST_REPORT_DATE, ONE_DAY, Period, sql_dates
+from ledgerhouse.schemas import POSTINGS
 from ledgerhouse.sources.books import Books
 
 
@@ -21,7 +22,7 @@ def valued_postings(books: Books, sides: Sequence[str] = SIDES, labels: Sequence
     """Every posting once, with `<side>_currency_rk` and `<side>_amount_rub` as of its booking day.
 
     Both are null for a leg whose account has no version in force. `labels` are further attributes of that
-    version, and get the same prefix.
+    version; they get the same prefix, as do `rate` and `rate_missing`.
     """
     days = books.booking_days()
     rates = daily_rates(books.rates, days)
@@ -38,18 +39,18 @@ def valued_postings(books: Books, sides: Sequence[str] = SIDES, labels: Sequence
             how="left",
             prefix=f"{side}_",
         ).drop(f"{side}_valid_to")
-    columns = rows.columns
-    in_roubles = []
+    # Rates come last, so that rouble amounts are not carried through the shuffle of the second account join.
     for side in sides:
         rows = with_rate(rows, rates, day="oper_date", currency=f"{side}_currency_rk", name=f"{side}_rate")
         amount = converted(f"{side}_amount", f"{side}_rate")
-        in_roubles.append(f"if({side}_currency_rk IS NULL, NULL, {amount}) AS {side}_amount_rub")
-    return rows.selectExpr(*columns, *in_roubles)
+        rows = rows.selectExpr("*", f"if({side}_currency_rk IS NULL, NULL, {amount}) AS {side}_amount_rub")
+    return rows
 
 
 def postings_in_roubles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting with the currency and rouble value of both legs."""
-    return valued_postings(Books.from_folder(spark, data_dir))
+    added = ("credit_currency_rk", "debet_currency_rk", "credit_amount_rub", "debet_amount_rub")
+    return valued_postings(Books.from_folder(spark, data_dir)).select(*POSTINGS.columns, *added)
 
 
 def accounts_on_date(spark: SparkSession, data_dir: str, day: date = FIRST_REPORT_DATE - ONE_DAY) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.network.transfers import transfers
-from ledgerhouse.operators.skew import regroupable, splittable
+from ledgerhouse.operators.skew import splittable
 from ledgerhouse.sources.books import Books
 from ledgerhouse.sources.scratch import materialize
 
@@ -14,21 +14,32 @@ _DAY_AND_AMOUNT = ["oper_date", "amount"]
 
 
 def _candidate_edges(moves: DataFrame) -> DataFrame:
-    """The distinct transfers of those days and amounts that have enough variety for a trip. Most have not."""
-    varied = (
-        moves.groupBy(*_DAY_AND_AMOUNT)
-        .agg(F.expr("count(*) >= 3 AND min(sender) < max(sender) AND min(receiver) < max(receiver) AS is_varied"))
-        .where("is_varied")
+    """The distinct transfers that could be part of a trip. This cheap test drops most others, and never one that is.
+
+    A trip needs three transfers of one day and amount, each from an account that also receives that amount to one
+    that also sends it. Those accounts are summarised as bits of a word, and the day and amount as a hash.
+    """
+    tagged = moves.selectExpr(
+        "*",
+        "xxhash64(oper_date, amount) AS tag",
+        *(f"shiftleft(1L, pmod(hash({end}), 64)) AS {end}_bit" for end in ("sender", "receiver")),
+    )
+    promising = materialize(
+        tagged.groupBy("tag")
+        .agg(F.expr("if(count(*) >= 3, bit_or(sender_bit) & bit_or(receiver_bit), 0) AS passing_on"))
+        .where("passing_on != 0")
     )
-    return regroupable(moves.join(splittable(varied), _DAY_AND_AMOUNT, "left_semi"), "oper_date").distinct()
+    kept = tagged.join(promising, "tag").where("(sender_bit & passing_on) != 0 AND (receiver_bit & passing_on) != 0")
+    return kept.select(*moves.columns).distinct()
 
 
 def _with_direction(edges: DataFrame) -> DataFrame:
-    """Flag the edges that run `uphill`: to an account with more edges, or with as many and a higher id."""
+    """The edges between accounts that both send and receive, flagged `uphill` if they lead to a busier account."""
     degrees = splittable(
-        edges.selectExpr(*_DAY_AND_AMOUNT, "explode(array(sender, receiver)) AS account")
+        edges.selectExpr(*_DAY_AND_AMOUNT, "stack(2, sender, true, receiver, false) AS (account, sends)")
         .groupBy(*_DAY_AND_AMOUNT, "account")
-        .count()
+        .agg(F.expr("if(bool_or(sends) AND NOT bool_and(sends), count(*), 0) AS degree"))
+        .where("degree > 0")
     )
     ranked = edges
     for end in ("sender", "receiver"):
@@ -43,11 +54,10 @@ def round_trips(moves: DataFrame) -> DataFrame:
     A triangle is built only around its least connected account, from an edge that comes down to it and one that
     goes up from it. So a hub's many incoming and outgoing transfers are never paired with each other.
     """
-    edges = materialize(_candidate_edges(moves))
-    directed = materialize(_with_direction(edges))
+    directed = materialize(_with_direction(materialize(_candidate_edges(moves))))
     down = directed.where("NOT uphill").selectExpr(*_DAY_AND_AMOUNT, "sender AS x", "receiver AS y")
     up = directed.where("uphill").selectExpr(*_DAY_AND_AMOUNT, "sender AS y", "receiver AS z")
-    closing = edges.selectExpr(*_DAY_AND_AMOUNT, "sender AS z", "receiver AS x")
+    closing = directed.selectExpr(*_DAY_AND_AMOUNT, "sender AS z", "receiver AS x")
     return (
         down.join(up, [*_DAY_AND_AMOUNT, "y"])
         .join(closing, [*_DAY_AND_AMOUNT, "z", "x"], "left_semi")

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerhouse.sources.scratch import materialize
 
 # `monotonically_increasing_id` holds the partition above, and the position within it in, this many bits.
 _POSITION_BITS = 33
+# A key with no more rows than this is never worth slicing.
+MIN_HOT_ROWS = 50_000
 
 
 def with_row_number(rows: DataFrame, order_by: Sequence[str | Column], name: str) -> DataFrame:
@@ -39,27 +41,31 @@ def with_row_number(rows: DataFrame, order_by: Sequence[str | Column], name: str
     return sliced.join(F.broadcast(before), "_slice").selectExpr(*rows.columns, f"_before + _position AS {name}")
 
 
+def _slice_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _running_sums(totals: Mapping[str, str], window: WindowSpec) -> list[Column]:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return [F.sum(F.expr(term)).over(so_far).alias(name) for name, term in totals.items()]
+
+
 def with_running_totals(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column], totals: Mapping[str, str]
 ) -> DataFrame:
-    """Add running sums, up to and including each row, within each group.
+    """Add running sums, up to and including each row, within each of a few large groups or over all rows.
 
     `totals` maps each new column to the SQL expression, never null, that it sums. Rows that tie in `order_by`
     come in any order, and even a huge run of them is spread over slices by the partition that they came from.
     """
-    in_slice = Window.partitionBy("_slice", *group_by).orderBy(*order_by)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    slice_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_slice = Window.partitionBy(*group_by, "_slice").orderBy(*order_by)
+    ends_group = F.lead(F.lit(False), default=True).over(in_slice)
     sliced = materialize(
         rows.selectExpr("*", "spark_partition_id() AS _origin")
         .repartitionByRange(*group_by, *order_by, "_origin")
         .selectExpr(*rows.columns, "spark_partition_id() AS _slice")
-        .repartitionById(slice_count, "_slice")
-        .select(
-            "*",
-            *(F.sum(F.expr(term)).over(so_far).alias(name) for name, term in totals.items()),
-            F.lead(F.lit(False), default=True).over(in_slice).alias("_ends_group"),
-        )
+        .repartitionById(_slice_count(rows), "_slice")
+        .select("*", *_running_sums(totals, in_slice), ends_group.alias("_ends_group"))
     )
 
     # Only the last group of a slice can go on in the next one, so this is one row per shuffle partition.
@@ -79,3 +85,18 @@ def with_running_totals(
     types = dict(sliced.dtypes)
     completed = (f"{name} + coalesce(CAST(_{name} AS {types[name]}), 0) AS {name}" for name in totals)
     return sliced.join(F.broadcast(carried), goes_on, "left").selectExpr(*rows.columns, *completed)
+
+
+def with_running_totals_per_key(
+    rows: DataFrame, key: str, order_by: Sequence[str | Column], totals: Mapping[str, str]
+) -> DataFrame:
+    """Like `with_running_totals`, for many keys of which few are hot. The others take a plain, cheaper window."""
+    sizes = rows.groupBy(key).count()
+    half_a_slice = sizes.selectExpr(f"sum(count) / {2 * _slice_count(rows)}").scalar()
+    # At most two keys per shuffle partition can be this large.
+    hot_keys = F.broadcast(materialize(sizes.where(F.col("count") > F.greatest(half_a_slice, F.lit(MIN_HOT_ROWS)))))
+    plain_sums = _running_sums(totals, Window.partitionBy(key).orderBy(*order_by))
+    if hot_keys.isEmpty():
+        return rows.select("*", *plain_sums)
+    hot = with_running_totals(rows.join(hot_keys, key, "left_semi"), [key], order_by, totals)
+    return rows.join(hot_keys, key, "left_anti").select(*rows.columns, *plain_sums).unionByName(hot)

@@ -9,7 +9,7 @@ class Folder:
     """A folder on the cluster's storage. It need not exist."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._storage = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 

@@ -17,7 +17,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self.log = RunLog(spark, self.path(RUN_LOG))
         self._tables: dict[str, Table] = {}
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators.currency import daily_rates, with_rate
-from ledgerhouse.operators.ordering import with_row_number, with_running_totals
+from ledgerhouse.operators.ordering import with_row_number, with_running_totals, with_running_totals_per_key
 from ledgerhouse.operators.rounding import with_rounded_balances
 from ledgerhouse.operators.skew import repeat_rows
 from ledgerhouse.operators.versions import History, join_in_force
@@ -93,19 +93,21 @@ def test_row_numbers_run_across_slices(spark):
     assert_rows(numbered, [(value, number) for number, value in enumerate(sorted(values, reverse=True), start=1)])
 
 
-def test_running_totals_run_across_slices_with_a_hot_group_ties_and_nulls(spark):
+def test_running_totals_run_across_slices_with_a_hot_group_ties_and_nulls(spark, monkeypatch):
     rng = random.Random(2)
-    rows = [
-        (rng.choice([None, "a", "hot", "hot", "hot", "z"]), rng.choice([5, rng.randrange(-50, 50)]))
-        for _ in range(6000)
-    ]
+    names = [None, *"abcdefghijklmnopqrstuvwxyz", *["hot"] * 20, *["warm"] * 8]
+    rows = [(rng.choice(names), rng.choice([5, rng.randrange(-50, 50)])) for _ in range(6000)]
     counts, sums, expected = defaultdict(int), defaultdict(int), []
     for group, value in sorted(rows, key=lambda row: row[1]):
         counts[group] += 1
         sums[group] += value
         expected.append((group, value, counts[group], sums[group]))
-    values = frame(spark, {"name": "string", "value": "int"}, rows)
-    assert_rows(with_running_totals(values, ["name"], ["value"], {"number": "1", "total": "value"}), expected)
+
+    values, totals = frame(spark, {"name": "string", "value": "int"}, rows), {"number": "1", "total": "value"}
+    assert_rows(with_running_totals(values, ["name"], ["value"], totals), expected)
+    assert_rows(with_running_totals_per_key(values, "name", ["value"], totals), expected)
+    monkeypatch.setattr("ledgerhouse.operators.ordering.MIN_HOT_ROWS", 0)
+    assert_rows(with_running_totals_per_key(values, "name", ["value"], totals), expected)
 
 
 def test_repeated_rows_are_complete_and_spread_over_tasks(spark):
