@@ -7,6 +7,7 @@ import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,7 @@ def _table(name: str) -> TableSpec:
 
 
 _EXTRACTS = {spec.name: spec for spec in DETAIL_TABLES}
+_READERS = {date: date.fromisoformat, Period: Period.parse, int: int, float: float, Decimal: Decimal, str: str}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "job": {"choices": JOBS, "metavar": "JOB"},
@@ -53,6 +55,7 @@ _OPTIONS = {
     "--input": {"required": True, "help": "the folder or file to read"},
     "--output": {"required": True, "help": "the folder to write"},
     "--save": {"metavar": "FOLDER", "help": "write the result to this new folder as Parquet instead of showing it"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "an argument of the job"},
     "--only": {"choices": _EXTRACTS, "help": "load this table alone"},
     "--books": {"metavar": "FOLDER", "help": "take the detail tables from Parquet here, not from a loaded delivery"},
     "--delivery": {"type": int, "default": SOLE_DELIVERY, "help": "the loaded delivery to take the detail tables from"},
@@ -265,10 +268,28 @@ def _follow_runs(call: Call) -> None:
     await_all(runs.start_run_monitor(call.store.log.stream(), call.store, call.every))
 
 
-@_command("run", "job", "--input", "--save")
+def _job_arguments(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """Keyword arguments from `name=value` texts, each read as the type of the argument's default."""
+    parameters = inspect.signature(job).parameters.values()
+    readers = {item.name: _READERS[type(item.default)] for item in parameters if type(item.default) in _READERS}
+    arguments = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in readers:
+            raise ValueError(f"{job.__name__} has no argument {name}; it has: {', '.join(readers) or 'none'}")
+        try:
+            arguments[name] = readers[name](text)
+        except (ValueError, ArithmeticError) as error:
+            raise ValueError(f"cannot read {text!r} as {name}") from error
+    return arguments
+
+
+@_command("run", "job", "--input", "--set", "--save")
 def _run(call: Call) -> None:
     """Run a job by name on a folder of input, and show or save its result."""
-    call.hand_over(JOBS[call.job](call.spark, call.input))
+    job = JOBS[call.job]
+    arguments = _job_arguments(job, call.set)
+    call.hand_over(job(call.spark, call.input, **arguments))
 
 
 @_command("list")

@@ -17,7 +17,7 @@ from ledgerhouse.marts.trial_balance import (
     build_marts_and_form_101,
     corrected_form_101,
 )
-from ledgerhouse.periods import FIRST_QUARTER, FIRST_REPORT_DATE, Period, sql_date
+from ledgerhouse.periods import FIRST_QUARTER, FIRST_REPORT_DATE, OPENING_DATE, Period, sql_date
 from ledgerhouse.schemas import FORM_101, REPORT_FIGURES
 from ledgerhouse.session import side_by_side
 from ledgerhouse.sources.books import Books
@@ -38,13 +38,15 @@ def report_differences(standard: DataFrame, corrected: DataFrame) -> DataFrame:
     )
 
 
-def form_101_misstatement(spark: SparkSession, data_dir: str, report_date: date = FIRST_REPORT_DATE) -> DataFrame:
+def form_101_misstatement(
+    spark: SparkSession, data_dir: str, report_date: date = FIRST_REPORT_DATE, opening_date: date = OPENING_DATE
+) -> DataFrame:
     """How far the standard Form 101 is from the corrected one, for each ledger account and figure."""
     books, warehouse = Books.from_folder(spark, data_dir), Warehouse.temporary(spark)
     side_by_side(
         spark,
-        lambda: build_marts_and_form_101(books, warehouse, report_date),
-        lambda: build_corrected_form_101(books, warehouse, [report_date]),
+        lambda: build_marts_and_form_101(books, warehouse, report_date, opening_date),
+        lambda: build_corrected_form_101(books, warehouse, [report_date], opening_date=opening_date),
     )
     return report_differences(warehouse.table(FORM_101).read(), warehouse.table(CORRECTED_FORM_101).read())
 

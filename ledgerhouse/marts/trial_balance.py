@@ -190,10 +190,12 @@ def build_marts_and_form_101(
     build_form_101(books, warehouse, [report_date])
 
 
-def form_101(spark: SparkSession, data_dir: str, report_date: date = FIRST_REPORT_DATE) -> DataFrame:
+def form_101(
+    spark: SparkSession, data_dir: str, report_date: date = FIRST_REPORT_DATE, opening_date: date = OPENING_DATE
+) -> DataFrame:
     """Build the marts and the standard Form 101 for the month before `report_date`, and read the report back."""
     warehouse = Warehouse.temporary(spark)
-    build_marts_and_form_101(Books.from_folder(spark, data_dir), warehouse, report_date)
+    build_marts_and_form_101(Books.from_folder(spark, data_dir), warehouse, report_date, opening_date)
     return warehouse.table(FORM_101).read()
 
 

@@ -7,7 +7,9 @@ stand for all chains. The search ends when nothing new arrives, however long the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,28 +46,28 @@ def _one_way_on(routes: DataFrame) -> DataFrame:
     return leading_on.groupBy("sender").agg(earliest).select("sender", "route.*")
 
 
-def _doubled(shortcuts: DataFrame) -> DataFrame:
-    """Each shortcut joined to the one that starts where it ends, if their days allow. An account has at most one."""
+def _ever_longer_shortcuts(routes: DataFrame) -> Iterator[DataFrame]:
+    """Routes of 2, 4, 8 and more transfers, each two of the previous length joined. An account starts at most one."""
     connects = F.expr("a.receiver = b.sender AND a.arrives <= b.departs AND a.sender != b.receiver")
-    return (
-        shortcuts.alias("a")
-        .join(shortcuts.alias("b"), connects)
-        .selectExpr("a.sender", "b.receiver", "a.departs", "b.arrives", "a.transfers + b.transfers AS transfers")
-        # A shortcut that circles would otherwise double for ever.
-        .where(f"transfers < {2**30}")
-    )
+    shortcuts, length = materialize(_one_way_on(routes)), 1
+    accounts = shortcuts.count()
+    # Anything longer than there are accounts would only go in circles.
+    while (length := 2 * length) <= accounts and not shortcuts.isEmpty():
+        joined = shortcuts.alias("a").join(shortcuts.alias("b"), connects)
+        shortcuts = materialize(
+            joined.selectExpr("a.sender", "b.receiver", "a.departs", "b.arrives", f"{length} AS transfers")
+        )
+        yield shortcuts
 
 
 def _follow_long_chains(frontier: DataFrame, routes: DataFrame) -> DataFrame:
-    """All further arrivals. Every step adds shortcuts twice as long, so a chain takes logarithmically many steps.
+    """All further arrivals. Every step adds longer shortcuts, so an unbranched chain takes logarithmically many.
 
     The plain routes stay, and a shortcut is a real chain, so shortcuts change the speed and never the result.
     """
-    known, shortcuts, all_routes = frontier, materialize(_one_way_on(routes)), [routes]
+    known, all_routes, shortcuts = frontier, [routes], _ever_longer_shortcuts(routes)
     while not frontier.isEmpty():
-        if not shortcuts.isEmpty():
-            shortcuts = materialize(_doubled(shortcuts))
-            all_routes.append(shortcuts)
+        all_routes.extend(islice(shortcuts, 1))
         frontier = materialize(_advance(frontier, _union(all_routes), known))
         known = materialize(known.unionByName(frontier))
     return known

@@ -8,6 +8,7 @@ totals, a row or two per slice, meet in one place.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -32,13 +33,10 @@ def with_row_number(rows: DataFrame, order_by: Sequence[str | Column], name: str
             f"monotonically_increasing_id() % {1 << _POSITION_BITS} + 1 AS _position",
         )
     )
-    before = (
-        sliced.groupBy("_slice")
-        .agg(F.expr("count(*) AS _rows"))
-        .selectExpr("_slice", "sum(_rows) OVER (ORDER BY _slice) - _rows AS _before")
-    )
-    # One row per shuffle partition.
-    return sliced.join(F.broadcast(before), "_slice").selectExpr(*rows.columns, f"_before + _position AS {name}")
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    before = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    offsets = f"array({', '.join(f'{count}L' for count in before)})"
+    return sliced.selectExpr(*rows.columns, f"{offsets}[_slice] + _position AS {name}")
 
 
 def _slice_count(rows: DataFrame) -> int:
@@ -68,19 +66,20 @@ def with_running_totals(
         .select("*", *_running_sums(totals, in_slice), ends_group.alias("_ends_group"))
     )
 
-    # Only the last group of a slice can go on in the next one, so this is one row per shuffle partition.
-    group = f"struct(true AS everything{''.join(f', {name}' for name in group_by)})"
+    # Only a slice's first and last group can reach into other slices, so this is two rows per shuffle partition.
+    group = f"struct({', '.join(['true AS everything', *group_by])})"
+    subtotal = f"struct({group} AS _group, {', '.join(totals)})"
+    earlier_slices = "PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carried = (
         sliced.where("_ends_group")
         .groupBy("_slice")
-        .agg(F.expr(f"max(struct({group} AS _group, {', '.join(totals)})) AS last"))
+        .agg(F.expr(f"array_distinct(array(min({subtotal}), max({subtotal}))) AS outer_groups"))
+        .selectExpr("_slice", "inline(outer_groups)")
         .selectExpr(
-            "last._group",
-            "lead(_slice) OVER (ORDER BY _slice) AS _next_slice",
-            *(f"sum(last.{name}) OVER (PARTITION BY last._group ORDER BY _slice) AS _{name}" for name in totals),
+            "_group", "_slice AS _into", *(f"sum({name}) OVER ({earlier_slices}) AS _{name}" for name in totals)
         )
     )
-    goes_on = F.expr(f"_slice = _next_slice AND {group} <=> _group")
+    goes_on = F.expr(f"_slice = _into AND {group} <=> _group")
     # The cast keeps a decimal total from growing so wide that adding to it would cost places.
     types = dict(sliced.dtypes)
     completed = (f"{name} + coalesce(CAST(_{name} AS {types[name]}), 0) AS {name}" for name in totals)

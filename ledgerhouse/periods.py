@@ -49,6 +49,12 @@ class Period:
     def of_day(cls, day: date) -> Period:
         return cls(day, day)
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """From `2018-01-01..2018-03-31`, or from a single day."""
+        first, _, last = text.partition("..")
+        return cls(date.fromisoformat(first), date.fromisoformat(last or first))
+
     @classmethod
     def reported_on(cls, report_date: date) -> Period:
         """The month that a report covers: the one before its date, which must be a month's first day."""

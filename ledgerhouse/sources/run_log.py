@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 import uuid
@@ -10,7 +11,6 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +60,6 @@ class LogEntry:
     error_message: str | None = None
     for_date: date | None = None
 
-    def as_text(self) -> dict[str, str | None]:
-        """The values as text, because Spark would read Arrow timestamps in the session's time zone."""
-        return {name: None if value is None else str(value) for name, value in asdict(self).items()}
-
 
 class RunLog:
     """Every append has a folder of its own, so that any number of jobs may log at the same time."""
@@ -75,11 +71,7 @@ class RunLog:
     def append(self, entries: DataFrame | Iterable[LogEntry]) -> None:
         """Add entries. Columns of the log that a DataFrame lacks are null."""
         if not isinstance(entries, DataFrame):
-            listed = [entry.as_text() for entry in entries]
-            if not listed:
-                return
-            # A few entries, at most one per day built, belong in one file.
-            entries = self.spark.createDataFrame(pa.Table.from_pylist(listed)).coalesce(1)
+            entries = self._as_frame(entries)
         values = dict.fromkeys(_ENTRY_COLUMNS, "NULL") | {name: name for name in entries.columns}
         entries.selectExpr(
             *(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in _ENTRY_COLUMNS.items()),
@@ -118,6 +110,12 @@ class RunLog:
         entries = self.spark.readStream.schema(_STORED_SCHEMA).parquet(self.path, recursiveFileLookup=True)
         return entries.selectExpr("appended_ns AS log_id", *_ENTRY_COLUMNS)
 
+    def _as_frame(self, entries: Iterable[LogEntry]) -> DataFrame:
+        """The entries as text, in a single partition. Unlike Python datetimes, text passes no time zone."""
+        listed = json.dumps([asdict(entry) for entry in entries], default=str)
+        shape = f"array<struct<{ddl(dict.fromkeys(_ENTRY_COLUMNS, 'string'))}>>"
+        return self.spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(listed), shape)))
+
     def _stored(self) -> DataFrame:
         if not Folder(self.spark, self.path).exists():
             return empty_table(self.spark, _ENTRY_COLUMNS | _ORDER_COLUMNS)

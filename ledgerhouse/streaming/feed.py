@@ -74,9 +74,8 @@ def landed_messages(warehouse: Warehouse) -> DataFrame:
         warehouse.spark.read.schema(ddl(spec.columns)).parquet(warehouse.path(spec)).withColumn("status", F.lit(status))
         for spec, status in ((ACCEPTED_MESSAGES, "accepted"), (QUARANTINED_MESSAGES, "quarantined"))
     )
-    return accepted.unionByName(quarantined, allowMissingColumns=True).select(
-        *POSTING_FEED.columns, "status", "reject_reason"
-    )
+    both = accepted.unionByName(quarantined, allowMissingColumns=True)
+    return both.select(*POSTING_FEED.columns, "status", "reject_reason")
 
 
 def start_lateness(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -53,7 +53,10 @@ def start_turnover(postings: DataFrame, books: Books, warehouse: Warehouse, ever
 def start_live_balances(
     feed: DataFrame, books: Books, warehouse: Warehouse, closed_day: date, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a live balance for each account that the stored corrected mart has on the last closed day."""
+    """Keep a live balance for each account that the stored corrected mart has on the last closed day.
+
+    The feed must hold exactly the postings that this day's balances lack, and a resumed job must name the same day.
+    """
     live = warehouse.table(LIVE_BALANCES)
     closed = (
         warehouse.table(CORRECTED_BALANCE_MART).read([closed_day]).withColumnRenamed("balance_out", "closed_balance")

@@ -51,3 +51,11 @@ def test_refused_data_and_wrong_usage_show_in_the_exit_status(run, tmp_path, cap
 def test_jobs_and_tables_can_be_listed(capsys):
     assert cli.main(["list"]) == 0
     assert {"form_101", "dm/dm_f101_round_f"} <= set(capsys.readouterr().out.split())
+
+
+def test_a_job_takes_its_arguments_from_the_command_line(run, spark, data_root, tmp_path):
+    command = f"run daily_rate_calendar --input {data_root}/sf0.001 --save {tmp_path}/rates --set".split()
+    assert cli.main([*command, "days=2018-02-01"]) == 2
+    assert cli.main([*command, "period=February"]) == 2
+    assert cli.main([*command, "period=2018-02-01..2018-02-02"]) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/rates").select("on_date").distinct(), zip(["2018-02-01", "2018-02-02"]))

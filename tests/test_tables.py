@@ -1,7 +1,7 @@
 """Warehouse tables, the run log and scratch space."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -130,6 +130,13 @@ def test_truncating_appends_one_log_row(warehouse, table):
     )
 
 
+def test_log_entries_keep_their_times_and_text(warehouse):
+    skipped_by_clock_change = datetime(2018, 3, 11, 2, 30, 0, 1)
+    message = 'it\'s "${odd}"\\\nё'
+    warehouse.log.append([LogEntry("STEP", skipped_by_clock_change, None, "FAILED", 2**40, message, MONDAY)])
+    assert_rows(warehouse.log.read(), [("STEP", skipped_by_clock_change, None, "FAILED", 2**40, message, MONDAY, None)])
+
+
 def test_a_failing_step_is_logged_with_its_error(warehouse):
     with pytest.raises(KeyError), warehouse.log.watching("STEP"):
         raise KeyError("lost")
