@@ -24,7 +24,7 @@ from ledgerhouse.monitoring import history, incidents
 from ledgerhouse.network import centrality, cycles, groups, tracing
 from ledgerhouse.plans import deliveries, late_postings, period_close
 from ledgerhouse.schemas import TableSpec, copy_of, per_delivery
-from ledgerhouse.streaming import feed, live_marts, runs
+from ledgerhouse.streaming import bursts, feed, live_marts, runs
 
 _JOBS = (
     layouts.extract_file_profile,
@@ -115,7 +115,7 @@ _JOBS = (
     incidents.load_duration_model,
     feed.stream_posting_ingest,
     feed.stream_booking_lateness,
-    feed.stream_account_bursts,
+    bursts.stream_account_bursts,
     live_marts.stream_account_turnover,
     live_marts.stream_account_balances,
     runs.stream_run_monitor,
@@ -134,7 +134,7 @@ _TABLES = (
     report_import.CURRENT_REPORTS,
     live_marts.LIVE_BALANCES,
     feed.HOURLY_LATENESS,
-    feed.BURSTS,
+    bursts.DEBIT_RUNS,
     quality.REJECTED_LINES,
     report_import.REFUSED_REPORTS,
     balances.BLOCKED_ACCOUNTS,

@@ -35,7 +35,7 @@ from ledgerhouse.sources.database import Database
 from ledgerhouse.sources.inputs import read_input
 from ledgerhouse.sources.text_files import SOLE_DELIVERY, read_landing, read_reports
 from ledgerhouse.sources.warehouse import Warehouse
-from ledgerhouse.streaming import feed, live_marts, runs
+from ledgerhouse.streaming import bursts, feed, live_marts, runs
 from ledgerhouse.streaming.runner import await_all, read_stream
 
 
@@ -197,10 +197,10 @@ def _truncate(call: Call) -> None:
 
 @_command("compact", "table", "--warehouse")
 def _compact(call: Call) -> None:
-    """Rewrite a table's small writes as one, and print the folders that it no longer needs."""
+    """Rewrite a table's small writes as one, and print the paths that it no longer needs."""
     table = call.store.table(call.table)
     table.compact()
-    print(*table.unused_folders(), sep="\n")
+    print(*table.unused_paths(), sep="\n")
 
 
 @_command("export", "table", "--warehouse", "--output")
@@ -244,7 +244,7 @@ def _to_database(call: Call) -> None:
 def _follow_feed(call: Call) -> None:
     """Land the posting feed, and keep its lateness figures and bursts of debits current."""
     arguments = (read_stream(call.spark, call.input, POSTING_FEED), call.store, call.every)
-    await_all(*feed.start_landing(*arguments), feed.start_lateness(*arguments), feed.start_bursts(*arguments))
+    await_all(*feed.start_landing(*arguments), feed.start_lateness(*arguments), bursts.start_bursts(*arguments))
 
 
 @_command("follow-turnover", *_BOOKS, "--input", "--every")

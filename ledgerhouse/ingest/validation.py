@@ -76,7 +76,7 @@ def _file_findings(staged: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 
 
 def validate_extracts(lines: DataFrame, specs: Sequence[TableSpec]) -> ValidatedExtracts:
-    """Judge each delivery's files for these tables as if they were loaded one after another.
+    """Decide on each delivery's files for these tables as if they were loaded one after another.
 
     If a file is absent, it is 'MISSING' and the others are 'SKIPPED'. Otherwise the first file with a bad header,
     a null required value, an over-long text or a repeated key is 'FAILED'; those before it are 'COMPLETED' and

@@ -58,16 +58,25 @@ def current_export(spark: SparkSession, export_dir: str) -> str:
 
 def _read_cells(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Every cell as text under its header name. A typed read would bind by position and accept `1,5` as 15."""
-    first_line = spark.read.text(path, lineSep="\n").first()
+    lines = spark.read.text(path, lineSep="\n")
+    first_line = lines.first()
     header = first_line.value if first_line else ""
     names = next(csv.reader([header]), [])
     if not names or len(set(names)) < len(names) or not set(names) <= set(columns):
         raise ImportRefused(f"the header of {path} must list distinct columns of the table, but is {header!r}")
+
+    # A line that leaves a quote open goes on in the next. Only then must each file be read by a single task.
+    spans_lines, has_blank_line = lines.selectExpr(
+        """bool_or((length(value) - length(replace(value, '"'))) % 2 = 1)""", r"bool_or(value RLIKE r'^\s*\z')"
+    ).first()
+    if has_blank_line and not spans_lines and len(names) > 1:
+        raise ImportRefused(f"{path} is refused: it has a blank line")
+
     reader = spark.read.schema(ddl(dict.fromkeys([*names, _MALFORMED], "string"))).options(
         **_DIALECT,
         enforceSchema=False,
         columnNameOfCorruptRecord=_MALFORMED,
-        multiLine=any(columns[name] == "string" for name in names),
+        multiLine=spans_lines or has_blank_line,
         lineSep="\r\n" if header.endswith("\r") else "\n",
     )
     return reader.csv(path)

@@ -9,7 +9,7 @@ that make up the table:
     <table>/manifest/<version>.json
 
 A job that stops half way has published nothing, and a job may read the table that it is replacing. Nothing
-is ever deleted here; `Table.unused_folders` tells a retention policy what may go. A table has one writer at
+is ever deleted here; `Table.unused_paths` tells a retention policy what may go. A table has one writer at
 a time.
 """
 
@@ -31,6 +31,9 @@ from ledgerhouse.operators.skew import regroupable, splittable
 from ledgerhouse.schemas import TableSpec, ddl
 from ledgerhouse.sources.folders import Folder
 
+# The name under which Spark stores the partition of null values.
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
@@ -139,18 +142,19 @@ class Table:
     def compact(self, max_batches: int = 1) -> None:
         """Rewrite what lies in more than `max_batches` writes: only those days where that suffices, else all."""
         batches = self._published().batches
-        if self.spec.day_column and all(batch.keys_in == "rows" for batch in batches):
-            writes = Counter(day for batch in batches for day in batch.days)
+        writes = Counter(day for batch in batches for day in batch.days or ())
+        if writes and _NULL_DAY not in writes and all(batch.keys_in == "rows" for batch in batches):
             if crowded := [date.fromisoformat(day) for day, count in writes.items() if count > max_batches]:
                 self.replace_days(self.read(crowded), crowded)
         elif len(batches) > max_batches:
             self.replace_all(self.read())
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, which a new reader would not open."""
+    def unused_paths(self) -> list[str]:
+        """Replaced or unfinished writes and old manifests, which a new reader would not open."""
         used = {f"batch={batch.number}" for batch in self._published().batches}
-        stored = [(area, name) for area in ("rows", "keys") for name in self._folder.names(f"{area}/batch=*")]
-        return [f"{self._folder.path}/{area}/{name}" for area, name in stored if name not in used]
+        writes = [(area, name) for area in ("rows", "keys") for name in self._folder.names(f"{area}/batch=*")]
+        manifests = [("manifest", name) for name in self._folder.names("manifest/*.json")[:-1]]
+        return [f"{self._folder.path}/{area}/{name}" for area, name in writes + manifests if name not in used]
 
     def _published(self) -> _Manifest:
         name = self._folder.last_match("manifest/*.json")

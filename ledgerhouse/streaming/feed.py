@@ -1,4 +1,4 @@
-"""Jobs on the posting feed alone: landing it, watching its lateness and spotting bursts of debits."""
+"""Landing the posting feed, and watching how late its postings are."""
 
 from __future__ import annotations
 
@@ -8,19 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerhouse.functions.times import minutes_since_epoch, start_of_hour
-from ledgerhouse.schemas import MONEY, POSTINGS, POSTING_FEED, TableSpec, ddl
+from ledgerhouse.functions.times import start_of_hour
+from ledgerhouse.schemas import POSTINGS, POSTING_FEED, TableSpec, ddl
 from ledgerhouse.sources.warehouse import Warehouse
-from ledgerhouse.streaming.runner import (
-    await_all,
-    computed,
-    each_message_once,
-    read_stream,
-    replace_groups,
-    start,
-    start_upserting,
-    upsert,
-)
+from ledgerhouse.streaming.runner import await_all, each_message_once, read_stream, start, start_upserting
 
 # These two only ever grow, and are written by Spark's own exactly-once file sink. Read them with `landed_messages`.
 ACCEPTED_MESSAGES = replace(POSTING_FEED, name="feed_postings")
@@ -39,21 +30,6 @@ HOURLY_LATENESS = TableSpec(
     key=("hour_start",),
 )
 
-BURST_GAP_MINUTES = 30
-MIN_BURST_MESSAGES = 5
-BURSTS = TableSpec(
-    "dm",
-    "debit_bursts",
-    {
-        "account_rk": "bigint",
-        "first_at": "timestamp_ntz",
-        "last_at": "timestamp_ntz",
-        "messages": "bigint",
-        "debet_amount": MONEY,
-    },
-)
-DEBIT_SLOTS = TableSpec("dm", "debit_slots", {**BURSTS.columns, "slot": "bigint"}, key=("account_rk", "slot"))
-
 
 def start_landing(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
     """Append each message once: to the feed's postings, or to quarantine if it lacks its date or an account."""
@@ -96,52 +72,6 @@ def start_lateness(feed: DataFrame, warehouse: Warehouse, every: str | None = No
     return start_upserting(hourly, warehouse, HOURLY_LATENESS, every)
 
 
-def bursts_from_slots(slots: DataFrame) -> DataFrame:
-    """Chain each account's slots into bursts, and keep the bursts that are large enough."""
-    in_order = "OVER (PARTITION BY account_rk ORDER BY slot)"
-    return (
-        slots.selectExpr("*", f"first_at - lag(last_at) {in_order} > INTERVAL {BURST_GAP_MINUTES} MINUTES AS after_gap")
-        .selectExpr("*", f"count_if(after_gap) {in_order} AS burst")
-        .groupBy("account_rk", "burst")
-        .agg(
-            F.expr("min(first_at) AS first_at"),
-            F.expr("max(last_at) AS last_at"),
-            F.expr("sum(messages) AS messages"),
-            F.expr("sum(debet_amount) AS debet_amount"),
-        )
-        .where(f"messages >= {MIN_BURST_MESSAGES}")
-    )
-
-
-def start_bursts(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep a table of bursts: runs of debits on one account with no gap over half an hour.
-
-    The stream sums debits per account and half-hour slot. No gap fits inside a slot, so bursts are chains of
-    whole slots, of which even the busiest account has 48 a day. A late message may link two bursts, so each
-    micro-batch redraws the bursts of the accounts that it touches.
-    """
-    slots, bursts = warehouse.table(DEBIT_SLOTS), warehouse.table(BURSTS)
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        with computed(batch) as changed:
-            upsert(slots, changed)
-            accounts = changed.select("account_rk").distinct()
-            replace_groups(bursts, bursts_from_slots(slots.read().join(accounts, "account_rk", "left_semi")), accounts)
-
-    slot = f"floor({minutes_since_epoch('booked_at')} / {BURST_GAP_MINUTES})"
-    totals = (
-        each_message_once(feed.where("debet_account_rk IS NOT NULL"))
-        .groupBy(F.expr("debet_account_rk AS account_rk"), F.expr(f"{slot} AS slot"))
-        .agg(
-            F.expr("min(booked_at) AS first_at"),
-            F.expr("max(booked_at) AS last_at"),
-            F.expr("count(*) AS messages"),
-            F.expr("sum(debet_amount) AS debet_amount"),
-        )
-    )
-    return start(totals.writeStream.outputMode("update").foreachBatch(apply), warehouse, BURSTS.name, every)
-
-
 def stream_posting_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the whole feed, and read every message back with its status."""
     warehouse = Warehouse.temporary(spark)
@@ -154,10 +84,3 @@ def stream_booking_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     start_lateness(read_stream(spark, data_dir, POSTING_FEED), warehouse).awaitTermination()
     return warehouse.table(HOURLY_LATENESS).read()
-
-
-def stream_account_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the feed to its end, and read the bursts of debits."""
-    warehouse = Warehouse.temporary(spark)
-    start_bursts(read_stream(spark, data_dir, POSTING_FEED), warehouse).awaitTermination()
-    return warehouse.table(BURSTS).read()

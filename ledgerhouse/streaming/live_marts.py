@@ -17,6 +17,7 @@ from ledgerhouse.operators.versions import ACCOUNT_HISTORY, join_in_force
 from ledgerhouse.periods import FIRST_QUARTER, Period
 from ledgerhouse.schemas import MONEY, POSTINGS, POSTING_FEED, TableSpec
 from ledgerhouse.sources.books import Books, distinct_days
+from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.warehouse import Warehouse
 from ledgerhouse.streaming.runner import computed, each_message_once, read_stream, start, upsert
 
@@ -58,16 +59,15 @@ def start_live_balances(
     The feed must hold exactly the postings that this day's balances lack, and a resumed job must name the same day.
     """
     live = warehouse.table(LIVE_BALANCES)
-    closed = (
-        warehouse.table(CORRECTED_BALANCE_MART).read([closed_day]).withColumnRenamed("balance_out", "closed_balance")
-    )
+    last_day = warehouse.table(CORRECTED_BALANCE_MART).read([closed_day])
+    typed = join_in_force(last_day, books.accounts, ACCOUNT_HISTORY, ["char_type"], days=[closed_day])
+    closed = materialize(typed.selectExpr("account_rk", "char_type", "balance_out AS closed_balance"))
     if not live.was_written():
         live.replace_all(closed.selectExpr("*", "0 AS legs", "closed_balance AS live_balance"))
-    typed = join_in_force(closed, books.accounts, ACCOUNT_HISTORY, ["char_type"], days=[closed_day])
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with computed(batch) as changed:
-            moved = typed.join(changed, "account_rk")
+            moved = closed.join(changed, "account_rk")
             upsert(live, moved.selectExpr("*", f"closed_balance + {balance_change('net_debit')} AS live_balance"))
 
     totals = (

@@ -52,12 +52,6 @@ def upsert(table: Table, rows: DataFrame, token: str | None = None) -> None:
     table.compact(MAX_PENDING_WRITES)
 
 
-def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> None:
-    """Write the groups that a micro-batch has redrawn, and keep the table quick to read."""
-    table.replace_groups(rows, groups)
-    table.compact(MAX_PENDING_WRITES)
-
-
 @contextmanager
 def computed(batch: DataFrame) -> Iterator[DataFrame]:
     """A micro-batch of a stateful stream, run to its end exactly once however often, or little, it is then read."""

@@ -141,7 +141,9 @@ def report_lines(rng: random.Random) -> list[tuple]:
 
 def _moment(rng: random.Random, steps: int) -> datetime:
     """A time in the night in which New York's clocks skip an hour."""
-    return datetime(2018, 3, 11) + timedelta(minutes=15 * rng.randrange(steps), microseconds=rng.choice([0, 0, 0, 1]))
+    return datetime(2018, 3, 10, 20) + timedelta(
+        minutes=15 * rng.randrange(steps), microseconds=rng.choice([0, 0, 0, 1])
+    )
 
 
 def posting_feed(rng: random.Random, accounts: int) -> list[tuple]:

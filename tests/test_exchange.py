@@ -44,8 +44,9 @@ def test_an_export_quotes_only_where_needed_and_becomes_the_current_one(spark, t
     assert file.read_bytes().decode() == expected
 
 
-def test_a_repeated_round_trip_loses_and_doubles_nothing(spark, warehouse, tmp_path):
-    texts = ["#first", "\ufeffmarked", "note", "\n", "\r\n\r", '"', "\\", "null", "\0", " ", "я,\n" * 400_000, None]
+@pytest.mark.parametrize("several_lines", [[], ["\n", "\r\n\r", "я,\n" * 400_000]])
+def test_a_repeated_round_trip_loses_and_doubles_nothing(spark, warehouse, tmp_path, several_lines):
+    texts = ["#first", "\ufeffmarked", "note", "a\rb", "\r", '"', "\\", "null", "\0", " ", None, *several_lines]
     rows = [(text, "0001-01-01" if text else None, None) for text in texts]
     for _ in range(2):
         copy = csv_round_trip(frame(spark, NOTES.columns, rows), NOTES, warehouse, str(tmp_path / "out"))
@@ -65,6 +66,8 @@ def test_an_import_binds_by_name_and_appends(notes, tmp_path):
         ["note,amount\nshort\n"],
         ["note,amount\nlong,1,2\n"],
         ["day,amount\n2018-01-01\n"],
+        ["note,amount\na,1\n\nb,2\n"],
+        ['note,amount\n"two\nlines",1,2\n'],
         ["note,Amount\na,1\n"],
         ["note,note\na,b\n"],
         ["note,amount\n1,2\n", "amount,note\n1,2\n"],

@@ -5,6 +5,7 @@ micro-batch, as if it had died just before, so on its restart Spark hands it the
 """
 
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,9 +16,9 @@ from ledgerhouse.marts.turnover import CORRECTED_TURNOVER_MART
 from ledgerhouse.periods import FIRST_QUARTER, Period
 from ledgerhouse.schemas import POSTINGS, POSTING_FEED, RUN_LOG
 from ledgerhouse.sources.books import Books
-from ledgerhouse.streaming import feed, live_marts, runner, runs
+from ledgerhouse.streaming import bursts, feed, live_marts, runner, runs
 from tests.awkward_data import awkward_tables
-from tests.support import arrow_table, assert_as_defined, settings, write_inputs
+from tests.support import arrow_table, assert_as_defined, assert_rows, settings, write_inputs
 
 TABLES = awkward_tables(seed=4)
 
@@ -31,13 +32,14 @@ def data_dir(tmp_path_factory):
 def follow(spark, tmp_path, warehouse, monkeypatch):
     monkeypatch.setattr(runner, "MAX_PENDING_WRITES", 2)
 
-    def run(spec, start_jobs):
+    def run(spec, start_jobs, files=None):
         rows = random.Random(0).sample(TABLES[spec.name], len(TABLES[spec.name]))
+        files = files or [rows[0::3], rows[1::3], rows[2::3]]
         arrivals = tmp_path / "arrivals" / f"{spec.name}.parquet"
         arrivals.mkdir(parents=True)
         for parts in ([0, 1], [2]):
             for part in parts:
-                pq.write_table(arrow_table(spec.columns, rows[part::3]), arrivals / f"{part}.parquet")
+                pq.write_table(arrow_table(spec.columns, files[part]), arrivals / f"{part}.parquet")
             for name in ("1", ".1.crc"):
                 for commit in Path(warehouse.root).glob(f"streams/*/commits/{name}"):
                     commit.unlink()
@@ -58,8 +60,18 @@ def test_lateness(follow, warehouse, data_dir):
 
 
 def test_bursts(follow, warehouse, data_dir):
-    follow(POSTING_FEED, lambda stream: [feed.start_bursts(stream, warehouse)])
-    assert_as_defined(warehouse.table(feed.BURSTS).read().toArrow(), "stream_account_bursts", data_dir)
+    follow(POSTING_FEED, lambda stream: [bursts.start_bursts(stream, warehouse)])
+    assert_as_defined(bursts.read_bursts(warehouse).toArrow(), "stream_account_bursts", data_dir)
+
+
+def test_a_late_message_links_a_burst_of_several_days_to_the_next_one(follow, warehouse):
+    def message(step):
+        return (step, datetime(2018, 4, 1) + step * timedelta(minutes=30), None, None, 7, None, 1)
+
+    midnight = 3 * 48
+    files = [map(message, range(midnight)), map(message, range(midnight + 1, 250)), [message(midnight), message(0)]]
+    follow(POSTING_FEED, lambda stream: [bursts.start_bursts(stream, warehouse)], files)
+    assert_rows(bursts.read_bursts(warehouse), [(7, message(0)[1], message(249)[1], 250, 250)])
 
 
 def test_run_monitor(follow, warehouse, data_dir):

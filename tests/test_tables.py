@@ -88,10 +88,17 @@ def test_upserts_merge_by_key_and_survive_compaction(warehouse, rows, day_column
     assert_rows(table.read(), expected)
     table.compact()
     assert_rows(table.read(), expected)
-    unused = table.unused_folders()
+    unused = table.unused_paths()
     assert unused and not any(folder in file for folder in unused for file in table.read().inputFiles())
 
 
+def test_rows_without_a_day_are_kept(table, rows):
+    for owner in (8, 9):
+        table.append(rows((None, owner, "undated")))
+    table.compact()
+    assert_rows(table.read(), [*STORED, (None, 8, "undated"), (None, 9, "undated")])
+
+
 def test_a_retried_upsert_does_nothing_even_after_compaction(table, rows):
     table.upsert(rows((MONDAY, 1, "once")), token="7")
     table.compact()
