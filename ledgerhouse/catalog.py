@@ -148,3 +148,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {job.__name__: job f
 TABLES: dict[str, TableSpec] = {
     f"{spec.layer}/{spec.name}": spec for table in _TABLES for spec in (table, copy_of(table))
 }
+# What can be read like a table, but not written as one.
+VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "ds/feed_messages": feed.landed_messages,
+    "dm/debit_bursts": bursts.read_bursts,
+    "logs/etl_logs": lambda warehouse: warehouse.log.numbered(),
+}

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhouse.catalog import JOBS, TABLES
+from ledgerhouse.catalog import JOBS, TABLES, VIEWS
 from ledgerhouse.errors import DataError
 from ledgerhouse.exchange.report_edits import EDITS_PER_FILE, SEED, edit_and_reload
 from ledgerhouse.exchange.report_import import append_reports, raise_on_refusal, reload_reports
@@ -45,12 +45,20 @@ def _table(name: str) -> TableSpec:
     return TABLES[name]
 
 
+def _readable(name: str) -> Callable[[Warehouse], DataFrame]:
+    if name in VIEWS:
+        return VIEWS[name]
+    spec = _table(name)
+    return lambda warehouse: warehouse.table(spec).read()
+
+
 _EXTRACTS = {spec.name: spec for spec in DETAIL_TABLES}
 _READERS = {date: date.fromisoformat, Period: Period.parse, int: int, float: float, Decimal: Decimal, str: str}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "job": {"choices": JOBS, "metavar": "JOB"},
     "table": {"type": _table, "help": "a stored table, such as dm/dm_f101_round_f"},
+    "read": {"type": _readable, "metavar": "table", "help": "a stored table or a view, such as logs/etl_logs"},
     "--warehouse": {"required": True, "help": "the warehouse folder"},
     "--input": {"required": True, "help": "the folder or file to read"},
     "--output": {"required": True, "help": "the folder to write"},
@@ -183,10 +191,10 @@ def _restate(call: Call) -> None:
     restate_corrected_balances(call.ledger, call.store, late, call.period)
 
 
-@_command("show", "table", "--warehouse", "--save")
+@_command("show", "read", "--warehouse", "--save")
 def _show(call: Call) -> None:
     """Show a stored table, or save it as plain Parquet."""
-    call.hand_over(call.store.table(call.table).read())
+    call.hand_over(call.read(call.store))
 
 
 @_command("truncate", "table", "--warehouse")
@@ -203,10 +211,10 @@ def _compact(call: Call) -> None:
     print(*table.unused_paths(), sep="\n")
 
 
-@_command("export", "table", "--warehouse", "--output")
+@_command("export", "read", "--warehouse", "--output")
 def _export(call: Call) -> None:
     """Export a table as CSV, and print the folder of the files."""
-    print(export_csv(call.store.table(call.table).read(), call.output))
+    print(export_csv(call.read(call.store), call.output))
 
 
 @_command("import", "table", "--warehouse", "--input", "--replace")
@@ -234,10 +242,10 @@ def _edit_reports(call: Call) -> None:
     call.hand_over(edit_and_reload(call.input, call.output, call.store, call.edits, call.seed))
 
 
-@_command("to-database", "table", "--warehouse", "--url", "--into")
+@_command("to-database", "read", "--warehouse", "--url", "--into")
 def _to_database(call: Call) -> None:
     """Replace the contents of a database table by those of a stored table."""
-    Database(call.spark, call.url).replace_table(call.into, call.store.table(call.table).read())
+    Database(call.spark, call.url).replace_table(call.into, call.read(call.store))
 
 
 @_command("follow-feed", "--input", "--warehouse", "--every")
@@ -298,6 +306,7 @@ def _list(_: Call) -> None:
     for name, job in JOBS.items():
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
     print("\nTables, each with a copy <table>_v2:", *(name for name in TABLES if not name.endswith("_v2")), sep="\n")
+    print("\nViews:", *VIEWS, sep="\n")
 
 
 def _parser() -> ArgumentParser:

@@ -65,20 +65,19 @@ def _read_cells(spark: SparkSession, path: str, columns: Mapping[str, str]) -> D
     if not names or len(set(names)) < len(names) or not set(names) <= set(columns):
         raise ImportRefused(f"the header of {path} must list distinct columns of the table, but is {header!r}")
 
-    # A line that leaves a quote open goes on in the next. Only then must each file be read by a single task.
-    spans_lines, has_blank_line = lines.selectExpr(
-        """bool_or((length(value) - length(replace(value, '"'))) % 2 = 1)""", r"bool_or(value RLIKE r'^\s*\z')"
+    # Only a line break inside a cell makes each file a single task. Spark's reader would skip a blank line.
+    open_quote = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
+    has_breaks, has_blank_line = lines.selectExpr(
+        rf"bool_or({open_quote} OR value RLIKE r'(?s)\r.')", r"bool_or(value RLIKE r'^[\x00-\x20]*\z')"
     ).first()
-    if has_blank_line and not spans_lines and len(names) > 1:
+    if has_blank_line and not has_breaks and len(names) > 1:
         raise ImportRefused(f"{path} is refused: it has a blank line")
 
-    reader = spark.read.schema(ddl(dict.fromkeys([*names, _MALFORMED], "string"))).options(
-        **_DIALECT,
-        enforceSchema=False,
-        columnNameOfCorruptRecord=_MALFORMED,
-        multiLine=spans_lines or has_blank_line,
-        lineSep="\r\n" if header.endswith("\r") else "\n",
-    )
+    reader = spark.read.schema(ddl(dict.fromkeys([*names, _MALFORMED], "string")))
+    reader = reader.options(**_DIALECT, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED)
+    if has_breaks or has_blank_line:
+        # Without an explicit line end, the reader would normalise the breaks inside cells.
+        reader = reader.options(multiLine=True, lineSep="\r\n" if header.endswith("\r") else "\n")
     return reader.csv(path)
 
 

@@ -98,6 +98,9 @@ class Table:
     def was_written(self) -> bool:
         return self._published().version > 0
 
+    def last_token(self) -> str | None:
+        return self._published().last_token
+
     def append(self, rows: DataFrame) -> None:
         current = self._published()
         self._publish(current, [*current.batches, self._write(rows, current)])
@@ -139,15 +142,18 @@ class Table:
     def truncate(self) -> None:
         self._publish(replace(self._published(), last_token=None), [])
 
-    def compact(self, max_batches: int = 1) -> None:
-        """Rewrite what lies in more than `max_batches` writes: only those days where that suffices, else all."""
+    def compact(self, max_batches: int = 1, *, keep: str | None = None) -> None:
+        """Rewrite what lies in more than `max_batches` writes: only those days where that suffices, else all.
+
+        Rewritten rows that don't meet the condition `keep` are dropped.
+        """
         batches = self._published().batches
         writes = Counter(day for batch in batches for day in batch.days or ())
         if writes and _NULL_DAY not in writes and all(batch.keys_in == "rows" for batch in batches):
             if crowded := [date.fromisoformat(day) for day, count in writes.items() if count > max_batches]:
-                self.replace_days(self.read(crowded), crowded)
+                self.replace_days(self.read(crowded, where=keep), crowded)
         elif len(batches) > max_batches:
-            self.replace_all(self.read())
+            self.replace_all(self.read(where=keep))
 
     def unused_paths(self) -> list[str]:
         """Replaced or unfinished writes and old manifests, which a new reader would not open."""

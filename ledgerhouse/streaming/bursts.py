@@ -17,11 +17,11 @@ from ledgerhouse.functions.times import minutes_since_epoch
 from ledgerhouse.periods import ONE_DAY, sql_date
 from ledgerhouse.schemas import MONEY, POSTING_FEED, TableSpec
 from ledgerhouse.sources.warehouse import Warehouse
-from ledgerhouse.streaming.runner import computed, each_message_once, read_stream, start, upsert
+from ledgerhouse.streaming.runner import computed, each_message_once, read_stream, start_adding, upsert
 
 GAP_MINUTES = 30
 MIN_MESSAGES = 5
-# A run that has been absorbed by another stays behind with zero messages.
+# A run that has been absorbed by another stays behind with zero messages until its day is compacted.
 DEBIT_RUNS = TableSpec(
     "dm",
     "debit_runs",
@@ -76,16 +76,16 @@ def start_bursts(feed: DataFrame, warehouse: Warehouse, every: str | None = None
     """Keep the runs current. A micro-batch reads only those that end late enough for it to touch them."""
     runs = warehouse.table(DEBIT_RUNS)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, token: str) -> None:
         with computed(batch) as messages:
             earliest = messages.selectExpr("CAST(min(booked_at) AS date)").first()[0] or date.max
             recent = runs.read(where=f"last_day >= {sql_date(earliest - ONE_DAY)} AND messages > 0")
             slots = _slots(messages)
             touched = recent.join(slots, "account_rk", "left_semi")
-            upsert(runs, _merge(touched, slots), token=f"micro-batch {batch_id}")
+            upsert(runs, _merge(touched, slots), token, keep="messages > 0")
 
     debits = each_message_once(feed.where("debet_account_rk IS NOT NULL"))
-    return start(debits.writeStream.foreachBatch(apply), warehouse, DEBIT_RUNS.name, every)
+    return start_adding(debits, add, warehouse, DEBIT_RUNS, every)
 
 
 def read_bursts(warehouse: Warehouse, min_messages: int = MIN_MESSAGES) -> DataFrame:

@@ -19,7 +19,7 @@ from ledgerhouse.schemas import MONEY, POSTINGS, POSTING_FEED, TableSpec
 from ledgerhouse.sources.books import Books, distinct_days
 from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.warehouse import Warehouse
-from ledgerhouse.streaming.runner import computed, each_message_once, read_stream, start, upsert
+from ledgerhouse.streaming.runner import computed, each_message_once, read_stream, start, start_adding, upsert
 
 LIVE_BALANCES = TableSpec(
     "dm",
@@ -38,7 +38,7 @@ def start_turnover(postings: DataFrame, books: Books, warehouse: Warehouse, ever
     mart = warehouse.table(CORRECTED_TURNOVER_MART)
     key = list(mart.spec.key)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, token: str) -> None:
         days = distinct_days(batch, "oper_date")
         stored = mart.read(days).selectExpr(*key, *(f"{side}_amount AS stored_{side}" for side in SIDES))
         totals = (
@@ -46,9 +46,9 @@ def start_turnover(postings: DataFrame, books: Books, warehouse: Warehouse, ever
             for side in SIDES
         )
         sums = daily_sums(posting_legs(batch)).where(HAS_AMOUNT).join(stored, key, "left").selectExpr(*key, *totals)
-        upsert(mart, value_daily_sums(sums, books, days), token=f"micro-batch {batch_id}")
+        upsert(mart, value_daily_sums(sums, books, days), token)
 
-    return start(postings.writeStream.foreachBatch(apply), warehouse, mart.spec.name, every)
+    return start_adding(postings, add, warehouse, CORRECTED_TURNOVER_MART, every)
 
 
 def start_live_balances(

@@ -10,7 +10,7 @@ short, and every sink here gives the same table whether it sees a batch once or
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerhouse.schemas import TableSpec, ddl
 from ledgerhouse.session import with_defaults
+from ledgerhouse.sources.folders import Folder
 from ledgerhouse.sources.tables import Table
 from ledgerhouse.sources.warehouse import Warehouse
 
@@ -25,6 +26,7 @@ from ledgerhouse.sources.warehouse import Warehouse
 MAX_PENDING_WRITES = 16
 MAX_BYTES_PER_BATCH = 512 * 2**30
 
+_CHECKPOINTS = "streams"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,10 +48,10 @@ def each_message_once(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["message_id"])
 
 
-def upsert(table: Table, rows: DataFrame, token: str | None = None) -> None:
+def upsert(table: Table, rows: DataFrame, token: str | None = None, keep: str | None = None) -> None:
     """Write a micro-batch's changed rows, and keep the table quick to read."""
     table.upsert(rows, token=token)
-    table.compact(MAX_PENDING_WRITES)
+    table.compact(MAX_PENDING_WRITES, keep=keep)
 
 
 @contextmanager
@@ -68,7 +70,7 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     # Every shuffle partition gets a state store of its own, and adaptive execution cannot merge those.
     one_per_core = {"spark.sql.shuffle.partitions": str(warehouse.spark.sparkContext.defaultParallelism)}
     with with_defaults(warehouse.spark, _STATE_SETTINGS | one_per_core):
-        return writer.trigger(**trigger).option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
+        return writer.trigger(**trigger).option("checkpointLocation", f"{warehouse.root}/{_CHECKPOINTS}/{name}").start()
 
 
 def start_upserting(totals: DataFrame, warehouse: Warehouse, spec: TableSpec, every: str | None) -> StreamingQuery:
@@ -77,6 +79,17 @@ def start_upserting(totals: DataFrame, warehouse: Warehouse, spec: TableSpec, ev
     return start(writer, warehouse, spec.name, every)
 
 
+def start_adding(
+    rows: DataFrame, add: Callable[[DataFrame, str], None], warehouse: Warehouse, spec: TableSpec, every: str | None
+) -> StreamingQuery:
+    """Start a job that adds each micro-batch to stored totals. `add` also gets the token to publish it under."""
+    has_checkpoint = Folder(warehouse.spark, warehouse.root).exists(f"{_CHECKPOINTS}/{spec.name}/offsets")
+    if warehouse.table(spec).last_token() and not has_checkpoint:
+        raise ValueError(f"{spec.name} has lost its checkpoint and would count rows twice; truncate it to start over")
+    writer = rows.writeStream.foreachBatch(lambda batch, number: add(batch, f"micro-batch {number}"))
+    return start(writer, warehouse, spec.name, every)
+
+
 def await_all(*jobs: StreamingQuery) -> None:
     """Wait until all jobs have ended. If one fails, the others are stopped and its error is raised."""
     running = list(jobs)

@@ -32,6 +32,8 @@ def test_from_extracts_to_an_edited_and_reimported_report(run, spark, warehouse,
     assert run(f"edit-reports --input {exported} --output {tmp_path}/edited --save {tmp_path}/edits") == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/edits").select("line_no"), [(2,)])
 
+    assert run("show logs/etl_logs") == 0
+    assert "LOAD_ft_posting_f" in capsys.readouterr().out
     assert cli.main(["run", "run_log_history", "--input", warehouse.root, "--save", f"{tmp_path}/log"]) == 0
     log = spark.read.parquet(f"{tmp_path}/log").orderBy("row_no").collect()
     assert (log[0].process_name, log[-1].process_name) == ("ETL_PROCESS", "FILL_F101_ROUND_F for 2018-02-01")

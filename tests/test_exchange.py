@@ -58,6 +58,11 @@ def test_an_import_binds_by_name_and_appends(notes, tmp_path):
     assert_rows(notes.read(), [OLD_NOTE, (" kept ", None, 0), (None, None, None)])
 
 
+def test_mixed_line_ends_lose_no_row(notes, tmp_path):
+    import_csv(write_files(tmp_path / "in", {"a.csv": "note\r\nx\ny\r\nz\n"}), notes, replace=True)
+    assert_rows(notes.read().select("note"), zip("xyz"))
+
+
 @pytest.mark.parametrize(
     "files",
     [
@@ -68,6 +73,7 @@ def test_an_import_binds_by_name_and_appends(notes, tmp_path):
         ["day,amount\n2018-01-01\n"],
         ["note,amount\na,1\n\nb,2\n"],
         ['note,amount\n"two\nlines",1,2\n'],
+        ["note,amount\na,1\n\0\0\0\nb,2\n"],
         ["note,Amount\na,1\n"],
         ["note,note\na,b\n"],
         ["note,amount\n1,2\n", "amount,note\n1,2\n"],

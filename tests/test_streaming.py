@@ -90,3 +90,10 @@ def test_live_balances(spark, follow, warehouse, data_dir):
     build_corrected_balances(books, warehouse, Period.of_day(FIRST_QUARTER.last))
     follow(POSTING_FEED, lambda stream: [live_marts.start_live_balances(stream, books, warehouse, FIRST_QUARTER.last)])
     assert_as_defined(warehouse.table(live_marts.LIVE_BALANCES).read().toArrow(), "stream_account_balances", data_dir)
+
+
+def test_a_job_that_adds_to_totals_refuses_to_start_over_without_its_checkpoint(spark, warehouse, data_dir):
+    table = warehouse.table(bursts.DEBIT_RUNS)
+    table.upsert(table.read(), token="micro-batch 4")
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        bursts.start_bursts(runner.read_stream(spark, data_dir, POSTING_FEED), warehouse)
