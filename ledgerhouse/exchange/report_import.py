@@ -34,8 +34,8 @@ REFUSED_REPORTS = TableSpec(
 )
 
 _COLUMN_NAMES = f"array{tuple(FORM_101.columns)}"
-# A line's `fault` is null if it is sound, this if its cells are miscounted, or else its bad column's number.
-_CELL_COUNT_FAULT = 0
+# A line's `fault` is null if it is sound, one of these, or else its bad column's number from 1.
+_CELL_COUNT_FAULT, _ENCODING_FAULT = 0, -1
 
 
 def _parse(lines: DataFrame) -> DataFrame:
@@ -57,14 +57,17 @@ def _parse(lines: DataFrame) -> DataFrame:
         for number, (name, kind) in enumerate(columns.items(), start=1)
         if kind != "string"
     )
-    miscounted = "cells IS NOT NULL AND (line_text = '' OR size(cells) != width)"
+    fault = f"""CASE WHEN cells IS NULL THEN NULL
+                     WHEN NOT is_valid_utf8(line_text) THEN {_ENCODING_FAULT}
+                     WHEN line_text = '' OR size(cells) != width THEN {_CELL_COUNT_FAULT}
+                     ELSE least({bad_cells}).number END"""
     return (
         split.selectExpr("*", *(f"nullif(get(cells, {name}_at), '') AS {name}_cell" for name in columns))
         .selectExpr("*", *(f"{strict_value(f'{name}_cell', kind)} AS {name}" for name, kind in columns.items()))
         .selectExpr(
             *IMPORTED_REPORTS.columns,
             "width IS NOT NULL AS has_header",
-            f"if({miscounted}, {_CELL_COUNT_FAULT}, least({bad_cells}).number) AS fault",
+            f"{fault} AS fault",
         )
     )
 
@@ -72,6 +75,7 @@ def _parse(lines: DataFrame) -> DataFrame:
 def _verdicts(parsed: DataFrame) -> DataFrame:
     """One row per file, with the columns of a refusal. `reason` is null for an accepted file."""
     reason = f"""CASE WHEN NOT has_header THEN 'header'
+                      WHEN fault = {_ENCODING_FAULT} THEN 'encoding'
                       WHEN fault = {_CELL_COUNT_FAULT} THEN 'cell_count'
                       WHEN fault IS NOT NULL THEN 'value' END"""
     return (

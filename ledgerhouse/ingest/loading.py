@@ -93,7 +93,7 @@ def delivery_outcomes(outcomes: DataFrame) -> DataFrame:
 def raise_on_failure(outcomes: DataFrame) -> None:
     """Raise `LoadFailed` if there was no delivery, or if any did not load completely."""
     if outcomes.isEmpty():
-        raise LoadFailed("the landing folder holds no files")
+        raise LoadFailed("the landing folder holds no extracts")
     failed = delivery_outcomes(outcomes).where(f"status = '{FAILED}'")
     count, first = failed.selectExpr("count(*)", "min(struct(delivery_id, error_message))").first()
     if count:

@@ -6,25 +6,28 @@ written, and they are published at once, so a failure keeps the old table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.ingest.validation import validate_extracts
+from ledgerhouse.ingest.loading import raise_on_failure
+from ledgerhouse.ingest.validation import MISSING, validate_extracts
 from ledgerhouse.schemas import ACCOUNTS, SNAPSHOTS, TableSpec
 from ledgerhouse.session import side_by_side
 from ledgerhouse.sources.inputs import read_input
+from ledgerhouse.sources.run_log import COMPLETED, LogEntry, now
 from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.tables import Table
 from ledgerhouse.sources.text_files import read_landing
 from ledgerhouse.sources.warehouse import Warehouse
 
 
-def newest_delivered(lines: DataFrame, spec: TableSpec) -> DataFrame:
+def newest_delivered(extracts: ValidatedExtracts, spec: TableSpec) -> DataFrame:
     """One row per key from the table's files that pass validation: that of the highest `delivery_id`."""
     values = ", ".join(name for name in spec.loaded_columns if name not in spec.key)
     return (
-        validate_extracts(lines, [spec])
-        .accepted_rows(spec)
+        extracts.accepted_rows(spec)
         .groupBy(*spec.key)
         .agg(F.expr(f"max_by(struct({values}, delivery_id), delivery_id) AS newest"))
         .select(*spec.key, "newest.*")
@@ -65,19 +68,30 @@ def merge_versions(table: Table, incoming: DataFrame) -> DataFrame:
 
 
 def merge_deliveries(lines: DataFrame, warehouse: Warehouse) -> None:
-    """Merge the delivered snapshots and account versions into `ds/ft_balance_f` and `ds/md_account_d`."""
-    side_by_side(
-        warehouse.spark,
-        lambda: upsert_snapshots(warehouse.table(SNAPSHOTS), newest_delivered(lines, SNAPSHOTS)),
-        lambda: merge_versions(warehouse.table(ACCOUNTS), newest_delivered(lines, ACCOUNTS)),
+    """Merge the delivered snapshots and account versions into `ds/ft_balance_f` and `ds/md_account_d`.
+
+    A delivery need not have both files. Raises `LoadFailed`, after merging the rest, if any file fails validation.
+    """
+
+    def merge(spec: TableSpec, apply: Callable[[Table, DataFrame], DataFrame]) -> DataFrame:
+        process = f"MERGE_{spec.name}"
+        with warehouse.log.watching(process) as started:
+            extracts = validate_extracts(lines, [spec])
+            merged = apply(warehouse.table(spec), newest_delivered(extracts, spec)).count()
+            warehouse.log.try_append([LogEntry(process, started, now(), COMPLETED, merged)])
+        return extracts.outcomes.where(f"status != '{MISSING}'")
+
+    snapshots, accounts = side_by_side(
+        warehouse.spark, lambda: merge(SNAPSHOTS, upsert_snapshots), lambda: merge(ACCOUNTS, merge_versions)
     )
+    raise_on_failure(snapshots.unionByName(accounts))
 
 
 def _stored_and_incoming(spark: SparkSession, data_dir: str, spec: TableSpec) -> tuple[Table, DataFrame]:
     table = Warehouse.temporary(spark).table(spec)
     incoming, _ = side_by_side(
         spark,
-        lambda: newest_delivered(read_landing(spark, data_dir), spec),
+        lambda: newest_delivered(validate_extracts(read_landing(spark, data_dir), [spec]), spec),
         lambda: table.replace_all(read_input(spark, data_dir, spec)),
     )
     return table, incoming

@@ -85,6 +85,8 @@ def restate_corrected_balances(books: Books, warehouse: Warehouse, late: DataFra
         return
     restated = Period(late_days[0], period.last)
     mart = warehouse.table(CORRECTED_BALANCE_MART)
+    if unbuilt := set(restated.with_eve.days) - mart.days():
+        raise ValueError(f"cannot restate from {restated.first}: the balances of {min(unbuilt)} have not been built")
     with warehouse.log.watching(RESTATEMENT) as started:
         affected = posting_legs(late).select("account_rk").distinct()
         changes = materialize(_changed_balances(_including(books, late), mart.read(), affected, restated))

@@ -16,6 +16,7 @@ from ledgerhouse.marts.balances import build_balances
 from ledgerhouse.marts.trial_balance import build_form_101
 from ledgerhouse.marts.turnover import build_turnover
 from ledgerhouse.periods import FIRST_QUARTER, ONE_DAY, OPENING_DATE, Period
+from ledgerhouse.schemas import BALANCE_MART, FORM_101, TURNOVER_MART
 from ledgerhouse.sources.books import Books
 from ledgerhouse.sources.run_log import BALANCE_BUILD, OK, REPORT_BUILD, TURNOVER_BUILD
 from ledgerhouse.sources.warehouse import Warehouse
@@ -45,9 +46,18 @@ def finished_units(warehouse: Warehouse) -> DataFrame:
 
 
 def pending_units(warehouse: Warehouse, period: Period, opening_date: date) -> PendingUnits:
-    """The period's units that were never built, or were built before something that they depend on."""
+    """The period's units that were never built, are gone, or were built before something that they depend on."""
     logged = finished_units(warehouse).where(Period(period.eve, period.last + ONE_DAY).holds("for_date"))
-    built = {(unit.process_name, unit.for_date): unit.end_time for unit in logged.collect()}
+    stored = {
+        TURNOVER_BUILD: warehouse.table(TURNOVER_MART).days(),
+        BALANCE_BUILD: warehouse.table(BALANCE_MART).days(),
+        REPORT_BUILD: {(first + 31 * ONE_DAY).replace(day=1) for first in warehouse.table(FORM_101).days()},
+    }
+    built = {
+        (unit.process_name, unit.for_date): unit.end_time
+        for unit in logged.collect()
+        if unit.for_date in stored[unit.process_name]
+    }
 
     def is_current(unit: tuple[str, date], *inputs: tuple[str, date]) -> bool:
         return unit in built and all(built.get(needed, datetime.max) <= built[unit] for needed in inputs)
@@ -78,7 +88,10 @@ def close_period(
     strict: bool = False,
     days_per_step: int = DAYS_PER_STEP,
 ) -> None:
-    """Build what is still missing of a period's marts, and the report of each month that ends in it."""
+    """Build what is still missing of a period's marts, and the report of each month that ends in it.
+
+    Changes to the books are not detected. After one, rebuild its turnover days; a close then redoes all that follows.
+    """
     if period.first <= opening_date:
         raise ValueError(f"the first day to close must come after the opening date {opening_date}")
     for first in period.days[::days_per_step]:

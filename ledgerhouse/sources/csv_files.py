@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerhouse.errors import ImportRefused
 from ledgerhouse.functions.cells import strict_value
@@ -56,6 +57,24 @@ def current_export(spark: SparkSession, export_dir: str) -> str:
     return f"{export_dir}/{marker.removesuffix(f'/{_PUBLISHED}')}"
 
 
+def _needs_whole_files(lines: DataFrame, path: str, width: int) -> bool:
+    """Whether cells hold line breaks, so that a file cannot be split. Refuses what Spark's reader would let pass."""
+    files = lines.groupBy("_metadata.file_path").agg(
+        F.expr("""count_if((length(value) - length(replace(value, '"'))) % 2 = 1) AS open_quotes"""),
+        F.expr(r"bool_or(value RLIKE r'(?s)\r.') AS inner_return"),
+        F.expr(r"bool_or(value RLIKE r'^[\x00-\x20]*\z') AS blank_line"),
+        F.expr("bool_and(is_valid_utf8(value)) AS is_utf8"),
+    )
+    fault = f"""CASE WHEN NOT is_utf8 THEN 'it is not UTF-8'
+                     WHEN open_quotes % 2 = 1 THEN 'a quote is never closed'
+                     WHEN blank_line AND open_quotes = 0 AND {width} > 1 THEN 'it has a blank line' END"""
+    summary = files.selectExpr(f"min({fault})", "bool_or(open_quotes > 0 OR inner_return OR blank_line)")
+    refusal, has_breaks = summary.first()
+    if refusal:
+        raise ImportRefused(f"{path} is refused: {refusal}")
+    return has_breaks
+
+
 def _read_cells(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Every cell as text under its header name. A typed read would bind by position and accept `1,5` as 15."""
     lines = spark.read.text(path, lineSep="\n")
@@ -65,17 +84,9 @@ def _read_cells(spark: SparkSession, path: str, columns: Mapping[str, str]) -> D
     if not names or len(set(names)) < len(names) or not set(names) <= set(columns):
         raise ImportRefused(f"the header of {path} must list distinct columns of the table, but is {header!r}")
 
-    # Only a line break inside a cell makes each file a single task. Spark's reader would skip a blank line.
-    open_quote = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
-    has_breaks, has_blank_line = lines.selectExpr(
-        rf"bool_or({open_quote} OR value RLIKE r'(?s)\r.')", r"bool_or(value RLIKE r'^[\x00-\x20]*\z')"
-    ).first()
-    if has_blank_line and not has_breaks and len(names) > 1:
-        raise ImportRefused(f"{path} is refused: it has a blank line")
-
     reader = spark.read.schema(ddl(dict.fromkeys([*names, _MALFORMED], "string")))
     reader = reader.options(**_DIALECT, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED)
-    if has_breaks or has_blank_line:
+    if _needs_whole_files(lines, path, len(names)):
         # Without an explicit line end, the reader would normalise the breaks inside cells.
         reader = reader.options(multiLine=True, lineSep="\r\n" if header.endswith("\r") else "\n")
     return reader.csv(path)

@@ -7,6 +7,7 @@ that make up the table:
     <table>/rows/batch=<n>/[<day column>=<day>/]*.parquet
     <table>/keys/batch=<n>/*.parquet     the deliveries or reports that batch n replaces
     <table>/manifest/<version>.json
+    <table>/_stream/                     checkpoints of the streaming job that writes the table, if one does
 
 A job that stops half way has published nothing, and a job may read the table that it is replacing. Nothing
 is ever deleted here; `Table.unused_paths` tells a retention policy what may go. A table has one writer at
@@ -56,9 +57,17 @@ class _Batch:
 
 @dataclass(frozen=True)
 class _Manifest:
+    """One published state of a table.
+
+    empty_days: days that were built and have no rows, as opposed to days that were never built.
+    emptied_at: the version at which the table was last truncated.
+    """
+
     columns: str
     version: int = 0
     batches: Sequence[_Batch] = ()
+    empty_days: Sequence[str] = ()
+    emptied_at: int = 0
     last_token: str | None = None
 
 
@@ -95,11 +104,19 @@ class Table:
                 rows = regroupable(rows, key[0])
         return rows.selectExpr(*(f"`{name}`" for name in self.spec.columns))
 
-    def was_written(self) -> bool:
-        return self._published().version > 0
+    def has_writes(self) -> bool:
+        """Whether anything was stored since the table was created or last truncated."""
+        return bool(self._published().batches)
 
-    def last_token(self) -> str | None:
-        return self._published().last_token
+    def days(self) -> set[date]:
+        """The days that have been built, with or without rows."""
+        current = self._published()
+        names = {*current.empty_days, *(day for batch in current.batches for day in batch.days)}
+        return {date.fromisoformat(name) for name in names - {_NULL_DAY}}
+
+    def stream_checkpoint(self) -> str:
+        """Where a streaming job keeps its progress. Truncating the table changes it, so the job starts over."""
+        return f"{self._folder.path}/_stream/{self._published().emptied_at}"
 
     def append(self, rows: DataFrame) -> None:
         current = self._published()
@@ -116,6 +133,7 @@ class Table:
         written = self._write(rows, current)
         if strays := set(written.days) - replaced:
             raise ValueError(f"rows are dated outside the days to replace: {', '.join(sorted(strays))}")
+        current = replace(current, empty_days=sorted({*current.empty_days, *replaced} - set(written.days)))
         self._publish(current, [*_with_days(current.batches, lambda day: day not in replaced), written])
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
@@ -140,7 +158,8 @@ class Table:
             self._publish(replace(current, last_token=token or current.last_token), [*current.batches, written])
 
     def truncate(self) -> None:
-        self._publish(replace(self._published(), last_token=None), [])
+        current = self._published()
+        self._publish(_Manifest(current.columns, current.version, emptied_at=current.version + 1), [])
 
     def compact(self, max_batches: int = 1, *, keep: str | None = None) -> None:
         """Rewrite what lies in more than `max_batches` writes: only those days where that suffices, else all.

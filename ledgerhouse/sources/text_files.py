@@ -6,6 +6,7 @@ table of their lines. Both come out in the same shape, so every job works on eit
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -50,8 +51,10 @@ def _block_offsets(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, folder: str, identity: Mapping[str, str], recursive: bool = True) -> DataFrame:
-    """`line_no`, from 1, and `line_text` for the UTF-8 files in a folder. An empty file is one empty line.
+def read_lines(
+    spark: SparkSession, folders: list[str], identity: Mapping[str, str], recursive: bool = True
+) -> DataFrame:
+    """`line_no`, from 1, and `line_text` for the UTF-8 files in some folders. An empty file is one empty line.
 
     `identity` gives the columns that say which file a line is from, as SQL over the file's address, `file`.
 
@@ -59,7 +62,7 @@ def read_lines(spark: SparkSession, folder: str, identity: Mapping[str, str], re
     blocks before it are added. A folder of `part-*` files counts as one file, in the order of their names.
     """
     named = [f"{sql} AS {name}" for name, sql in identity.items()]
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=recursive)
+    text = spark.read.text(folders, lineSep="\n", recursiveFileLookup=recursive)
     lines = materialize(
         text.selectExpr(
             "_metadata.file_path AS path",
@@ -111,14 +114,18 @@ def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lines of all extracts in a landing folder.
 
     It holds one subfolder of CSV files per delivery, named by its number; or the files of a single delivery; or
-    the packed table `extract_lines.parquet`.
+    the packed table `extract_lines.parquet`. Anything that lies beside numbered subfolders is ignored.
     """
     if is_packed(spark, landing_dir, EXTRACT_LINES):
         return read_input(spark, landing_dir, EXTRACT_LINES)
-    is_single = Folder(spark, landing_dir).last_match("*.csv") is not None
-    delivery_id = f"{SOLE_DELIVERY}L" if is_single else _number(_name_in_path(2), "<delivery number>/<file>")
-    identity = {"delivery_id": delivery_id, "file_name": _name_in_path(1)}
-    return read_lines(spark, landing_dir, identity, recursive=not is_single)
+    numbered = [
+        name for name in Folder(spark, landing_dir).names("*") if re.fullmatch(r"(delivery_id=)?-?[0-9]+", name)
+    ]
+    if not numbered:
+        identity = {"delivery_id": f"{SOLE_DELIVERY}L", "file_name": _name_in_path(1)}
+        return read_lines(spark, [landing_dir], identity, recursive=False)
+    identity = {"delivery_id": _number(_name_in_path(2), "<delivery number>/<file>"), "file_name": _name_in_path(1)}
+    return read_lines(spark, [f"{landing_dir}/{name}" for name in numbered], identity)
 
 
 def read_reports(spark: SparkSession, inbox_dir: str) -> DataFrame:
@@ -131,11 +138,11 @@ def read_reports(spark: SparkSession, inbox_dir: str) -> DataFrame:
         return read_input(spark, inbox_dir, REPORT_LINES)
     if Folder(spark, inbox_dir).last_match("part-*.csv"):
         repeats_header = (F.col("line_no") > 1) & (F.col("line_text") == spark.read.text(inbox_dir).first().value)
-        return read_lines(spark, inbox_dir, {"report_id": f"{SOLE_REPORT}L", "revision": "1L"}).where(~repeats_header)
+        return read_lines(spark, [inbox_dir], {"report_id": f"{SOLE_REPORT}L", "revision": "1L"}).where(~repeats_header)
     expected = "<report id>/<revision>.csv"
     report_id = _number(_name_in_path(2), expected)
     revision = _number(f"replace({_name_in_path(1)}, '.csv')", expected)
-    return read_lines(spark, inbox_dir, {"report_id": report_id, "revision": revision})
+    return read_lines(spark, [inbox_dir], {"report_id": report_id, "revision": revision})
 
 
 def write_reports(lines: DataFrame, inbox_dir: str, packed: bool = False) -> None:

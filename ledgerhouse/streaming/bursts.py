@@ -85,7 +85,7 @@ def start_bursts(feed: DataFrame, warehouse: Warehouse, every: str | None = None
             upsert(runs, _merge(touched, slots), token, keep="messages > 0")
 
     debits = each_message_once(feed.where("debet_account_rk IS NOT NULL"))
-    return start_adding(debits, add, warehouse, DEBIT_RUNS, every)
+    return start_adding(debits, add, runs, every)
 
 
 def read_bursts(warehouse: Warehouse, min_messages: int = MIN_MESSAGES) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerhouse.functions.times import start_of_hour
 from ledgerhouse.schemas import POSTINGS, POSTING_FEED, TableSpec, ddl
 from ledgerhouse.sources.warehouse import Warehouse
-from ledgerhouse.streaming.runner import await_all, each_message_once, read_stream, start, start_upserting
+from ledgerhouse.streaming.runner import (
+    await_all,
+    each_message_once,
+    read_stream,
+    start_appending,
+    start_updating,
+    upsert,
+)
 
 # These two only ever grow, and are written by Spark's own exactly-once file sink. Read them with `landed_messages`.
 ACCEPTED_MESSAGES = replace(POSTING_FEED, name="feed_postings")
@@ -34,14 +42,12 @@ HOURLY_LATENESS = TableSpec(
 def start_landing(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
     """Append each message once: to the feed's postings, or to quarantine if it lacks its date or an account."""
     first_null = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in POSTINGS.required)
-    judged = feed.selectExpr("*", f"CASE {first_null} END AS reject_reason")
+    checked = feed.selectExpr("*", f"CASE {first_null} END AS reject_reason")
     routes = ((ACCEPTED_MESSAGES, "reject_reason IS NULL"), (QUARANTINED_MESSAGES, "reject_reason IS NOT NULL"))
-    jobs = []
-    for spec, condition in routes:
-        messages = each_message_once(judged.where(condition)).select(*spec.columns)
-        writer = messages.writeStream.format("parquet").option("path", warehouse.path(spec))
-        jobs.append(start(writer, warehouse, spec.name, every))
-    return jobs
+    return [
+        start_appending(each_message_once(checked.where(condition)).select(*spec.columns), warehouse.path(spec), every)
+        for spec, condition in routes
+    ]
 
 
 def landed_messages(warehouse: Warehouse) -> DataFrame:
@@ -69,7 +75,8 @@ def start_lateness(feed: DataFrame, warehouse: Warehouse, every: str | None = No
             F.expr("max(if(days_back > 0, days_back, NULL)) AS max_days_back"),
         )
     )
-    return start_upserting(hourly, warehouse, HOURLY_LATENESS, every)
+    table = warehouse.table(HOURLY_LATENESS)
+    return start_updating(hourly, partial(upsert, table), table, every)
 
 
 def stream_posting_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

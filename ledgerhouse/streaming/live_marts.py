@@ -19,7 +19,15 @@ from ledgerhouse.schemas import MONEY, POSTINGS, POSTING_FEED, TableSpec
 from ledgerhouse.sources.books import Books, distinct_days
 from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.warehouse import Warehouse
-from ledgerhouse.streaming.runner import computed, each_message_once, read_stream, start, start_adding, upsert
+from ledgerhouse.streaming.runner import (
+    computed,
+    each_message_once,
+    has_progress,
+    read_stream,
+    start_adding,
+    start_updating,
+    upsert,
+)
 
 LIVE_BALANCES = TableSpec(
     "dm",
@@ -48,7 +56,7 @@ def start_turnover(postings: DataFrame, books: Books, warehouse: Warehouse, ever
         sums = daily_sums(posting_legs(batch)).where(HAS_AMOUNT).join(stored, key, "left").selectExpr(*key, *totals)
         upsert(mart, value_daily_sums(sums, books, days), token)
 
-    return start_adding(postings, add, warehouse, CORRECTED_TURNOVER_MART, every)
+    return start_adding(postings, add, mart, every)
 
 
 def start_live_balances(
@@ -57,15 +65,17 @@ def start_live_balances(
     """Keep a live balance for each account that the stored corrected mart has on the last closed day.
 
     The feed must hold exactly the postings that this day's balances lack, and a resumed job must name the same day.
+    To go on from another, truncate `dm/live_balances` first.
     """
-    live = warehouse.table(LIVE_BALANCES)
-    last_day = warehouse.table(CORRECTED_BALANCE_MART).read([closed_day])
-    typed = join_in_force(last_day, books.accounts, ACCOUNT_HISTORY, ["char_type"], days=[closed_day])
+    mart, live = warehouse.table(CORRECTED_BALANCE_MART), warehouse.table(LIVE_BALANCES)
+    if closed_day not in mart.days():
+        raise ValueError(f"the corrected balances of {closed_day} have not been built")
+    typed = join_in_force(mart.read([closed_day]), books.accounts, ACCOUNT_HISTORY, ["char_type"], days=[closed_day])
     closed = materialize(typed.selectExpr("account_rk", "char_type", "balance_out AS closed_balance"))
-    if not live.was_written():
+    if not has_progress(warehouse.spark, live.stream_checkpoint()):
         live.replace_all(closed.selectExpr("*", "0 AS legs", "closed_balance AS live_balance"))
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def write(batch: DataFrame) -> None:
         with computed(batch) as changed:
             moved = closed.join(changed, "account_rk")
             upsert(live, moved.selectExpr("*", f"closed_balance + {balance_change('net_debit')} AS live_balance"))
@@ -76,7 +86,7 @@ def start_live_balances(
         .groupBy("account_rk")
         .agg(F.expr("count(*) AS legs"), F.expr("sum(if(is_credit, -amount, amount)) AS net_debit"))
     )
-    return start(totals.writeStream.outputMode("update").foreachBatch(apply), warehouse, LIVE_BALANCES.name, every)
+    return start_updating(totals, write, live, every)
 
 
 def stream_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 None of the jobs has a watermark, because the books may not lose a row for being late. Where a job keeps state,
 such as the message ids that it has seen, that state grows with the stream, and so it is kept in RocksDB on the
-executors' disks, with checkpoints in the warehouse, and not on the heap.
+executors' disks, with checkpoints beside the table, and not on the heap.
 
 A job is resumed by starting it again on the same warehouse. Spark then repeats the micro-batch that was cut
 short, and every sink here gives the same table whether it sees a batch once or twice.
@@ -20,13 +20,11 @@ from ledgerhouse.schemas import TableSpec, ddl
 from ledgerhouse.session import with_defaults
 from ledgerhouse.sources.folders import Folder
 from ledgerhouse.sources.tables import Table
-from ledgerhouse.sources.warehouse import Warehouse
 
 # Micro-batches pile up as small writes that readers must merge; beyond this many they are rewritten as one.
 MAX_PENDING_WRITES = 16
 MAX_BYTES_PER_BATCH = 512 * 2**30
 
-_CHECKPOINTS = "streams"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,30 +62,43 @@ def computed(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
+def has_progress(spark: SparkSession, checkpoint: str) -> bool:
+    return Folder(spark, checkpoint).last_match("offsets/[0-9]*") is not None
+
+
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start or resume a job. It runs `every` so often, say '1 minute', or else stops once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # Every shuffle partition gets a state store of its own, and adaptive execution cannot merge those.
-    one_per_core = {"spark.sql.shuffle.partitions": str(warehouse.spark.sparkContext.defaultParallelism)}
-    with with_defaults(warehouse.spark, _STATE_SETTINGS | one_per_core):
-        return writer.trigger(**trigger).option("checkpointLocation", f"{warehouse.root}/{_CHECKPOINTS}/{name}").start()
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with with_defaults(spark, _STATE_SETTINGS | one_per_core):
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+
 
+def start_appending(rows: DataFrame, folder: str, every: str | None) -> StreamingQuery:
+    """Append a stream to a Parquet folder through Spark's own exactly-once file sink."""
+    spark, checkpoint = rows.sparkSession, f"{folder}/_stream"
+    if Folder(spark, folder).last_match("_spark_metadata/[0-9]*") and not has_progress(spark, checkpoint):
+        raise ValueError(f"{folder} has lost its checkpoint; Spark would take new rows for ones already written")
+    return start(spark, rows.writeStream.format("parquet").option("path", folder), checkpoint, every)
 
-def start_upserting(totals: DataFrame, warehouse: Warehouse, spec: TableSpec, every: str | None) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregation by writing the groups that each micro-batch changes."""
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: upsert(warehouse.table(spec), rows))
-    return start(writer, warehouse, spec.name, every)
+
+def start_updating(
+    totals: DataFrame, write: Callable[[DataFrame], None], table: Table, every: str | None
+) -> StreamingQuery:
+    """Follow a streaming aggregation. `write` gets the new totals of the groups that a micro-batch changes."""
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: write(changed))
+    return start(table.spark, writer, table.stream_checkpoint(), every)
 
 
 def start_adding(
-    rows: DataFrame, add: Callable[[DataFrame, str], None], warehouse: Warehouse, spec: TableSpec, every: str | None
+    rows: DataFrame, add: Callable[[DataFrame, str], None], table: Table, every: str | None
 ) -> StreamingQuery:
     """Start a job that adds each micro-batch to stored totals. `add` also gets the token to publish it under."""
-    has_checkpoint = Folder(warehouse.spark, warehouse.root).exists(f"{_CHECKPOINTS}/{spec.name}/offsets")
-    if warehouse.table(spec).last_token() and not has_checkpoint:
-        raise ValueError(f"{spec.name} has lost its checkpoint and would count rows twice; truncate it to start over")
+    if table.has_writes() and not has_progress(table.spark, table.stream_checkpoint()):
+        raise ValueError(f"{table.spec.name} holds rows that this stream might count again; truncate it to start over")
     writer = rows.writeStream.foreachBatch(lambda batch, number: add(batch, f"micro-batch {number}"))
-    return start(writer, warehouse, spec.name, every)
+    return start(table.spark, writer, table.stream_checkpoint(), every)
 
 
 def await_all(*jobs: StreamingQuery) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerhouse.schemas import RUN_LOG, TableSpec
 from ledgerhouse.sources.run_log import FAILURE_STATUSES, STARTED, SUCCESS_STATUSES
 from ledgerhouse.sources.warehouse import Warehouse
-from ledgerhouse.streaming.runner import read_stream, start_upserting
+from ledgerhouse.streaming.runner import read_stream, start_updating, upsert
 
 RUN_STATES = TableSpec(
     "logs",
@@ -45,7 +47,8 @@ def run_states(log: DataFrame) -> DataFrame:
 
 def start_run_monitor(log: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep a table of run states, in which a run that never finished stands out."""
-    return start_upserting(run_states(log), warehouse, RUN_STATES, every)
+    table = warehouse.table(RUN_STATES)
+    return start_updating(run_states(log), partial(upsert, table), table, every)
 
 
 def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,8 @@ def test_mixed_line_ends_lose_no_row(notes, tmp_path):
         ["note,amount\na,1\n\nb,2\n"],
         ['note,amount\n"two\nlines",1,2\n'],
         ["note,amount\na,1\n\0\0\0\nb,2\n"],
+        ['amount,note\n1,"unclosed\n2,b\n'],
+        ["note\nё\n".encode("cp1251")],
         ["note,Amount\na,1\n"],
         ["note,note\na,b\n"],
         ["note,amount\n1,2\n", "amount,note\n1,2\n"],
@@ -93,6 +95,7 @@ def test_report_files_are_appended_or_refused_one_by_one(spark, warehouse, tmp_p
         "2/1.csv": "\ufeffchapter\nА\n",
         "3/1.csv": "chapter\nА\n\n",
         "4/1.csv": "",
+        "5/1.csv": "chapter\nА\n".encode("cp1251"),
     }
     append_reports(read_reports(spark, write_files(tmp_path / "first", first)), warehouse)
     append_reports(read_reports(spark, write_files(tmp_path / "second", {"1/2.csv": "turn_deb_rub\n2"})), warehouse)
@@ -101,7 +104,7 @@ def test_report_files_are_appended_or_refused_one_by_one(spark, warehouse, tmp_p
         [(1, "А", 1), (2, None, 2)],
     )
     refused = warehouse.table(REFUSED_REPORTS).read().select("report_id", "reason", "first_line_no")
-    assert_rows(refused, [(2, "header", 1), (3, "cell_count", 3), (4, "header", 1)])
+    assert_rows(refused, [(2, "header", 1), (3, "cell_count", 3), (4, "header", 1), (5, "encoding", 2)])
 
 
 def test_a_bad_edit_never_destroys_the_last_good_report(spark, warehouse, tmp_path):

@@ -78,6 +78,11 @@ def test_the_source_check_tells_absent_empty_and_incomplete_files_apart(spark, t
     )
 
 
+def test_stray_files_beside_the_deliveries_are_ignored(spark, tmp_path):
+    files = {"1/a.csv": "a", "README.txt": "b", "manifest.csv": "c", "archive/2/a.csv": "d"}
+    assert_rows(read_landing(spark, write_files(tmp_path / "20180131", files)), [(1, "a.csv", 1, "a")])
+
+
 def test_a_delivery_loads_whatever_its_layouts_and_is_logged(spark, tmp_path, warehouse):
     refresh_warehouse(spark, write_files(tmp_path / "landing", DELIVERY), warehouse.root)
 
@@ -181,3 +186,11 @@ def test_merging_the_same_delivery_again_changes_nothing(spark, tmp_path, wareho
         closed = account(1, start="2016-01-01", end="2016-12-31")
         assert_rows(warehouse.table(schemas.ACCOUNTS).read(), [closed, account(1), *stored[1:]])
         assert_rows(warehouse.table(schemas.SNAPSHOTS).read(), [("2017-12-31", 1, 1, 100)])
+
+
+def test_a_merge_takes_the_sound_files_and_then_reports_the_others(spark, tmp_path, warehouse):
+    deliveries = {1: DELIVERY, 2: {"ft_balance_f.csv": SNAPSHOT_HEADER + "31.12.2017;1;1;5\n" * 2}}
+    with pytest.raises(LoadFailed, match="delivery 2, ft_balance_f"):
+        merge_deliveries(read_landing(spark, landing(tmp_path / "in", deliveries)), warehouse)
+    assert_rows(warehouse.table(schemas.SNAPSHOTS).read(), [("2017-12-31", 1, 1, 100)])
+    assert_rows(warehouse.log.read().select("process_name"), zip(["MERGE_ft_balance_f", "MERGE_md_account_d"]))

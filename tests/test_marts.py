@@ -199,7 +199,7 @@ def test_blocked_accounts_are_left_out_and_reported(troubled_books, warehouse):
 def test_a_strict_run_stops_before_it_writes(troubled_books, warehouse):
     with pytest.raises(BlockedAccounts, match="3 on 2018-01-01: bad_char_type"):
         build_balances(troubled_books, warehouse, FIRST_DAYS.with_eve, strict=True)
-    assert not warehouse.table(BALANCE_MART).was_written()
+    assert not warehouse.table(BALANCE_MART).days()
     assert_rows(warehouse.log.read().select("status"), [("FAILED",)])
 
 

@@ -59,6 +59,8 @@ def test_a_close_that_dies_between_writing_and_logging_resumes_to_the_same_marts
 
     build_turnover(books, warehouse, [date(2018, 1, 30)])
     assert pending_units(warehouse, PERIOD, OPENING_DATE) == PendingUnits([], PERIOD.days[29:], [date(2018, 2, 1)])
+    warehouse.truncate(BALANCE_MART)
+    assert pending_units(warehouse, PERIOD, OPENING_DATE) == PendingUnits([], PERIOD.with_eve.days, [date(2018, 2, 1)])
 
 
 def test_late_postings_rebuild_their_days_only_and_twice_is_once(books, late, warehouse):
@@ -93,6 +95,11 @@ def test_a_restatement_that_dies_half_way_ends_as_a_full_rebuild_would(spark, bo
     assert set(mart.read(PERIOD.days[:19]).inputFiles()) == earlier_files
 
 
+def test_a_restatement_needs_the_stored_day_before_it(books, late, warehouse):
+    with pytest.raises(ValueError, match="not been built"):
+        restate_corrected_balances(books, warehouse, late, PERIOD)
+
+
 def test_reporting_some_deliveries_again_changes_no_report(tmp_path, warehouse):
     reports = warehouse.table(per_delivery(FORM_101))
     report_deliveries(write_inputs(tmp_path / "all", **TABLES), warehouse, date(2018, 2, 1))

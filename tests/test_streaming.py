@@ -12,13 +12,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerhouse.marts.corrected_balances import build_corrected_balances
-from ledgerhouse.marts.turnover import CORRECTED_TURNOVER_MART
+from ledgerhouse.marts.turnover import CORRECTED_TURNOVER_MART, build_corrected_turnover
 from ledgerhouse.periods import FIRST_QUARTER, Period
 from ledgerhouse.schemas import POSTINGS, POSTING_FEED, RUN_LOG
 from ledgerhouse.sources.books import Books
 from ledgerhouse.streaming import bursts, feed, live_marts, runner, runs
 from tests.awkward_data import awkward_tables
-from tests.support import arrow_table, assert_as_defined, assert_rows, settings, write_inputs
+from tests.support import (
+    account,
+    arrow_table,
+    assert_as_defined,
+    assert_rows,
+    books_of,
+    settings,
+    write_files,
+    write_inputs,
+)
 
 TABLES = awkward_tables(seed=4)
 
@@ -40,9 +49,10 @@ def follow(spark, tmp_path, warehouse, monkeypatch):
         for parts in ([0, 1], [2]):
             for part in parts:
                 pq.write_table(arrow_table(spec.columns, files[part]), arrivals / f"{part}.parquet")
-            for name in ("1", ".1.crc"):
-                for commit in Path(warehouse.root).glob(f"streams/*/commits/{name}"):
-                    commit.unlink()
+            commits = [path for name in ("1", ".1.crc") for path in Path(warehouse.root).rglob(f"commits/{name}")]
+            assert bool(commits) == (parts == [2])
+            for commit in commits:
+                commit.unlink()
             with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
                 runner.await_all(*start_jobs(runner.read_stream(spark, str(arrivals.parent), spec, files_per_batch=1)))
 
@@ -92,8 +102,25 @@ def test_live_balances(spark, follow, warehouse, data_dir):
     assert_as_defined(warehouse.table(live_marts.LIVE_BALANCES).read().toArrow(), "stream_account_balances", data_dir)
 
 
-def test_a_job_that_adds_to_totals_refuses_to_start_over_without_its_checkpoint(spark, warehouse, data_dir):
-    table = warehouse.table(bursts.DEBIT_RUNS)
-    table.upsert(table.read(), token="micro-batch 4")
+def test_streamed_turnover_starts_only_on_an_empty_mart_and_starts_over_when_it_is_emptied(spark, warehouse, tmp_path):
+    folder = write_inputs(tmp_path / "in", md_account_d=[account(1)], ft_posting_f=[("2018-01-09", 2, 1, 10, 10)])
+    books, postings = Books.from_folder(spark, folder), runner.read_stream(spark, folder, POSTINGS)
+    build_corrected_turnover(books, warehouse, books.booking_days())
+    with pytest.raises(ValueError, match="might count again"):
+        live_marts.start_turnover(postings, books, warehouse)
+    for _ in range(2):
+        warehouse.truncate(CORRECTED_TURNOVER_MART)
+        live_marts.start_turnover(postings, books, warehouse).awaitTermination()
+        assert_rows(warehouse.table(CORRECTED_TURNOVER_MART).read(), [("2018-01-09", 1, None, None, 10, 10)])
+
+
+def test_landing_refuses_to_go_on_without_its_checkpoint(spark, warehouse, data_dir):
+    write_files(Path(warehouse.path(feed.ACCEPTED_MESSAGES)), {"_spark_metadata/0": "v1"})
     with pytest.raises(ValueError, match="lost its checkpoint"):
-        bursts.start_bursts(runner.read_stream(spark, data_dir, POSTING_FEED), warehouse)
+        feed.start_landing(runner.read_stream(spark, data_dir, POSTING_FEED), warehouse)
+
+
+def test_live_balances_need_their_closed_day(spark, warehouse, data_dir):
+    messages = runner.read_stream(spark, data_dir, POSTING_FEED)
+    with pytest.raises(ValueError, match="not been built"):
+        live_marts.start_live_balances(messages, books_of(spark), warehouse, FIRST_QUARTER.last)
