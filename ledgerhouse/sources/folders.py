@@ -13,6 +13,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._storage = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._storage.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -41,13 +46,17 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str, draft_name: str) -> None:
-        """Create a small file that appears whole or not at all. An existing file is never replaced."""
-        stream = self._storage.create(self._child(draft_name), False)
+    def create_file(self, name: str, content: bytes) -> None:
+        """Create a small file. An existing one is never replaced."""
+        stream = self._storage.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str, draft_name: str) -> None:
+        """Create a small file that appears whole or not at all. An existing file is never replaced."""
+        self.create_file(draft_name, text.encode())
         if self.exists(name) or not self._storage.rename(self._child(draft_name), self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job in the meantime")
 
