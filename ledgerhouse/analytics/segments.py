@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -10,16 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators.legs import posting_legs
+from ledgerhouse.session import side_by_side
 from ledgerhouse.sources.books import Books
 from ledgerhouse.sources.scratch import materialize
 
 SEGMENTS = 8
-# K-means can settle in a poor optimum. It is restarted, at most so many times, until the segments leave no more
-# than this share of the variance unexplained; the best run is kept.
-MAX_STARTS = 6
-GOOD_ENOUGH = 0.27
+# K-means can settle in a poor optimum, so it is always started this often, and the best run is kept.
+STARTS = 10
 MAX_ITERATIONS = 15
-MIN_TASKS, ACCOUNTS_PER_TASK = 8, 1_000_000
+# Seeded sampling repeats only if the rows are laid out alike, so their partitions are an argument, not a setting.
+TASKS = 8
 
 _COUNTS = ("legs", "credit_legs", "active_days", "counterparties")
 _FEATURES = ("ln(legs)", "ln(active_days)", "ln(counterparties)", "credit_legs / legs")
@@ -35,41 +35,35 @@ def account_activity(postings: DataFrame) -> DataFrame:
     )
 
 
-def _standardize(activity: DataFrame) -> tuple[list[str], int]:
-    """SQL for the features that vary, scaled to mean 0 and variance 1; and the number of accounts."""
+def _standardize(activity: DataFrame) -> list[str]:
+    """SQL for the features that vary, scaled to mean 0 and variance 1."""
     # Rounding keeps the order in which tasks finish, which shows in the last bits, from reaching the model.
     moments = (f"struct(round(avg({feature}), 9), round(stddev_pop({feature}), 9))" for feature in _FEATURES)
-    accounts, *scales = activity.selectExpr("count(*)", *moments).first()
-    scaled = [f"({feature} - {mean}D) / {spread}D" for feature, (mean, spread) in zip(_FEATURES, scales) if spread]
-    return scaled, accounts
+    scales = activity.selectExpr(*moments).first()
+    return [f"({feature} - {mean}D) / {spread}D" for feature, (mean, spread) in zip(_FEATURES, scales) if spread]
 
 
-def _best_model(activity: DataFrame, features: Column, accounts: int, variance: float, segments: int) -> KMeansModel:
-    # Seeded sampling repeats only if the rows are laid out the same way, whatever the cluster's size.
-    points = (
-        activity.repartition(max(MIN_TASKS, math.ceil(accounts / ACCOUNTS_PER_TASK)), "account_rk")
-        .sortWithinPartitions("account_rk")
-        .select(features)
-    )
-    models = []
-    for seed in range(MAX_STARTS):
-        models.append(KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=0.02).fit(points))
-        if models[-1].summary.trainingCost <= GOOD_ENOUGH * variance:
-            break
-    return min(models, key=lambda model: model.summary.trainingCost)
+def _best_model(activity: DataFrame, features: Column, segments: int, tasks: int) -> KMeansModel:
+    points = activity.repartition(tasks, "account_rk").sortWithinPartitions("account_rk").select(features)
+    runs = (KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=0.02) for seed in range(STARTS))
+    models = side_by_side(activity.sparkSession, *(partial(run.fit, points) for run in runs))
+    return min(models, key=lambda model: round(model.summary.trainingCost, 3))
+
 
+def segment_accounts(activity: DataFrame, segments: int = SEGMENTS, tasks: int = TASKS) -> DataFrame:
+    """Add a `segment` from 0 to `segments - 1` to a result of `account_activity`.
 
-def segment_accounts(activity: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Add a `segment` from 0 to `segments - 1` to a result of `account_activity`. A rerun gives the same ones."""
+    A rerun with as many `tasks` gives the same ones. Allow a task for every million accounts.
+    """
     activity = materialize(activity)
-    scaled, accounts = _standardize(activity)
+    scaled = _standardize(activity)
     if not scaled:
         return activity.withColumn("segment", F.lit(0))
     features = array_to_vector(F.expr(f"array({', '.join(scaled)})")).alias("features")
-    model = _best_model(activity, features, accounts, accounts * len(scaled), segments)
+    model = _best_model(activity, features, segments, tasks)
     return model.transform(activity.select("*", features)).selectExpr("account_rk", *_COUNTS, "prediction AS segment")
 
 
-def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_segments(spark: SparkSession, data_dir: str, tasks: int = TASKS) -> DataFrame:
     """Every account that has a posting, with its activity counts and its behavioural segment."""
-    return segment_accounts(account_activity(Books.from_folder(spark, data_dir).postings))
+    return segment_accounts(account_activity(Books.from_folder(spark, data_dir).postings), tasks=tasks)

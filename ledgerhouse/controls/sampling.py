@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.money import money
 from ledgerhouse.marts.lookups import valued_postings
 from ledgerhouse.operators.ordering import with_running_totals
-from ledgerhouse.schemas import POSTINGS
+from ledgerhouse.schemas import POSTINGS, WIDE_MONEY
 from ledgerhouse.sources.books import Books
+from ledgerhouse.sources.scratch import materialize
 
 SAMPLING_INTERVAL = 1_000_000
 
@@ -20,13 +20,13 @@ def audit_sample(spark: SparkSession, data_dir: str, interval: int = SAMPLING_IN
     The order is that of the postings' own columns, so the sample can be redrawn by anyone.
     """
     valued = valued_postings(Books.from_folder(spark, data_dir), sides=["credit"])
-    population = valued.where("credit_amount_rub > 0").select(*POSTINGS.columns, "credit_amount_rub")
+    population = materialize(valued.where("credit_amount_rub > 0").select(*POSTINGS.columns, "credit_amount_rub"))
     order = [F.asc_nulls_last(name) for name in POSTINGS.columns]
     items = with_running_totals(population, [], order, {"item_no": "1", "total": "credit_amount_rub"})
 
     def points_up_to(total: str) -> str:
-        return f"CAST(floor({total}) AS bigint) DIV {int(interval)}"
+        return f"floor({total}) DIV {int(interval)}"
 
     hits = f"{points_up_to('total')} - {points_up_to('total - credit_amount_rub')}"
-    sampled = items.selectExpr("item_no", *population.columns, f"{money('total')} AS cumulative_rub", f"{hits} AS hits")
-    return sampled.where("hits > 0")
+    cumulative = f"CAST(total AS {WIDE_MONEY}) AS cumulative_rub"
+    return items.selectExpr("item_no", *population.columns, cumulative, f"{hits} AS hits").where("hits > 0")

@@ -13,7 +13,7 @@ from ledgerhouse.functions import csv
 from ledgerhouse.functions.cells import strict_value
 from ledgerhouse.schemas import MONEY
 from ledgerhouse.sources.scratch import materialize, scratch_folder
-from ledgerhouse.sources.text_files import REPORT_LINES, is_packed, read_reports, write_reports
+from ledgerhouse.sources.text_files import read_reports, write_lines
 from ledgerhouse.sources.warehouse import Warehouse
 
 EDITS_PER_FILE = 3
@@ -67,11 +67,11 @@ def apply_edits(lines: DataFrame, edits: DataFrame) -> DataFrame:
 def edit_and_reload(
     inbox_dir: str, edited_dir: str, warehouse: Warehouse, edits_per_file: int = EDITS_PER_FILE, seed: int = SEED
 ) -> DataFrame:
-    """Write edited copies of an inbox's files to a new folder, reload the reports from it, and return the edits."""
+    """Write edited CSV copies of an inbox's files to a new folder, reload the reports from it, and return the edits."""
     spark = warehouse.spark
     lines = read_reports(spark, inbox_dir)
     edits = materialize(choose_edits(lines, edits_per_file, seed))
-    write_reports(apply_edits(lines, edits), edited_dir, packed=is_packed(spark, inbox_dir, REPORT_LINES))
+    write_lines(apply_edits(lines, edits), edited_dir, REPORT_FILE)
     reload_reports(read_reports(spark, edited_dir), warehouse)
     return edits.drop("edited_line")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerhouse.functions import csv
 from ledgerhouse.functions.cells import lenient_value, trimmed
 from ledgerhouse.ingest.layouts import FILE, lines_of, table_layouts
-from ledgerhouse.operators.projection import spread_if_small, with_computed_once
+from ledgerhouse.operators.projection import with_computed_once
 from ledgerhouse.schemas import POSTINGS, TableSpec
 from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.text_files import read_landing
@@ -72,7 +72,7 @@ def split_lines(lines: DataFrame, specs: Sequence[TableSpec], layouts: DataFrame
         owners = _in_tables(spec for spec in specs if name in spec.loaded_columns)
         positions.append(f"if({owners}, {csv.position_of(name, 'names')}, NULL) AS {name}_at")
     complete = layouts.where("size(absent) = 0").selectExpr(*FILE, "table_name", "delimiter", *positions)
-    data = spread_if_small(lines_of(lines, specs).where("line_no != 1 AND line_text != ''")).join(complete, FILE)
+    data = lines_of(lines, specs).where("line_no != 1 AND line_text != ''").join(complete, FILE)
     split = with_computed_once(data, f"{csv.cells('line_text', 'delimiter')} AS cells")
     return split.selectExpr(*LINE, "line_text", *(f"get(cells, {name}_at) AS {name}" for name in columns))
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-SMALL_BYTES_PER_CORE = 4 * 2**20
-
 
 def with_computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Add aliased SQL expressions in such a way that a later filter cannot repeat their work.
@@ -14,13 +12,3 @@ def with_computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     per mention. For a split CSV line that means splitting it dozens of times. No filter passes a generator.
     """
     return rows.selectExpr("*", f"inline(array(struct({', '.join(columns)})))")
-
-
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before heavy work on each row. A large one is left as it is.
-
-    Parquet splits only between row groups, so a few megabytes can be seconds of parsing for a single task.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if estimated_bytes < cores * SMALL_BYTES_PER_CORE else rows

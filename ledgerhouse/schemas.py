@@ -6,6 +6,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 MONEY = "decimal(23,8)"
+# For totals over a whole bank.
+WIDE_MONEY = "decimal(38,8)"
 RATE = "decimal(14,8)"
 
 

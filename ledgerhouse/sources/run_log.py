@@ -22,7 +22,7 @@ from ledgerhouse.sources.tables import empty_table
 logger = logging.getLogger(__name__)
 
 # Process names and statuses, as the bank's monitoring knows them.
-FULL_LOAD = "ETL_PROCESS"
+FULL_LOAD = "WAREHOUSE_REFRESH"
 LOAD_PREFIX = "LOAD_"
 TURNOVER_BUILD = "P_FILL_ACCOUNT_TURNOVER"
 BALANCE_BUILD = "P_FILL_ACCOUNT_BALANCE"

@@ -143,11 +143,3 @@ def read_reports(spark: SparkSession, inbox_dir: str) -> DataFrame:
     report_id = _number(_name_in_path(2), expected)
     revision = _number(f"replace({_name_in_path(1)}, '.csv')", expected)
     return read_lines(spark, [inbox_dir], {"report_id": report_id, "revision": revision})
-
-
-def write_reports(lines: DataFrame, inbox_dir: str, packed: bool = False) -> None:
-    """Write report lines to a new inbox, as text files or packed."""
-    if packed:
-        lines.select(*REPORT_LINES.columns).write.parquet(f"{inbox_dir}/{REPORT_LINES.name}.parquet")
-    else:
-        write_lines(lines, inbox_dir, ["report_id", "revision"])

@@ -14,6 +14,7 @@ from decimal import Decimal
 
 from ledgerhouse.functions.accounts import ASSET, LIABILITY
 from ledgerhouse.schemas import DETAIL_TABLES, FORM_101, REPORT_MEASURES
+from ledgerhouse.sources.run_log import FULL_LOAD
 
 OPENING = date(2017, 12, 31)
 AMOUNTS = [None, *map(Decimal, "0 0.005 0.005 -0.005 0.004 0.01 -0.01 0.015 1 1 -1 0.00000012 2500000.125".split())]
@@ -155,7 +156,7 @@ def posting_feed(rng: random.Random, accounts: int) -> list[tuple]:
 
 
 def run_log(rng: random.Random) -> list[tuple]:
-    names = ["LOAD_a", "LOAD_a", "LOAD_b", "LOADED", "ETL_PROCESS"]
+    names = ["LOAD_a", "LOAD_a", "LOAD_b", "LOADED", FULL_LOAD]
     statuses = ["STARTED", "COMPLETED", "SUCCESS", "FAILED", "FAILED", "ERROR", "ok", "Ok"]
     messages = [
         None,

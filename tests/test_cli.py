@@ -6,6 +6,7 @@ import pytest
 
 from ledgerhouse import cli
 from ledgerhouse.schemas import FORM_101, copy_of
+from ledgerhouse.sources.run_log import FULL_LOAD
 from tests.support import assert_rows, write_files
 from tests.test_ingest import DELIVERY
 
@@ -36,7 +37,7 @@ def test_from_extracts_to_an_edited_and_reimported_report(run, spark, warehouse,
     assert "LOAD_ft_posting_f" in capsys.readouterr().out
     assert cli.main(["run", "run_log_history", "--input", warehouse.root, "--save", f"{tmp_path}/log"]) == 0
     log = spark.read.parquet(f"{tmp_path}/log").orderBy("row_no").collect()
-    assert (log[0].process_name, log[-1].process_name) == ("ETL_PROCESS", "FILL_F101_ROUND_F for 2018-02-01")
+    assert (log[0].process_name, log[-1].process_name) == (FULL_LOAD, "FILL_F101_ROUND_F for 2018-02-01")
 
 
 def test_refused_data_and_wrong_usage_show_in_the_exit_status(run, tmp_path, capsys):

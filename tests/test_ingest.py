@@ -15,6 +15,7 @@ from ledgerhouse.ingest.merging import merge_deliveries
 from ledgerhouse.ingest.quality import REJECTED_LINES
 from ledgerhouse.schemas import per_delivery
 from ledgerhouse.sources.books import Books
+from ledgerhouse.sources.run_log import FULL_LOAD
 from ledgerhouse.sources.tables import Table
 from ledgerhouse.sources.text_files import read_landing
 from tests.support import account, assert_rows, frame, rows_of, settings, write_files
@@ -99,7 +100,7 @@ def test_a_delivery_loads_whatever_its_layouts_and_is_logged(spark, tmp_path, wa
             (0, "ft_posting_f", 4, "oper_date", "30.02.2018", "7,7,1,2,30.02.2018,skipped")
         ]
     )
-    loads = {"ETL_PROCESS": None, **{f"LOAD_{spec.name}": int(spec != schemas.RATES) for spec in schemas.DETAIL_TABLES}}
+    loads = {FULL_LOAD: None, **{f"LOAD_{spec.name}": int(spec != schemas.RATES) for spec in schemas.DETAIL_TABLES}}
     assert_rows(
         warehouse.log.read().select("process_name", "status", "rows_processed"),
         [entry for name, rows in loads.items() for entry in ((name, "STARTED", None), (name, "COMPLETED", rows))],
@@ -126,7 +127,7 @@ def test_a_failure_stops_its_delivery_and_later_tables_keep_their_old_rows(spark
     assert_rows(books.currencies.select("currency_code"), [("036",)])
     assert_rows(
         warehouse.log.read().where("status = 'FAILED'").select("process_name"),
-        zip(["ETL_PROCESS", "LOAD_md_account_d"]),
+        zip([FULL_LOAD, "LOAD_md_account_d"]),
     )
 
 
