@@ -18,11 +18,12 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain, islice, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerhouse.llm.corpus import read_table
-from ledgerhouse.llm.runtime import chunked, map_batches, store, utf8_texts
+from ledgerhouse.llm.runtime import chunked, map_batches, store
 from ledgerhouse.sources.folders import Folder
 from ledgerhouse.sources.scratch import scratch_folder
 
@@ -40,71 +41,111 @@ CORPUS_END_ID = 1
 WORD_CACHE_BYTES = 160 << 20
 
 _BYTES_PER_CACHE_ENTRY = 130
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 256
+_TRAILING_SIGNS = ".,;:!?"
 _TOKENS_PER_BATCH = 1 << 21
-_SHARD_COLUMNS = "shard int, name string, token_bytes int, n_docs long, n_tokens long"
+_SHARD_COLUMNS = "shard long, name string, token_bytes long, n_docs long, n_tokens long"
+
+
+def _bounds(values: pa.Array) -> np.ndarray:
+    """Where each text or binary value starts in the array's bytes, and where the last one ends."""
+    return np.frombuffer(values.buffers()[1], np.int32, len(values) + 1, 4 * values.offset)
+
+
+def _cut_at(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The same bytes, cut into values at other bounds."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), values.buffers()[2]]
+    return pa.Array.from_buffers(values.type, len(bounds) - 1, buffers)
 
 
 class TextEncoder:
-    """Turns texts into the bytes of their token ids, each followed by the end id."""
+    """Turns texts into the bytes of their token ids."""
 
     def __init__(self, definition: str, end_id: int) -> None:
         self._definition = definition
         highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self.dtype = np.dtype("<u2" if highest < 1 << 16 else "<u4")
-        self._end = np.array([end_id], self.dtype).tobytes()
+        self.end = np.array([end_id], self.dtype).tobytes()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        encodings = (self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, self.dtype).tobytes() + self._end for encoding in encodings]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        return [self._ids(text).tobytes() for text in texts.to_pylist()]
 
 
 class WordEncoder(TextEncoder):
-    """The same for a tokenizer that splits at white space and drops it: a word is encoded once, then looked up."""
+    """The same for a tokenizer that ignores case and white space and parts letters from signs.
+
+    Each distinct word, and each run of signs after one, then goes through the tokenizer once and is remembered.
+    """
 
     def __init__(self, definition: str, end_id: int, cache_bytes: int = WORD_CACHE_BYTES) -> None:
         super().__init__(definition, end_id)
         self._known: dict[bytes, bytes] = {}
-        self._cache_bytes, self._used_bytes = cache_bytes, 0
-
-    def _learn(self, words: list[bytes]) -> None:
-        spelled = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.dtype).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * self.dtype.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
-        self._used_bytes += len(words) * _BYTES_PER_CACHE_ENTRY + sum(map(len, words)) + len(ids)
-
-    def _forget_newest(self) -> None:
-        """Frequent words are met early, so the newest are the least likely to come again."""
-        while self._used_bytes > self._cache_bytes:
-            word, ids = self._known.popitem()
-            self._used_bytes -= _BYTES_PER_CACHE_ENTRY + len(word) + len(ids)
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        unknown = iter(set(chain.from_iterable(split)).difference(self._known))
-        while words := list(islice(unknown, _WORDS_PER_CALL)):
-            self._learn(words)
-        encoded = [b"".join(map(self._known.__getitem__, words)) + self._end for words in split]
-        self._forget_newest()
-        return encoded
+        self._free_bytes = cache_bytes
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        return ends_word
+
+    def _tokenize(self, words: list[str]) -> list[bytes]:
+        """Marks of word ends tell plain words apart, if there is one for each. Else the tokenizer must track them."""
+        ids = self._ids(" ".join(words) if all(map(str.isalpha, words)) else "")
+        bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        if len(bounds) != len(words) + 1:
+            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids, bounds = np.array(encoding.ids, self.dtype), np.searchsorted(encoding.word_ids, range(len(words) + 1))
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise((bounds * self.dtype.itemsize).tolist())]
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._known.get, distinct))
+        unknown = {at: distinct[at].decode() for at, ids in enumerate(found) if ids is None}
+        for positions in batched(sorted(unknown, key=lambda at: unknown[at].isalpha()), _WORDS_PER_CALL):
+            for at, ids in zip(positions, self._tokenize([unknown[at] for at in positions])):
+                found[at] = ids
+                # Frequent words are met early, so a full cache simply stays as it is.
+                if self._free_bytes > 0:
+                    self._known[distinct[at]] = ids
+                    self._free_bytes -= _BYTES_PER_CACHE_ENTRY + len(distinct[at]) + len(ids)
+        return pa.array(found, pa.binary()).take(coded.indices)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        stems = pc.ascii_rtrim(coded.dictionary, _TRAILING_SIGNS)
+        is_plain = pc.utf8_is_alpha(stems)
+        words = pc.if_else(is_plain, pc.ascii_lower(coded.dictionary), coded.dictionary)
+        # Every word is cut in two: its letters and its signs if it is plain, else nothing and all of it.
+        halves = np.repeat(_bounds(words), 2)[:-1]
+        halves[1::2] += pc.if_else(is_plain, pc.binary_length(stems), 0).to_numpy()
+        ids = self._look_up(_cut_at(words, halves))
+        ids = _cut_at(ids, _bounds(ids)[::2]).take(coded.indices)
+        return _cut_at(ids, _bounds(ids)[split.offsets.to_numpy()]).to_pylist()
 
 
 def _encoder(tokenizer_file: str, end_id: int, by_word: bool) -> TextEncoder:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     if not by_word:
         return TextEncoder(definition, end_id)
-    probe = [b" It's one,  two\tthree ! ? 4 5\r\nsix\x0bseven\x0ceight "]
+    probe = pa.array([" It's One,  TWO.\tthree!? four; ! ? 4 5\r\nsix:\x0bseven\x0ceight "])
     if WordEncoder(definition, end_id).encode(probe) != TextEncoder(definition, end_id).encode(probe):
-        raise ValueError(f"{tokenizer_file} encodes white space, so it cannot be applied word by word")
+        raise ValueError(f"{tokenizer_file} encodes case or white space, so it cannot be applied word by word")
     return WordEncoder(definition, end_id)
 
 
@@ -123,16 +164,14 @@ def _write_shard(batches: Iterator[pa.RecordBatch], uri: str, encoder: TextEncod
     ):
         offsets.write(np.zeros(1, "<u8"))
         for chunk in chain([first], chunks):
-            encoded = encoder.encode(utf8_texts(chunk["text"]))
+            encoded = [ids + encoder.end for ids in encoder.encode(chunk["text"].cast(pa.string()).fill_null(""))]
             ends = n_tokens + np.cumsum([len(ids) for ids in encoded]) // encoder.dtype.itemsize
             tokens.write(b"".join(encoded))
             offsets.write(ends.astype("<u8"))
             docs.write(chunk["doc_id"].drop_null().to_numpy().astype("<i8"))
             n_docs, n_tokens = n_docs + len(encoded), int(ends[-1])
-    small = [pa.array([value], pa.int32()) for value in (shard, encoder.dtype.itemsize)]
-    yield pa.record_batch(
-        {"shard": small[0], "name": [name], "token_bytes": small[1], "n_docs": [n_docs], "n_tokens": [n_tokens]}
-    )
+    sizes = {"token_bytes": encoder.dtype.itemsize, "n_docs": n_docs, "n_tokens": n_tokens}
+    yield pa.RecordBatch.from_pylist([{"shard": shard, "name": name, **sizes}])
 
 
 def write_token_files(
@@ -141,7 +180,7 @@ def write_token_files(
     """Encode every whole `text`, append `end_id`, and write the ids in ascending order of `doc_id`.
 
     `folder` must be reachable from all executors and hold no earlier output. `by_word` is several times faster,
-    and is refused unless the tokenizer drops white space.
+    and is refused unless the tokenizer ignores case and white space.
 
     A null or empty text is just the end id. Every row is written, repeats too: rows with one id are in the order
     of their texts' hashes, and rows without an id come last. Other columns are ignored. No rows give no shards.
