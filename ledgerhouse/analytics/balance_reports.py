@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.accounts import IS_ROUBLE, LEDGER_ACCOUNT
+from ledgerhouse.functions.accounts import LEDGER_ACCOUNT
 from ledgerhouse.functions.money import converted, money, sum_money, to_cents
 from ledgerhouse.marts.balances import fill_idle_days
 from ledgerhouse.marts.corrected_balances import balance_stretches, balances_on, closed_days
@@ -79,8 +79,9 @@ def currency_revaluation(spark: SparkSession, data_dir: str, period: Period = FI
     The marts never revalue, so the gap is the unbooked exchange gain or loss. It is null without a real rate.
     """
     books = Books.from_folder(spark, data_dir)
-    ever_foreign = books.accounts.where(f"NOT {IS_ROUBLE}").select("account_rk")
-    stretches = balance_stretches(books, period, [f"{IS_ROUBLE} AS is_rub"], only=ever_foreign).where("NOT is_rub")
+    is_rouble = books.conventions.is_rouble
+    ever_foreign = books.accounts.where(f"NOT {is_rouble}").select("account_rk")
+    stretches = balance_stretches(books, period, [f"{is_rouble} AS is_rub"], only=ever_foreign).where("NOT is_rub")
     return (
         with_rate(balances_on(stretches, period.month_ends), daily_rates(books.rates, period.month_ends))
         .selectExpr(

@@ -17,13 +17,14 @@ from ledgerhouse.analytics import (
     turnover_reports,
 )
 from ledgerhouse.controls import master_data, postings, reconciliation, reversals, sampling, trial_balance_checks
-from ledgerhouse.exchange import report_checks, report_edits, report_import, transfers
-from ledgerhouse.ingest import layouts, loading, merging, parsing, quality
+from ledgerhouse.exchange import consolidation, report_checks, report_edits, report_import, transfers
+from ledgerhouse.ingest import appending, layouts, loading, merging, parsing, quality
 from ledgerhouse.marts import balances, corrected_balances, lookups, trial_balance, turnover
 from ledgerhouse.monitoring import history, incidents
 from ledgerhouse.network import centrality, cycles, groups, tracing
-from ledgerhouse.plans import deliveries, late_postings, period_close
+from ledgerhouse.plans import deliveries, late_postings, period_close, reclosing
 from ledgerhouse.schemas import TableSpec, copy_of, per_delivery
+from ledgerhouse.sources.warehouse import Warehouse
 from ledgerhouse.streaming import bursts, feed, live_marts, runs
 
 _JOBS = (
@@ -45,6 +46,7 @@ _JOBS = (
     merging.upsert_balance_snapshots,
     merging.merge_account_versions,
     merging.delivery_conflicts,
+    appending.import_under_constraints,
     lookups.accounts_on_date,
     lookups.daily_rate_calendar,
     lookups.postings_in_roubles,
@@ -59,6 +61,7 @@ _JOBS = (
     trial_balance.form_101_corrected,
     deliveries.extracts_to_form_101,
     period_close.quarter_close,
+    reclosing.reclose_after_changes,
     late_postings.rebuild_turnover_days,
     late_postings.restate_balances,
     transfers.export_postings_csv,
@@ -71,6 +74,8 @@ _JOBS = (
     report_edits.perturb_report_cells,
     report_checks.report_control_check,
     report_checks.report_revision_diff,
+    consolidation.consolidate_office_reports,
+    consolidation.report_continuity_check,
     master_data.version_history_faults,
     master_data.account_master_check,
     postings.unmatched_posting_legs,
@@ -132,11 +137,17 @@ _TABLES = (
     trial_balance.CORRECTED_FORM_101,
     report_import.IMPORTED_REPORTS,
     report_import.CURRENT_REPORTS,
+    consolidation.STANDING_REPORTS,
+    consolidation.CONSOLIDATED_REPORT,
     live_marts.LIVE_BALANCES,
     feed.HOURLY_LATENESS,
     bursts.DEBIT_RUNS,
     quality.REJECTED_LINES,
     report_import.REFUSED_REPORTS,
+    appending.REFUSED_IMPORTS,
+    consolidation.FILINGS,
+    consolidation.MISDATED_ROWS,
+    consolidation.MISSING_REPORTS,
     balances.BLOCKED_ACCOUNTS,
     trial_balance.NON_NUMERIC_ACCOUNTS,
     late_postings.RESTATED_BALANCES,

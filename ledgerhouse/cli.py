@@ -13,10 +13,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.catalog import JOBS, TABLES, VIEWS
-from ledgerhouse.errors import DataError
+from ledgerhouse.errors import DataError, ImportRefused
+from ledgerhouse.exchange.consolidation import consolidate
 from ledgerhouse.exchange.report_edits import EDITS_PER_FILE, SEED, edit_and_reload
 from ledgerhouse.exchange.report_import import append_reports, raise_on_refusal, reload_reports
 from ledgerhouse.exchange.transfers import csv_round_trip
+from ledgerhouse.ingest.appending import append_deliveries
 from ledgerhouse.ingest.loading import raise_on_failure, refresh_warehouse
 from ledgerhouse.ingest.merging import merge_deliveries
 from ledgerhouse.marts.balances import BLOCKED_ACCOUNTS, build_balances
@@ -29,11 +31,12 @@ from ledgerhouse.plans.late_postings import feed_postings, rebuild_affected_days
 from ledgerhouse.plans.period_close import close_period
 from ledgerhouse.schemas import DETAIL_TABLES, POSTINGS, POSTING_FEED, TableSpec
 from ledgerhouse.session import create_session
-from ledgerhouse.sources.books import Books
+from ledgerhouse.sources.books import Books, Conventions
 from ledgerhouse.sources.csv_files import export_csv, import_csv
-from ledgerhouse.sources.database import Database
+from ledgerhouse.sources.database import CONNECTIONS, Database
 from ledgerhouse.sources.inputs import read_input
-from ledgerhouse.sources.text_files import SOLE_DELIVERY, read_landing, read_reports
+from ledgerhouse.sources.text_files import OFFICE_LINES, read_landing, read_reports
+from ledgerhouse.sources.updates import compact
 from ledgerhouse.sources.warehouse import Warehouse
 from ledgerhouse.streaming import bursts, feed, live_marts, runs
 from ledgerhouse.streaming.runner import await_all, read_stream
@@ -52,8 +55,14 @@ def _readable(name: str) -> Callable[[Warehouse], DataFrame]:
     return lambda warehouse: warehouse.table(spec).read()
 
 
+def _texts(listed: str) -> tuple[str, ...]:
+    return tuple(listed.split(","))
+
+
 _EXTRACTS = {spec.name: spec for spec in DETAIL_TABLES}
-_READERS = {date: date.fromisoformat, Period: Period.parse, int: int, float: float, Decimal: Decimal, str: str}
+_READERS = {date: date.fromisoformat, Period: Period.parse, tuple: _texts} | {
+    kind: kind for kind in (int, float, Decimal, str)
+}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "job": {"choices": JOBS, "metavar": "JOB"},
@@ -65,8 +74,12 @@ _OPTIONS = {
     "--save": {"metavar": "FOLDER", "help": "write the result to this new folder as Parquet instead of showing it"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "an argument of the job"},
     "--only": {"choices": _EXTRACTS, "help": "load this table alone"},
-    "--books": {"metavar": "FOLDER", "help": "take the detail tables from Parquet here, not from a loaded delivery"},
-    "--delivery": {"type": int, "default": SOLE_DELIVERY, "help": "the loaded delivery to take the detail tables from"},
+    "--separately": {"action": "store_true", "help": "load each delivery as a ledger of its own, under deliveries/"},
+    "--skip-failed": {"action": "store_true", "help": "load the other deliveries' files even if one delivery's fails"},
+    "--quoted-breaks": {"action": "store_true", "help": "let a quoted cell span lines"},
+    "--books": {"metavar": "FOLDER", "help": "take the detail tables from Parquet here, not from the warehouse"},
+    "--rouble-codes": {"type": _texts, "default": Conventions.rouble_codes, "metavar": "CODE,..."},
+    "--default-rate": {"type": Decimal, "default": Conventions.default_rate, "help": "stands in for a missing rate"},
     "--from": {**_DAY, "dest": "first", "required": True},
     "--to": {**_DAY, "dest": "last", "help": "the last day, if it is not the first"},
     "--opening-date": {**_DAY, "default": OPENING_DATE, "help": "the day whose snapshot opens the books"},
@@ -79,9 +92,10 @@ _OPTIONS = {
     "--seed": {"type": int, "default": SEED},
     "--url": {"required": True, "help": "the JDBC address of the database"},
     "--into": {"required": True, "help": "the database table"},
+    "--connections": {"type": int, "default": CONNECTIONS, "help": "tasks that may talk to the database at once"},
     "--every": {"metavar": "INTERVAL", "help": "keep running at this pace, such as '1 minute', instead of stopping"},
 }
-_BOOKS = ("--warehouse", "--books", "--delivery")
+_BOOKS = ("--warehouse", "--books", "--rouble-codes", "--default-rate")
 _COMMANDS: dict[str, tuple[Callable[[Call], None], Sequence[str]]] = {}
 
 
@@ -98,9 +112,12 @@ class Call(Namespace):
 
     @property
     def ledger(self) -> Books:
-        if self.books:
-            return Books.from_folder(self.spark, self.books)
-        return Books.from_delivery(self.store, self.delivery)
+        books = Books.from_folder(self.spark, self.books) if self.books else Books.from_warehouse(self.store)
+        return books.under(Conventions(self.rouble_codes, self.default_rate))
+
+    @property
+    def extracts(self) -> DataFrame:
+        return read_landing(self.spark, self.input, self.quoted_breaks)
 
     @property
     def period(self) -> Period:
@@ -127,17 +144,29 @@ def _warn_of_blocked_accounts(call: Call) -> None:
         print(f"ledgerhouse: {blocked} blocked account(s) left out; see logs/{BLOCKED_ACCOUNTS.name}", file=sys.stderr)
 
 
-@_command("load", "--input", "--warehouse", "--only")
+@_command("load", "--input", "--warehouse", "--only", "--separately", "--skip-failed", "--quoted-breaks")
 def _load(call: Call) -> None:
     """Refresh the six detail tables from the CSV extracts in a landing folder."""
-    outcomes = refresh_warehouse(call.spark, call.input, call.warehouse, _EXTRACTS.get(call.only))
+    options = {"separately": call.separately, "skip_failed": call.skip_failed, "quoted_breaks": call.quoted_breaks}
+    outcomes = refresh_warehouse(call.spark, call.input, call.warehouse, _EXTRACTS.get(call.only), **options)
     outcomes.groupBy("table_name").sum("rows_loaded", "rows_rejected").orderBy("table_name").show()
 
 
-@_command("merge", "--input", "--warehouse")
+@_command("merge", "--input", "--warehouse", "--quoted-breaks")
 def _merge(call: Call) -> None:
-    """Merge a landing folder's snapshots and account versions into the bank-wide tables by key."""
-    merge_deliveries(read_landing(call.spark, call.input), call.store)
+    """Merge a landing folder's snapshots and account versions into the detail tables by key."""
+    raise_on_failure(merge_deliveries(call.extracts, call.store))
+
+
+@_command("append", "table", "--input", "--warehouse", "--quoted-breaks")
+def _append(call: Call) -> None:
+    """Append each delivery's file to a detail table or its copy, refusing those that break a constraint."""
+    extract = _EXTRACTS.get(call.table.name.removesuffix("_v2"))
+    if extract is None or extract.columns != call.table.columns:
+        raise ValueError(f"{call.table.name} is not loaded from extracts")
+    outcomes = append_deliveries(call.extracts, call.store, extract, call.table)
+    if refused := outcomes.where("status != 'accepted'").count():
+        raise ImportRefused(f"{refused} file(s) were refused and any others taken; logs/refused_imports says why")
 
 
 @_command("turnover", *_BOOKS, "--from", "--to", "--corrected")
@@ -167,7 +196,7 @@ def _form_101(call: Call) -> None:
 
 @_command("close", *_BOOKS, "--from", "--to", "--opening-date", "--strict")
 def _close(call: Call) -> None:
-    """Build whatever is missing of a period's standard marts and reports. Run it again to resume."""
+    """Build whatever is missing or outdated of the standard marts and reports. Run it again to resume."""
     close_period(call.ledger, call.store, call.period, opening_date=call.opening_date, strict=call.strict)
     _warn_of_blocked_accounts(call)
 
@@ -207,7 +236,7 @@ def _truncate(call: Call) -> None:
 def _compact(call: Call) -> None:
     """Rewrite a table's small writes as one, and print the paths that it no longer needs."""
     table = call.store.table(call.table)
-    table.compact()
+    compact(table)
     print(*table.unused_paths(), sep="\n")
 
 
@@ -236,23 +265,34 @@ def _import_reports(call: Call) -> None:
     raise_on_refusal(take_in(read_reports(call.spark, call.input), call.store))
 
 
+@_command("consolidate", "--input", "--warehouse")
+def _consolidate(call: Call) -> None:
+    """Take in the offices' trial balance files, and rebuild the whole bank's report for their months."""
+    if refused := consolidate(read_reports(call.spark, call.input, OFFICE_LINES), call.store).count():
+        raise ImportRefused(f"{refused} file(s) were refused and any others taken; logs/office_filings says why")
+
+
 @_command("edit-reports", "--input", "--output", "--warehouse", "--edits", "--seed", "--save")
 def _edit_reports(call: Call) -> None:
     """Write randomly edited copies of report files, reload from those, and show the edits."""
     call.hand_over(edit_and_reload(call.input, call.output, call.store, call.edits, call.seed))
 
 
-@_command("to-database", "read", "--warehouse", "--url", "--into")
+@_command("to-database", "read", "--warehouse", "--url", "--into", "--connections")
 def _to_database(call: Call) -> None:
     """Replace the contents of a database table by those of a stored table."""
-    Database(call.spark, call.url).replace_table(call.into, call.read(call.store))
+    Database(call.spark, call.url, max_connections=call.connections).replace_table(call.into, call.read(call.store))
 
 
 @_command("follow-feed", "--input", "--warehouse", "--every")
 def _follow_feed(call: Call) -> None:
     """Land the posting feed, and keep its lateness figures and bursts of debits current."""
-    arguments = (read_stream(call.spark, call.input, POSTING_FEED), call.store, call.every)
-    await_all(*feed.start_landing(*arguments), feed.start_lateness(*arguments), bursts.start_bursts(*arguments))
+    store = call.store
+    landing = feed.start_landing(read_stream(call.spark, call.input, POSTING_FEED), store, call.every)
+    if not call.every:
+        await_all(*landing)
+    arguments = (feed.landed_stream(store), store, call.every)
+    await_all(*landing, feed.start_lateness(*arguments), bursts.start_bursts(*arguments))
 
 
 @_command("follow-turnover", *_BOOKS, "--input", "--every")

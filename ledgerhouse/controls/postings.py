@@ -7,7 +7,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.accounts import IS_ROUBLE
 from ledgerhouse.functions.money import money, sum_money, times
 from ledgerhouse.marts.lookups import valued_postings
 from ledgerhouse.operators.currency import daily_rates, with_rate
@@ -47,7 +46,7 @@ def missing_rate_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     books = Books.from_folder(spark, data_dir)
     days = books.booking_days()
     legs = posting_legs(books.postings).where("amount IS NOT NULL")
-    attributes = ["currency_rk", f"{IS_ROUBLE} AS is_rub"]
+    attributes = ["currency_rk", f"{books.conventions.is_rouble} AS is_rub"]
     foreign = join_in_force(legs, books.accounts, ACCOUNT_HISTORY, attributes, days=days).where("NOT is_rub")
     return (
         with_rate(foreign, daily_rates(books.rates, days))
@@ -88,8 +87,9 @@ def unbalanced_postings(spark: SparkSession, data_dir: str, tolerance: Decimal =
                      WHEN credit_is_rub AND debet_is_rub THEN 'amounts_differ'
                      WHEN {lacks_rate} THEN 'missing_rate'
                      ELSE 'off_market_rate' END"""
+    books = Books.from_folder(spark, data_dir)
     return (
-        valued_postings(Books.from_folder(spark, data_dir), labels=[f"{IS_ROUBLE} AS is_rub"])
+        valued_postings(books, labels=[f"{books.conventions.is_rouble} AS is_rub"])
         .selectExpr("*", f"{money('debet_amount_rub - credit_amount_rub')} AS gap_rub")
         .where(f"(abs(gap_rub) <= {tolerance}) IS NOT TRUE")
         .selectExpr(*POSTINGS.columns, "gap_rub", f"{cause} AS cause")

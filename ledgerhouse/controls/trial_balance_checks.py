@@ -7,8 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.exchange.report_checks import broken_controls
-from ledgerhouse.functions.accounts import LEDGER_ACCOUNT
+from ledgerhouse.functions.accounts import ASSET, LEDGER_ACCOUNT, LIABILITY, balance_change
 from ledgerhouse.functions.money import money, sum_money
 from ledgerhouse.marts.corrected_balances import balance_stretches
 from ledgerhouse.marts.trial_balance import (
@@ -17,7 +16,8 @@ from ledgerhouse.marts.trial_balance import (
     build_marts_and_form_101,
     corrected_form_101,
 )
-from ledgerhouse.periods import FIRST_QUARTER, FIRST_REPORT_DATE, OPENING_DATE, Period, sql_date
+from ledgerhouse.marts.turnover import corrected_turnover
+from ledgerhouse.periods import FIRST_QUARTER, FIRST_REPORT_DATE, OPENING_DATE, Period, on_days, sql_date
 from ledgerhouse.schemas import FORM_101, REPORT_FIGURES
 from ledgerhouse.session import side_by_side
 from ledgerhouse.sources.books import Books
@@ -51,25 +51,13 @@ def form_101_misstatement(
     return report_differences(warehouse.table(FORM_101).read(), warehouse.table(CORRECTED_FORM_101).read())
 
 
-def form_101_control_check(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
-    """The rows of the corrected Form 101 that fail the controls which are applied to the offices' reports."""
-    report = corrected_form_101(Books.from_folder(spark, data_dir), period.months, period.eve)
-    return broken_controls(report, list(CORRECTED_FORM_101.key))
-
-
-def unposted_balance_moves(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
-    """Balances that enter or leave a line of Form 101 without a posting, which is why its movement may not add up.
-
-    An account 'closed' with money on it leaves its line, and one 'reopened' after a gap brings it back. One that
-    is 'reclassified' by a new version takes it from one ledger account or type to another.
-    """
+def _unposted_moves(books: Books, period: Period) -> DataFrame:
     line = f"struct({LEDGER_ACCOUNT} AS ledger, char_type) AS line"
     following = "OVER (PARTITION BY account_rk ORDER BY on_date)"
     moves = f"""stack(3,
         goes_on AND line != next_line, 'reclassified', next_day, line, next_line,
         NOT goes_on AND last_day < {sql_date(period.last)}, 'closed', last_day + 1, line, NULL,
         NOT goes_on AND next_day IS NOT NULL, 'reopened', next_day, NULL, next_line)"""
-    books = Books.from_folder(spark, data_dir)
     changing = books.accounts.where(f"{period.holds('data_actual_date')} OR {period.holds('data_actual_end_date + 1')}")
     return (
         balance_stretches(books, period, [line], only=changing.select("account_rk"))
@@ -88,3 +76,46 @@ def unposted_balance_moves(spark: SparkSession, data_dir: str, period: Period =
             "balance_out_rub AS amount_rub",
         )
     )
+
+
+def unposted_balance_moves(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
+    """Balances that enter or leave a line of Form 101 without a posting, which is why its movement may not add up.
+
+    An account 'closed' with money on it leaves its line, and one 'reopened' after a gap brings it back. One that
+    is 'reclassified' by a new version takes it from one ledger account or type to another.
+    """
+    return _unposted_moves(Books.from_folder(spark, data_dir), period)
+
+
+def movement_gaps(report: DataFrame, books: Books, period: Period) -> DataFrame:
+    """The lines of a corrected Form 101 whose balance doesn't move by their turnover, beyond what rounding can do.
+
+    Of such a `gap`, the balances that came or went without a posting are `explained`, and the rest is the `residue`.
+    Each account-day with turnover may round by half a kopeck, which adds up to the line's `tolerance`. A residue
+    beyond that `is_error`. A line is a month, ledger account and type, whatever its chapters.
+    """
+    line, month = ["from_date", "ledger_account", "characteristic"], "trunc(on_date, 'month') AS from_date"
+    opening, debit, credit, closing = (f"coalesce({figure}_total, 0)" for figure in REPORT_FIGURES)
+    turnover = balance_change(f"{debit} - {credit}", f"characteristic = '{ASSET}'")
+    gaps = report.selectExpr(*line, f"{closing} - {opening} - {turnover} AS gap")
+    sides = "stack(2, from_ledger, from_type, -amount_rub, to_ledger, to_type, amount_rub)"
+    moves = _unposted_moves(books, period).selectExpr(month, f"{sides} AS (ledger_account, characteristic, explained)")
+    labels = [f"{LEDGER_ACCOUNT} AS ledger_account", "char_type AS characteristic"]
+    roundings = corrected_turnover(books, period.days, labels).selectExpr(month, *line[1:], "0.005 AS tolerance")
+    return (
+        gaps.unionByName(moves, allowMissingColumns=True)
+        .unionByName(roundings, allowMissingColumns=True)
+        .where(f"characteristic IN {ASSET, LIABILITY}")
+        .where(on_days("from_date", [reported.first for reported in period.months]))
+        .groupBy(*line)
+        .agg(*(sum_money(f"coalesce({name}, 0)", name) for name in ("gap", "explained", "tolerance")))
+        .selectExpr(*line, "gap", "explained", f"{money('gap - explained')} AS residue", "tolerance")
+        .selectExpr("*", "abs(residue) > tolerance AS is_error")
+        .where("is_error OR abs(gap) > tolerance")
+    )
+
+
+def form_101_control_check(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
+    """The lines of the corrected Form 101 whose movement doesn't add up: the gap, the part explained, and the rest."""
+    books = Books.from_folder(spark, data_dir)
+    return movement_gaps(corrected_form_101(books, period.months, period.eve), books, period)

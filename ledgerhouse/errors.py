@@ -13,9 +13,21 @@ class BlockedAccounts(DataError):
     """A strict balance run met accounts that it cannot roll forward."""
 
 
+class StaleInputs(DataError):
+    """A build needs days of a mart that were never built, or were built from data that has changed since."""
+
+
 class ImportRefused(DataError):
     """A strict CSV import met a fault and took none of the rows."""
 
 
+class ConstraintBroken(ImportRefused):
+    """The rows of an import break a `rule` of the table."""
+
+    def __init__(self, source: str, rule: str) -> None:
+        super().__init__(f"{source} is refused: it breaks the rule {rule}")
+        self.rule = rule
+
+
 class TransferIncomplete(DataError):
     """A database did not end up with exactly the rows that were sent to it."""

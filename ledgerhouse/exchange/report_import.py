@@ -19,12 +19,15 @@ from ledgerhouse.schemas import FORM_101, TableSpec
 from ledgerhouse.session import side_by_side
 from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.text_files import read_reports
+from ledgerhouse.sources.updates import replace_groups, upsert
 from ledgerhouse.sources.warehouse import Warehouse
 
 REPORT_FILE = ["report_id", "revision"]
 _FILE_COLUMNS = dict.fromkeys(REPORT_FILE, "bigint")
 
-IMPORTED_REPORTS = TableSpec("dm", "imported_reports", {**_FILE_COLUMNS, "line_no": "bigint", **FORM_101.columns})
+IMPORTED_REPORTS = TableSpec(
+    "dm", "imported_reports", {**_FILE_COLUMNS, "line_no": "bigint", **FORM_101.columns}, bucket_column="report_id"
+)
 CURRENT_REPORTS = replace(IMPORTED_REPORTS, name="current_reports")
 REFUSED_REPORTS = TableSpec(
     "logs",
@@ -128,7 +131,7 @@ def append_reports(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     side_by_side(
         warehouse.spark,
         lambda: warehouse.table(IMPORTED_REPORTS).append(reports.rows_of(reports.accepted_files)),
-        lambda: warehouse.table(REFUSED_REPORTS).upsert(reports.refused_files),
+        lambda: upsert(warehouse.table(REFUSED_REPORTS), reports.refused_files),
     )
     return reports.refused_files
 
@@ -142,10 +145,10 @@ def reload_reports(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def replace_accepted() -> None:
         latest = materialize(reports.accepted_files.groupBy("report_id").agg(F.expr("max(revision) AS revision")))
-        warehouse.table(CURRENT_REPORTS).replace_groups(reports.rows_of(latest), latest.select("report_id"))
+        replace_groups(warehouse.table(CURRENT_REPORTS), reports.rows_of(latest), latest.select("report_id"))
 
     side_by_side(
-        warehouse.spark, replace_accepted, lambda: warehouse.table(REFUSED_REPORTS).upsert(reports.refused_files)
+        warehouse.spark, replace_accepted, lambda: upsert(warehouse.table(REFUSED_REPORTS), reports.refused_files)
     )
     return reports.refused_files
 

@@ -9,7 +9,6 @@ ROUBLE_CODES = ("810", "643")
 IS_ASSET = f"char_type = '{ASSET}'"
 IS_LIABILITY = f"char_type = '{LIABILITY}'"
 HAS_VALID_TYPE = f"char_type IN ('{ASSET}', '{LIABILITY}')"
-IS_ROUBLE = f"currency_code IN {ROUBLE_CODES}"
 LEDGER_ACCOUNT = "substring(account_number, 1, 5)"
 
 

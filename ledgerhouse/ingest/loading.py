@@ -1,84 +1,161 @@
 """Full refresh of the detail tables from CSV extracts, for any number of deliveries at once.
 
-Each delivery has its own set of tables, stored together and told apart by `delivery_id`. A file that loads
-replaces all of its delivery's rows in that table; one that fails or is skipped leaves them as they were.
+A load replaces the warehouse's detail tables, `ds/*`, the same that merges, imports and truncations change and
+that the marts are built from. All deliveries in the landing folder together are their new contents; where several
+have one key, the newest wins.
+
+Deliveries can also be loaded `separately`, each as a ledger of its own under `deliveries/`. A file that loads then
+replaces its own delivery's rows, and one that fails or is skipped leaves them as they were.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse import schemas
 from ledgerhouse.errors import LoadFailed
-from ledgerhouse.ingest.layouts import DELIVERED_TABLE
+from ledgerhouse.ingest.layouts import DELIVERED_TABLE, lines_of
 from ledgerhouse.ingest.quality import REJECTED_LINES, rejected_lines
-from ledgerhouse.ingest.validation import ValidatedExtracts, validate_extracts
+from ledgerhouse.ingest.validation import HELD_BACK, ValidatedExtracts, validate_extracts
 from ledgerhouse.schemas import DETAIL_TABLES, TableSpec, per_delivery
 from ledgerhouse.session import side_by_side
 from ledgerhouse.sources.books import Books
 from ledgerhouse.sources.run_log import COMPLETED, FAILED, FULL_LOAD, LOAD_PREFIX, STARTED, now, timestamp
+from ledgerhouse.sources.tables import Staged, Table
 from ledgerhouse.sources.text_files import read_landing
+from ledgerhouse.sources.updates import stage_groups
 from ledgerhouse.sources.warehouse import Warehouse
 
 
-def _started(runs: DataFrame, start_time: datetime) -> DataFrame:
-    return runs.select("delivery_id", "process_name").withColumns(
-        {"status": F.lit(STARTED), "start_time": timestamp(start_time)}
-    )
-
-
-def _ended(runs: DataFrame, start_time: datetime) -> DataFrame:
-    return runs.withColumns({"start_time": timestamp(start_time), "end_time": timestamp(now())})
-
-
-def _publish(extracts: ValidatedExtracts, warehouse: Warehouse, spec: TableSpec) -> None:
-    rows = extracts.accepted_rows(spec).selectExpr("*", *(f"NULL AS {name}" for name in spec.unloaded))
-    warehouse.table(per_delivery(spec)).replace_groups(rows, extracts.completed_deliveries(spec))
-
-
-def _load(lines: DataFrame, warehouse: Warehouse, specs: Sequence[TableSpec], started: datetime) -> DataFrame:
-    extracts = validate_extracts(lines, specs)
-    attempts = extracts.outcomes.where(f"status IN {COMPLETED, FAILED}").selectExpr(
-        "*", f"concat('{LOAD_PREFIX}', table_name) AS process_name", "rows_loaded AS rows_processed"
-    )
-
-    def quarantine() -> None:
+def _entries(runs: DataFrame, process: str, started: datetime, ended: datetime | None = None, **values) -> DataFrame:
+    """Log rows, one for each delivery in `runs`."""
+    times = {"start_time": timestamp(started)} | ({"end_time": timestamp(ended)} if ended else {})
+    return runs.withColumns(times | {name: F.lit(value) for name, value in {"process_name": process, **values}.items()})
+
+
+def _failure(error: Exception) -> dict[str, str | None]:
+    return {"status": FAILED, "error_message": str(error), "rows_processed": None}
+
+
+@contextmanager
+def _started(warehouse: Warehouse, lines: DataFrame, process: str) -> Iterator[datetime]:
+    """Log each delivery of the lines as started, yield the time, and log each as failed if the block raises."""
+    runs, started = lines.select("delivery_id").distinct(), now()
+    warehouse.log.try_append(_entries(runs, process, started, status=STARTED))
+    try:
+        yield started
+    except Exception as error:
+        warehouse.log.try_append(_entries(runs, process, started, now(), **_failure(error)))
+        raise
+
+
+@dataclass
+class _Write:
+    """One table's part of a load."""
+
+    table: Table
+    started: datetime
+    ended: datetime | None = None
+    staged: Staged | None = None
+    error: Exception | None = None
+
+    def stage(self, write: Callable[[Table], Staged | None]) -> _Write:
+        try:
+            self.staged = write(self.table)
+        except Exception as error:
+            self.error = error
+        self.ended = now()
+        return self
+
+
+def _publish_in_order(writes: Sequence[_Write]) -> Exception | None:
+    """Publish up to the first write that fails, give all later ones an error too, and return the first error."""
+    for position, write in enumerate(writes):
+        try:
+            if write.staged:
+                write.table.publish(write.staged)
+        except Exception as error:
+            write.error = error
+        if write.error:
+            for later in writes[position + 1 :]:
+                later.error = LoadFailed(f"not published, because the write of {write.table.spec.name} failed")
+            return write.error
+    return None
+
+
+def _stage_rows(extracts: ValidatedExtracts, spec: TableSpec, separately: bool, table: Table) -> Staged | None:
+    deliveries, blanks = extracts.completed_deliveries(spec), dict.fromkeys(spec.unloaded, F.lit(None))
+    if separately:
+        return stage_groups(table, extracts.accepted_rows(spec).withColumns(blanks), deliveries)
+    return None if deliveries.isEmpty() else table.stage(extracts.newest_rows(spec).withColumns(blanks), None)
+
+
+def _write(
+    extracts: ValidatedExtracts,
+    warehouse: Warehouse,
+    specs: Sequence[TableSpec],
+    separately: bool,
+    logged_start: datetime | None = None,
+) -> None:
+    """Stage the tables side by side, publish them in load order, and log each with its own times."""
+    attempts = extracts.outcomes.where(f"status IN {COMPLETED, FAILED}").withColumnRenamed("rows_loaded", "rows_processed")
+    runs = {spec.name: attempts.where(F.col("table_name") == spec.name) for spec in specs}
+
+    def stage(spec: TableSpec) -> _Write:
+        write = _Write(warehouse.table(per_delivery(spec) if separately else spec), logged_start or now())
+        if not logged_start:
+            deliveries = runs[spec.name].select("delivery_id")
+            warehouse.log.try_append(_entries(deliveries, LOAD_PREFIX + spec.name, write.started, status=STARTED))
+        return write.stage(partial(_stage_rows, extracts, spec, separately))
+
+    def quarantine() -> _Write:
         files = attempts.select(*DELIVERED_TABLE)
         rejected = rejected_lines(extracts.lines).join(files, DELIVERED_TABLE, "left_semi")
-        warehouse.table(REJECTED_LINES).replace_groups(rejected, files)
+        return _Write(warehouse.table(REJECTED_LINES), now()).stage(lambda table: stage_groups(table, rejected, files))
 
-    side_by_side(
-        warehouse.spark,
-        *(partial(_publish, extracts, warehouse, spec) for spec in specs),
-        quarantine,
-        lambda: warehouse.log.try_append(_started(attempts, started)),
+    writes = side_by_side(warehouse.spark, quarantine, *(partial(stage, spec) for spec in specs))
+    error = _publish_in_order(writes)
+    outcomes = (
+        _entries(runs[name], LOAD_PREFIX + name, write.started, write.ended, **_failure(write.error) if write.error else {})
+        for name, write in zip(runs, writes[1:])
     )
-    warehouse.log.try_append(_ended(attempts, started))
-    return extracts.outcomes
+    warehouse.log.try_append(reduce(DataFrame.union, outcomes))
+    if error:
+        raise error
 
 
-def load_table(lines: DataFrame, warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    """Load one table for every delivery, whatever its other files are like, and return the outcomes."""
-    with warehouse.log.watching(LOAD_PREFIX + spec.name) as started:
-        return _load(lines, warehouse, [spec], started)
+def load_table(
+    lines: DataFrame, warehouse: Warehouse, spec: TableSpec, *, separately: bool = False, skip_failed: bool = False
+) -> DataFrame:
+    """Load one table, whatever the deliveries' other files are like, and return the outcomes.
 
+    If one delivery's file fails, the table keeps its old rows. With `skip_failed` it takes the other files.
+    """
+    with _started(warehouse, lines_of(lines, [spec]), LOAD_PREFIX + spec.name) as started:
+        extracts = validate_extracts(lines, [spec], together=not (separately or skip_failed))
+    _write(extracts, warehouse, [spec], separately, started)
+    return extracts.outcomes
 
-def load_all_tables(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load the six tables of every delivery, each delivery stopping at its first failure, and return the outcomes."""
-    process_name = F.lit(FULL_LOAD).alias("process_name")
-    with warehouse.log.watching(FULL_LOAD) as started:
-        outcomes, _ = side_by_side(
-            warehouse.spark,
-            lambda: _load(lines, warehouse, DETAIL_TABLES, started),
-            lambda: warehouse.log.try_append(_started(lines.select("delivery_id", process_name).distinct(), started)),
-        )
-        warehouse.log.try_append(_ended(delivery_outcomes(outcomes).select("*", process_name), started))
-    return outcomes
+
+def load_all_tables(
+    lines: DataFrame, warehouse: Warehouse, *, separately: bool = False, skip_failed: bool = False
+) -> DataFrame:
+    """Load the six tables in order up to the first failure, and return the outcomes.
+
+    A failure stops all deliveries, or only its own if they load `separately` or with `skip_failed`.
+    """
+    with _started(warehouse, lines, FULL_LOAD) as started:
+        extracts = validate_extracts(lines, DETAIL_TABLES, together=not (separately or skip_failed))
+        _write(extracts, warehouse, DETAIL_TABLES, separately)
+    warehouse.log.try_append(_entries(delivery_outcomes(extracts.outcomes), FULL_LOAD, started, now()))
+    return extracts.outcomes
 
 
 def delivery_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -95,7 +172,8 @@ def raise_on_failure(outcomes: DataFrame) -> None:
     if outcomes.isEmpty():
         raise LoadFailed("the landing folder holds no extracts")
     failed = delivery_outcomes(outcomes).where(f"status = '{FAILED}'")
-    count, first = failed.selectExpr("count(*)", "min(struct(delivery_id, error_message))").first()
+    first_at_fault = f"min(struct(endswith(error_message, '{HELD_BACK}'), delivery_id, error_message))"
+    count, first = failed.selectExpr("count(*)", first_at_fault).first()
     if count:
         raise LoadFailed(
             f"{count} delivery(ies) did not load completely; tables that did load stay loaded. "
@@ -104,26 +182,36 @@ def raise_on_failure(outcomes: DataFrame) -> None:
 
 
 def refresh_warehouse(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str, only: TableSpec | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    only: TableSpec | None = None,
+    *,
+    separately: bool = False,
+    skip_failed: bool = False,
+    quoted_breaks: bool = False,
 ) -> DataFrame:
     """Load the six tables, or `only` one, from the CSV files in a landing folder into a warehouse folder.
 
-    Raises `LoadFailed`, once all deliveries have had their turn, if any of them failed.
+    With `quoted_breaks`, a quoted cell may span lines. Raises `LoadFailed`, once all that can load has, if any
+    delivery failed.
     """
-    lines, warehouse = read_landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
-    outcomes = load_table(lines, warehouse, only) if only else load_all_tables(lines, warehouse)
+    lines, warehouse = read_landing(spark, landing_dir, quoted_breaks), Warehouse(spark, warehouse_dir)
+    load = partial(load_table, spec=only) if only else load_all_tables
+    outcomes = load(lines, warehouse, separately=separately, skip_failed=skip_failed)
     raise_on_failure(outcomes)
     return outcomes
 
 
 def load_warehouse(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Load all six tables of every delivery, and return the status and row counts of each."""
-    return load_all_tables(read_landing(spark, landing_dir), Warehouse.temporary(spark)).drop("error_message")
+    outcomes = load_all_tables(read_landing(spark, landing_dir), Warehouse.temporary(spark), separately=True)
+    return outcomes.drop("error_message")
 
 
 def _load_and_read(spark: SparkSession, landing_dir: str, spec: TableSpec) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    load_table(read_landing(spark, landing_dir), warehouse, spec)
+    load_table(read_landing(spark, landing_dir), warehouse, spec, separately=True)
     return warehouse.table(per_delivery(spec)).read().drop(*spec.unloaded)
 
 

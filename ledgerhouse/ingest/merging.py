@@ -1,7 +1,7 @@
-"""Merging deliveries into the bank-wide detail tables by key, instead of a full refresh.
+"""Merging deliveries into the detail tables by key, instead of a full refresh.
 
-Only validated files take part, and where deliveries disagree the newest wins. Only the rows that change are
-written, and they are published at once, so a failure keeps the old table.
+Only validated files take part, and where deliveries disagree the newest wins. Only the partitions that
+change are written, and they are published at once, so a failure keeps the old table.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.ingest.loading import raise_on_failure
 from ledgerhouse.ingest.validation import MISSING, validate_extracts
 from ledgerhouse.schemas import ACCOUNTS, SNAPSHOTS, TableSpec
 from ledgerhouse.session import side_by_side
@@ -20,20 +19,10 @@ from ledgerhouse.sources.run_log import COMPLETED, LogEntry, now
 from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.tables import Table
 from ledgerhouse.sources.text_files import read_landing
+from ledgerhouse.sources.updates import upsert
 from ledgerhouse.sources.warehouse import Warehouse
 
 
-def newest_delivered(extracts: ValidatedExtracts, spec: TableSpec) -> DataFrame:
-    """One row per key from the table's files that pass validation: that of the highest `delivery_id`."""
-    values = ", ".join(name for name in spec.loaded_columns if name not in spec.key)
-    return (
-        extracts.accepted_rows(spec)
-        .groupBy(*spec.key)
-        .agg(F.expr(f"max_by(struct({values}, delivery_id), delivery_id) AS newest"))
-        .select(*spec.key, "newest.*")
-    )
-
-
 def upsert_snapshots(table: Table, incoming: DataFrame) -> DataFrame:
     """Insert or update balance snapshots. Returns the incoming rows with the `action` taken for each."""
     stored = table.read().selectExpr(*SNAPSHOTS.key, "struct(currency_rk, balance_out) AS stored")
@@ -42,7 +31,7 @@ def upsert_snapshots(table: Table, incoming: DataFrame) -> DataFrame:
                      ELSE 'updated' END"""
     matched = incoming.join(stored, list(SNAPSHOTS.key), "left")
     changes = materialize(matched.withColumn("action", F.expr(action)).drop("stored"))
-    table.upsert(changes.where("action != 'unchanged'"))
+    upsert(table, changes.where("action != 'unchanged'"))
     return changes
 
 
@@ -63,35 +52,35 @@ def merge_versions(table: Table, incoming: DataFrame) -> DataFrame:
         .where("shortened OR delivery_id IS NOT NULL")
         .drop("next_start")
     )
-    table.upsert(changes)
+    upsert(table, changes)
     return changes
 
 
-def merge_deliveries(lines: DataFrame, warehouse: Warehouse) -> None:
+def merge_deliveries(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge the delivered snapshots and account versions into `ds/ft_balance_f` and `ds/md_account_d`.
 
-    A delivery need not have both files. Raises `LoadFailed`, after merging the rest, if any file fails validation.
+    A delivery need not have both files. Those that fail validation are left out; the outcomes are returned.
     """
 
     def merge(spec: TableSpec, apply: Callable[[Table, DataFrame], DataFrame]) -> DataFrame:
         process = f"MERGE_{spec.name}"
         with warehouse.log.watching(process) as started:
             extracts = validate_extracts(lines, [spec])
-            merged = apply(warehouse.table(spec), newest_delivered(extracts, spec)).count()
+            merged = apply(warehouse.table(spec), extracts.newest_rows(spec)).count()
             warehouse.log.try_append([LogEntry(process, started, now(), COMPLETED, merged)])
         return extracts.outcomes.where(f"status != '{MISSING}'")
 
     snapshots, accounts = side_by_side(
         warehouse.spark, lambda: merge(SNAPSHOTS, upsert_snapshots), lambda: merge(ACCOUNTS, merge_versions)
     )
-    raise_on_failure(snapshots.unionByName(accounts))
+    return snapshots.unionByName(accounts)
 
 
 def _stored_and_incoming(spark: SparkSession, data_dir: str, spec: TableSpec) -> tuple[Table, DataFrame]:
     table = Warehouse.temporary(spark).table(spec)
     incoming, _ = side_by_side(
         spark,
-        lambda: newest_delivered(validate_extracts(read_landing(spark, data_dir), [spec]), spec),
+        lambda: validate_extracts(read_landing(spark, data_dir), [spec]).newest_rows(spec),
         lambda: table.replace_all(read_input(spark, data_dir, spec)),
     )
     return table, incoming

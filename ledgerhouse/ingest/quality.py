@@ -25,6 +25,7 @@ REJECTED_LINES = TableSpec(
         "bad_value": "string",
         "line_text": "string",
     },
+    bucket_column="delivery_id",
 )
 
 

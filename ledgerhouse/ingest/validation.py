@@ -16,6 +16,7 @@ from ledgerhouse.sources.run_log import COMPLETED, FAILED
 from ledgerhouse.sources.scratch import materialize
 
 MISSING, SKIPPED = "MISSING", "SKIPPED"
+HELD_BACK = "held back by another delivery"
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,18 @@ class ValidatedExtracts:
             .selectExpr("delivery_id", "line_no", *spec.loaded_columns)
         )
 
+    def newest_rows(self, spec: TableSpec) -> DataFrame:
+        """The accepted rows of all deliveries together. Of those with one key, only the highest `delivery_id` counts."""
+        if not spec.key:
+            return self.accepted_rows(spec)
+        values = ", ".join(name for name in spec.loaded_columns if name not in spec.key)
+        return (
+            self.accepted_rows(spec)
+            .groupBy(*spec.key)
+            .agg(F.expr(f"max_by(struct({values}, delivery_id), delivery_id) AS newest"))
+            .select(*spec.key, "newest.*")
+        )
+
 
 def _stage(parsed: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Store each parsed line's values and its first `violation` of a constraint, so that it is parsed only once."""
@@ -75,12 +88,25 @@ def _file_findings(staged: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     )
 
 
-def validate_extracts(lines: DataFrame, specs: Sequence[TableSpec]) -> ValidatedExtracts:
+def _stopping_together(outcomes: DataFrame) -> DataFrame:
+    """The outcomes if all deliveries stop at the first table that one of them cannot load."""
+    stop = outcomes.selectExpr(f"coalesce(min(if(status = '{COMPLETED}', NULL, load_order)), max(load_order) + 1)")
+    later, held = f"load_order > stop AND status != '{MISSING}'", f"load_order = stop AND status = '{COMPLETED}'"
+    return outcomes.withColumn("stop", stop.scalar()).selectExpr(
+        *DELIVERED_TABLE,
+        "load_order",
+        f"CASE WHEN {later} THEN '{SKIPPED}' WHEN {held} THEN '{FAILED}' ELSE status END AS status",
+        *(f"if(load_order < stop, {name}, NULL) AS {name}" for name in ("rows_loaded", "rows_rejected")),
+        f"CASE WHEN {later} THEN NULL WHEN {held} THEN '{HELD_BACK}' ELSE error_message END AS error_message",
+    )
+
+
+def validate_extracts(lines: DataFrame, specs: Sequence[TableSpec], together: bool = False) -> ValidatedExtracts:
     """Decide on each delivery's files for these tables as if they were loaded one after another.
 
     If a file is absent, it is 'MISSING' and the others are 'SKIPPED'. Otherwise the first file with a bad header,
     a null required value, an over-long text or a repeated key is 'FAILED'; those before it are 'COMPLETED' and
-    those after it 'SKIPPED'. Deliveries don't affect each other.
+    those after it 'SKIPPED'. Deliveries don't affect each other, unless they are to load `together`.
     """
     layouts = stored_layouts(lines, specs)
     staged, sources = side_by_side(
@@ -111,4 +137,5 @@ def validate_extracts(lines: DataFrame, specs: Sequence[TableSpec]) -> Validated
             f"if(status IN {MISSING, FAILED}, fault, NULL) AS error_message",
         )
     )
-    return ValidatedExtracts(staged, materialize(outcomes))
+    outcomes = materialize(outcomes)
+    return ValidatedExtracts(staged, materialize(_stopping_together(outcomes)) if together else outcomes)

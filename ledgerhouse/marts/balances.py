@@ -21,6 +21,7 @@ from ledgerhouse.errors import BlockedAccounts
 from ledgerhouse.functions.accounts import HAS_VALID_TYPE, IS_ASSET, IS_LIABILITY, balance_change
 from ledgerhouse.functions.money import converted, in_both_units, to_cents
 from ledgerhouse.marts.builds import logged_name, publish_days
+from ledgerhouse.marts.lineage import balance_inputs, require_current, turnover_inputs
 from ledgerhouse.marts.turnover import NET_DEBIT, build_turnover, standard_turnover
 from ledgerhouse.operators.currency import daily_rates, with_rate
 from ledgerhouse.operators.rounding import with_rounded_balances
@@ -29,6 +30,7 @@ from ledgerhouse.schemas import BALANCE_MART, TURNOVER_MART, TableSpec
 from ledgerhouse.session import side_by_side
 from ledgerhouse.sources.books import Books
 from ledgerhouse.sources.run_log import BALANCE_BUILD
+from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.warehouse import Warehouse
 
 BLOCKED_ACCOUNTS = TableSpec(
@@ -45,7 +47,8 @@ _AMOUNTS = ("balance_out", "balance_out_rub", "credit_amount", "credit_amount_ru
 def snapshot_in_roubles(books: Books, day: date) -> DataFrame:
     """The source system's balances of a day, converted at the rate of the snapshot row's own currency."""
     snapshot = books.snapshots.where(f"on_date = {sql_date(day)}")
-    return with_rate(snapshot, daily_rates(books.rates, [day], books.scope)).selectExpr(
+    rated = with_rate(snapshot, daily_rates(books.rates, [day], books.scope), books.conventions.default_rate)
+    return rated.selectExpr(
         *books.scope, "on_date", "account_rk", "balance_out", f"{converted('balance_out', places=2)} AS balance_out_rub"
     )
 
@@ -126,7 +129,9 @@ def _with_moves(stretches: DataFrame) -> DataFrame:
     )
 
 
-def roll_forward(books: Books, period: Period, previous: DataFrame, turnover: DataFrame) -> DataFrame:
+def roll_forward(
+    books: Books, period: Period, previous: DataFrame, turnover: DataFrame, arranged: bool = False
+) -> DataFrame:
     """The mart's rows for a period, from its rows of the day before and the period's turnover mart."""
     unblocked = _stretches(books, period, [previous, turnover]).where("has_previous AND assets + liabilities > 0")
     other_closing = in_both_units(f"{to_cents('previous[_rub] + other_move[_rub]')} AS other_closing[_rub]")
@@ -136,7 +141,7 @@ def roll_forward(books: Books, period: Period, previous: DataFrame, turnover: Da
         with_rounded_balances(_with_moves(unblocked), [*books.scope, "account_rk"])
         .selectExpr("*", "on_date AS moved_on", *other_closing)
         .selectExpr("*", "explode(sequence(1, assets + liabilities)) AS version_no")
-        .transform(fill_idle_days)
+        .transform(fill_idle_days, arranged)
         .selectExpr(
             *books.scope,
             "on_date",
@@ -147,8 +152,20 @@ def roll_forward(books: Books, period: Period, previous: DataFrame, turnover: Da
     )
 
 
-def fill_idle_days(stretches: DataFrame) -> DataFrame:
-    """Repeat each row for every day from its `on_date` to its `last_day`."""
+def fill_idle_days(stretches: DataFrame, arranged: bool = False) -> DataFrame:
+    """Repeat each row for every day from its `on_date` to its `last_day`.
+
+    To be `arranged` for writing by day, the stretches are first cut at the ends of weeks and shuffled by week, so
+    that the far more numerous days need no shuffle.
+    """
+    if arranged:
+        weeks = "sequence(floor(unix_date(on_date) / 7), floor(unix_date(last_day) / 7))"
+        within_week = {
+            "on_date": F.expr("greatest(on_date, date_from_unix_date(int(7 * week)))"),
+            "last_day": F.expr("least(last_day, date_from_unix_date(int(7 * week + 6)))"),
+        }
+        stretches = stretches.selectExpr("*", f"explode({weeks}) AS week").withColumns(within_week)
+        stretches = stretches.hint("rebalance", "week").drop("week")
     offsets = stretches.selectExpr("*", "explode(sequence(0, datediff(last_day, on_date))) AS day_offset")
     return offsets.withColumn("on_date", F.expr("on_date + day_offset")).drop("day_offset", "last_day")
 
@@ -182,21 +199,25 @@ def build_balances(
     *,
     opening_date: date = OPENING_DATE,
     strict: bool = False,
-    turnover: DataFrame | None = None,
+    from_postings: bool = False,
 ) -> None:
     """Rebuild a period of the balance mart. Later days are not refreshed.
 
     A period that starts on the opening date is seeded from the snapshot; any other goes on from the stored day
-    before it. Turnover comes from the stored mart unless it is given. Blocked accounts are left out and listed
-    in `logs/blocked_accounts`; with `strict` they stop the run before anything is written.
+    before it. Turnover comes from the stored mart, or straight `from_postings`. If a stored day that is needed is
+    unbuilt or outdated, `StaleInputs` is raised before anything is written. Blocked accounts are left out and
+    listed in `logs/blocked_accounts`; with `strict` they too stop the run.
     """
     if period.first < opening_date:
         raise ValueError(f"there are no balances before the opening date {opening_date}")
+    balance_mart, turnover_mart = warehouse.table(BALANCE_MART), warehouse.table(TURNOVER_MART)
 
     with warehouse.log.watching(logged_name(BALANCE_BUILD, period.first)) as started:
+        inputs = balance_inputs(books, warehouse, opening_date, period.last)
 
         def publish(rows: DataFrame) -> None:
-            publish_days(warehouse, BALANCE_MART, rows, period.days, BALANCE_BUILD, started)
+            days = period.days
+            publish_days(warehouse, BALANCE_MART, rows, days, BALANCE_BUILD, started, built_from=inputs, arranged=True)
 
         if period.last == opening_date:
             publish(seed_balances(books, opening_date))
@@ -204,20 +225,24 @@ def build_balances(
 
         seeding = period.first == opening_date
         rolled = Period(opening_date + ONE_DAY, period.last) if seeding else period
-        previous = seed_balances(books, opening_date) if seeding else warehouse.table(BALANCE_MART).read([period.eve])
-        if turnover is None:
-            turnover = warehouse.table(TURNOVER_MART).read(rolled.days)
+        if not seeding:
+            require_current(balance_mart, {period.eve: inputs[period.eve]})
+        if not from_postings:
+            require_current(turnover_mart, turnover_inputs(books, rolled.days))
+        previous = materialize(seed_balances(books, opening_date)) if seeding else balance_mart.read([period.eve])
+        turnover = standard_turnover(books, rolled.days) if from_postings else turnover_mart.read(rolled.days)
+        blocked = blocked_accounts(books, rolled, previous).selectExpr("*", f"{sql_date(rolled.first)} AS run_from")
+        if strict:
+            _refuse_blocked(blocked)
+            blocked = blocked.limit(0)
 
         def write_balances() -> None:
-            rows = roll_forward(books, rolled, previous, turnover.where(rolled.holds("on_date")))
+            rows = roll_forward(books, rolled, previous, turnover, arranged=True)
             publish(previous.unionByName(rows) if seeding else rows)
 
         def report_blocked() -> None:
-            blocked = blocked_accounts(books, rolled, previous).selectExpr("*", f"{sql_date(rolled.first)} AS run_from")
             warehouse.table(BLOCKED_ACCOUNTS).replace_days(blocked, rolled.days)
 
-        if strict:
-            _refuse_blocked(blocked_accounts(books, rolled, previous))
         side_by_side(warehouse.spark, write_balances, report_blocked)
 
 
@@ -244,8 +269,7 @@ def balance_day_step(spark: SparkSession, data_dir: str, opening_date: date = OP
 def account_balance_mart(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
     """Build the balance mart for a period and its eve straight from the postings, and read it back."""
     books, warehouse = Books.from_folder(spark, data_dir), Warehouse.temporary(spark)
-    turnover = standard_turnover(books, period.days)
-    build_balances(books, warehouse, period.with_eve, opening_date=period.eve, turnover=turnover)
+    build_balances(books, warehouse, period.with_eve, opening_date=period.eve, from_postings=True)
     return warehouse.table(BALANCE_MART).read()
 
 

@@ -25,13 +25,17 @@ def publish_days(
     process: str,
     started: datetime,
     logged_as: Mapping[date, date] | None = None,
+    *,
+    built_from: Mapping[date, str] | None = None,
+    arranged: bool = False,
 ) -> None:
     """Make `rows` the contents of these days, then log each day with the number of rows stored for it.
 
-    `logged_as` gives the date under which a day is logged, where that is another one.
+    `logged_as` gives the date under which a day is logged, where that is another one. `built_from` and
+    `arranged` are as `Table.replace_days` takes them.
     """
     table = warehouse.table(mart)
-    table.replace_days(rows, days)
+    table.replace_days(rows, days, built_from, arranged)
     stored = dict(table.read(days).groupBy(mart.day_column).count().collect())
     ended = now()
     entries = []

@@ -14,29 +14,34 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerhouse.functions.accounts import HAS_VALID_TYPE, IS_ASSET, balance_change
 from ledgerhouse.functions.money import in_both_units
 from ledgerhouse.marts.balances import fill_idle_days, snapshot_in_roubles
 from ledgerhouse.marts.builds import publish_days
+from ledgerhouse.marts.lineage import corrected_balance_inputs, outdated_days
 from ledgerhouse.marts.turnover import NET_DEBIT, legs_on, value_daily_sums
 from ledgerhouse.operators.legs import daily_sums
 from ledgerhouse.operators.rounding import with_rounded_balances
 from ledgerhouse.periods import FIRST_QUARTER, ONE_DAY, OPENING_DATE, Period, sql_date, sql_dates
 from ledgerhouse.schemas import BALANCE_MART
 from ledgerhouse.sources.books import Books
+from ledgerhouse.sources.scratch import materialize
+from ledgerhouse.sources.tables import Table
 from ledgerhouse.sources.warehouse import Warehouse
 
 CORRECTED_BALANCE_MART = replace(BALANCE_MART, name="dm_account_balance_corrected_f", key=("on_date", "account_rk"))
 CORRECTED_BALANCE_BUILD = "FILL_CORRECTED_BALANCE"
 
 
-def _eventful_days(books: Books, period: Period, labels: Sequence[str], only: DataFrame | None) -> DataFrame:
-    """Corrected turnover of the period and its eve, plus a row without amounts wherever a stretch must start.
+def _eventful_days(
+    books: Books, period: Period, days: Period, labels: Sequence[str], only: DataFrame | None
+) -> DataFrame:
+    """Corrected turnover of the `days`, plus a row without amounts wherever a stretch of the period must start.
 
     Those extra days enter as empty legs, so the aggregation that sums the postings also merges them in.
     """
-    days = period.with_eve
     starts = f"array({sql_date(period.eve)}, {sql_date(period.first)}, data_actual_date, data_actual_end_date + 1)"
     empty_legs = books.accounts.selectExpr("account_rk", f"explode({starts}) AS on_date").where(days.holds("on_date"))
     sums = daily_sums(legs_on(books, days.days).unionByName(empty_legs, allowMissingColumns=True))
@@ -75,12 +80,11 @@ def closed_days(
     An account that is open on the eve starts from that day's snapshot, unrounded. Given `last_balances`, accounts
     go on from those instead, and the eve is left out.
     """
-    days = _eventful_days(books, period, labels, only)
+    days = _eventful_days(books, period, period.with_eve if last_balances is None else period, labels, only)
     if last_balances is None:
         start, takes_start = snapshot_in_roubles(books, period.eve), "is_first_move AND was_open_on_eve"
     else:
         start, takes_start = last_balances, "is_first_move"
-        days = days.where(period.holds("on_date"))
 
     amounts = start.selectExpr("account_rk", *in_both_units("balance_out[_rub] AS start[_rub]"))
     openings = in_both_units(
@@ -107,17 +111,52 @@ def balances_on(stretches: DataFrame, days: Sequence[date]) -> DataFrame:
     )
 
 
+def latest_balances(balances: DataFrame) -> DataFrame:
+    """Each account's last balance among some rows of the mart."""
+    latest = (F.max_by(name, "on_date").alias(name) for name in ("balance_out", "balance_out_rub"))
+    return balances.groupBy("account_rk").agg(*latest)
+
+
+def _brought_forward(books: Books, mart: Table, period: Period, opening_date: date) -> DataFrame:
+    """The stored balances that a period goes on from. Days before its eve are read only for accounts that reopen."""
+    on_eve = mart.read([period.eve]).drop("on_date")
+    # An account can only reopen where one of its versions starts, or one that hid another ends.
+    changes = f"{period.holds('data_actual_date')} OR {period.holds('data_actual_end_date + 1')}"
+    reopening = materialize(
+        books.accounts.groupBy("account_rk")
+        .agg(F.expr(f"bool_or({changes}) AND min(data_actual_date) < {sql_date(period.eve)} AS may_reopen"))
+        .where("may_reopen")
+        .join(on_eve, "account_rk", "left_anti")
+    )
+    if reopening.isEmpty():
+        return on_eve
+    history = mart.read(Period(opening_date, period.eve).days).join(reopening, "account_rk", "left_semi")
+    return on_eve.unionByName(latest_balances(history))
+
+
 def build_corrected_balances(
     books: Books, warehouse: Warehouse, period: Period, *, opening_date: date = OPENING_DATE
 ) -> None:
-    """Rebuild a period of the corrected mart from the snapshot of the opening date and all postings since."""
+    """Rebuild a period of the corrected mart.
+
+    If all earlier days are stored and current, it goes on from them and reads only its own postings. Otherwise it
+    starts from the snapshot of the opening date and replays all postings since.
+    """
     if period.first < opening_date:
         raise ValueError(f"there are no balances before the opening date {opening_date}")
-    first_move = opening_date + ONE_DAY
+    mart, first_move = warehouse.table(CORRECTED_BALANCE_MART), opening_date + ONE_DAY
     with warehouse.log.watching(CORRECTED_BALANCE_BUILD) as started:
-        stretches = balance_stretches(books, Period(first_move, max(first_move, period.last)))
-        rows = fill_idle_days(stretches.where(f"last_day >= {sql_date(period.first)}")).where(period.holds("on_date"))
-        publish_days(warehouse, CORRECTED_BALANCE_MART, rows, period.days, CORRECTED_BALANCE_BUILD, started)
+        inputs = corrected_balance_inputs(books, opening_date, period.last)
+        if period.first > first_move and min(outdated_days(mart, inputs), default=date.max) >= period.first:
+            brought_forward = _brought_forward(books, mart, period, opening_date)
+            stretches = balance_stretches(books, period, last_balances=brought_forward)
+        else:
+            stretches = balance_stretches(books, Period(first_move, max(first_move, period.last)))
+        wanted = stretches.withColumn("on_date", F.expr(f"greatest(on_date, {sql_date(period.first)})"))
+        rows = fill_idle_days(wanted.where("on_date <= last_day"), arranged=True).where(period.holds("on_date"))
+        publish_days(
+            warehouse, mart.spec, rows, period.days, CORRECTED_BALANCE_BUILD, started, built_from=inputs, arranged=True
+        )
 
 
 def account_balance_corrected(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:

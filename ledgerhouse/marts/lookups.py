@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhouse.functions.accounts import IS_ROUBLE, LEDGER_ACCOUNT, chart_number
+from ledgerhouse.functions.accounts import LEDGER_ACCOUNT, chart_number
 from ledgerhouse.functions.money import converted
 from ledgerhouse.operators.currency import daily_rates, with_rate
 from ledgerhouse.operators.legs import SIDES
@@ -25,7 +25,7 @@ def valued_postings(books: Books, sides: Sequence[str] = SIDES, labels: Sequence
     version; they get the same prefix, as do `rate` and `rate_missing`.
     """
     days = books.booking_days()
-    rates = daily_rates(books.rates, days)
+    rates, default = daily_rates(books.rates, days), books.conventions.default_rate
     rows = books.postings
     for side in sides:
         rows = join_in_force(
@@ -41,7 +41,7 @@ def valued_postings(books: Books, sides: Sequence[str] = SIDES, labels: Sequence
         ).drop(f"{side}_valid_to")
     # Rates come last, so that rouble amounts are not carried through the shuffle of the second account join.
     for side in sides:
-        rows = with_rate(rows, rates, day="oper_date", currency=f"{side}_currency_rk", name=f"{side}_rate")
+        rows = with_rate(rows, rates, default, day="oper_date", currency=f"{side}_currency_rk", name=f"{side}_rate")
         amount = converted(f"{side}_amount", f"{side}_rate")
         rows = rows.selectExpr("*", f"if({side}_currency_rk IS NULL, NULL, {amount}) AS {side}_amount_rub")
     return rows
@@ -69,7 +69,7 @@ def accounts_on_date(spark: SparkSession, data_dir: str, day: date = FIRST_REPOR
             "in_force",
             f"{LEDGER_ACCOUNT} AS ledger_account",
             "char_type AS characteristic",
-            f"{IS_ROUBLE} AS is_rub",
+            f"{books.conventions.is_rouble} AS is_rub",
             "chapter",
             "code_iso_char",
         )

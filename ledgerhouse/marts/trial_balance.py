@@ -13,11 +13,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.accounts import IS_ROUBLE, LEDGER_ACCOUNT, chart_number
+from ledgerhouse.functions.accounts import LEDGER_ACCOUNT, chart_number
 from ledgerhouse.functions.money import sum_money
 from ledgerhouse.marts.balances import build_balances
 from ledgerhouse.marts.builds import logged_name, publish_days
 from ledgerhouse.marts.corrected_balances import closed_days
+from ledgerhouse.marts.lineage import balance_inputs, report_inputs, require_current, turnover_inputs
 from ledgerhouse.marts.turnover import build_turnover
 from ledgerhouse.operators.versions import CHART_HISTORY, join_in_force
 from ledgerhouse.periods import FIRST_QUARTER, FIRST_REPORT_DATE, ONE_DAY, OPENING_DATE, Period, on_days, sql_dates
@@ -36,11 +37,11 @@ NON_NUMERIC_ACCOUNTS = TableSpec(
 )
 
 _ROUBLE_AMOUNTS = ("balance_out_rub", "debet_amount_rub", "credit_amount_rub")
-_ACCOUNT_LABELS = (
-    f"{LEDGER_ACCOUNT} AS ledger_account",
-    "char_type AS characteristic",
-    f"{IS_ROUBLE} AS is_rub",
-)
+
+
+def _account_labels(books: Books) -> list[str]:
+    is_rouble = books.conventions.is_rouble
+    return [f"{LEDGER_ACCOUNT} AS ledger_account", "char_type AS characteristic", f"{is_rouble} AS is_rub"]
 
 
 def balance_days(months: Sequence[Period]) -> list[date]:
@@ -88,7 +89,8 @@ def standard_form_101(books: Books, months: Sequence[Period], balances: DataFram
     scope = list(books.scope)
     account = [*scope, "account_rk"]
     chapters = books.chart.selectExpr(*scope, "ledger_account AS chart_number", "chapter")
-    versions = books.accounts.selectExpr(*account, *_ACCOUNT_LABELS, f"{chart_number(LEDGER_ACCOUNT)} AS chart_number")
+    number = f"{chart_number(LEDGER_ACCOUNT)} AS chart_number"
+    versions = books.accounts.selectExpr(*account, *_account_labels(books), number)
     labels = versions.join(chapters, [*scope, "chart_number"], "left")
     month_ends = balances.where(on_days("on_date", balance_days(months))).withColumn("is_balance", F.lit(True))
     monthly = turnover.withColumns({"on_date": F.trunc("on_date", "month"), "is_balance": F.lit(False)})
@@ -128,7 +130,7 @@ def corrected_form_101(books: Books, months: Sequence[Period], opening_date: dat
     uses = f"array_append({sql_dates(balance_days(months))}, CAST(NULL AS date))"
     has_turnover = "coalesce(debet_amount_rub, credit_amount_rub) IS NOT NULL"
     amounts = (
-        closed_days(books, period, _ACCOUNT_LABELS)
+        closed_days(books, period, _account_labels(books))
         .selectExpr("*", f"explode({uses}) AS month_end")
         .where(f"if(month_end IS NULL, {has_turnover}, is_open AND month_end BETWEEN on_date AND last_day)")
         .groupBy(
@@ -154,17 +156,28 @@ def _report_dates(months: Sequence[Period]) -> dict[date, date]:
     return {month.first: month.last + ONE_DAY for month in months}
 
 
-def build_form_101(books: Books, warehouse: Warehouse, report_dates: Sequence[date]) -> None:
-    """Rebuild the standard report for the month before each report date, from the stored marts."""
+def build_form_101(
+    books: Books, warehouse: Warehouse, report_dates: Sequence[date], *, opening_date: date = OPENING_DATE
+) -> None:
+    """Rebuild the standard report for the month before each report date, from the stored marts.
+
+    If one of their days that it needs is unbuilt or outdated, `StaleInputs` is raised before anything is written.
+    """
     months = [Period.reported_on(report_date) for report_date in report_dates]
-    dates = _report_dates(months)
+    dates, month_ends = _report_dates(months), balance_days(months)
+    days = [day for month in months for day in month.days]
+    if month_ends[0] < opening_date:
+        raise ValueError(f"there are no balances before the opening date {opening_date}")
+    balances, turnover = warehouse.table(BALANCE_MART), warehouse.table(TURNOVER_MART)
     with warehouse.log.watching(logged_name(REPORT_BUILD, report_dates[0])) as started:
-        balances = warehouse.table(BALANCE_MART).read(balance_days(months))
-        turnover = warehouse.table(TURNOVER_MART).read([day for month in months for day in month.days])
-        rows = standard_form_101(books, months, balances, turnover)
+        by_day = balance_inputs(books, warehouse, opening_date, month_ends[-1])
+        require_current(turnover, turnover_inputs(books, days))
+        require_current(balances, {day: by_day[day] for day in month_ends})
+        rows = standard_form_101(books, months, balances.read(month_ends), turnover.read(days))
+        inputs = report_inputs(books, months, by_day)
         side_by_side(
             warehouse.spark,
-            lambda: publish_days(warehouse, FORM_101, rows, list(dates), REPORT_BUILD, started, dates),
+            lambda: publish_days(warehouse, FORM_101, rows, [*dates], REPORT_BUILD, started, dates, built_from=inputs),
             lambda: warehouse.table(NON_NUMERIC_ACCOUNTS).replace_all(non_numeric_accounts(books.accounts)),
         )
 
@@ -187,7 +200,7 @@ def build_marts_and_form_101(
     period = Period(opening_date + ONE_DAY, Period.reported_on(report_date).last)
     build_turnover(books, warehouse, period.days)
     build_balances(books, warehouse, period.with_eve, opening_date=opening_date)
-    build_form_101(books, warehouse, [report_date])
+    build_form_101(books, warehouse, [report_date], opening_date=opening_date)
 
 
 def form_101(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.functions.money import converted
 from ledgerhouse.marts.builds import publish_days
+from ledgerhouse.marts.lineage import turnover_inputs
 from ledgerhouse.operators.currency import daily_rates, with_rate
 from ledgerhouse.operators.legs import SIDES, daily_sums, posting_legs
 from ledgerhouse.operators.versions import ACCOUNT_HISTORY, join_in_force
@@ -38,7 +39,7 @@ def legs_on(books: Books, days: Sequence[date]) -> DataFrame:
 
 
 def _in_roubles(sums: DataFrame, books: Books, days: Sequence[date]) -> DataFrame:
-    rated = with_rate(sums, daily_rates(books.rates, days, books.scope))
+    rated = with_rate(sums, daily_rates(books.rates, days, books.scope), books.conventions.default_rate)
     return rated.selectExpr(*sums.columns, *(f"{converted(f'{side}_amount')} AS {side}_amount_rub" for side in SIDES))
 
 
@@ -67,7 +68,9 @@ def corrected_turnover(books: Books, days: Sequence[date], labels: Sequence[str]
 def build_turnover(books: Books, warehouse: Warehouse, days: Sequence[date]) -> None:
     """Rebuild one or many days of the standard mart in one job."""
     with warehouse.log.watching(TURNOVER_BUILD) as started:
-        publish_days(warehouse, TURNOVER_MART, standard_turnover(books, days), days, TURNOVER_BUILD, started)
+        inputs = turnover_inputs(books, days)
+        rows = standard_turnover(books, days)
+        publish_days(warehouse, TURNOVER_MART, rows, days, TURNOVER_BUILD, started, built_from=inputs)
 
 
 def build_corrected_turnover(books: Books, warehouse: Warehouse, days: Sequence[date]) -> None:

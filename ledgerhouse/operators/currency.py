@@ -1,13 +1,14 @@
 """Exchange rates by day.
 
 A currency's rate on a day is `reduced_cource` of its version in force. Without one, or if that is null, the
-rate is 1, which is right for roubles; `rate_missing` marks these days so that real gaps can be reported.
+rate is a default: 1, which is right for roubles. `rate_missing` marks these days so that real gaps can be reported.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from ledgerhouse.operators.versions import RATE_HISTORY
 from ledgerhouse.periods import sql_dates
 from ledgerhouse.schemas import RATE
 
-DEFAULT_RATE = f"CAST(1 AS {RATE})"
+DEFAULT_RATE = Decimal(1)
 
 
 def daily_rates(rates: DataFrame, days: Sequence[date], scope: Sequence[str] = ()) -> DataFrame:
@@ -34,6 +35,7 @@ def daily_rates(rates: DataFrame, days: Sequence[date], scope: Sequence[str] = (
 def with_rate(
     facts: DataFrame,
     rates_by_day: DataFrame,
+    default: Decimal = DEFAULT_RATE,
     *,
     day: str = "on_date",
     currency: str = "currency_rk",
@@ -45,5 +47,5 @@ def with_rate(
     lookup = splittable(rates_by_day).toDF(*(f"_{column}" for column in columns))
     matches = " AND ".join(f"{fact_column.get(key, key)} = _{key}" for key in columns if key != "rate")
     return facts.join(lookup, F.expr(matches), "left").selectExpr(
-        *facts.columns, f"coalesce(_rate, {DEFAULT_RATE}) AS {name}", f"_rate IS NULL AS {name}_missing"
+        *facts.columns, f"coalesce(_rate, CAST({default:f} AS {RATE})) AS {name}", f"_rate IS NULL AS {name}_missing"
     )

@@ -23,6 +23,7 @@ from ledgerhouse.sources.books import Books
 from ledgerhouse.sources.run_log import BALANCE_BUILD, COMPLETED, OK, REPORT_BUILD, TURNOVER_BUILD, now, timestamp
 from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.text_files import read_landing
+from ledgerhouse.sources.updates import replace_groups
 from ledgerhouse.sources.warehouse import Warehouse
 
 
@@ -32,7 +33,7 @@ def report_deliveries(landing_dir: str, warehouse: Warehouse, report_date: date)
     Their snapshots must be of the day before that month. Returns the outcomes of the load.
     """
     month = Period.reported_on(report_date)
-    outcomes = load_all_tables(read_landing(warehouse.spark, landing_dir), warehouse)
+    outcomes = load_all_tables(read_landing(warehouse.spark, landing_dir), warehouse, separately=True)
     complete = materialize(delivery_outcomes(outcomes).where(f"status = '{COMPLETED}'").select("delivery_id"))
 
     def read(spec: TableSpec) -> DataFrame:
@@ -42,7 +43,7 @@ def report_deliveries(landing_dir: str, warehouse: Warehouse, report_date: date)
     def build(mart: TableSpec, rows: DataFrame, process: str, for_date: date, groups: DataFrame = complete) -> None:
         name = logged_name(process, for_date)
         with warehouse.log.watching(name) as started:
-            warehouse.table(per_delivery(mart)).replace_groups(rows, groups)
+            replace_groups(warehouse.table(per_delivery(mart)), rows, groups)
             stored = read(mart).groupBy("delivery_id").agg(F.expr("count(*) AS rows_processed"))
             entry = {
                 "process_name": F.lit(name),

@@ -5,10 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerhouse.marts.balances import fill_idle_days
-from ledgerhouse.marts.corrected_balances import CORRECTED_BALANCE_MART, balance_stretches, build_corrected_balances
+from ledgerhouse.marts.corrected_balances import (
+    CORRECTED_BALANCE_MART,
+    balance_stretches,
+    build_corrected_balances,
+    latest_balances,
+)
 from ledgerhouse.marts.turnover import build_turnover
 from ledgerhouse.operators.legs import posting_legs
 from ledgerhouse.periods import FIRST_QUARTER, Period, on_days, sql_date
@@ -17,6 +21,7 @@ from ledgerhouse.sources.books import Books, distinct_days
 from ledgerhouse.sources.inputs import read_input
 from ledgerhouse.sources.run_log import OK, LogEntry, now
 from ledgerhouse.sources.scratch import materialize
+from ledgerhouse.sources.updates import upsert
 from ledgerhouse.sources.warehouse import Warehouse
 
 _KEY = CORRECTED_BALANCE_MART.key
@@ -57,11 +62,7 @@ def rebuild_affected_days(books: Books, warehouse: Warehouse, late: DataFrame) -
 def _changed_balances(books: Books, stored: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
     """Recompute some accounts over a period from their last stored balance before it, and keep what differs."""
     stored = stored.join(accounts, "account_rk", "left_semi")
-    last_balances = (
-        stored.where(f"on_date < {sql_date(period.first)}")
-        .groupBy("account_rk")
-        .agg(*(F.max_by(name, "on_date").alias(name) for name in ("balance_out", "balance_out_rub")))
-    )
+    last_balances = latest_balances(stored.where(f"on_date < {sql_date(period.first)}"))
     stretches = balance_stretches(books, period, only=accounts, last_balances=last_balances)
     new = fill_idle_days(stretches).selectExpr(
         *_KEY, "balance_out AS new_balance", "balance_out_rub AS new_balance_rub"
@@ -75,8 +76,8 @@ def _changed_balances(books: Books, stored: DataFrame, accounts: DataFrame, peri
 def restate_corrected_balances(books: Books, warehouse: Warehouse, late: DataFrame, period: Period) -> None:
     """Carry late postings through a stored period of the corrected balance mart.
 
-    Only the accounts that they touch are recomputed, from the earliest day that they touch, and only balances
-    that change are written. `logs/restated_balances` gets their old and new values first, so a run that stops
+    Only the accounts that they touch are recomputed, from the earliest day that they touch, and only days
+    that change are rewritten. `logs/restated_balances` gets their old and new values first, so a run that stops
     between the two writes can be repeated. `late` must hold all postings that the books lack.
     """
     late = materialize(late.where(period.holds("oper_date")))
@@ -91,8 +92,8 @@ def restate_corrected_balances(books: Books, warehouse: Warehouse, late: DataFra
         affected = posting_legs(late).select("account_rk").distinct()
         changes = materialize(_changed_balances(_including(books, late), mart.read(), affected, restated))
         if changed := changes.count():
-            warehouse.table(RESTATED_BALANCES).upsert(changes)
-            mart.upsert(changes.selectExpr(*_KEY, "new_balance AS balance_out", "new_balance_rub AS balance_out_rub"))
+            upsert(warehouse.table(RESTATED_BALANCES), changes)
+            upsert(mart, changes.selectExpr(*_KEY, "new_balance AS balance_out", "new_balance_rub AS balance_out_rub"))
         warehouse.log.append([LogEntry(RESTATEMENT, started, now(), OK, changed, for_date=restated.first)])
 
 

@@ -1,22 +1,26 @@
 """Closing a range of days: every daily and monthly mart build, in dependency order, resumable from the run log.
 
 A *unit* is one day of turnover, one day of balances or one month's report. It is logged only after its rows
-are published, and publishing replaces, so a unit that was cut short is simply built again.
+are published, and publishing replaces, so a unit that was cut short is simply built again. So is one whose
+inputs have changed since.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhouse.errors import StaleInputs
 from ledgerhouse.marts.balances import build_balances
+from ledgerhouse.marts.lineage import balance_inputs, outdated_days, report_inputs, turnover_inputs
 from ledgerhouse.marts.trial_balance import build_form_101
 from ledgerhouse.marts.turnover import build_turnover
 from ledgerhouse.periods import FIRST_QUARTER, ONE_DAY, OPENING_DATE, Period
-from ledgerhouse.schemas import BALANCE_MART, FORM_101, TURNOVER_MART
+from ledgerhouse.schemas import BALANCE_MART, FORM_101, TURNOVER_MART, TableSpec
 from ledgerhouse.sources.books import Books
 from ledgerhouse.sources.run_log import BALANCE_BUILD, OK, REPORT_BUILD, TURNOVER_BUILD
 from ledgerhouse.sources.warehouse import Warehouse
@@ -45,37 +49,34 @@ def finished_units(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def pending_units(warehouse: Warehouse, period: Period, opening_date: date) -> PendingUnits:
-    """The period's units that were never built, are gone, or were built before something that they depend on."""
-    logged = finished_units(warehouse).where(Period(period.eve, period.last + ONE_DAY).holds("for_date"))
-    stored = {
-        TURNOVER_BUILD: warehouse.table(TURNOVER_MART).days(),
-        BALANCE_BUILD: warehouse.table(BALANCE_MART).days(),
-        REPORT_BUILD: {(first + 31 * ONE_DAY).replace(day=1) for first in warehouse.table(FORM_101).days()},
-    }
-    built = {
-        (unit.process_name, unit.for_date): unit.end_time
-        for unit in logged.collect()
-        if unit.for_date in stored[unit.process_name]
-    }
+def pending_units(books: Books, warehouse: Warehouse, period: Period, opening_date: date) -> PendingUnits:
+    """The period's units that were never built, were cut short before they were logged, or are outdated."""
+    finished = finished_units(warehouse).where(Period(period.eve, period.last + ONE_DAY).holds("for_date"))
+    logged_at = {(unit.process_name, unit.for_date): unit.end_time for unit in finished.collect()}
 
-    def is_current(unit: tuple[str, date], *inputs: tuple[str, date]) -> bool:
-        return unit in built and all(built.get(needed, datetime.max) <= built[unit] for needed in inputs)
+    def pending(mart: TableSpec, process: str, inputs: Mapping[date, str], logged_as: Mapping[date, date]) -> set[date]:
+        table = warehouse.table(mart)
+        outdated, stored = set(outdated_days(table, inputs)), table.manifest().partitions
 
-    def balance_is_current(day: date) -> bool:
-        inputs = [] if day == opening_date else [(TURNOVER_BUILD, day), (BALANCE_BUILD, day - ONE_DAY)]
-        return is_current((BALANCE_BUILD, day), *inputs)
+        def is_logged(day: date) -> bool:
+            written_at = datetime(1970, 1, 1) + timedelta(microseconds=stored[str(day)].changed)
+            return logged_at.get((process, logged_as.get(day, day)), datetime.min) >= written_at
 
+        return {day for day in inputs if day in outdated or not is_logged(day)}
+
+    by_day = balance_inputs(books, warehouse, opening_date, period.last)
     days = period.with_eve.days if period.eve == opening_date else period.days
-    redo_from = next((day for day in days if not balance_is_current(day)), date.max)
+    months = [month for month in Period(opening_date + ONE_DAY, period.last).months if month.last >= period.first]
+    dates = {month.first: month.last + ONE_DAY for month in months}
+
+    turnover = pending(TURNOVER_MART, TURNOVER_BUILD, turnover_inputs(books, period.days), {})
+    balances = pending(BALANCE_MART, BALANCE_BUILD, {day: by_day[day] for day in days}, {})
+    reports = pending(FORM_101, REPORT_BUILD, report_inputs(books, months, by_day), dates)
+    redo_from = min(turnover | balances, default=date.max)
     return PendingUnits(
-        turnover_days=[day for day in period.days if not is_current((TURNOVER_BUILD, day))],
+        turnover_days=sorted(turnover),
         balance_days=[day for day in days if day >= redo_from],
-        report_dates=[
-            end + ONE_DAY
-            for end in period.month_ends
-            if end >= redo_from or not is_current((REPORT_BUILD, end + ONE_DAY), (BALANCE_BUILD, end))
-        ],
+        report_dates=[dates[month.first] for month in months if month.first in reports or month.last >= redo_from],
     )
 
 
@@ -88,22 +89,28 @@ def close_period(
     strict: bool = False,
     days_per_step: int = DAYS_PER_STEP,
 ) -> None:
-    """Build what is still missing of a period's marts, and the report of each month that ends in it.
+    """Close a period: build its days of both marts, and the report of each month that ends in it.
 
-    Changes to the books are not detected. After one, rebuild its turnover days; a close then redoes all that follows.
+    What is stored and current is not built again. Days that were closed earlier, before or after the period, are
+    rebuilt if the books have changed under them, so no outdated figure survives. If a day between the opening date
+    and the period was never closed, `StaleInputs` is raised before anything is written.
     """
     if period.first <= opening_date:
         raise ValueError(f"the first day to close must come after the opening date {opening_date}")
-    for first in period.days[::days_per_step]:
-        step = Period(first, min(first + (days_per_step - 1) * ONE_DAY, period.last))
-        pending = pending_units(warehouse, step, opening_date)
+    closed = warehouse.table(BALANCE_MART).days()
+    everything = Period(opening_date + ONE_DAY, max({period.last, *closed}))
+    if gaps := [day for day in everything.days if day < period.first and day not in closed]:
+        raise StaleInputs(f"cannot close from {period.first}: {gaps[0]} has not been closed")
+    for first in everything.days[::days_per_step]:
+        step = Period(first, min(first + (days_per_step - 1) * ONE_DAY, everything.last))
+        pending = pending_units(books, warehouse, step, opening_date)
         if pending.turnover_days:
             build_turnover(books, warehouse, pending.turnover_days)
         if pending.balance_days:
             days = Period(pending.balance_days[0], step.last)
             build_balances(books, warehouse, days, opening_date=opening_date, strict=strict)
         if pending.report_dates:
-            build_form_101(books, warehouse, pending.report_dates)
+            build_form_101(books, warehouse, pending.report_dates, opening_date=opening_date)
 
 
 def quarter_close(

@@ -9,6 +9,7 @@ MONEY = "decimal(23,8)"
 # For totals over a whole bank.
 WIDE_MONEY = "decimal(38,8)"
 RATE = "decimal(14,8)"
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,7 @@ class TableSpec:
     columns: SQL type by column name, in column order.
     key: the columns that identify a row; empty if rows may repeat.
     day_column: the date by which the stored table is partitioned.
+    bucket_column: else the id by whose remainder it is, so that changing some ids rewrites only their buckets.
     required: the columns that may not be null.
     max_lengths: limits of text columns, in characters.
     unloaded: columns that extracts don't carry. They stay null.
@@ -29,6 +31,7 @@ class TableSpec:
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     day_column: str | None = None
+    bucket_column: str | None = None
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     unloaded: tuple[str, ...] = ()
@@ -37,6 +40,13 @@ class TableSpec:
     def loaded_columns(self) -> dict[str, str]:
         return {name: kind for name, kind in self.columns.items() if name not in self.unloaded}
 
+    @property
+    def partitioning(self) -> dict[str, str]:
+        """The column that names the stored table's partitions, if there is one, and its SQL expression."""
+        if self.day_column:
+            return {self.day_column: self.day_column}
+        return {"bucket": f"pmod({self.bucket_column}, {BUCKETS})"} if self.bucket_column else {}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """The columns as a schema string."""
@@ -236,7 +246,8 @@ def per_delivery(spec: TableSpec) -> TableSpec:
     """The table that holds every delivery's own rows of `spec`. Detail rows also keep their line number."""
     source = {"delivery_id": "bigint", "line_no": "bigint"} if spec in DETAIL_TABLES else {"delivery_id": "bigint"}
     key = ("delivery_id", *spec.key) if spec.key else ()
-    return replace(spec, layer=f"{DELIVERIES}/{spec.layer}", columns={**source, **spec.columns}, key=key)
+    layout = {"layer": f"{DELIVERIES}/{spec.layer}", "day_column": None, "bucket_column": "delivery_id"}
+    return replace(spec, columns={**source, **spec.columns}, key=key, **layout)
 
 
 def copy_of(spec: TableSpec) -> TableSpec:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse import schemas
+from ledgerhouse.functions.accounts import ROUBLE_CODES
+from ledgerhouse.operators.currency import DEFAULT_RATE
 from ledgerhouse.schemas import TableSpec, per_delivery
 from ledgerhouse.sources.folders import Folder
 from ledgerhouse.sources.inputs import read_input
-from ledgerhouse.sources.text_files import SOLE_DELIVERY
 from ledgerhouse.sources.warehouse import Warehouse
 
 
@@ -20,46 +23,95 @@ def distinct_days(rows: DataFrame, column: str) -> list[date]:
     return sorted(day for (day,) in rows.select(column).distinct().collect() if day is not None)
 
 
+@dataclass(frozen=True)
+class Conventions:
+    """The currency codes of rouble accounts, and the rate that stands in for a missing one."""
+
+    rouble_codes: tuple[str, ...] = ROUBLE_CODES
+    default_rate: Decimal = DEFAULT_RATE
+
+    def __post_init__(self) -> None:
+        if not self.rouble_codes or not all(code.isalnum() for code in self.rouble_codes):
+            raise ValueError(f"{self.rouble_codes} are not currency codes")
+
+    @property
+    def is_rouble(self) -> str:
+        """The SQL condition that an account version is in roubles."""
+        return f"currency_code IN ({', '.join(map(repr, self.rouble_codes))})"
+
+
+@dataclass(frozen=True)
 class Books:
-    """The detail tables of one ledger or of many. A table is opened when it is first used.
+    """The detail tables of one ledger or of many. A table is opened when it is first used, and stays as it was then.
 
-    `scope` names the columns, present in every table, that keep independent ledgers apart, such as
-    `delivery_id`. The standard marts join and group within the scope, so one job serves all ledgers.
+    scope: the columns, present in every table, that keep independent ledgers apart, such as `delivery_id`. The
+        standard marts join and group within the scope, so one job serves all ledgers.
+    read_versions: for a table, something that changes whenever its rows do: by day, or under '' for all of it.
     """
 
-    def __init__(self, open_table: Callable[[TableSpec], DataFrame], scope: tuple[str, ...] = ()) -> None:
-        self.scope = scope
-        self._open_table = open_table
-        self._opened: dict[str, DataFrame] = {}
+    open_table: Callable[[TableSpec], DataFrame]
+    scope: tuple[str, ...] = ()
+    read_versions: Callable[[TableSpec], Mapping[str, object]] = lambda spec: {}
+    conventions: Conventions = Conventions()
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False)
+    _versions: dict[str, Mapping[str, object]] = field(default_factory=dict, init=False)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Books:
-        """The books in a folder of Parquet tables, or in a warehouse that was loaded with a single delivery."""
-        if Folder(spark, data_dir).exists(schemas.DELIVERIES):
-            return cls.from_delivery(Warehouse(spark, data_dir), SOLE_DELIVERY)
-        return cls(lambda spec: read_input(spark, data_dir, spec))
+        """The books in a folder of Parquet tables, or in a warehouse folder."""
+        folder = Folder(spark, data_dir)
+        if folder.exists(schemas.ACCOUNTS.layer):
+            return cls.from_warehouse(Warehouse(spark, data_dir))
+        return cls(
+            lambda spec: read_input(spark, data_dir, spec),
+            read_versions=lambda spec: {"": folder.signature(f"{spec.name}.parquet")},
+        )
+
+    @classmethod
+    def from_warehouse(cls, warehouse: Warehouse) -> Books:
+        """A warehouse's detail tables. Without loaded accounts it is refused, since it would only empty the marts."""
+        if not warehouse.table(schemas.ACCOUNTS).manifest().version:
+            raise ValueError(f"no accounts have been loaded into {warehouse.root}")
+
+        def read_versions(spec: TableSpec) -> dict[str, int]:
+            return {name: part.changed for name, part in warehouse.table(spec).manifest().partitions.items()}
+
+        return cls(lambda spec: warehouse.table(spec).read().select(*spec.loaded_columns), read_versions=read_versions)
 
     @classmethod
     def from_delivery(cls, warehouse: Warehouse, delivery_id: int) -> Books:
-        """The loaded tables of one delivery. One without accounts is refused, since it would only empty the marts."""
+        """The tables of one delivery that was loaded as a ledger of its own."""
+        bucket = str(delivery_id % schemas.BUCKETS)
 
         def open_table(spec: TableSpec) -> DataFrame:
-            rows = warehouse.table(per_delivery(spec)).read(where=f"delivery_id = {int(delivery_id)}")
+            rows = warehouse.table(per_delivery(spec)).read([bucket]).where(f"delivery_id = {int(delivery_id)}")
             return rows.select(*spec.loaded_columns)
 
-        books = cls(open_table)
-        if books.accounts.isEmpty():
-            raise ValueError(f"{warehouse.root} holds no accounts of delivery {delivery_id}")
-        return books
+        def read_versions(spec: TableSpec) -> dict[str, tuple]:
+            return {"": (delivery_id, warehouse.table(per_delivery(spec)).manifest().partitions.get(bucket))}
+
+        return cls(open_table, read_versions=read_versions)
 
     def table(self, spec: TableSpec) -> DataFrame:
         if spec.name not in self._opened:
-            self._opened[spec.name] = self._open_table(spec)
+            # The version is read first, so a change in between makes results look outdated, never current.
+            self.version(spec)
+            self._opened[spec.name] = self.open_table(spec)
         return self._opened[spec.name]
 
+    def version(self, spec: TableSpec, day: date | None = None) -> object:
+        """What changes whenever a table's rows do; for one that is stored by day, those of the given day."""
+        if spec.name not in self._versions:
+            self._versions[spec.name] = self.read_versions(spec)
+        versions = self._versions[spec.name]
+        return versions.get(str(day), versions.get(""))
+
     def with_table(self, changed: TableSpec, rows: DataFrame) -> Books:
-        """The same books with other rows in one table."""
-        return Books(lambda spec: rows if spec.name == changed.name else self.table(spec), self.scope)
+        """The same books, under the same versions, with other rows in one table."""
+        return replace(self, open_table=lambda spec: rows if spec.name == changed.name else self.table(spec))
+
+    def under(self, conventions: Conventions) -> Books:
+        return replace(self, conventions=conventions)
 
     @property
     def snapshots(self) -> DataFrame:

@@ -15,26 +15,28 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.errors import ImportRefused
+from ledgerhouse.errors import ConstraintBroken, ImportRefused
 from ledgerhouse.functions.cells import strict_value
 from ledgerhouse.operators.projection import with_computed_once
 from ledgerhouse.schemas import ddl
+from ledgerhouse.sources.constraints import first_broken_rule
 from ledgerhouse.sources.folders import Folder
 from ledgerhouse.sources.tables import Table
 
 # A file with line breaks in its cells cannot be split between tasks, so exported files are kept this short.
 MAX_ROWS_PER_FILE = 2_000_000
+# The file in an export folder that names the subfolder of the current export.
+POINTER = "_CURRENT"
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_PUBLISHED = "_PUBLISHED"
 _MALFORMED = "_malformed_record"
 
 
 def export_csv(rows: DataFrame, export_dir: str) -> str:
     """Export rows as CSV files, each with a header, and return the folder that holds them.
 
-    The files go to a new subfolder of `export_dir`. Once they are complete it takes the place of the previous
-    export as `current_export`, so a consumer never sees half an export or a mix of two.
+    The files go to a new subfolder of `export_dir`. Once they are complete, the file `_CURRENT` names it in place
+    of the previous export, so a consumer never sees half an export or a mix of two.
     """
     name = f"export-{time.time_ns()}"
     rows.write.options(
@@ -45,31 +47,36 @@ def export_csv(rows: DataFrame, export_dir: str) -> str:
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     ).csv(f"{export_dir}/{name}")
-    Folder(rows.sparkSession, export_dir).create_text(f"{name}/{_PUBLISHED}", "", f"{name}/_draft")
+    Folder(rows.sparkSession, export_dir).create_file(POINTER, name.encode(), overwrite=True)
     return f"{export_dir}/{name}"
 
 
-def current_export(spark: SparkSession, export_dir: str) -> str:
-    """The folder of the newest complete export."""
-    marker = Folder(spark, export_dir).last_match(f"export-*/{_PUBLISHED}")
-    if marker is None:
-        raise FileNotFoundError(f"{export_dir} holds no complete export")
-    return f"{export_dir}/{marker.removesuffix(f'/{_PUBLISHED}')}"
+def current_export(spark: SparkSession, path: str) -> str:
+    """The folder of the current export if `path` was given to `export_csv`, and otherwise `path` itself."""
+    folder = Folder(spark, path)
+    if not folder.exists(POINTER):
+        return path
+    if not (name := folder.read_text(POINTER)):
+        raise ImportRefused(f"an export to {path} is being published, or stopped just then")
+    return f"{folder.path}/{name}"
 
 
 def _needs_whole_files(lines: DataFrame, path: str, width: int) -> bool:
     """Whether cells hold line breaks, so that a file cannot be split. Refuses what Spark's reader would let pass."""
-    files = lines.groupBy("_metadata.file_path").agg(
-        F.expr("""count_if((length(value) - length(replace(value, '"'))) % 2 = 1) AS open_quotes"""),
-        F.expr(r"bool_or(value RLIKE r'(?s)\r.') AS inner_return"),
-        F.expr(r"bool_or(value RLIKE r'^[\x00-\x20]*\z') AS blank_line"),
-        F.expr("bool_and(is_valid_utf8(value)) AS is_utf8"),
-    )
+    notable = lines.selectExpr(
+        "_metadata.file_path",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position",
+        """(length(value) - length(replace(value, '"'))) % 2 AS open_quote""",
+        r"value RLIKE r'(?s)\r.' AS inner_return",
+        r"value RLIKE r'^[\x00-\x20]*\z' AS blank_line",
+        "is_valid_utf8(value) AS is_utf8",
+    ).where("open_quote = 1 OR inner_return OR blank_line OR NOT is_utf8")
+    quotes = "sum(open_quote) OVER (PARTITION BY file_path"
     fault = f"""CASE WHEN NOT is_utf8 THEN 'it is not UTF-8'
-                     WHEN open_quotes % 2 = 1 THEN 'a quote is never closed'
-                     WHEN blank_line AND open_quotes = 0 AND {width} > 1 THEN 'it has a blank line' END"""
-    summary = files.selectExpr(f"min({fault})", "bool_or(open_quotes > 0 OR inner_return OR blank_line)")
-    refusal, has_breaks = summary.first()
+                     WHEN {quotes}) % 2 = 1 THEN 'a quote is never closed'
+                     WHEN blank_line AND {quotes} ORDER BY position) % 2 = 0 AND {width} > 1 THEN 'it has a blank line'
+                END AS fault"""
+    refusal, has_breaks = notable.selectExpr(fault).selectExpr("min(fault)", "count(*) > 0").first()
     if refusal:
         raise ImportRefused(f"{path} is refused: {refusal}")
     return has_breaks
@@ -93,13 +100,14 @@ def _read_cells(spark: SparkSession, path: str, columns: Mapping[str, str]) -> D
 
 
 def import_csv(path: str, table: Table, replace: bool = False) -> None:
-    """Append a CSV file, or a folder of files with one header, to a table; or `replace` its contents.
+    """Append a CSV file, a folder of files with one header, or an export to a table; or `replace` its contents.
 
-    Columns bind by name, and those that the header lacks are null. One bad cell, or one record with another
-    number of cells than the header, raises `ImportRefused` and leaves the table as it was.
+    Columns bind by name, and those that the header lacks are null. One bad cell, one record with another number of
+    cells than the header, or one row that breaks a constraint of the table raises `ImportRefused` and leaves the
+    table as it was.
     """
     columns = table.spec.columns
-    cells = _read_cells(table.spark, path, columns)
+    cells = _read_cells(table.spark, current_export(table.spark, path), columns)
     given = [name for name in cells.columns if name != _MALFORMED]
     values = [
         f"{strict_value(f'`{name}`', kind) if name in given else f'CAST(NULL AS {kind})'} AS `{name}`"
@@ -115,7 +123,7 @@ def import_csv(path: str, table: Table, replace: bool = False) -> None:
         .where("if(_fault IS NULL, true, raise_error(_fault))")
     )
     try:
-        (table.replace_all if replace else table.append)(rows)
+        staged = table.stage(rows, None if replace else ())
     except SparkRuntimeException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise
@@ -124,3 +132,6 @@ def import_csv(path: str, table: Table, replace: bool = False) -> None:
         if "CSVHeaderChecker" not in str(error):
             raise
         raise ImportRefused(f"{path} is refused: its files don't all have the same header") from error
+    if rule := first_broken_rule(table.read_staged(staged), table.spec, table.read(() if replace else staged.written)):
+        raise ConstraintBroken(path, rule)
+    table.publish(staged)

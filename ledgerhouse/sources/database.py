@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -13,6 +14,8 @@ from ledgerhouse.errors import TransferIncomplete
 from ledgerhouse.sources.scratch import runs_in_one_process
 
 URL_SETTING = "spark.ledgerhouse.jdbc.url"
+CONNECTIONS_SETTING = "spark.ledgerhouse.jdbc.connections"
+CONNECTIONS = 4
 BATCH_SIZE = 1000
 WRITE_ATTEMPTS = 3
 
@@ -28,37 +31,48 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 4
+    max_connections: int = CONNECTIONS
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
-        """The database named by `spark.ledgerhouse.jdbc.url`.
+        """The database named by `spark.ledgerhouse.jdbc.url`, with `spark.ledgerhouse.jdbc.connections` at most.
 
         Without that setting, a local session gets an empty schema in an in-memory Derby database, which only its
         own process sees.
         """
+        connections = int(spark.conf.get(CONNECTIONS_SETTING, str(CONNECTIONS)))
         if url := spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
+            return cls(spark, url, max_connections=connections)
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, f"jdbc:derby:memory:ledgerhouse;create=true;user=run_{uuid.uuid4().hex}")
+        url = f"jdbc:derby:memory:ledgerhouse;create=true;user=run_{uuid.uuid4().hex}"
+        return cls(spark, url, max_connections=connections)
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Make `rows` the contents of a table, which is created with matching types if it doesn't exist.
 
+        The rows go to a staging table, from which one transaction replaces the old ones; so a failure keeps those.
         Every task commits on its own, so one that is lost just after its commit inserts its rows again when it
-        is retried. The row count shows that, and the transfer is then repeated.
+        is retried. The staged count shows that, and the transfer is then repeated.
         """
         expected = rows.count()
         for _ in range(WRITE_ATTEMPTS):
-            writer = rows.write.options(batchsize=BATCH_SIZE, numPartitions=self.max_connections, truncate=True)
-            writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.properties))
-            (stored,) = self._read(f"(SELECT COUNT(*) AS stored FROM {table}) counted").first()
-            if stored == expected:
-                return
-        raise TransferIncomplete(f"{table} holds {stored} rows instead of {expected}; its old rows are gone")
+            staging = f"{table}_{uuid.uuid4().hex[:8]}"
+            self._write(rows.limit(0), staging, "errorifexists")
+            try:
+                self._write(rows, staging, "append")
+                (staged,) = self._read(f"(SELECT COUNT(*) AS staged FROM {staging}) counted").first()
+                if staged == expected:
+                    self._write(rows.limit(0), table, "ignore")
+                    names = {name.lower(): name for name in self._read(table).columns}
+                    into = ", ".join(f'"{names.get(name.lower(), name)}"' for name in rows.columns)
+                    self._transact(f"DELETE FROM {table}", f"INSERT INTO {table} ({into}) SELECT * FROM {staging}")
+                    return
+            finally:
+                self._transact(f"DROP TABLE {staging}")
+        raise TransferIncomplete(f"{staged} rows arrived instead of {expected}; {table} keeps its old rows")
 
     def read_table(self, table: str, split_column: str | None = None, split_at: Sequence[int] = ()) -> DataFrame:
         """The whole table, read by one task for each range between the values `split_at` of an integer column."""
@@ -78,4 +92,24 @@ class Database:
         return [int(cut) for cut in rows.approxQuantile(column, shares, 0.01)]
 
     def _read(self, source: str, ranges: list[str] | None = None) -> DataFrame:
-        return self.spark.read.jdbc(self.url, source, predicates=ranges, properties=dict(self.properties))
+        # Without a fetch size, some JDBC drivers hold a task's whole result in memory.
+        properties = {"fetchsize": str(BATCH_SIZE), **self.properties}
+        return self.spark.read.jdbc(self.url, source, predicates=ranges, properties=properties)
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        writer = rows.write.options(batchsize=BATCH_SIZE, numPartitions=self.max_connections)
+        writer.jdbc(self.url, table, mode=mode, properties=dict(self.properties))
+
+    def _transact(self, *statements: str) -> None:
+        """Run statements inside the database, all or none."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.properties)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()

@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `path` of every file that a scan has listed, empty ones too. The list stays in the JVM that made it."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
 
 
 class Folder:
@@ -39,6 +47,16 @@ class Folder:
         steps = matches[-1].getPath().toString().split("/")
         return "/".join(steps[-len(pattern.split("/")) :])
 
+    def signature(self, name: str) -> tuple[int, int] | None:
+        """What tells that an entry has changed: a file's size and time, or a folder's size and number of files."""
+        if not self.exists(name):
+            return None
+        status = self._storage.getFileStatus(self._child(name))
+        if status.isFile():
+            return status.getLen(), status.getModificationTime()
+        contents = self._storage.getContentSummary(self._child(name))
+        return contents.getLength(), contents.getFileCount()
+
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._child(name))
         try:
@@ -46,9 +64,9 @@ class Folder:
         finally:
             stream.close()
 
-    def create_file(self, name: str, content: bytes) -> None:
-        """Create a small file. An existing one is never replaced."""
-        stream = self._storage.create(self._child(name), False)
+    def create_file(self, name: str, content: bytes, overwrite: bool = False) -> None:
+        """Create a small file."""
+        stream = self._storage.create(self._child(name), overwrite)
         try:
             stream.write(content)
         finally:

@@ -1,17 +1,15 @@
-"""Warehouse tables: Parquet that is written first and published afterwards.
+"""Warehouse tables: Parquet that is staged first and published afterwards.
 
 Overwriting Parquet in place loses the old rows when the job fails, and leaves stale rows when a rebuilt day
 comes out empty. So every write goes to a new folder, and only then does a small manifest name the folders
-that make up the table:
+that make up each partition:
 
-    <table>/rows/batch=<n>/[<day column>=<day>/]*.parquet
-    <table>/keys/batch=<n>/*.parquet     the deliveries or reports that batch n replaces
+    <table>/rows/batch=<n>/[<day column>=<day>/ or bucket=<b>/]*.parquet
     <table>/manifest/<version>.json
-    <table>/_stream/                     checkpoints of the streaming job that writes the table, if one does
 
-A job that stops half way has published nothing, and a job may read the table that it is replacing. Nothing
-is ever deleted here; `Table.unused_paths` tells a retention policy what may go. A table has one writer at
-a time.
+A read is a plain scan of those folders. A job that stops half way has published nothing, and a job may read the
+table that it is replacing. Nothing is ever deleted here; `Table.unused_paths` tells a retention policy what may
+go. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,21 +17,17 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerhouse.operators.skew import regroupable, splittable
 from ledgerhouse.schemas import TableSpec, ddl
 from ledgerhouse.sources.folders import Folder
 
 # The name under which Spark stores the partition of null values.
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -42,33 +36,38 @@ def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Batch:
-    """One write that is still part of the table.
+class Partition:
+    """A day or a bucket of a table, or all of a table that has neither.
 
-    days: its day partitions that no later write has replaced; None if the table has no day column.
-    key: the columns by which it replaces earlier rows, whose values lie in the area `keys_in`.
+    batches: the writes that hold its rows; none if it was built and came out empty.
+    changed: the number of the last write to it, which is the time of that write in microseconds.
+    built_from: what that write said about its inputs.
     """
 
-    number: int
-    days: Sequence[str] | None
-    key: Sequence[str] = ()
-    keys_in: str = "rows"
+    batches: Sequence[int]
+    changed: int
+    built_from: str | None = None
 
 
 @dataclass(frozen=True)
-class _Manifest:
-    """One published state of a table.
-
-    empty_days: days that were built and have no rows, as opposed to days that were never built.
-    emptied_at: the version at which the table was last truncated.
-    """
+class Manifest:
+    """One published state of a table. `emptied_at` is the version of the last truncation; `note` is a writer's own."""
 
     columns: str
     version: int = 0
-    batches: Sequence[_Batch] = ()
-    empty_days: Sequence[str] = ()
+    partitions: Mapping[str, Partition] = field(default_factory=dict)
     emptied_at: int = 0
-    last_token: str | None = None
+    note: str | None = None
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Rows that are written and not yet visible: the partitions that they lie in, and those that they replace."""
+
+    base: Manifest
+    number: int
+    written: Collection[str]
+    replacing: Collection[str] | None
 
 
 class Table:
@@ -77,171 +76,96 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark = spark
         self.spec = spec
-        self._folder = Folder(spark, path)
-        self._last_scan: tuple[list[str], DataFrame] | None = None
-
-    def read(self, days: Iterable[date] | None = None, *, where: str | None = None) -> DataFrame:
-        """The rows published so far; later writes don't change the result.
+        self.folder = Folder(spark, path)
 
-        Given `days`, only their folders are listed. The condition `where` is sure to reach the Parquet scan.
-        """
-        batches = self._published().batches
-        if days is not None:
-            wanted = self._partition_names(days)
-            batches = _with_days(batches, lambda day: day in wanted)
-        if not batches:
-            return empty_table(self.spark, self.spec.columns)
-        rows = self._scan("rows", batches)
-        if where:
-            rows = rows.where(where)
-        keyed = sorted((batch for batch in batches[1:] if batch.key), key=_way_of_replacing)
-        for (key, area), replacing in groupby(keyed, _way_of_replacing):
-            latest = self._scan(area, list(replacing)).groupBy(*key).agg(F.max("batch").alias("batch"))
-            same_key = " AND ".join(f"old.`{name}` <=> new.`{name}`" for name in key)
-            replaced = F.expr(f"{same_key} AND old.batch < new.batch")
-            rows = rows.alias("old").join(splittable(latest).alias("new"), replaced, "left_anti")
-            if area == "keys":
-                rows = regroupable(rows, key[0])
-        return rows.selectExpr(*(f"`{name}`" for name in self.spec.columns))
-
-    def has_writes(self) -> bool:
-        """Whether anything was stored since the table was created or last truncated."""
-        return bool(self._published().batches)
+    def manifest(self) -> Manifest:
+        name = self.folder.last_match("manifest/*.json")
+        if name is None:
+            return Manifest(ddl(self.spec.columns))
+        fields = json.loads(self.folder.read_text(name))
+        if fields["columns"] != ddl(self.spec.columns):
+            raise ValueError(f"{self.folder.path} holds a table with other columns: {fields['columns']}")
+        return Manifest(**fields | {"partitions": {key: Partition(**part) for key, part in fields["partitions"].items()}})
 
     def days(self) -> set[date]:
         """The days that have been built, with or without rows."""
-        current = self._published()
-        names = {*current.empty_days, *(day for batch in current.batches for day in batch.days)}
-        return {date.fromisoformat(name) for name in names - {_NULL_DAY}}
+        return {date.fromisoformat(name) for name in self.manifest().partitions if name != NULL_PARTITION}
 
-    def stream_checkpoint(self) -> str:
-        """Where a streaming job keeps its progress. Truncating the table changes it, so the job starts over."""
-        return f"{self._folder.path}/_stream/{self._published().emptied_at}"
+    def read(self, partitions: Iterable[date | str] | None = None) -> DataFrame:
+        """The rows published so far; later writes don't change the result. Only the given partitions are listed."""
+        stored = self.manifest().partitions
+        wanted = stored if partitions is None else stored.keys() & map(str, partitions)
+        return self._scan([self._path(number, name) for name in sorted(wanted) for number in stored[name].batches])
+
+    def stage(self, rows: DataFrame, replacing: Iterable[date | str] | None, *, arranged: bool = False) -> Staged:
+        """Write rows that will replace some partitions, or with None the whole table, and be added to any others.
+
+        They are shuffled into few files per partition, unless they are already `arranged` so.
+        """
+        base = self.manifest()
+        number = max([time.time_ns() // 1000, *(partition.changed + 1 for partition in base.partitions.values())])
+        columns = {name: f"CAST(`{name}` AS {kind})" for name, kind in self.spec.columns.items()}
+        by = self.spec.partitioning
+        typed = rows.selectExpr(*(f"{value} AS `{name}`" for name, value in (by | columns).items()))
+        if by and not arranged:
+            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+            typed = typed.hint("rebalance", *by)
+        typed.write.partitionBy(*by).parquet(self._path(number))
+        written = [name.partition("=")[2] for name in self.folder.names(f"rows/batch={number}/*=*")] if by else [""]
+        return Staged(base, number, set(written), None if replacing is None else set(map(str, replacing)))
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        return self._scan([self._path(staged.number, name) for name in staged.written])
+
+    def publish(self, staged: Staged, built_from: Mapping[date, str] | None = None, note: str | None = None) -> None:
+        """Make staged rows visible, all at once. This fails if another write was published since they were staged."""
+        inputs = {str(day): text for day, text in (built_from or {}).items()}
+        partitions = {} if staged.replacing is None else dict(staged.base.partitions)
+        for name in {*staged.written, *(staged.replacing or ())}:
+            kept = partitions[name].batches if name in partitions and name not in staged.replacing else []
+            added = [staged.number] if name in staged.written else []
+            partitions[name] = Partition([*kept, *added], staged.number, inputs.get(name))
+        self._succeed(replace(staged.base, partitions=partitions, note=note or staged.base.note))
 
     def append(self, rows: DataFrame) -> None:
-        current = self._published()
-        self._publish(current, [*current.batches, self._write(rows, current)])
+        self.publish(self.stage(rows, ()))
 
     def replace_all(self, rows: DataFrame) -> None:
-        current = self._published()
-        self._publish(current, [self._write(rows, current)])
+        self.publish(self.stage(rows, None))
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
+    def replace_days(
+        self, rows: DataFrame, days: Iterable[date], built_from: Mapping[date, str] | None = None, arranged: bool = False
+    ) -> None:
         """Make `rows` the contents of these days and leave other days alone. A day may end up empty."""
-        replaced = self._partition_names(days)
-        current = self._published()
-        written = self._write(rows, current)
-        if strays := set(written.days) - replaced:
+        staged = self.stage(rows, days, arranged=arranged)
+        if strays := set(staged.written) - set(staged.replacing):
             raise ValueError(f"rows are dated outside the days to replace: {', '.join(sorted(strays))}")
-        current = replace(current, empty_days=sorted({*current.empty_days, *replaced} - set(written.days)))
-        self._publish(current, [*_with_days(current.batches, lambda day: day not in replaced), written])
-
-    def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
-        """Make `rows` the contents of the groups whose keys `groups` lists. A group may end up empty."""
-        current = self._published()
-        written = self._write(rows, current)
-        if current.batches:
-            groups.write.parquet(self._path("keys", written.number))
-            written = replace(written, key=groups.columns, keys_in="keys")
-        self._publish(current, [*current.batches, written])
-
-    def upsert(self, rows: DataFrame, *, token: str | None = None) -> None:
-        """Insert rows, or replace those that have the same key. Only `rows` are written.
-
-        A call that repeats the latest published `token` is a retry, and does nothing.
-        """
-        if not self.spec.key:
-            raise ValueError(f"{self.spec.name} has no key")
-        current = self._published()
-        if token is None or token != current.last_token:
-            written = replace(self._write(rows, current), key=self.spec.key)
-            self._publish(replace(current, last_token=token or current.last_token), [*current.batches, written])
+        self.publish(staged, built_from)
 
     def truncate(self) -> None:
-        current = self._published()
-        self._publish(_Manifest(current.columns, current.version, emptied_at=current.version + 1), [])
-
-    def compact(self, max_batches: int = 1, *, keep: str | None = None) -> None:
-        """Rewrite what lies in more than `max_batches` writes: only those days where that suffices, else all.
-
-        Rewritten rows that don't meet the condition `keep` are dropped.
-        """
-        batches = self._published().batches
-        writes = Counter(day for batch in batches for day in batch.days or ())
-        if writes and _NULL_DAY not in writes and all(batch.keys_in == "rows" for batch in batches):
-            if crowded := [date.fromisoformat(day) for day, count in writes.items() if count > max_batches]:
-                self.replace_days(self.read(crowded, where=keep), crowded)
-        elif len(batches) > max_batches:
-            self.replace_all(self.read(where=keep))
+        current = self.manifest()
+        self._succeed(Manifest(current.columns, current.version, emptied_at=current.version + 1))
 
     def unused_paths(self) -> list[str]:
         """Replaced or unfinished writes and old manifests, which a new reader would not open."""
-        used = {f"batch={batch.number}" for batch in self._published().batches}
-        writes = [(area, name) for area in ("rows", "keys") for name in self._folder.names(f"{area}/batch=*")]
-        manifests = [("manifest", name) for name in self._folder.names("manifest/*.json")[:-1]]
-        return [f"{self._folder.path}/{area}/{name}" for area, name in writes + manifests if name not in used]
+        used = {self._path(number, name) for name, part in self.manifest().partitions.items() for number in part.batches}
+        writes = [f"rows/{batch}" for batch in self.folder.names("rows/batch=*")]
+        if self.spec.partitioning:
+            writes = [f"{write}/{name}" for write in writes for name in self.folder.names(f"{write}/*=*")]
+        manifests = [f"manifest/{name}" for name in self.folder.names("manifest/*.json")[:-1]]
+        return [path for name in writes + manifests if (path := f"{self.folder.path}/{name}") not in used]
+
+    def _succeed(self, state: Manifest) -> None:
+        manifest = replace(state, version=state.version + 1)
+        draft = f"manifest/{uuid.uuid4().hex}.draft"
+        self.folder.create_text(f"manifest/{manifest.version:012d}.json", json.dumps(asdict(manifest)), draft)
 
-    def _published(self) -> _Manifest:
-        name = self._folder.last_match("manifest/*.json")
-        if name is None:
-            return _Manifest(ddl(self.spec.columns))
-        fields = json.loads(self._folder.read_text(name))
-        if fields["columns"] != ddl(self.spec.columns):
-            raise ValueError(f"{self._folder.path} holds a table with other columns: {fields['columns']}")
-        return _Manifest(**{**fields, "batches": [_Batch(**batch) for batch in fields["batches"]]})
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, self.spec.columns)
+        reader = self.spark.read.schema(ddl(self.spec.columns)).option("basePath", f"{self.folder.path}/rows")
+        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in self.spec.columns))
 
-    def _publish(self, current: _Manifest, batches: Sequence[_Batch]) -> None:
-        manifest = replace(current, version=current.version + 1, batches=list(filter(_matters, batches)))
-        draft = f"manifest/{uuid.uuid4().hex}.draft"
-        self._folder.create_text(f"manifest/{manifest.version:012d}.json", json.dumps(asdict(manifest)), draft)
-
-    def _write(self, rows: DataFrame, current: _Manifest) -> _Batch:
-        number = max([time.time_ns() // 1000, *(batch.number + 1 for batch in current.batches)])
-        typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()))
-        day = self.spec.day_column
-        if day is None:
-            typed.write.parquet(self._path("rows", number))
-            return _Batch(number, None)
-        # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        typed.hint("rebalance", day).write.partitionBy(day).parquet(self._path("rows", number))
-        partitions = self._folder.names(f"rows/batch={number}/{day}=*")
-        return _Batch(number, [name.removeprefix(f"{day}=") for name in partitions])
-
-    def _scan(self, area: str, batches: Sequence[_Batch]) -> DataFrame:
-        paths = []
-        for batch in batches:
-            folder = self._path(area, batch.number)
-            if area == "rows" and batch.days is not None:
-                paths += [f"{folder}/{self.spec.day_column}={day}" for day in batch.days]
-            else:
-                paths.append(folder)
-        # Published folders never change, so listing the same ones again can be skipped.
-        scan = self._last_scan
-        if scan is None or scan[0] != paths:
-            reader = self.spark.read.schema(ddl({**self.spec.columns, "batch": "bigint"}))
-            if paths:
-                reader = reader.option("basePath", f"{self._folder.path}/{area}")
-            scan = self._last_scan = (paths, reader.parquet(*paths))
-        return scan[1]
-
-    def _path(self, area: str, number: int) -> str:
-        return f"{self._folder.path}/{area}/batch={number}"
-
-    def _partition_names(self, days: Iterable[date]) -> set[str]:
-        if self.spec.day_column is None:
-            raise ValueError(f"{self.spec.name} is not partitioned by day")
-        return {day.isoformat() for day in days}
-
-
-def _way_of_replacing(batch: _Batch) -> tuple[tuple[str, ...], str]:
-    return tuple(batch.key), batch.keys_in
-
-
-def _matters(batch: _Batch) -> bool:
-    """Whether the batch holds rows, or lists groups whose earlier rows are gone."""
-    return batch.days is None or len(batch.days) > 0 or batch.keys_in == "keys"
-
-
-def _with_days(batches: Iterable[_Batch], keep: Callable[[str], bool]) -> list[_Batch]:
-    narrowed = (replace(batch, days=list(filter(keep, batch.days))) for batch in batches)
-    return list(filter(_matters, narrowed))
+    def _path(self, number: int, partition: str = "") -> str:
+        steps = [f"{column}={partition}" for column in self.spec.partitioning if partition]
+        return "/".join([f"{self.folder.path}/rows/batch={number}", *steps])

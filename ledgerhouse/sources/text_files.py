@@ -6,27 +6,51 @@ table of their lines. Both come out in the same shape, so every job works on eit
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+from urllib.parse import urlsplit
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.csv import BYTE_ORDER_MARK
+from ledgerhouse.operators.ordering import with_running_totals
 from ledgerhouse.schemas import TableSpec
-from ledgerhouse.sources.folders import Folder
+from ledgerhouse.sources.csv_files import current_export
+from ledgerhouse.sources.folders import Folder, listed_files
 from ledgerhouse.sources.inputs import read_input
 from ledgerhouse.sources.scratch import materialize
 
 _LINE = {"line_no": "bigint", "line_text": "string"}
 EXTRACT_LINES = TableSpec("landing", "extract_lines", {"delivery_id": "bigint", "file_name": "string", **_LINE})
 REPORT_LINES = TableSpec("landing", "report_lines", {"report_id": "bigint", "revision": "bigint", **_LINE})
+OFFICE_LINES = TableSpec("landing", "office_report_lines", {"office_id": "bigint", "filing_no": "bigint", **_LINE})
 
 # The ids of a delivery, or of a report, whose files lie directly in the folder.
 SOLE_DELIVERY = SOLE_REPORT = 0
 
 _FILE = "regexp_replace(path, '/part-[0-9][^/]*$', '')"
+_NUMBER = "(-?[0-9]+)"
+
+
+class Layout(NamedTuple):
+    """The files of a folder that count: a `pattern` for their relative paths, and their identity as SQL over those."""
+
+    pattern: str
+    identity: Mapping[str, str]
+
+    @classmethod
+    def of_groups(cls, pattern: str, spec: TableSpec) -> Layout:
+        """The layout in which the pattern's two groups are the first two columns of a table of lines."""
+        groups = zip(spec.columns.items(), (f"regexp_extract(file, r'{pattern}', {number})" for number in (1, 2)))
+        return cls(pattern, {name: f"try_cast({group} AS {kind})" for (name, kind), group in groups})
+
+
+def _relative(path: str, folder: Folder) -> str:
+    """SQL for a file's decoded path within a folder. All `part-*` files of a subfolder have that subfolder's path."""
+    depth = urlsplit(folder.uri).path.rstrip("/").count("/")
+    inside = f"regexp_replace({path}, '^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}|/part-[0-9][^/]*$', '')"
+    return f"url_decode(replace(substring({inside}, 2), '+', '%2B'))"
 
 
 def _block_offsets(lines: DataFrame) -> DataFrame:
@@ -43,7 +67,6 @@ def _block_offsets(lines: DataFrame) -> DataFrame:
         .selectExpr(
             "path",
             "block",
-            f"{_FILE} AS file",
             f"{lines_before} + 1 - first_position AS shift",
             # The reader swallows a byte order mark, which shows as bytes that no line accounts for.
             f"block = 0 AND {is_plain} AND size > sum(bytes) OVER (PARTITION BY path) AS had_mark",
@@ -51,20 +74,22 @@ def _block_offsets(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(
-    spark: SparkSession, folders: list[str], identity: Mapping[str, str], recursive: bool = True
-) -> DataFrame:
-    """`line_no`, from 1, and `line_text` for the UTF-8 files in some folders. An empty file is one empty line.
+def read_lines(spark: SparkSession, folder: str, *layouts: Layout) -> DataFrame:
+    """`line_no`, from 1, and `line_text` for the UTF-8 files in a folder. An empty file is one empty line.
 
-    `identity` gives the columns that say which file a line is from, as SQL over the file's address, `file`.
+    The first of the layouts that any file has applies. All other files, nested or stray, are not read.
 
     A large file is read in blocks by many tasks. Each block numbers its own lines, and the line counts of the
     blocks before it are added. A folder of `part-*` files counts as one file, in the order of their names.
     """
-    named = [f"{sql} AS {name}" for name, sql in identity.items()]
-    text = spark.read.text(folders, lineSep="\n", recursiveFileLookup=recursive)
+    root, text = Folder(spark, folder), spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    listed = listed_files(text).selectExpr("replace(path, ':///', ':/') AS path", f"{_relative('path', root)} AS file")
+    found = listed.selectExpr(*(f"bool_or(file RLIKE r'{layout.pattern}')" for layout in layouts)).first()
+    pattern, identity = next((layout for layout, is_found in zip(layouts, found) if is_found), layouts[0])
+    named = (f"{sql} AS {name}" for name, sql in identity.items())
+    files = listed.where(F.col("file").rlike(pattern)).selectExpr("path", *named)
     lines = materialize(
-        text.selectExpr(
+        text.where(F.expr(_relative("_metadata.file_path", root)).rlike(pattern)).selectExpr(
             "_metadata.file_path AS path",
             "_metadata.file_size AS size",
             "_metadata.file_block_start AS block",
@@ -72,22 +97,27 @@ def read_lines(
             "value",
         )
     )
-    blocks = materialize(_block_offsets(lines).selectExpr("*", *named))
+    blocks = materialize(files.dropna().join(_block_offsets(lines), "path", "left"))
     mark = f"if(had_mark AND position + shift = 1, '{BYTE_ORDER_MARK}', '')"
     numbered = lines.join(blocks, ["path", "block"]).selectExpr(
         *identity, "position + shift AS line_no", rf"concat({mark}, trim(TRAILING '\r' FROM value)) AS line_text"
     )
+    # A file of zero bytes yields no row, and is known only from the listing.
+    empty_files = blocks.where(f"block IS NULL AND path = {_FILE}")
+    return numbered.union(empty_files.selectExpr(*identity, "1L AS line_no", "'' AS line_text"))
 
-    # A file of zero bytes yields no row, and is known only from the listing that the scan has made.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
-    empty_files = materialize(
-        listed.selectExpr("regexp_replace(uri, ':///', ':/') AS path")
-        .where(f"path = {_FILE}")
-        .join(blocks, "path", "left_anti")
-        .toDF("file")
-        .selectExpr(*named, "1L AS line_no", "'' AS line_text")
-    )
-    return numbered.unionByName(empty_files)
+
+def join_quoted_lines(lines: DataFrame, file_by: Sequence[str]) -> DataFrame:
+    """One row per CSV record, under the number of its first line. A line break between quotes becomes a line feed.
+
+    A line starts a record if an even number of quotes comes before it in its file, as RFC 4180 has it. That is a
+    running total, so many tasks share even one huge file.
+    """
+    quotes = """length(line_text) - length(replace(line_text, '"'))"""
+    counted = with_running_totals(lines, file_by, ["line_no"], {"quotes": quotes})
+    records = with_running_totals(counted, file_by, ["line_no"], {"record": f"1 - (quotes - ({quotes})) % 2"})
+    text = F.expr(r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n') AS line_text")
+    return materialize(records.groupBy(*file_by, "record").agg(F.min("line_no").alias("line_no"), text).drop("record"))
 
 
 def write_lines(lines: DataFrame, folder: str, file_by: Sequence[str]) -> None:
@@ -96,50 +126,37 @@ def write_lines(lines: DataFrame, folder: str, file_by: Sequence[str]) -> None:
     in_order.select(*file_by, "line_text").write.partitionBy(*file_by).text(folder)
 
 
-def _name_in_path(steps_from_end: int) -> str:
-    """A step of the `file` address, decoded, and without the `column=` that Spark puts before a folder's name."""
-    step = f"element_at(split(file, '/'), {-steps_from_end})"
-    return f"regexp_replace(url_decode(replace({step}, '+', '%2B')), '^[a-z_]+=', '')"
-
-
-def _number(name: str, expected: str) -> str:
-    return f"coalesce(try_cast({name} AS bigint), raise_error(concat(file, ' is not named {expected}')))"
-
-
 def is_packed(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
     return Folder(spark, folder).exists(f"{spec.name}.parquet")
 
 
-def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The lines of all extracts in a landing folder.
+def read_landing(spark: SparkSession, landing_dir: str, quoted_breaks: bool = False) -> DataFrame:
+    """The lines of all extracts in a landing folder. With `quoted_breaks`, a record may span lines of its file.
 
     It holds one subfolder of CSV files per delivery, named by its number; or the files of a single delivery; or
-    the packed table `extract_lines.parquet`. Anything that lies beside numbered subfolders is ignored.
+    the packed table `extract_lines.parquet`. Anything that lies beside or below a delivery's files is ignored.
     """
     if is_packed(spark, landing_dir, EXTRACT_LINES):
         return read_input(spark, landing_dir, EXTRACT_LINES)
-    numbered = [
-        name for name in Folder(spark, landing_dir).names("*") if re.fullmatch(r"(delivery_id=)?-?[0-9]+", name)
-    ]
-    if not numbered:
-        identity = {"delivery_id": f"{SOLE_DELIVERY}L", "file_name": _name_in_path(1)}
-        return read_lines(spark, [landing_dir], identity, recursive=False)
-    identity = {"delivery_id": _number(_name_in_path(2), "<delivery number>/<file>"), "file_name": _name_in_path(1)}
-    return read_lines(spark, [f"{landing_dir}/{name}" for name in numbered], identity)
+    numbered = Layout.of_groups(f"^(?:delivery_id=)?{_NUMBER}/(?:file_name=)?([^/]+)$", EXTRACT_LINES)
+    sole = Layout("^[^/]+$", {"delivery_id": f"{SOLE_DELIVERY}L", "file_name": "file"})
+    lines = read_lines(spark, landing_dir, numbered, sole)
+    return join_quoted_lines(lines, list(sole.identity)) if quoted_breaks else lines
 
 
-def read_reports(spark: SparkSession, inbox_dir: str) -> DataFrame:
+def read_reports(spark: SparkSession, inbox_dir: str, spec: TableSpec = REPORT_LINES) -> DataFrame:
     """The lines of all report files in an inbox.
 
-    It holds files named `<report id>/<revision>.csv`; or the parts of one exported report; or the packed table
-    `report_lines.parquet`.
+    It holds files named `<report id>/<revision>.csv`; or one exported report; or the packed table
+    `report_lines.parquet`. Other files are ignored. With `OFFICE_LINES` the two numbers are an office and its filing.
     """
-    if is_packed(spark, inbox_dir, REPORT_LINES):
-        return read_input(spark, inbox_dir, REPORT_LINES)
-    if Folder(spark, inbox_dir).last_match("part-*.csv"):
-        repeats_header = (F.col("line_no") > 1) & (F.col("line_text") == spark.read.text(inbox_dir).first().value)
-        return read_lines(spark, [inbox_dir], {"report_id": f"{SOLE_REPORT}L", "revision": "1L"}).where(~repeats_header)
-    expected = "<report id>/<revision>.csv"
-    report_id = _number(_name_in_path(2), expected)
-    revision = _number(f"replace({_name_in_path(1)}, '.csv')", expected)
-    return read_lines(spark, [inbox_dir], {"report_id": report_id, "revision": revision})
+    if is_packed(spark, inbox_dir, spec):
+        return read_input(spark, inbox_dir, spec)
+    sender, number, *_ = spec.columns
+    exported = current_export(spark, inbox_dir)
+    if Folder(spark, exported).last_match("part-*.csv"):
+        lines = read_lines(spark, exported, Layout("^$", {sender: f"{SOLE_REPORT}L", number: "1L"}))
+        header = lines.where("line_no = 1").select("line_text").scalar()
+        return lines.where((F.col("line_no") == 1) | (F.col("line_text") != header))
+    named = Layout.of_groups(f"^(?:{sender}=)?{_NUMBER}/(?:{number}=|(?=.*csv$)){_NUMBER}(?:[.]csv)?$", spec)
+    return read_lines(spark, inbox_dir, named)

@@ -14,14 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerhouse.functions.money import sum_money
 from ledgerhouse.functions.times import minutes_since_epoch
-from ledgerhouse.periods import ONE_DAY, sql_date
+from ledgerhouse.periods import ONE_DAY
 from ledgerhouse.schemas import MONEY, POSTING_FEED, TableSpec
 from ledgerhouse.sources.warehouse import Warehouse
 from ledgerhouse.streaming.runner import computed, each_message_once, read_stream, start_adding, upsert
 
 GAP_MINUTES = 30
 MIN_MESSAGES = 5
-# A run that has been absorbed by another stays behind with zero messages until its day is compacted.
 DEBIT_RUNS = TableSpec(
     "dm",
     "debit_runs",
@@ -50,7 +49,7 @@ def _slots(messages: DataFrame) -> DataFrame:
 
 
 def _merge(stored: DataFrame, slots: DataFrame) -> DataFrame:
-    """The rows to upsert: each run that has a new slot in it, and the stored runs that it absorbs."""
+    """The rows to upsert: each run that has a new slot in it, and with no messages the stored runs that it absorbs."""
     in_order = "PARTITION BY account_rk ORDER BY first_at"
     reach = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     in_run = "PARTITION BY account_rk, run"
@@ -73,28 +72,27 @@ def _merge(stored: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def start_bursts(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the runs current. A micro-batch reads only those that end late enough for it to touch them."""
+    """Keep the runs current from a feed without redeliveries. A micro-batch reads only the days that it can touch."""
     runs = warehouse.table(DEBIT_RUNS)
 
     def add(batch: DataFrame, token: str) -> None:
         with computed(batch) as messages:
             earliest = messages.selectExpr("CAST(min(booked_at) AS date)").first()[0] or date.max
-            recent = runs.read(where=f"last_day >= {sql_date(earliest - ONE_DAY)} AND messages > 0")
+            recent = runs.read(day for day in runs.days() if day >= earliest - ONE_DAY)
             slots = _slots(messages)
             touched = recent.join(slots, "account_rk", "left_semi")
             upsert(runs, _merge(touched, slots), token, keep="messages > 0")
 
-    debits = each_message_once(feed.where("debet_account_rk IS NOT NULL"))
-    return start_adding(debits, add, runs, every)
+    return start_adding(feed.where("debet_account_rk IS NOT NULL"), add, runs, every)
 
 
 def read_bursts(warehouse: Warehouse, min_messages: int = MIN_MESSAGES) -> DataFrame:
     """The runs that are long enough to count as bursts, those still going on included."""
-    return warehouse.table(DEBIT_RUNS).read(where=f"messages >= {max(min_messages, 1)}").drop("last_day")
+    return warehouse.table(DEBIT_RUNS).read().where(F.col("messages") >= min_messages).drop("last_day")
 
 
 def stream_account_bursts(spark: SparkSession, data_dir: str, min_messages: int = MIN_MESSAGES) -> DataFrame:
     """Follow the feed to its end, and read the bursts of debits."""
     warehouse = Warehouse.temporary(spark)
-    start_bursts(read_stream(spark, data_dir, POSTING_FEED), warehouse).awaitTermination()
+    start_bursts(each_message_once(read_stream(spark, data_dir, POSTING_FEED)), warehouse).awaitTermination()
     return read_bursts(warehouse, min_messages)

@@ -60,11 +60,17 @@ def landed_messages(warehouse: Warehouse) -> DataFrame:
     return both.select(*POSTING_FEED.columns, "status", "reject_reason")
 
 
+def landed_stream(warehouse: Warehouse) -> DataFrame:
+    """The messages as they land. Each is there once, so a job that follows them needs no memory of their ids."""
+    reader = warehouse.spark.readStream.schema(ddl(POSTING_FEED.columns))
+    accepted, quarantined = (reader.parquet(warehouse.path(spec)) for spec in (ACCEPTED_MESSAGES, QUARANTINED_MESSAGES))
+    return accepted.union(quarantined)
+
+
 def start_lateness(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep hourly counts of the messages, of those without a date and of those dated back into closed days."""
+    """From a feed without redeliveries, keep hourly counts of all, of undated and of backdated messages."""
     hourly = (
-        each_message_once(feed)
-        .selectExpr(
+        feed.selectExpr(
             f"{start_of_hour('booked_at')} AS hour_start", "datediff(CAST(booked_at AS date), oper_date) AS days_back"
         )
         .groupBy("hour_start")
@@ -89,5 +95,5 @@ def stream_posting_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_booking_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the feed to its end, and read the hourly lateness figures."""
     warehouse = Warehouse.temporary(spark)
-    start_lateness(read_stream(spark, data_dir, POSTING_FEED), warehouse).awaitTermination()
+    start_lateness(each_message_once(read_stream(spark, data_dir, POSTING_FEED)), warehouse).awaitTermination()
     return warehouse.table(HOURLY_LATENESS).read()

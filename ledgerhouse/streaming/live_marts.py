@@ -20,6 +20,7 @@ from ledgerhouse.sources.books import Books, distinct_days
 from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.warehouse import Warehouse
 from ledgerhouse.streaming.runner import (
+    checkpoint_of,
     computed,
     each_message_once,
     has_progress,
@@ -72,7 +73,7 @@ def start_live_balances(
         raise ValueError(f"the corrected balances of {closed_day} have not been built")
     typed = join_in_force(mart.read([closed_day]), books.accounts, ACCOUNT_HISTORY, ["char_type"], days=[closed_day])
     closed = materialize(typed.selectExpr("account_rk", "char_type", "balance_out AS closed_balance"))
-    if not has_progress(warehouse.spark, live.stream_checkpoint()):
+    if not has_progress(warehouse.spark, checkpoint_of(live)):
         live.replace_all(closed.selectExpr("*", "0 AS legs", "closed_balance AS live_balance"))
 
     def write(batch: DataFrame) -> None:

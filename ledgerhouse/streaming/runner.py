@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerhouse.schemas import TableSpec, ddl
-from ledgerhouse.session import with_defaults
+from ledgerhouse.session import with_defaults, with_settings
 from ledgerhouse.sources.folders import Folder
 from ledgerhouse.sources.tables import Table
+from ledgerhouse.sources.updates import stage_groups
 
-# Micro-batches pile up as small writes that readers must merge; beyond this many they are rewritten as one.
-MAX_PENDING_WRITES = 16
+# How many state stores a job gets at its first start and keeps for life. Allow one per ten million message ids.
+STATE_PARTITIONS_SETTING = "spark.ledgerhouse.streaming.statePartitions"
 MAX_BYTES_PER_BATCH = 512 * 2**30
 
 _STATE_SETTINGS = {
@@ -46,10 +47,16 @@ def each_message_once(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["message_id"])
 
 
-def upsert(table: Table, rows: DataFrame, token: str | None = None, keep: str | None = None) -> None:
-    """Write a micro-batch's changed rows, and keep the table quick to read."""
-    table.upsert(rows, token=token)
-    table.compact(MAX_PENDING_WRITES, keep=keep)
+def upsert(table: Table, rows: DataFrame, token: str | None = None, keep: str = "true") -> None:
+    """Write a micro-batch's changed rows by key; those that fail `keep` only remove theirs. A retry writes nothing."""
+    with computed(rows) as changes:
+        if token is None or token != table.manifest().note:
+            table.publish(stage_groups(table, changes.where(keep), changes.select(*table.spec.key)), note=token)
+
+
+def checkpoint_of(table: Table) -> str:
+    """Where the job that writes a table keeps its progress. Truncating the table changes it, so the job starts over."""
+    return f"{table.folder.path}/_stream/{table.manifest().emptied_at}"
 
 
 @contextmanager
@@ -71,7 +78,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # Every shuffle partition gets a state store of its own, and adaptive execution cannot merge those.
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with with_defaults(spark, _STATE_SETTINGS | one_per_core):
+    stores = spark.conf.get(STATE_PARTITIONS_SETTING, None)
+    asked_for = dict.fromkeys(one_per_core, stores) if stores else {}
+    with with_settings(spark, asked_for), with_defaults(spark, _STATE_SETTINGS | one_per_core):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
@@ -88,17 +97,17 @@ def start_updating(
 ) -> StreamingQuery:
     """Follow a streaming aggregation. `write` gets the new totals of the groups that a micro-batch changes."""
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: write(changed))
-    return start(table.spark, writer, table.stream_checkpoint(), every)
+    return start(table.spark, writer, checkpoint_of(table), every)
 
 
 def start_adding(
     rows: DataFrame, add: Callable[[DataFrame, str], None], table: Table, every: str | None
 ) -> StreamingQuery:
     """Start a job that adds each micro-batch to stored totals. `add` also gets the token to publish it under."""
-    if table.has_writes() and not has_progress(table.spark, table.stream_checkpoint()):
+    if table.manifest().partitions and not has_progress(table.spark, checkpoint_of(table)):
         raise ValueError(f"{table.spec.name} holds rows that this stream might count again; truncate it to start over")
     writer = rows.writeStream.foreachBatch(lambda batch, number: add(batch, f"micro-batch {number}"))
-    return start(table.spark, writer, table.stream_checkpoint(), every)
+    return start(table.spark, writer, checkpoint_of(table), every)
 
 
 def await_all(*jobs: StreamingQuery) -> None:

@@ -140,6 +140,21 @@ def report_lines(rng: random.Random) -> list[tuple]:
     return lines
 
 
+def office_report_lines(rng: random.Random) -> list[tuple]:
+    spans = ["2016-12-01,2016-12-31", "2017-01-01,2017-01-31", "2017-02-01,2017-02-28", "2017-03-01,2017-03-31"]
+    odd_spans = ["2017-01-01,2017-01-15", "2017-01-01,2017-02-28", "2017-02-02,2017-02-28", "2017-03-01,", "soon,"]
+    header = "from_date,to_date,chapter,ledger_account,balance_in_rub,balance_in_total,balance_out_rub,balance_out_val"
+    lines = []
+    for office in range(1, 9):
+        for filing in rng.sample(range(1, 20), rng.randint(1, 5)):
+            span, texts = rng.choice(spans), [header]
+            for _ in range(rng.choice([0, 2, 5])):
+                labels = [rng.choice([span] * 30 + spans + odd_spans), rng.choice(["А", ""]), rng.choice(["42", "042"])]
+                texts.append(",".join(labels + rng.choices(["", "0", "1", "1e-8", "9e14"], k=4)))
+            lines += [(office, filing, number, text) for number, text in enumerate(texts, start=1)]
+    return lines
+
+
 def _moment(rng: random.Random, steps: int) -> datetime:
     """A time in the night in which New York's clocks skip an hour."""
     return datetime(2018, 3, 10, 20) + timedelta(
@@ -191,4 +206,5 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "report_lines": report_lines(rng),
         "posting_feed": posting_feed(rng, accounts=12),
         "etl_logs": run_log(rng),
+        "office_report_lines": office_report_lines(rng),
     }

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.definitions import definition
 from ledgerhouse.functions.accounts import ASSET
-from ledgerhouse.schemas import DETAIL_TABLES, MONEY, POSTING_FEED, RATE, RUN_LOG, ddl
+from ledgerhouse.schemas import DETAIL_TABLES, MONEY, POSTING_FEED, RATE, RUN_LOG, WIDE_MONEY, ddl
 from ledgerhouse.sources.books import Books
-from ledgerhouse.sources.text_files import EXTRACT_LINES, REPORT_LINES
+from ledgerhouse.sources.text_files import EXTRACT_LINES, OFFICE_LINES, REPORT_LINES
 
-INPUT_TABLES = (*DETAIL_TABLES, EXTRACT_LINES, REPORT_LINES, POSTING_FEED, RUN_LOG)
+INPUT_TABLES = (*DETAIL_TABLES, EXTRACT_LINES, OFFICE_LINES, REPORT_LINES, POSTING_FEED, RUN_LOG)
 
 _TYPES = {
     "date": (pa.date32(), date.fromisoformat),
@@ -32,6 +32,7 @@ _TYPES = {
     "boolean": (pa.bool_(), lambda text: text == "True"),
     "string": (pa.string(), str),
     MONEY: (pa.decimal128(23, 8), Decimal),
+    WIDE_MONEY: (pa.decimal128(38, 8), Decimal),
     RATE: (pa.decimal128(14, 8), Decimal),
 }
 

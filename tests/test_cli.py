@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from ledgerhouse import cli
-from ledgerhouse.schemas import FORM_101, copy_of
+from ledgerhouse.schemas import BALANCE_MART, FORM_101, TURNOVER_MART, copy_of
 from ledgerhouse.sources.run_log import FULL_LOAD
 from tests.support import assert_rows, write_files
 from tests.test_ingest import DELIVERY
@@ -30,7 +30,7 @@ def test_from_extracts_to_an_edited_and_reimported_report(run, spark, warehouse,
     assert_rows(warehouse.table(FORM_101).read().select("balance_out_total"), [(105,)])
     assert_rows(warehouse.table(copy_of(FORM_101)).read().select("balance_out_total"), [(205,)])
 
-    assert run(f"edit-reports --input {exported} --output {tmp_path}/edited --save {tmp_path}/edits") == 0
+    assert run(f"edit-reports --input {tmp_path}/out --output {tmp_path}/edited --save {tmp_path}/edits") == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/edits").select("line_no"), [(2,)])
 
     assert run("show logs/etl_logs") == 0
@@ -40,6 +40,40 @@ def test_from_extracts_to_an_edited_and_reimported_report(run, spark, warehouse,
     assert (log[0].process_name, log[-1].process_name) == (FULL_LOAD, "FILL_F101_ROUND_F for 2018-02-01")
 
 
+def test_all_commands_share_one_detail_layer_and_no_stale_report_is_published(run, warehouse, tmp_path, capsys):
+    def closed(*expected, options=""):
+        assert run(f"close --from 2018-01-01 --to 2018-01-31 {options}") == 0
+        report = warehouse.table(FORM_101).read()
+        assert_rows(report.select("balance_in_rub", "turn_deb_total", "balance_out_total"), [expected])
+
+    def versions():
+        return [warehouse.table(mart).manifest().version for mart in (TURNOVER_MART, BALANCE_MART, FORM_101)]
+
+    landing = write_files(tmp_path / "landing", DELIVERY)
+    assert run(f"load --input {landing}") == 0
+    assert run("balances --from 2017-12-31 --to 2018-01-31 --strict") == 1
+    assert run("form-101 --report-date 2018-02-01") == 1
+    assert run("close --from 2018-02-01 --to 2018-02-28") == 1
+    assert versions() == [0, 0, 0] and capsys.readouterr().err.count("has not been") == 3
+    assert run("close --from 2018-01-01 --to 2018-02-01") == 0
+    closed(100, 5, 105)
+
+    changed = {"ft_balance_f.csv": DELIVERY["ft_balance_f.csv"].replace("100", "900")}
+    assert run(f"merge --input {write_files(tmp_path / 'changed', changed)}") == 0
+    assert run("form-101 --report-date 2018-02-01") == 1
+    assert versions() == [1, 1, 1] and "is outdated" in capsys.readouterr().err
+    closed(900, 5, 905)
+    assert versions() == [1, 2, 2]
+    assert_rows(warehouse.table(BALANCE_MART).read(["2018-02-01"]).select("balance_out"), [(905,)])
+
+    assert run("truncate ds/ft_posting_f") == 0
+    closed(900, None, 900)
+    assert_rows(warehouse.table(TURNOVER_MART).read(), [])
+    assert run(f"load --input {landing}") == 0
+    closed(100, 5, 105)
+    closed(0, 10, 210, options="--rouble-codes 810 --default-rate 2")
+
+
 def test_refused_data_and_wrong_usage_show_in_the_exit_status(run, tmp_path, capsys):
     assert run(f"load --input {write_files(tmp_path / 'landing', {'ft_balance_f.csv': 'on_date'})}") == 1
     assert "ft_posting_f: the file is missing" in capsys.readouterr().err
@@ -47,8 +81,8 @@ def test_refused_data_and_wrong_usage_show_in_the_exit_status(run, tmp_path, cap
     assert run(f"load --input {tmp_path}/empty") == 1
     assert run(f"load --input {tmp_path}/nowhere") == 2
     assert run(f"form-101 --books {tmp_path} --report-date 2018-02-15") == 2
-    assert run("turnover --delivery 7 --from 2018-01-09") == 2
-    assert "no accounts of delivery 7" in capsys.readouterr().err
+    assert run("turnover --from 2018-01-09") == 2
+    assert "no accounts have been loaded" in capsys.readouterr().err
 
 
 def test_jobs_and_tables_can_be_listed(capsys):

@@ -3,12 +3,15 @@
 import csv
 import re
 from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from ledgerhouse.errors import ImportRefused
+from ledgerhouse.errors import ConstraintBroken, ImportRefused
+from ledgerhouse.exchange.consolidation import CONSOLIDATED_REPORT, MISDATED_ROWS, MISSING_REPORTS, consolidate
 from ledgerhouse.exchange.report_edits import apply_edits, choose_edits, edit_and_reload
 from ledgerhouse.exchange.report_import import (
     CURRENT_REPORTS,
@@ -21,9 +24,9 @@ from ledgerhouse.exchange.transfers import csv_round_trip
 from ledgerhouse.schemas import MONEY, SNAPSHOTS, TableSpec
 from ledgerhouse.sources.csv_files import current_export, export_csv, import_csv
 from ledgerhouse.sources.database import Database
-from ledgerhouse.sources.text_files import REPORT_LINES, read_reports
+from ledgerhouse.sources.text_files import OFFICE_LINES, REPORT_LINES, read_reports
 from tests.awkward_data import awkward_tables
-from tests.support import assert_rows, frame, rows_of, write_files
+from tests.support import assert_rows, frame, rows_of, write_files, write_inputs
 
 NOTES = TableSpec("dm", "notes", {"note": "string", "day": "date", "amount": MONEY})
 OLD_NOTE = ("old", None, 1)
@@ -53,6 +56,25 @@ def test_a_repeated_round_trip_loses_and_doubles_nothing(spark, warehouse, tmp_p
         assert_rows(copy.read(), rows)
 
 
+def test_an_import_of_the_export_folder_sees_only_the_last_export(spark, notes, tmp_path):
+    for note in ("first", "second"):
+        export_csv(frame(spark, NOTES.columns, [(note, None, None)]), str(tmp_path / "out"))
+    import_csv(str(tmp_path / "out"), notes)
+    assert_rows(notes.read().select("note"), zip(["old", "second"]))
+
+
+def test_an_import_obeys_the_constraints_of_its_table(warehouse, tmp_path):
+    copy = warehouse.empty_copy(replace(NOTES, key=("note",), required=("note",), max_lengths={"note": 3}))
+    sound = write_files(tmp_path / "sound", {"a.csv": "note,amount\nold,1\n"})
+    import_csv(sound, copy)
+    bodies = {"not_null": '"",1\nlong,1', "max_length": "long,1\nold,1", "repeated_key": "old,1\nold,2", "key_exists": "old,2"}
+    for rule, body in bodies.items():
+        with pytest.raises(ConstraintBroken, match=f"rule {rule}"):
+            import_csv(write_files(tmp_path / rule, {"a.csv": f"note,amount\nnew,1\n{body}"}), copy)
+    import_csv(sound, copy, replace=True)
+    assert_rows(copy.read(), [OLD_NOTE])
+
+
 def test_an_import_binds_by_name_and_appends(notes, tmp_path):
     import_csv(write_files(tmp_path / "in", {"a.csv": 'amount,note\r\n0E-8, kept \r\n,""\r\n'}), notes)
     assert_rows(notes.read(), [OLD_NOTE, (" kept ", None, 0), (None, None, None)])
@@ -73,6 +95,7 @@ def test_mixed_line_ends_lose_no_row(notes, tmp_path):
         ["day,amount\n2018-01-01\n"],
         ["note,amount\na,1\n\nb,2\n"],
         ['note,amount\n"two\nlines",1,2\n'],
+        ['note,amount\n"two\nlines",1\n\nb,2\n'],
         ["note,amount\na,1\n\0\0\0\nb,2\n"],
         ['amount,note\n1,"unclosed\n2,b\n'],
         ["note\nё\n".encode("cp1251")],
@@ -95,6 +118,8 @@ def test_report_files_are_appended_or_refused_one_by_one(spark, warehouse, tmp_p
         "2/1.csv": "\ufeffchapter\nА\n",
         "3/1.csv": "chapter\nА\n\n",
         "4/1.csv": "",
+        "2/1/1.csv": "chapter\nnested\n",
+        "notes.txt": "stray",
         "5/1.csv": "chapter\nА\n".encode("cp1251"),
     }
     append_reports(read_reports(spark, write_files(tmp_path / "first", first)), warehouse)
@@ -116,6 +141,22 @@ def test_a_bad_edit_never_destroys_the_last_good_report(spark, warehouse, tmp_pa
     assert_rows(current, [(1, 9), (2, 1), (2, 2), (4, 1), (4, 2)])
 
 
+def test_offices_count_with_their_latest_good_filing_in_whatever_order_it_comes(spark, warehouse, tmp_path):
+    header, january, february = "from_date,to_date,turn_deb_rub\n", "2017-01-01,2017-01-31", "2017-02-01,2017-02-28"
+    later = {"1/5.csv": f"{header}{january},10\n{january},10\n", "1/6.csv": header, "2/9.csv": f"{header}{january},x\n"}
+    earlier = {
+        "1/2.csv": f"{header}{january},999\n{february},7\n2017-03-01,2017-03-15,1\n",
+        "2/1.csv": f"{header}{january},1\n",
+    }
+    for name, files in (("later", later), ("earlier", earlier), ("earlier", earlier)):
+        refused = consolidate(read_reports(spark, write_files(tmp_path / name, files), OFFICE_LINES), warehouse)
+        assert refused.count() == (name == "later")
+    report = warehouse.table(CONSOLIDATED_REPORT).read().selectExpr("month(from_date)", "turn_deb_rub", "offices")
+    assert_rows(report, [(1, 21, 2), (2, 7, 1)])
+    assert_rows(warehouse.table(MISDATED_ROWS).read().select("office_id", "filing_no", "line_no"), [(1, 2, 4)])
+    assert_rows(warehouse.table(MISSING_REPORTS).read(), [("2017-02-01", 2)])
+
+
 def test_edits_follow_the_rules_whatever_the_row_order(spark):
     rows = awkward_tables(seed=1)["report_lines"]
     lines = frame(spark, REPORT_LINES.columns, rows)
@@ -153,6 +194,21 @@ def test_edited_files_are_written_and_reloaded(spark, warehouse, tmp_path):
     assert_rows(warehouse.table(REFUSED_REPORTS).read(), [(2, 1, "value", 2, "from_date", 1)])
 
 
+def test_packed_reports_are_edited_into_real_files_too(warehouse, tmp_path):
+    inbox = write_inputs(tmp_path / "in", report_lines=[(1, 1, 1, "chapter"), (1, 1, 2, "А")])
+    edit_and_reload(inbox, str(tmp_path / "edited"), warehouse)
+    parts = sorted((tmp_path / "edited/report_id=1/revision=1").glob("part-*"))
+    assert re.fullmatch(r"chapter\nMODIFIED_\d{6}\n", "".join(part.read_text() for part in parts))
+
+
+def test_a_failed_transfer_keeps_the_old_rows(spark):
+    database = Database.from_session(spark)
+    database.replace_table("numbers", frame(spark, {"number": "int"}, [(1,)]))
+    with pytest.raises(Py4JJavaError, match="outside the range"):
+        database.replace_table("numbers", frame(spark, {"number": "bigint"}, [(2,), (2**40,)]))
+    assert_rows(database.read_table("numbers"), [(1,)])
+
+
 def test_a_database_table_is_replaced_and_read_back_in_ranges(spark):
     database = Database.from_session(spark)
     rows = [("2017-12-31", 2**62 + number, number or None, "-999999999999999.99999999") for number in range(2500)]

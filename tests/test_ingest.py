@@ -9,11 +9,11 @@ import pytest
 
 from ledgerhouse import schemas
 from ledgerhouse.errors import LoadFailed
+from ledgerhouse.ingest.appending import REFUSED_IMPORTS, append_deliveries
 from ledgerhouse.ingest.layouts import source_contract_check
-from ledgerhouse.ingest.loading import load_all_tables, load_table, refresh_warehouse
+from ledgerhouse.ingest.loading import load_all_tables, load_table, raise_on_failure, refresh_warehouse
 from ledgerhouse.ingest.merging import merge_deliveries
 from ledgerhouse.ingest.quality import REJECTED_LINES
-from ledgerhouse.schemas import per_delivery
 from ledgerhouse.sources.books import Books
 from ledgerhouse.sources.run_log import FULL_LOAD
 from ledgerhouse.sources.tables import Table
@@ -84,16 +84,54 @@ def test_stray_files_beside_the_deliveries_are_ignored(spark, tmp_path):
     assert_rows(read_landing(spark, write_files(tmp_path / "20180131", files)), [(1, "a.csv", 1, "a")])
 
 
+def test_nested_files_change_no_delivery_and_abort_nothing(spark, tmp_path):
+    files = {"1/a.csv": "a", "2/a.csv": "b", "1/2/a.csv": "c\nd", "2/old/notes.txt": "", "3/a.csv/part-0": "e"}
+    expected = [(1, "a.csv", 1, "a"), (2, "a.csv", 1, "b"), (3, "a.csv", 1, "e")]
+    assert_rows(read_landing(spark, write_files(tmp_path / "7", files)), expected)
+
+
+def test_quoted_cells_may_span_lines_on_request(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": 'x;y\n1;"two\n\n""lines"""\n2;"one"\n', "b.csv": '"h\nh"\n'})
+    records = [("a.csv", 1, "x;y"), ("a.csv", 2, '1;"two\n\n""lines"""'), ("a.csv", 5, '2;"one"'), ("b.csv", 1, '"h\nh"')]
+    assert_rows(read_landing(spark, folder, quoted_breaks=True).drop("delivery_id"), records)
+
+
+def test_deliveries_replace_a_detail_table_together_or_not_at_all(spark, tmp_path, warehouse):
+    bodies = {1: "31.12.2017;1;1;1\n31.12.2017;2;1;1\n", 2: "31.12.2017;1;1;2\n", 3: "31.12.2017;;1;3\n"}
+    files = {number: {"ft_balance_f.csv": SNAPSHOT_HEADER + body} for number, body in bodies.items()}
+    lines, table = read_landing(spark, landing(tmp_path / "in", files)), warehouse.table(schemas.SNAPSHOTS)
+    with pytest.raises(LoadFailed, match="delivery 3, ft_balance_f: line 2"):
+        raise_on_failure(load_table(lines, warehouse, schemas.SNAPSHOTS))
+    assert_rows(table.read(), [])
+    load_table(lines, warehouse, schemas.SNAPSHOTS, skip_failed=True)
+    assert_rows(table.read().select("account_rk", "balance_out"), [(1, 2), (2, 1)])
+
+
+def test_appended_files_are_judged_in_order_and_a_refused_one_blocks_nothing(spark, tmp_path, warehouse):
+    keys = {1: "12", 2: "23", 3: "34", 4: "45", 5: "5", 6: "66", 7: "x", 8: "", 9: "70", 10: "67"}
+    files = {
+        number: {"ft_balance_f.csv": SNAPSHOT_HEADER + "".join(f"31.12.2017;{key};1;1\n" for key in listed)}
+        for number, listed in keys.items()
+    }
+    table = warehouse.table(schemas.SNAPSHOTS)
+    table.append(frame(spark, table.spec.columns, [("2017-12-31", 0, 1, 1)]))
+    outcomes = append_deliveries(read_landing(spark, landing(tmp_path / "in", files)), warehouse, table.spec, table.spec)
+    refused = [(2, "key_exists"), (4, "key_exists"), (6, "repeated_key"), (7, "not_null"), (9, "key_exists")]
+    assert_rows(outcomes.where("status = 'accepted'").drop("status"), [(1, 2), (3, 2), (5, 1), (8, 0), (10, 2)])
+    assert_rows(warehouse.table(REFUSED_IMPORTS).read().drop("table_name"), refused)
+    assert_rows(table.read().select("account_rk"), zip(range(8)))
+
+
 def test_a_delivery_loads_whatever_its_layouts_and_is_logged(spark, tmp_path, warehouse):
     refresh_warehouse(spark, write_files(tmp_path / "landing", DELIVERY), warehouse.root)
 
-    books = Books.from_delivery(warehouse, 0)
+    books = Books.from_warehouse(warehouse)
     assert_rows(books.snapshots, [("2017-12-31", 1, 1, 100)])
     assert_rows(books.postings, [("2018-01-09", 2, 1, None, 5)])
     assert_rows(books.accounts, [account(1)])
     assert_rows(books.currencies, [(1, "2017-01-01", None, "036", "aud")])
     assert_rows(books.rates, [])
-    chart = warehouse.table(per_delivery(schemas.CHART)).read()
+    chart = warehouse.table(schemas.CHART).read()
     assert_rows(chart.select("ledger_account_name", *schemas.CHART.unloaded), [('Счёт "1"; ё', *[None] * 16)])
     assert_rows(
         warehouse.table(REJECTED_LINES).read(), [
@@ -108,14 +146,14 @@ def test_a_delivery_loads_whatever_its_layouts_and_is_logged(spark, tmp_path, wa
 
 
 def test_a_failure_stops_its_delivery_and_later_tables_keep_their_old_rows(spark, tmp_path, warehouse):
-    refresh_warehouse(spark, landing(tmp_path / "first", {1: DELIVERY, 2: DELIVERY}), warehouse.root)
+    refresh_warehouse(spark, landing(tmp_path / "first", {1: DELIVERY, 2: DELIVERY}), warehouse.root, separately=True)
     changed = {
         "ft_balance_f.csv": SNAPSHOT_HEADER,
         "md_account_d.csv": DELIVERY["md_account_d.csv"] + "9",
         "md_currency_d.csv": DELIVERY["md_currency_d.csv"].replace("036", "999"),
     }
     with pytest.raises(LoadFailed, match="delivery 1, md_account_d: line 2: currency_code breaks max_length"):
-        refresh_warehouse(spark, landing(tmp_path / "second", {1: DELIVERY | changed}), warehouse.root)
+        refresh_warehouse(spark, landing(tmp_path / "second", {1: DELIVERY | changed}), warehouse.root, separately=True)
 
     books = Books.from_delivery(warehouse, 1)
     assert (books.snapshots.count(), books.postings.count(), Books.from_delivery(warehouse, 2).snapshots.count()) == (
@@ -142,7 +180,7 @@ def test_each_kind_of_fault_fails_its_own_file_only(spark, tmp_path, warehouse):
         tmp_path / "in",
         {number: {"ft_balance_f.csv": SNAPSHOT_HEADER.encode() + body} for number, body in bodies.items()},
     )
-    outcomes = load_table(read_landing(spark, folder), warehouse, schemas.SNAPSHOTS)
+    outcomes = load_table(read_landing(spark, folder), warehouse, schemas.SNAPSHOTS, separately=True)
     assert_rows(
         outcomes.select("delivery_id", "rows_loaded", "rows_rejected", "error_message"),
         [
@@ -157,23 +195,33 @@ def test_each_kind_of_fault_fails_its_own_file_only(spark, tmp_path, warehouse):
 def test_a_load_goes_on_when_the_log_cannot_be_written(spark, tmp_path, warehouse):
     write_files(Path(warehouse.root), {"logs/etl_logs": "a file where the log's folder should be"})
     load_table(read_landing(spark, write_files(tmp_path / "in", DELIVERY)), warehouse, schemas.ACCOUNTS)
-    assert_rows(Books.from_delivery(warehouse, 0).accounts, [account(1)])
+    assert_rows(Books.from_warehouse(warehouse).accounts, [account(1)])
 
 
-def test_a_load_that_was_cut_short_can_be_run_again(spark, tmp_path, warehouse, monkeypatch):
+@pytest.mark.parametrize("step", ["stage", "publish"])
+def test_a_failed_write_stops_the_load_closes_its_log_rows_and_can_be_run_again(
+    spark, tmp_path, warehouse, monkeypatch, step
+):
     lines = read_landing(spark, write_files(tmp_path / "in", DELIVERY))
-    replace_groups = Table.replace_groups
+    take_step = getattr(Table, step)
 
-    def fail_on_accounts(table, rows, groups):
-        if table.spec.name == schemas.ACCOUNTS.name:
+    def fail_on_postings(table, *arguments):
+        if table.spec == schemas.POSTINGS:
             raise ConnectionError("storage is gone")
-        replace_groups(table, rows, groups)
+        return take_step(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "replace_groups", fail_on_accounts)
+        patch.setattr(Table, step, fail_on_postings)
         load_all_tables(lines, warehouse)
+    assert [warehouse.table(spec).manifest().version for spec in schemas.DETAIL_TABLES] == [1, 0, 0, 0, 0, 0]
+    log = warehouse.log.read().collect()
+    starts = {row.process_name: row.start_time for row in log if row.status == "STARTED"}
+    assert len(log) == 14 and len(set(starts.values())) == 7
+    assert {row.process_name: row.start_time for row in log if row.end_time} == starts
+    assert [row.process_name for row in log if row.status == "COMPLETED"] == ["LOAD_ft_balance_f"]
+
     load_all_tables(lines, warehouse)
-    books = Books.from_delivery(warehouse, 0)
+    books = Books.from_warehouse(warehouse)
     assert [books.table(spec).count() for spec in schemas.DETAIL_TABLES] == [1, 1, 1, 1, 0, 1]
     assert warehouse.table(REJECTED_LINES).read().count() == 1
 
@@ -192,6 +240,6 @@ def test_merging_the_same_delivery_again_changes_nothing(spark, tmp_path, wareho
 def test_a_merge_takes_the_sound_files_and_then_reports_the_others(spark, tmp_path, warehouse):
     deliveries = {1: DELIVERY, 2: {"ft_balance_f.csv": SNAPSHOT_HEADER + "31.12.2017;1;1;5\n" * 2}}
     with pytest.raises(LoadFailed, match="delivery 2, ft_balance_f"):
-        merge_deliveries(read_landing(spark, landing(tmp_path / "in", deliveries)), warehouse)
+        raise_on_failure(merge_deliveries(read_landing(spark, landing(tmp_path / "in", deliveries)), warehouse))
     assert_rows(warehouse.table(schemas.SNAPSHOTS).read(), [("2017-12-31", 1, 1, 100)])
     assert_rows(warehouse.log.read().select("process_name"), zip(["MERGE_ft_balance_f", "MERGE_md_account_d"]))

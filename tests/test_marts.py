@@ -7,7 +7,7 @@ import pytest
 from ledgerhouse.errors import BlockedAccounts
 from ledgerhouse.functions.accounts import ASSET, LIABILITY
 from ledgerhouse.marts.balances import BLOCKED_ACCOUNTS, build_balances, fill_idle_days, roll_forward, seed_balances
-from ledgerhouse.marts.corrected_balances import balance_stretches
+from ledgerhouse.marts.corrected_balances import CORRECTED_BALANCE_MART, balance_stretches, build_corrected_balances
 from ledgerhouse.marts.trial_balance import (
     NON_NUMERIC_ACCOUNTS,
     build_form_101,
@@ -17,7 +17,7 @@ from ledgerhouse.marts.trial_balance import (
 )
 from ledgerhouse.marts.turnover import build_turnover, corrected_turnover, standard_turnover
 from ledgerhouse.periods import OPENING_DATE, Period
-from ledgerhouse.schemas import BALANCE_MART, FORM_101, TURNOVER_MART
+from ledgerhouse.schemas import BALANCE_MART, FORM_101, POSTINGS, TURNOVER_MART
 from tests.awkward_data import awkward_tables
 from tests.support import account, assert_rows, books_of, frame, rows_of
 
@@ -184,7 +184,7 @@ def troubled_books(spark):
 
 
 def test_blocked_accounts_are_left_out_and_reported(troubled_books, warehouse):
-    build_balances(troubled_books, warehouse, FIRST_DAYS.with_eve)
+    build_balances(troubled_books, warehouse, FIRST_DAYS.with_eve, from_postings=True)
     assert_rows(warehouse.table(BALANCE_MART).read([FIRST_DAYS.last]).select("account_rk"), [(1,)])
     assert_rows(
         warehouse.table(BLOCKED_ACCOUNTS).read().drop("run_from"),
@@ -198,7 +198,7 @@ def test_blocked_accounts_are_left_out_and_reported(troubled_books, warehouse):
 
 def test_a_strict_run_stops_before_it_writes(troubled_books, warehouse):
     with pytest.raises(BlockedAccounts, match="3 on 2018-01-01: bad_char_type"):
-        build_balances(troubled_books, warehouse, FIRST_DAYS.with_eve, strict=True)
+        build_balances(troubled_books, warehouse, FIRST_DAYS.with_eve, strict=True, from_postings=True)
     assert not warehouse.table(BALANCE_MART).days()
     assert_rows(warehouse.log.read().select("status"), [("FAILED",)])
 
@@ -219,6 +219,16 @@ def test_closing_day_by_day_equals_closing_the_range(spark, warehouse):
     assert rows_of(warehouse.table(BALANCE_MART).read(FIRST_DAYS.days)) == rows_of(standard_balances(books, FIRST_DAYS))
 
 
+def test_a_nightly_corrected_build_needs_only_its_own_postings(troubled_books, warehouse):
+    build_corrected_balances(troubled_books, warehouse, Period(OPENING_DATE, date(2018, 1, 2)))
+    for day in FIRST_DAYS.days[2:]:
+        # A replay of earlier days would now count a posting that the stored balances never saw.
+        altered = troubled_books.postings.union(frame(warehouse.spark, POSTINGS.columns, [debit(1, 1, 999)]))
+        build_corrected_balances(troubled_books.with_table(POSTINGS, altered), warehouse, Period.of_day(day))
+    whole_range = fill_idle_days(balance_stretches(troubled_books, FIRST_DAYS))
+    assert rows_of(warehouse.table(CORRECTED_BALANCE_MART).read()) == rows_of(whole_range.select(*BALANCE_MART.columns))
+
+
 def test_a_rebuilt_turnover_day_may_come_out_empty(spark, warehouse):
     postings = [debit(1, 1, 5), debit(2, 1, 7)]
     build_turnover(books_of(spark, md_account_d=[account(1)], ft_posting_f=postings), warehouse, FIRST_DAYS.days)

@@ -1,6 +1,7 @@
 """Jobs of several steps can be stopped anywhere and run again."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -36,7 +37,7 @@ def late(spark):
 
 
 def test_a_close_that_dies_between_writing_and_logging_resumes_to_the_same_marts(spark, books, warehouse, monkeypatch):
-    append = warehouse.log.append
+    append, pending = warehouse.log.append, partial(pending_units, books, warehouse, PERIOD, OPENING_DATE)
 
     def die_in_the_second_step(entries):
         if entries[0].process_name == "P_FILL_ACCOUNT_BALANCE for 2018-01-21":
@@ -46,7 +47,7 @@ def test_a_close_that_dies_between_writing_and_logging_resumes_to_the_same_marts
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(warehouse.log, "append", die_in_the_second_step)
         close_period(books, warehouse, PERIOD, days_per_step=20)
-    assert pending_units(warehouse, PERIOD, OPENING_DATE) == PendingUnits([], PERIOD.days[20:], [date(2018, 2, 1)])
+    assert pending() == PendingUnits([], PERIOD.days[20:], [date(2018, 2, 1)])
 
     close_period(books, warehouse, PERIOD)
     close_period(books, warehouse, PERIOD)
@@ -58,9 +59,9 @@ def test_a_close_that_dies_between_writing_and_logging_resumes_to_the_same_marts
     assert rows_of(warehouse.log.read().select(*trail)) == rows_of(unbroken.log.read().select(*trail))
 
     build_turnover(books, warehouse, [date(2018, 1, 30)])
-    assert pending_units(warehouse, PERIOD, OPENING_DATE) == PendingUnits([], PERIOD.days[29:], [date(2018, 2, 1)])
+    assert pending() == PendingUnits([], PERIOD.days[29:], [date(2018, 2, 1)])
     warehouse.truncate(BALANCE_MART)
-    assert pending_units(warehouse, PERIOD, OPENING_DATE) == PendingUnits([], PERIOD.with_eve.days, [date(2018, 2, 1)])
+    assert pending() == PendingUnits([], PERIOD.with_eve.days, [date(2018, 2, 1)])
 
 
 def test_late_postings_rebuild_their_days_only_and_twice_is_once(books, late, warehouse):
@@ -83,7 +84,7 @@ def test_a_restatement_that_dies_half_way_ends_as_a_full_rebuild_would(spark, bo
         raise ConnectionError("storage is gone")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(mart, "upsert", die)
+        patch.setattr(mart, "publish", die)
         restate_corrected_balances(books, warehouse, late, PERIOD)
     restate_corrected_balances(books, warehouse, late, PERIOD)
 

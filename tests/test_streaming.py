@@ -11,10 +11,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerhouse import cli
 from ledgerhouse.marts.corrected_balances import build_corrected_balances
 from ledgerhouse.marts.turnover import CORRECTED_TURNOVER_MART, build_corrected_turnover
 from ledgerhouse.periods import FIRST_QUARTER, Period
 from ledgerhouse.schemas import POSTINGS, POSTING_FEED, RUN_LOG
+from ledgerhouse.session import with_settings
 from ledgerhouse.sources.books import Books
 from ledgerhouse.streaming import bursts, feed, live_marts, runner, runs
 from tests.awkward_data import awkward_tables
@@ -24,7 +26,6 @@ from tests.support import (
     assert_as_defined,
     assert_rows,
     books_of,
-    settings,
     write_files,
     write_inputs,
 )
@@ -38,9 +39,7 @@ def data_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def follow(spark, tmp_path, warehouse, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_PENDING_WRITES", 2)
-
+def follow(spark, tmp_path, warehouse):
     def run(spec, start_jobs, files=None):
         rows = random.Random(0).sample(TABLES[spec.name], len(TABLES[spec.name]))
         files = files or [rows[0::3], rows[1::3], rows[2::3]]
@@ -53,7 +52,7 @@ def follow(spark, tmp_path, warehouse, monkeypatch):
             assert bool(commits) == (parts == [2])
             for commit in commits:
                 commit.unlink()
-            with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            with with_settings(spark, {runner.STATE_PARTITIONS_SETTING: "2"}):
                 runner.await_all(*start_jobs(runner.read_stream(spark, str(arrivals.parent), spec, files_per_batch=1)))
 
     return run
@@ -62,15 +61,24 @@ def follow(spark, tmp_path, warehouse, monkeypatch):
 def test_landing(follow, warehouse, data_dir):
     follow(POSTING_FEED, lambda stream: feed.start_landing(stream, warehouse))
     assert_as_defined(feed.landed_messages(warehouse).toArrow(), "stream_posting_ingest", data_dir)
+    assert {path.name for path in Path(warehouse.root).rglob("state/0/[0-9]*")} == {"0", "1"}
+
+
+def test_jobs_that_follow_the_landed_messages_see_each_once(spark, warehouse, data_dir, monkeypatch):
+    monkeypatch.setattr(cli, "create_session", lambda master: spark)
+    with with_settings(spark, {runner.STATE_PARTITIONS_SETTING: "2"}):
+        assert cli.main(["follow-feed", "--input", data_dir, "--warehouse", warehouse.root]) == 0
+    assert_as_defined(warehouse.table(feed.HOURLY_LATENESS).read().toArrow(), "stream_booking_lateness", data_dir)
+    assert_as_defined(bursts.read_bursts(warehouse).toArrow(), "stream_account_bursts", data_dir)
 
 
 def test_lateness(follow, warehouse, data_dir):
-    follow(POSTING_FEED, lambda stream: [feed.start_lateness(stream, warehouse)])
+    follow(POSTING_FEED, lambda stream: [feed.start_lateness(runner.each_message_once(stream), warehouse)])
     assert_as_defined(warehouse.table(feed.HOURLY_LATENESS).read().toArrow(), "stream_booking_lateness", data_dir)
 
 
 def test_bursts(follow, warehouse, data_dir):
-    follow(POSTING_FEED, lambda stream: [bursts.start_bursts(stream, warehouse)])
+    follow(POSTING_FEED, lambda stream: [bursts.start_bursts(runner.each_message_once(stream), warehouse)])
     assert_as_defined(bursts.read_bursts(warehouse).toArrow(), "stream_account_bursts", data_dir)
 
 
@@ -80,7 +88,7 @@ def test_a_late_message_links_a_burst_of_several_days_to_the_next_one(follow, wa
 
     midnight = 3 * 48
     files = [map(message, range(midnight)), map(message, range(midnight + 1, 250)), [message(midnight), message(0)]]
-    follow(POSTING_FEED, lambda stream: [bursts.start_bursts(stream, warehouse)], files)
+    follow(POSTING_FEED, lambda stream: [bursts.start_bursts(runner.each_message_once(stream), warehouse)], files)
     assert_rows(bursts.read_bursts(warehouse), [(7, message(0)[1], message(249)[1], 250, 250)])
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrameWriter
 from ledgerhouse.schemas import TableSpec
 from ledgerhouse.sources.run_log import LogEntry, now
 from ledgerhouse.sources.scratch import CHECKPOINT_SETTING, materialize
+from ledgerhouse.sources.updates import compact, replace_groups, upsert
 from ledgerhouse.sources.warehouse import Warehouse
-from tests.support import assert_rows, frame
+from ledgerhouse.streaming import runner
+from tests.support import assert_rows, executed_plan, frame
 
 SPEC = TableSpec(
     "dm", "notes", {"day": "date", "owner": "bigint", "note": "string"}, key=("day", "owner"), day_column="day"
@@ -70,10 +72,10 @@ def test_a_job_may_read_the_table_that_it_replaces(table):
 
 
 def test_replacing_groups_reaches_all_days_and_can_empty_a_group(spark, table, rows):
-    table.replace_groups(rows((WEDNESDAY, 1, "new")), frame(spark, {"owner": "bigint"}, [(1,)]))
+    replace_groups(table, rows((WEDNESDAY, 1, "new")), frame(spark, {"owner": "bigint"}, [(1,)]))
     assert_rows(table.read(), [(MONDAY, 2, "b"), (WEDNESDAY, 1, "new")])
     assert_rows(table.read([TUESDAY]), [])
-    table.replace_groups(rows(), frame(spark, {"owner": "bigint"}, [(2,)]))
+    replace_groups(table, rows(), frame(spark, {"owner": "bigint"}, [(2,)]))
     assert_rows(table.read(), [(WEDNESDAY, 1, "new")])
     assert_rows(table.read([date(2019, 1, 1)]), [])
 
@@ -82,11 +84,11 @@ def test_replacing_groups_reaches_all_days_and_can_empty_a_group(spark, table, r
 def test_upserts_merge_by_key_and_survive_compaction(warehouse, rows, day_column):
     table = warehouse.table(replace(SPEC, day_column=day_column))
     table.append(rows(*STORED))
-    table.upsert(rows((MONDAY, 1, "first"), (WEDNESDAY, None, "null key")))
-    table.upsert(rows((MONDAY, 1, None), (WEDNESDAY, None, "again")))
+    upsert(table, rows((MONDAY, 1, "first"), (WEDNESDAY, None, "null key")))
+    upsert(table, rows((MONDAY, 1, None), (WEDNESDAY, None, "again")))
     expected = [(MONDAY, 1, None), *STORED[1:], (WEDNESDAY, None, "again")]
     assert_rows(table.read(), expected)
-    table.compact()
+    compact(table)
     assert_rows(table.read(), expected)
     unused = table.unused_paths()
     assert unused and not any(folder in file for folder in unused for file in table.read().inputFiles())
@@ -95,15 +97,28 @@ def test_upserts_merge_by_key_and_survive_compaction(warehouse, rows, day_column
 def test_rows_without_a_day_are_kept(table, rows):
     for owner in (8, 9):
         table.append(rows((None, owner, "undated")))
-    table.compact()
+    compact(table)
     assert_rows(table.read(), [*STORED, (None, 8, "undated"), (None, 9, "undated")])
 
 
-def test_a_retried_upsert_does_nothing_even_after_compaction(table, rows):
-    table.upsert(rows((MONDAY, 1, "once")), token="7")
-    table.compact()
-    table.upsert(rows((MONDAY, 1, "twice")), token="7")
-    assert_rows(table.read(), [(MONDAY, 1, "once"), *STORED[1:]])
+def test_a_retried_micro_batch_does_nothing_even_after_compaction(table, rows):
+    runner.upsert(table, rows((MONDAY, 1, "once")), token="7")
+    table.append(rows((MONDAY, 3, "d")))
+    compact(table)
+    runner.upsert(table, rows((MONDAY, 1, "twice")), token="7")
+    assert_rows(table.read(), [(MONDAY, 1, "once"), (MONDAY, 3, "d"), *STORED[1:]])
+
+
+def test_replacing_a_group_rewrites_its_bucket_alone_and_leaves_one_copy_to_scan(spark, warehouse, rows):
+    table = warehouse.table(replace(SPEC, day_column=None, bucket_column="owner"))
+    table.append(rows(*STORED))
+    others = table.read(["2"]).inputFiles()
+    for note in "xyz":
+        replace_groups(table, rows((MONDAY, 1, note)), frame(spark, {"owner": "bigint"}, [(1,)]))
+    assert_rows(table.read(), [(MONDAY, 1, "z"), (MONDAY, 2, "b")])
+    assert len(table.read().inputFiles()) == 2 and table.read(["2"]).inputFiles() == others
+    assert "Join" not in executed_plan(table.read())
+    assert sum("/rows/" in path for path in table.unused_paths()) == 3
 
 
 def test_of_two_writers_at_once_the_second_fails(spark, warehouse, table, rows, monkeypatch):
