@@ -1,8 +1,8 @@
 """Toxicity scores from a factorization machine (Rendle, 2010) over hashed terms.
 
-A text's terms are its distinct words in lower case and their stems, as 40-bit hashes. The machine gives each term
-a weight and a short vector; the product of two terms' vectors is what the pair adds beyond their weights. So it
-can learn that a slur and a group's name are toxic together although neither is alone.
+A text's terms are 40-bit hashes of its words in lower case, of their stems, and of which of these it repeats. The
+machine gives each term a weight and a short vector; the product of two terms' vectors is what the pair adds beyond
+their weights. So it can learn that a slur and a group's name are toxic together although neither is alone.
 
 Spark draws a bounded sample of labelled texts, counts its terms and keeps the most telling. One task fits the
 machine on them. Scoring is a map over whole texts, with no shuffle.
@@ -61,8 +61,8 @@ def _word_characters() -> np.ndarray:
     return np.array([unicodedata.category(chr(code))[0] in "LMN" for code in range(sys.maxunicode + 1)])
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every occurrence of a term, the row of its text and its hash."""
+def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every occurrence of a word or a stem, the row of its text and its hash, one bit shorter than a term's."""
     lowered = [(text or "").lower() for text in texts.to_pylist()]
     codes = np.frombuffer(" ".join(lowered).encode("utf-32-le"), "<u4")
     edges = np.flatnonzero(np.diff(_word_characters().take(codes), prepend=False, append=False))
@@ -74,18 +74,23 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         stemmed = np.flatnonzero(lengths >= length)
         rows.append(owners[stemmed])
         hashes.append(~hasher(starts[stemmed], starts[stemmed] + length))
-    return np.concatenate(rows), (np.concatenate(hashes) >> np.uint64(64 - _TERM_BITS)).view(np.int64)
+    return np.concatenate(rows), (np.concatenate(hashes) >> np.uint64(65 - _TERM_BITS)).view(np.int64)
 
 
-def _distinct_per_row(rows: np.ndarray, values: np.ndarray, n_rows: int) -> pa.ListArray:
-    pairs = np.sort(rows << _TERM_BITS | values)
+def _terms(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of each row, in order. A term is a hash and a last bit, which is set from its second time."""
+    pairs = np.sort(rows << _TERM_BITS | hashes << 1)
+    pairs |= np.diff(pairs, prepend=-1) == 0
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    bounds = np.searchsorted(pairs, np.arange(n_rows + 1) << _TERM_BITS)
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), pairs & (1 << _TERM_BITS) - 1)
+    return pairs >> _TERM_BITS, pairs & (1 << _TERM_BITS) - 1
+
+
+def _lists(rows: np.ndarray, values: np.ndarray, n_rows: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32), values)
 
 
 def hashed_terms(texts: pa.Array) -> pa.ListArray:
-    return _distinct_per_row(*_terms(texts), len(texts))
+    return _lists(*_terms(*_occurrences(texts)), len(texts))
 
 
 @dataclass(frozen=True)
@@ -103,15 +108,16 @@ class FactorizationMachine:
 
     @cached_property
     def _sieve(self) -> np.ndarray:
-        return np.bincount(self.terms & _SIEVE_MASK, minlength=_SIEVE_MASK + 1) > 0
+        return np.bincount(self.terms >> 1 & _SIEVE_MASK, minlength=_SIEVE_MASK + 1) > 0
 
     def slots(self, texts: pa.Array) -> pa.ListArray:
         """Per text, the positions of its distinct terms among the known ones."""
-        rows, hashes = _terms(texts)
+        rows, hashes = _occurrences(texts)
         likely = np.flatnonzero(self._sieve.take(hashes & _SIEVE_MASK))
-        slots = np.searchsorted(self.terms[:-1], hashes[likely])
-        known = self.terms[slots] == hashes[likely]
-        return _distinct_per_row(rows[likely[known]], slots[known], len(texts))
+        rows, terms = _terms(rows[likely], hashes[likely])
+        slots = np.searchsorted(self.terms[:-1], terms)
+        known = self.terms[slots] == terms
+        return _lists(rows[known], slots[known], len(texts))
 
     def forward(self, slots: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For texts with `sizes` slots each: their probabilities, and the slope of each logit in each slot's vector."""

@@ -25,7 +25,8 @@ def prose(seed: int, n_words: int, vocabulary: int = 100_000) -> str:
 
 def table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     """The rows as a stored table, with extra columns whose names clash."""
-    return materialize(spark.createDataFrame(list(rows), columns).withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("x"))))
+    given = spark.createDataFrame(list(rows), columns)
+    return materialize(given.withColumns({name: F.lit("x") for name in CLASHING_NAMES if name not in given.columns}))
 
 
 def documents_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
