@@ -4,11 +4,14 @@ WITH texts AS (
                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
            ) AS words
-    FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents)
+    FROM (
+        SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+    )
 ), words AS (
     SELECT is_item, id, len(words) AS n_words, generate_subscripts(words, 1) AS start, unnest(words) AS word FROM texts
 ), ahead AS (
-    SELECT *, list(word) OVER (PARTITION BY is_item, id ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS next
+    SELECT *,
+           list(word) OVER (PARTITION BY is_item, id ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS next
     FROM words
 ), windows AS (
     SELECT id AS item_id, next AS wanted FROM ahead WHERE is_item AND len(next) = least(n_words, 13)

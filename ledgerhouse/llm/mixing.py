@@ -94,7 +94,8 @@ def _share_among_siblings(children: DataFrame) -> DataFrame:
             f"sum(if(short, 0, weight)) {so_far} AS weight_so_far",
         )
         .selectExpr("*", f"bigint(round(rest * try_divide(weight_so_far, max(weight_so_far) {siblings}))) AS given")
-        .selectExpr("node", f"if(short, capacity, least(capacity, given - lag(given, 1, 0) OVER ({in_order}))) AS budget")
+        .selectExpr("*", f"given - lag(given, 1, 0) OVER ({in_order}) AS share")
+        .selectExpr("node", "if(short, capacity, least(capacity, share)) AS budget")
     )
 
 
@@ -175,9 +176,9 @@ class Mixture:
                 F.greatest(tokens.cast("long"), F.lit(0)).alias("n_tokens"),
             )
         )
-        totals = materialize(sizes.groupBy("path").agg(F.expr("count(*) AS n_docs"), F.expr("sum(n_tokens) AS n_tokens")))
+        totals = sizes.groupBy("path").agg(F.expr("count(*) AS n_docs"), F.expr("sum(n_tokens) AS n_tokens"))
         leaves = materialize(
-            leaf_budgets(totals, recipe).selectExpr(
+            leaf_budgets(materialize(totals), recipe).selectExpr(
                 "*", "budget div greatest(n_tokens, 1) AS full_epochs", "budget % greatest(n_tokens, 1) AS wanted"
             )
         )
@@ -193,9 +194,9 @@ class Mixture:
 
     def selection(self) -> DataFrame:
         """A row per taken document and `epoch`, from 0, with its leaf, its `n_tokens` and the `leaf_budget`."""
-        key, path = self.sizes["key"], self.sizes["path"]
+        key, path, n_tokens = self.sizes["key"], self.sizes["path"], self.sizes["n_tokens"]
         levels = (path[depth].alias(name) for depth, name in enumerate(LEVELS))
-        columns = key["doc_id"].alias("doc_id"), *levels, self.sizes["n_tokens"], self.plan["budget"].alias("leaf_budget")
+        columns = key["doc_id"].alias("doc_id"), *levels, n_tokens, self.plan["budget"].alias("leaf_budget")
         return self._with_epochs(self.sizes, key, path, *columns)
 
     def apply(self, documents: DataFrame) -> DataFrame:

@@ -161,9 +161,10 @@ class NeighbourGraph:
         )
         truth = self._audited_links()
         planes = math.ceil(math.log2(max(2, 2 * nodes.count() / descent.max_pool)))
+        cut = partial(_hyperplane_cells, partitions=descent.partitions, planes=planes)
         for attempt in range(descent.max_attempts):
-            cells = partial(_hyperplane_cells, partitions=descent.partitions, planes=planes, seed=(descent.seed, attempt))
-            self._improve(store(map_batches(self._nodes, cells, "around long, node long")).selectExpr("*", "true fresh"))
+            cells = map_batches(self._nodes, partial(cut, seed=(descent.seed, attempt)), "around long, node long")
+            self._improve(store(cells).withColumn("fresh", F.lit(True)))
             self._descend()
             self.recall = self._recall(truth)
             if self.recall >= descent.target_recall:

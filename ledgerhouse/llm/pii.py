@@ -16,7 +16,6 @@ from typing import NamedTuple
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerhouse.llm.corpus import read_table
 from ledgerhouse.llm.runtime import text_function

@@ -72,13 +72,13 @@ def chunked(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -
 def text_function(
     spark: SparkSession, work: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A column function that hands texts to `work` in chunks of bounded size."""
+    """A column function that hands texts to `work` in chunks of bounded size, with U+FFFD for any broken UTF-8."""
     _ship_library(spark.sparkContext)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(texts[rows]) for rows in text_chunks(texts, chunk_bytes)])
 
-    return F.arrow_udf(apply, result_type)
+    return lambda text: F.arrow_udf(apply, result_type)(F.make_valid_utf8(text))
 
 
 def utf8_texts(texts: pa.Array) -> list[bytes]:

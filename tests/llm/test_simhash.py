@@ -24,7 +24,8 @@ def plain_fingerprint(text):
 def by_all_pairs(rows):
     prints = [plain_fingerprint(text) for _, text in rows]
     numbers = range(len(rows))
-    groups = groups_of(numbers, ((a, b) for a, b in combinations(numbers, 2) if (prints[a] ^ prints[b]).bit_count() <= 4))
+    close = ((a, b) for a, b in combinations(numbers, 2) if (prints[a] ^ prints[b]).bit_count() <= 4)
+    groups = groups_of(numbers, close)
     smallest = [min({rows[member][0] for member in groups[number]} - {None}, default=None) for number in numbers]
     return [(rows[number][0], prints[number], smallest[number]) for number in numbers]
 

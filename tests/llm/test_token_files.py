@@ -52,17 +52,20 @@ def test_odd_rows_round_trip_through_flat_files(spark, tmp_path, name, end_id, d
     rows = with_odd_rows([prose(seed, seed) for seed in range(40)])[::-1]
     folder, tokenizer = tmp_path / "token files é", Tokenizer.from_file(tokenizer_file(name))
     support.write_files(folder, {"shard-000001-lost.tokens": "left behind by a lost task"})
+    documents = documents_of(spark, rows)
     with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_files(documents_of(spark, rows), str(folder), tokenizer_file(name), end_id, name == CORPUS_TOKENIZER)
+        write_token_files(documents, str(folder), tokenizer_file(name), end_id, name == CORPUS_TOKENIZER)
 
     stored = read_token_files(spark, str(folder)).orderBy("start").collect()
-    expected = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]) for doc_id, text in rows]
+    encodings = (tokenizer.encode(text or "", add_special_tokens=False) for _, text in rows)
+    expected = [(doc_id, [*encoding.ids, end_id]) for (doc_id, _), encoding in zip(rows, encodings)]
     assert sorted(((row.doc_id, row.ids) for row in stored), key=str) == sorted(expected, key=str)
     assert [row.doc_id for row in stored] == [*sorted(row[0] for row in rows if row[0] is not None), None, None, None]
 
     shards = spark.read.parquet(f"{folder}/index").orderBy("shard").collect()
     flat = np.concatenate([np.memmap(folder / f"{shard.name}.tokens", dtype, "r") for shard in shards])
-    starts = np.concatenate([shard.base + np.memmap(folder / f"{shard.name}.offsets", "<u8", "r")[:-1] for shard in shards])
+    offsets = [np.memmap(folder / f"{shard.name}.offsets", "<u8", "r") for shard in shards]
+    starts = np.concatenate([shard.base + own[:-1] for shard, own in zip(shards, offsets)])
     assert len(shards) > 3
     assert flat.tolist() == [token for row in stored for token in row.ids]
     assert starts.tolist() == [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored])[:-1]]
