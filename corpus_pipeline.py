@@ -7,6 +7,7 @@ texts and repeated rows is what its operator's docstring says; no rows in give n
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,10 @@ from ledgerhouse.llm.runtime import store
 from ledgerhouse.llm.simhash import keep_one_per_group, simhash_groups
 from ledgerhouse.llm.token_files import tokenize_corpus
 from ledgerhouse.llm.toxicity import drop_toxic, train_toxicity_model
+from ledgerhouse.session import create_session
 
+# Where the token files go. Without this setting they last only as long as the application.
+TOKEN_FOLDER_SETTING = "spark.ledgerhouse.llm.tokenFolder"
 # A single epoch, so that mixing doesn't bring back the repeats that were just removed.
 RECIPE = replace(CORPUS_RECIPE, budget_share=0.8, max_epochs=1)
 
@@ -46,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files, and return each document's place in them."""
-    return tokenize_corpus(docs)
+    return tokenize_corpus(docs, spark.conf.get(TOKEN_FOLDER_SETTING, None))
 
 
 STAGES = [
@@ -64,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token files, which all executors can reach")
+    call = parser.parse_args()
+    written = run(create_session(settings={TOKEN_FOLDER_SETTING: call.output}), call.tables)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
