@@ -1,7 +1,8 @@
 -- uses: form_101_corrected, unposted_balance_moves, account_turnover_corrected, accounts_in_force
 WITH parts (on_date, ledger_account, characteristic, gap, explained, tolerance) AS (
     SELECT from_date, ledger_account, characteristic,
-           balance_out_total - balance_in_total - if(characteristic = 'А', 1, -1) * (turn_deb_total - turn_cre_total), 0, 0
+           balance_out_total - balance_in_total - if(characteristic = 'А', 1, -1) * (turn_deb_total - turn_cre_total),
+           0, 0
     FROM (SELECT from_date, ledger_account, characteristic, coalesce(COLUMNS('_total$'), 0) FROM form_101_corrected)
     UNION ALL
     SELECT on_date, from_ledger, from_type, 0, -amount_rub, 0 FROM unposted_balance_moves

@@ -53,8 +53,8 @@ MISSING_REPORTS = TableSpec("logs", "missing_office_reports", {"from_date": "dat
 def _validate(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The verdict on every file, and the typed rows of the accepted ones."""
     reports = ValidatedReports.of(lines.withColumnsRenamed(dict(zip(_FILING, REPORT_FILE))))
-    rows = reports.rows_of(reports.accepted_files)
-    return reports.verdicts.withColumnsRenamed(_AS_FILING), regroupable(rows.withColumnsRenamed(_AS_FILING), "office_id")
+    rows = reports.rows_of(reports.accepted_files).withColumnsRenamed(_AS_FILING)
+    return reports.verdicts.withColumnsRenamed(_AS_FILING), regroupable(rows, "office_id")
 
 
 def _standing(rows: DataFrame, rivals: DataFrame | None = None) -> DataFrame:
@@ -106,8 +106,8 @@ def continuity_gaps(standing: DataFrame) -> DataFrame:
     A report's rows count as the opening side of its own month and as the closing side of the next. So one aggregation
     lines both sides up, null labels included, without a join of the reports with themselves.
     """
-    earlier = "lag(from_date) OVER (PARTITION BY office_id ORDER BY from_date)"
-    months = standing.select(*_OFFICE_MONTH).distinct().selectExpr("*", f"add_months({earlier}, 1) = from_date AS follows")
+    follows = "add_months(lag(from_date) OVER (PARTITION BY office_id ORDER BY from_date), 1) = from_date AS follows"
+    months = standing.select(*_OFFICE_MONTH).distinct().selectExpr("*", follows)
     sides = ", ".join(
         f"from_date, '{rule}', NULL, balance_in_{rule}, to_date + 1, '{rule}', balance_out_{rule}, NULL"
         for rule in ("rub", "val", "total")

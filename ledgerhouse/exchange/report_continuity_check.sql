@@ -3,8 +3,10 @@ WITH months AS (
     SELECT DISTINCT office_id, from_date, to_date FROM standing_reports
 ), figures AS (
     SELECT office_id, from_date, to_date, chapter, ledger_account, characteristic, rule,
-           sum(CASE rule WHEN 'rub' THEN balance_in_rub WHEN 'val' THEN balance_in_val ELSE balance_in_total END) AS opens,
-           sum(CASE rule WHEN 'rub' THEN balance_out_rub WHEN 'val' THEN balance_out_val ELSE balance_out_total END) AS closes
+           sum(CASE rule WHEN 'rub' THEN balance_in_rub WHEN 'val' THEN balance_in_val ELSE balance_in_total END)
+               AS opens,
+           sum(CASE rule WHEN 'rub' THEN balance_out_rub WHEN 'val' THEN balance_out_val ELSE balance_out_total END)
+               AS closes
     FROM standing_reports, (VALUES ('rub'), ('val'), ('total')) rules (rule)
     GROUP BY ALL
 ), compared AS (

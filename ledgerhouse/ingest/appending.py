@@ -32,9 +32,11 @@ def append_deliveries(lines: DataFrame, warehouse: Warehouse, extract: TableSpec
     `rows_added`. Refused files add nothing, so their keys block no later one; `logs/refused_imports` lists them.
     """
     table, layouts = warehouse.table(into), stored_layouts(lines, [extract])
-    parsed = parse_lines(lines, [extract], layouts).where("bad_date IS NULL")
+    kept = parse_lines(lines, [extract], layouts).where("bad_date IS NULL")
     blanks = (f"CAST(NULL AS {extract.columns[name]}) AS {name}" for name in extract.unloaded)
-    rows = materialize(parsed.selectExpr("delivery_id", "is_valid_utf8(line_text) AS is_utf8", *extract.loaded_columns, *blanks))
+    rows = materialize(
+        kept.selectExpr("delivery_id", "is_valid_utf8(line_text) AS is_utf8", *extract.loaded_columns, *blanks)
+    )
     garbled = rows.where("NOT is_utf8").selectExpr("delivery_id", "'encoding' AS status", "0L AS n_rows").distinct()
     judged = judge_in_order(rows.join(garbled, "delivery_id", "left_anti"), into, table.read(), "delivery_id")
     outcomes = materialize(
@@ -66,6 +68,6 @@ def import_under_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
         import_csv(export_dir, copy)
     except ConstraintBroken as refusal:
         status = refusal.rule
-    restore = copy.read().selectExpr("CAST(NULL AS bigint) AS delivery_id", f"'{status}' AS status", "count(*) AS rows_added")
+    restore = copy.read().selectExpr("bigint(NULL) AS delivery_id", f"'{status}' AS status", "count(*) AS rows_added")
     imports = restore.unionByName(append_deliveries(read_landing(spark, data_dir), warehouse, ACCOUNTS, copy.spec))
     return with_running_totals(imports, [], ["delivery_id"], {"rows_after": "rows_added"}).drop("rows_added")

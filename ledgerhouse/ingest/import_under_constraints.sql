@@ -12,8 +12,9 @@ WITH RECURSIVE delivered AS (
     FROM (
         SELECT delivery_id, fault, keys
         FROM delivered
-        LEFT JOIN (SELECT delivery_id, list(account_rk || ' ' || data_actual_date) AS keys FROM load_accounts GROUP BY ALL)
-            USING (delivery_id)
+        LEFT JOIN (
+            SELECT delivery_id, list(account_rk || ' ' || data_actual_date) AS keys FROM load_accounts GROUP BY ALL
+        ) USING (delivery_id)
         UNION ALL
         SELECT NULL,
                CASE WHEN bool_or('' IN (account_number, char_type, currency_code)) THEN 'not_null'

@@ -74,6 +74,12 @@ class _Write:
         self.ended = now()
         return self
 
+    def outcomes(self, runs: DataFrame) -> DataFrame:
+        """The closing log rows of the deliveries that took part."""
+        counted = runs.withColumnRenamed("rows_loaded", "rows_processed")
+        failure = _failure(self.error) if self.error else {}
+        return _entries(counted, LOAD_PREFIX + self.table.spec.name, self.started, self.ended, **failure)
+
 
 def _publish_in_order(writes: Sequence[_Write]) -> Exception | None:
     """Publish up to the first write that fails, give all later ones an error too, and return the first error."""
@@ -105,7 +111,7 @@ def _write(
     logged_start: datetime | None = None,
 ) -> None:
     """Stage the tables side by side, publish them in load order, and log each with its own times."""
-    attempts = extracts.outcomes.where(f"status IN {COMPLETED, FAILED}").withColumnRenamed("rows_loaded", "rows_processed")
+    attempts = extracts.outcomes.where(f"status IN {COMPLETED, FAILED}")
     runs = {spec.name: attempts.where(F.col("table_name") == spec.name) for spec in specs}
 
     def stage(spec: TableSpec) -> _Write:
@@ -122,10 +128,7 @@ def _write(
 
     writes = side_by_side(warehouse.spark, quarantine, *(partial(stage, spec) for spec in specs))
     error = _publish_in_order(writes)
-    outcomes = (
-        _entries(runs[name], LOAD_PREFIX + name, write.started, write.ended, **_failure(write.error) if write.error else {})
-        for name, write in zip(runs, writes[1:])
-    )
+    outcomes = (write.outcomes(runs[write.table.spec.name]) for write in writes[1:])
     warehouse.log.try_append(reduce(DataFrame.union, outcomes))
     if error:
         raise error

@@ -38,7 +38,7 @@ def upsert_snapshots(table: Table, incoming: DataFrame) -> DataFrame:
 def merge_versions(table: Table, incoming: DataFrame) -> DataFrame:
     """Add or replace account versions, and end each version of those accounts before its successor starts.
 
-    Returns the rows written, with their `delivery_id` (null for a stored row) and whether they were `shortened`.
+    Returns those rows, with their `delivery_id` (null for a stored row) and whether they were `shortened`.
     """
     touched = table.read().join(incoming.select("account_rk"), "account_rk", "left_semi")
     # An incoming row sorts right after the stored row with its key, which it then appears to succeed at once.
@@ -52,7 +52,8 @@ def merge_versions(table: Table, incoming: DataFrame) -> DataFrame:
         .where("shortened OR delivery_id IS NOT NULL")
         .drop("next_start")
     )
-    upsert(table, changes)
+    # Rows that are stored already are left out, so that merging them again outdates no mart.
+    upsert(table, materialize(changes.select(*table.spec.columns).subtract(touched.select(*table.spec.columns))))
     return changes
 
 

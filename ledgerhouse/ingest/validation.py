@@ -41,7 +41,7 @@ class ValidatedExtracts:
         )
 
     def newest_rows(self, spec: TableSpec) -> DataFrame:
-        """The accepted rows of all deliveries together. Of those with one key, only the highest `delivery_id` counts."""
+        """The accepted rows of all deliveries. Of those with one key, only the highest `delivery_id` counts."""
         if not spec.key:
             return self.accepted_rows(spec)
         values = ", ".join(name for name in spec.loaded_columns if name not in spec.key)

@@ -117,8 +117,13 @@ def latest_balances(balances: DataFrame) -> DataFrame:
     return balances.groupBy("account_rk").agg(*latest)
 
 
-def _brought_forward(books: Books, mart: Table, period: Period, opening_date: date) -> DataFrame:
-    """The stored balances that a period goes on from. Days before its eve are read only for accounts that reopen."""
+def brought_forward(books: Books, mart: Table, period: Period, opening_date: date) -> DataFrame | None:
+    """The stored balances that a period can go on from, if days were closed before it and they are all current.
+
+    Days before its eve are read only for accounts that reopen.
+    """
+    if period.eve <= opening_date or outdated_days(mart, corrected_balance_inputs(books, opening_date, period.eve)):
+        return None
     on_eve = mart.read([period.eve]).drop("on_date")
     # An account can only reopen where one of its versions starts, or one that hid another ends.
     changes = f"{period.holds('data_actual_date')} OR {period.holds('data_actual_end_date + 1')}"
@@ -147,9 +152,8 @@ def build_corrected_balances(
     mart, first_move = warehouse.table(CORRECTED_BALANCE_MART), opening_date + ONE_DAY
     with warehouse.log.watching(CORRECTED_BALANCE_BUILD) as started:
         inputs = corrected_balance_inputs(books, opening_date, period.last)
-        if period.first > first_move and min(outdated_days(mart, inputs), default=date.max) >= period.first:
-            brought_forward = _brought_forward(books, mart, period, opening_date)
-            stretches = balance_stretches(books, period, last_balances=brought_forward)
+        if (stored := brought_forward(books, mart, period, opening_date)) is not None:
+            stretches = balance_stretches(books, period, last_balances=stored)
         else:
             stretches = balance_stretches(books, Period(first_move, max(first_move, period.last)))
         wanted = stretches.withColumn("on_date", F.expr(f"greatest(on_date, {sql_date(period.first)})"))

@@ -41,7 +41,7 @@ def corrected_balance_inputs(books: Books, opening_date: date, last: date) -> di
 
 def balance_inputs(books: Books, warehouse: Warehouse, opening_date: date, last: date) -> dict[date, str]:
     """Standard balances also follow the stored turnover, which late postings change without changing the books."""
-    rebuilt = {name: partition.changed for name, partition in warehouse.table(TURNOVER_MART).manifest().partitions.items()}
+    rebuilt = warehouse.table(TURNOVER_MART).versions()
     days, (seed, *later) = zip(*corrected_balance_inputs(books, opening_date, last).items())
     steps = ((inputs, rebuilt.get(str(day))) for day, inputs in zip(days[1:], later))
     return dict(zip(days, accumulate(steps, _digest, initial=seed)))

@@ -17,15 +17,16 @@ from ledgerhouse.functions.accounts import LEDGER_ACCOUNT, chart_number
 from ledgerhouse.functions.money import sum_money
 from ledgerhouse.marts.balances import build_balances
 from ledgerhouse.marts.builds import logged_name, publish_days
-from ledgerhouse.marts.corrected_balances import closed_days
+from ledgerhouse.marts.corrected_balances import CORRECTED_BALANCE_MART, brought_forward, closed_days
 from ledgerhouse.marts.lineage import balance_inputs, report_inputs, require_current, turnover_inputs
 from ledgerhouse.marts.turnover import build_turnover
-from ledgerhouse.operators.versions import CHART_HISTORY, join_in_force
+from ledgerhouse.operators.versions import ACCOUNT_HISTORY, CHART_HISTORY, join_in_force
 from ledgerhouse.periods import FIRST_QUARTER, FIRST_REPORT_DATE, ONE_DAY, OPENING_DATE, Period, on_days, sql_dates
 from ledgerhouse.schemas import BALANCE_MART, FORM_101, REPORT_FIGURES, REPORT_MEASURES, TURNOVER_MART, TableSpec
 from ledgerhouse.session import side_by_side
 from ledgerhouse.sources.books import Books
 from ledgerhouse.sources.run_log import REPORT_BUILD
+from ledgerhouse.sources.tables import Table
 from ledgerhouse.sources.warehouse import Warehouse
 
 CORRECTED_FORM_101 = replace(
@@ -120,17 +121,28 @@ def standard_form_101(books: Books, months: Sequence[Period], balances: DataFram
     return _report_columns(combined, scope)
 
 
-def corrected_form_101(books: Books, months: Sequence[Period], opening_date: date) -> DataFrame:
+def _labelled_stretches(books: Books, months: Sequence[Period], opening_date: date, mart: Table | None) -> DataFrame:
+    period, labels = Period(min(month.first for month in months), balance_days(months)[-1]), _account_labels(books)
+    if mart is None or (stored := brought_forward(books, mart, period, opening_date)) is None:
+        return closed_days(books, Period(opening_date + ONE_DAY, period.last), labels)
+    eve = join_in_force(mart.read([period.eve]), books.accounts, ACCOUNT_HISTORY, labels, days=[period.eve])
+    later = closed_days(books, period, labels, last_balances=stored)
+    return later.unionByName(eve.selectExpr("*", "on_date AS last_day", "true AS is_open"), allowMissingColumns=True)
+
+
+def corrected_form_101(
+    books: Books, months: Sequence[Period], opening_date: date, mart: Table | None = None
+) -> DataFrame:
     """The reports of months after the opening date, from corrected turnover and balances.
 
-    Each amount counts once, under the versions in force on its own date, and no label is lost.
+    Each amount counts once, under the versions in force on its own date, and no label is lost. If the corrected
+    balance `mart` is current up to the months, only their own postings are read; else all since the opening date.
     """
-    period = Period(opening_date + ONE_DAY, max(month.last for month in months))
     # One pass serves both marts: a stretch counts as turnover, and as a balance on each month end that it covers.
     uses = f"array_append({sql_dates(balance_days(months))}, CAST(NULL AS date))"
     has_turnover = "coalesce(debet_amount_rub, credit_amount_rub) IS NOT NULL"
     amounts = (
-        closed_days(books, period, _account_labels(books))
+        _labelled_stretches(books, months, opening_date, mart)
         .selectExpr("*", f"explode({uses}) AS month_end")
         .where(f"if(month_end IS NULL, {has_turnover}, is_open AND month_end BETWEEN on_date AND last_day)")
         .groupBy(
@@ -185,11 +197,11 @@ def build_form_101(
 def build_corrected_form_101(
     books: Books, warehouse: Warehouse, report_dates: Sequence[date], *, opening_date: date = OPENING_DATE
 ) -> None:
-    """Rebuild the corrected report for the month before each report date, from all postings since the opening."""
+    """Rebuild the corrected report for the month before each report date."""
     months = [Period.reported_on(report_date) for report_date in report_dates]
     dates = _report_dates(months)
     with warehouse.log.watching(CORRECTED_REPORT_BUILD) as started:
-        rows = corrected_form_101(books, months, opening_date)
+        rows = corrected_form_101(books, months, opening_date, warehouse.table(CORRECTED_BALANCE_MART))
         publish_days(warehouse, CORRECTED_FORM_101, rows, list(dates), CORRECTED_REPORT_BUILD, started, dates)
 
 

@@ -72,11 +72,10 @@ class Books:
         """A warehouse's detail tables. Without loaded accounts it is refused, since it would only empty the marts."""
         if not warehouse.table(schemas.ACCOUNTS).manifest().version:
             raise ValueError(f"no accounts have been loaded into {warehouse.root}")
-
-        def read_versions(spec: TableSpec) -> dict[str, int]:
-            return {name: part.changed for name, part in warehouse.table(spec).manifest().partitions.items()}
-
-        return cls(lambda spec: warehouse.table(spec).read().select(*spec.loaded_columns), read_versions=read_versions)
+        return cls(
+            lambda spec: warehouse.table(spec).read().select(*spec.loaded_columns),
+            read_versions=lambda spec: warehouse.table(spec).versions(),
+        )
 
     @classmethod
     def from_delivery(cls, warehouse: Warehouse, delivery_id: int) -> Books:
@@ -88,7 +87,7 @@ class Books:
             return rows.select(*spec.loaded_columns)
 
         def read_versions(spec: TableSpec) -> dict[str, tuple]:
-            return {"": (delivery_id, warehouse.table(per_delivery(spec)).manifest().partitions.get(bucket))}
+            return {"": (delivery_id, warehouse.table(per_delivery(spec)).versions().get(bucket))}
 
         return cls(open_table, read_versions=read_versions)
 

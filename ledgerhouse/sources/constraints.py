@@ -54,7 +54,7 @@ def _beaten_to_a_key(claims: DataFrame, key: list[str], import_id: str) -> DataF
         earliest = undecided.groupBy(*key).agg(F.min(import_id).alias("earliest"))
         ranked = undecided.join(splittable(earliest), key)
         winners = ranked.groupBy(import_id).agg(F.min("earliest").alias("earliest")).where(f"earliest = {import_id}")
-        decided = materialize(ranked.join(winners.select("earliest"), "earliest").select(import_id, "earliest").distinct())
+        decided = materialize(ranked.join(winners, "earliest", "left_semi").select(import_id, "earliest").distinct())
         refused.append(decided.where(f"earliest != {import_id}").select(import_id))
         undecided = materialize(undecided.join(decided, import_id, "left_anti"))
     return reduce(DataFrame.union, refused).distinct()

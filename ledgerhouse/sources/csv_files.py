@@ -13,7 +13,6 @@ from collections.abc import Mapping
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerhouse.errors import ConstraintBroken, ImportRefused
 from ledgerhouse.functions.cells import strict_value
@@ -54,7 +53,7 @@ def export_csv(rows: DataFrame, export_dir: str) -> str:
 def current_export(spark: SparkSession, path: str) -> str:
     """The folder of the current export if `path` was given to `export_csv`, and otherwise `path` itself."""
     folder = Folder(spark, path)
-    if not folder.exists(POINTER):
+    if not (folder.is_folder() and folder.exists(POINTER)):
         return path
     if not (name := folder.read_text(POINTER)):
         raise ImportRefused(f"an export to {path} is being published, or stopped just then")

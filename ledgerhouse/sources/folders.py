@@ -35,6 +35,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._storage.exists(self._child(name))
 
+    def is_folder(self) -> bool:
+        return self._storage.isDirectory(self._child(""))
+
     def names(self, pattern: str) -> list[str]:
         """Names of the entries that match a glob pattern, sorted."""
         return [match.getPath().getName() for match in self._matches(pattern)]

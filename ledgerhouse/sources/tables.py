@@ -85,7 +85,12 @@ class Table:
         fields = json.loads(self.folder.read_text(name))
         if fields["columns"] != ddl(self.spec.columns):
             raise ValueError(f"{self.folder.path} holds a table with other columns: {fields['columns']}")
-        return Manifest(**fields | {"partitions": {key: Partition(**part) for key, part in fields["partitions"].items()}})
+        partitions = {key: Partition(**partition) for key, partition in fields.pop("partitions").items()}
+        return Manifest(**fields, partitions=partitions)
+
+    def versions(self) -> dict[str, int]:
+        """For each partition, a number that changes whenever its rows do."""
+        return {name: partition.changed for name, partition in self.manifest().partitions.items()}
 
     def days(self) -> set[date]:
         """The days that have been built, with or without rows."""
@@ -134,7 +139,11 @@ class Table:
         self.publish(self.stage(rows, None))
 
     def replace_days(
-        self, rows: DataFrame, days: Iterable[date], built_from: Mapping[date, str] | None = None, arranged: bool = False
+        self,
+        rows: DataFrame,
+        days: Iterable[date],
+        built_from: Mapping[date, str] | None = None,
+        arranged: bool = False,
     ) -> None:
         """Make `rows` the contents of these days and leave other days alone. A day may end up empty."""
         staged = self.stage(rows, days, arranged=arranged)
@@ -148,7 +157,8 @@ class Table:
 
     def unused_paths(self) -> list[str]:
         """Replaced or unfinished writes and old manifests, which a new reader would not open."""
-        used = {self._path(number, name) for name, part in self.manifest().partitions.items() for number in part.batches}
+        partitions = self.manifest().partitions
+        used = {self._path(number, name) for name, partition in partitions.items() for number in partition.batches}
         writes = [f"rows/{batch}" for batch in self.folder.names("rows/batch=*")]
         if self.spec.partitioning:
             writes = [f"{write}/{name}" for write in writes for name in self.folder.names(f"{write}/*=*")]

@@ -13,7 +13,7 @@ def _touched_partitions(table: Table, groups: DataFrame) -> set[str]:
     """The stored partitions that may hold rows of the groups. The calendar, or the buckets, bound their number."""
     spec, stored = table.spec, set(table.manifest().partitions)
     if not stored or (spec.day_column or spec.bucket_column) not in groups.columns:
-        return stored
+        return stored if stored and not groups.isEmpty() else set()
     (value,) = spec.partitioning.values()
     names = groups.selectExpr(f"coalesce(CAST({value} AS string), '{NULL_PARTITION}')").distinct()
     return stored & {name for (name,) in names.collect()}

@@ -49,9 +49,10 @@ def each_message_once(feed: DataFrame) -> DataFrame:
 
 def upsert(table: Table, rows: DataFrame, token: str | None = None, keep: str = "true") -> None:
     """Write a micro-batch's changed rows by key; those that fail `keep` only remove theirs. A retry writes nothing."""
-    with computed(rows) as changes:
-        if token is None or token != table.manifest().note:
-            table.publish(stage_groups(table, changes.where(keep), changes.select(*table.spec.key)), note=token)
+    # The changes are read several times, so they are first written beside the table, unpublished.
+    changes = table.read_staged(table.stage(rows, ()))
+    if token is None or token != table.manifest().note:
+        table.publish(stage_groups(table, changes.where(keep), changes.select(*table.spec.key)), note=token)
 
 
 def checkpoint_of(table: Table) -> str:

@@ -67,8 +67,8 @@ def test_an_import_obeys_the_constraints_of_its_table(warehouse, tmp_path):
     copy = warehouse.empty_copy(replace(NOTES, key=("note",), required=("note",), max_lengths={"note": 3}))
     sound = write_files(tmp_path / "sound", {"a.csv": "note,amount\nold,1\n"})
     import_csv(sound, copy)
-    bodies = {"not_null": '"",1\nlong,1', "max_length": "long,1\nold,1", "repeated_key": "old,1\nold,2", "key_exists": "old,2"}
-    for rule, body in bodies.items():
+    bodies = ['"",1\nlong,1', "long,1\nold,1", "old,1\nold,2", "old,2"]
+    for rule, body in zip(["not_null", "max_length", "repeated_key", "key_exists"], bodies):
         with pytest.raises(ConstraintBroken, match=f"rule {rule}"):
             import_csv(write_files(tmp_path / rule, {"a.csv": f"note,amount\nnew,1\n{body}"}), copy)
     import_csv(sound, copy, replace=True)

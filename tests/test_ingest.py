@@ -92,7 +92,8 @@ def test_nested_files_change_no_delivery_and_abort_nothing(spark, tmp_path):
 
 def test_quoted_cells_may_span_lines_on_request(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": 'x;y\n1;"two\n\n""lines"""\n2;"one"\n', "b.csv": '"h\nh"\n'})
-    records = [("a.csv", 1, "x;y"), ("a.csv", 2, '1;"two\n\n""lines"""'), ("a.csv", 5, '2;"one"'), ("b.csv", 1, '"h\nh"')]
+    records = [("a.csv", 1, "x;y"), ("a.csv", 2, '1;"two\n\n""lines"""'), ("a.csv", 5, '2;"one"')]
+    records.append(("b.csv", 1, '"h\nh"'))
     assert_rows(read_landing(spark, folder, quoted_breaks=True).drop("delivery_id"), records)
 
 
@@ -115,7 +116,8 @@ def test_appended_files_are_judged_in_order_and_a_refused_one_blocks_nothing(spa
     }
     table = warehouse.table(schemas.SNAPSHOTS)
     table.append(frame(spark, table.spec.columns, [("2017-12-31", 0, 1, 1)]))
-    outcomes = append_deliveries(read_landing(spark, landing(tmp_path / "in", files)), warehouse, table.spec, table.spec)
+    lines = read_landing(spark, landing(tmp_path / "in", files))
+    outcomes = append_deliveries(lines, warehouse, table.spec, table.spec)
     refused = [(2, "key_exists"), (4, "key_exists"), (6, "repeated_key"), (7, "not_null"), (9, "key_exists")]
     assert_rows(outcomes.where("status = 'accepted'").drop("status"), [(1, 2), (3, 2), (5, 1), (8, 0), (10, 2)])
     assert_rows(warehouse.table(REFUSED_IMPORTS).read().drop("table_name"), refused)

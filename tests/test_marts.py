@@ -229,6 +229,14 @@ def test_a_nightly_corrected_build_needs_only_its_own_postings(troubled_books, w
     assert rows_of(warehouse.table(CORRECTED_BALANCE_MART).read()) == rows_of(whole_range.select(*BALANCE_MART.columns))
 
 
+def test_a_corrected_report_goes_on_from_the_stored_balances(spark, warehouse):
+    books, february = books_of(spark, **awkward_tables(seed=2)), Period.reported_on(date(2018, 3, 1))
+    build_corrected_balances(books, warehouse, JANUARY.with_eve)
+    without_january = books.with_table(POSTINGS, books.postings.where(february.holds("oper_date")))
+    resumed = corrected_form_101(without_january, [february], OPENING_DATE, warehouse.table(CORRECTED_BALANCE_MART))
+    assert rows_of(resumed) == rows_of(corrected_form_101(books, [february], OPENING_DATE))
+
+
 def test_a_rebuilt_turnover_day_may_come_out_empty(spark, warehouse):
     postings = [debit(1, 1, 5), debit(2, 1, 7)]
     build_turnover(books_of(spark, md_account_d=[account(1)], ft_posting_f=postings), warehouse, FIRST_DAYS.days)

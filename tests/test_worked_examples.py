@@ -277,14 +277,22 @@ EXAMPLES = {
         {
             "md_account_d": [account(1), account(2, **DOLLARS)],
             "md_exchange_rate_d": [(day("01-01"), day("01-01"), 2, 1, None), (day("01-03"), None, 2, None, None)],
-            "ft_posting_f": [posting("01-01", 2, 1, 5, 5), posting("01-02", 2, 2, -3, 4), posting("01-03", 2, 2, 1, None)],
+            "ft_posting_f": [
+                posting("01-01", 2, 1, 5, 5),
+                posting("01-02", 2, 2, -3, 4),
+                posting("01-03", 2, 2, 1, None),
+            ],
         },
         [(2, day("01-02"), 2, 1, 7), (2, day("01-03"), 1, 1, 1)],
     ),
     "account_master_check": Example(
         {
             **MASTERS,
-            "md_account_d": [account(1), account(2, LIABILITY, code="810"), account(3, "A", ledger="TMP01", currency=7)],
+            "md_account_d": [
+                account(1),
+                account(2, LIABILITY, code="810"),
+                account(3, "A", ledger="TMP01", currency=7),
+            ],
         },
         [(2, "type_mismatch"), (2, "code_mismatch")]
         + [(3, "bad_number"), (3, "bad_type"), (3, "unknown_ledger"), (3, "unknown_currency")],
@@ -430,7 +438,10 @@ EXAMPLES = {
     "unusual_turnover_days": Example(
         {
             "md_account_d": [account(1), account(2)],
-            "ft_posting_f": [*(posting(f"01-0{n}", 1, 2, n, n) for n in range(1, 9)), posting("01-29", 1, 2, "80.01", 80)],
+            "ft_posting_f": [
+                *(posting(f"01-0{number}", 1, 2, number, number) for number in range(1, 9)),
+                posting("01-29", 1, 2, "80.01", 80),
+            ],
         },
         [(day("01-29"), 1, "80.01", 8, 4)],
     ),
@@ -446,7 +457,8 @@ EXAMPLES = {
     "circular_postings": Example(
         {
             "ft_posting_f": [
-                *(posting("01-01", to, source, 5, None) for source, to in [(1, 3), (1, 3), (3, 2), (2, 1), (1, 2), (2, 3)]),
+                *(posting("01-01", to, source, 5, None) for source, to in [(1, 3), (1, 3), (3, 2), (2, 1)]),
+                *(posting("01-01", to, source, 5, None) for source, to in [(1, 2), (2, 3)]),
                 posting("01-01", 1, 3, 6, None),
                 posting("01-02", 1, 3, 5, None),
             ]
