@@ -18,7 +18,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import batched, chain, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -38,11 +38,11 @@ from ledgerhouse.sources.scratch import scratch_folder
 CORPUS_TOKENIZER = "word_bpe_49k.json"
 CORPUS_END_ID = 1
 # A Python worker remembers the ids of words in about this many bytes.
-WORD_CACHE_BYTES = 160 << 20
+WORD_CACHE_BYTES = 40 << 20
 
-_BYTES_PER_CACHE_ENTRY = 130
 _WORDS_PER_CALL = 256
 _TRAILING_SIGNS = ".,;:!?"
+_BYTES_PER_CHUNK = 4 << 20
 _TOKENS_PER_BATCH = 1 << 21
 _SHARD_COLUMNS = "shard long, name string, token_bytes long, n_docs long, n_tokens long"
 
@@ -91,8 +91,8 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str, end_id: int, cache_bytes: int = WORD_CACHE_BYTES) -> None:
         super().__init__(definition, end_id)
-        self._known: dict[bytes, bytes] = {}
-        self._free_bytes = cache_bytes
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._cache_bytes = cache_bytes
 
     @cached_property
     def _ends_word(self) -> np.ndarray:
@@ -101,29 +101,32 @@ class WordEncoder(TextEncoder):
         ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         return ends_word
 
-    def _tokenize(self, words: list[str]) -> list[bytes]:
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
         """Marks of word ends tell plain words apart, if there is one for each. Else the tokenizer must track them."""
+        words = pieces.to_numpy(zero_copy_only=False).tolist()
         ids = self._ids(" ".join(words) if all(map(str.isalpha, words)) else "")
         bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
         if len(bounds) != len(words) + 1:
             encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             ids, bounds = np.array(encoding.ids, self.dtype), np.searchsorted(encoding.word_ids, range(len(words) + 1))
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise((bounds * self.dtype.itemsize).tolist())]
+        return _cut_at(pa.array([ids.tobytes()]), bounds * self.dtype.itemsize)
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, distinct))
-        unknown = {at: distinct[at].decode() for at, ids in enumerate(found) if ids is None}
-        for positions in batched(sorted(unknown, key=lambda at: unknown[at].isalpha()), _WORDS_PER_CALL):
-            for at, ids in zip(positions, self._tokenize([unknown[at] for at in positions])):
-                found[at] = ids
-                # Frequent words are met early, so a full cache simply stays as it is.
-                if self._free_bytes > 0:
-                    self._known[distinct[at]] = ids
-                    self._free_bytes -= _BYTES_PER_CACHE_ENTRY + len(distinct[at]) + len(ids)
-        return pa.array(found, pa.binary()).take(coded.indices)
+        slots = np.full(len(coded.dictionary), -1)
+        met = pc.index_in(self._known, coded.dictionary)
+        slots[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+
+        unknown = np.flatnonzero(slots < 0)
+        unknown = unknown[pc.sort_indices(pc.utf8_is_alpha(coded.dictionary.take(unknown))).to_numpy()]
+        slots[unknown] = len(self._known) + np.arange(len(unknown))
+        new = coded.dictionary.take(unknown)
+        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._known_ids, *map(self._tokenize, calls)])
+        # Frequent words are met early, so a full cache simply stays as it is.
+        if self._known.nbytes + self._known_ids.nbytes < self._cache_bytes:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(slots[coded.indices.to_numpy()])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
@@ -150,7 +153,7 @@ def _encoder(tokenizer_file: str, end_id: int, by_word: bool) -> TextEncoder:
 
 
 def _write_shard(batches: Iterator[pa.RecordBatch], uri: str, encoder: TextEncoder) -> Iterator[pa.RecordBatch]:
-    chunks = chunked(batches)
+    chunks = chunked(batches, _BYTES_PER_CHUNK)
     if (first := next(chunks, None)) is None:
         return
     storage, folder = fs.FileSystem.from_uri(uri)
@@ -192,7 +195,7 @@ def write_token_files(
     uri, encoder = target.uri, spark.sparkContext.broadcast(_encoder(tokenizer_file, end_id, by_word))
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
     ordered = (
-        documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+        documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text", "xxhash64(text) AS text_hash")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
