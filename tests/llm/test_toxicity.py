@@ -22,10 +22,11 @@ def labels_of(spark, rows):
     return table(spark, "doc_id long, toxic int", rows)
 
 
-def test_terms_ignore_case_signs_repeats_and_the_neighbouring_texts():
-    texts = ["Blorpish, ÉTÉ!", "", "été été blorpish", None, "blorping"]
-    first, empty, same, null, inflected = hashed_terms(pa.array(texts)).to_pylist()
+def test_terms_ignore_case_signs_order_and_the_neighbouring_texts():
+    texts = ["Blorpish, ÉTÉ!", "", "été blorpish", None, "blorping", "été été blorpish été"]
+    first, empty, same, null, inflected, repeating = hashed_terms(pa.array(texts)).to_pylist()
     assert first == same and len(first) == 6 and empty == null == []
+    assert set(repeating) > set(first) and len(repeating) == 7
     assert len(set(first) & set(inflected)) == 3
 
 
