@@ -66,13 +66,12 @@ class _Write:
     staged: Staged | None = None
     error: Exception | None = None
 
-    def stage(self, write: Callable[[Table], Staged | None]) -> _Write:
+    def stage(self, write: Callable[[Table], Staged | None]) -> None:
         try:
             self.staged = write(self.table)
         except Exception as error:
             self.error = error
         self.ended = now()
-        return self
 
     def outcomes(self, runs: DataFrame) -> DataFrame:
         """The closing log rows of the deliveries that took part."""
@@ -112,24 +111,23 @@ def _write(
 ) -> None:
     """Stage the tables side by side, publish them in load order, and log each with its own times."""
     attempts = extracts.outcomes.where(f"status IN {COMPLETED, FAILED}")
-    runs = {spec.name: attempts.where(F.col("table_name") == spec.name) for spec in specs}
-
-    def stage(spec: TableSpec) -> _Write:
-        write = _Write(warehouse.table(per_delivery(spec) if separately else spec), logged_start or now())
-        if not logged_start:
-            deliveries = runs[spec.name].select("delivery_id")
-            warehouse.log.try_append(_entries(deliveries, LOAD_PREFIX + spec.name, write.started, status=STARTED))
-        return write.stage(partial(_stage_rows, extracts, spec, separately))
-
-    def quarantine() -> _Write:
-        files = attempts.select(*DELIVERED_TABLE)
-        rejected = rejected_lines(extracts.lines).join(files, DELIVERED_TABLE, "left_semi")
-        return _Write(warehouse.table(REJECTED_LINES), now()).stage(lambda table: stage_groups(table, rejected, files))
-
-    writes = side_by_side(warehouse.spark, quarantine, *(partial(stage, spec) for spec in specs))
-    error = _publish_in_order(writes)
-    outcomes = (write.outcomes(runs[write.table.spec.name]) for write in writes[1:])
-    warehouse.log.try_append(reduce(DataFrame.union, outcomes))
+    runs = [attempts.where(F.col("table_name") == spec.name) for spec in specs]
+    writes, starts = [], []
+    for spec, own in zip(specs, runs):
+        writes.append(_Write(warehouse.table(per_delivery(spec) if separately else spec), logged_start or now()))
+        starts.append(_entries(own.select("delivery_id"), LOAD_PREFIX + spec.name, writes[-1].started, status=STARTED))
+    if not logged_start:
+        warehouse.log.try_append(reduce(DataFrame.union, starts))
+
+    files, quarantine = attempts.select(*DELIVERED_TABLE), _Write(warehouse.table(REJECTED_LINES), now())
+    rejected = rejected_lines(extracts.lines).join(files, DELIVERED_TABLE, "left_semi")
+    side_by_side(
+        warehouse.spark,
+        partial(quarantine.stage, partial(stage_groups, rows=rejected, groups=files)),
+        *(partial(write.stage, partial(_stage_rows, extracts, spec, separately)) for spec, write in zip(specs, writes)),
+    )
+    error = _publish_in_order([quarantine, *writes])
+    warehouse.log.try_append(reduce(DataFrame.union, map(_Write.outcomes, writes, runs)))
     if error:
         raise error
 

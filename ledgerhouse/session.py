@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # A small shuffle may still feed a hundred files, so it is worth more than one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -50,6 +52,12 @@ def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractC
     return with_settings(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
 
 
+def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a reader lists many folders in a task per core instead of a task per folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return with_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results. All end before an error is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -24,6 +24,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.schemas import TableSpec, ddl
+from ledgerhouse.session import listing_by_core
 from ledgerhouse.sources.folders import Folder
 
 # The name under which Spark stores the partition of null values.
@@ -174,7 +175,8 @@ class Table:
         if not paths:
             return empty_table(self.spark, self.spec.columns)
         reader = self.spark.read.schema(ddl(self.spec.columns)).option("basePath", f"{self.folder.path}/rows")
-        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in self.spec.columns))
+        with listing_by_core(self.spark):
+            return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in self.spec.columns))
 
     def _path(self, number: int, partition: str = "") -> str:
         steps = [f"{column}={partition}" for column in self.spec.partitioning if partition]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.csv import BYTE_ORDER_MARK
 from ledgerhouse.operators.ordering import with_running_totals
 from ledgerhouse.schemas import TableSpec
+from ledgerhouse.session import listing_by_core
 from ledgerhouse.sources.csv_files import current_export
 from ledgerhouse.sources.folders import Folder, listed_files
 from ledgerhouse.sources.inputs import read_input
@@ -82,7 +83,8 @@ def read_lines(spark: SparkSession, folder: str, *layouts: Layout) -> DataFrame:
     A large file is read in blocks by many tasks. Each block numbers its own lines, and the line counts of the
     blocks before it are added. A folder of `part-*` files counts as one file, in the order of their names.
     """
-    root, text = Folder(spark, folder), spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    with listing_by_core(spark):
+        root, text = Folder(spark, folder), spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     listed = listed_files(text).selectExpr("replace(path, ':///', ':/') AS path", f"{_relative('path', root)} AS file")
     found = listed.selectExpr(*(f"bool_or(file RLIKE r'{layout.pattern}')" for layout in layouts)).first()
     pattern, identity = next((layout for layout, is_found in zip(layouts, found) if is_found), layouts[0])
@@ -122,7 +124,9 @@ def join_quoted_lines(lines: DataFrame, file_by: Sequence[str]) -> DataFrame:
 
 def write_lines(lines: DataFrame, folder: str, file_by: Sequence[str]) -> None:
     """Write numbered lines to a new folder as text. Each file is a subfolder of parts, in line order."""
-    in_order = lines.repartitionByRange(*file_by, "line_no").sortWithinPartitions(*file_by, "line_no")
+    # Creating the files can cost far more than their bytes, so Spark is kept from merging the tasks.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = lines.repartitionByRange(tasks, *file_by, "line_no").sortWithinPartitions(*file_by, "line_no")
     in_order.select(*file_by, "line_text").write.partitionBy(*file_by).text(folder)
 
 
