@@ -71,7 +71,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_par
     So no task holds all of a huge one.
 
     A null role or text is empty. A null turn comes first, ties are ordered by role and text, and repeated rows are
-    repeated turns. Rows without a `conv_id` are one conversation. Other columns are ignored.
+    repeated turns. Rows without a `conv_id` are one conversation. No text is shortened, other columns are ignored,
+    and no rows give no rows.
     """
     rows = turns.selectExpr(
         "struct(bigint(conv_id) AS conv_id) AS chat", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"

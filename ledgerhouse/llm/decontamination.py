@@ -104,7 +104,7 @@ def find_contamination(
 
     A null or empty text, on either side, has no words. An item without an id hits but is not listed; items with
     one id are listed once. Repeated documents and documents without an id each get their row. An empty benchmark
-    hits nothing. Other columns are ignored.
+    hits nothing. A text of any length is scanned to its end, other columns are ignored, and no rows give no rows.
     """
     windows = materialize(
         benchmark_windows(benchmark, window).selectExpr("*", "unhex(md5(to_json(item_ids))) AS item_set")

@@ -74,7 +74,7 @@ def embedding_groups(embeddings: DataFrame, descent: Descent = Descent()) -> Dat
 
     A vector that is null, empty or zero, or has a null or non-finite component or length, links with nothing.
     Vectors of different lengths never link. Repeated rows are copies like any others. A row without an id links too,
-    and is kept only if no row of its component has one. Other columns are ignored.
+    and is kept only if no row of its component has one. Other columns are ignored, and no rows give no rows.
     """
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector")
     nodes = store(

@@ -190,6 +190,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Columns of those names are replaced; all others, and repeated rows, pass through. A text that is null or has
     no letter, and any text if no language was learned, is `und` with score 0. A tie goes to the first name.
+    A text of any length is parsed to its end, and no rows give no rows.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)

@@ -167,6 +167,7 @@ class Mixture:
         A null language or source is a node of its own with the default weight. A null or empty text has no tokens
         and is drawn like any other, unless its whole leaf has none. Repeated rows all count, and are taken or left
         together. A null id is an id like any other. Other columns are ignored, and no rows give an empty mixture.
+        No text is cut, however long, so a leaf may exceed its budget by less than its last document.
         """
         tokens = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) if tokens is None else tokens
         sizes = materialize(

@@ -226,6 +226,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """Add `spans`, the array of (kind, start, end) of the whole `text`; it is empty if that is null or empty.
 
     A column of that name is replaced; all others, and repeated rows, pass through. Different kinds may overlap.
+    A text of any length is searched to its end, and no rows give no rows.
     """
 
     def spans_of(texts: pa.Array) -> pa.Array:

@@ -134,8 +134,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     `window` consecutive words that also start anywhere else in the input, the same text included. No copy stays.
 
     A null text has no words and comes out empty, and one shorter than the window keeps all its words. Repeated rows
-    are copies like any others. Rows that share an id, or have none, each get their own result. Other columns are
-    ignored.
+    are copies like any others. Rows that share an id, or have none, each get their own result. A text of any length
+    is judged to its end, other columns are ignored, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -187,6 +187,7 @@ def write_token_files(
 
     A null or empty text is just the end id. Every row is written, repeats too: rows with one id are in the order
     of their texts' hashes, and rows without an id come last. Other columns are ignored. No rows give no shards.
+    No text is truncated or padded, whatever the tokenizer file says.
     """
     spark = documents.sparkSession
     target = Folder(spark, folder)

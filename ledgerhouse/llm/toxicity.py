@@ -242,13 +242,13 @@ def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFra
     """Add `score`, the probability that the whole `text` is toxic.
 
     A column of that name is replaced; all others, and repeated rows, pass through. A null or empty text scores
-    like any text without a known term.
+    like any text without a known term. A text of any length is read to its end, and no rows give no rows.
     """
     return documents.withColumn("score", _score(documents, model))
 
 
 def drop_toxic(documents: DataFrame, model: FactorizationMachine, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of `documents`, unchanged, that score below the threshold."""
+    """The rows of `documents`, unchanged, that score below the threshold. One that equals it is dropped."""
     return documents.where(_score(documents, model) < threshold)
 
 
