@@ -1,8 +1,8 @@
 """From raw documents to token files: drop toxic texts, near duplicates and benchmark leaks, mix, and tokenize.
 
 Every stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the tables `documents`, `labels` and
-`benchmark`. All but the last return whole rows of `docs`, with all its columns. What each does with nulls, empty
-texts and repeated rows is what its operator's docstring says; no rows in give no rows out.
+`benchmark`. All but the last return whole rows of `docs`, with all its columns whatever their names. Every stage
+reads texts of any length to their end, takes rows without an id like any others, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -28,28 +28,44 @@ RECIPE = replace(CORPUS_RECIPE, budget_share=0.8, max_epochs=1)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents of the folder, and drop the `docs` that the model rejects."""
+    """Learn toxicity from the labelled documents of the folder, and drop the `docs` that the model rejects.
+
+    A null or empty text has no toxic term. Repeated rows stay or go together.
+    """
     model = train_toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Null and blank texts are all one group. Of repeated rows one stays, and a tie in ids goes by the text's hash.
+    """
     return keep_one_per_group(docs, simhash_groups(docs))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark passages."""
+    """Drop the documents of which a twentieth or more is benchmark passages.
+
+    A null or empty text stays. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take four fifths of the words, as close to the recipe's weights as the sources allow."""
+    """Take four fifths of the words, as close to the recipe's weights as the sources allow.
+
+    A null language or source is a group of its own. Null and empty texts cost nothing, and repeated rows are drawn
+    together.
+    """
     return Mixture.of(docs, RECIPE).apply(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files, and return each document's place in them."""
+    """Write token files, and return each document's place in them.
+
+    A null or empty text is just the end id. Repeated rows are all written.
+    """
     return tokenize_corpus(docs, spark.conf.get(TOKEN_FOLDER_SETTING, None))
 
 
