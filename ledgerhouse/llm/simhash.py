@@ -56,8 +56,8 @@ def simhash_groups(
     copies may have any size.
 
     A null or blank text has the fingerprint zero and links like any other. Repeated rows each get their result.
-    A row without an id links too, and its `component_id` is null if no row of its group has one. Other columns
-    are ignored.
+    A row without an id links too, and its `component_id` is null if no row of its group has one. All shingles of
+    a text of any length vote, and a tied bit is 0. Other columns are ignored, and no rows give no rows.
     """
     of_text = text_function(documents.sparkSession, partial(_fingerprints, shingle_words=shingle_words), "long")
     prints = materialize(documents.select(document_key(documents).alias("key"), of_text("text").alias("node")))
@@ -70,9 +70,10 @@ def simhash_groups(
 def keep_one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """Exactly one row of `documents`, unchanged, for each group of `simhash_groups`: that with the smallest id."""
     key = spare_name(documents, "key")
-    chosen = groups.where("doc_id <=> component_id").groupBy("group").agg(F.min("key").alias(key))
-    kept = documents.withColumn(key, document_key(documents)).join(materialize(chosen.select(key)), key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    # As plain text the key has one type on both sides, so that both steps share a single shuffle of the documents.
+    chosen = groups.where("doc_id <=> component_id").groupBy("group").agg(F.min("key").cast("string").alias(key))
+    unrepeated = documents.withColumn(key, document_key(documents).cast("string")).dropDuplicates([key])
+    return unrepeated.join(materialize(chosen.select(key)), key).drop(key)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
