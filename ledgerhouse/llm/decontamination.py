@@ -39,9 +39,9 @@ def _positions(texts: DataFrame, *carried: Column | str) -> DataFrame:
     )
 
 
-def _window_hash(length: int) -> str:
-    """Positions past the text's end add nothing to the hash."""
-    return f"xxhash64({', '.join(f'get(hashes, start + {step})' for step in range(length))})"
+def _window_hash(most: int, length: str | int) -> str:
+    """SQL for the hash of `length` words from `start`, or of as many as the text has left. Nulls add nothing to it."""
+    return f"xxhash64({', '.join(f'if({step} < {length}, get(hashes, start + {step}), NULL)' for step in range(most))})"
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -49,16 +49,21 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
     return (
         _positions(benchmark, F.col("item_id").cast("string"))
         .where(f"start <= greatest(size(words) - {window}, 0)")
-        .selectExpr("item_id", f"{_window_hash(window)} AS window_hash", f"slice(words, start + 1, {window}) AS found")
-        .groupBy("window_hash", F.col("found").alias("window_words"))
+        .groupBy(
+            F.expr(f"{_window_hash(window, window)} AS window_hash"),
+            F.expr(f"slice(words, start + 1, {window}) AS window_words"),
+        )
         .agg(F.expr("array_sort(collect_set(item_id)) AS item_ids"))
     )
 
 
 def _scan(documents: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
     """The verified hits, each from `start` to `end`, and one row per document that is marked as its `head`."""
-    probes = _positions(documents, document_key(documents).alias("key")).selectExpr(
-        "key", "words", "start", f"posexplode(array({', '.join(map(_window_hash, lengths))})) AS (nth, probe)"
+    # One expression serves all lengths; one for each would make a method too large for the JVM to compile.
+    probes = (
+        _positions(documents, document_key(documents).alias("key"))
+        .select("*", F.posexplode(F.lit(lengths)).alias("nth", "length"))
+        .selectExpr("key", "words", "start", "nth", f"{_window_hash(max(lengths), 'length')} AS probe")
     )
     verified = F.expr("probe = window_hash AND slice(words, start + 1, size(window_words)) = window_words")
     return (
