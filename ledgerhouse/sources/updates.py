@@ -28,7 +28,9 @@ def stage_groups(table: Table, rows: DataFrame, groups: DataFrame) -> Staged:
 
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> None:
-    table.publish(stage_groups(table, rows, groups))
+    """Stage and publish. Without groups nothing is written, so the table keeps its version."""
+    if not groups.isEmpty():
+        table.publish(stage_groups(table, rows, groups))
 
 
 def upsert(table: Table, rows: DataFrame) -> None:
