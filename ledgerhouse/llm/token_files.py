@@ -93,6 +93,7 @@ class WordEncoder(TextEncoder):
         super().__init__(definition, end_id)
         self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self._cache_bytes = cache_bytes
+        self._parting: dict[str, bool] = {}
 
     @cached_property
     def _ends_word(self) -> np.ndarray:
@@ -101,6 +102,12 @@ class WordEncoder(TextEncoder):
         ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         return ends_word
 
+    def _parts_from_signs(self, letter: str) -> bool:
+        """False for a letter, such as İ, that the tokenizer makes a letter and a mark. Signs after it join the mark."""
+        if letter not in self._parting:
+            self._parting[letter] = np.array_equal(self._ids(f"{letter}."), self._ids(f"{letter} ."))
+        return self._parting[letter]
+
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
         """Marks of word ends tell plain words apart, if there is one for each. Else the tokenizer must track them."""
         words = pieces.to_numpy(zero_copy_only=False).tolist()
@@ -132,7 +139,9 @@ class WordEncoder(TextEncoder):
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         stems = pc.ascii_rtrim(coded.dictionary, _TRAILING_SIGNS)
-        is_plain = pc.utf8_is_alpha(stems)
+        last = pc.utf8_slice_codeunits(stems, -1).dictionary_encode()
+        parting = pa.array(map(self._parts_from_signs, last.dictionary.to_pylist()), pa.bool_())
+        is_plain = pc.and_(pc.utf8_is_alpha(stems), parting.take(last.indices))
         words = pc.if_else(is_plain, pc.ascii_lower(coded.dictionary), coded.dictionary)
         # Every word is cut in two: its letters and its signs if it is plain, else nothing and all of it.
         halves = np.repeat(_bounds(words), 2)[:-1]

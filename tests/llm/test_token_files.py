@@ -1,6 +1,7 @@
 """Token files hold exactly what the tokenizer gives for each whole text."""
 
 import os
+import unicodedata
 import zlib
 from pathlib import Path
 
@@ -45,6 +46,13 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, word_encoder, t
     assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_signs_after_a_letter_that_may_split_into_a_letter_and_a_mark(tokenizer, word_encoder):
+    letters = [letter for letter in map(chr, range(1 << 16)) if letter.isalpha() and unicodedata.decomposition(letter)]
+    texts = [f"a{letter}, {letter}?! {letter}" for letter in letters]
+    encoded = [np.frombuffer(ids, "<u2").tolist() for ids in word_encoder.encode(pa.array(texts))]
+    assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @pytest.mark.parametrize(
     ("name", "end_id", "dtype"), [(CORPUS_TOKENIZER, 1, "<u2"), ("byte_bpe_50k.json", 70_000, "<u4")]
 )
