@@ -6,6 +6,9 @@ nodes on the same sides of random hyperplanes. A list that holds nothing but lin
 
 When the links stop growing, their recall is audited against brute force on a sample. If it falls short, pools from
 new hyperplanes are added and the descent goes on. A pool of any size is split, never cut short.
+
+The audit cannot see links that are too rare for its sample, and more nodes take more hyperplanes, which part more
+close pairs. So the number of attempts also has a lower bound that grows with the nodes.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ logger = logging.getLogger(__name__)
 # Below any cosine: the floor of a list that has room.
 _NO_FLOOR = -2.0
 _ROWS_AT_ONCE = 2048
+# While the audit falls short, the least number of attempts may be made so many times over.
+_PATIENCE = 5
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,9 @@ class Descent:
     neighbours, max_neighbours: the size of a list at first, and the most that it doubles to.
     partitions: the sets of hyperplanes per attempt. Each cuts the nodes into pools of about half `max_pool`.
     max_rounds, min_gain: an attempt ends after so many rounds, or when one adds less than this share of links.
-    audit_queries, target_recall, max_attempts: the audit's sample, what it must find, and how often to try.
+    meeting_chance: how likely a pair at the threshold must be to have shared a cell before the audit may end it all.
+    audit_queries, target_recall: the audit's sample, and what it must find.
+    max_attempts: a fixed limit on the attempts. Without it the limit grows with the number of nodes.
     """
 
     threshold: float = 0.9
@@ -53,11 +60,21 @@ class Descent:
     max_pool: int = 512
     max_rounds: int = 8
     min_gain: float = 0.002
+    meeting_chance: float = 0.9
     audit_queries: int = 1024
     target_recall: float = 0.98
-    max_attempts: int = 5
+    max_attempts: int | None = None
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold <= 1 and 0 < self.meeting_chance < 1):
+            raise ValueError("the threshold and the meeting chance must lie between 0 and 1")
+
+    def least_attempts(self, planes: int) -> int:
+        """The attempts that `meeting_chance` takes. A random plane parts two vectors with a chance of angle / pi."""
+        same_cell = (1 - math.acos(self.threshold) / math.pi) ** planes
+        return math.ceil(-math.log1p(-self.meeting_chance) / (same_cell * self.partitions))
+
 
 def matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as rows of doubles."""
@@ -162,14 +179,16 @@ class NeighbourGraph:
         truth = self._audited_links()
         planes = math.ceil(math.log2(max(2, 2 * nodes.count() / descent.max_pool)))
         cut = partial(_hyperplane_cells, partitions=descent.partitions, planes=planes)
-        for attempt in range(descent.max_attempts):
+        least = descent.least_attempts(planes)
+        most = descent.max_attempts or _PATIENCE * least
+        for attempt in range(most):
             cells = map_batches(self._nodes, partial(cut, seed=(descent.seed, attempt)), "around long, node long")
             self._improve(store(cells).withColumn("fresh", F.lit(True)))
             self._descend()
             self.recall = self._recall(truth)
-            if self.recall >= descent.target_recall:
+            if attempt + 1 >= least and self.recall >= descent.target_recall:
                 return
-        logger.warning("audited recall is %.3f after %d attempts", self.recall, descent.max_attempts)
+        logger.warning("audited recall is %.3f after %d attempts, of at least %d needed", self.recall, most, least)
 
     def listed_links(self) -> DataFrame:
         """The links (node, other) that either end lists, once in each direction."""

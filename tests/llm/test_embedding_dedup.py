@@ -47,6 +47,14 @@ def test_the_descent_finds_what_the_first_pools_miss_and_the_audit_sees_it(spark
         assert least <= len(found) / len(true_links) <= most and least <= graph.recall <= most
 
 
+def test_links_that_the_audit_cannot_see_are_still_searched_for(spark):
+    axes = np.linalg.qr(np.random.default_rng(2).normal(size=(400, 64, 2))).Q
+    vectors = np.concatenate([axes @ [1, 0], axes @ [0.905, math.sqrt(1 - 0.905**2)]])
+    nodes = table(spark, "node long, vector array<double>", enumerate(vectors.tolist()))
+    graph = NeighbourGraph(nodes, Descent(partitions=3, max_pool=16, max_rounds=0, audit_queries=0))
+    assert graph.listed_links().count() >= 0.9 * links_of(vectors).sum()
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 0.0], [math.inf, 0.0]]
     rows = [
