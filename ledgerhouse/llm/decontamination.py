@@ -2,8 +2,8 @@
 
 Words are runs of ASCII letters, digits and any non-ASCII characters, with A-Z in lower case. A window is
 `window` consecutive words of an item, or all the words of a shorter item. Each position of each document is
-looked up by hash while the document is scanned, and a hit is verified word by word. Only hits are shuffled.
-Everything is built-in Spark SQL.
+looked up by hash while the document is scanned. The set holds nothing but hashes, so that it can hold many; the
+hits alone are then joined to the windows' words, which verifies them. Everything is built-in Spark SQL.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.corpus import document_key, read_table
+from ledgerhouse.operators.skew import splittable
 from ledgerhouse.sources.scratch import materialize
 
 WINDOW_WORDS = 13
@@ -22,6 +23,8 @@ WINDOW_WORDS = 13
 ONE_HIT_IN = 20
 MAX_BROADCAST_BYTES = 128 << 20
 
+# The most that one 64-bit key takes in a broadcast hash table: its row, and its share of the slots.
+_BYTES_PER_HASH = 88
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
@@ -44,39 +47,51 @@ def _window_hash(most: int, length: str | int) -> str:
     return f"xxhash64({', '.join(f'if({step} < {length}, get(hashes, start + {step}), NULL)' for step in range(most))})"
 
 
+def _passage(length: str | int) -> str:
+    """SQL for the words that `_window_hash` covers, one space apart."""
+    return f"array_join(slice(words, start + 1, {length}), ' ')"
+
+
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The distinct windows of `benchmark` (item_id, text): `window_hash`, `window_words` and the `item_ids`."""
+    """The distinct windows of `benchmark` (item_id, text): `window_hash`, its `passage` and the `item_ids`."""
     return (
         _positions(benchmark, F.col("item_id").cast("string"))
         .where(f"start <= greatest(size(words) - {window}, 0)")
         .groupBy(
             F.expr(f"{_window_hash(window, window)} AS window_hash"),
-            F.expr(f"slice(words, start + 1, {window}) AS window_words"),
+            F.expr(f"{_passage(window)} AS passage"),
         )
         .agg(F.expr("array_sort(collect_set(item_id)) AS item_ids"))
     )
 
 
-def _scan(documents: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
-    """The verified hits, each from `start` to `end`, and one row per document that is marked as its `head`."""
+def _scan(documents: DataFrame, hash_set: DataFrame, lengths: list[int]) -> DataFrame:
+    """Each `passage`, from `start` to `end`, whose hash is in the set, and per document a row marked as its `head`."""
     # One expression serves all lengths; one for each would make a method too large for the JVM to compile.
     probes = (
         _positions(documents, document_key(documents).alias("key"))
         .select("*", F.posexplode(F.lit(lengths)).alias("nth", "length"))
-        .selectExpr("key", "words", "start", "nth", f"{_window_hash(max(lengths), 'length')} AS probe")
+        .selectExpr("key", "words", "start", "nth", "length", f"{_window_hash(max(lengths), 'length')} AS probe")
     )
-    verified = F.expr("probe = window_hash AND slice(words, start + 1, size(window_words)) = window_words")
     return (
-        probes.join(F.broadcast(windows.select("window_hash", "window_words", "item_set")), verified, "left")
+        probes.join(F.broadcast(hash_set), F.expr("probe = window_hash"), "left")
         .selectExpr(
             "key",
             "size(words) AS n_words",
             "nth = 0 AND coalesce(start, 0) = 0 AS head",
             "start",
-            "start + size(window_words) AS end",
-            "item_set",
+            "least(start + length, size(words)) AS end",
+            "window_hash",
+            f"if(window_hash IS NULL, NULL, {_passage('length')}) AS passage",
         )
-        .where("head OR item_set IS NOT NULL")
+        .where("head OR window_hash IS NOT NULL")
+    )
+
+
+def _verified(scanned: DataFrame, windows: DataFrame) -> DataFrame:
+    """The scanned passages that equal a window word for word, with that window's `item_set`."""
+    return scanned.join(splittable(windows.drop("item_ids")), ["window_hash", "passage"]).select(
+        "key", "start", "end", "item_set"
     )
 
 
@@ -104,8 +119,8 @@ def find_contamination(
 ) -> DataFrame:
     """Per row of `documents`: `key`, `doc_id`, `n_words`, `n_hit`, word `spans`, `item_ids` and `contaminated`.
 
-    The windows are measured first. If they exceed `max_broadcast_bytes`, they are dealt into sets of that size
-    and the documents are scanned once for each.
+    The windows are counted first. If their hashes exceed `max_broadcast_bytes`, which by default takes one and a half
+    million, they are dealt into sets of that size and the documents are scanned once for each.
 
     A null or empty text, on either side, has no words. An item without an id hits but is not listed; items with
     one id are listed once. Repeated documents and documents without an id each get their row. An empty benchmark
@@ -114,18 +129,18 @@ def find_contamination(
     windows = materialize(
         benchmark_windows(benchmark, window).selectExpr("*", "unhex(md5(to_json(item_ids))) AS item_set")
     )
-    row_bytes = "96 + 16 * size(window_words) + octet_length(array_join(window_words, ''))"
-    size, lengths = windows.selectExpr(f"sum({row_bytes})", "collect_set(size(window_words))").first()
-    n_sets = (size or 0) // max_broadcast_bytes + 1
+    n_windows, lengths = windows.selectExpr("count(*)", "collect_set(size(split(passage, ' ')))").first()
+    n_sets = n_windows * _BYTES_PER_HASH // max_broadcast_bytes + 1
+    hashes = windows.select("window_hash").distinct()
     scans = [
-        materialize(_scan(documents, windows.where(f"pmod(window_hash, {n_sets}) = {nth}"), lengths or [window]))
+        materialize(_scan(documents, hashes.where(f"pmod(window_hash, {n_sets}) = {nth}"), lengths or [window]))
         for nth in range(n_sets)
     ]
-    hits = reduce(DataFrame.union, scans).where("item_set IS NOT NULL")
+    hits = materialize(_verified(reduce(DataFrame.union, scans), windows))
     items = (
         hits.select("key", "item_set")
         .distinct()
-        .join(windows.select("item_set", "item_ids").distinct(), "item_set")
+        .join(splittable(windows.select("item_set", "item_ids").distinct()), "item_set")
         .selectExpr("key", "explode(item_ids) AS item_id")
         .groupBy("key")
         .agg(F.expr("array_sort(collect_set(item_id)) AS item_ids"))

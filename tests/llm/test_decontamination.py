@@ -32,7 +32,7 @@ def by_search(doc_id, text):
     return doc_id, len(words), len(hit), tuple(sorted(items)), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 2000])
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 2000, 600])
 def test_findings_equal_a_plain_search(spark, max_broadcast_bytes):
     words = ITEM.split()
     texts = [
@@ -64,6 +64,13 @@ def test_documents_or_spans_are_removed_and_all_else_stays(spark):
     assert_rows(cut.select("doc_id", "text"), [(1, f"(Keep) {filler} "), (2, "* "), *rows[2:]])
 
 
+def test_a_hit_whose_words_differ_is_no_hit(spark, monkeypatch):
+    monkeypatch.setattr("ledgerhouse.llm.decontamination._window_hash", lambda most, length: "pmod(word_hash, 2)")
+    rows = [(1, f"{prose(6, 30)} two words"), (2, prose(7, 30))]
+    found = find_contamination(documents_of(spark, rows), benchmark_of(spark, ITEMS))
+    assert_rows(found.select("doc_id", "n_words", "n_hit"), [(1, 32, 2), (2, 30, 0)])
+
+
 def test_empty_tables(spark):
     documents = documents_of(spark, [(1, ITEM)])
     assert_rows(find_contamination(documents, benchmark_of(spark, [])).select("n_words", "n_hit"), [(20, 0)])
