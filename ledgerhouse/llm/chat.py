@@ -72,11 +72,10 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_par
 
     A null role or text is empty. A null turn comes first, ties are ordered by role and text, and repeated rows are
     repeated turns. Rows without a `conv_id` are one conversation. No text is shortened, other columns are ignored,
-    and no rows give no rows.
+    and no rows give no rows. Broken UTF-8 becomes U+FFFD.
     """
-    rows = turns.selectExpr(
-        "struct(bigint(conv_id) AS conv_id) AS chat", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
-    )
+    said = (f"coalesce(make_valid_utf8({name}), '') AS {name}" for name in ("role", "text"))
+    rows = turns.selectExpr("struct(bigint(conv_id) AS conv_id) AS chat", "turn", *said)
     sizes = rows.groupBy("chat").agg(F.expr("count(*) AS n_turns"))
     parts = (
         with_running_totals_per_key(rows, "chat", ["turn", "role", "text"], {"position": "1"})

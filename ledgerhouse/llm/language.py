@@ -159,8 +159,8 @@ def train_language_model(
     The model takes about 25 bytes per sampled character and goes to every executor, so more languages than
     `max_total_chars` allows are refused.
     """
-    texts = labelled.where("lang IS NOT NULL AND text != ''").select(
-        F.col("lang").cast("string"), "text", F.ceil(F.length("text") / PASSAGE_CHARS).cast("int").alias("n_passages")
+    texts = labelled.where("lang IS NOT NULL AND text != ''").selectExpr(
+        "make_valid_utf8(string(lang)) AS lang", "text", f"int(ceil(length(text) / {PASSAGE_CHARS})) AS n_passages"
     )
     most_languages, wanted = max_total_chars // sample_chars, max(1, sample_chars // PASSAGE_CHARS)
     totals = texts.groupBy("lang").agg(F.sum("n_passages")).limit(most_languages + 1).collect()
@@ -176,6 +176,7 @@ def train_language_model(
         texts.select("*", rates[F.col("lang")].alias("rate"), F.xxhash64(F.lit(seed), "text").alias("text_draw"))
         .selectExpr("*", "explode(array(text_draw)) AS draw")
         .selectExpr("lang", f"explode(transform({drawn}, n -> substr(text, n * {PASSAGE_CHARS} + 1, {PASSAGE_CHARS})))")
+        .withColumn("col", F.make_valid_utf8("col"))
         .distinct()
         .repartition(len(totals), "lang")
         .groupBy("lang")

@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ledgerhouse.llm.chat import chatml, format_conversations
 from ledgerhouse.llm.corpus import document_key, read_table
 from ledgerhouse.llm.decontamination import benchmark_overlap
+from ledgerhouse.llm.language import train_language_model
 from ledgerhouse.llm.mixing import Mixture, Recipe, source_mixture
 from ledgerhouse.llm.pii import personal_data_report, redact_personal_data
 from ledgerhouse.llm.simhash import keep_one_per_group
@@ -55,3 +57,6 @@ def test_broken_utf8_is_replaced_and_stops_nothing(spark):
     # Deliberately corrupted text, made up for the test.
     broken = spark.sql("SELECT concat(string(x'ff'), ' a@b.cd') AS text")
     assert_rows(redact_personal_data(broken), [("\N{REPLACEMENT CHARACTER} [EMAIL]",)])
+    assert train_language_model(broken.selectExpr("text", "'en' AS lang")).languages == ("en",)
+    turns = broken.selectExpr("1 AS conv_id", "0 AS turn", "'user' AS role", "text")
+    assert "\N{REPLACEMENT CHARACTER} a@b.cd" in format_conversations(turns, chatml()).first().text
