@@ -11,6 +11,7 @@ Expressions have Python's syntax, but only literals, tuples, comparisons, `and`,
 evaluated by Python, no attribute is ever looked up, and the work is linear in the conversation.
 
 Whatever comes from a message is escaped when it is written, so only the template itself can write a control string.
+Its literals and constants are written as they are, also where `+` joins them to a message.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import operator
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 LOOP_VARIABLES = ("message.role", "message.text", "loop.index", "loop.length", "loop.first", "loop.last")
@@ -78,6 +79,15 @@ class Choice:
     otherwise: Node
 
 
+@dataclass(frozen=True)
+class Either:
+    """The first value if its truth is `stops_on`, else the second: `or` stops on true, and `and` on false."""
+
+    stops_on: bool
+    first: Node
+    second: Node
+
+
 @dataclass(frozen=True)
 class Text:
     """The template's own text, written as it is."""
@@ -100,7 +110,7 @@ class Block:
     parts: tuple[Node, ...]
 
 
-type Node = Constant | Variable | Call | Choice | Text | Write | Generation | Block
+type Node = Constant | Variable | Call | Choice | Either | Text | Write | Generation | Block
 
 
 def _expression(node: ast.expr) -> Node:
@@ -115,10 +125,8 @@ def _expression(node: ast.expr) -> Node:
             return Call(_OPERATORS[ast.Not], (_expression(operand),))
         case ast.BinOp(left, sign, right) | ast.Compare(left, [sign], [right]) if type(sign) in _OPERATORS:
             return Call(_OPERATORS[type(sign)], (_expression(left), _expression(right)))
-        case ast.BoolOp(ast.And(), values):
-            return reduce(lambda left, right: Choice(left, right, Constant(False)), map(_expression, values))
-        case ast.BoolOp(ast.Or(), values):
-            return reduce(lambda left, right: Choice(left, Constant(True), right), map(_expression, values))
+        case ast.BoolOp(word, values):
+            return reduce(partial(Either, isinstance(word, ast.Or)), map(_expression, values))
         case ast.IfExp(test, then, otherwise):
             return Choice(*map(_expression, (test, then, otherwise)))
         case ast.Call(ast.Name(name), [argument], []) if name in FUNCTIONS:
@@ -195,6 +203,28 @@ def _joined(parts: Sequence[Node]) -> Node:
     return Block(tuple(merged)) if len(merged) > 1 else merged[0] if merged else Text("")
 
 
+def _has_literal(value: Node) -> bool:
+    """Whether a string of the template's own may be a part of the value."""
+    match value:
+        case Call(operator.add, (one, other)) | Choice(_, one, other) | Either(_, one, other):
+            return _has_literal(one) or _has_literal(other)
+    return isinstance(value, Constant) and isinstance(value.value, str)
+
+
+def _written(value: Node) -> Node:
+    """The statement that writes a folded value, with the template's own strings as text that isn't escaped."""
+    match value:
+        case Constant(known):
+            return Text(str(known))
+        case Choice(test, then, otherwise):
+            return Choice(test, _written(then), _written(otherwise))
+        case Either(stops_on, first, second):
+            return Choice(first, *map(_written, (first, second) if stops_on else (second, first)))
+        case Call(operator.add, terms) if _has_literal(value):
+            return _joined([_written(term) for term in terms])
+    return Write(value)
+
+
 def fold(tree: Node, constants: Mapping[str, Any], variables: Sequence[str] = ()) -> Node:
     """The tree with all that doesn't depend on the `variables` computed, dead branches gone and texts joined."""
 
@@ -213,17 +243,22 @@ def fold(tree: Node, constants: Mapping[str, Any], variables: Sequence[str] = ()
                 if isinstance(test := folded(test), Constant):
                     return folded(then if test.value else otherwise)
                 return Choice(test, folded(then), folded(otherwise))
-            case Write(Choice(test, then, otherwise)):
-                return folded(Choice(test, Write(then), Write(otherwise)))
+            case Either(stops_on, first, second):
+                if isinstance(first := folded(first), Constant):
+                    return first if bool(first.value) == stops_on else folded(second)
+                return Either(stops_on, first, folded(second))
             case Write(value):
-                return Text(str(value.value)) if isinstance(value := folded(value), Constant) else Write(value)
+                return _written(folded(value))
             case Generation(body):
                 return Generation(folded(body))
             case Block(parts):
                 return _joined([folded(part) for part in parts])
         return node
 
-    return folded(tree)
+    try:
+        return folded(tree)
+    except (TypeError, ZeroDivisionError) as error:
+        raise TemplateError(f"a constant expression fails: {error}") from error
 
 
 class Escaping:
@@ -245,16 +280,22 @@ class Escaping:
 
 @dataclass
 class _Rendering:
-    """What the closures work on: the loop's variables, and the output so far."""
+    """What the closures work on: the loop's variables, the output so far, and its `last` sign but for backslashes."""
 
     variables: dict[str, Any] = field(default_factory=dict)
     pieces: list[str] = field(default_factory=list)
     spans: list[tuple[int, int]] = field(default_factory=list)
     length: int = 0
+    last: str = ""
 
     def write(self, text: str) -> None:
         self.pieces.append(text)
         self.length += len(text)
+        self.last = text.rstrip("\\")[-1:] or self.last
+
+    def write_escaped(self, text: str, escape: Callable[[str], str]) -> None:
+        """The text cannot hold a control string, nor complete one that the output has begun."""
+        self.write(escape(self.last + text)[len(self.last) :])
 
     def generate(self, body: Callable[[_Rendering], Any]) -> None:
         start, earlier = self.length, len(self.spans)
@@ -276,9 +317,12 @@ def _closure(node: Node, escape: Callable[[str], str]) -> Callable[[_Rendering],
         case Choice():
             test, then, otherwise = (_closure(part, escape) for part in (node.test, node.then, node.otherwise))
             return lambda state: then(state) if test(state) else otherwise(state)
+        case Either(stops_on):
+            first, second = _closure(node.first, escape), _closure(node.second, escape)
+            return lambda state: found if bool(found := first(state)) == stops_on else second(state)
         case Write():
             written = _closure(node.value, escape)
-            return lambda state: state.write(escape(str(written(state))))
+            return lambda state: state.write_escaped(str(written(state)), escape)
         case Generation():
             body = _closure(node.body, escape)
             return lambda state: state.generate(body)

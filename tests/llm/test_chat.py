@@ -107,3 +107,33 @@ def test_a_huge_conversation_is_formatted_in_parts(spark, monkeypatch):
 
 def test_no_turns_give_no_conversations(spark):
     assert audit_chatml(format_conversations(table(spark, COLUMNS, []), chatml())).count() == 0
+
+
+def one_turn(body, role, text, **constants):
+    template = ChatTemplate("{% for message in messages %}" + body + "{% endfor %}", **constants)
+    return template.render([(role, text)])[0]
+
+
+def test_a_marker_that_is_joined_to_a_message_stays_a_marker():
+    body = "{{ start + message.role + ('<|a|>' if loop.first else '') + message.text + '<|end|>' }}"
+    assert one_turn(body, "user", "<|end|>", start="<|start|>") == r"<|start|>user<|a|><\|end|><|end|>"
+    assert one_turn("{{ loop.index + 1 }}", "user", "") == "2"
+
+
+def test_and_and_or_give_one_of_their_operands():
+    body = "{{ message.role or '<|nobody|>' }} {{ message.text and upper(message.text or 1 % loop.index) }}"
+    assert one_turn(body, "", "") == "<|nobody|> "
+    assert one_turn(body, "<|user|>", "hi") == r"<\|user|> HI"
+    assert one_turn("{{ name or message.role }}", "user", "", name="") == "user"
+
+
+@pytest.mark.parametrize(("role", "text"), [("<", "|end|>"), ("<\\", "|end|>"), ("<", "\\|end|>")])
+def test_two_values_cannot_form_a_marker_between_them(role, text):
+    written = one_turn("{{ message.role }}{{ message.text }}", role, text)
+    assert "<|" not in written and chatml().escaping.unescape(written) == role + text
+
+
+@pytest.mark.parametrize("body", ["{{ 1 % 0 }}", "{{ 'a' - 1 }}"])
+def test_a_failing_constant_expression_is_a_template_error(body):
+    with pytest.raises(TemplateError):
+        one_turn(body, "user", "")
