@@ -110,8 +110,7 @@ def test_no_turns_give_no_conversations(spark):
 
 
 def one_turn(body, role, text, **constants):
-    template = ChatTemplate("{% for message in messages %}" + body + "{% endfor %}", **constants)
-    return template.render([(role, text)])[0]
+    return ChatTemplate(in_loop(body), **constants).render([(role, text)])[0]
 
 
 def test_a_marker_that_is_joined_to_a_message_stays_a_marker():
