@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerhouse.marts.lookups import valued_postings
 from ledgerhouse.operators.ordering import with_running_totals
@@ -21,8 +20,8 @@ def audit_sample(spark: SparkSession, data_dir: str, interval: int = SAMPLING_IN
     """
     valued = valued_postings(Books.from_folder(spark, data_dir), sides=["credit"])
     population = materialize(valued.where("credit_amount_rub > 0").select(*POSTINGS.columns, "credit_amount_rub"))
-    order = [F.asc_nulls_last(name) for name in POSTINGS.columns]
-    items = with_running_totals(population, [], order, {"item_no": "1", "total": "credit_amount_rub"})
+    nulls_last = [term for name in POSTINGS.columns for term in (f"isnull({name})", name)]
+    items = with_running_totals(population, [], nulls_last, {"item_no": "1", "total": "credit_amount_rub"})
 
     def points_up_to(total: str) -> str:
         return f"floor({total}) DIV {int(interval)}"

@@ -19,6 +19,8 @@ from ledgerhouse.sources.scratch import materialize
 _POSITION_BITS = 33
 # A key with no more rows than this is never worth slicing.
 MIN_HOT_ROWS = 50_000
+# The share of the keys that places the cuts between slices. It decides how even they are, never a result.
+_CUT_SAMPLE = 0.01
 
 
 def with_row_number(rows: DataFrame, order_by: Sequence[str | Column], name: str) -> DataFrame:
@@ -43,25 +45,40 @@ def _slice_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _with_slice(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Add `_slice`, which rises with the order, by a binary search among the cuts. No row of the table is moved."""
+    n_slices = _slice_count(rows)
+    key = f"struct({', '.join(order_by)}, spark_partition_id()) AS _key"
+    sample = materialize(rows.selectExpr(key).sample(_CUT_SAMPLE, seed=0))
+    ranges = sample.repartitionByRange(n_slices, "_key").selectExpr("_key", "spark_partition_id() AS _range")
+    cuts = materialize(ranges.groupBy("_range").agg(F.max("_key").alias("_cut")))
+    ordered_cuts = cuts.selectExpr(f"slice(sort_array(collect_list(_cut)), 1, {n_slices - 1})").scalar()
+
+    placed, number = rows.selectExpr("*", key, "0 AS _slice"), F.col("_slice")
+    for step in (1 << bit for bit in reversed(range((n_slices - 1).bit_length()))):
+        is_beyond = F.get(ordered_cuts, number + (step - 1)) < F.col("_key")
+        placed = placed.withColumn("_slice", number + F.when(is_beyond, step).otherwise(0))
+    return placed.drop("_key")
+
+
 def _running_sums(totals: Mapping[str, str], window: WindowSpec) -> list[Column]:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return [F.sum(F.expr(term)).over(so_far).alias(name) for name, term in totals.items()]
 
 
 def with_running_totals(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column], totals: Mapping[str, str]
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], totals: Mapping[str, str]
 ) -> DataFrame:
     """Add running sums, up to and including each row, within each of a few large groups or over all rows.
 
-    `totals` maps each new column to the SQL expression, never null, that it sums. Rows that tie in `order_by`
-    come in any order, and even a huge run of them is spread over slices by the partition that they came from.
+    `order_by` are SQL expressions, all rising with nulls first. `totals` maps each new column to the expression,
+    never null, that it sums. Rows that tie come in any order, and even a huge run of them is spread over slices by
+    the partition that they came from. The rows are read twice and shuffled once.
     """
-    in_slice = Window.partitionBy(*group_by, "_slice").orderBy(*order_by)
+    in_slice = Window.partitionBy(*group_by, "_slice").orderBy(*map(F.expr, order_by))
     ends_group = F.lead(F.lit(False), default=True).over(in_slice)
     sliced = materialize(
-        rows.selectExpr("*", "spark_partition_id() AS _origin")
-        .repartitionByRange(*group_by, *order_by, "_origin")
-        .selectExpr(*rows.columns, "spark_partition_id() AS _slice")
+        _with_slice(rows, [*group_by, *order_by])
         .repartitionById(_slice_count(rows), "_slice")
         .select("*", *_running_sums(totals, in_slice), ends_group.alias("_ends_group"))
     )
@@ -87,14 +104,14 @@ def with_running_totals(
 
 
 def with_running_totals_per_key(
-    rows: DataFrame, key: str, order_by: Sequence[str | Column], totals: Mapping[str, str]
+    rows: DataFrame, key: str, order_by: Sequence[str], totals: Mapping[str, str]
 ) -> DataFrame:
     """Like `with_running_totals`, for many keys of which few are hot. The others take a plain, cheaper window."""
     sizes = rows.groupBy(key).count()
     half_a_slice = sizes.selectExpr(f"sum(count) / {2 * _slice_count(rows)}").scalar()
     # At most two keys per shuffle partition can be this large.
     hot_keys = F.broadcast(materialize(sizes.where(F.col("count") > F.greatest(half_a_slice, F.lit(MIN_HOT_ROWS)))))
-    plain_sums = _running_sums(totals, Window.partitionBy(key).orderBy(*order_by))
+    plain_sums = _running_sums(totals, Window.partitionBy(key).orderBy(*map(F.expr, order_by)))
     if hot_keys.isEmpty():
         return rows.select("*", *plain_sums)
     hot = with_running_totals(rows.join(hot_keys, key, "left_semi"), [key], order_by, totals)

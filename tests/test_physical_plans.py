@@ -4,12 +4,14 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerhouse.analytics.turnover_reports import top_accounts_by_turnover
 from ledgerhouse.ingest.quality import lost_number_cells
 from ledgerhouse.marts.trial_balance import corrected_form_101
 from ledgerhouse.marts.turnover import standard_turnover
+from ledgerhouse.operators.ordering import with_running_totals
 from ledgerhouse.operators.skew import regroupable
 from ledgerhouse.operators.versions import ACCOUNT_HISTORY, join_in_force
 from ledgerhouse.periods import FIRST_QUARTER, OPENING_DATE
@@ -43,6 +45,24 @@ def test_a_hot_account_is_split_when_the_master_is_too_large_to_broadcast(spark)
         assert "skew=true" in final_plan(regroupable(joined, "account_rk").groupBy("account_rk").sum("amount"))
 
 
+def test_running_totals_shuffle_the_rows_once_into_even_slices(spark, monkeypatch):
+    steps, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        steps.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    rows = spark.range(0, 40_000, 1, 16).selectExpr("if(id % 2 = 0, NULL, hash(id)) AS value")
+    numbered = with_running_totals(rows, [], ["isnull(value)", "value"], {"number": "1"})
+    ties = numbered.where("value IS NULL").selectExpr("min(number)", "max(number)", "count(DISTINCT number)")
+    assert tuple(ties.first()) == (20_001, 40_000, 20_000)
+    # Only the cuts meet in a single partition.
+    exchanges = set(re.findall(r"Exchange (\w+)", executed_plan(steps[-1])))
+    assert exchanges - {"SinglePartition"} == {"shufflepartitionidpassthrough"}
+    assert max(size for _, size in steps[-1].groupBy("_slice").count().collect()) < 40_000 / 5
+
+
 def test_one_day_of_turnover_pushes_its_date_into_a_single_scan(spark, data_dir):
     plan = final_plan(standard_turnover(Books.from_folder(spark, data_dir), [date(2018, 1, 9)]))
     (scan,) = re.findall(r"FileScan parquet \[oper_date.*", plan)
