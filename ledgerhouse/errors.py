@@ -31,3 +31,7 @@ class ConstraintBroken(ImportRefused):
 
 class TransferIncomplete(DataError):
     """A database did not end up with exactly the rows that were sent to it."""
+
+
+class RecallTooLow(DataError):
+    """An approximate search missed too many of the links that its audit found by brute force."""

@@ -7,7 +7,6 @@ each other, so only the *rim* needs comparing.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -15,19 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhouse.errors import RecallTooLow
 from ledgerhouse.llm.components import label_components
 from ledgerhouse.llm.corpus import read_table
-from ledgerhouse.llm.nn_descent import Descent, NeighbourGraph, cosines, each_pool, in_pools
+from ledgerhouse.llm.nn_descent import Descent, NeighbourGraph, cosines, dot, each_pool, in_pools, with_cores
 from ledgerhouse.llm.runtime import map_batches, store
 from ledgerhouse.operators.skew import regroupable, splittable
 
-# Far more than rounding can move a cosine.
-_CORE_MARGIN = 1e-9
-
-
-def _dot(left: str, right: str) -> str:
-    return f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * y), 0D, (total, term) -> total + term)"
-
 
 def _count_in_blocks(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for pool in each_pool(batches):
@@ -38,16 +31,7 @@ def _count_in_blocks(batches: Iterator[pa.RecordBatch], threshold: float) -> Ite
 
 def _crowd_links(crowds: DataFrame, descent: Descent) -> DataFrame:
     """Rows (node, linked) that add up to the exact number of other nodes' vectors that each member links to."""
-    centres = (
-        crowds.selectExpr("leader", "norm", "posexplode(vector) AS (axis, value)")
-        .groupBy("leader", "axis")
-        .agg(F.expr("sum(value / norm) AS total"))
-        .groupBy("leader")
-        .agg(F.expr("sort_array(collect_list(struct(axis, total))).total AS centre"))
-    )
-    near_centre = math.sqrt((1 + descent.threshold) / 2) + _CORE_MARGIN
-    in_core = f"{_dot('vector', 'centre')} > {near_centre}D * norm * sqrt({_dot('centre', 'centre')})"
-    members = store(crowds.join(splittable(centres), "leader").withColumn("in_core", F.expr(in_core)).drop("centre"))
+    members = store(with_cores(crowds, ["leader"], descent.threshold))
     sizes = members.groupBy("leader").agg(
         F.expr(f"ceil(count_if(NOT in_core) / {descent.max_pool}) AS rim_blocks"),
         F.expr(f"ceil(count_if(in_core) / {descent.max_pool}) AS core_blocks"),
@@ -75,17 +59,21 @@ def embedding_groups(embeddings: DataFrame, descent: Descent = Descent()) -> Dat
     A vector that is null, empty or zero, or has a null or non-finite component or length, links with nothing.
     Vectors of different lengths never link. Repeated rows are copies like any others. A row without an id links too,
     and is kept only if no row of its component has one. Other columns are ignored, and no rows give no rows.
+
+    Raises `RecallTooLow` if the search ends with an audited recall below `descent.min_recall`.
     """
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector")
     nodes = store(
         rows.groupBy("vector")
         .agg(F.expr("count(*) AS copies"), F.expr("min(vec_id) AS first_id"))
-        .selectExpr("*", f"sqrt({_dot('vector', 'vector')}) AS norm")
+        .selectExpr("*", f"sqrt({dot('vector', 'vector')}) AS norm")
         .where("norm > 0 AND norm < double('infinity')")
         .sortWithinPartitions("first_id")
         .withColumn("node", F.monotonically_increasing_id())
     )
     graph = NeighbourGraph(nodes, descent)
+    if graph.recall < descent.min_recall:
+        raise RecallTooLow(f"the audited recall is {graph.recall:.3f}, below {descent.min_recall}; allow more attempts")
     grouped = store(nodes.join(label_components(nodes.select("node", "first_id"), graph.spanning_links()), "node"))
 
     saturated = graph.lists.where(F.col("n_links") >= descent.max_neighbours).join(grouped, "node")

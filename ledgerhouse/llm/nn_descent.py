@@ -5,7 +5,10 @@ that it lists or that list it, and offers each member the best of the others. Th
 nodes on the same sides of random hyperplanes. A list that holds nothing but links is saturated, and doubles.
 
 When the links stop growing, their recall is audited against brute force on a sample. If it falls short, pools from
-new hyperplanes are added and the descent goes on. A pool of any size is split, never cut short.
+new hyperplanes are added and the descent goes on.
+
+A pool that is too large for one task is dealt into blocks, which are compared block against block. Only the blocks of
+its *core*, the members within half the threshold's angle of its centre, need not meet: those are all linked anyway.
 
 The audit cannot see links that are too rare for its sample, and more nodes take more hyperplanes, which part more
 close pairs. So the number of attempts also has a lower bound that grows with the nodes.
@@ -35,6 +38,8 @@ logger = logging.getLogger(__name__)
 
 # Below any cosine: the floor of a list that has room.
 _NO_FLOOR = -2.0
+# Far more than rounding can move a cosine.
+_CORE_MARGIN = 1e-9
 _ROWS_AT_ONCE = 2048
 # While the audit falls short, the least number of attempts may be made so many times over.
 _PATIENCE = 5
@@ -47,9 +52,11 @@ class Descent:
     threshold: the cosine from which two vectors are linked.
     neighbours, max_neighbours: the size of a list at first, and the most that it doubles to.
     partitions: the sets of hyperplanes per attempt. Each cuts the nodes into pools of about half `max_pool`.
+    max_pool: the size of a block. A task compares two blocks at a time, however large their pool is.
     max_rounds, min_gain: an attempt ends after so many rounds, or when one adds less than this share of links.
     meeting_chance: how likely a pair at the threshold must be to have shared a cell before the audit may end it all.
     audit_queries, target_recall: the audit's sample, and what it must find.
+    min_recall: the audited recall below which the graph is unfit for use.
     max_attempts: a fixed limit on the attempts. Without it the limit grows with the number of nodes.
     """
 
@@ -63,6 +70,7 @@ class Descent:
     meeting_chance: float = 0.9
     audit_queries: int = 1024
     target_recall: float = 0.98
+    min_recall: float = 0.9
     max_attempts: int | None = None
     seed: int = 0
 
@@ -122,6 +130,52 @@ def in_pools(members: DataFrame) -> DataFrame:
     return members.repartition("pool").sortWithinPartitions("pool", F.size("vector"), "node")
 
 
+def dot(left: str, right: str) -> str:
+    return f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * y), 0D, (total, term) -> total + term)"
+
+
+def with_cores(members: DataFrame, group: list[str], threshold: float) -> DataFrame:
+    """Add `in_core` to rows with a `vector` and its `norm`. Any two members of a group's core are linked."""
+    centres = (
+        members.selectExpr(*group, "norm", "posexplode(vector) AS (axis, value)")
+        .groupBy(*group, "axis")
+        .agg(F.expr("sum(value / norm) AS total"))
+        .groupBy(*group)
+        .agg(F.expr("sort_array(collect_list(struct(axis, total))).total AS centre"))
+    )
+    near_centre = math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
+    in_core = f"{dot('vector', 'centre')} > {near_centre}D * norm * sqrt({dot('centre', 'centre')})"
+    return members.join(splittable(centres), group).withColumn("in_core", F.expr(in_core)).drop("centre")
+
+
+def _block_pairs(members: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame]:
+    """For large pools (around, node, vector): pools (pool, node) of two blocks each, and ties (a, b) within the cores.
+
+    Any two members of a large pool either meet in one of these pools, or are both in its core.
+    """
+    group = ["around", "length"]
+    members = store(members.selectExpr("*", "size(vector) AS length", f"sqrt({dot('vector', 'vector')}) AS norm"))
+    members = store(with_cores(members, group, descent.threshold).select(*group, "node", "in_core"))
+    # A core is only dealt into blocks that can saturate a list on their own.
+    core_block = max(descent.max_pool, 2 * descent.max_neighbours)
+    sizes = members.groupBy(*group).agg(
+        F.expr(f"ceil(count_if(NOT in_core) / {descent.max_pool}) AS rim_blocks"),
+        F.expr(f"ceil(count_if(in_core) / {core_block}) AS core_blocks"),
+        F.expr("min(if(in_core, node, NULL)) AS core_root"),
+    )
+    members = members.join(splittable(sizes), group)
+    draw = "xxhash64(around, node)"
+    block = f"if(in_core, rim_blocks + pmod({draw}, core_blocks), pmod({draw}, rim_blocks))"
+    others = "array_remove(sequence(0L, rim_blocks + if(in_core, 0, core_blocks) - 1), block)"
+    opponents = f"if(rim_blocks = 0 OR rim_blocks + core_blocks = 1, array(block), {others})"
+    pools = (
+        members.withColumn("block", F.expr(block))
+        .selectExpr("around", "node", "block", f"explode({opponents}) AS against")
+        .selectExpr("xxhash64(around, least(block, against), greatest(block, against)) AS pool", "node")
+    )
+    return pools, members.where("in_core AND node != core_root").selectExpr("core_root AS a", "node AS b")
+
+
 def _hyperplane_cells(batches: Iterator[pa.RecordBatch], partitions: int, planes: int, seed: tuple[int, ...]):
     for nodes, vectors in _by_length(batches):
         normals = np.random.default_rng([*seed, vectors.shape[1]]).normal(size=(partitions, vectors.shape[1], planes))
@@ -215,19 +269,19 @@ class NeighbourGraph:
     def _improve(self, members: DataFrame) -> None:
         """Compare the nodes `around` each centre, unless none of them is `fresh` there, and update the lists."""
         descent = self._descent
-        pieces = (
-            members.groupBy("around")
-            .agg(F.expr(f"ceil(count(*) / {descent.max_pool}) AS n_pieces"), F.expr("max(fresh) AS changed"))
-            .where("changed")
-        )
+        sizes = members.groupBy("around").agg(F.expr("count(*) AS size"), F.expr("max(fresh) AS changed"))
+        sized = members.join(splittable(sizes.where("changed")), "around")
+        members = store(sized.selectExpr("around", "node", f"size > {2 * descent.max_pool} AS large"))
+        pools, large = members.where("NOT large").selectExpr("xxhash64(around) AS pool", "node"), members.where("large")
+        if not large.isEmpty():
+            block_pairs, core_ties = _block_pairs(large.join(splittable(self._nodes), "node"), descent)
+            # Spread before the vectors are joined on, as a few members can make many rows.
+            pools = pools.union(block_pairs.repartition("pool"))
+            self._ties.append(core_ties)
         floors = self.lists.selectExpr(
             "node", "capacity", f"coalesce(get(neighbours, capacity - 1).cosine, {_NO_FLOOR}D) AS floor"
         )
-        pools = (
-            members.join(splittable(pieces), "around")
-            .selectExpr("xxhash64(around, pmod(xxhash64(around, node), n_pieces)) AS pool", "node")
-            .join(splittable(self._nodes.join(floors, "node")), "node")
-        )
+        pools = pools.join(splittable(self._nodes.join(floors, "node")), "node")
         compare = partial(_offers, threshold=descent.threshold)
         offers = store(map_batches(in_pools(pools), compare, "node long, other long, cosine double"))
         self._ties.append(offers.where("cosine IS NULL").selectExpr("node AS a", "other AS b"))

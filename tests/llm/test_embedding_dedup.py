@@ -3,7 +3,9 @@
 import math
 
 import numpy as np
+import pytest
 
+from ledgerhouse import errors
 from ledgerhouse.llm.embedding_dedup import embedding_groups
 from ledgerhouse.llm.nn_descent import Descent, NeighbourGraph
 from tests.llm.support import groups_of, table
@@ -55,6 +57,23 @@ def test_links_that_the_audit_cannot_see_are_still_searched_for(spark):
     assert graph.listed_links().count() >= 0.9 * links_of(vectors).sum()
 
 
+def test_pairs_in_a_dense_region_far_larger_than_a_block_are_all_compared(spark):
+    # One topic at a mutual cosine of 0.85, in which 100 of 300 vectors have a near copy.
+    axes = np.linalg.qr(np.random.default_rng(3).normal(size=(401, 401))).Q
+    topic = math.sqrt(0.85) * axes[0] + math.sqrt(0.15) * axes[1:301]
+    vectors = np.concatenate([topic, topic[:100] + 0.01 * axes[301:]])
+    nodes = table(spark, "node long, vector array<double>", enumerate(vectors.tolist()))
+    graph = NeighbourGraph(nodes, Descent(partitions=3, max_pool=16, max_rounds=0, max_attempts=1))
+    found = set(map(tuple, graph.listed_links().collect()))
+    assert len(found) == 200 and found == set(map(tuple, np.argwhere(links_of(vectors)).tolist()))
+
+
+def test_a_search_that_misses_too_much_gives_no_result(spark):
+    embeddings = table(spark, COLUMNS, enumerate(np.random.default_rng(1).normal(size=(1000, 5)).tolist()))
+    with pytest.raises(errors.RecallTooLow):
+        embedding_groups(embeddings, Descent(partitions=1, max_pool=32, max_rounds=0, max_attempts=1))
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 0.0], [math.inf, 0.0]]
     rows = [
