@@ -60,7 +60,7 @@ def embedding_groups(embeddings: DataFrame, descent: Descent = Descent()) -> Dat
     Vectors of different lengths never link. Repeated rows are copies like any others. A row without an id links too,
     and is kept only if no row of its component has one. Other columns are ignored, and no rows give no rows.
 
-    Raises `RecallTooLow` if the search ends with an audited recall below `descent.min_recall`.
+    The audited recall is null if no link was audited. One below `descent.min_recall` raises `RecallTooLow`.
     """
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector")
     nodes = store(
@@ -72,7 +72,7 @@ def embedding_groups(embeddings: DataFrame, descent: Descent = Descent()) -> Dat
         .withColumn("node", F.monotonically_increasing_id())
     )
     graph = NeighbourGraph(nodes, descent)
-    if graph.recall < descent.min_recall:
+    if graph.recall is not None and graph.recall < descent.min_recall:
         raise RecallTooLow(f"the audited recall is {graph.recall:.3f}, below {descent.min_recall}; allow more attempts")
     grouped = store(nodes.join(label_components(nodes.select("node", "first_id"), graph.spanning_links()), "node"))
 
@@ -91,7 +91,8 @@ def embedding_groups(embeddings: DataFrame, descent: Descent = Descent()) -> Dat
     return (
         rows.join(results, "vector", "left")
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id")
-        .selectExpr("*", "vec_id <=> component_id AS kept", f"{graph.recall}D AS audited_recall")
+        .selectExpr("*", "vec_id <=> component_id AS kept")
+        .withColumn("audited_recall", F.lit(graph.recall).cast("double"))
     )
 
 

@@ -5,13 +5,15 @@ that it lists or that list it, and offers each member the best of the others. Th
 nodes on the same sides of random hyperplanes. A list that holds nothing but links is saturated, and doubles.
 
 When the links stop growing, their recall is audited against brute force on a sample. If it falls short, pools from
-new hyperplanes are added and the descent goes on.
+new hyperplanes are added and the descent goes on. Growth and recall are judged apart for three *kinds* of node: sparse
+ones, whose links leave room in a first list; crowded ones, which saturate the longest; and those between. So the many
+easy links of near copies cannot end the search for isolated pairs.
 
 A pool that is too large for one task is dealt into blocks, which are compared block against block. Only the blocks of
 its *core*, the members within half the threshold's angle of its centre, need not meet: those are all linked anyway.
 
-The audit cannot see links that are too rare for its sample, and more nodes take more hyperplanes, which part more
-close pairs. So the number of attempts also has a lower bound that grows with the nodes.
+The sample grows until it holds enough sparse nodes with a link, or all nodes. More nodes take more hyperplanes, which
+part more close pairs, so the number of attempts also has a lower bound that grows with the nodes.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.components import merge_roots
@@ -41,6 +43,7 @@ _NO_FLOOR = -2.0
 # Far more than rounding can move a cosine.
 _CORE_MARGIN = 1e-9
 _ROWS_AT_ONCE = 2048
+_QUERIES_AT_ONCE = 16_384
 # While the audit falls short, the least number of attempts may be made so many times over.
 _PATIENCE = 5
 
@@ -53,9 +56,10 @@ class Descent:
     neighbours, max_neighbours: the size of a list at first, and the most that it doubles to.
     partitions: the sets of hyperplanes per attempt. Each cuts the nodes into pools of about half `max_pool`.
     max_pool: the size of a block. A task compares two blocks at a time, however large their pool is.
-    max_rounds, min_gain: an attempt ends after so many rounds, or when one adds less than this share of links.
+    max_rounds, min_gain: an attempt ends after so many rounds, or when no kind gains this share of its links.
     meeting_chance: how likely a pair at the threshold must be to have shared a cell before the audit may end it all.
-    audit_queries, target_recall: the audit's sample, and what it must find.
+    audit_queries, audit_sparse: about how many nodes the audit samples at first, and how many sparse ones it needs.
+    target_recall: the share of their audited links that the nodes of each kind must have found.
     min_recall: the audited recall below which the graph is unfit for use.
     max_attempts: a fixed limit on the attempts. Without it the limit grows with the number of nodes.
     """
@@ -69,6 +73,7 @@ class Descent:
     min_gain: float = 0.002
     meeting_chance: float = 0.9
     audit_queries: int = 1024
+    audit_sparse: int = 256
     target_recall: float = 0.98
     min_recall: float = 0.9
     max_attempts: int | None = None
@@ -219,7 +224,8 @@ class NeighbourGraph:
     """The graph of `nodes` (node, vector), which are distinct, finite and not zero.
 
     lists: per `node`, its `neighbours` (cosine, other, fresh), best first, its `capacity`, and its `n_links`.
-    recall: the share of the audited links that the lists hold, as far as they can.
+    recall: the share of the audited links that the lists hold, as far as they can, for the kind of node that fares
+        worst. It is None if no link was audited.
     """
 
     def __init__(self, nodes: DataFrame, descent: Descent) -> None:
@@ -230,8 +236,9 @@ class NeighbourGraph:
             "CAST(array() AS array<struct<cosine: double, other: long, fresh: boolean>>) AS neighbours",
             f"{descent.neighbours} AS capacity",
         )
-        truth = self._audited_links()
-        planes = math.ceil(math.log2(max(2, 2 * nodes.count() / descent.max_pool)))
+        n_nodes = nodes.count()
+        truth = self._audited_links(n_nodes)
+        planes = math.ceil(math.log2(max(2, 2 * n_nodes / descent.max_pool)))
         cut = partial(_hyperplane_cells, partitions=descent.partitions, planes=planes)
         least = descent.least_attempts(planes)
         most = descent.max_attempts or _PATIENCE * least
@@ -240,9 +247,9 @@ class NeighbourGraph:
             self._improve(store(cells).withColumn("fresh", F.lit(True)))
             self._descend()
             self.recall = self._recall(truth)
-            if attempt + 1 >= least and self.recall >= descent.target_recall:
+            if attempt + 1 >= least and (self.recall is None or self.recall >= descent.target_recall):
                 return
-        logger.warning("audited recall is %.3f after %d attempts, of at least %d needed", self.recall, most, least)
+        logger.warning("audited recall is %.5s after %d attempts, of at least %d needed", self.recall, most, least)
 
     def listed_links(self) -> DataFrame:
         """The links (node, other) that either end lists, once in each direction."""
@@ -253,17 +260,24 @@ class NeighbourGraph:
         """Links (a, b) that connect every linked pair that ever met in a pool, even one that no list had room for."""
         return reduce(DataFrame.union, self._ties).distinct()
 
+    def _kind(self, links: str) -> Column:
+        crowded, sparse = F.col(links) >= self._descent.max_neighbours, F.col(links) < self._descent.neighbours
+        return F.when(crowded, "crowded").when(sparse, "sparse").otherwise("between")
+
     def _descend(self) -> None:
-        def progress() -> tuple[int, int]:
-            return self.lists.selectExpr("coalesce(sum(n_links), 0)", "sum(capacity)").first()
+        def progress() -> tuple[int, Counter]:
+            kinds = self.lists.groupBy(self._kind("n_links")).sum("capacity", "n_links").collect()
+            return sum(room for _, room, _ in kinds), Counter({kind: links for kind, _, links in kinds})
 
-        links, room = progress()
+        room, links = progress()
         for _ in range(self._descent.max_rounds):
             edges = self.lists.selectExpr("node AS own", "inline(neighbours)")
             members = edges.selectExpr("stack(3, own, own, own, other, other, own) AS (around, node)", "fresh")
             self._improve(members.groupBy("around", "node").agg(F.max("fresh").alias("fresh")))
-            (earlier_links, earlier_room), (links, room) = (links, room), progress()
-            if room == earlier_room and links - earlier_links <= self._descent.min_gain * links:
+            (earlier_room, earlier_links), (room, links) = (room, links), progress()
+            # A kind's total also falls, when its nodes gain so many links that they leave it.
+            changes = {kind: abs(links[kind] - earlier_links[kind]) for kind in links | earlier_links}
+            if room == earlier_room and all(changes[kind] <= self._descent.min_gain * links[kind] for kind in changes):
                 return
 
     def _improve(self, members: DataFrame) -> None:
@@ -311,14 +325,23 @@ class NeighbourGraph:
             )
         )
 
-    def _audited_links(self) -> DataFrame:
+    def _audited_links(self, n_nodes: int) -> DataFrame:
         """The number of `true_links` of the sampled nodes that have any, counted against all nodes."""
         descent = self._descent
-        sample = self._nodes.orderBy(F.xxhash64(F.lit(descent.seed), "vector")).limit(descent.audit_queries)
-        count = partial(_true_link_counts, queries=store(sample).toArrow(), threshold=descent.threshold)
-        counts = map_batches(self._nodes, count, "node long, true_links long")
-        return store(counts.groupBy("node").agg(F.sum("true_links").alias("true_links")))
-
-    def _recall(self, truth: DataFrame) -> float:
-        share = f"sum(least(n_links, true_links)) / sum(least(true_links, {self._descent.max_neighbours}))"
-        return self.lists.join(F.broadcast(truth), "node").selectExpr(f"coalesce({share}, 1D)").first()[0]
+        truth = self._nodes.selectExpr("node", "0L AS true_links").limit(0)
+        draw = F.pmod(F.xxhash64(F.lit(descent.seed), "vector"), F.lit(n_nodes))
+        start, end, n_sparse = 0, descent.audit_queries, 0
+        while start < min(end, n_nodes) and n_sparse < descent.audit_sparse:
+            sample = self._nodes.where(draw.between(start, end - 1))
+            count = partial(_true_link_counts, queries=store(sample).toArrow(), threshold=descent.threshold)
+            counts = map_batches(self._nodes, count, "node long, true_links long")
+            linked = store(counts.groupBy("node").agg(F.sum("true_links").alias("true_links")))
+            truth = truth.union(linked)
+            n_sparse += linked.where(self._kind("true_links") == "sparse").count()
+            start, end = end, end + min(3 * end, _QUERIES_AT_ONCE)
+        return truth
+
+    def _recall(self, truth: DataFrame) -> float | None:
+        share = f"sum(least(n_links, true_links)) / sum(least(true_links, {self._descent.max_neighbours})) AS share"
+        kinds = self.lists.join(truth, "node").groupBy(self._kind("true_links")).agg(F.expr(share))
+        return min((kind.share for kind in kinds.collect()), default=None)

@@ -74,6 +74,23 @@ def test_a_search_that_misses_too_much_gives_no_result(spark):
         embedding_groups(embeddings, Descent(partitions=1, max_pool=32, max_rounds=0, max_attempts=1))
 
 
+def test_a_crowd_does_not_hide_missing_pairs_from_the_audit(spark):
+    axes = np.linalg.qr(np.random.default_rng(2).normal(size=(60, 64, 2))).Q
+    pairs = np.concatenate([axes @ [1, 0], axes @ [0.905, math.sqrt(1 - 0.905**2)]])
+    vectors = np.concatenate([pairs, clusters([(400, 0.02)], 64)])
+    nodes = table(spark, "node long, vector array<double>", enumerate(vectors.tolist()))
+    descent = Descent(neighbours=32, partitions=2, max_pool=128, max_rounds=0, meeting_chance=0.5, audit_queries=32)
+    graph = NeighbourGraph(nodes, descent)
+    found = graph.listed_links().where(f"node < {len(pairs)}").count()
+    assert found >= 0.98 * links_of(pairs).sum()
+    assert graph.recall == pytest.approx(found / links_of(pairs).sum())
+
+
+def test_recall_is_null_when_there_is_no_link_to_audit(spark):
+    result = embedding_groups(table(spark, COLUMNS, enumerate(np.eye(3).tolist())), Descent(max_rounds=0))
+    assert_rows(result, [(at, 0, at, True, None) for at in range(3)])
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 0.0], [math.inf, 0.0]]
     rows = [
