@@ -4,8 +4,9 @@ A text's terms are 40-bit hashes of its words in lower case, of their stems, and
 machine gives each term a weight and a short vector; the product of two terms' vectors is what the pair adds beyond
 their weights. So it can learn that a slur and a group's name are toxic together although neither is alone.
 
-Spark draws a bounded sample of labelled texts, counts its terms and keeps the most telling. One task fits the
-machine on them. Scoring is a map over whole texts, with no shuffle.
+Spark draws a bounded sample of labelled texts and counts its terms. The most telling get a slot of their own, and all
+others are hashed into shared slots, since a term that tells nothing alone may matter in a pair. One task fits the
+machine. Scoring is a map over whole texts, with no shuffle.
 """
 
 from __future__ import annotations
@@ -40,19 +41,23 @@ class Training:
     """How the machine is fitted.
 
     examples_per_class: the bound on the sample, for toxic and for clean texts each.
-    max_terms: the bound on the terms that get a weight and a vector.
+    max_terms: the bound on the terms that get a weight and a vector of their own.
+    shared_slots: the weights and vectors that all other terms are hashed into.
     sparsity: the evidence, in labelled texts, below which a term's weight stays zero.
     shrinkage: the pull of all vectors towards zero, in the same unit.
+    shared_penalty: how many times stronger both are for a shared slot, whose many terms gather evidence by chance.
     """
 
     examples_per_class: int = 20_000
     max_terms: int = 4096
+    shared_slots: int = 1 << 16
     factors: int = 8
     steps: int = 1000
     batch_size: int = 128
     learning_rate: float = 0.5
     sparsity: float = 0.5
     shrinkage: float = 4.0
+    shared_penalty: float = 8.0
     seed: int = 0
 
 
@@ -95,10 +100,10 @@ def hashed_terms(texts: pa.Array) -> pa.ListArray:
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """`terms` are sorted hashes; `weights` and `vectors` have a row for each.
+    """`terms` are sorted hashes; `weights` and `vectors` have a row for each, and then the rows that other terms share.
 
     Weights simply add up, so a long text doesn't dilute one insult. The pairs' sum is divided by the square root of
-    the number of known terms, so that their number doesn't drown the weights.
+    the number of slots in use, so that their number doesn't drown the weights.
     """
 
     terms: np.ndarray
@@ -111,22 +116,31 @@ class FactorizationMachine:
         return np.bincount(self.terms >> 1 & _SIEVE_MASK, minlength=_SIEVE_MASK + 1) > 0
 
     def slots(self, texts: pa.Array) -> pa.ListArray:
-        """Per text, the positions of its distinct terms among the known ones."""
-        rows, hashes = _occurrences(texts)
-        likely = np.flatnonzero(self._sieve.take(hashes & _SIEVE_MASK))
-        rows, terms = _terms(rows[likely], hashes[likely])
-        slots = np.searchsorted(self.terms[:-1], terms)
-        known = self.terms[slots] == terms
-        return _lists(rows[known], slots[known], len(texts))
+        """Per text, the slot of each of its distinct terms."""
+        rows, terms = _terms(*_occurrences(texts))
+        slots = len(self.terms) + terms % (len(self.weights) - len(self.terms))
+        likely = np.flatnonzero(self._sieve.take(terms >> 1 & _SIEVE_MASK))
+        own = np.searchsorted(self.terms[:-1], terms[likely])
+        known = self.terms[own] == terms[likely]
+        slots[likely[known]] = own[known]
+        return _lists(rows, slots, len(texts))
 
     def forward(self, slots: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For texts with `sizes` slots each: their probabilities, and the slope of each logit in each slot's vector."""
-        rows, vectors = np.repeat(np.arange(len(sizes)), sizes), self.vectors[slots]
-        totals = np.zeros((len(sizes), vectors.shape[1]))
-        totals[sizes > 0] = np.add.reduceat(vectors, (np.cumsum(sizes) - sizes)[sizes > 0])
-        partners = (totals[rows] - vectors) / np.sqrt(sizes[rows])[:, None]
-        shares = self.weights[slots] + np.einsum("ij,ij->i", vectors, partners) / 2
-        return (1 + np.tanh((self.bias + np.bincount(rows, shares, len(sizes))) / 2)) / 2, partners
+        filled = sizes > 0
+        counts = sizes[filled]
+        starts, scales = np.cumsum(counts) - counts, 1 / np.sqrt(counts)
+        shares, partners = self.weights.take(slots), np.empty((self.vectors.shape[1], len(slots)))
+        slot_scales = np.repeat(scales, counts)
+        # One factor at a time stays in the processor's cache.
+        for factor, partner in zip(self.vectors.T, partners):
+            values = factor.take(slots)
+            np.subtract(np.repeat(np.add.reduceat(values, starts), counts), values, out=partner)
+            partner *= slot_scales
+            shares += values * partner / 2
+        logits = np.full(len(sizes), self.bias)
+        logits[filled] += np.add.reduceat(shares, starts)
+        return (1 + np.tanh(logits / 2)) / 2, partners.T
 
     def scores(self, texts: pa.Array) -> pa.Array:
         slots = self.slots(texts)
@@ -138,25 +152,26 @@ def _fit(start: FactorizationMachine, examples: pa.Table, training: Training) ->
     random = np.random.default_rng(training.seed)
     lists, labels = examples["slots"].combine_chunks(), examples["toxic"].to_numpy()
     all_slots, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
-    n_terms, rate = len(start.terms), training.learning_rate
-    model = replace(start, vectors=random.normal(0, 0.05, start.vectors.shape))
-    weight_slopes = np.zeros(n_terms)
-    weight_squares, vector_squares, bias_squares = np.ones(n_terms), np.ones(n_terms), 1.0
-    share = training.batch_size / len(labels)
+    n_slots, rate = len(start.weights), training.learning_rate
+    model = replace(start, vectors=np.asfortranarray(random.normal(0, 0.05, start.vectors.shape)))
+    weight_slopes = np.zeros(n_slots)
+    weight_squares, vector_squares, bias_squares = np.ones(n_slots), np.ones(n_slots), 1.0
+    penalties = np.where(np.arange(n_slots) < len(start.terms), 1, training.shared_penalty)
+    share = penalties * training.batch_size / len(labels)
     for step in range(1, training.steps + 1):
         batch = random.integers(len(labels), size=training.batch_size)
         sizes = bounds[batch + 1] - bounds[batch]
-        slots = all_slots[ranges(bounds[batch], sizes)]
+        slots = all_slots[ranges(bounds[batch], sizes)].astype(np.intp)
         probabilities, partners = model.forward(slots, sizes)
         errors = probabilities - labels[batch]
         slot_errors = np.repeat(errors, sizes)
 
-        weight_slope = np.bincount(slots, slot_errors, n_terms)
+        weight_slope = np.bincount(slots, slot_errors, n_slots)
         weight_slopes += weight_slope
         weight_squares += weight_slope**2
         evidence = np.sign(weight_slopes) * np.maximum(np.abs(weight_slopes) - training.sparsity * share * step, 0)
 
-        vector_slope = np.stack([np.bincount(slots, slot_errors * each, n_terms) for each in partners.T], axis=1)
+        vector_slope = np.stack([np.bincount(slots, slot_errors * each, n_slots) for each in partners.T]).T
         vector_squares += (vector_slope**2).sum(axis=1)
         paces = (rate / np.sqrt(vector_squares))[:, None]
 
@@ -165,7 +180,7 @@ def _fit(start: FactorizationMachine, examples: pa.Table, training: Training) ->
             model.terms,
             model.bias - rate * errors.sum() / math.sqrt(bias_squares),
             -rate * evidence / np.sqrt(weight_squares),
-            (model.vectors - paces * vector_slope) / (1 + paces * training.shrinkage * share),
+            (model.vectors - paces * vector_slope) / (1 + paces * training.shrinkage * share[:, None]),
         )
     return model
 
@@ -215,7 +230,8 @@ def train_toxicity_model(
 
     def untrained(terms: np.ndarray) -> FactorizationMachine:
         prior = math.log((n_toxic + 0.5) / (n_clean + 1))
-        return FactorizationMachine(terms, prior, np.zeros(len(terms)), np.zeros((len(terms), training.factors)))
+        n_slots = len(terms) + training.shared_slots
+        return FactorizationMachine(terms, prior, np.zeros(n_slots), np.zeros((n_slots, training.factors)))
 
     if not n_clean or not n_toxic:
         return untrained(np.zeros(0, np.int64))
@@ -242,7 +258,7 @@ def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFra
     """Add `score`, the probability that the whole `text` is toxic.
 
     A column of that name is replaced; all others, and repeated rows, pass through. A null or empty text scores
-    like any text without a known term. A text of any length is read to its end, and no rows give no rows.
+    like any text without a word. A text of any length is read to its end, and no rows give no rows.
     """
     return documents.withColumn("score", _score(documents, model))
 

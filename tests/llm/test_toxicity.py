@@ -55,6 +55,19 @@ def test_it_learns_pairs_that_no_sum_of_weights_can_tell_apart(spark):
     assert kept.count() == len(texts) - 3
 
 
+def test_it_learns_pairs_of_terms_that_rank_last_in_a_large_vocabulary(spark):
+    toxic, harmless = ["zug mib", "vop kel"], ["zug kel", "vop mib"]
+    pairs = (toxic + harmless) * 1000
+    texts = [f"{pair} {prose(number, 6, 10_000)}" for number, pair in enumerate(pairs)]
+    assert len(hashed_terms(pa.array(texts)).values.unique()) > 3 * Training().max_terms
+    labels = labels_of(spark, [(number, int(pair in toxic)) for number, pair in enumerate(pairs[:3600])])
+    model = train_toxicity_model(documents_of(spark, enumerate(texts)), labels)
+
+    assert not np.isin(hashed_terms(pa.array(toxic)).values, model.terms).any()
+    predicted = model.scores(pa.array(texts[3600:])).to_numpy() >= 0.5
+    assert (predicted == np.isin(pairs[3600:], toxic)).sum() >= 392
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, marks):
     documents = documents_of(spark, [(1, "fine"), (2, None)])
