@@ -26,6 +26,12 @@ class Folder:
         """The folder's full address, which means the same on every machine."""
         return self._storage.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The folder's path for the operating system, unless it lies in a remote store."""
+        address = self._storage.makeQualified(self._hadoop_path(self.path)).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.csv import BYTE_ORDER_MARK
 from ledgerhouse.operators.ordering import with_running_totals
 from ledgerhouse.schemas import TableSpec
-from ledgerhouse.session import listing_by_core
+from ledgerhouse.session import listing_by_core, with_defaults
 from ledgerhouse.sources.csv_files import current_export
 from ledgerhouse.sources.folders import Folder, listed_files
 from ledgerhouse.sources.inputs import read_input
+from ledgerhouse.sources.mounted_files import cut_into_blocks, list_files, read_blocks, write_parts
 from ledgerhouse.sources.scratch import materialize
 
 _LINE = {"line_no": "bigint", "line_text": "string"}
@@ -31,7 +32,10 @@ OFFICE_LINES = TableSpec("landing", "office_report_lines", {"office_id": "bigint
 SOLE_DELIVERY = SOLE_REPORT = 0
 
 _FILE = "regexp_replace(path, '/part-[0-9][^/]*$', '')"
+_IS_COMPRESSED = "path RLIKE '(?i)[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$'"
 _NUMBER = "(-?[0-9]+)"
+# By default a task takes at most 32 files, however small they are.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
 
 class Layout(NamedTuple):
@@ -75,19 +79,41 @@ def _block_offsets(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, folder: str, *layouts: Layout) -> DataFrame:
-    """`line_no`, from 1, and `line_text` for the UTF-8 files in a folder. An empty file is one empty line.
+def _applying(listed: DataFrame, layouts: Sequence[Layout]) -> Layout:
+    found = listed.selectExpr(*(f"bool_or(file RLIKE r'{layout.pattern}')" for layout in layouts)).first()
+    return next((layout for layout, is_found in zip(layouts, found) if is_found), layouts[0])
 
-    The first of the layouts that any file has applies. All other files, nested or stray, are not read.
 
-    A large file is read in blocks by many tasks. Each block numbers its own lines, and the line counts of the
-    blocks before it are added. A folder of `part-*` files counts as one file, in the order of their names.
-    """
+def _read_mounted(files: DataFrame, root: str, identity: Mapping[str, str]) -> DataFrame:
+    """The lines of plain files, opened by the tasks. Only blocks that continue a file need their numbers shifted."""
+    named = files.selectExpr("*", *(f"{sql} AS {name}" for name, sql in identity.items())).dropna()
+    blocks = materialize(cut_into_blocks(named).selectExpr("*", "monotonically_increasing_id() AS block"))
+    texts = f"if(size(lines) = 0 AND start = 0 AND path = {_FILE}, array(X''), lines)"
+    lines = materialize(
+        read_blocks(blocks, root)
+        .selectExpr(*identity, "block", f"posexplode({texts}) AS (position, value)")
+        .withColumn("value", F.expr(r"trim(TRAILING '\r' FROM CAST(value AS string))"))
+    )
+    lines_before = "sum(count) OVER (PARTITION BY file ORDER BY path, start) - count"
+    shifts = materialize(
+        blocks.join(lines.groupBy("block").count(), "block")
+        .selectExpr("block", f"{lines_before} AS shift", "start = 0 AS opens_later_part")
+        .where("shift > 0")
+    )
+    has_stray_mark = f"opens_later_part AND position = 0 AND startswith(value, '{BYTE_ORDER_MARK}')"
+    return lines.join(shifts, "block", "left").selectExpr(
+        *identity,
+        "position + 1 + coalesce(shift, 0) AS line_no",
+        f"if({has_stray_mark}, substring(value, 2), value) AS line_text",
+    )
+
+
+def _read_as_text(spark: SparkSession, folder: str, layouts: Sequence[Layout]) -> DataFrame:
+    """The lines of any files that Spark's text source can open."""
     with listing_by_core(spark):
         root, text = Folder(spark, folder), spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     listed = listed_files(text).selectExpr("replace(path, ':///', ':/') AS path", f"{_relative('path', root)} AS file")
-    found = listed.selectExpr(*(f"bool_or(file RLIKE r'{layout.pattern}')" for layout in layouts)).first()
-    pattern, identity = next((layout for layout, is_found in zip(layouts, found) if is_found), layouts[0])
+    pattern, identity = _applying(listed, layouts)
     named = (f"{sql} AS {name}" for name, sql in identity.items())
     files = listed.where(F.col("file").rlike(pattern)).selectExpr("path", *named)
     lines = materialize(
@@ -106,7 +132,26 @@ def read_lines(spark: SparkSession, folder: str, *layouts: Layout) -> DataFrame:
     )
     # A file of zero bytes yields no row, and is known only from the listing.
     empty_files = blocks.where(f"block IS NULL AND path = {_FILE}")
-    return numbered.union(empty_files.selectExpr(*identity, "1L AS line_no", "'' AS line_text"))
+    return materialize(numbered.union(empty_files.selectExpr(*identity, "1L AS line_no", "'' AS line_text")))
+
+
+def read_lines(spark: SparkSession, folder: str, *layouts: Layout) -> DataFrame:
+    """`line_no`, from 1, and `line_text` for the UTF-8 files in a folder. An empty file is one empty line.
+
+    The first of the layouts that any file has applies. All other files, nested or stray, are not read.
+
+    A large file is read in blocks by many tasks. Each block numbers its own lines, and the line counts of the
+    blocks before it are added. A folder of `part-*` files counts as one file, in the order of their names.
+    """
+    root = Folder(spark, folder)
+    if (mounted := root.mounted_path) and root.is_folder():
+        listed = materialize(list_files(spark, mounted).selectExpr("*", f"substring({_FILE}, 2) AS file"))
+        pattern, identity = _applying(listed, layouts)
+        files = listed.where(F.col("file").rlike(pattern))
+        if files.where(_IS_COMPRESSED).isEmpty():
+            return _read_mounted(files, mounted, identity)
+    with with_defaults(spark, _SMALL_FILES):
+        return _read_as_text(spark, folder, layouts)
 
 
 def join_quoted_lines(lines: DataFrame, file_by: Sequence[str]) -> DataFrame:
@@ -127,7 +172,12 @@ def write_lines(lines: DataFrame, folder: str, file_by: Sequence[str]) -> None:
     # Creating the files can cost far more than their bytes, so Spark is kept from merging the tasks.
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_order = lines.repartitionByRange(tasks, *file_by, "line_no").sortWithinPartitions(*file_by, "line_no")
-    in_order.select(*file_by, "line_text").write.partitionBy(*file_by).text(folder)
+    target = Folder(lines.sparkSession, folder)
+    if target.mounted_path and not target.exists():
+        write_parts(in_order, target.mounted_path, file_by)
+    else:
+        # Spark's writer reaches any store, and refuses a folder that exists.
+        in_order.select(*file_by, "line_text").write.partitionBy(*file_by).text(folder)
 
 
 def is_packed(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
