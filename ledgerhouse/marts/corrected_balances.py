@@ -24,6 +24,7 @@ from ledgerhouse.marts.lineage import corrected_balance_inputs, outdated_days
 from ledgerhouse.marts.turnover import NET_DEBIT, legs_on, value_daily_sums
 from ledgerhouse.operators.legs import daily_sums
 from ledgerhouse.operators.rounding import with_rounded_balances
+from ledgerhouse.operators.sizing import spread_by
 from ledgerhouse.periods import FIRST_QUARTER, ONE_DAY, OPENING_DATE, Period, sql_date, sql_dates
 from ledgerhouse.schemas import BALANCE_MART
 from ledgerhouse.sources.books import Books
@@ -41,14 +42,18 @@ def _eventful_days(
     """Corrected turnover of the `days`, plus a row without amounts wherever a stretch of the period must start.
 
     Those extra days enter as empty legs, so the aggregation that sums the postings also merges them in.
+    The rows come partitioned by account, in tasks whose size doesn't grow with the books.
     """
     starts = f"array({sql_date(period.eve)}, {sql_date(period.first)}, data_actual_date, data_actual_end_date + 1)"
     empty_legs = books.accounts.selectExpr("account_rk", f"explode({starts}) AS on_date").where(days.holds("on_date"))
-    sums = daily_sums(legs_on(books, days.days).unionByName(empty_legs, allowMissingColumns=True))
+    legs = legs_on(books, days.days).unionByName(empty_legs, allowMissingColumns=True)
+    sums, n_legs = daily_sums(legs), legs.count()
     if only is not None:
         sums = sums.join(only, "account_rk", "left_semi")
     attributes = [f"{IS_ASSET} AS is_asset", f"{HAS_VALID_TYPE} AS is_open", *labels]
-    return value_daily_sums(sums, books, days.days, attributes)
+    valued = value_daily_sums(spread_by(sums, "account_rk", n_legs), books, days.days, attributes)
+    # Spark drops this second shuffle unless the rates were too many to broadcast.
+    return spread_by(valued, "account_rk", n_legs)
 
 
 def _with_moves(days: DataFrame, period: Period) -> DataFrame:
@@ -91,7 +96,8 @@ def closed_days(
         f"if({takes_start}, start[_rub], NULL) AS opening[_rub]",
         "if(is_eve, coalesce(start[_rub], 0), NULL) AS eve_balance[_rub]",
     )
-    moves = _with_moves(days, period).join(amounts, "account_rk", "left").selectExpr("*", *openings)
+    # The join comes before all windows, so that they share one sort.
+    moves = _with_moves(days.join(amounts, "account_rk", "left"), period).selectExpr("*", *openings)
     closings = in_both_units("coalesce(eve_balance[_rub], closing[_rub]) AS balance_out[_rub]")
     return with_rounded_balances(moves, ["account_rk"]).selectExpr(*days.columns, "last_day", *closings)
 
