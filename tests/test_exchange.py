@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from ledgerhouse.errors import ConstraintBroken, ImportRefused
 from ledgerhouse.exchange.consolidation import CONSOLIDATED_REPORT, MISDATED_ROWS, MISSING_REPORTS, consolidate
@@ -201,6 +202,14 @@ def test_packed_reports_are_edited_into_real_files_too(warehouse, tmp_path):
     assert re.fullmatch(r"chapter\nMODIFIED_\d{6}\n", "".join(part.read_text() for part in parts))
 
 
+def test_many_reports_are_edited_and_reloaded_without_a_central_list_of_files(warehouse, tmp_path, monkeypatch):
+    monkeypatch.delattr(DataFrameReader, "text")
+    monkeypatch.delattr(DataFrameWriter, "text")
+    inbox = write_files(tmp_path / "in", {f"{report}/1.csv": "turn_deb_rub\n0\n" for report in range(100)})
+    assert edit_and_reload(inbox, str(tmp_path / "edited"), warehouse).count() == 100
+    assert warehouse.table(CURRENT_REPORTS).read().where("turn_deb_rub BETWEEN 100 AND 1000").count() == 100
+
+
 def test_a_failed_transfer_keeps_the_old_rows(spark):
     database = Database.from_session(spark)
     database.replace_table("numbers", frame(spark, {"number": "int"}, [(1,)]))
