@@ -11,7 +11,6 @@ from ledgerhouse.functions.accounts import HAS_VALID_TYPE, IS_ASSET, balance_cha
 from ledgerhouse.functions.money import money
 from ledgerhouse.operators.legs import posting_legs
 from ledgerhouse.operators.ordering import with_running_totals_per_key
-from ledgerhouse.operators.skew import splittable
 from ledgerhouse.periods import OPENING_DATE, sql_date
 from ledgerhouse.sources.books import Books
 
@@ -38,8 +37,5 @@ def account_statements(spark: SparkSession, data_dir: str, opening_date: date =
     )
     totals = {"entry_no": "1", "net_debit": "if(side = 'credit', -amount, amount)"}
     balance = money(f"coalesce(balance_out, 0) + {balance_change('net_debit', 'is_asset')}")
-    return (
-        with_running_totals_per_key(entries, "account_rk", order, totals)
-        .join(splittable(accounts), "account_rk")
-        .selectExpr("account_rk", "entry_no", *order, f"{balance} AS balance")
-    )
+    statements = with_running_totals_per_key(entries, "account_rk", order, totals, lookup=accounts)
+    return statements.selectExpr("account_rk", "entry_no", *order, f"{balance} AS balance")

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerhouse.analytics.statements import account_statements
 from ledgerhouse.marts.corrected_balances import closed_days
-from ledgerhouse.operators import sizing
+from ledgerhouse.operators import ordering, sizing
 from ledgerhouse.periods import FIRST_QUARTER
 from ledgerhouse.sources.books import Books
-from tests.support import account, rows_of, settings, write_inputs
+from tests.support import account, assert_as_defined, rows_of, settings, write_inputs
 
 ROWS_PER_TASK = 1000
 
@@ -35,3 +36,11 @@ def largest_task(rows):
 
 def test_accounts_are_closed_in_tasks_of_bounded_size(spark, bank, small_tasks):
     assert largest_task(closed_days(Books.from_folder(spark, bank), FIRST_QUARTER)) <= ROWS_PER_TASK
+
+
+def test_a_hot_statement_stays_in_tasks_of_bounded_size(spark, bank, small_tasks, monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_HOT_ROWS", 0)
+    monkeypatch.setattr(ordering, "_CUT_SAMPLE", 1.0)
+    statements = account_statements(spark, bank)
+    assert largest_task(statements) <= 1.5 * ROWS_PER_TASK
+    assert_as_defined(statements.toArrow(), "account_statements", bank)
