@@ -1,10 +1,14 @@
 """Steps that sort get more tasks as their input grows, however few shuffle partitions the session has."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerhouse.analytics.statements import account_statements
 from ledgerhouse.marts.corrected_balances import closed_days
+from ledgerhouse.marts.trial_balance import form_101_corrected
 from ledgerhouse.operators import ordering, sizing
 from ledgerhouse.periods import FIRST_QUARTER
 from ledgerhouse.sources.books import Books
@@ -30,6 +34,25 @@ def small_tasks(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def account_tasks(spark, bank, small_tasks, monkeypatch, capsys):
+    """Runs a job, holds it to its definition, and gives the most tasks over which it spread the accounts."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    def run(job):
+        result = job(spark, bank)
+        result.explain()
+        assert_as_defined(result.toArrow(), job.__name__, bank)
+        return max(map(int, re.findall(r"hashpartitioning\(account_rk#\w+, (\d+)\)", capsys.readouterr().out)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return run
+
+
 def largest_task(rows):
     return max(rows_of(rows.select(F.spark_partition_id())).values())
 
@@ -44,3 +67,7 @@ def test_a_hot_statement_stays_in_tasks_of_bounded_size(spark, bank, small_tasks
     statements = account_statements(spark, bank)
     assert largest_task(statements) <= 1.5 * ROWS_PER_TASK
     assert_as_defined(statements.toArrow(), "account_statements", bank)
+
+
+def test_the_corrected_report_takes_tasks_in_step_with_its_postings(account_tasks):
+    assert account_tasks(form_101_corrected) >= 12
