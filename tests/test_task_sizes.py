@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ledgerhouse.analytics.balance_reports import daily_trial_balance
 from ledgerhouse.analytics.statements import account_statements
 from ledgerhouse.marts.corrected_balances import closed_days
 from ledgerhouse.marts.trial_balance import form_101_corrected
@@ -71,3 +72,7 @@ def test_a_hot_statement_stays_in_tasks_of_bounded_size(spark, bank, small_tasks
 
 def test_the_corrected_report_takes_tasks_in_step_with_its_postings(account_tasks):
     assert account_tasks(form_101_corrected) >= 12
+
+
+def test_the_daily_trial_balance_takes_tasks_in_step_with_its_postings(account_tasks):
+    assert account_tasks(daily_trial_balance) >= 12
