@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.analytics.balance_reports import daily_trial_balance
 from ledgerhouse.analytics.statements import account_statements
-from ledgerhouse.controls.trial_balance_checks import form_101_control_check
+from ledgerhouse.controls.trial_balance_checks import form_101_control_check, form_101_misstatement
 from ledgerhouse.marts.corrected_balances import closed_days
 from ledgerhouse.marts.trial_balance import form_101_corrected
 from ledgerhouse.operators import ordering, sizing
@@ -81,3 +81,7 @@ def test_the_daily_trial_balance_takes_tasks_in_step_with_its_postings(account_t
 
 def test_the_control_check_takes_tasks_in_step_with_its_postings(account_tasks):
     assert account_tasks(form_101_control_check) >= 12
+
+
+def test_the_misstatement_of_one_month_takes_tasks_in_step_with_its_postings(account_tasks):
+    assert account_tasks(form_101_misstatement) >= 5
