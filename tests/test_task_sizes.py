@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from ledgerhouse.analytics.balance_reports import daily_trial_balance
+from ledgerhouse.analytics.balance_reports import daily_trial_balance, negative_balance_spells
 from ledgerhouse.analytics.statements import account_statements
 from ledgerhouse.controls.trial_balance_checks import form_101_control_check, form_101_misstatement
 from ledgerhouse.marts.corrected_balances import closed_days
@@ -85,3 +85,7 @@ def test_the_control_check_takes_tasks_in_step_with_its_postings(account_tasks):
 
 def test_the_misstatement_of_one_month_takes_tasks_in_step_with_its_postings(account_tasks):
     assert account_tasks(form_101_misstatement) >= 5
+
+
+def test_the_search_for_negative_spells_takes_tasks_in_step_with_its_postings(account_tasks):
+    assert account_tasks(negative_balance_spells) >= 12
