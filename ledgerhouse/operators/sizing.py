@@ -1,4 +1,4 @@
-"""Giving a step that sorts its rows as many tasks as its input needs.
+"""Giving a step that sorts or groups its rows as many tasks as its input needs.
 
 Adaptive execution never makes more partitions than the session has, and merges those by their compressed bytes.
 Rows of decimals are many times as large in a sort, and a task may hold several sorts at once.
@@ -6,20 +6,35 @@ Rows of decimals are many times as large in a sort, and a task may hold several
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhouse.session import with_defaults
+from ledgerhouse.sources.scratch import materialize
+
 ROWS_PER_TASK = 500_000
+# About what a row of a few keys and amounts takes in a file or a shuffle.
+_BYTES_PER_ROW = 32
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _fit_a_task_per_core(spark: SparkSession, n_rows: int) -> bool:
+    return n_rows <= ROWS_PER_TASK * min(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+def slice_count(n_rows: float) -> int:
+    """The tasks that so many rows fill, and at least one."""
+    return max(1, ceil(n_rows / ROWS_PER_TASK))
+
+
 def task_count(spark: SparkSession, n_rows: float) -> int:
     """The session's number of shuffle partitions, or more if so many rows would overfill those."""
-    return max(_shuffle_partitions(spark), ceil(n_rows / ROWS_PER_TASK))
+    return max(_shuffle_partitions(spark), slice_count(n_rows))
 
 
 def spread_by(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
@@ -28,6 +43,34 @@ def spread_by(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
     Joins and windows on the key then stay in these tasks. Rows that fit into a task per core are left to Spark.
     """
     spark = rows.sparkSession
-    if n_rows <= ROWS_PER_TASK * min(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+    if _fit_a_task_per_core(spark, n_rows):
         return rows
     return rows.repartition(task_count(spark, n_rows), key)
+
+
+def sized_for(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """Jobs that run within the block scan and shuffle up to `n_rows` rows in tasks of bounded size.
+
+    Sizes that the session sets itself are kept. Rows that fit into a task per core are left to Spark.
+    """
+    if _fit_a_task_per_core(spark, n_rows):
+        return nullcontext()
+    task_bytes = str(ROWS_PER_TASK * _BYTES_PER_ROW)
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": task_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(task_count(spark, n_rows)),
+    }
+    return with_defaults(spark, sizes)
+
+
+def spread_groups(groups: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """`spread_by` for a grouping of `n_rows` rows, which then also runs in tasks of bounded size.
+
+    A grouping takes its tasks from the settings at the time it runs, so a large one is run and stored here.
+    """
+    spark = groups.sparkSession
+    if _fit_a_task_per_core(spark, n_rows):
+        return groups
+    with sized_for(spark, n_rows):
+        return spread_by(materialize(groups), key, n_rows)

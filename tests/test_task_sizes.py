@@ -1,7 +1,10 @@
 """Steps that sort get more tasks as their input grows, however few shuffle partitions the session has."""
 
 import re
+from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -17,6 +20,12 @@ from ledgerhouse.sources.books import Books
 from tests.support import account, assert_as_defined, rows_of, settings, write_inputs
 
 ROWS_PER_TASK = 1000
+SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+DAILY_SUMS = {"on_date", "account_rk", "credit_amount", "debet_amount"}
 
 
 @pytest.fixture
@@ -55,6 +64,31 @@ def account_tasks(spark, bank, small_tasks, monkeypatch, capsys):
     return run
 
 
+@pytest.fixture
+def written_by_task(spark, bank, small_tasks, monkeypatch):
+    """Runs a job, holds it to its definition, and gives each task's rows for every write of some columns."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        by_task = Counter()
+        for file in Path(path.removeprefix("file:")).rglob("part-*"):
+            by_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+        writes.append((set(writer._df.columns), list(by_task.values())))
+
+    def run(job, columns):
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+            before = spark.conf.getAll
+            assert_as_defined(job(spark, bank).toArrow(), job.__name__, bank)
+            assert all(spark.conf.get(key, None) == before.get(key) for key in SIZE_SETTINGS)
+        return [sizes for written, sizes in writes if written == columns]
+
+    for key in SIZE_SETTINGS:
+        spark.conf.unset(key)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    return run
+
+
 def largest_task(rows):
     return max(rows_of(rows.select(F.spark_partition_id())).values())
 
@@ -89,3 +123,8 @@ def test_the_misstatement_of_one_month_takes_tasks_in_step_with_its_postings(acc
 
 def test_the_search_for_negative_spells_takes_tasks_in_step_with_its_postings(account_tasks):
     assert account_tasks(negative_balance_spells) >= 12
+
+
+def test_the_corrected_report_sums_its_legs_in_tasks_of_bounded_size(written_by_task):
+    (sums,) = written_by_task(form_101_corrected, DAILY_SUMS)
+    assert max(sums) <= 2 * ROWS_PER_TASK
