@@ -128,3 +128,8 @@ def test_the_search_for_negative_spells_takes_tasks_in_step_with_its_postings(ac
 def test_the_corrected_report_sums_its_legs_in_tasks_of_bounded_size(written_by_task):
     (sums,) = written_by_task(form_101_corrected, DAILY_SUMS)
     assert max(sums) <= 2 * ROWS_PER_TASK
+
+
+def test_the_daily_trial_balance_sums_its_legs_in_tasks_of_bounded_size(written_by_task):
+    (sums,) = written_by_task(daily_trial_balance, DAILY_SUMS)
+    assert max(sums) <= 2 * ROWS_PER_TASK
