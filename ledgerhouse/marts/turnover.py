@@ -17,6 +17,7 @@ from ledgerhouse.marts.builds import publish_days
 from ledgerhouse.marts.lineage import turnover_inputs
 from ledgerhouse.operators.currency import daily_rates, with_rate
 from ledgerhouse.operators.legs import SIDES, daily_sums, posting_legs
+from ledgerhouse.operators.sizing import spread_groups
 from ledgerhouse.operators.versions import ACCOUNT_HISTORY, join_in_force
 from ledgerhouse.periods import on_days
 from ledgerhouse.schemas import TURNOVER_MART
@@ -62,7 +63,9 @@ def value_daily_sums(sums: DataFrame, books: Books, days: Sequence[date], labels
 
 def corrected_turnover(books: Books, days: Sequence[date], labels: Sequence[str] = ()) -> DataFrame:
     """Rows of the corrected mart, with `labels`: one per account-day that has an amount of any sign."""
-    return value_daily_sums(daily_sums(legs_on(books, days)).where(HAS_AMOUNT), books, days, labels)
+    legs = legs_on(books, days)
+    sums = spread_groups(daily_sums(legs).where(HAS_AMOUNT), "account_rk", legs.count())
+    return value_daily_sums(sums, books, days, labels)
 
 
 def build_turnover(books: Books, warehouse: Warehouse, days: Sequence[date]) -> None:

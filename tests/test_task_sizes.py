@@ -133,3 +133,8 @@ def test_the_corrected_report_sums_its_legs_in_tasks_of_bounded_size(written_by_
 def test_the_daily_trial_balance_sums_its_legs_in_tasks_of_bounded_size(written_by_task):
     (sums,) = written_by_task(daily_trial_balance, DAILY_SUMS)
     assert max(sums) <= 2 * ROWS_PER_TASK
+
+
+def test_the_control_check_sums_the_legs_of_all_its_parts_in_tasks_of_bounded_size(written_by_task):
+    report, moves, roundings = written_by_task(form_101_control_check, DAILY_SUMS)
+    assert max(report + moves + roundings) <= 2 * ROWS_PER_TASK
