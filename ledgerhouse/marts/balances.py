@@ -25,6 +25,7 @@ from ledgerhouse.marts.lineage import balance_inputs, require_current, turnover_
 from ledgerhouse.marts.turnover import NET_DEBIT, build_turnover, standard_turnover
 from ledgerhouse.operators.currency import daily_rates, with_rate
 from ledgerhouse.operators.rounding import with_rounded_balances
+from ledgerhouse.operators.sizing import slice_count
 from ledgerhouse.periods import FIRST_QUARTER, ONE_DAY, OPENING_DATE, Period, sql_date
 from ledgerhouse.schemas import BALANCE_MART, TURNOVER_MART, TableSpec
 from ledgerhouse.session import side_by_side
@@ -137,19 +138,37 @@ def roll_forward(
     other_closing = in_both_units(f"{to_cents('previous[_rub] + other_move[_rub]')} AS other_closing[_rub]")
     # Versions of the other type show their own result on the day of the move, and the carried one after it.
     is_carried = "on_date > moved_on OR carried_as_asset = (version_no <= assets)"
-    return (
+    versions = (
         with_rounded_balances(_with_moves(unblocked), [*books.scope, "account_rk"])
         .selectExpr("*", "on_date AS moved_on", *other_closing)
         .selectExpr("*", "explode(sequence(1, assets + liabilities)) AS version_no")
-        .transform(fill_idle_days, arranged)
-        .selectExpr(
-            *books.scope,
-            "on_date",
-            "account_rk",
-            f"if({is_carried}, closing, other_closing) AS balance_out",
-            f"if(has_rouble_balance, if({is_carried}, closing_rub, other_closing_rub), NULL) AS balance_out_rub",
-        )
     )
+    return fill_idle_days(_in_week_slices(versions, period, previous.count()) if arranged else versions).selectExpr(
+        *books.scope,
+        "on_date",
+        "account_rk",
+        f"if({is_carried}, closing, other_closing) AS balance_out",
+        f"if(has_rouble_balance, if({is_carried}, closing_rub, other_closing_rub), NULL) AS balance_out_rub",
+    )
+
+
+def _cut_into_weeks(stretches: DataFrame) -> DataFrame:
+    weeks = "sequence(floor(unix_date(on_date) / 7), floor(unix_date(last_day) / 7))"
+    within_week = {
+        "on_date": F.expr("greatest(on_date, date_from_unix_date(int(7 * week)))"),
+        "last_day": F.expr("least(last_day, date_from_unix_date(int(7 * week + 6)))"),
+    }
+    return stretches.selectExpr("*", f"explode({weeks}) AS week").withColumns(within_week)
+
+
+def _in_week_slices(stretches: DataFrame, period: Period, n_accounts: int) -> DataFrame:
+    """Give each task one week of as many accounts as fill it once their idle days are filled in.
+
+    Spark would go by the size of the stretches, and leave all accounts' days to a few tasks.
+    """
+    slices, most_weeks = slice_count(n_accounts * min(7, len(period.days))), (len(period.days) + 12) // 7
+    task = F.expr(f"int(pmod(week, {most_weeks}) * {slices} + pmod(xxhash64(account_rk), {slices}))")
+    return _cut_into_weeks(stretches).repartitionById(most_weeks * slices, task).drop("week")
 
 
 def fill_idle_days(stretches: DataFrame, arranged: bool = False) -> DataFrame:
@@ -159,13 +178,7 @@ def fill_idle_days(stretches: DataFrame, arranged: bool = False) -> DataFrame:
     that the far more numerous days need no shuffle.
     """
     if arranged:
-        weeks = "sequence(floor(unix_date(on_date) / 7), floor(unix_date(last_day) / 7))"
-        within_week = {
-            "on_date": F.expr("greatest(on_date, date_from_unix_date(int(7 * week)))"),
-            "last_day": F.expr("least(last_day, date_from_unix_date(int(7 * week + 6)))"),
-        }
-        stretches = stretches.selectExpr("*", f"explode({weeks}) AS week").withColumns(within_week)
-        stretches = stretches.hint("rebalance", "week").drop("week")
+        stretches = _cut_into_weeks(stretches).hint("rebalance", "week").drop("week")
     offsets = stretches.selectExpr("*", "explode(sequence(0, datediff(last_day, on_date))) AS day_offset")
     return offsets.withColumn("on_date", F.expr("on_date + day_offset")).drop("day_offset", "last_day")
 

@@ -13,9 +13,10 @@ from ledgerhouse.analytics.balance_reports import daily_trial_balance, negative_
 from ledgerhouse.analytics.statements import account_statements
 from ledgerhouse.controls.trial_balance_checks import form_101_control_check, form_101_misstatement
 from ledgerhouse.marts.corrected_balances import closed_days
-from ledgerhouse.marts.trial_balance import form_101_corrected
+from ledgerhouse.marts.trial_balance import form_101, form_101_corrected
 from ledgerhouse.operators import ordering, sizing
 from ledgerhouse.periods import FIRST_QUARTER
+from ledgerhouse.schemas import BALANCE_MART
 from ledgerhouse.sources.books import Books
 from tests.support import account, assert_as_defined, rows_of, settings, write_inputs
 
@@ -138,3 +139,8 @@ def test_the_daily_trial_balance_sums_its_legs_in_tasks_of_bounded_size(written_
 def test_the_control_check_sums_the_legs_of_all_its_parts_in_tasks_of_bounded_size(written_by_task):
     report, moves, roundings = written_by_task(form_101_control_check, DAILY_SUMS)
     assert max(report + moves + roundings) <= 2 * ROWS_PER_TASK
+
+
+def test_idle_days_are_filled_in_and_written_by_tasks_of_bounded_size(written_by_task):
+    _seed, balances = written_by_task(form_101, set(BALANCE_MART.columns))
+    assert max(balances) <= ROWS_PER_TASK
