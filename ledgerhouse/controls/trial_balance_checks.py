@@ -16,7 +16,8 @@ from ledgerhouse.marts.trial_balance import (
     build_marts_and_form_101,
     corrected_form_101,
 )
-from ledgerhouse.marts.turnover import corrected_turnover
+from ledgerhouse.marts.turnover import corrected_turnover, legs_on
+from ledgerhouse.operators.sizing import sized_for
 from ledgerhouse.periods import FIRST_QUARTER, FIRST_REPORT_DATE, OPENING_DATE, Period, on_days, sql_date
 from ledgerhouse.schemas import FORM_101, REPORT_FIGURES
 from ledgerhouse.session import side_by_side
@@ -43,11 +44,14 @@ def form_101_misstatement(
 ) -> DataFrame:
     """How far the standard Form 101 is from the corrected one, for each ledger account and figure."""
     books, warehouse = Books.from_folder(spark, data_dir), Warehouse.temporary(spark)
-    side_by_side(
-        spark,
-        lambda: build_marts_and_form_101(books, warehouse, report_date, opening_date),
-        lambda: build_corrected_form_101(books, warehouse, [report_date], opening_date=opening_date),
-    )
+    days = Period(opening_date, Period.reported_on(report_date).last).days
+    # The builds share the session's settings, so the sizes are set once for both.
+    with sized_for(spark, legs_on(books, days).count() + 3 * books.accounts.count()):
+        side_by_side(
+            spark,
+            lambda: build_marts_and_form_101(books, warehouse, report_date, opening_date),
+            lambda: build_corrected_form_101(books, warehouse, [report_date], opening_date=opening_date),
+        )
     return report_differences(warehouse.table(FORM_101).read(), warehouse.table(CORRECTED_FORM_101).read())
 
 

@@ -22,10 +22,10 @@ from ledgerhouse.functions.accounts import HAS_VALID_TYPE, IS_ASSET, IS_LIABILIT
 from ledgerhouse.functions.money import converted, in_both_units, to_cents
 from ledgerhouse.marts.builds import logged_name, publish_days
 from ledgerhouse.marts.lineage import balance_inputs, require_current, turnover_inputs
-from ledgerhouse.marts.turnover import NET_DEBIT, build_turnover, standard_turnover
+from ledgerhouse.marts.turnover import NET_DEBIT, build_turnover, legs_on, standard_turnover
 from ledgerhouse.operators.currency import daily_rates, with_rate
 from ledgerhouse.operators.rounding import with_rounded_balances
-from ledgerhouse.operators.sizing import slice_count
+from ledgerhouse.operators.sizing import sized_for, slice_count
 from ledgerhouse.periods import FIRST_QUARTER, ONE_DAY, OPENING_DATE, Period, sql_date
 from ledgerhouse.schemas import BALANCE_MART, TURNOVER_MART, TableSpec
 from ledgerhouse.session import side_by_side
@@ -256,7 +256,9 @@ def build_balances(
         def report_blocked() -> None:
             warehouse.table(BLOCKED_ACCOUNTS).replace_days(blocked, rolled.days)
 
-        side_by_side(warehouse.spark, write_balances, report_blocked)
+        moves = legs_on(books, rolled.days) if from_postings else turnover
+        with sized_for(warehouse.spark, moves.count() + previous.count() + 2 * books.accounts.count()):
+            side_by_side(warehouse.spark, write_balances, report_blocked)
 
 
 def seed_balance_mart(spark: SparkSession, data_dir: str, opening_date: date = OPENING_DATE) -> DataFrame:

@@ -17,7 +17,7 @@ from ledgerhouse.marts.builds import publish_days
 from ledgerhouse.marts.lineage import turnover_inputs
 from ledgerhouse.operators.currency import daily_rates, with_rate
 from ledgerhouse.operators.legs import SIDES, daily_sums, posting_legs
-from ledgerhouse.operators.sizing import spread_groups
+from ledgerhouse.operators.sizing import sized_for, spread_groups
 from ledgerhouse.operators.versions import ACCOUNT_HISTORY, join_in_force
 from ledgerhouse.periods import on_days
 from ledgerhouse.schemas import TURNOVER_MART
@@ -73,7 +73,8 @@ def build_turnover(books: Books, warehouse: Warehouse, days: Sequence[date]) ->
     with warehouse.log.watching(TURNOVER_BUILD) as started:
         inputs = turnover_inputs(books, days)
         rows = standard_turnover(books, days)
-        publish_days(warehouse, TURNOVER_MART, rows, days, TURNOVER_BUILD, started, built_from=inputs)
+        with sized_for(warehouse.spark, legs_on(books, days).count()):
+            publish_days(warehouse, TURNOVER_MART, rows, days, TURNOVER_BUILD, started, built_from=inputs)
 
 
 def build_corrected_turnover(books: Books, warehouse: Warehouse, days: Sequence[date]) -> None:

@@ -16,7 +16,7 @@ from ledgerhouse.marts.corrected_balances import closed_days
 from ledgerhouse.marts.trial_balance import form_101, form_101_corrected
 from ledgerhouse.operators import ordering, sizing
 from ledgerhouse.periods import FIRST_QUARTER
-from ledgerhouse.schemas import BALANCE_MART
+from ledgerhouse.schemas import BALANCE_MART, TURNOVER_MART
 from ledgerhouse.sources.books import Books
 from tests.support import account, assert_as_defined, rows_of, settings, write_inputs
 
@@ -144,3 +144,8 @@ def test_the_control_check_sums_the_legs_of_all_its_parts_in_tasks_of_bounded_si
 def test_idle_days_are_filled_in_and_written_by_tasks_of_bounded_size(written_by_task):
     _seed, balances = written_by_task(form_101, set(BALANCE_MART.columns))
     assert max(balances) <= ROWS_PER_TASK
+
+
+def test_the_misstatement_builds_standard_turnover_in_more_tasks_than_the_session_has(written_by_task):
+    (turnover,) = written_by_task(form_101_misstatement, set(TURNOVER_MART.columns))
+    assert len(turnover) > 2
