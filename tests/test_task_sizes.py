@@ -149,3 +149,8 @@ def test_idle_days_are_filled_in_and_written_by_tasks_of_bounded_size(written_by
 def test_the_misstatement_builds_standard_turnover_in_more_tasks_than_the_session_has(written_by_task):
     (turnover,) = written_by_task(form_101_misstatement, set(TURNOVER_MART.columns))
     assert len(turnover) > 2
+
+
+def test_the_search_for_negative_spells_sums_its_legs_in_tasks_of_bounded_size(written_by_task):
+    (sums,) = written_by_task(negative_balance_spells, DAILY_SUMS)
+    assert max(sums) <= 2 * ROWS_PER_TASK
