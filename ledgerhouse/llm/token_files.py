@@ -14,10 +14,11 @@ executor leaves behind is never read.
 from __future__ import annotations
 
 import os
+import pickle
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -151,14 +152,24 @@ class WordEncoder(TextEncoder):
         return _cut_at(ids, _bounds(ids)[split.offsets.to_numpy()]).to_pylist()
 
 
-def _encoder(tokenizer_file: str, end_id: int, by_word: bool) -> TextEncoder:
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if not by_word:
-        return TextEncoder(definition, end_id)
+def _works_by_word(definition: str, end_id: int) -> bool:
     probe = pa.array([" It's One,  TWO.\tthree!? four; ! ? 4 5\r\nsix:\x0bseven\x0ceight "])
-    if WordEncoder(definition, end_id).encode(probe) != TextEncoder(definition, end_id).encode(probe):
+    return WordEncoder(definition, end_id).encode(probe) == TextEncoder(definition, end_id).encode(probe)
+
+
+def _build_encoder(_: Iterator[pa.RecordBatch], definition: str, end_id: int, by_word: bool):
+    if not by_word or _works_by_word(definition, end_id):
+        encoder = WordEncoder(definition, end_id) if by_word else TextEncoder(definition, end_id)
+        yield pa.record_batch({"encoder": [pickle.dumps(encoder)]})
+
+
+def _encoder(spark: SparkSession, tokenizer_file: str, end_id: int, by_word: bool) -> TextEncoder:
+    """Built by a task: a process keeps the memory of a vocabulary that it once loaded, and only tasks need one."""
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    build = partial(_build_encoder, definition=definition, end_id=end_id, by_word=by_word)
+    if not (built := map_batches(spark.range(0, 1, 1, 1), build, "encoder binary").collect()):
         raise ValueError(f"{tokenizer_file} encodes case or white space, so it cannot be applied word by word")
-    return WordEncoder(definition, end_id)
+    return pickle.loads(built[0].encoder)
 
 
 def _write_shard(batches: Iterator[pa.RecordBatch], uri: str, encoder: TextEncoder) -> Iterator[pa.RecordBatch]:
@@ -202,7 +213,7 @@ def write_token_files(
     target = Folder(spark, folder)
     if target.exists("index"):
         raise FileExistsError(f"{folder} already holds token files")
-    uri, encoder = target.uri, spark.sparkContext.broadcast(_encoder(tokenizer_file, end_id, by_word))
+    uri, encoder = target.uri, spark.sparkContext.broadcast(_encoder(spark, tokenizer_file, end_id, by_word))
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
     ordered = (
         documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text", "xxhash64(text) AS text_hash")

@@ -89,6 +89,15 @@ def test_unsafe_writes_are_refused(spark, tmp_path):
         write_token_files(nothing, str(tmp_path), tokenizer_file(), 1)
 
 
+@pytest.mark.parametrize("by_word", [False, True])
+def test_only_tasks_load_the_vocabulary(spark, tmp_path, tokenizer, monkeypatch, by_word):
+    monkeypatch.setattr("ledgerhouse.llm.token_files.Tokenizer", None)
+    text = "One short text."
+    write_token_files(documents_of(spark, [(1, text, "en", "src0")]), str(tmp_path), tokenizer_file(), 1, by_word)
+    (row,) = read_token_files(spark, str(tmp_path)).collect()
+    assert row.ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_the_sample_documents(spark, data_root, tokenizer):
     data_dir, expected, start = str(data_root / "sf0.001"), [], 0
     for row in spark.read.parquet(f"{data_dir}/documents.parquet").orderBy("doc_id").collect():
