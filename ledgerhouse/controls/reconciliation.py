@@ -16,7 +16,8 @@ from ledgerhouse.sources.books import Books
 def turnover_mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account-days that the standard turnover mart drops or holds more than once, and why."""
     books = Books.from_folder(spark, data_dir)
-    sums = daily_sums(posting_legs(books.postings)).where(HAS_AMOUNT)
+    legs = posting_legs(books.postings)
+    sums = daily_sums(legs, n_legs=legs.count()).where(HAS_AMOUNT)
     versions = books.accounts.groupBy("account_rk").agg(F.expr("count(*) AS versions"))
     reason = "CASE WHEN versions IS NULL THEN 'unknown_account' WHEN mart_rows = 0 THEN 'filtered' ELSE 'repeated' END"
     return (

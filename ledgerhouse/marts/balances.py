@@ -243,7 +243,9 @@ def build_balances(
         if not from_postings:
             require_current(turnover_mart, turnover_inputs(books, rolled.days))
         previous = materialize(seed_balances(books, opening_date)) if seeding else balance_mart.read([period.eve])
-        turnover = standard_turnover(books, rolled.days) if from_postings else turnover_mart.read(rolled.days)
+        moves = legs_on(books, rolled.days) if from_postings else turnover_mart.read(rolled.days)
+        n_moves = moves.count()
+        turnover = standard_turnover(books, rolled.days, n_legs=n_moves) if from_postings else moves
         blocked = blocked_accounts(books, rolled, previous).selectExpr("*", f"{sql_date(rolled.first)} AS run_from")
         if strict:
             _refuse_blocked(blocked)
@@ -256,8 +258,7 @@ def build_balances(
         def report_blocked() -> None:
             warehouse.table(BLOCKED_ACCOUNTS).replace_days(blocked, rolled.days)
 
-        moves = legs_on(books, rolled.days) if from_postings else turnover
-        with sized_for(warehouse.spark, moves.count() + previous.count() + 2 * books.accounts.count()):
+        with sized_for(warehouse.spark, n_moves + previous.count() + 2 * books.accounts.count()):
             side_by_side(warehouse.spark, write_balances, report_blocked)
 
 

@@ -47,7 +47,8 @@ def _eventful_days(
     starts = f"array({sql_date(period.eve)}, {sql_date(period.first)}, data_actual_date, data_actual_end_date + 1)"
     empty_legs = books.accounts.selectExpr("account_rk", f"explode({starts}) AS on_date").where(days.holds("on_date"))
     legs = legs_on(books, days.days).unionByName(empty_legs, allowMissingColumns=True)
-    sums, n_legs = daily_sums(legs), legs.count()
+    n_legs = legs.count()
+    sums = daily_sums(legs, n_legs=n_legs)
     if only is not None:
         sums = sums.join(only, "account_rk", "left_semi")
     attributes = [f"{IS_ASSET} AS is_asset", f"{HAS_VALID_TYPE} AS is_open", *labels]

@@ -44,10 +44,10 @@ def _in_roubles(sums: DataFrame, books: Books, days: Sequence[date]) -> DataFram
     return rated.selectExpr(*sums.columns, *(f"{converted(f'{side}_amount')} AS {side}_amount_rub" for side in SIDES))
 
 
-def standard_turnover(books: Books, days: Sequence[date]) -> DataFrame:
+def standard_turnover(books: Books, days: Sequence[date], *, n_legs: int = 0) -> DataFrame:
     """Rows of the standard mart: one per kept account-day and version of the account, valid that day or not."""
     account = [*books.scope, "account_rk"]
-    sums = daily_sums(legs_on(books, days), books.scope).where(KEPT_BY_STANDARD_MART)
+    sums = daily_sums(legs_on(books, days), books.scope, n_legs=n_legs).where(KEPT_BY_STANDARD_MART)
     versions = books.accounts.select(*account, "currency_rk")
     return _in_roubles(sums.join(versions, account), books, days).select(*books.scope, *TURNOVER_MART.columns)
 
@@ -64,7 +64,8 @@ def value_daily_sums(sums: DataFrame, books: Books, days: Sequence[date], labels
 def corrected_turnover(books: Books, days: Sequence[date], labels: Sequence[str] = ()) -> DataFrame:
     """Rows of the corrected mart, with `labels`: one per account-day that has an amount of any sign."""
     legs = legs_on(books, days)
-    sums = spread_groups(daily_sums(legs).where(HAS_AMOUNT), "account_rk", legs.count())
+    n_legs = legs.count()
+    sums = spread_groups(daily_sums(legs, n_legs=n_legs).where(HAS_AMOUNT), "account_rk", n_legs)
     return value_daily_sums(sums, books, days, labels)
 
 
@@ -72,8 +73,9 @@ def build_turnover(books: Books, warehouse: Warehouse, days: Sequence[date]) ->
     """Rebuild one or many days of the standard mart in one job."""
     with warehouse.log.watching(TURNOVER_BUILD) as started:
         inputs = turnover_inputs(books, days)
-        rows = standard_turnover(books, days)
-        with sized_for(warehouse.spark, legs_on(books, days).count()):
+        n_legs = legs_on(books, days).count()
+        rows = standard_turnover(books, days, n_legs=n_legs)
+        with sized_for(warehouse.spark, n_legs):
             publish_days(warehouse, TURNOVER_MART, rows, days, TURNOVER_BUILD, started, built_from=inputs)
 
 

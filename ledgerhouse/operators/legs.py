@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerhouse.functions.money import sum_money
+from ledgerhouse.operators.sizing import split_large_scans
 
 SIDES = ("credit", "debet")
 
@@ -29,9 +30,11 @@ def posting_legs(postings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def daily_sums(legs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def daily_sums(legs: DataFrame, scope: Sequence[str] = (), *, n_legs: int = 0) -> DataFrame:
     """Native credit and debit per account and day. A side without any amount is null.
 
     Each task sums its own legs before the shuffle, so the busiest account ends up as one row a day like any other.
+    If their number `n_legs` is given, tasks that the files overfill are split first.
     """
-    return legs.groupBy(*scope, "on_date", "account_rk").agg(sum_money("credit_amount"), sum_money("debet_amount"))
+    key = [*scope, "on_date", "account_rk"]
+    return split_large_scans(legs, key, n_legs).groupBy(*key).agg(sum_money("credit_amount"), sum_money("debet_amount"))

@@ -6,10 +6,12 @@ Rows of decimals are many times as large in a sort, and a task may hold several
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerhouse.session import with_defaults
 from ledgerhouse.sources.scratch import materialize
@@ -17,6 +19,8 @@ from ledgerhouse.sources.scratch import materialize
 ROWS_PER_TASK = 500_000
 # About what a row of a few keys and amounts takes in a file or a shuffle.
 _BYTES_PER_ROW = 32
+# A task that only scans and groups may take this many times as many rows, before they are worth a shuffle.
+_SCAN_SLACK = 8
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
@@ -64,6 +68,21 @@ def sized_for(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
     return with_defaults(spark, sizes)
 
 
+def split_large_scans(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Prepare `n_rows` scanned rows for a grouping by `keys`, by dealing them out anew if they overfill a task.
+
+    `sized_for` cuts a scan no finer than the row groups of its files, or than the session allows. The rows that a
+    group has in one task stay together, apart from those in other tasks, so a hot group is not gathered.
+    """
+    spark, most = rows.sparkSession, _SCAN_SLACK * ROWS_PER_TASK
+    if n_rows <= most:
+        return rows
+    with sized_for(spark, n_rows):
+        if rows.groupBy(F.spark_partition_id()).count().where(F.col("count") > most).isEmpty():
+            return rows
+    return rows.repartition(task_count(spark, n_rows), *keys, F.spark_partition_id())
+
+
 def spread_groups(groups: DataFrame, key: str, n_rows: int) -> DataFrame:
     """`spread_by` for a grouping of `n_rows` rows, which then also runs in tasks of bounded size.
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.analytics.balance_reports import daily_trial_balance, negative_balance_spells
 from ledgerhouse.analytics.statements import account_statements
+from ledgerhouse.controls.reconciliation import turnover_mart_reconciliation
 from ledgerhouse.controls.trial_balance_checks import form_101_control_check, form_101_misstatement
 from ledgerhouse.marts.corrected_balances import closed_days
 from ledgerhouse.marts.trial_balance import form_101, form_101_corrected
+from ledgerhouse.marts.turnover import account_turnover_corrected, account_turnover_mart
 from ledgerhouse.operators import ordering, sizing
 from ledgerhouse.periods import FIRST_QUARTER
 from ledgerhouse.schemas import BALANCE_MART, TURNOVER_MART
@@ -154,3 +156,35 @@ def test_the_misstatement_builds_standard_turnover_in_more_tasks_than_the_sessio
 def test_the_search_for_negative_spells_sums_its_legs_in_tasks_of_bounded_size(written_by_task):
     (sums,) = written_by_task(negative_balance_spells, DAILY_SUMS)
     assert max(sums) <= 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(
+    "job", [daily_trial_balance, account_turnover_corrected, account_turnover_mart, turnover_mart_reconciliation]
+)
+def test_postings_in_one_large_row_group_are_summed_in_tasks_of_bounded_size(
+    spark, bank, small_tasks, monkeypatch, job
+):
+    frame_type = type(spark.range(0))
+    summed, group_by = [], frame_type.groupBy
+
+    def record(rows, *keys):
+        if "is_credit" in rows.columns and list(map(str, keys)) == ["on_date", "account_rk"]:
+            summed.append(rows)
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(frame_type, "groupBy", record)
+    assert_as_defined(job(spark, bank).toArrow(), job.__name__, bank)
+    (legs,) = summed
+    assert largest_task(legs) <= 2 * ROWS_PER_TASK
+
+
+def test_splitting_large_scans_does_not_gather_a_hot_group(spark, small_tasks):
+    rows = spark.range(0, 80_000, 1, 8).selectExpr("if(id % 2 = 0, NULL, id) AS key")
+    split = sizing.split_large_scans(rows, ["key"], 80_000)
+    assert largest_task(split) < largest_task(rows)
+    assert rows_of(split) == rows_of(rows)
+
+
+def test_scans_in_small_tasks_are_not_shuffled(spark, small_tasks):
+    rows = spark.range(0, 80_000, 1, 40)
+    assert sizing.split_large_scans(rows, ["id"], 80_000) is rows
