@@ -24,7 +24,7 @@ from ledgerhouse.marts.lineage import corrected_balance_inputs, outdated_days
 from ledgerhouse.marts.turnover import NET_DEBIT, legs_on, value_daily_sums
 from ledgerhouse.operators.legs import daily_sums
 from ledgerhouse.operators.rounding import with_rounded_balances
-from ledgerhouse.operators.sizing import spread_by, spread_groups
+from ledgerhouse.operators.sizing import spread_by
 from ledgerhouse.periods import FIRST_QUARTER, ONE_DAY, OPENING_DATE, Period, sql_date, sql_dates
 from ledgerhouse.schemas import BALANCE_MART
 from ledgerhouse.sources.books import Books
@@ -52,7 +52,7 @@ def _eventful_days(
     if only is not None:
         sums = sums.join(only, "account_rk", "left_semi")
     attributes = [f"{IS_ASSET} AS is_asset", f"{HAS_VALID_TYPE} AS is_open", *labels]
-    valued = value_daily_sums(spread_groups(sums, "account_rk", n_legs), books, days.days, attributes)
+    valued = value_daily_sums(sums, books, days.days, attributes, n_legs=n_legs)
     # Spark drops this second shuffle unless the rates were too many to broadcast.
     return spread_by(valued, "account_rk", n_legs)
 

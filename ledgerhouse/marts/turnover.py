@@ -17,7 +17,7 @@ from ledgerhouse.marts.builds import publish_days
 from ledgerhouse.marts.lineage import turnover_inputs
 from ledgerhouse.operators.currency import daily_rates, with_rate
 from ledgerhouse.operators.legs import SIDES, daily_sums, posting_legs
-from ledgerhouse.operators.sizing import sized_for, spread_groups
+from ledgerhouse.operators.sizing import sized_for, spread_groups, spread_lookup
 from ledgerhouse.operators.versions import ACCOUNT_HISTORY, join_in_force
 from ledgerhouse.periods import on_days
 from ledgerhouse.schemas import TURNOVER_MART
@@ -52,12 +52,17 @@ def standard_turnover(books: Books, days: Sequence[date], *, n_legs: int = 0) ->
     return _in_roubles(sums.join(versions, account), books, days).select(*books.scope, *TURNOVER_MART.columns)
 
 
-def value_daily_sums(sums: DataFrame, books: Books, days: Sequence[date], labels: Sequence[str] = ()) -> DataFrame:
+def value_daily_sums(
+    sums: DataFrame, books: Books, days: Sequence[date], labels: Sequence[str] = (), *, n_legs: int = 0
+) -> DataFrame:
     """Add rouble amounts to the daily sums of accounts that have a version in force, and drop the others.
 
-    `labels` are further attributes of that version to carry along, besides `currency_rk`.
+    `labels` are further attributes of that version to carry along, besides `currency_rk`. Given the number `n_legs`
+    of summed legs, sums and versions meet in as many tasks as those need.
     """
-    known = join_in_force(sums, books.accounts, ACCOUNT_HISTORY, ["currency_rk", *labels], days=days)
+    accounts = spread_lookup(books.accounts, "account_rk", n_legs)
+    sums = spread_groups(sums, "account_rk", n_legs)
+    known = join_in_force(sums, accounts, ACCOUNT_HISTORY, ["currency_rk", *labels], days=days)
     return _in_roubles(known, books, days)
 
 
@@ -65,8 +70,7 @@ def corrected_turnover(books: Books, days: Sequence[date], labels: Sequence[str]
     """Rows of the corrected mart, with `labels`: one per account-day that has an amount of any sign."""
     legs = legs_on(books, days)
     n_legs = legs.count()
-    sums = spread_groups(daily_sums(legs, n_legs=n_legs).where(HAS_AMOUNT), "account_rk", n_legs)
-    return value_daily_sums(sums, books, days, labels)
+    return value_daily_sums(daily_sums(legs, n_legs=n_legs).where(HAS_AMOUNT), books, days, labels, n_legs=n_legs)
 
 
 def build_turnover(books: Books, warehouse: Warehouse, days: Sequence[date]) -> None:

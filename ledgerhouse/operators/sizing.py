@@ -52,6 +52,17 @@ def spread_by(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
     return rows.repartition(task_count(spark, n_rows), key)
 
 
+def spread_lookup(lookup: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Prepare a table that grows with the input for a join with `n_rows` rows that are spread by the same key.
+
+    Each task then gets only its own keys. Spark would judge the table by its compressed files, and might broadcast
+    one that is many times as large in memory.
+    """
+    if _fit_a_task_per_core(lookup.sparkSession, n_rows):
+        return lookup
+    return spread_by(lookup, key, n_rows).hint("merge")
+
+
 def sized_for(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
     """Jobs that run within the block scan and shuffle up to `n_rows` rows in tasks of bounded size.
 

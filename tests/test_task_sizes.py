@@ -20,7 +20,7 @@ from ledgerhouse.operators import ordering, sizing
 from ledgerhouse.periods import FIRST_QUARTER
 from ledgerhouse.schemas import BALANCE_MART, TURNOVER_MART
 from ledgerhouse.sources.books import Books
-from tests.support import account, assert_as_defined, rows_of, settings, write_inputs
+from tests.support import account, assert_as_defined, executed_plan, rows_of, settings, write_inputs
 
 ROWS_PER_TASK = 1000
 SIZE_SETTINGS = (
@@ -188,3 +188,12 @@ def test_splitting_large_scans_does_not_gather_a_hot_group(spark, small_tasks):
 def test_scans_in_small_tasks_are_not_shuffled(spark, small_tasks):
     rows = spark.range(0, 80_000, 1, 40)
     assert sizing.split_large_scans(rows, ["id"], 80_000) is rows
+
+
+def test_the_search_for_negative_spells_gives_each_task_only_its_own_accounts(spark, bank, small_tasks):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        spells = negative_balance_spells(spark, bank)
+        plan = executed_plan(spells).split("== Initial Plan ==")[0]
+    assert re.findall(r"(\w+Join) .*\[_entity#", plan) == ["SortMergeJoin"]
+    assert min(map(int, re.findall(r"hashpartitioning\((?:account_rk|_entity)#\w+, (\d+)\)", plan))) >= 12
+    assert_as_defined(spells.toArrow(), "negative_balance_spells", bank)
