@@ -131,9 +131,17 @@ def _with_moves(stretches: DataFrame) -> DataFrame:
 
 
 def roll_forward(
-    books: Books, period: Period, previous: DataFrame, turnover: DataFrame, arranged: bool = False
+    books: Books,
+    period: Period,
+    previous: DataFrame,
+    turnover: DataFrame,
+    arranged: bool = False,
+    n_previous: int | None = None,
 ) -> DataFrame:
-    """The mart's rows for a period, from its rows of the day before and the period's turnover mart."""
+    """The mart's rows for a period, from its rows of the day before and the period's turnover mart.
+
+    To have them `arranged` for writing, the `previous` rows are counted, unless their number `n_previous` is given.
+    """
     unblocked = _stretches(books, period, [previous, turnover]).where("has_previous AND assets + liabilities > 0")
     other_closing = in_both_units(f"{to_cents('previous[_rub] + other_move[_rub]')} AS other_closing[_rub]")
     # Versions of the other type show their own result on the day of the move, and the carried one after it.
@@ -143,7 +151,9 @@ def roll_forward(
         .selectExpr("*", "on_date AS moved_on", *other_closing)
         .selectExpr("*", "explode(sequence(1, assets + liabilities)) AS version_no")
     )
-    return fill_idle_days(_in_week_slices(versions, period, previous.count()) if arranged else versions).selectExpr(
+    if arranged:
+        versions = _in_week_slices(versions, period, previous.count() if n_previous is None else n_previous)
+    return fill_idle_days(versions).selectExpr(
         *books.scope,
         "on_date",
         "account_rk",
@@ -243,8 +253,9 @@ def build_balances(
         if not from_postings:
             require_current(turnover_mart, turnover_inputs(books, rolled.days))
         previous = materialize(seed_balances(books, opening_date)) if seeding else balance_mart.read([period.eve])
+        n_previous = previous.count() if seeding else balance_mart.count_by_day([period.eve])[period.eve]
         moves = legs_on(books, rolled.days) if from_postings else turnover_mart.read(rolled.days)
-        n_moves = moves.count()
+        n_moves = moves.count() if from_postings else sum(turnover_mart.count_by_day(rolled.days).values())
         turnover = standard_turnover(books, rolled.days, n_legs=n_moves) if from_postings else moves
         blocked = blocked_accounts(books, rolled, previous).selectExpr("*", f"{sql_date(rolled.first)} AS run_from")
         if strict:
@@ -252,13 +263,13 @@ def build_balances(
             blocked = blocked.limit(0)
 
         def write_balances() -> None:
-            rows = roll_forward(books, rolled, previous, turnover, arranged=True)
+            rows = roll_forward(books, rolled, previous, turnover, arranged=True, n_previous=n_previous)
             publish(previous.unionByName(rows) if seeding else rows)
 
         def report_blocked() -> None:
             warehouse.table(BLOCKED_ACCOUNTS).replace_days(blocked, rolled.days)
 
-        with sized_for(warehouse.spark, n_moves + previous.count() + 2 * books.accounts.count()):
+        with sized_for(warehouse.spark, n_moves + n_previous + 2 * books.accounts.count()):
             side_by_side(warehouse.spark, write_balances, report_blocked)
 
 

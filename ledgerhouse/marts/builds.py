@@ -36,10 +36,10 @@ def publish_days(
     """
     table = warehouse.table(mart)
     table.replace_days(rows, days, built_from, arranged)
-    stored = dict(table.read(days).groupBy(mart.day_column).count().collect())
+    stored = table.count_by_day(days)
     ended = now()
     entries = []
     for day in days:
         for_date = logged_as[day] if logged_as else day
-        entries.append(LogEntry(logged_name(process, for_date), started, ended, OK, stored.get(day, 0), None, for_date))
+        entries.append(LogEntry(logged_name(process, for_date), started, ended, OK, stored[day], None, for_date))
     warehouse.log.append(entries)

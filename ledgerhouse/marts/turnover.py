@@ -17,7 +17,7 @@ from ledgerhouse.marts.builds import publish_days
 from ledgerhouse.marts.lineage import turnover_inputs
 from ledgerhouse.operators.currency import daily_rates, with_rate
 from ledgerhouse.operators.legs import SIDES, daily_sums, posting_legs
-from ledgerhouse.operators.sizing import sized_for, spread_groups, spread_lookup
+from ledgerhouse.operators.sizing import measure_scan, sized_for, spread_groups, spread_lookup
 from ledgerhouse.operators.versions import ACCOUNT_HISTORY, join_in_force
 from ledgerhouse.periods import on_days
 from ledgerhouse.schemas import TURNOVER_MART
@@ -44,10 +44,13 @@ def _in_roubles(sums: DataFrame, books: Books, days: Sequence[date]) -> DataFram
     return rated.selectExpr(*sums.columns, *(f"{converted(f'{side}_amount')} AS {side}_amount_rub" for side in SIDES))
 
 
-def standard_turnover(books: Books, days: Sequence[date], *, n_legs: int = 0) -> DataFrame:
+def standard_turnover(
+    books: Books, days: Sequence[date], *, n_legs: int = 0, fullest_task: int | None = None
+) -> DataFrame:
     """Rows of the standard mart: one per kept account-day and version of the account, valid that day or not."""
     account = [*books.scope, "account_rk"]
-    sums = daily_sums(legs_on(books, days), books.scope, n_legs=n_legs).where(KEPT_BY_STANDARD_MART)
+    legs = legs_on(books, days)
+    sums = daily_sums(legs, books.scope, n_legs=n_legs, fullest_task=fullest_task).where(KEPT_BY_STANDARD_MART)
     versions = books.accounts.select(*account, "currency_rk")
     return _in_roubles(sums.join(versions, account), books, days).select(*books.scope, *TURNOVER_MART.columns)
 
@@ -77,8 +80,8 @@ def build_turnover(books: Books, warehouse: Warehouse, days: Sequence[date]) ->
     """Rebuild one or many days of the standard mart in one job."""
     with warehouse.log.watching(TURNOVER_BUILD) as started:
         inputs = turnover_inputs(books, days)
-        n_legs = legs_on(books, days).count()
-        rows = standard_turnover(books, days, n_legs=n_legs)
+        n_legs, fullest_task = measure_scan(legs_on(books, days))
+        rows = standard_turnover(books, days, n_legs=n_legs, fullest_task=fullest_task)
         with sized_for(warehouse.spark, n_legs):
             publish_days(warehouse, TURNOVER_MART, rows, days, TURNOVER_BUILD, started, built_from=inputs)
 

@@ -30,11 +30,15 @@ def posting_legs(postings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def daily_sums(legs: DataFrame, scope: Sequence[str] = (), *, n_legs: int = 0) -> DataFrame:
+def daily_sums(
+    legs: DataFrame, scope: Sequence[str] = (), *, n_legs: int = 0, fullest_task: int | None = None
+) -> DataFrame:
     """Native credit and debit per account and day. A side without any amount is null.
 
     Each task sums its own legs before the shuffle, so the busiest account ends up as one row a day like any other.
-    If their number `n_legs` is given, tasks that the files overfill are split first.
+    If their number `n_legs` is given, tasks that the files overfill are split first. `measure_scan` gives it
+    together with the `fullest_task`, which saves a pass over the legs.
     """
     key = [*scope, "on_date", "account_rk"]
-    return split_large_scans(legs, key, n_legs).groupBy(*key).agg(sum_money("credit_amount"), sum_money("debet_amount"))
+    legs = split_large_scans(legs, key, n_legs, fullest_task)
+    return legs.groupBy(*key).agg(sum_money("credit_amount"), sum_money("debet_amount"))

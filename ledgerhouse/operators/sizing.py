@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,13 @@ _BYTES_PER_ROW = 32
 _SCAN_SLACK = 8
 
 
+class ScanSize(NamedTuple):
+    """The rows of a scan and, if it is known, the most that one of its tasks holds within `sized_for`."""
+
+    n_rows: int
+    fullest_task: int | None
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -31,6 +39,10 @@ def _fit_a_task_per_core(spark: SparkSession, n_rows: int) -> bool:
     return n_rows <= ROWS_PER_TASK * min(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
+def _rows_by_task(rows: DataFrame) -> list[int]:
+    return [n_rows for _, n_rows in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def slice_count(n_rows: float) -> int:
     """The tasks that so many rows fill, and at least one."""
     return max(1, ceil(n_rows / ROWS_PER_TASK))
@@ -79,18 +91,31 @@ def sized_for(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
     return with_defaults(spark, sizes)
 
 
-def split_large_scans(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+def measure_scan(rows: DataFrame) -> ScanSize:
+    """What `sized_for` and `split_large_scans` need to know about some scanned rows, from one pass over them."""
+    spark = rows.sparkSession
+    with with_defaults(spark, {"spark.sql.files.maxPartitionBytes": str(ROWS_PER_TASK * _BYTES_PER_ROW)}):
+        by_task = _rows_by_task(rows)
+    n_rows = sum(by_task)
+    # Rows that `sized_for` leaves to Spark may be scanned in other tasks than these.
+    return ScanSize(n_rows, None if _fit_a_task_per_core(spark, n_rows) else max(by_task))
+
+
+def split_large_scans(rows: DataFrame, keys: Sequence[str], n_rows: int, fullest_task: int | None = None) -> DataFrame:
     """Prepare `n_rows` scanned rows for a grouping by `keys`, by dealing them out anew if they overfill a task.
 
     `sized_for` cuts a scan no finer than the row groups of its files, or than the session allows. The rows that a
     group has in one task stay together, apart from those in other tasks, so a hot group is not gathered.
+    Finding the `fullest_task` takes a pass over the rows, unless it is given.
     """
     spark, most = rows.sparkSession, _SCAN_SLACK * ROWS_PER_TASK
     if n_rows <= most:
         return rows
-    with sized_for(spark, n_rows):
-        if rows.groupBy(F.spark_partition_id()).count().where(F.col("count") > most).isEmpty():
-            return rows
+    if fullest_task is None:
+        with sized_for(spark, n_rows):
+            fullest_task = max(_rows_by_task(rows), default=0)
+    if fullest_task <= most:
+        return rows
     return rows.repartition(task_count(spark, n_rows), *keys, F.spark_partition_id())
 
 

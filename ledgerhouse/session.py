@@ -52,6 +52,14 @@ def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractC
     return with_settings(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
 
 
+def copy_with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some other settings, which jobs that run side by side with it must not see."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, a reader lists many folders in a task per core instead of a task per folder."""
     cores = str(spark.sparkContext.defaultParallelism)

@@ -24,11 +24,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.schemas import TableSpec, ddl
-from ledgerhouse.session import listing_by_core
+from ledgerhouse.session import copy_with_settings, listing_by_core
 from ledgerhouse.sources.folders import Folder
 
 # The name under which Spark stores the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Only Spark's newer Parquet reader can answer a count from the files' footers.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -78,6 +80,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, path)
+        self._rows_by_path: dict[str, int] = {}
 
     def manifest(self) -> Manifest:
         name = self.folder.last_match("manifest/*.json")
@@ -103,6 +106,15 @@ class Table:
         wanted = stored if partitions is None else stored.keys() & map(str, partitions)
         return self._scan([self._path(number, name) for name in sorted(wanted) for number in stored[name].batches])
 
+    def count_by_day(self, days: Iterable[date]) -> dict[date, int]:
+        """The number of rows published for each of the days. A written folder never changes, so it is counted once."""
+        batches = {name: partition.batches for name, partition in self.manifest().partitions.items()}
+        paths = {day: [self._path(number, str(day)) for number in batches.get(str(day), ())] for day in days}
+        if uncounted := [path for of_day in paths.values() for path in of_day if path not in self._rows_by_path]:
+            for number, day, n_rows in self._footer_counts(uncounted).collect():
+                self._rows_by_path[self._path(number, str(day))] = n_rows
+        return {day: sum(self._rows_by_path[path] for path in of_day) for day, of_day in paths.items()}
+
     def stage(self, rows: DataFrame, replacing: Iterable[date | str] | None, *, arranged: bool = False) -> Staged:
         """Write rows that will replace some partitions, or with None the whole table, and be added to any others.
 
@@ -178,6 +190,13 @@ class Table:
         with listing_by_core(self.spark):
             return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in self.spec.columns))
 
+    def _footer_counts(self, paths: Sequence[str]) -> DataFrame:
+        spark = copy_with_settings(self.spark, _COUNT_FROM_FOOTERS)
+        reader = spark.read.schema(ddl(self.spec.columns)).option("basePath", f"{self.folder.path}/rows")
+        with listing_by_core(spark):
+            # Spark reads the rows after all unless they are grouped by every partition column.
+            return reader.parquet(*paths).groupBy("batch", self.spec.day_column).count()
+
     def _path(self, number: int, partition: str = "") -> str:
         steps = [f"{column}={partition}" for column in self.spec.partitioning if partition]
         return "/".join([f"{self.folder.path}/rows/batch={number}", *steps])

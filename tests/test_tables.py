@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from ledgerhouse.schemas import TableSpec
+from ledgerhouse.session import with_settings
 from ledgerhouse.sources.run_log import LogEntry, now
 from ledgerhouse.sources.scratch import CHECKPOINT_SETTING, materialize
 from ledgerhouse.sources.updates import compact, replace_groups, upsert
@@ -101,6 +102,27 @@ def test_rows_without_a_day_are_kept(table, rows):
     assert_rows(table.read(), [*STORED, (None, 8, "undated"), (None, 9, "undated")])
 
 
+def test_days_are_counted_with_their_copies_and_nulls_through_every_kind_of_write(spark, warehouse, table, rows):
+    days = [MONDAY, TUESDAY, WEDNESDAY]
+    assert table.count_by_day(days) == {MONDAY: 2, TUESDAY: 1, WEDNESDAY: 0}
+    table.append(rows(STORED[0], (WEDNESDAY, None, None), (None, 1, "undated")))
+    assert table.count_by_day(days) == {MONDAY: 3, TUESDAY: 1, WEDNESDAY: 1}
+    reopened = Warehouse(spark, warehouse.root).table(SPEC)
+    reopened.replace_days(rows(*[(WEDNESDAY, 1, "")] * 4), [TUESDAY, WEDNESDAY])
+    assert table.count_by_day(days) == reopened.count_by_day(days) == {MONDAY: 3, TUESDAY: 0, WEDNESDAY: 4}
+    table.truncate()
+    assert table.count_by_day(days) == dict.fromkeys(days, 0)
+
+
+def test_a_file_of_many_splits_is_counted_once_and_the_session_keeps_its_settings(spark, warehouse):
+    table = warehouse.table(SPEC)
+    with with_settings(spark, {"parquet.block.size": "4096", "spark.sql.files.maxPartitionBytes": "4096"}):
+        table.append(spark.range(5000).selectExpr(f"DATE '{MONDAY}' AS day", "id AS owner", "string(id) AS note"))
+        before = spark.conf.getAll
+        assert table.count_by_day([MONDAY]) == {MONDAY: 5000}
+        assert spark.conf.getAll == before
+
+
 def test_a_retried_micro_batch_does_nothing_even_after_compaction(table, rows):
     runner.upsert(table, rows((MONDAY, 1, "once")), token="7")
     table.append(rows((MONDAY, 3, "d")))
