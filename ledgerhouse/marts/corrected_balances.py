@@ -24,7 +24,7 @@ from ledgerhouse.marts.lineage import corrected_balance_inputs, outdated_days
 from ledgerhouse.marts.turnover import NET_DEBIT, legs_on, value_daily_sums
 from ledgerhouse.operators.legs import daily_sums
 from ledgerhouse.operators.rounding import with_rounded_balances
-from ledgerhouse.operators.sizing import spread_by
+from ledgerhouse.operators.sizing import ScanSize, measure_scan, sized_for, spread_by
 from ledgerhouse.periods import FIRST_QUARTER, ONE_DAY, OPENING_DATE, Period, sql_date, sql_dates
 from ledgerhouse.schemas import BALANCE_MART
 from ledgerhouse.sources.books import Books
@@ -36,19 +36,28 @@ CORRECTED_BALANCE_MART = replace(BALANCE_MART, name="dm_account_balance_correcte
 CORRECTED_BALANCE_BUILD = "FILL_CORRECTED_BALANCE"
 
 
+def _eventful_legs(books: Books, period: Period, days: Period) -> DataFrame:
+    starts = f"array({sql_date(period.eve)}, {sql_date(period.first)}, data_actual_date, data_actual_end_date + 1)"
+    empty_legs = books.accounts.selectExpr("account_rk", f"explode({starts}) AS on_date").where(days.holds("on_date"))
+    return legs_on(books, days.days).unionByName(empty_legs, allowMissingColumns=True)
+
+
+def measure_legs(books: Books, period: Period, *, with_eve: bool) -> ScanSize:
+    """The `size` of what `closed_days` sums for a period. That includes the eve unless it has `last_balances`."""
+    return measure_scan(_eventful_legs(books, period, period.with_eve if with_eve else period))
+
+
 def _eventful_days(
-    books: Books, period: Period, days: Period, labels: Sequence[str], only: DataFrame | None
+    books: Books, period: Period, days: Period, labels: Sequence[str], only: DataFrame | None, size: ScanSize | None
 ) -> DataFrame:
     """Corrected turnover of the `days`, plus a row without amounts wherever a stretch of the period must start.
 
     Those extra days enter as empty legs, so the aggregation that sums the postings also merges them in.
     The rows come partitioned by account, in tasks whose size doesn't grow with the books.
     """
-    starts = f"array({sql_date(period.eve)}, {sql_date(period.first)}, data_actual_date, data_actual_end_date + 1)"
-    empty_legs = books.accounts.selectExpr("account_rk", f"explode({starts}) AS on_date").where(days.holds("on_date"))
-    legs = legs_on(books, days.days).unionByName(empty_legs, allowMissingColumns=True)
-    n_legs = legs.count()
-    sums = daily_sums(legs, n_legs=n_legs)
+    legs = _eventful_legs(books, period, days)
+    n_legs, fullest_task = size or measure_scan(legs)
+    sums = daily_sums(legs, n_legs=n_legs, fullest_task=fullest_task)
     if only is not None:
         sums = sums.join(only, "account_rk", "left_semi")
     attributes = [f"{IS_ASSET} AS is_asset", f"{HAS_VALID_TYPE} AS is_open", *labels]
@@ -77,6 +86,7 @@ def closed_days(
     *,
     only: DataFrame | None = None,
     last_balances: DataFrame | None = None,
+    size: ScanSize | None = None,
 ) -> DataFrame:
     """Stretches of the period and its eve with their first day's turnover, also where the account isn't open.
 
@@ -85,8 +95,11 @@ def closed_days(
 
     An account that is open on the eve starts from that day's snapshot, unrounded. Given `last_balances`, accounts
     go on from those instead, and the eve is left out.
+
+    The sums of many legs are stored on the way. A caller avoids that by taking their `size` from `measure_legs`, and
+    both calling this and using its result within `sized_for`.
     """
-    days = _eventful_days(books, period, period.with_eve if last_balances is None else period, labels, only)
+    days = _eventful_days(books, period, period.with_eve if last_balances is None else period, labels, only, size)
     if last_balances is None:
         start, takes_start = snapshot_in_roubles(books, period.eve), "is_first_move AND was_open_on_eve"
     else:
@@ -103,7 +116,9 @@ def closed_days(
     return with_rounded_balances(moves, ["account_rk"]).selectExpr(*days.columns, "last_day", *closings)
 
 
-def balance_stretches(books: Books, period: Period, labels: Sequence[str] = (), **options: DataFrame) -> DataFrame:
+def balance_stretches(
+    books: Books, period: Period, labels: Sequence[str] = (), **options: DataFrame | ScanSize | None
+) -> DataFrame:
     """The rows of `closed_days` on which the account is open, and so has a balance."""
     return closed_days(books, period, labels, **options).where("is_open")
 
@@ -159,15 +174,17 @@ def build_corrected_balances(
     mart, first_move = warehouse.table(CORRECTED_BALANCE_MART), opening_date + ONE_DAY
     with warehouse.log.watching(CORRECTED_BALANCE_BUILD) as started:
         inputs = corrected_balance_inputs(books, opening_date, period.last)
-        if (stored := brought_forward(books, mart, period, opening_date)) is not None:
-            stretches = balance_stretches(books, period, last_balances=stored)
-        else:
-            stretches = balance_stretches(books, Period(first_move, max(first_move, period.last)))
-        wanted = stretches.withColumn("on_date", F.expr(f"greatest(on_date, {sql_date(period.first)})"))
-        rows = fill_idle_days(wanted.where("on_date <= last_day"), arranged=True).where(period.holds("on_date"))
-        publish_days(
-            warehouse, mart.spec, rows, period.days, CORRECTED_BALANCE_BUILD, started, built_from=inputs, arranged=True
-        )
+        stored = brought_forward(books, mart, period, opening_date)
+        rolled = Period(first_move, max(first_move, period.last)) if stored is None else period
+        size = measure_legs(books, rolled, with_eve=stored is None)
+        with sized_for(warehouse.spark, size.n_rows):
+            stretches = balance_stretches(books, rolled, last_balances=stored, size=size)
+            wanted = stretches.withColumn("on_date", F.expr(f"greatest(on_date, {sql_date(period.first)})"))
+            rows = fill_idle_days(wanted.where("on_date <= last_day"), arranged=True).where(period.holds("on_date"))
+            days = period.days
+            publish_days(
+                warehouse, mart.spec, rows, days, CORRECTED_BALANCE_BUILD, started, built_from=inputs, arranged=True
+            )
 
 
 def account_balance_corrected(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:

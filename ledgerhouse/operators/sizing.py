@@ -75,6 +75,15 @@ def spread_lookup(lookup: DataFrame, key: str, n_rows: int) -> DataFrame:
     return spread_by(lookup, key, n_rows).hint("merge")
 
 
+def _task_sizes(spark: SparkSession, n_rows: int) -> dict[str, str]:
+    task_bytes = str(ROWS_PER_TASK * _BYTES_PER_ROW)
+    return {
+        "spark.sql.files.maxPartitionBytes": task_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(task_count(spark, n_rows)),
+    }
+
+
 def sized_for(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
     """Jobs that run within the block scan and shuffle up to `n_rows` rows in tasks of bounded size.
 
@@ -82,13 +91,7 @@ def sized_for(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
     """
     if _fit_a_task_per_core(spark, n_rows):
         return nullcontext()
-    task_bytes = str(ROWS_PER_TASK * _BYTES_PER_ROW)
-    sizes = {
-        "spark.sql.files.maxPartitionBytes": task_bytes,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(task_count(spark, n_rows)),
-    }
-    return with_defaults(spark, sizes)
+    return with_defaults(spark, _task_sizes(spark, n_rows))
 
 
 def measure_scan(rows: DataFrame) -> ScanSize:
@@ -122,10 +125,13 @@ def split_large_scans(rows: DataFrame, keys: Sequence[str], n_rows: int, fullest
 def spread_groups(groups: DataFrame, key: str, n_rows: int) -> DataFrame:
     """`spread_by` for a grouping of `n_rows` rows, which then also runs in tasks of bounded size.
 
-    A grouping takes its tasks from the settings at the time it runs, so a large one is run and stored here.
+    A grouping takes its tasks from the settings at the time it runs, so a large one is run and stored here. That is
+    needless where the sizes are set already, as for a job that is both planned and run within `sized_for`.
     """
     spark = groups.sparkSession
     if _fit_a_task_per_core(spark, n_rows):
         return groups
+    if all(spark.conf.get(setting, None) for setting in _task_sizes(spark, n_rows)):
+        return spread_by(groups, key, n_rows)
     with sized_for(spark, n_rows):
         return spread_by(materialize(groups), key, n_rows)

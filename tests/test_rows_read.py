@@ -7,12 +7,14 @@ from datetime import date
 import pytest
 
 from ledgerhouse.marts.balances import build_balances
+from ledgerhouse.marts.corrected_balances import account_balance_corrected, build_corrected_balances
 from ledgerhouse.marts.turnover import build_turnover
 from ledgerhouse.operators import sizing
 from ledgerhouse.periods import Period
 from ledgerhouse.schemas import BALANCE_MART, TURNOVER_MART
 from ledgerhouse.sources.books import Books
-from tests.support import account, settings, write_inputs
+from tests.awkward_data import awkward_tables
+from tests.support import account, assert_as_defined, settings, write_inputs
 
 JANUARY = Period(date(2018, 1, 1), date(2018, 1, 31))
 N_ACCOUNTS = 200
@@ -61,3 +63,21 @@ def test_balances_read_the_turnover_once_and_are_logged_without_being_read_back(
     assert n_moves <= rows_read(spark, lambda: build_balances(books, warehouse, JANUARY.with_eve)) < 2 * n_moves
     logged = warehouse.log.read().where("process_name LIKE '%BALANCE%'").select("for_date", "rows_processed")
     assert dict(logged.collect()) == Counter(row.on_date for row in warehouse.table(BALANCE_MART).read().collect())
+
+
+def test_corrected_balances_take_two_passes_over_the_postings_and_read_no_sums_back(spark, books, warehouse):
+    read = rows_read(spark, lambda: build_corrected_balances(books, warehouse, JANUARY.with_eve))
+    assert N_POSTINGS <= read < 2.5 * N_POSTINGS
+
+
+def test_corrected_balances_of_large_books_take_null_keys_and_copies_as_defined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    tables = awkward_tables(seed=4)
+    incomplete = [(None, 1, 2, 3, 4), ("2018-01-09", None, 2, 3, 4), ("2018-01-09", 1, None, None, 4), (None,) * 5]
+    tables["ft_posting_f"] = [*tables["ft_posting_f"], *incomplete * 250]
+    folder = write_inputs(tmp_path / "awkward", **tables)
+    assert_as_defined(account_balance_corrected(spark, folder).toArrow(), "account_balance_corrected", folder)
+
+
+def test_empty_books_have_no_corrected_balances(spark, tmp_path):
+    assert account_balance_corrected(spark, write_inputs(tmp_path / "empty")).isEmpty()
