restate_balances: read only the stored days that a restatement needs

Symptom: a restatement scanned the mart's whole history to find one starting balance per account, and stored its daily sums only to read them back.
Evidence: on 4 million postings (0.09 GB) the job read 43,116,692 rows in 38 scans and 58 stages; 5.5 million were earlier balance days, 0.7 million stored sums, and 16.2 million repeats in the first build that are already gone.
Fix: recompute in one sized job that starts from the day before, and looks further back only for accounts that reopen, on the day they closed; if the earlier days are outdated, all of them are still searched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1275 -> 1124 s, shuffle 6.07 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.92 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 671 -> 310 MB; at 6 GB of input CPU 6394 -> 5252 s, shuffle 53.09 -> 43.98 GB, spill 0.00 -> 0.00 GB, read 27.94 -> 17.67 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 738 -> 403 MB; with hot keys, at 1 GB of input CPU 1297 -> 1380 s, shuffle 5.62 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 2.86 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 705 -> 310 MB.

@@ -5,22 +5,29 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerhouse.functions.accounts import HAS_VALID_TYPE
 from ledgerhouse.marts.balances import fill_idle_days
 from ledgerhouse.marts.corrected_balances import (
     CORRECTED_BALANCE_MART,
     balance_stretches,
     build_corrected_balances,
     latest_balances,
+    measure_legs,
 )
+from ledgerhouse.marts.lineage import corrected_balance_inputs, outdated_days
 from ledgerhouse.marts.turnover import build_turnover
 from ledgerhouse.operators.legs import posting_legs
+from ledgerhouse.operators.sizing import ScanSize, sized_for, spread_by
+from ledgerhouse.operators.versions import ACCOUNT_HISTORY, in_force_spans
 from ledgerhouse.periods import FIRST_QUARTER, Period, on_days, sql_date
 from ledgerhouse.schemas import MONEY, POSTINGS, POSTING_FEED, TURNOVER_MART, TableSpec
 from ledgerhouse.sources.books import Books, distinct_days
 from ledgerhouse.sources.inputs import read_input
 from ledgerhouse.sources.run_log import OK, LogEntry, now
 from ledgerhouse.sources.scratch import materialize
+from ledgerhouse.sources.tables import Table
 from ledgerhouse.sources.updates import upsert
 from ledgerhouse.sources.warehouse import Warehouse
 
@@ -59,17 +66,39 @@ def rebuild_affected_days(books: Books, warehouse: Warehouse, late: DataFrame) -
     return days
 
 
-def _changed_balances(books: Books, stored: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
+def _earlier_balances(books: Books, mart: Table, accounts: DataFrame, period: Period, size: ScanSize) -> DataFrame:
+    """Stored balances of some accounts before a period, among them the last of each account that is open in it.
+
+    That is the eve's balance unless the account reopens. Its versions then tell the day on which it closed, provided
+    that the earlier days were built from these books. If they weren't, all of them are read.
+    """
+    earlier, eve = Period(min(mart.days()), period.eve), sql_date(period.eve)
+    if outdated_days(mart, corrected_balance_inputs(books, earlier.first, earlier.last)):
+        return mart.read(earlier.days).join(accounts, "account_rk", "left_semi")
+    versions = spread_by(books.accounts, "account_rk", size.n_rows)
+    reopening = materialize(
+        in_force_spans(versions, ACCOUNT_HISTORY, ["char_type"], Period(earlier.first, period.last))
+        .where(HAS_VALID_TYPE)
+        .groupBy("account_rk")
+        .agg(F.expr(f"max(if(valid_from <= {eve}, valid_to, NULL)) AS on_date"), F.expr("max(valid_to) AS open_until"))
+        .where(f"on_date < {eve} AND open_until > {eve}")
+        .join(accounts, "account_rk", "left_semi")
+    )
+    before_gaps = mart.read(distinct_days(reopening, "on_date")).join(reopening, list(_KEY), "left_semi")
+    return mart.read([period.eve]).join(accounts, "account_rk", "left_semi").unionByName(before_gaps)
+
+
+def _changed_balances(books: Books, mart: Table, accounts: DataFrame, period: Period, size: ScanSize) -> DataFrame:
     """Recompute some accounts over a period from their last stored balance before it, and keep what differs."""
-    stored = stored.join(accounts, "account_rk", "left_semi")
-    last_balances = latest_balances(stored.where(f"on_date < {sql_date(period.first)}"))
-    stretches = balance_stretches(books, period, only=accounts, last_balances=last_balances)
+    stored = mart.read(period.days).join(accounts, "account_rk", "left_semi")
+    last_balances = latest_balances(_earlier_balances(books, mart, accounts, period, size))
+    stretches = balance_stretches(books, period, only=accounts, last_balances=last_balances, size=size)
     new = fill_idle_days(stretches).selectExpr(
         *_KEY, "balance_out AS new_balance", "balance_out_rub AS new_balance_rub"
     )
     old = stored.selectExpr(*_KEY, "balance_out AS old_balance", "balance_out_rub AS old_balance_rub")
     # Repeated balances compress so well that a stored mart looks small enough to broadcast when it isn't.
-    both = old.where(period.holds("on_date")).hint("merge").join(new, list(_KEY))
+    both = old.hint("merge").join(new, list(_KEY))
     return both.where("old_balance != new_balance OR old_balance_rub != new_balance_rub")
 
 
@@ -90,7 +119,10 @@ def restate_corrected_balances(books: Books, warehouse: Warehouse, late: DataFra
         raise ValueError(f"cannot restate from {restated.first}: the balances of {min(unbuilt)} have not been built")
     with warehouse.log.watching(RESTATEMENT) as started:
         affected = posting_legs(late).select("account_rk").distinct()
-        changes = materialize(_changed_balances(_including(books, late), mart.read(), affected, restated))
+        books = _including(books, late)
+        size = measure_legs(books, restated, with_eve=False)
+        with sized_for(warehouse.spark, size.n_rows):
+            changes = materialize(_changed_balances(books, mart, affected, restated, size))
         if changed := changes.count():
             upsert(warehouse.table(RESTATED_BALANCES), changes)
             upsert(mart, changes.selectExpr(*_KEY, "new_balance AS balance_out", "new_balance_rub AS balance_out_rub"))

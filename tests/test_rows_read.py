@@ -10,11 +10,12 @@ from ledgerhouse.marts.balances import build_balances
 from ledgerhouse.marts.corrected_balances import account_balance_corrected, build_corrected_balances
 from ledgerhouse.marts.turnover import build_turnover
 from ledgerhouse.operators import sizing
-from ledgerhouse.periods import Period
-from ledgerhouse.schemas import BALANCE_MART, TURNOVER_MART
+from ledgerhouse.periods import FIRST_QUARTER, Period
+from ledgerhouse.plans.late_postings import RESTATED_BALANCES, restate_corrected_balances
+from ledgerhouse.schemas import BALANCE_MART, POSTINGS, TURNOVER_MART
 from ledgerhouse.sources.books import Books
 from tests.awkward_data import awkward_tables
-from tests.support import account, assert_as_defined, settings, write_inputs
+from tests.support import account, assert_as_defined, assert_rows, frame, settings, write_inputs
 
 JANUARY = Period(date(2018, 1, 1), date(2018, 1, 31))
 N_ACCOUNTS = 200
@@ -81,3 +82,35 @@ def test_corrected_balances_of_large_books_take_null_keys_and_copies_as_defined(
 
 def test_empty_books_have_no_corrected_balances(spark, tmp_path):
     assert account_balance_corrected(spark, write_inputs(tmp_path / "empty")).isEmpty()
+
+
+def test_a_restatement_does_not_read_the_whole_history_of_its_accounts(spark, books, warehouse):
+    build_corrected_balances(books, warehouse, FIRST_QUARTER.with_eve)
+    late = frame(spark, POSTINGS.columns, [(FIRST_QUARTER.last, 1, 2, 5, 5)])
+    read = rows_read(spark, lambda: restate_corrected_balances(books, warehouse, late, FIRST_QUARTER))
+    assert N_ACCOUNTS <= read < 10 * N_ACCOUNTS
+    assert_rows(warehouse.table(RESTATED_BALANCES).read().select("account_rk"), [(1,), (2,)])
+
+
+@pytest.mark.parametrize("master_changed", [False, True])
+def test_a_restatement_goes_on_from_the_last_balance_before_any_gap(spark, tmp_path, warehouse, master_changed):
+    versions = [
+        # Closed for a while; hidden by a version without a type; new; open-ended and listed twice; closed for good.
+        *(account(1, end="2018-01-10"), account(1, start="2018-01-31")),
+        *(account(2), account(2, None, start="2018-01-16", end="2018-01-30")),
+        account(3, start="2018-01-31"),
+        *[account(4, end=None)] * 2,
+        account(5, end="2018-01-20"),
+    ]
+    postings = [(day, None, rk, None, 1) for day in JANUARY.days[:-1] for rk in range(1, 6)]
+    folder = write_inputs(tmp_path / "bank", ft_posting_f=postings, md_account_d=versions)
+    build_corrected_balances(Books.from_folder(spark, folder), warehouse, JANUARY.with_eve)
+    if master_changed:
+        folder = write_inputs(tmp_path / "changed", ft_posting_f=postings, md_account_d=[*map(account, range(1, 6))])
+
+    late = frame(spark, POSTINGS.columns, [(JANUARY.last, None, rk, None, 50) for rk in (1, 2, 3, 4, 5, None)] * 2)
+    restate_corrected_balances(Books.from_folder(spark, folder), warehouse, late, JANUARY)
+    assert_rows(
+        warehouse.table(RESTATED_BALANCES).read().select("account_rk", "old_balance", "new_balance"),
+        [(1, 10, 110), (2, 15, 115), (3, 0, 100), (4, 30, 130)],
+    )
